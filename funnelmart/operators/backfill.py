@@ -14,30 +14,8 @@ from funnelmart.operators.frames import aggregate, derive, project, union_all
 OUTCOMES = ("filled", "repeated_in_leads", "repeated_in_contacts", "not_found")
 
 
-def backfill_phones(leads: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The same leads, with ``filled`` true on those that took a contact's phone. No phone is ever overwritten."""
-    found = project(_match_names(leads, contacts).filter("outcome = 'filled'"), "row_seq", _found="phone")
-    return derive(
-        leads.join(found, "row_seq", "left"),
-        phone="coalesce(phone, _found)",
-        phone_kind=phone_kind("phone_raw", "coalesce(phone, _found)"),
-        filled="_found IS NOT NULL",
-    ).drop("_found")
-
-
-def backfill_stats(leads: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row: how many phoneless leads the match fills, and why it leaves the others."""
-    counts = aggregate(
-        _match_names(leads, contacts),
-        contacts=total("contacts"),
-        phoneless=total("leads"),
-        **{outcome: total("leads", f"outcome = '{outcome}'") for outcome in OUTCOMES},
-    )
-    return derive(counts, fill_pct=f"coalesce({percent('filled', 'phoneless', 1)}, 0D)")
-
-
-def _match_names(leads: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row per name. Both sides are counted, never paired, so a very common name costs nothing extra."""
+def match_names(leads: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One row per name with its ``outcome``. The sides are counted, never paired, so a common name costs no more."""
     sides = union_all(
         project(leads.filter("has_content AND phone IS NULL"), "row_seq", name_key=name_key("name")),
         project(contacts, "phone", "name_key"),
@@ -55,3 +33,25 @@ def _match_names(leads: DataFrame, contacts: DataFrame) -> DataFrame:
             ELSE 'not_found'
         END""",
     )
+
+
+def backfill_phones(leads: DataFrame, matches: DataFrame) -> DataFrame:
+    """The same leads, with ``filled`` true on those that took a contact's phone. No phone is ever overwritten."""
+    found = project(matches.filter("outcome = 'filled'"), "row_seq", _found="phone")
+    return derive(
+        leads.join(found, "row_seq", "left"),
+        phone="coalesce(phone, _found)",
+        phone_kind=phone_kind("phone_raw", "coalesce(phone, _found)"),
+        filled="_found IS NOT NULL",
+    ).drop("_found")
+
+
+def backfill_stats(matches: DataFrame) -> DataFrame:
+    """One row: how many phoneless leads the match fills, and why it leaves the others."""
+    counts = aggregate(
+        matches,
+        contacts=total("contacts"),
+        phoneless=total("leads"),
+        **{outcome: total("leads", f"outcome = '{outcome}'") for outcome in OUTCOMES},
+    )
+    return derive(counts, fill_pct=f"coalesce({percent('filled', 'phoneless', 1)}, 0D)")

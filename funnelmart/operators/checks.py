@@ -188,11 +188,6 @@ def check_sources(
     )
 
 
-def failed_checks(report: DataFrame) -> list[str]:
-    """The names of the checks that failed, in alphabetical order."""
-    return sorted(row.check_name for row in report.filter("status = 'FAIL'").select("check_name").collect())
-
-
 def _lead_stats(leads: DataFrame, aliases: DataFrame, settings: Settings) -> DataFrame:
     counts = {
         "early": f"count_if(NOT {in_window('lead_date', settings)})",

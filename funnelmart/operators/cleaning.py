@@ -20,6 +20,11 @@ def has_content(df: DataFrame) -> str:
     return " OR ".join(f"{quoted(name)} IS NOT NULL" for name in df.columns if name != "row_seq")
 
 
+def drop_empty_rows(df: DataFrame) -> DataFrame:
+    """A sheet without the rows in which nothing was typed."""
+    return df.filter(has_content(df))
+
+
 def in_window(day: str, settings: Settings) -> str:
     """Whether a day is in the analysis window, which has a start but no end."""
     return f"{day} >= {literal(settings.window_start)}"

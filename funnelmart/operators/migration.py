@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from funnelmart.functions.dates import parse_booking_day, parse_day
 from funnelmart.functions.phones import phone_key
 from funnelmart.functions.text import merged_notes
-from funnelmart.operators.cleaning import has_content
+from funnelmart.operators.cleaning import drop_empty_rows
 from funnelmart.operators.frames import aggregate, derive_once, project, union_all
 from funnelmart.schemas import BUSINESS_FIELDS, LEGACY_DROPPED, LEGACY_KEPT, LEGACY_REMARKS, LEGACY_RENAMED
 
@@ -26,8 +26,7 @@ def migrate_leads(legacy: DataFrame) -> DataFrame:
     }
     dated = derive_once(legacy, "_day", parse_day("date_raw"))
     dated = derive_once(dated, "_booking", parse_booking_day("appt_date_raw", "_day"))
-    migrated = project(dated, "row_seq", **{name: fields[name] for name in BUSINESS_FIELDS})
-    return migrated.filter(has_content(migrated))
+    return drop_empty_rows(project(dated, "row_seq", **{name: fields[name] for name in BUSINESS_FIELDS}))
 
 
 def reconcile_migration(legacy: DataFrame, migrated: DataFrame) -> DataFrame:

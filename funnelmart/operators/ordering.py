@@ -28,6 +28,11 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str, after:
     return derive(ranged, **{name: position}), sum(sizes.values())
 
 
+def last_row_seq(df: DataFrame) -> int:
+    """The position after which new rows of a table are numbered."""
+    return aggregate(df, last="coalesce(max(row_seq), 0)").collect()[0].last
+
+
 def top_rows(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows by the ascending expressions ``order``, with ``rank`` from 1 in front."""
     leaders = df.orderBy(*map(F.expr, order)).limit(k)

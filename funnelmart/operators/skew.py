@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.literals import one_of
 from funnelmart.operators.frames import aggregate, derive, project, union_all
-from funnelmart.session import checkpoint
+from funnelmart.session import checkpoint, fits_one_task
 
 HOT_ROWS_SETTING = "spark.funnelmart.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
@@ -25,13 +25,6 @@ _PROBE_HITS = 40
 HotKeys = Mapping[object, int]
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether each input of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``. Unknown sizes are not."""
-    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(i).stats().sizeInBytes() <= limit for i in range(inputs.size()))
-
-
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """The values of ``key`` with more than about ``spark.funnelmart.hotKeyRows`` rows, and their estimated rows.
 
@@ -52,13 +45,22 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return project(aggregate(df, keys, winner=f"min_by(struct({others}), struct({order}))"), *keys, "winner.*")
 
 
-def latest_per_key(df: DataFrame, key: str) -> DataFrame:
-    """The row with the highest ``row_seq`` for each non-null key.
+def edge_rows(df: DataFrame, key: str, edge: str) -> DataFrame:
+    """The row with the ``min`` or ``max`` ``row_seq`` for each non-null key.
+
+    Only those two columns are grouped, and filters on the result still reach the scan of the wide rows.
+    """
+    keyed = df.filter(f"{key} IS NOT NULL")
+    return keyed.join(aggregate(keyed, [key], row_seq=f"{edge}(row_seq)"), "row_seq", "left_semi")
+
+
+def narrowed_to(df: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the rows of ``df`` whose key occurs in ``batch``.
 
-    Only the two narrow columns are grouped, and filters on the result still reach the scan of the wide rows.
+    When a small batch meets a large store, this spares the rest of the store the shuffles that follow. For a
+    batch that fails the size check the filter would cost a shuffle itself, so all rows are kept.
     """
-    latest = aggregate(df.filter(f"{key} IS NOT NULL"), [key], row_seq="max(row_seq)")
-    return df.join(latest, "row_seq", "left_semi")
+    return df.join(F.broadcast(project(batch, key)), key, "left_semi") if fits_one_task(batch) else df
 
 
 def flag_first(df: DataFrame, key: str, order: Sequence[str], flags: Mapping[str, str], hot: HotKeys) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from funnelmart import schemas
 from funnelmart.operators import attribution, checks, cleaning, customers, funnel, journeys, offers, purchases
-from funnelmart.operators.backfill import backfill_phones
+from funnelmart.operators.backfill import backfill_phones, match_names
 from funnelmart.operators.classify import classify_products
 from funnelmart.operators.frames import project, union_all
 from funnelmart.session import checkpoint, concurrently
 from funnelmart.settings import Settings
 from funnelmart.sources.tables import Sources
 
+MARTS = ("customer_dim", "entry_offer_funnel", "daily_facts", "funnel_daily", "channel_efficiency", "kpi")
 LINE_COLUMNS = (
     "row_seq",
     "invoice_id",
@@ -46,9 +47,13 @@ class FunnelModel:
     def contacts(self) -> DataFrame:
         return cleaning.clean_contacts(self.sources[schemas.CONTACTS])
 
+    @cached_property
+    def name_matches(self) -> DataFrame:
+        return match_names(self.typed_leads, self.contacts)
+
     @cached_property
     def leads(self) -> DataFrame:
-        return backfill_phones(self.typed_leads, self.contacts) if self.backfill else self.typed_leads
+        return backfill_phones(self.typed_leads, self.name_matches) if self.backfill else self.typed_leads
 
     @cached_property
     def dated_lines(self) -> DataFrame:
@@ -131,6 +136,8 @@ class FunnelModel:
         Call it before asking for any table.
         """
         self.lines = self.dated_lines = checkpoint(project(self.lines, *LINE_COLUMNS, "is_first_phoneless"))
+        if self.backfill:
+            self.name_matches = checkpoint(self.name_matches)
         people = checkpoint(self.people_with_offers)
         self.people = self.people_with_offers = self.offer_history = people
         return self
@@ -140,8 +147,7 @@ class FunnelModel:
         self.daily_facts, _ = concurrently(
             self.sources.spark, [lambda: checkpoint(self.daily_facts), lambda: self.customer_dim]
         )
-        names = ("customer_dim", "entry_offer_funnel", "daily_facts", "funnel_daily", "channel_efficiency", "kpi")
-        return {name: getattr(self, name) for name in names}
+        return {name: getattr(self, name) for name in MARTS}
 
     def _people(self, history: DataFrame) -> DataFrame:
         return journeys.build_people(self.leads, self.sources[schemas.APPOINTMENTS], history, self.settings)

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
@@ -54,6 +56,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether each input of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``. Unknown sizes are not.
+
+    This runs no job: files report their size, and so do checkpoints, for which Spark itself only has an estimate.
+    """
+    spark = df.sparkSession
+    limit = spark._jconf.autoBroadcastJoinThreshold()
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    for source in map(inputs.apply, range(inputs.size())):
+        saved = source.rdd().getCheckpointFile() if source.nodeName() == "LogicalRDD" else None
+        if (Folder(spark, saved.get()).size() if saved and saved.isDefined() else source.stats().sizeInBytes()) > limit:
+            return False
+    return True
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     inherit = inheritable_thread_target(spark)

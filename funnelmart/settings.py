@@ -109,6 +109,8 @@ class Settings:
     )
     # The front desk and customer care, who are always on the roster.
     default_sellers: tuple[str, ...] = ("Lễ Tân", "CSKH")
+    # Other headers that till exports may use, each with the store column that it stands for.
+    invoice_header_aliases: Mapping[str, str] = field(default_factory=dict)
     # The chat tool's export header for each column of the contact store.
     contact_headers: Mapping[str, str] = field(
         default_factory=lambda: {"phone_raw": "Phone", "name": "Customer", "page": "Page", "contact_date": "Date"}

@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(self.path(name)))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._fs.getContentSummary(self._path(self.root)).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the entries that match a glob pattern."""
         matches = self._fs.globStatus(self._path(self.path(pattern)))
