@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 def submit_drafts(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Submit every current DRAFT and ERROR row. Returns those rows as they now stand."""
     submissions = _stored(store, sources, schemas.SUBMISSIONS)
-    leads, catalog = (_latest(store, sources, table) for table in (schemas.LEADS, schemas.VALUE_CATALOG))
+    leads, catalog = (sources.preferring(store)[table] for table in (schemas.LEADS, schemas.VALUE_CATALOG))
     run_id = f"{settings.as_of.isoformat()}/{store.version}"
     submitted = tracking.submit_drafts(submissions, leads, catalog, sources[schemas.SOURCE_ALIASES], settings, run_id)
     change = _new_versions(submitted, submissions)
@@ -40,7 +40,7 @@ def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
     """
     submissions = _stored(store, sources, schemas.SUBMISSIONS)
     choices = tracking.manager_choices(sources[schemas.LEAD_EVENTS])
-    conflicts = checkpoint(tracking.resolve_conflicts(submissions, _latest(store, sources, schemas.LEADS), choices))
+    conflicts = checkpoint(tracking.resolve_conflicts(submissions, sources.preferring(store)[schemas.LEADS], choices))
     changes = [
         _new_versions(conflicts.filter("choice IS NOT NULL"), submissions),
         Append("seller_history", tracking.resolution_history(conflicts)),
@@ -74,7 +74,7 @@ def reopen_leads(store: Store, sources: Sources, lead_ids: DataFrame, settings:
 def extend_roster(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Register, as inactive, every seller who is named on a lead but not yet listed. Returns the new sellers."""
     registry = _stored(store, sources, schemas.SELLERS)
-    unlisted = sellers.new_sellers(_latest(store, sources, schemas.LEADS), registry, settings)
+    unlisted = sellers.new_sellers(sources.preferring(store)[schemas.LEADS], registry, settings)
     added, _ = number_rows(unlisted, ["name"], "row_seq", last_row_seq(registry))
     store.commit(Append("sellers", derive(added, active="upper(string(active))")))
     return added.drop("row_seq")
@@ -83,7 +83,7 @@ def extend_roster(store: Store, sources: Sources, settings: Settings) -> DataFra
 def rebuild_catalog(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Replace ``value_catalog`` with a rebuilt one and return it. The old one stays as ``value_catalog_backup``."""
     catalog = _stored(store, sources, schemas.VALUE_CATALOG)
-    rebuilt = sellers.rebuild_catalog(catalog, _latest(store, sources, schemas.LEADS), settings)
+    rebuilt = sellers.rebuild_catalog(catalog, sources.preferring(store)[schemas.LEADS], settings)
     store.commit(Alias("value_catalog_backup", "value_catalog"), Replace("value_catalog", rebuilt))
     return store.read("value_catalog")
 
@@ -94,10 +94,6 @@ def _stored(store: Store, sources: Sources, table: schemas.Table) -> DataFrame:
     return store.read(table.name)
 
 
-def _latest(store: Store, sources: Sources, table: schemas.Table) -> DataFrame:
-    return store.read(table.name) if table.name in store else sources[table]
-
-
 def _new_versions(changed: DataFrame, submissions: DataFrame) -> Append:
     rows = project(changed, *map(quoted, submissions.columns)).withColumnRenamed("row_seq", "_replaces")
     numbered, _ = number_rows(rows, ["_replaces"], "row_seq", last_row_seq(submissions))

@@ -1,7 +1,7 @@
 """Ready-made reports and job runs. Each takes a session and a folder of raw tables, and returns a DataFrame.
 
-They use the fixed settings in :mod:`funnelmart.queries.defaults`, so results are reproducible, and those that write
-do so in a new folder under ``spark.checkpoint.dir``. For other settings or a lasting output, call the operators and
+Unless given other settings, they run as of the fixed time in :mod:`funnelmart.queries.defaults`, so results are
+reproducible. Those that write do so in a new folder under ``spark.checkpoint.dir``; for a lasting output, call the
 plans that they are made of.
 
 Each ``*_sql`` module states the results of the module beside it once more, as plain DuckDB SQL that makes no

@@ -13,93 +13,94 @@ from funnelmart.operators.frames import derive, project, union_all
 from funnelmart.plans.migration import migrate_legacy_export
 from funnelmart.plans.model import LINE_COLUMNS
 from funnelmart.queries.defaults import SETTINGS, new_store, open_model
+from funnelmart.settings import Settings
 from funnelmart.sources.tables import Sources
 
 
-def load_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The lead sheet without its empty rows, with each lead's phone key and day."""
     return project(
-        open_model(spark, data_dir).leads.filter("has_content"),
+        open_model(spark, data_dir, settings).leads.filter("has_content"),
         *("row_seq", "phone", "phone_kind", "lead_date", "date_defaulted", "out_of_range", "name", "source"),
     )
 
 
-def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_invoice_lines(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Dated invoice lines with each invoice's total on exactly one of them, so that revenue can be summed."""
-    return project(open_model(spark, data_dir).lines, *LINE_COLUMNS)
+    return project(open_model(spark, data_dir, settings).lines, *LINE_COLUMNS)
 
 
-def load_ad_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_ad_costs(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The usable rows of the hand-typed ad spend."""
-    return open_model(spark, data_dir).costs
+    return open_model(spark, data_dir, settings).costs
 
 
-def load_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_contacts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """One chat contact per usable phone, with the key on which names match."""
-    return open_model(spark, data_dir).contacts
+    return open_model(spark, data_dir, settings).contacts
 
 
-def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_phones(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The join key and the kind of every typed phone in every source."""
     tables = (schemas.LEADS, schemas.APPOINTMENTS, schemas.INVOICE_LINES, schemas.CONTACTS)
     cells = _cells(spark, data_dir, *((table, "phone_raw") for table in tables))
     return project(cells, "table_name", "row_seq", phone=phone_key("cell"), phone_kind=phone_kind("cell", "phone"))
 
 
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_dates(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The day that is read in every typed date in every source."""
     columns = ((schemas.LEADS, "date_raw"), (schemas.APPOINTMENTS, "appt_date_raw"), (schemas.INVOICE_LINES, "time_raw"))
     return project(_cells(spark, data_dir, *columns), "table_name", "row_seq", day=parse_day("cell"))
 
 
-def parse_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_months(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The month that is read in every ad spend row; null shows which spend would be left out."""
     return project(_cells(spark, data_dir, (schemas.AD_COSTS, "month")), "row_seq", typed="cell", month=parse_month("cell"))
 
 
-def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_amounts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The amount that is read in every invoice total and ad cost, and whether it was readable."""
     cells = _cells(spark, data_dir, (schemas.INVOICE_LINES, "total_raw"), (schemas.AD_COSTS, "cost"))
     read = derive(cells, number=read_amount("cell"))
     return project(read, "table_name", "row_seq", amount="coalesce(number, 0L)", readable="number IS NOT NULL")
 
 
-def infer_appointment_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_appointment_years(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The day of each booking on a lead row, with a missing year completed from the day of the chat."""
-    booked = open_model(spark, data_dir).leads.filter(is_filled("appt_date_raw"))
+    booked = open_model(spark, data_dir, settings).leads.filter(is_filled("appt_date_raw"))
     return project(booked, "row_seq", "lead_date", yearless=is_yearless("appt_date_raw"), appt_date="booking_date")
 
 
-def apply_source_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_source_aliases(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Every lead's source with known misspellings corrected."""
     sources = Sources(spark, data_dir)
     corrected = cleaning.apply_aliases(sources[schemas.LEADS], sources[schemas.SOURCE_ALIASES])
     return project(corrected, "row_seq", "source_key", "source", "matched")
 
 
-def classify_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_channels(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Every lead's marketing channel."""
-    leads = open_model(spark, data_dir).leads.filter("has_content")
-    return project(classify.classify_channels(leads, SETTINGS.rules), "row_seq", "channel")
+    leads = open_model(spark, data_dir, settings).leads.filter("has_content")
+    return project(classify.classify_channels(leads, settings.rules), "row_seq", "channel")
 
 
-def backfill_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_phones(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Every lead's phone, with missing ones taken from a chat contact whose name matches one to one."""
-    leads = open_model(spark, data_dir, backfill=True).leads.filter("has_content")
+    leads = open_model(spark, data_dir, settings, backfill=True).leads.filter("has_content")
     return project(leads, "row_seq", "phone", "phone_kind", "filled")
 
 
-def backfill_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_stats(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """How many missing phones the backfill would find, to decide whether to switch it on."""
-    return backfill.backfill_stats(open_model(spark, data_dir).name_matches)
+    return backfill.backfill_stats(open_model(spark, data_dir, settings).name_matches)
 
 
-def migrate_legacy_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_legacy_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Convert the old lead export to CSV files in the current layout, and return what was written."""
     return migrate_legacy_export(new_store(spark, "migration"), Sources(spark, data_dir)[schemas.LEGACY_LEADS])
 
 
-def reconcile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_migration(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Counts of the old lead export against its migrated form."""
     legacy = Sources(spark, data_dir)[schemas.LEGACY_LEADS]
     return migration.reconcile_migration(legacy, migration.migrate_leads(legacy))

@@ -13,9 +13,9 @@ from funnelmart.sources.tables import Sources
 SETTINGS = Settings(as_of=datetime(2027, 1, 6, 6, 15))
 
 
-def open_model(spark: SparkSession, data_dir: str, backfill: bool = False) -> FunnelModel:
+def open_model(spark: SparkSession, data_dir: str, settings: Settings, backfill: bool = False) -> FunnelModel:
     """The funnel model over the raw tables in ``data_dir``."""
-    return FunnelModel(Sources(spark, data_dir), SETTINGS, backfill)
+    return FunnelModel(Sources(spark, data_dir), settings, backfill)
 
 
 def new_store(spark: SparkSession, purpose: str) -> Store:

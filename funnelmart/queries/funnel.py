@@ -6,118 +6,119 @@ from funnelmart import schemas
 from funnelmart.operators import attribution, funnel, journeys
 from funnelmart.operators.frames import project
 from funnelmart.queries.defaults import SETTINGS, open_model
+from funnelmart.settings import Settings
 
 
-def first_touch_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_touch_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each phone's earliest chat in the window, which is its one lead."""
     return project(
-        journeys.first_touch_leads(open_model(spark, data_dir).leads, SETTINGS),
+        journeys.first_touch_leads(open_model(spark, data_dir, settings).leads, settings),
         *("phone", "row_seq", "lead_date", "name", "chat_page", "source", "ad_id", "interest", "seller", "chats"),
     )
 
 
-def phoneless_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def phoneless_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The chats that can never be linked to a sale, with who handled them and whether a phone was typed at all."""
-    unlinked = journeys.phoneless_leads(open_model(spark, data_dir).leads, SETTINGS)
+    unlinked = journeys.phoneless_leads(open_model(spark, data_dir, settings).leads, settings)
     return project(unlinked, "lead_seq", "lead_date", "channel", "phone_kind", "name", "seller")
 
 
-def first_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_appointments(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each phone's first booking, from lead rows and the booking list together."""
-    model = open_model(spark, data_dir)
+    model = open_model(spark, data_dir, settings)
     return journeys.first_appointments(model.leads, model.sources[schemas.APPOINTMENTS])
 
 
-def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_journeys(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Every known phone in exactly one segment, by whether it has a lead, a booking and an invoice."""
-    return journeys.customer_journeys(open_model(spark, data_dir).people)
+    return journeys.customer_journeys(open_model(spark, data_dir, settings).people)
 
 
-def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_master(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Leads, bookings and invoice lines joined on phone, with flags that count each phone once."""
     return project(
-        open_model(spark, data_dir).master,
+        open_model(spark, data_dir, settings).master,
         *("phone", "line_seq", "lead_seq", "lead_date", "appt_date", "invoice_date", "invoice_id", "segment", "channel"),
         *("revenue", "days_to_order", "prior_buyer", "lead_weight", *journeys.FUNNEL_FLAGS, "f_walkin_order"),
     )
 
 
-def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_products(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The product labels of every master row."""
     return project(
-        open_model(spark, data_dir).labelled_master,
+        open_model(spark, data_dir, settings).labelled_master,
         *("phone", "line_seq", "lead_seq", "product_category", "product_group", "is_entry_offer"),
     )
 
 
-def product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_demand(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Leads and revenue per product category."""
-    return attribution.product_demand(open_model(spark, data_dir).labelled_master)
+    return attribution.product_demand(open_model(spark, data_dir, settings).labelled_master)
 
 
-def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_facts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Per day and channel, the funnel by lead day and the revenue by invoice day."""
-    return open_model(spark, data_dir).daily_facts
+    return open_model(spark, data_dir, settings).daily_facts
 
 
-def funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_daily(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The daily funnel with one row per stage."""
-    return open_model(spark, data_dir).funnel_daily
+    return open_model(spark, data_dir, settings).funnel_daily
 
 
-def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_conversion(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Where the funnel leaks: each stage against the one before and against all leads."""
-    return funnel.funnel_conversion(open_model(spark, data_dir).people)
+    return funnel.funnel_conversion(open_model(spark, data_dir, settings).people)
 
 
-def seller_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_productivity(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The funnel, revenue and speed to a first order per seller and lead month."""
-    return funnel.seller_productivity(open_model(spark, data_dir).people)
+    return funnel.seller_productivity(open_model(spark, data_dir, settings).people)
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The one-line summary of a run."""
-    return open_model(spark, data_dir).summary
+    return open_model(spark, data_dir, settings).summary
 
 
-def channel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_efficiency(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Cost per lead, cost per buyer and return on ad spend per lead month and channel."""
-    return open_model(spark, data_dir).channel_efficiency
+    return open_model(spark, data_dir, settings).channel_efficiency
 
 
-def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The headline scorecard: in total and per channel, how many leads became buyers and what each cost."""
-    return open_model(spark, data_dir).kpi
+    return open_model(spark, data_dir, settings).kpi
 
 
-def ad_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_efficiency(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Leads, buyers and revenue per single ad, against its cost."""
-    model = open_model(spark, data_dir)
+    model = open_model(spark, data_dir, settings)
     return attribution.ad_efficiency(model.people, model.costs)
 
 
-def paid_leads_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def paid_leads_by_month(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Leads and their revenue per month on the paid channels, the basis of any ad budget."""
-    return attribution.paid_leads_by_month(open_model(spark, data_dir).people, SETTINGS)
+    return attribution.paid_leads_by_month(open_model(spark, data_dir, settings).people, settings)
 
 
-def spend_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_scenarios(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """What-if ad budgets from real lead counts and assumed costs per lead."""
-    return attribution.spend_scenarios(paid_leads_by_month(spark, data_dir), SETTINGS)
+    return attribution.spend_scenarios(paid_leads_by_month(spark, data_dir, settings), settings)
 
 
-def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_share(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """All window revenue by channel and by journey segment."""
-    return attribution.revenue_share(open_model(spark, data_dir).people)
+    return attribution.revenue_share(open_model(spark, data_dir, settings).people)
 
 
-def revenue_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_scopes(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The four revenue totals that reports quote, side by side."""
-    model = open_model(spark, data_dir)
-    return attribution.revenue_scopes(model.leads, model.lines, SETTINGS)
+    model = open_model(spark, data_dir, settings)
+    return attribution.revenue_scopes(model.leads, model.lines, settings)
 
 
-def attribution_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_compare(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Channel revenue under first-touch, last-touch and lead-cohort attribution."""
-    model = open_model(spark, data_dir)
-    return attribution.attribution_compare(model.leads, model.lines, SETTINGS)
+    model = open_model(spark, data_dir, settings)
+    return attribution.attribution_compare(model.leads, model.lines, settings)

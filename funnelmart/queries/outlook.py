@@ -13,7 +13,7 @@ from funnelmart.operators.frames import project
 from funnelmart.operators.journeys import first_touch_leads
 from funnelmart.queries.defaults import SETTINGS, open_model
 from funnelmart.session import checkpoint
-from funnelmart.settings import KeywordRule, RuleVersion
+from funnelmart.settings import KeywordRule, RuleVersion, Settings
 
 # The month between training and scoring lets the last training leads finish their 30 days. Likewise, only leads
 # before the last date have had their 30 days by now, so only they can show how good the scores are.
@@ -43,39 +43,39 @@ RULE_VERSIONS = (
 log = logging.getLogger(__name__)
 
 
-def lead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_scoring(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each recent lead's chance of buying within 30 days, learnt from older leads. Logs the held-out quality."""
-    scored = _scored_leads(spark, data_dir)
+    scored = _scored_leads(spark, data_dir, settings)
     log.info("lead scoring on held-out leads: %s", _held_out_quality(scored).collect()[0].asDict())
     return scored
 
 
-def lead_scoring_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_scoring_quality(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """How well the scores rank, and how close they come, on leads that the model never saw."""
-    return _held_out_quality(_scored_leads(spark, data_dir))
+    return _held_out_quality(_scored_leads(spark, data_dir, settings))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Four weeks of daily revenue as forecast from the days before, beside what came. Logs the error."""
-    days = checkpoint(forecast.forecast_revenue(open_model(spark, data_dir).lines, FORECAST_FROM))
+    days = checkpoint(forecast.forecast_revenue(open_model(spark, data_dir, settings).lines, FORECAST_FROM))
     log.info("revenue forecast on held-out days: %s", forecast.forecast_error(days).collect()[0].asDict())
     return days
 
 
-def revenue_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast_error(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """How far the forecast was off on the four held-out weeks."""
-    return forecast.forecast_error(forecast.forecast_revenue(open_model(spark, data_dir).lines, FORECAST_FROM))
+    return forecast.forecast_error(forecast.forecast_revenue(open_model(spark, data_dir, settings).lines, FORECAST_FROM))
 
 
-def restate_by_rule_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_by_rule_version(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Leads, buyers and revenue by channel, category and entry offer under each dated version of the rules."""
-    model = open_model(spark, data_dir)
+    model = open_model(spark, data_dir, settings)
     return restatement.restate_by_rule_version(model.master, model.sources[schemas.SOURCE_ALIASES], RULE_VERSIONS)
 
 
-def _scored_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = open_model(spark, data_dir)
-    chats = project(first_touch_leads(model.leads, SETTINGS), "phone", *scoring.CHAT_COLUMNS)
+def _scored_leads(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    model = open_model(spark, data_dir, settings)
+    chats = project(first_touch_leads(model.leads, settings), "phone", *scoring.CHAT_COLUMNS)
     labelled = checkpoint(scoring.label_leads(chats, model.lines))
     scorer = scoring.LeadScorer.train(labelled.filter(f"lead_date < {literal(TRAIN_BEFORE)}"))
     return project(scorer.score(labelled.filter(f"lead_date >= {literal(SCORE_FROM)}")), "phone", "lead_date", "score", "bought")

@@ -9,82 +9,83 @@ from funnelmart.operators import checks, lead_findings, ledger
 from funnelmart.plans.refresh import check_quality
 from funnelmart.queries.defaults import SETTINGS, open_model
 from funnelmart.session import new_workspace
+from funnelmart.settings import Settings
 from funnelmart.sources.tables import Sources
 
 # The 5th of each of the last twelve months, when the month before is signed off.
 BASELINE_DAYS = (*(date(2026, month, 5) for month in range(2, 13)), date(2027, 1, 5))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Write and return the full quality report of a first run."""
-    return check_quality(Sources(spark, data_dir), new_workspace(spark, "quality"), SETTINGS)
+    return check_quality(Sources(spark, data_dir), new_workspace(spark, "quality"), settings)
 
 
-def check_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The checks on the lead sheet."""
-    model = open_model(spark, data_dir)
-    return checks.check_leads(model.leads, model.sources[schemas.SOURCE_ALIASES], SETTINGS).drop("note")
+    model = open_model(spark, data_dir, settings)
+    return checks.check_leads(model.leads, model.sources[schemas.SOURCE_ALIASES], settings).drop("note")
 
 
-def check_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_invoices(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The checks on the invoice store."""
-    return checks.check_invoices(open_model(spark, data_dir).dated_lines, SETTINGS).drop("note")
+    return checks.check_invoices(open_model(spark, data_dir, settings).dated_lines, settings).drop("note")
 
 
-def check_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_master(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The checks that the master table lost nothing and counted nobody twice."""
-    model = open_model(spark, data_dir)
-    return checks.check_master(model.master, model.lines, SETTINGS).drop("note")
+    model = open_model(spark, data_dir, settings)
+    return checks.check_master(model.master, model.lines, settings).drop("note")
 
 
-def check_ad_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_ad_costs(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Ad spend under unknown channel names, and lead months without spend."""
-    model = open_model(spark, data_dir)
+    model = open_model(spark, data_dir, settings)
     return checks.ad_cost_findings(model.people, model.costs)
 
 
-def check_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_drift(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """How far closed-month revenue has moved since each monthly sign-off."""
-    return ledger.revenue_drift(Sources(spark, data_dir)[schemas.INVOICE_LINES], BASELINE_DAYS, SETTINGS)
+    return ledger.revenue_drift(Sources(spark, data_dir)[schemas.INVOICE_LINES], BASELINE_DAYS, settings)
 
 
-def needs_fix(spark: SparkSession, data_dir: str) -> DataFrame:
+def needs_fix(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The lead rows that someone must correct at the source."""
-    return lead_findings.needs_fix(open_model(spark, data_dir).leads, SETTINGS)
+    return lead_findings.needs_fix(open_model(spark, data_dir, settings).leads, settings)
 
 
-def booked_without_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+def booked_without_phone(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Booked leads that would drop out of the funnel for lack of a phone."""
-    return lead_findings.booked_without_phone(Sources(spark, data_dir)[schemas.LEADS], SETTINGS)
+    return lead_findings.booked_without_phone(Sources(spark, data_dir)[schemas.LEADS], settings)
 
 
-def day_month_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_month_swaps(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Lead months, marking those that look as if their dates were read month-first."""
-    return lead_findings.day_month_swaps(open_model(spark, data_dir).leads, SETTINGS)
+    return lead_findings.day_month_swaps(open_model(spark, data_dir, settings).leads, settings)
 
 
-def top_early_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_early_dates(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The three most frequent lead dates before the window."""
-    return lead_findings.top_early_dates(open_model(spark, data_dir).leads, SETTINGS)
+    return lead_findings.top_early_dates(open_model(spark, data_dir, settings).leads, settings)
 
 
-def unknown_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_sources(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The first five lead sources that the alias table does not know."""
     sources = Sources(spark, data_dir)
     return lead_findings.unknown_sources(sources[schemas.LEADS], sources[schemas.SOURCE_ALIASES])
 
 
-def monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_ledger(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Invoices and revenue per month in the store, marking months with a sharp drop in volume."""
     months = ledger.ledger_totals(ledger.ledger_entries(Sources(spark, data_dir)[schemas.INVOICE_LINES]))
-    return ledger.flag_volume_drops(months, SETTINGS).drop("lines")
+    return ledger.flag_volume_drops(months, settings).drop("lines")
 
 
-def missing_invoice_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_invoice_months(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Invoice lines over the month calendar, to find months that were never loaded."""
-    return ledger.invoice_months(open_model(spark, data_dir).dated_lines, SETTINGS)
+    return ledger.invoice_months(open_model(spark, data_dir, settings).dated_lines, settings)
 
 
-def empty_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_day_runs(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Runs of three or more working days without an invoice."""
-    return ledger.empty_day_runs(open_model(spark, data_dir).dated_lines, SETTINGS)
+    return ledger.empty_day_runs(open_model(spark, data_dir, settings).dated_lines, settings)

@@ -8,46 +8,47 @@ from funnelmart.operators.frames import project
 from funnelmart.plans import desk, sync
 from funnelmart.queries.defaults import SETTINGS, new_store
 from funnelmart.session import checkpoint, new_workspace
+from funnelmart.settings import Settings
 from funnelmart.sources.store import Append, Replace
 from funnelmart.sources.tables import Sources
 
 
-def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_submissions(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Every seller row with all of its errors."""
-    return project(_validated(Sources(spark, data_dir)), "row_seq", "ok", "errors", "phone", "source")
+    return project(_validated(Sources(spark, data_dir), settings), "row_seq", "ok", "errors", "phone", "source")
 
 
-def submission_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_problems(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """One row per validation error, with the field at fault and a message for the seller."""
-    return project(_validated(Sources(spark, data_dir)), "row_seq", "lead_id", "seller_id", "inline(problems)")
+    return project(_validated(Sources(spark, data_dir), settings), "row_seq", "lead_id", "seller_id", "inline(problems)")
 
 
-def same_day_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_day_duplicates(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Valid submissions that repeat another lead's phone and day; without a reason they are blocked."""
-    screened = sync.preview_duplicates(Sources(spark, data_dir), SETTINGS)
+    screened = sync.preview_duplicates(Sources(spark, data_dir), settings)
     return project(
         screened.filter("central_seq IS NOT NULL OR earlier_seq IS NOT NULL"),
         *("row_seq", "lead_id", "phone", "lead_date", "central_seq", "earlier_seq", "blocked"),
     )
 
 
-def detect_central_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_central_edits(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The central rows that were edited outside the sync, and where the seller's copy differs."""
     sources = Sources(spark, data_dir)
     return tracking.detect_central_edits(sources[schemas.LEADS], sources[schemas.SUBMISSIONS])
 
 
-def revision_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_decisions(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Whether each submitted revision would be rejected, appended, in conflict, ignored or applied."""
-    decided = revisions.acknowledgements(sync.preview_decisions(Sources(spark, data_dir), SETTINGS))
+    decided = revisions.acknowledgements(sync.preview_decisions(Sources(spark, data_dir), settings))
     return project(decided, "row_seq", "lead_id", "action", "central_revision", "central_checksum")
 
 
-def sync_lead_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_lead_revisions(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Sync the submissions into a new lead store, and return its central table with each row's origin."""
     sources = Sources(spark, data_dir)
     store = sync.open_lead_store(sources, new_workspace(spark, "leads"))
-    sync.sync_submissions(store, sources[schemas.SUBMISSIONS], sources, SETTINGS)
+    sync.sync_submissions(store, sources[schemas.SUBMISSIONS], sources, settings)
     return project(
         store.read("leads"),
         "IF(origin_seq IS NULL, 'leads', 'submissions') AS origin",
@@ -56,9 +57,9 @@ def sync_lead_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def revision_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_audit_log(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Write the audit log and the sellers' history of a first sync, and return the log."""
-    decisions = checkpoint(sync.preview_decisions(Sources(spark, data_dir), SETTINGS))
+    decisions = checkpoint(sync.preview_decisions(Sources(spark, data_dir), settings))
     store = new_store(spark, "audit")
     store.commit(Append("audit_log", revisions.audit_log(decisions)), Append("seller_history", revisions.seller_history(decisions)))
     return project(
@@ -68,35 +69,35 @@ def revision_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_history(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """What became of each seller's submissions, rejects and conflicts included."""
-    return revisions.seller_history(sync.preview_decisions(Sources(spark, data_dir), SETTINGS))
+    return revisions.seller_history(sync.preview_decisions(Sources(spark, data_dir), settings))
 
 
-def revision_error_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_error_queue(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Write and return the managers' queue of errors and conflicts, marking those that have been settled."""
     sources = Sources(spark, data_dir)
     choices = tracking.manager_choices(sources[schemas.LEAD_EVENTS])
     resolutions = tracking.resolve_conflicts(sources[schemas.SUBMISSIONS], sources[schemas.LEADS], choices)
-    outcomes = checkpoint(project(sync.preview_decisions(sources, SETTINGS), *revisions.OUTCOME_COLUMNS))
+    outcomes = checkpoint(project(sync.preview_decisions(sources, settings), *revisions.OUTCOME_COLUMNS))
     store = new_store(spark, "errors")
     store.commit(Replace("error_queue", revisions.settle_kept_leads(revisions.error_queue(outcomes), resolutions)))
     return project(store.read("error_queue"), "row_seq", "error", "lead_id", "seller_id", "status", "resolved_by")
 
 
-def seller_sync_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_sync_status(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Per seller and in total: who is active, whose sync is failing, and how their revisions fared."""
     sources = Sources(spark, data_dir)
-    return sellers.seller_sync_status(sources[schemas.SELLERS], sync.preview_decisions(sources, SETTINGS))
+    return sellers.seller_sync_status(sources[schemas.SELLERS], sync.preview_decisions(sources, settings))
 
 
-def submit_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+def submit_drafts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Submit the sellers' drafts, and return them as ready or with their errors."""
-    submitted = desk.submit_drafts(new_store(spark, "desk"), Sources(spark, data_dir), SETTINGS)
+    submitted = desk.submit_drafts(new_store(spark, "desk"), Sources(spark, data_dir), settings)
     return project(submitted, "lead_id", "seller_id", "status", "revision", "phone_raw", "source", "error AS errors", "batch_id")
 
 
-def resolve_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_conflicts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Apply the managers' choices to the conflicting leads, and return those leads."""
     return project(
         desk.resolve_conflicts(new_store(spark, "desk"), Sources(spark, data_dir)),
@@ -105,32 +106,32 @@ def resolve_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def close_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Close the imported leads whose close box is ticked, and return every ticked lead with the outcome."""
-    closed = desk.close_leads(new_store(spark, "desk"), Sources(spark, data_dir), SETTINGS)
+    closed = desk.close_leads(new_store(spark, "desk"), Sources(spark, data_dir), settings)
     return project(closed, "lead_id", "seller_id", "status", "error", "close_action", "updated_at")
 
 
-def todays_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def todays_worklist(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each seller's leads that were touched today or still wait for action."""
-    return tracking.todays_worklist(Sources(spark, data_dir)[schemas.SUBMISSIONS], SETTINGS)
+    return tracking.todays_worklist(Sources(spark, data_dir)[schemas.SUBMISSIONS], settings)
 
 
-def replay_lead_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_lead_status(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each lead's workflow status and revision, rebuilt from the event log."""
     return lead_status.replay_lead_status(Sources(spark, data_dir)[schemas.LEAD_EVENTS]).drop("last_event_at")
 
 
-def seller_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_roster(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Register the sellers who are named on leads but not listed, and return them."""
-    return desk.extend_roster(new_store(spark, "desk"), Sources(spark, data_dir), SETTINGS)
+    return desk.extend_roster(new_store(spark, "desk"), Sources(spark, data_dir), settings)
 
 
-def rebuild_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_catalog(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Rebuild the catalog of allowed values, keeping a backup, and return it."""
-    return desk.rebuild_catalog(new_store(spark, "desk"), Sources(spark, data_dir), SETTINGS).drop("row_seq")
+    return desk.rebuild_catalog(new_store(spark, "desk"), Sources(spark, data_dir), settings).drop("row_seq")
 
 
-def _validated(sources: Sources) -> DataFrame:
+def _validated(sources: Sources, settings: Settings) -> DataFrame:
     tables = (sources[table] for table in (schemas.SUBMISSIONS, schemas.VALUE_CATALOG, schemas.SOURCE_ALIASES))
-    return validation.validate_submissions(*tables, SETTINGS)
+    return validation.validate_submissions(*tables, settings)

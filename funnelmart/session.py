@@ -18,13 +18,18 @@ T = TypeVar("T")
 
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
-    """A session for one machine. On a cluster, use the session that ``spark-submit`` configures."""
+    """A session for one machine, tuned for many short jobs."""
     cores = cores or os.cpu_count()
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("funnelmart")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.sql.codegen.cache.maxEntries", 4000)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -32,6 +37,13 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     )
 
 
+def job_session() -> SparkSession:
+    """The session that is running or that ``spark-submit`` has configured, or else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
     context = spark.sparkContext

@@ -1,9 +1,13 @@
 """CSV as spreadsheets write and read it: all text, quotes doubled, line breaks allowed inside quotes."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from funnelmart.functions.literals import quoted
+from funnelmart.operators.frames import aggregate, project
+from funnelmart.sources.filesystem import literal_path
 
 READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = {
@@ -17,19 +21,32 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one layout, with every cell as text and empty cells as null.
+def read_csv_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The CSV files under ``path`` as one DataFrame per distinct header, all text, with empty cells as null.
 
-    Columns carry the header's own text, even where it repeats. Files are matched by position, so reading fails
-    on a file whose header differs from the others'.
+    Spark matches the columns of several files by position, which would mix up exports whose order differs.
+    Columns carry the header's own text, even where it repeats.
     """
-    records = spark.read.options(**READ_OPTIONS).csv(path, header=False)
+    lines = spark.read.text(path)
+    first_lines = dict.fromkeys(lines.inputFiles(), "")
+    if len(first_lines) > 1:
+        placed = project(lines, "value", "_metadata.file_path", place="monotonically_increasing_id()")
+        starts = aggregate(placed, ["file_path"], first_line="min_by(value, place)")
+        first_lines = dict(starts.collect())
+    layouts = defaultdict(list)
+    for file, line in sorted(first_lines.items()):
+        # A first line with an open quote is only part of the header, so it says nothing about other files.
+        layouts[file if line.count('"') % 2 else line].append(literal_path(file))
+    return [rows for files in layouts.values() if (rows := _read_layout(spark, files)) is not None]
+
+
+def _read_layout(spark: SparkSession, files: list[str]) -> DataFrame | None:
+    records = spark.read.options(**READ_OPTIONS).csv(files[0], header=False)
     header = records.first()
     if header is None:
-        return records
+        return None
     names = [cell or f"_c{position}" for position, cell in enumerate(header)]
-    rows = spark.read.options(**READ_OPTIONS).schema(records.schema).csv(path)
-    return rows.toDF(*names)
+    return spark.read.options(**READ_OPTIONS).schema(records.schema).csv(files).toDF(*names)
 
 
 def format_for_export(df: DataFrame) -> DataFrame:

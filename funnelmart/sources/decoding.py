@@ -6,15 +6,19 @@ This module is shipped to the executors by value, so it imports nothing from the
 import csv
 import io
 import posixpath
+import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
 BATCH_ROWS = 20_000
+_BUILT_IN_DATE_FORMATS = range(14, 23)
+_LAST_DAY_NUMBER = 2_900_000
 _BROKEN_FILE = (ValueError, LookupError, EOFError, RuntimeError, SyntaxError, csv.Error, zipfile.BadZipFile, zlib.error)
 
 
@@ -24,19 +28,23 @@ def csv_rows(content: bytes) -> Iterator[list[str]]:
     return csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))
 
 
-def workbook_rows(content: bytes) -> Iterator[list[str]]:
-    """The rows of an XLSX file's first worksheet, up to the last that has a value. Absent cells are empty text."""
+def workbook_rows(content: bytes, with_dates: bool = False) -> Iterator[list[str]]:
+    """The rows of an XLSX file's first worksheet, up to the last that has a value. Absent cells are empty text.
+
+    Numbers are given as stored. With ``with_dates``, those that are formatted as dates become ISO text.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
             shared = [_rich_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
+        epochs = _date_styles(book) if with_dates and "xl/styles.xml" in book.namelist() else {}
         row_no = given = 0
         for row in _elements(book, _first_sheet(book), "row"):
             row_no = int(row.get("r", row_no + 1))
             cells: list[str] = []
             for cell in row.iterfind("{*}c"):
                 cells += [""] * (_column_no(cell.get("r", "")) - 1 - len(cells))
-                cells.append(_cell_text(cell, shared))
+                cells.append(_cell_text(cell, shared, epochs))
             if any(cells):
                 yield from ([] for _ in range(row_no - 1 - given))
                 yield cells
@@ -61,7 +69,9 @@ def decode_files(batches: Iterator[pa.RecordBatch], wanted: Sequence[str] | None
 def _records(kind: str | None, content: bytes, wanted: Sequence[str] | None, aliases: Mapping[str, str]):
     """The header comes last, because only then is it known whether the whole file could be read."""
     try:
-        rows = {"csv": csv_rows, "xlsx": workbook_rows}[kind](content) if kind else iter(())
+        rows = iter(())
+        if kind:
+            rows = csv_rows(content) if kind == "csv" else workbook_rows(content, kind == "xlsx_with_dates")
         header = next(rows, [])
         names = [aliases.get(name.strip(), name.strip()) for name in header]
         places = [names.index(name) if name in names else None for name in wanted or ()]
@@ -108,8 +118,27 @@ def _rich_text(item: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")])
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
+def _date_styles(book: zipfile.ZipFile) -> dict[str, datetime]:
+    """The cell styles that show a date or a time, each with the day from which its numbers count."""
+    from_1904 = any(option.get("date1904") in ("1", "true") for option in _elements(book, "xl/workbook.xml", "workbookPr"))
+    styles = ElementTree.fromstring(book.read("xl/styles.xml"))
+    formats = set(map(str, _BUILT_IN_DATE_FORMATS)) | {
+        custom.get("numFmtId")
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt")
+        if re.search("[dyh]", re.sub(r'".*?"|\[.*?]|\\.', "", custom.get("formatCode", "")), re.IGNORECASE)
+    }
+    epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+    cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(at): epoch for at, style in cell_styles if style.get("numFmtId") in formats}
+
+
+def _cell_text(cell: ElementTree.Element, shared: list[str], epochs: Mapping[str, datetime]) -> str:
     if (inline := cell.find("{*}is")) is not None:
         return _rich_text(inline)
-    value = cell.findtext("{*}v") or ""
-    return shared[int(value)] if value and cell.get("t") == "s" else value
+    value, kind = cell.findtext("{*}v") or "", cell.get("t", "n")
+    if value and kind == "s":
+        return shared[int(value)]
+    if value and kind == "n" and cell.get("s") in epochs and 0 <= float(value) < _LAST_DAY_NUMBER:
+        moment = epochs[cell.get("s")] + timedelta(seconds=round(float(value) * 86_400))
+        return f"{moment:%H:%M}" if float(value) < 1 else str(moment)
+    return value

@@ -34,9 +34,9 @@ def read_records(
 ) -> DataFrame:
     """One row per record of each file: ``file_id``, ``record_no``, ``cells``, then the file's ``details``.
 
-    ``file_format`` is an expression that gives ``csv``, ``xlsx``, or null to treat the file as empty. Every file
-    has a record 0, its header, and only that record carries the details. Its ``cells`` are null if the file is
-    unreadable, in which case the file's other records must not be used.
+    ``file_format`` is an expression that gives ``csv``, ``xlsx``, ``xlsx_with_dates``, or null to treat the file as
+    empty. Every file has a record 0, its header, and only that record carries the details. Its ``cells`` are null if
+    the file is unreadable, in which case the file's other records must not be used.
 
     With ``wanted`` headers, ``cells`` holds just those columns, in that order, and null for any the file lacks.
     Headers are trimmed, and ``aliases`` maps other spellings to wanted ones.
@@ -91,15 +91,19 @@ def profile_files(files: DataFrame, sample_length: int = 40) -> DataFrame:
 
 
 def read_drop_folder(
-    spark: SparkSession, path: str, folder: str, handled: DataFrame | None = None, pattern: str = "*"
+    spark: SparkSession,
+    path: str,
+    folder: str,
+    handled: DataFrame | None = None,
+    order: Sequence[str] = ("dropped_at", "path"),
 ) -> DataFrame:
-    """The files in a real folder as an ``export_files`` table, numbered by modification time and name.
+    """The files in a real folder as an ``export_files`` table, numbered by modification time and path.
 
     ``handled`` is a file log. Files that it lists under the same name and time are left out, and new files are
     numbered after it, so a folder can be polled without moving anything out of it.
     """
     files = project(
-        spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path),
+        spark.read.format("binaryFile").load(path),
         "path",
         "content",
         file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
@@ -109,6 +113,6 @@ def read_drop_folder(
     if handled is not None:
         listing = listing.join(handled, ["file_name", "dropped_at"], "left_anti")
         last_id = aggregate(handled, last_id="coalesce(max(file_id), 0)").first().last_id
-    numbered, _ = number_rows(listing, ["dropped_at", "path"], "file_id", after=last_id)
+    numbered, _ = number_rows(listing, order, "file_id", after=last_id)
     found = derive(files.join(project(numbered, "path", "file_id"), "path"), folder=f"'{folder}'")
     return project(found, "file_id", "folder", "file_name", "dropped_at", "content")

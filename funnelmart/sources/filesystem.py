@@ -1,10 +1,17 @@
 """Small-file access through the session's Hadoop configuration, so that any path Spark can read works here too."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, turned into a path that Spark reads as that file and not as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A folder on any file system that Spark is configured for."""
 

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from funnelmart.functions.literals import array_of, quoted
-from funnelmart.operators.frames import derive, project
+from funnelmart.operators.frames import derive, project, union_all
 from funnelmart.operators.ordering import number_rows
 from funnelmart.schemas import LEGACY_RENAMED, LEGACY_STATUSES, MissingColumnsError, Table
 from funnelmart.session import checkpoint
-from funnelmart.sources.csv_files import read_csv
-from funnelmart.sources.export_files import IS_TEMPORARY, read_drop_folder, read_records
+from funnelmart.sources.csv_files import read_csv_layouts
+from funnelmart.sources.export_files import IS_TEMPORARY, read_drop_folder, read_records, unreadable_files, with_headers
 from funnelmart.sources.filesystem import Folder
-from funnelmart.sources.store import Adopt, Replace
+from funnelmart.sources.store import Adopt, Replace, Store
 
-_FILE_ORDER = ("_file", "_offset", "_record")
+_FILE_ORDER = {
+    "_file": "input_file_name()",
+    "_offset": "input_file_block_start()",
+    "_record": "monotonically_increasing_id()",
+}
 
 
 def repair_headers(df: DataFrame, table: Table) -> DataFrame:
@@ -50,22 +54,24 @@ def enforce_contract(df: DataFrame, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a file, or a folder of like files. Paths ending in ``.csv`` or ``.xlsx`` are text; others are Parquet.
+    """Read a file, or a folder of files. Paths ending in ``.csv`` or ``.xlsx`` are text; all others are Parquet.
 
-    Rows that come without ``row_seq`` are numbered by file name and position.
+    Text files are matched by header. Rows that come without ``row_seq`` are numbered by file name and position.
     """
     if path.lower().endswith(".xlsx"):
-        rows = _read_workbooks(spark, path)
+        layouts = _read_workbook_layouts(spark, path)
     else:
-        rows = read_csv(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
-    rows = repair_headers(rows, table)
-    checked = enforce_contract(rows, table)
-    if "row_seq" in table.columns and "row_seq" not in rows.columns:
-        if _FILE_ORDER[0] not in rows.columns:
-            place = ("input_file_name()", "input_file_block_start()", "monotonically_increasing_id()")
-            checked = derive(checked, **dict(zip(_FILE_ORDER, place)))
-        checked, _ = number_rows(checked.drop("row_seq"), _FILE_ORDER, "row_seq")
-    return checked.drop(*_FILE_ORDER) if _FILE_ORDER[0] in checked.columns else checked
+        layouts = read_csv_layouts(spark, path) if path.lower().endswith(".csv") else [spark.read.parquet(path)]
+    if not layouts:
+        return empty_table(spark, table)
+    layouts = [repair_headers(rows, table) for rows in layouts]
+    checked = [enforce_contract(rows, table) for rows in layouts]
+    if "row_seq" in table.columns and any("row_seq" not in rows.columns for rows in layouts):
+        placed = (rows if "_file" in rows.columns else derive(rows, **_FILE_ORDER) for rows in checked)
+        rows, _ = number_rows(union_all(*placed).drop("row_seq"), list(_FILE_ORDER), "row_seq")
+    else:
+        rows = union_all(*checked)
+    return rows.drop(*_FILE_ORDER) if "_file" in rows.columns else rows
 
 
 class Sources:
@@ -79,12 +85,19 @@ class Sources:
         self._root = root
         self._folder = Folder(spark, root) if root else None
         self._replacements = replacements
+        self._store: Store | None = None
         self._opened: dict[str, DataFrame] = {}
 
     def replacing(self, **replacements: DataFrame) -> "Sources":
         """The same sources with some tables swapped."""
         return Sources(self.spark, self._root, **(self._replacements | replacements))
 
+    def preferring(self, store: Store) -> "Sources":
+        """The same sources, except that a table which the store holds when it is first asked for is read there."""
+        preferred = self.replacing()
+        preferred._store = store
+        return preferred
+
     def __getitem__(self, table: Table) -> DataFrame:
         if table.name not in self._opened:
             self._opened[table.name] = self._open(table)
@@ -118,6 +131,8 @@ class Sources:
         return next(filter(self._folder.exists, names), None) if self._folder else None
 
     def _open(self, table: Table) -> DataFrame:
+        if self._store and table.name in self._store:
+            return self._store.read(table.name)
         if table.name in self._replacements:
             rows = repair_headers(self._replacements[table.name], table)
             if "row_seq" in table.columns and "row_seq" not in rows.columns:
@@ -135,13 +150,14 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return project(spark.range(0), **{name: f"CAST(NULL AS {kind})" for name, kind in table.columns.items()})
 
 
-def _read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    files = read_drop_folder(spark, path, "workbooks").filter(f"NOT {IS_TEMPORARY}")
-    records = checkpoint(read_records(files, "'xlsx'", details=["file_name"]))
-    headers = records.filter("record_no = 0")
-    first = headers.orderBy("file_id").first()
-    header = (first and first.cells) or []
-    if odd := headers.filter(f"NOT cells <=> {array_of(header, 'string')}").first():
-        raise ValueError(f"{odd.file_name} is unreadable or has other columns than the workbooks beside it")
-    cells = [f"nullif(get(cells, {at}), '') AS {quoted(name or f'_c{at}')}" for at, name in enumerate(header)]
-    return project(records.filter("record_no > 0"), *cells, **dict(zip(_FILE_ORDER, ("file_id", "0", "record_no"))))
+def _read_workbook_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    files = read_drop_folder(spark, path, "workbooks", order=["path"]).filter(f"NOT {IS_TEMPORARY}")
+    records = checkpoint(read_records(files, "'xlsx_with_dates'", details=["file_name"]))
+    if broken := unreadable_files(records).first():
+        raise ValueError(f"{broken.file_name} in {path} is not a readable workbook")
+    body, layouts = with_headers(records).filter("record_no > 0"), []
+    for (header,) in records.filter("record_no = 0 AND size(cells) > 0").select("cells").distinct().collect():
+        cells = [f"nullif(get(cells, {at}), '') AS {quoted(name or f'_c{at}')}" for at, name in enumerate(header)]
+        alike = body.filter(f"headers = {array_of(header, 'string')}")
+        layouts.append(project(alike, *cells, _file="file_id", _offset="0", _record="record_no"))
+    return layouts

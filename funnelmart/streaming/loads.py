@@ -36,6 +36,6 @@ def stream_lead_revisions(
     sync.open_lead_store(sources, output)
 
     def handle(store: Store, batch: DataFrame, _: int) -> None:
-        sync.sync_submissions(store, batch, sources.replacing(), settings)
+        sync.sync_submissions(store, batch, sources.preferring(store), settings)
 
     return start(submissions, output, handle, every)
