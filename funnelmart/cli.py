@@ -26,7 +26,7 @@ from funnelmart.sources.export_files import read_drop_folder
 from funnelmart.sources.store import Store
 from funnelmart.sources.tables import Sources
 from funnelmart.streaming import loads, summaries
-from funnelmart.streaming.feeds import read_feed
+from funnelmart.streaming.feeds import read_feed, watch_drop_folder
 
 log = logging.getLogger("funnelmart")
 
@@ -87,12 +87,12 @@ class Commands:
     def ingest_invoices(self) -> None:
         """Load till exports into the invoice store."""
         store = ingest.open_invoice_store(self.sources, self.options.output)
-        self._ingest(ingest.ingest_invoice_files, store, "invoices")
+        self._ingest(ingest.ingest_invoice_files, store)
 
     def ingest_contacts(self) -> None:
         """Load chat-tool exports into the contact store."""
         store = ingest.open_contact_store(self.sources, self.options.output)
-        self._ingest(ingest.ingest_contact_files, store, "contacts")
+        self._ingest(ingest.ingest_contact_files, store)
 
     def sync(self) -> None:
         """Merge the sellers' ready submissions into the central lead table."""
@@ -135,9 +135,14 @@ class Commands:
         migrate_legacy_export(self._store(), self.sources[schemas.LEGACY_LEADS])
 
     def stream(self) -> None:
-        """Keep a store current from Parquet files that arrive in a folder."""
+        """Keep a store current from files that arrive in a folder."""
         name, output, every = self.options.name, self.options.output, self.options.every
-        feed = read_feed(self.spark, self.options.feed, FEEDS[name])
+        if self.options.feed:
+            feed = read_feed(self.spark, self.options.feed, FEEDS[name])
+        elif FEEDS[name] is schemas.EXPORT_FILES:
+            feed = watch_drop_folder(self.spark, self.options.drop_folder)
+        else:
+            raise SystemExit(f"the {name} stream reads a --feed, not a --drop-folder")
         starters = {
             "invoice-exports": lambda: loads.stream_invoice_exports(feed, self.sources, output, self.settings, every),
             "contact-exports": lambda: loads.stream_contact_exports(feed, self.sources, output, self.settings, every),
@@ -148,6 +153,12 @@ class Commands:
         }
         starters[name]().awaitTermination()
 
+    def compact(self) -> None:
+        """Merge a store's many small additions, and list the folders that it no longer needs."""
+        store = self._store()
+        store.compact()
+        print(*store.unused_paths(), sep="\n")
+
     def query(self) -> None:
         """Run a ready-made query, and show its first rows or write all of them as CSV."""
         result = QUERIES[self.options.name](self.spark, self.options.input, self.settings)
@@ -162,9 +173,9 @@ class Commands:
     def _gate(self) -> dict[str, bool]:
         return {name: getattr(self.options, name) for name in ("backfill", "strict", "override")}
 
-    def _ingest(self, load: Callable[[Store, DataFrame, Settings], None], store: Store, folder: str) -> None:
+    def _ingest(self, load: Callable[[Store, DataFrame, Settings], None], store: Store) -> None:
         if self.options.drop_folder:
-            files = read_drop_folder(self.spark, self.options.drop_folder, folder, store.get("file_log"))
+            files = read_drop_folder(self.spark, self.options.drop_folder)
         else:
             files = self.sources[schemas.EXPORT_FILES]
         load(store, files, self.settings)
@@ -195,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
             continue
         command = commands[name] = choices.add_parser(name.replace("_", "-"), help=method.__doc__)
         command.set_defaults(run=method)
-        if name != "release":
+        if name not in ("release", "compact"):
             command.add_argument("--input", required=name != "stream", help="folder of raw tables")
         command.add_argument("--output", required=name != "query", help="folder of the store that the job keeps")
         command.add_argument("--as-of", help="local time of the run, such as 2027-01-06T06:15 (default: now)")
@@ -209,7 +220,9 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("--drop-folder", help="read the files in this folder, not the export_files table")
     commands["reopen_leads"].add_argument("lead_ids", nargs="+")
     commands["stream"].add_argument("name", choices=FEEDS)
-    commands["stream"].add_argument("--feed", required=True, help="folder in which Parquet files arrive")
+    arrivals = commands["stream"].add_mutually_exclusive_group(required=True)
+    arrivals.add_argument("--feed", help="folder in which Parquet files of the table arrive")
+    arrivals.add_argument("--drop-folder", help="folder in which CSV and XLSX exports arrive")
     commands["stream"].add_argument("--every", help="such as '5 minutes' (default: handle what has arrived and stop)")
     commands["query"].add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser

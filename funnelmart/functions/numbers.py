@@ -5,9 +5,12 @@ from funnelmart.functions.text import trimmed
 
 def read_amount(text: str) -> str:
     """Money text as a whole number, or null if unreadable. Full stops and commas only separate thousands."""
-    bare = trimmed(f"replace(replace({text}, '.'), ',')")
-    # The cast alone would also accept control characters, and is slow when it fails.
-    return rf"IF({bare} RLIKE r'^[+-]?\d+\z', try_cast({bare} AS bigint), NULL)"
+    bare = f"replace(replace({text}, '.'), ',')"
+    # A cast alone would also accept control characters, and is slow when it fails. Most text needs no trimming.
+    return rf"""CASE
+        WHEN {text} RLIKE r'^\d[\d.,]*\z' THEN try_cast({bare} AS bigint)
+        WHEN {trimmed(bare)} RLIKE r'^[+-]?\d+\z' THEN try_cast({trimmed(bare)} AS bigint)
+    END"""
 
 
 def amount(text: str) -> str:

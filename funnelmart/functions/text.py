@@ -6,9 +6,11 @@ from functools import cache
 
 from funnelmart.functions.literals import literal
 
-SPACE = r"\p{IsWhite_Space}"
-_SPACE_CHARACTERS = "".join(
-    f"\\u{code:04X}" for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F
+# Horizontal and vertical white space, as a regular expression and as the characters that it matches.
+SPACE = r"[\h\v]"
+_SPACE_CHARACTERS = (
+    r" \t\n\r\u000B\u000C\u0085  ᠎           "
+    r"    　"
 )
 
 
@@ -19,7 +21,7 @@ def trimmed(text: str) -> str:
 
 def is_filled(text: str) -> str:
     """Whether the text holds anything but white space. Null gives false."""
-    return rf"coalesce({text} RLIKE r'(?U)\S', false)"
+    return rf"coalesce({text} RLIKE r'[^\h\v]', false)"
 
 
 def is_blank(text: str) -> str:
@@ -29,7 +31,8 @@ def is_blank(text: str) -> str:
 
 def single_spaced(text: str) -> str:
     """The text trimmed, with each inner run of white space as one space."""
-    return rf"trim(regexp_replace({text}, r'(?U)\s\s+|[^\S ]', ' '))"
+    # A lone plain space does not match, so ordinary text needs no replacing.
+    return rf"trim(regexp_replace({text}, r'{SPACE}(?:{SPACE}+|(?<! ))', ' '))"
 
 
 def label_key(text: str) -> str:
@@ -50,7 +53,9 @@ def contains_any(upper_text: str, keywords: Iterable[str]) -> str:
 
 def merged_notes(remarks: Mapping[str, str]) -> str:
     """Non-blank remarks as ``label: value | label: value``, or null if there are none."""
-    parts = (f"IF({is_filled(text)}, {literal(label + ': ')} || {trimmed(text)}, NULL)" for label, text in remarks.items())
+    parts = (
+        f"IF({is_filled(text)}, {literal(label + ': ')} || {trimmed(text)}, NULL)" for label, text in remarks.items()
+    )
     return f"nullif(concat_ws(' | ', {', '.join(parts)}), '')"
 
 

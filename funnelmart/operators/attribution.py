@@ -196,7 +196,10 @@ def attribution_compare(leads: DataFrame, lines: DataFrame, settings: Settings)
         ["invoices", "revenue"], ["first_touch", "last_touch", "cohort"], "model", "credited"
     )
     return aggregate(
-        models, ["model", "coalesce(credited, 'unattributed') AS channel"], invoices="sum(invoices)", revenue="sum(revenue)"
+        models,
+        ["model", "coalesce(credited, 'unattributed') AS channel"],
+        invoices="sum(invoices)",
+        revenue="sum(revenue)",
     )
 
 

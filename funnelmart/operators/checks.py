@@ -68,17 +68,19 @@ def check_invoices(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def check_master(master: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """Prove that linking lost no invoice or revenue, counted no phone twice and left no row without a segment."""
-    # Every master row is counted once under its phone and once under its invoice, beside the source's own lines.
-    keyed = union_all(
-        master.selectExpr(
-            *FUNNEL_FLAGS, "segment", "revenue", "stack(2, true, phone, false, invoice_id) AS (by_phone, id)", "1 AS rows"
-        ),
-        project(
-            lines.filter(in_window("invoice_date", settings)), by_phone="false", id="invoice_id", source_revenue="revenue"
-        ),
-    )
+    # One shuffle serves all five: rows are grouped under their invoice, beside the source's own lines, and the
+    # flagged ones a second time under their phone.
+    flags = ", ".join(FUNNEL_FLAGS)
+    twice = f"phone IS NOT NULL AND (greatest({flags}) != 0 OR least({flags}) != 0)"
+    copies = project(master, "*", by_phone=f"explode(IF({twice}, array(false, true), array(false)))")
+    source = lines.filter(in_window("invoice_date", settings))
     groups = aggregate(
-        keyed,
+        union_all(
+            project(
+                copies, *FUNNEL_FLAGS, "segment", "revenue", "by_phone", id="IF(by_phone, phone, invoice_id)", rows="1"
+            ),
+            project(source, by_phone="false", id="invoice_id", source_revenue="revenue"),
+        ),
         ["by_phone", "id"],
         **{name: f"sum({name})" for name in (*FUNNEL_FLAGS, "rows", "revenue", "source_revenue")},
         unsegmented=total("rows", f"NOT {one_of('segment', SEGMENTS)}"),
@@ -87,9 +89,8 @@ def check_master(master: DataFrame, lines: DataFrame, settings: Settings) -> Dat
         groups,
         invoices="count(IF(NOT by_phone AND rows > 0, id, NULL))",
         source_invoices="count(IF(source_revenue IS NOT NULL, id, NULL))",
-        source_revenue=total("source_revenue"),
-        most_counted=f"coalesce(max(IF(by_phone AND id IS NOT NULL, greatest({', '.join(FUNNEL_FLAGS)}), 0)), 0)",
-        **{name: total(name, "by_phone") for name in (*FUNNEL_FLAGS, "revenue", "unsegmented")},
+        most_counted=f"coalesce(max(IF(by_phone, greatest({flags}), 0)), 0)",
+        **{name: total(name, "NOT by_phone") for name in (*FUNNEL_FLAGS, "revenue", "source_revenue", "unsegmented")},
     )
     widening = " + ".join(f"int({later} > {earlier})" for earlier, later in pairwise(FUNNEL_FLAGS))
     checks = [
@@ -107,7 +108,9 @@ def check_master(master: DataFrame, lines: DataFrame, settings: Settings) -> Dat
             out_of="source_revenue",
             fail="revenue != source_revenue",
         ),
-        Check("funnel_unique", "most_counted", "'The most times one phone counts in a stage.'", fail="most_counted > 1"),
+        Check(
+            "funnel_unique", "most_counted", "'The most times one phone counts in a stage.'", fail="most_counted > 1"
+        ),
         Check("funnel_narrows", widening, "'Funnel stages larger than the stage before.'", fail=f"{widening} > 0"),
         Check("segments_known", "unsegmented", "'Rows outside every journey segment.'", fail="unsegmented > 0"),
     ]
@@ -118,7 +121,9 @@ def ad_cost_findings(people: DataFrame, costs: DataFrame) -> DataFrame:
     """Spend under a channel name that matches nothing, and lead months with no spend. Both flatter the returns."""
     if costs.isEmpty():
         return aggregate(costs, problem="'no_costs'", subject="''", amount="count(*)")
-    activity = aggregate(people, [f"{month_of('lead_date')} AS month", "channel"], amount=total("f_inbox"), is_cost="false")
+    activity = aggregate(
+        people, [f"{month_of('lead_date')} AS month", "channel"], amount=total("f_inbox"), is_cost="false"
+    )
     spend = aggregate(costs, ["month", "channel"], amount="sum(cost)", is_cost="true")
     # Spend raises a question about its channel, which activity answers; for months it is the other way round.
     questions = union_all(activity, spend).selectExpr(
@@ -140,7 +145,13 @@ def check_ad_costs(people: DataFrame, costs: DataFrame) -> DataFrame:
         **{name: f"count_if(problem = '{name}')" for name in ("no_costs", "unknown_channel", "month_without_cost")},
     )
     checks = [
-        Check("ad_costs", "NULL", "'No ad spend is entered, so no cost ratios exist.'", warn="true", applies="no_costs > 0"),
+        Check(
+            "ad_costs",
+            "NULL",
+            "'No ad spend is entered, so no cost ratios exist.'",
+            warn="true",
+            applies="no_costs > 0",
+        ),
         Check(
             "cost_channels",
             "unknown_channel",
@@ -200,7 +211,9 @@ def _lead_stats(leads: DataFrame, aliases: DataFrame, settings: Settings) -> Dat
         "sources": "count_if(has_source)",
         "known_sources": "count_if(has_source AND is_known)",
     }
-    marked = derive(mark_known_sources(leads, aliases), is_reversed=IS_BOOKED_BEFORE_CHAT, has_source=is_filled("source"))
+    marked = derive(
+        mark_known_sources(leads, aliases), is_reversed=IS_BOOKED_BEFORE_CHAT, has_source=is_filled("source")
+    )
     months = lead_months(marked, settings, **counts)
     return aggregate(months, **{name: total(name) for name in ("leads", *counts)}, swapped_months="count_if(suspect)")
 

@@ -93,6 +93,8 @@ def apply_aliases(df: DataFrame, aliases: DataFrame, spread_by: str = "row_seq")
     The latest row for an alias wins, so marketing can fix an entry by adding a row. Aliases do not chain.
     """
     usable = aliases.filter(f"{is_filled('alias')} AND {is_filled('canonical')}")
-    targets = aggregate(usable, [f"{label_key('alias')} AS source_key"], _canonical=trimmed("max_by(canonical, row_seq)"))
+    targets = aggregate(
+        usable, [f"{label_key('alias')} AS source_key"], _canonical=trimmed("max_by(canonical, row_seq)")
+    )
     joined = join_lookup(derive(df, source_key=label_key("source")), targets, "source_key", spread_by=spread_by)
     return derive(joined, source="coalesce(_canonical, source)", matched="_canonical IS NOT NULL").drop("_canonical")

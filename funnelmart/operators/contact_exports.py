@@ -16,7 +16,9 @@ def contact_records(files: DataFrame, settings: Settings) -> DataFrame:
 
     Record 0 describes its file: name, drop time, and whether it is ``readable`` and ``has_phones``.
     """
-    headers = {column: header.strip() for column, header in settings.contact_headers.items() if header and header.strip()}
+    headers = {
+        column: header.strip() for column, header in settings.contact_headers.items() if header and header.strip()
+    }
     if "phone_raw" not in headers:
         raise ValueError("contact_headers must name the export's phone column, under phone_raw")
     records = read_records(

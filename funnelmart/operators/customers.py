@@ -39,9 +39,9 @@ def customer_dim(people: DataFrame, settings: Settings) -> DataFrame:
 
 def value_tiers(customers: DataFrame) -> DataFrame:
     """Add ``value_tier``: exact thirds by ``total_revenue``, ties by phone, with any remainder in the higher tiers."""
-    ranked, count = number_rows(customers, ["total_revenue", "phone"], "value_tier")
-    tier = f"CASE WHEN 3 * value_tier <= {count} THEN 'low' WHEN 3 * value_tier <= {2 * count} THEN 'mid' ELSE 'high' END"
-    return derive(ranked, value_tier=tier)
+    ranked, count = number_rows(customers, ["total_revenue", "phone"], "_rank")
+    tier = f"CASE WHEN 3 * _rank <= {count} THEN 'low' WHEN 3 * _rank <= {2 * count} THEN 'mid' ELSE 'high' END"
+    return derive(ranked, value_tier=tier).drop("_rank")
 
 
 def clv_by_channel(customers: DataFrame) -> DataFrame:
@@ -72,7 +72,9 @@ def retention_cohorts(lines: DataFrame, settings: Settings) -> DataFrame:
 
     A month whose invoices are known to be missing shows no percentage, so that it is not read as churn.
     """
-    active = aggregate(lines.filter(IS_PURCHASE), ["phone", "trunc(invoice_date, 'month') AS month"], paid="sum(revenue)")
+    active = aggregate(
+        lines.filter(IS_PURCHASE), ["phone", "trunc(invoice_date, 'month') AS month"], paid="sum(revenue)"
+    )
     active = derive(active, cohort="min(month) OVER (PARTITION BY phone)")
     cells = aggregate(active, ["cohort", "month"], buyers="count(*)", paid="sum(paid)")
     # From here on there is one row per calendar month.
@@ -96,13 +98,13 @@ def retention_cohorts(lines: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def approx_customer_reach(master: DataFrame) -> DataFrame:
+def approx_customer_reach(sales: DataFrame) -> DataFrame:
     """Distinct paying phones, to about 1%, and exact revenue by month and channel, with ``ALL`` subtotals.
 
     Subtotals merge the cells' HyperLogLog sketches, so the purchases are read once.
     """
     cells = aggregate(
-        master.filter(IS_PURCHASE),
+        sales.filter(IS_PURCHASE),
         [f"{month_of('invoice_date')} AS month", "channel"],
         phones="hll_sketch_agg(phone, 14)",
         revenue="sum(revenue)",
@@ -117,6 +119,8 @@ def approx_value_quantiles(customers: DataFrame, percentiles: Sequence[int] = (2
     """Percentiles of lifetime value per channel and in ``TOTAL``, within a thousandth in rank."""
     scoped = derive(customers.filter(IS_CUSTOMER), scope="explode(array('TOTAL', channel))").filter("scope IS NOT NULL")
     fractions = array_of((percentile / 100 for percentile in percentiles), "double")
-    sketched = aggregate(scoped, ["scope"], customers="count(*)", clv=f"approx_percentile(total_revenue, {fractions}, 1000)")
+    sketched = aggregate(
+        scoped, ["scope"], customers="count(*)", clv=f"approx_percentile(total_revenue, {fractions}, 1000)"
+    )
     points = sketched.selectExpr("*", f"posexplode({array_of(percentiles, 'int')}) AS (place, percentile)")
     return project(points, "scope", "percentile", "customers", clv="clv[place]")

@@ -6,10 +6,13 @@ A phone on a day is a ``slot``, and a row that has both makes a *claim* ``(slot,
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.dates import parse_day
+from funnelmart.functions.literals import literal
 from funnelmart.functions.phones import phone_key
 from funnelmart.functions.text import is_blank
 from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
-from funnelmart.operators.skew import join_lookup, narrowed_to
+from funnelmart.operators.skew import hot_keys, join_lookup, narrowed_to
+from funnelmart.operators.validation import DUPLICATE
+from funnelmart.session import checkpoint
 
 _VALID_SLOT = "IF(errors = '', phone || '@' || string(lead_date), NULL)"
 
@@ -24,32 +27,52 @@ def submitted_claims(validated: DataFrame) -> DataFrame:
     return _claims(validated, _VALID_SLOT)
 
 
-def add_first_rival(validated: DataFrame, claims: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name``: the lowest ``row_seq`` at which any other lead claims the row's slot.
+def first_rivals(validated: DataFrame, **claims: DataFrame) -> DataFrame:
+    """The valid rows that have a phone, with a column per set of claims: the first other lead's claim on their slot.
 
     A slot's first two claimants answer this for every row, since at most one of them is the row's own lead. So
     rows are never paired, and Spark cuts each slot down to two on the map side, before it shuffles by slot.
     """
-    rows = derive(validated, slot=_VALID_SLOT)
-    claimants = aggregate(narrowed_to(claims, rows, "slot"), ["slot", "lead_id"], row_seq="min(row_seq)")
-    first_two = derive(claimants, place="row_number() OVER (PARTITION BY slot ORDER BY row_seq)").filter("place <= 2")
-    slots = aggregate(first_two, ["slot"], _first="min(struct(row_seq, lead_id))", _second="max(IF(place = 2, row_seq, NULL))")
-    rival = derive(join_lookup(rows, slots, "slot"), **{name: "IF(_first.lead_id = lead_id, _second, _first.row_seq)"})
-    return rival.drop("slot", "_first", "_second")
-
-
-def screen_duplicates(validated: DataFrame, central: DataFrame, submitted_before: DataFrame | None = None) -> DataFrame:
-    """Add ``central_seq`` and ``earlier_seq``, the first rival among ``central`` claims and among earlier submissions.
-
-    A row with either is ``blocked`` unless its seller gave a reason. ``submitted_before`` holds the claims of
-    earlier batches.
+    rows = candidates = derive(validated, slot=_VALID_SLOT).filter("slot IS NOT NULL")
+    hot = hot_keys(candidates, "slot")
+    for name, claimed in claims.items():
+        claimants = aggregate(narrowed_to(claimed, candidates, "slot"), ["slot", "lead_id"], row_seq="min(row_seq)")
+        ranked = derive(claimants, place="row_number() OVER (PARTITION BY slot ORDER BY row_seq)")
+        slots = aggregate(
+            ranked.filter("place <= 2"),
+            ["slot"],
+            _first="min(struct(row_seq, lead_id))",
+            _second="max(IF(place = 2, row_seq, NULL))",
+        )
+        rows = join_lookup(rows, slots, "slot", hot=hot)
+        rows = derive(rows, **{name: "IF(_first.lead_id = lead_id, _second, _first.row_seq)"}).drop("_first", "_second")
+    return rows
+
+
+def find_duplicates(validated: DataFrame, central: DataFrame, submitted_before: DataFrame | None = None) -> DataFrame:
+    """The valid submissions that have a rival among the ``central`` claims or among earlier submissions.
+
+    ``central_seq`` and ``earlier_seq`` are the first of each. A row is ``blocked`` unless its seller gave a reason.
+    ``submitted_before`` holds the claims of earlier batches.
     """
     submitted = submitted_claims(validated)
     if submitted_before is not None:
         submitted = union_all(submitted, submitted_before)
-    rows = add_first_rival(add_first_rival(validated, central, "central_seq"), submitted, "earlier_seq")
-    rows = derive(rows, earlier_seq="IF(earlier_seq < row_seq, earlier_seq, NULL)")
-    return derive(rows, blocked=f"coalesce(central_seq, earlier_seq) IS NOT NULL AND {is_blank('duplicate_reason')}")
+    rivals = first_rivals(validated, central_seq=central, earlier_seq=submitted)
+    rivals = derive(rivals, earlier_seq="IF(earlier_seq < row_seq, earlier_seq, NULL)")
+    return project(
+        rivals.filter("central_seq IS NOT NULL OR earlier_seq IS NOT NULL"),
+        *("row_seq", "lead_id", "phone", "lead_date", "central_seq", "earlier_seq"),
+        blocked=is_blank("duplicate_reason"),
+    )
+
+
+def reject_blocked(validated: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The validated rows, with the duplicate error on those whose ``row_seq`` is in ``blocked``."""
+    marks = checkpoint(project(blocked, "row_seq", _duplicate=literal(DUPLICATE)))
+    return derive(
+        join_lookup(validated, marks, "row_seq", hot={}), errors="coalesce(_duplicate, errors)"
+    ).drop("_duplicate")
 
 
 def _claims(rows: DataFrame, slot: str) -> DataFrame:

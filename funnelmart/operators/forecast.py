@@ -35,7 +35,10 @@ def forecast_revenue(
     usual = derive(series, usual=f"coalesce({mean('PARTITION BY weekday(day)')}, {mean('')})")
     scaled = derive(usual, level=ratio(weighted_sum("past", level_half_life), weighted_sum("usual", level_half_life)))
     return project(
-        scaled.filter(f"day >= {literal(start)}"), "day", actual="coalesce(revenue, 0L)", forecast="greatest(usual * level, 0D)"
+        scaled.filter(f"day >= {literal(start)}"),
+        "day",
+        actual="coalesce(revenue, 0L)",
+        forecast="greatest(usual * level, 0D)",
     )
 
 

@@ -8,7 +8,7 @@ from funnelmart.functions.dates import month_of
 from funnelmart.functions.numbers import percent, ratio, total
 from funnelmart.functions.text import label_key
 from funnelmart.operators.customers import IS_CUSTOMER, IS_REPEAT
-from funnelmart.operators.frames import aggregate, derive, project
+from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.journeys import days_to_order
 from funnelmart.schemas import MissingColumnsError
 
@@ -28,23 +28,17 @@ STAGES = (
 STAGE_COUNTS = {stage.column: total(stage.flag) for stage in STAGES}
 
 
-def daily_facts(master: DataFrame) -> DataFrame:
-    """Per day and channel: the funnel of the leads who wrote that day, and the revenue invoiced that day."""
-    flags = ", ".join(stage.flag for stage in STAGES)
-    no_flags = ", ".join("0" for _ in STAGES)
-    sides = master.selectExpr(
-        "channel",
-        f"""stack(2,
-            IF(f_inbox = 1, lead_date, NULL), {flags}, 0L, NULL,
-            invoice_date, {no_flags}, revenue, invoice_id
-        ) AS (day, {flags}, revenue, invoice_id)""",
+def daily_facts(people: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per day and channel: the funnel of the leads who wrote that day, and the revenue invoiced that day.
+
+    A master table can stand in for both inputs.
+    """
+    sides = union_all(
+        project(people.filter("lead_date IS NOT NULL"), "channel", *(stage.flag for stage in STAGES), day="lead_date"),
+        project(sales.filter("invoice_date IS NOT NULL"), "channel", "revenue", "invoice_id", day="invoice_date"),
     )
     return aggregate(
-        sides.filter("day IS NOT NULL"),
-        ["day", "channel"],
-        **STAGE_COUNTS,
-        revenue=total("revenue"),
-        invoices="count(DISTINCT invoice_id)",
+        sides, ["day", "channel"], **STAGE_COUNTS, revenue=total("revenue"), invoices="count(DISTINCT invoice_id)"
     )
 
 

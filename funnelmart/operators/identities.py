@@ -50,7 +50,9 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_EDGES_IN_O
     edges = checkpoint(edges.distinct())
     while edges.count() > max_local_edges:
         around = edges.selectExpr("stack(4, one, other, other, one, one, one, other, other) AS (node, near)")
-        merges = checkpoint(aggregate(around, ["node"], target=f"min_by(near, struct(xxhash64({len(steps)}, near), near))"))
+        merges = checkpoint(
+            aggregate(around, ["node"], target=f"min_by(near, struct(xxhash64({len(steps)}, near), near))")
+        )
         steps.append(merges)
         for end, far in (("one", "other"), ("other", "one")):
             moved = join_lookup(edges, merges.withColumnRenamed("node", end), end, spread_by=far)

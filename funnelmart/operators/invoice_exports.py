@@ -68,7 +68,9 @@ def triage_invoice_files(records: DataFrame, file_log: DataFrame | None = None)
     if file_log is not None:
         sound = union_all(sound, project(file_log, "content_md5", "verdict"))
     # A logged file has no id here, and null sorts first inside a struct.
-    originals = aggregate(sound.filter("verdict = 'accepted'"), ["content_md5"], original="min(struct(file_id)).file_id")
+    originals = aggregate(
+        sound.filter("verdict = 'accepted'"), ["content_md5"], original="min(struct(file_id)).file_id"
+    )
     judged = derive(
         join_lookup(files, originals, "content_md5", spread_by="file_id"),
         verdict="IF(verdict = 'accepted' AND NOT original <=> file_id, 'duplicate', verdict)",
@@ -123,7 +125,9 @@ def invoice_file_warnings(lines: DataFrame, ledger: DataFrame, settings: Setting
         files.withColumn("history", history),
         recent=f"slice(filter(history, past -> past.month < last_month), 1, {limits.volume_months}).invoices",
     )
-    recent_mean = ratio("aggregate(recent, 0L, (sum, n) -> sum + n)", f"IF(size(recent) = {limits.volume_months}, size(recent), 0)")
+    recent_mean = ratio(
+        "aggregate(recent, 0L, (sum, n) -> sum + n)", f"IF(size(recent) = {limits.volume_months}, size(recent), 0)"
+    )
     runs = empty_runs("days", settings.holidays, limits.empty_run_days)
     return project(
         files,

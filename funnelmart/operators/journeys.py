@@ -17,6 +17,7 @@ from funnelmart.settings import Settings
 
 SEGMENTS = ("no_phone", "walk_in", "not_booked", "direct_purchase", "booked_lost", "full_journey", "orphan_appointment")
 FUNNEL_FLAGS = ("f_inbox", "f_phone", "f_booked", "f_ordered")
+LINE_DETAILS = ("customer_code", "item_name")
 LEAD_DETAILS = (
     "name",
     "message_type",
@@ -31,6 +32,15 @@ LEAD_DETAILS = (
     "customer_info",
 )
 
+# One aggregate per column, so that Spark reads and shuffles only the columns that a report uses.
+_CHAT_ORDER = "IF(lead_date IS NULL, NULL, struct(lead_date, row_seq))"
+_FIRST_TOUCH = {
+    "lead_date": "min(lead_date)",
+    **{name: f"min_by({name}, {_CHAT_ORDER})" for name in ("row_seq", "channel", *LEAD_DETAILS)},
+    "chats": "count(lead_date)",
+}
+_FIRST_BOOKING = {"appt_date": "min(booking_date)", "bookings": "count_if(is_booking)"}
+
 
 def first_touch_leads(leads: DataFrame, settings: Settings) -> DataFrame:
     """Each phone's earliest chat in the window, with its ``channel`` and the number of ``chats``.
@@ -38,23 +48,23 @@ def first_touch_leads(leads: DataFrame, settings: Settings) -> DataFrame:
     Someone who writes again is still one lead, and belongs to the channel that brought them first.
     """
     chats = leads.filter(f"phone IS NOT NULL AND {in_window('lead_date', settings)}")
-    # One aggregate per column, so that Spark reads and shuffles only the columns that a report uses.
-    earliest = {name: f"min_by({name}, struct(lead_date, row_seq))" for name in ("row_seq", "channel", *LEAD_DETAILS)}
-    return aggregate(
-        classify_channels(chats, settings.rules), ["phone"], lead_date="min(lead_date)", **earliest, chats="count(*)"
-    )
+    return aggregate(classify_channels(chats, settings.rules), ["phone"], **_FIRST_TOUCH)
 
 
 def first_appointments(leads: DataFrame, appointments: DataFrame) -> DataFrame:
     """Each booked phone's earliest ``appt_date`` and its number of ``bookings``, from lead rows and the booking list.
 
-    A booking whose date cannot be read is still a booking.
+    A booking whose date cannot be read is still a booking, and no window applies.
     """
-    bookings = union_all(
-        project(leads.filter(is_filled("appt_date_raw")), "phone", "booking_date"),
-        project(appointments, phone=phone_key("phone_raw"), booking_date=parse_day("appt_date_raw")),
+    return aggregate(_with_booking_list(leads, appointments).filter("is_booking"), ["phone"], **_FIRST_BOOKING)
+
+
+def _with_booking_list(leads: DataFrame, appointments: DataFrame, *lead_columns: str) -> DataFrame:
+    both = union_all(
+        project(leads, "phone", "booking_date", *lead_columns, is_booking=is_filled("appt_date_raw")),
+        project(appointments, phone=phone_key("phone_raw"), booking_date=parse_day("appt_date_raw"), is_booking="true"),
     )
-    return aggregate(bookings.filter("phone IS NOT NULL"), ["phone"], appt_date="min(booking_date)", bookings="count(*)")
+    return both.filter("phone IS NOT NULL")
 
 
 def phoneless_leads(leads: DataFrame, settings: Settings) -> DataFrame:
@@ -76,25 +86,36 @@ def phoneless_leads(leads: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def build_people(leads: DataFrame, appointments: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
+def contact_history(leads: DataFrame, appointments: DataFrame, settings: Settings) -> DataFrame:
+    """:func:`first_touch_leads` and :func:`first_appointments` side by side, from one pass.
+
+    The first touch's ``row_seq`` is called ``lead_seq``. A phone that only has a booking gets the channel ``other``.
+    """
+    chat_day = f"IF({in_window('lead_date', settings)}, lead_date, NULL) AS lead_date"
+    chats = classify_channels(leads, settings.rules)
+    rows = _with_booking_list(chats, appointments, chat_day, "row_seq", "channel", *LEAD_DETAILS)
+    phones = aggregate(rows, ["phone"], **_FIRST_TOUCH, **_FIRST_BOOKING).withColumnRenamed("row_seq", "lead_seq")
+    return derive(phones.filter("lead_date IS NOT NULL OR bookings > 0"), channel="coalesce(channel, 'other')")
+
+
+def build_people(contacted: DataFrame, history: DataFrame, phoneless: DataFrame) -> DataFrame:
     """One row per phone, one per phoneless lead, and one that pools all phoneless sales.
 
-    ``history`` comes from :mod:`funnelmart.operators.purchases`, and its columns are kept. Phones that are known
-    only from purchases before the window have no ``segment`` and no ``channel``. ``is_linked`` is false on
-    phoneless leads; filter on it to skip either half of the table without computing it.
+    The inputs are :func:`contact_history`, a history from :mod:`funnelmart.operators.purchases`, and
+    :func:`phoneless_leads`; all their columns are kept. Phones that are known only from purchases before the window
+    have no ``segment`` and no ``channel``. ``is_linked`` is false on phoneless leads; filter on it to skip either
+    half of the table without computing it.
     """
-    touches = first_touch_leads(leads, settings).withColumnRenamed("row_seq", "lead_seq")
-    linked = touches.join(first_appointments(leads, appointments), "phone", "full").join(history, "phone", "full")
-    lead, booked, bought = "lead_date IS NOT NULL", "bookings IS NOT NULL", "first_order_date IS NOT NULL"
+    lead, booked, bought = "lead_date IS NOT NULL", "coalesce(bookings, 0) > 0", "first_order_date IS NOT NULL"
     people = derive(
-        linked,
+        contacted.join(history, "phone", "full"),
         segment=f"""CASE
             WHEN {lead} AND {booked} THEN IF({bought}, 'full_journey', 'booked_lost')
             WHEN {lead} THEN IF({bought}, 'direct_purchase', 'not_booked')
             WHEN {booked} THEN 'orphan_appointment'
             WHEN {bought} THEN 'walk_in'
         END""",
-        channel=f"CASE WHEN {lead} THEN channel WHEN {booked} THEN 'other' WHEN {bought} THEN 'walk_in' END",
+        channel=f"coalesce(channel, IF({bought}, 'walk_in', NULL))",
         revenue="coalesce(revenue, 0L)",
         prior_buyer="coalesce(prior_buyer, false)",
         lead_weight=f"int(phone IS NOT NULL AND ({lead} OR {booked} OR {bought}))",
@@ -105,7 +126,7 @@ def build_people(leads: DataFrame, appointments: DataFrame, history: DataFrame,
         f_walkin_order=f"int(phone IS NOT NULL AND {bought} AND NOT {lead})",
         is_linked="true",
     )
-    return union_all(people, derive(phoneless_leads(leads, settings), is_linked="false"))
+    return union_all(people, derive(phoneless, is_linked="false"))
 
 
 def customer_journeys(people: DataFrame) -> DataFrame:
@@ -121,6 +142,15 @@ def customer_journeys(people: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_channel(lines: DataFrame, contacted: DataFrame, settings: Settings) -> DataFrame:
+    """The window's invoice lines with their buyer's ``channel``: the cheap part of the master table."""
+    sold = project(
+        lines.filter(in_window("invoice_date", settings)), "row_seq", "phone", "invoice_date", "invoice_id", "revenue"
+    )
+    credited = join_lookup(sold, project(contacted, "phone", "channel"), "phone")
+    return derive(credited, channel="coalesce(channel, 'walk_in')")
+
+
 def days_to_order(order_date: str) -> str:
     """Days from the chat to an order. Buying before the chat counts as 0; a missing date gives null."""
     return f"IF({order_date} < lead_date, 0, datediff({order_date}, lead_date))"
@@ -134,8 +164,7 @@ def build_master(people: DataFrame, lines: DataFrame, settings: Settings) -> Dat
     """
     sold = project(
         lines.filter(in_window("invoice_date", settings)),
-        "row_seq AS line_seq",
-        *("phone", "invoice_date", "invoice_id", "revenue", "customer_code", "item_name", "is_first_phoneless"),
+        *("row_seq AS line_seq", "phone", "invoice_date", "invoice_id", "revenue", "is_first_phoneless", *LINE_DETAILS),
     )
     once = ("lead_weight", *FUNNEL_FLAGS)
     person = ("lead_seq", "lead_date", "segment", "channel", "prior_buyer", "f_walkin_order", *once, *LEAD_DETAILS)
@@ -154,6 +183,6 @@ def build_master(people: DataFrame, lines: DataFrame, settings: Settings) -> Dat
         **{name: f"IF({counted}, {name}, 0)" for name in once},
         f_walkin_order=f"CASE WHEN {counted} THEN f_walkin_order WHEN is_first_phoneless THEN 1 ELSE 0 END",
         phone_kind=phone_kind("phone", "phone"),
-        **{name: name for name in (*LEAD_DETAILS, "customer_code", "item_name")},
+        **{name: name for name in (*LEAD_DETAILS, *LINE_DETAILS)},
     )
     return union_all(master, project(people.filter("NOT is_linked"), *person, "revenue", "phone_kind"))

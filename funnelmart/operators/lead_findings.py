@@ -60,7 +60,9 @@ def day_month_swaps(leads: DataFrame, settings: Settings) -> DataFrame:
 def top_early_dates(leads: DataFrame, settings: Settings, k: int = 3) -> DataFrame:
     """The most frequent lead dates before the window. Many leads on one such day point to a mistyped year."""
     days = aggregate(leads.filter(f"NOT {in_window('lead_date', settings)}"), ["lead_date"], leads="count(*)")
-    return top_rows(days, ["-leads", "lead_date"], k).withColumn("early_leads", aggregate(days, n="sum(leads)").scalar())
+    return top_rows(days, ["-leads", "lead_date"], k).withColumn(
+        "early_leads", aggregate(days, n="sum(leads)").scalar()
+    )
 
 
 def mark_known_sources(df: DataFrame, aliases: DataFrame, spread_by: str = "row_seq") -> DataFrame:

@@ -65,5 +65,7 @@ def _step() -> str:
         table += [STATUSES.index(result) if status in allowed else None for status in STATUSES]
     moved = f"{array_of(table, 'int')}[event.kind * {len(STATUSES)} + now.status]"
     submitted = f"event.kind = {list(TRANSITIONS).index('submit_ok') + 1} AND {moved} IS NOT NULL"
-    state = _state(f"coalesce({moved}, now.status)", f"now.revision + int({submitted})", f"now.refused + int({moved} IS NULL)")
+    state = _state(
+        f"coalesce({moved}, now.status)", f"now.revision + int({submitted})", f"now.refused + int({moved} IS NULL)"
+    )
     return f"(now, event) -> {state}"

@@ -26,7 +26,7 @@ def ledger_entries(raw_lines: DataFrame) -> DataFrame:
     dated = derive_once(raw_lines.filter(is_filled("invoice_id")), "day", parse_day("time_raw"))
     return aggregate(
         dated.filter("day IS NOT NULL"),
-        [f"{month_of('day')} AS month", f"{trimmed('invoice_id')} AS invoice_id"],
+        ["trunc(day, 'month') AS month_start", f"{trimmed('invoice_id')} AS invoice_id"],
         row_seq="min(row_seq)",
         revenue=f"min_by({amount('total_raw')}, row_seq)",
         lines="count(*)",
@@ -36,7 +36,7 @@ def ledger_entries(raw_lines: DataFrame) -> DataFrame:
 
 def ledger_totals(entries: DataFrame) -> DataFrame:
     """Invoices, revenue, lines and the last load day per month."""
-    return aggregate(derive(entries, invoices="1"), ["month"], **_MONTH_TOTALS)
+    return _by_month(derive(entries, invoices="1"))
 
 
 def updated_ledger(ledger: DataFrame, earlier: DataFrame, new: DataFrame) -> DataFrame:
@@ -47,13 +47,19 @@ def updated_ledger(ledger: DataFrame, earlier: DataFrame, new: DataFrame) -> Dat
     both = union_all(derive(earlier, is_new="false"), derive(new, is_new="true"))
     changes = aggregate(
         both,
-        ["month", "invoice_id"],
+        ["month_start", "invoice_id"],
         invoices="bigint(min(is_new))",
         revenue="min_by(revenue, row_seq) - coalesce(min_by(revenue, IF(is_new, NULL, row_seq)), 0)",
         lines=total("lines", "is_new"),
         last_loaded_on="max(last_loaded_on)",
     )
-    return aggregate(union_all(ledger, changes), ["month"], **_MONTH_TOTALS)
+    return aggregate(union_all(ledger, _by_month(changes)), ["month"], **_MONTH_TOTALS)
+
+
+def _by_month(invoices: DataFrame) -> DataFrame:
+    return project(
+        aggregate(invoices, ["month_start"], **_MONTH_TOTALS), f"{month_of('month_start')} AS month", *_MONTH_TOTALS
+    )
 
 
 def flag_volume_drops(ledger: DataFrame, settings: Settings) -> DataFrame:
@@ -77,11 +83,12 @@ def invoice_months(lines: DataFrame, settings: Settings) -> DataFrame:
         calendar=months_from("min(start)", "max(start)"),
         seen=f"map_from_entries(collect_list(struct({month_of('start')}, lines)))",
     )
+    declared = one_of("month", settings.known_gaps)
     return project(
         derive(span, month="explode(calendar)"),
         "month",
         lines="coalesce(seen[month], 0L)",
-        state=f"CASE WHEN lines > 0 THEN 'present' WHEN {one_of('month', settings.known_gaps)} THEN 'known_gap' ELSE 'missing' END",
+        state=f"CASE WHEN lines > 0 THEN 'present' WHEN {declared} THEN 'known_gap' ELSE 'missing' END",
     )
 
 

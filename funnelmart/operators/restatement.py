@@ -68,7 +68,9 @@ def restate_by_rule_version(master: DataFrame, aliases: DataFrame, versions: Seq
     rows = []
     for at, name in enumerate(names):
         since, against = (None, 0) if name == AS_DATED else (versions[at].effective_from, max(at - 1, 0))
-        columns = [f"{literal(name)} AS rule_version", f"date({literal(since)}) AS effective_from", "dimension", "label"]
+        columns = [
+            f"{literal(name)} AS rule_version", f"date({literal(since)}) AS effective_from", "dimension", "label"
+        ]
         columns += [f"{measure}[{at}] AS {measure}" for measure in _MEASURES]
         columns += [f"{measure}[{at}] - {measure}[{against}] AS {measure}_change" for measure in _MEASURES]
         rows.append(f"struct({', '.join(columns)})")

@@ -45,20 +45,27 @@ def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Rows come sorted by lead, piece and ``row_seq``. A row without ``row_seq`` gives its piece's starting version.
     """
-    current = central = None
+    current = central = carried = None
     for batch in batches:
+        # Versions stay in Arrow and are referred to by position. The one in force is carried over at the end.
+        version = batch["version"]
+        versions = pa.concat_arrays([version, carried]) if central else version
+        if central:
+            central["at"] = len(version)
+        columns = [batch[name] for name in ("lead_id", "piece", "errors", "base_checksum")]
+        columns += [batch["row_seq"].is_null(), version.field("revision"), version.field("checksum")]
+        rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
         actions, befores = [], []
-        columns = (batch[name].to_pylist() for name in ("lead_id", "piece", "row_seq", "errors", "base_checksum", "version"))
-        for lead_id, piece, row_seq, errors, base_checksum, version in zip(*columns):
+        for at, (lead_id, piece, errors, base_checksum, is_start, revision, checksum) in enumerate(rows):
             if (lead_id, piece) != current:
                 current, central = (lead_id, piece), None
-            action = "REJECT" if errors else action_for(central, base_checksum, version["revision"])
-            actions.append(action)
-            befores.append(central)
-            if row_seq is None or action in APPLIED:
-                central = version
+            actions.append("REJECT" if errors else action_for(central, base_checksum, revision))
+            befores.append(central["at"] if central else None)
+            if is_start or actions[-1] in APPLIED:
+                central = {"at": at, "revision": revision, "checksum": checksum}
+        carried = versions.take([central["at"]]) if central else None
         decided = batch.append_column("action", pa.array(actions, pa.string()))
-        yield decided.append_column("before", pa.array(befores, batch.schema.field("version").type))
+        yield decided.append_column("before", versions.take(pa.array(befores, pa.int32())))
 
 
 def find_shortcuts(piece: pa.Table) -> pa.Table:

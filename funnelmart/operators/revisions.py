@@ -17,7 +17,7 @@ from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.ordering import number_rows
 from funnelmart.operators.sellers import registry
 from funnelmart.operators.skew import hot_keys, join_lookup, narrowed_to, split_sequences
-from funnelmart.operators.validation import DUPLICATE, error_details, error_list, validate_submissions
+from funnelmart.operators.validation import error_details, error_list, validate_submissions
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
 
@@ -52,7 +52,9 @@ def prepare_submissions(
 
 def central_rows(leads: DataFrame, wanted: DataFrame) -> DataFrame:
     """The central row of each ``lead_id`` in ``wanted``: of the rows that carry the id, the last."""
-    ids = union_all(project(narrowed_to(leads, wanted, "lead_id"), "lead_id", "row_seq"), project(wanted, "lead_id", wanted="true"))
+    ids = union_all(
+        project(narrowed_to(leads, wanted, "lead_id"), "lead_id", "row_seq"), project(wanted, "lead_id", wanted="true")
+    )
     latest = aggregate(ids.filter("lead_id IS NOT NULL"), ["lead_id"], row_seq="max(row_seq)", wanted="max(wanted)")
     return leads.filter("lead_id IS NOT NULL").join(latest.filter("wanted"), "row_seq", "left_semi")
 
@@ -68,18 +70,21 @@ def decide_revisions(screened: DataFrame, leads: DataFrame) -> DataFrame:
     """
     rows = project(
         screened,
-        *("lead_id", "row_seq", "seller_id", "batch_id", "submitted_at", "duplicate_reason", "base_checksum"),
-        errors=f"IF(blocked, '{DUPLICATE}', errors)",
+        *("lead_id", "row_seq", "seller_id", "batch_id", "submitted_at", "duplicate_reason", "base_checksum", "errors"),
         version=_VERSION,
     )
-    stored = project(derive(central_rows(leads, screened), image=images.image()), "lead_id", piece="0", version=_VERSION)
+    stored = project(
+        derive(central_rows(leads, screened), image=images.image()), "lead_id", piece="0", version=_VERSION
+    )
     hot = hot_keys(screened, "lead_id")
     rows = split_sequences(rows, "lead_id", ["row_seq"], hot)
     if hot:
         stored = checkpoint(stored)
         stored = union_all(stored, _piece_starts(rows.filter("piece > 0"), stored))
 
-    ordered = union_all(rows, stored).repartition("lead_id", "piece").sortWithinPartitions("lead_id", "piece", "row_seq")
+    ordered = union_all(rows, stored).repartition("lead_id", "piece").sortWithinPartitions(
+        "lead_id", "piece", "row_seq"
+    )
     schema = derive(ordered, action="''", before="version").schema.toNullable()
     decided = ordered.mapInArrow(revision_steps.decide, schema).filter("row_seq IS NOT NULL")
     return derive(
@@ -102,7 +107,13 @@ def _piece_starts(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     markers = pieces.select("lead_id", "piece").distinct()
     stored = stored.join(markers, "lead_id", "left_semi")
     openings = project(
-        stored, "lead_id", "piece", run="0", is_first="true", exit_revision="version.revision", exit_checksum="version.checksum"
+        stored,
+        "lead_id",
+        "piece",
+        run="0",
+        is_first="true",
+        exit_revision="version.revision",
+        exit_checksum="version.checksum",
     )
     shortcuts = checkpoint(union_all(summaries, openings))
 
@@ -113,19 +124,23 @@ def _piece_starts(pieces: DataFrame, stored: DataFrame) -> DataFrame:
         highest="max(exit_revision)",
         since="min(piece)",
     )
-    reachable = join_lookup(derive(shortcuts, base="base_checksum || lead_id"), arrivals, "base", spread_by="exit_seq").filter(
-        "is_first OR base_checksum IS NULL OR (since < piece AND lowest < revision AND coalesce(floor <= highest, true))"
-    )
+    entered = "since < piece AND lowest < revision AND coalesce(floor <= highest, true)"
+    paired = join_lookup(derive(shortcuts, base="base_checksum || lead_id"), arrivals, "base", spread_by="exit_seq")
+    reachable = paired.filter(f"is_first OR base_checksum IS NULL OR ({entered})")
     route = union_all(project(reachable, *shortcuts.columns), markers).repartition("lead_id")
     starts = route.sortWithinPartitions("lead_id", "piece", "run").mapInArrow(
         revision_steps.follow_shortcuts, from_arrow_schema(revision_steps.PIECE_START)
     )
-    versions = union_all(project(pieces, "version", of_lead="lead_id", seq="row_seq"), project(stored, "version", of_lead="lead_id"))
-    return project(starts.join(versions, F.expr("lead_id = of_lead AND held_seq <=> seq")), "lead_id", "piece", "version")
+    versions = union_all(
+        project(pieces, "version", of_lead="lead_id", seq="row_seq"), project(stored, "version", of_lead="lead_id")
+    )
+    return project(
+        starts.join(versions, F.expr("lead_id = of_lead AND held_seq <=> seq")), "lead_id", "piece", "version"
+    )
 
 
 def acknowledgements(decisions: DataFrame) -> DataFrame:
-    """What each seller is told: the decision, the row's new status, and the central revision and checksum to build on."""
+    """What each seller is told: the decision, the row's new status, and the central version to build on."""
     return project(
         decisions,
         *("row_seq", "lead_id", "seller_id", "action", "errors"),
@@ -156,15 +171,18 @@ def central_changes(decisions: DataFrame, leads: DataFrame, last_row_seq: int) -
     An updated lead keeps its place and any columns that the sync does not write. New leads follow ``last_row_seq``
     in the order of their first submission. ``origin_seq`` is the submission that the content came from.
     """
+    new = project(decisions.filter("action = 'APPEND'"), "lead_id", first_seq="row_seq")
+    appended, count = number_rows(new, ["first_seq"], "new_place", last_row_seq)
+    content = "struct(row_seq AS origin_seq, version.revision, version.image, batch_id, submitted_at, seller_id)"
     final = aggregate(
         decisions.filter(IS_APPLIED),
         ["lead_id"],
-        place="min_by(before.row_seq, row_seq)",
-        first_seq="min(row_seq)",
-        latest="max_by(struct(row_seq AS origin_seq, version.revision, version.image, batch_id, submitted_at, seller_id), row_seq)",
+        old_place="min_by(before.row_seq, row_seq)",
+        latest=f"max_by({content}, row_seq)",
+    )
+    placed = project(
+        final.join(appended, "lead_id", "left"), "lead_id", "latest.*", row_seq="coalesce(old_place, new_place)"
     )
-    appended, count = number_rows(final.filter("place IS NULL").drop("place"), ["first_seq"], "place", last_row_seq)
-    placed = project(union_all(final.filter("place IS NOT NULL"), appended), "lead_id", "latest.*", row_seq="place")
     rows = project(derive(placed, fields=f"explode(array({images.record_from_image('image')}))"), "*", "fields.*")
     rows = rows.drop("image", "fields")
     if untouched := [quoted(name) for name in leads.columns if name not in rows.columns]:
@@ -176,7 +194,16 @@ def audit_log(decisions: DataFrame) -> DataFrame:
     """One row per applied or ignored revision, with the central row's image and checksum before and after it."""
     logged = project(
         decisions.filter("errors = ''"),
-        *("row_seq", "lead_id", "seller_id", "action", "after.revision", "batch_id", "submitted_at", "duplicate_reason"),
+        *(
+            "row_seq",
+            "lead_id",
+            "seller_id",
+            "action",
+            "after.revision",
+            "batch_id",
+            "submitted_at",
+            "duplicate_reason",
+        ),
         before_json=f"coalesce(before.image, {images.blank_image()})",
         after_json="after.image",
         checksum_before="coalesce(before.checksum, '')",

@@ -47,7 +47,9 @@ class LeadScorer:
     def train(cls, labelled: DataFrame, shrinkage: float = 5.0) -> "LeadScorer":
         """Learn from labelled leads. ``shrinkage`` keeps values seen on few leads close to the base rate."""
         # Leads that look alike are counted first, so the iterations run over kinds of lead, not over leads.
-        kinds = checkpoint(aggregate(derive(labelled, **_FEATURES), [*_FEATURES, "double(bought) AS label"], leads="count(*)"))
+        kinds = checkpoint(
+            aggregate(derive(labelled, **_FEATURES), [*_FEATURES, "double(bought) AS label"], leads="count(*)")
+        )
         leads, buyers = aggregate(kinds, leads=total("leads"), buyers=total("leads", "label = 1")).first()
         base_rate = (buyers + 1) / (leads + 2)
         if buyers in (0, leads):

@@ -57,10 +57,15 @@ def edge_rows(df: DataFrame, key: str, edge: str) -> DataFrame:
 def narrowed_to(df: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least the rows of ``df`` whose key occurs in ``batch``.
 
-    When a small batch meets a large store, this spares the rest of the store the shuffles that follow. For a
-    batch that fails the size check the filter would cost a shuffle itself, so all rows are kept.
+    When a batch meets a large store, this spares the rest of the store the shuffles that follow. If even the
+    batch's distinct keys fail the size check, the filter would cost a shuffle itself, so all rows are kept.
     """
-    return df.join(F.broadcast(project(batch, key)), key, "left_semi") if fits_one_task(batch) else df
+    keys = project(batch, key)
+    if not fits_one_task(keys):
+        keys = checkpoint(keys.distinct())
+        if not fits_one_task(keys):
+            return df
+    return df.join(F.broadcast(keys), key, "left_semi")
 
 
 def flag_first(df: DataFrame, key: str, order: Sequence[str], flags: Mapping[str, str], hot: HotKeys) -> DataFrame:

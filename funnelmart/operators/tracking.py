@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from funnelmart.functions import images
 from funnelmart.functions.literals import literal, quoted
 from funnelmart.functions.text import is_blank, is_filled
-from funnelmart.operators.duplicates import add_first_rival, central_claims
+from funnelmart.operators.duplicates import central_claims, first_rivals, reject_blocked
 from funnelmart.operators.frames import aggregate, derive, project
+from funnelmart.operators.ordering import last_row_seq, number_rows
 from funnelmart.operators.skew import edge_rows
-from funnelmart.operators.validation import DUPLICATE, validate_submissions
+from funnelmart.operators.validation import validate_submissions
 from funnelmart.schemas import BUSINESS_FIELDS
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
@@ -32,16 +33,14 @@ def todays_worklist(submissions: DataFrame, settings: Settings) -> DataFrame:
 def submit_drafts(
     submissions: DataFrame, leads: DataFrame, catalog: DataFrame, aliases: DataFrame, settings: Settings, run_id: str
 ) -> DataFrame:
-    """The current DRAFT and ERROR rows after submitting: READY with the next revision, or ERROR with the ``error`` list.
+    """The current DRAFT and ERROR rows after submitting: READY with the next revision, or ERROR with the reasons.
 
     Each seller's ready rows share a ``batch_id`` derived from ``run_id``, so a retried task gives the same one.
     """
     drafts = current_rows(submissions).filter("status IN ('DRAFT', 'ERROR')")
     validated = checkpoint(validate_submissions(drafts, catalog, aliases, settings).drop("problems"))
-    unexplained = f"central_seq IS NOT NULL AND {is_blank('duplicate_reason')}"
-    judged = derive(
-        add_first_rival(validated, central_claims(leads), "central_seq"), error=f"IF({unexplained}, '{DUPLICATE}', errors)"
-    )
+    rivals = first_rivals(validated, central_seq=central_claims(leads))
+    judged = reject_blocked(validated, rivals.filter(f"central_seq IS NOT NULL AND {is_blank('duplicate_reason')}"))
     when_ready = {
         "revision": "greatest(coalesce(revision, 0), coalesce(synced_revision, 0)) + 1",
         "phone_raw": "coalesce(phone, phone_raw)",
@@ -50,13 +49,42 @@ def submit_drafts(
     }
     submitted = derive(
         judged,
-        **{name: f"IF(error = '', {value}, {name})" for name, value in when_ready.items()},
-        status="IF(error = '', 'READY', 'ERROR')",
+        **{name: f"IF(errors = '', {value}, {name})" for name, value in when_ready.items()},
+        status="IF(errors = '', 'READY', 'ERROR')",
+        error="errors",
         updated_at=literal(settings.as_of),
     )
     return project(submitted, *map(quoted, submissions.columns))
 
 
+def apply_acknowledgements(submissions: DataFrame, acknowledged: DataFrame, settings: Settings) -> DataFrame:
+    """The current rows that a sync has answered, with their new status and, if imported, the version to build on."""
+    answers = project(
+        acknowledged,
+        "row_seq",
+        answer="struct(status, errors, central_revision AS revision, central_checksum AS checksum)",
+    )
+    when_imported = {
+        "revision": "answer.revision",
+        "synced_revision": "answer.revision",
+        "base_checksum": "answer.checksum",
+        "imported_at": literal(settings.as_of),
+    }
+    return derive(
+        current_rows(submissions).filter("status = 'READY'").join(answers, "row_seq"),
+        status="answer.status",
+        error="answer.errors",
+        **{name: f"IF(answer.status = 'IMPORTED', {value}, {name})" for name, value in when_imported.items()},
+    ).drop("answer")
+
+
+def as_new_versions(changed: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Changed rows numbered after the last of ``submissions``, so that appending them makes them current."""
+    rows = project(changed, *map(quoted, submissions.columns)).withColumnRenamed("row_seq", "_replaces")
+    numbered, _ = number_rows(rows, ["_replaces"], "row_seq", last_row_seq(submissions))
+    return numbered.drop("_replaces")
+
+
 def manager_choices(events: DataFrame) -> DataFrame:
     """Each lead's latest conflict ``choice`` in the event log, and when it was made."""
     return aggregate(
@@ -86,7 +114,8 @@ def resolve_conflicts(submissions: DataFrame, leads: DataFrame, choices: DataFra
 
     def chosen(column: str, use_seller: str | None = None, keep_central: str | None = None) -> str:
         return f"""CASE choice
-            WHEN 'use_seller' THEN {use_seller or column} WHEN 'keep_central' THEN {keep_central or column} ELSE {column}
+            WHEN 'use_seller' THEN {use_seller or column} WHEN 'keep_central' THEN {keep_central or column}
+                ELSE {column}
         END"""
 
     resolved = derive(
@@ -132,7 +161,7 @@ def reopen_leads(submissions: DataFrame, lead_ids: DataFrame, settings: Settings
 
 
 def detect_central_edits(leads: DataFrame, submissions: DataFrame) -> DataFrame:
-    """For each tracked lead, whether its central row was edited after the seller's first version, and where they differ."""
+    """Whether each lead's central row was edited after the seller's first version, and where the two differ."""
     central = project(edge_rows(leads, "lead_id", "max"), "lead_id", central=images.record())
     first = project(edge_rows(submissions, "lead_id", "min"), "lead_id", "base_checksum", own=images.record())
     return project(

@@ -40,7 +40,9 @@ _ERRORS = {
 }
 
 
-def validate_submissions(submissions: DataFrame, catalog: DataFrame, aliases: DataFrame, settings: Settings) -> DataFrame:
+def validate_submissions(
+    submissions: DataFrame, catalog: DataFrame, aliases: DataFrame, settings: Settings
+) -> DataFrame:
     """The same rows with ``source`` corrected, plus ``phone``, ``lead_date``, ``ok`` and all their errors.
 
     ``errors`` is comma-joined text, and ``problems`` lists the same as ``(code, field, message)``. Each row is
@@ -73,7 +75,8 @@ def error_list(errors: str) -> str:
 def error_details(error: str) -> str:
     """One error, such as ``REQUIRED:name``, as a struct of ``code``, ``field`` and ``message``."""
     fields, messages = (
-        "map(" + ", ".join(f"'{code}', {literal(details[at])}" for code, details in _ERRORS.items()) + ")" for at in (0, 1)
+        "map(" + ", ".join(f"'{code}', {literal(details[at])}" for code, details in _ERRORS.items()) + ")"
+        for at in (0, 1)
     )
     code = f"split_part({error}, ':', 1)"
     field = f"coalesce(get(split({error}, ':'), 1), {fields}[{code}])"

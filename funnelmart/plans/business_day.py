@@ -9,7 +9,13 @@ from funnelmart.sources.tables import Sources
 
 
 def run_business_day(
-    sources: Sources, output: str, settings: Settings, *, backfill: bool = False, strict: bool = False, override: bool = False
+    sources: Sources,
+    output: str,
+    settings: Settings,
+    *,
+    backfill: bool = False,
+    strict: bool = False,
+    override: bool = False,
 ) -> Refresh:
     """Load the dropped till exports, sync the sellers' revisions, then refresh the marts from the two stores.
 

@@ -71,16 +71,21 @@ def _against_store(candidates: DataFrame, store: Store, load: DataFrame) -> tupl
     """The candidates that beat the stored line of their invoice, and what their customers keep from before."""
     invoices = store.read("invoices")
     holders = project(
-        narrowed_to(invoices, load, "invoice_id"), "invoice_id", held="precedence", loser=f"IF({IS_PURCHASE}, phone, NULL)"
+        narrowed_to(invoices, load, "invoice_id"),
+        "invoice_id",
+        held="precedence",
+        loser=f"IF({IS_PURCHASE}, phone, NULL)",
     )
     winners = checkpoint(candidates.join(holders, "invoice_id", "left").filter("held IS NULL OR precedence < held"))
     displaced = winners.filter("loser IS NOT NULL")
     losers = project(displaced, phone="loser").distinct()
 
-    # A customer who only gains keeps their totals. One who loses an invoice is recounted, as dates cannot be subtracted.
+    # Whoever only gains keeps their totals. Whoever loses an invoice is recounted, as dates cannot be subtracted.
     gainers = project(winners.filter(IS_PURCHASE), "phone").distinct().join(losers, "phone", "left_anti")
     kept_totals = store.read("customer_totals").join(gainers, "phone", "left_semi")
-    kept_invoices = join_lookup(invoices, losers, "phone", "inner", "invoice_id").join(displaced, "invoice_id", "left_anti")
+    kept_invoices = join_lookup(
+        invoices, losers, "phone", "inner", "invoice_id"
+    ).join(displaced, "invoice_id", "left_anti")
     return winners.drop("held", "loser"), [kept_totals, _as_totals(kept_invoices), losers]
 
 

@@ -9,9 +9,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
-from funnelmart.functions.literals import quoted
 from funnelmart.operators import revisions, sellers, tracking
-from funnelmart.operators.frames import derive, project
+from funnelmart.operators.frames import project
 from funnelmart.operators.ordering import last_row_seq, number_rows
 from funnelmart.plans.sync import QUEUE_KEY
 from funnelmart.session import checkpoint
@@ -72,11 +71,22 @@ def reopen_leads(store: Store, sources: Sources, lead_ids: DataFrame, settings:
 
 
 def extend_roster(store: Store, sources: Sources, settings: Settings) -> DataFrame:
-    """Register, as inactive, every seller who is named on a lead but not yet listed. Returns the new sellers."""
+    """Register, as inactive, every seller who is named on a lead but not yet listed. Returns the new sellers.
+
+    A new name is often an old one respelt, and then has the same slug. It is stored with its row number added,
+    because as that id's latest row it would switch the real seller off.
+    """
     registry = _stored(store, sources, schemas.SELLERS)
     unlisted = sellers.new_sellers(sources.preferring(store)[schemas.LEADS], registry, settings)
     added, _ = number_rows(unlisted, ["name"], "row_seq", last_row_seq(registry))
-    store.commit(Append("sellers", derive(added, active="upper(string(active))")))
+    taken = project(registry, "seller_id", is_taken="true").distinct()
+    rows = project(
+        added.join(taken, "seller_id", "left"),
+        *("row_seq", "name"),
+        seller_id="IF(is_taken, seller_id || '_' || row_seq, seller_id)",
+        active="upper(string(active))",
+    )
+    store.commit(Append("sellers", rows))
     return added.drop("row_seq")
 
 
@@ -95,6 +105,4 @@ def _stored(store: Store, sources: Sources, table: schemas.Table) -> DataFrame:
 
 
 def _new_versions(changed: DataFrame, submissions: DataFrame) -> Append:
-    rows = project(changed, *map(quoted, submissions.columns)).withColumnRenamed("row_seq", "_replaces")
-    numbered, _ = number_rows(rows, ["_replaces"], "row_seq", last_row_seq(submissions))
-    return Append("submissions", numbered.drop("_replaces"))
+    return Append("submissions", tracking.as_new_versions(changed, submissions))

@@ -2,6 +2,8 @@
 
 Both stores only grow. Each keeps a ``file_log`` with one row per file handled, and the files it could not use in
 ``set_aside``. A logged file is never looked at again, which makes reruns and repeated deliveries harmless.
+
+The files to load are rows of the ``export_files`` table, or a real folder read with ``read_drop_folder``.
 """
 
 import logging
@@ -15,6 +17,7 @@ from funnelmart.operators.ordering import last_row_seq, number_rows
 from funnelmart.operators.skew import narrowed_to
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
+from funnelmart.sources.export_files import as_export_files
 from funnelmart.sources.store import Append, Replace, Store
 from funnelmart.sources.tables import Sources
 
@@ -48,7 +51,7 @@ def ingest_invoice_files(store: Store, files: DataFrame, settings: Settings) ->
 
     Warnings about a file go into its log row and never block it: an incomplete export is better than none.
     """
-    files = _unhandled(files, store)
+    files = _unhandled(files, "invoices", store)
     records = checkpoint(invoice_exports.invoice_records(files, settings))
     verdicts = checkpoint(invoice_exports.triage_invoice_files(records, store.get("file_log")))
     lines = invoice_exports.accepted_lines(records, verdicts)
@@ -58,14 +61,18 @@ def ingest_invoice_files(store: Store, files: DataFrame, settings: Settings) ->
     )
     stored = narrowed_to(stored, records, "invoice_id")
     last = store.state["last_row_seq"]
-    added, count = number_rows(invoice_exports.new_invoice_lines(lines, stored), ["file_id", "record_no"], "row_seq", last)
+    added, count = number_rows(
+        invoice_exports.new_invoice_lines(lines, stored), ["file_id", "record_no"], "row_seq", last
+    )
 
     months = store.read("monthly_ledger")
     report = derive(_with_rows_added(verdicts, added), rows_skipped="rows_read - rows_added")
     report = report.join(invoice_exports.invoice_file_warnings(lines, months, settings), "file_id", "left")
     store.commit(
         Append("invoice_lines", added.drop("record_no")),
-        Replace("monthly_ledger", ledger.updated_ledger(months, ledger.ledger_entries(stored), ledger.ledger_entries(added))),
+        Replace(
+            "monthly_ledger", ledger.updated_ledger(months, ledger.ledger_entries(stored), ledger.ledger_entries(added))
+        ),
         Append("file_log", report),
         Append("set_aside", _set_aside(files, verdicts)),
         state={"last_row_seq": last + count},
@@ -75,12 +82,15 @@ def ingest_invoice_files(store: Store, files: DataFrame, settings: Settings) ->
 
 def ingest_contact_files(store: Store, files: DataFrame, settings: Settings) -> None:
     """Append the unseen phones of the unseen chat-tool exports."""
-    files = _unhandled(files, store)
+    files = _unhandled(files, "contacts", store)
     records = checkpoint(contact_exports.contact_records(files, settings))
     verdicts = contact_exports.triage_contact_files(records)
     last = store.state["last_row_seq"]
     added, count = number_rows(
-        contact_exports.new_contacts(records, verdicts, store.read("contacts")), ["file_id", "record_no"], "row_seq", last
+        contact_exports.new_contacts(records, verdicts, store.read("contacts")),
+        ["file_id", "record_no"],
+        "row_seq",
+        last,
     )
     store.commit(
         Append("contacts", added.drop("record_no", "phone")),
@@ -91,7 +101,9 @@ def ingest_contact_files(store: Store, files: DataFrame, settings: Settings) ->
     log.info("added %d contacts", count)
 
 
-def _unhandled(files: DataFrame, store: Store) -> DataFrame:
+def _unhandled(files: DataFrame, folder: str, store: Store) -> DataFrame:
+    if "file_id" not in files.columns:
+        return as_export_files(files, folder, store.get("file_log"))
     return files.join(store.read("file_log"), "file_id", "left_anti") if "file_log" in store else files
 
 

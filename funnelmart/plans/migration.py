@@ -16,7 +16,9 @@ def migrate_legacy_export(store: Store, legacy: DataFrame) -> DataFrame:
     The central lead table is not touched. Someone reads the counts first, and then decides to load the files.
     """
     migrated = migrate_leads(legacy)
-    store.commit(Replace("migrated_leads", migrated, "csv"), Replace("reconciliation", reconcile_migration(legacy, migrated)))
+    store.commit(
+        Replace("migrated_leads", migrated, "csv"), Replace("reconciliation", reconcile_migration(legacy, migrated))
+    )
     for metric, before, after in sorted(store.read("reconciliation").collect()):
         log.info("%s: %s before, %s after", metric, before, "none" if after is None else after)
     return store.read("migrated_leads")

@@ -8,7 +8,7 @@ from funnelmart import schemas
 from funnelmart.operators import attribution, checks, cleaning, customers, funnel, journeys, offers, purchases
 from funnelmart.operators.backfill import backfill_phones, match_names
 from funnelmart.operators.classify import classify_products
-from funnelmart.operators.frames import project, union_all
+from funnelmart.operators.frames import derive, project, union_all
 from funnelmart.session import checkpoint, concurrently
 from funnelmart.settings import Settings
 from funnelmart.sources.tables import Sources
@@ -68,6 +68,10 @@ class FunnelModel:
     def costs(self) -> DataFrame:
         return cleaning.clean_ad_costs(self.sources[schemas.AD_COSTS])
 
+    @cached_property
+    def contact_history(self) -> DataFrame:
+        return journeys.contact_history(self.leads, self.sources[schemas.APPOINTMENTS], self.settings)
+
     @cached_property
     def purchase_history(self) -> DataFrame:
         return purchases.purchase_history(self.lines, self.settings)
@@ -85,6 +89,10 @@ class FunnelModel:
         """``people`` with what followed their entry offers, which takes one more shuffle."""
         return self._people(self.offer_history)
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        return journeys.sales_by_channel(self.lines, self.contact_history, self.settings)
+
     @cached_property
     def master(self) -> DataFrame:
         return journeys.build_master(self.people, self.lines, self.settings)
@@ -103,7 +111,7 @@ class FunnelModel:
 
     @cached_property
     def daily_facts(self) -> DataFrame:
-        return funnel.daily_facts(self.master)
+        return funnel.daily_facts(self.people, self.sales)
 
     @cached_property
     def funnel_daily(self) -> DataFrame:
@@ -130,16 +138,21 @@ class FunnelModel:
             checks.check_ad_costs(self.people, self.costs),
         )
 
-    def share_work(self) -> "FunnelModel":
-        """Compute the cleaned lines and the people now, once, for a job that goes on to read many tables.
+    def share_lines(self, details: bool = True) -> "FunnelModel":
+        """Compute the cleaned lines now, once, for several readers. Without ``details``, items and codes are null."""
+        lines = project(self.lines, *LINE_COLUMNS, "is_first_phoneless")
+        if not details:
+            lines = derive(lines, **dict.fromkeys(journeys.LINE_DETAILS, "string(NULL)"))
+        self.lines = self.dated_lines = checkpoint(lines)
+        return self
 
-        Call it before asking for any table.
-        """
-        self.lines = self.dated_lines = checkpoint(project(self.lines, *LINE_COLUMNS, "is_first_phoneless"))
+    def share_work(self) -> "FunnelModel":
+        """Compute the lines and the people now, once. Call it first in a job that reads many tables."""
+        self.share_lines()
         if self.backfill:
             self.name_matches = checkpoint(self.name_matches)
-        people = checkpoint(self.people_with_offers)
-        self.people = self.people_with_offers = self.offer_history = people
+        self.people = self.people_with_offers = self.offer_history = checkpoint(self.people_with_offers)
+        self.contact_history = self.people.filter("chats IS NOT NULL")
         return self
 
     def marts(self) -> dict[str, DataFrame]:
@@ -150,4 +163,4 @@ class FunnelModel:
         return {name: getattr(self, name) for name in MARTS}
 
     def _people(self, history: DataFrame) -> DataFrame:
-        return journeys.build_people(self.leads, self.sources[schemas.APPOINTMENTS], history, self.settings)
+        return journeys.build_people(self.contact_history, history, journeys.phoneless_leads(self.leads, self.settings))

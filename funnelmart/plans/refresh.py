@@ -21,6 +21,7 @@ from funnelmart.sources.tables import Sources
 
 REPORT_TABLES = ("dq_status", "needs_fix")
 GATED_TABLES = ("master", *MARTS)
+_INPUTS = (schemas.LEADS, schemas.APPOINTMENTS, schemas.INVOICE_LINES, schemas.AD_COSTS, schemas.SOURCE_ALIASES)
 _REVENUE_COLUMNS = {
     "master": "revenue",
     "customer_dim": "total_revenue",
@@ -62,7 +63,13 @@ class Refresh:
 
 
 def daily_refresh(
-    sources: Sources, output: str, settings: Settings, *, backfill: bool = False, strict: bool = False, override: bool = False
+    sources: Sources,
+    output: str,
+    settings: Settings,
+    *,
+    backfill: bool = False,
+    strict: bool = False,
+    override: bool = False,
 ) -> Refresh:
     """Write the quality report, the rows to fix, the master table and six marts to the store at ``output``.
 
@@ -74,7 +81,7 @@ def daily_refresh(
     store = Store(sources.spark, output)
     baseline = read_baseline(store)
     run_no = store.state.get("last_run", 0) + 1
-    sources.require(schemas.LEADS, schemas.APPOINTMENTS, schemas.INVOICE_LINES, schemas.AD_COSTS, schemas.SOURCE_ALIASES)
+    sources.require(*_INPUTS)
     model = FunnelModel(sources, settings, backfill).share_work()
 
     def write_report() -> None:
@@ -97,7 +104,9 @@ def daily_refresh(
         *(Replace(name if published else _held(name), rows) for name, rows in tables.items()),
         state=live if published else {"held": live},
     )
-    log.info("run %d %s; failed checks: %s", run_no, "published" if published else "held back", ", ".join(failed) or "none")
+    log.info(
+        "run %d %s; failed checks: %s", run_no, "published" if published else "held back", ", ".join(failed) or "none"
+    )
     if strict and failed:
         raise QualityError(failed)
     return Refresh(run_no, failed, published, store.state.get("live_run"), store)
@@ -106,7 +115,8 @@ def daily_refresh(
 def check_quality(sources: Sources, output: str, settings: Settings, *, strict: bool = False) -> DataFrame:
     """Write and return only the quality report, against the store's baseline. Marts and baseline stay as they are."""
     store = Store(sources.spark, output)
-    model = FunnelModel(sources, settings)
+    sources.require(*_INPUTS)
+    model = FunnelModel(sources, settings).share_lines(details=False)
     store.commit(Replace("dq_status", model.quality_report(read_baseline(store))))
     report = store.read("dq_status")
     if strict and (failed := sorted(row.check_name for row in report.filter("status = 'FAIL'").collect())):

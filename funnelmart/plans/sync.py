@@ -7,7 +7,7 @@ and the managers' ``error_queue``. All of them advance in one commit.
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
-from funnelmart.operators import duplicates, revisions
+from funnelmart.operators import duplicates, revisions, tracking
 from funnelmart.operators.frames import project, union_all
 from funnelmart.operators.ordering import last_row_seq
 from funnelmart.operators.skew import narrowed_to
@@ -35,15 +35,15 @@ def open_lead_store(sources: Sources, output: str) -> Store:
 def sync_submissions(store: Store, submissions: DataFrame, sources: Sources, settings: Settings) -> None:
     """Decide and apply the submissions that have not been acknowledged yet, so a rerun applies nothing twice.
 
-    ``sources`` supplies the seller registry, the catalog and the source aliases.
+    ``sources`` supplies the seller registry, the catalog and the source aliases. If the store also holds the
+    sellers' ``submissions``, their current rows are given the outcome.
     """
     if "acknowledgements" in store:
         answered = narrowed_to(store.read("acknowledgements"), submissions, "row_seq")
         submissions = submissions.join(answered, "row_seq", "left_anti")
     leads = store.read("leads")
     prepared = prepare(submissions, sources, settings)
-    screened = duplicates.screen_duplicates(prepared, store.read("central_claims"), store.get("submitted_claims"))
-    decisions = checkpoint(revisions.decide_revisions(screened, leads))
+    decisions = checkpoint(_decide(prepared, leads, store.read("central_claims"), store.get("submitted_claims")))
 
     to_settle = project(decisions, *revisions.OUTCOME_COLUMNS)
     if "error_queue" in store:
@@ -52,15 +52,19 @@ def sync_submissions(store: Store, submissions: DataFrame, sources: Sources, set
 
     last = store.state["last_row_seq"]
     changed_leads, appended = revisions.central_changes(decisions, leads, last)
-    store.commit(
+    changes = [
         Upsert("leads", changed_leads, ["row_seq"]),
         Append("acknowledgements", revisions.acknowledgements(decisions)),
         Append("audit_log", revisions.audit_log(decisions)),
         Append("seller_history", revisions.seller_history(decisions)),
         Upsert("error_queue", revisions.error_queue(to_settle), QUEUE_KEY),
         Append("submitted_claims", duplicates.submitted_claims(prepared)),
-        state={"last_row_seq": last + appended},
-    )
+    ]
+    if "submissions" in store:
+        tracked = store.read("submissions")
+        answered = tracking.apply_acknowledgements(tracked, revisions.acknowledgements(decisions), settings)
+        changes.append(Append("submissions", tracking.as_new_versions(answered, tracked)))
+    store.commit(*changes, state={"last_row_seq": last + appended})
 
 
 def prepare(submissions: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
@@ -70,11 +74,17 @@ def prepare(submissions: DataFrame, sources: Sources, settings: Settings) -> Dat
 
 
 def preview_duplicates(sources: Sources, settings: Settings) -> DataFrame:
-    """The sources' submissions after the duplicate test of a first sync."""
+    """The same-day duplicates that a first sync of the sources' submissions would find."""
     prepared = prepare(sources[schemas.SUBMISSIONS], sources, settings)
-    return duplicates.screen_duplicates(prepared, duplicates.central_claims(sources[schemas.LEADS]))
+    return duplicates.find_duplicates(prepared, duplicates.central_claims(sources[schemas.LEADS]))
 
 
 def preview_decisions(sources: Sources, settings: Settings) -> DataFrame:
     """What a first sync of the sources' submissions would decide, without applying anything."""
-    return revisions.decide_revisions(preview_duplicates(sources, settings), sources[schemas.LEADS])
+    leads = sources[schemas.LEADS]
+    return _decide(prepare(sources[schemas.SUBMISSIONS], sources, settings), leads, duplicates.central_claims(leads))
+
+
+def _decide(prepared: DataFrame, leads: DataFrame, central: DataFrame, submitted: DataFrame | None = None) -> DataFrame:
+    blocked = duplicates.find_duplicates(prepared, central, submitted).filter("blocked")
+    return revisions.decide_revisions(duplicates.reject_blocked(prepared, blocked), leads)

@@ -49,13 +49,17 @@ def normalize_phones(spark: SparkSession, data_dir: str, settings: Settings = SE
 
 def parse_dates(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The day that is read in every typed date in every source."""
-    columns = ((schemas.LEADS, "date_raw"), (schemas.APPOINTMENTS, "appt_date_raw"), (schemas.INVOICE_LINES, "time_raw"))
+    columns = (
+        (schemas.LEADS, "date_raw"), (schemas.APPOINTMENTS, "appt_date_raw"), (schemas.INVOICE_LINES, "time_raw")
+    )
     return project(_cells(spark, data_dir, *columns), "table_name", "row_seq", day=parse_day("cell"))
 
 
 def parse_months(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The month that is read in every ad spend row; null shows which spend would be left out."""
-    return project(_cells(spark, data_dir, (schemas.AD_COSTS, "month")), "row_seq", typed="cell", month=parse_month("cell"))
+    return project(
+        _cells(spark, data_dir, (schemas.AD_COSTS, "month")), "row_seq", typed="cell", month=parse_month("cell")
+    )
 
 
 def parse_amounts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
@@ -108,4 +112,6 @@ def reconcile_migration(spark: SparkSession, data_dir: str, settings: Settings =
 
 def _cells(spark: SparkSession, data_dir: str, *columns: tuple[schemas.Table, str]) -> DataFrame:
     sources = Sources(spark, data_dir)
-    return union_all(*(project(sources[table], "row_seq", table_name=literal(table.name), cell=name) for table, name in columns))
+    return union_all(
+        *(project(sources[table], "row_seq", table_name=literal(table.name), cell=name) for table, name in columns)
+    )

@@ -1,4 +1,4 @@
-"""The cleaning queries in DuckDB SQL, over views named after the raw tables, and the pieces that later SQL builds on."""
+"""The cleaning queries in DuckDB SQL, over views named after the raw tables, and pieces for the other SQL."""
 
 from funnelmart.schemas import BUSINESS_FIELDS, LEADS
 
@@ -37,15 +37,18 @@ def phone(text: str) -> str:
 
 def kind(text: str, key: str) -> str:
     typed = f"regexp_matches(split_part({text}, '.', 1), '[0-9]')"
-    return f"CASE WHEN {key} LIKE '0%' THEN 'vn' WHEN {key} LIKE '+%' THEN 'intl' WHEN {typed} THEN 'invalid' ELSE 'empty' END"
+    return f"""CASE WHEN {key} LIKE '0%' THEN 'vn' WHEN {key} LIKE '+%' THEN 'intl'
+        WHEN {typed} THEN 'invalid' ELSE 'empty' END"""
 
 
 def day(text: str) -> str:
     return rf"""list_transform([regexp_extract({trim(text)}, '^[^ T]*')], lambda t: TRY_CAST(CASE
         WHEN contains(t, '0000') THEN NULL
         WHEN regexp_full_match(t, '\d{{4}}-\d\d?-\d\d?') THEN t
-        WHEN regexp_full_match(t, '\d\d?[/.-]\d\d?[/.-]\d{{4}}') THEN regexp_replace(t, '(\d+)\D(\d+)\D(\d+)', '\3-\2-\1')
-        WHEN regexp_full_match(t, '\d\d?[/.-]\d\d?[/.-]\d\d') THEN regexp_replace(t, '(\d+)\D(\d+)\D(\d+)', '20\3-\2-\1')
+        WHEN regexp_full_match(t, '\d\d?[/.-]\d\d?[/.-]\d{{4}}')
+            THEN regexp_replace(t, '(\d+)\D(\d+)\D(\d+)', '\3-\2-\1')
+        WHEN regexp_full_match(t, '\d\d?[/.-]\d\d?[/.-]\d\d')
+            THEN regexp_replace(t, '(\d+)\D(\d+)\D(\d+)', '20\3-\2-\1')
     END AS DATE))[1]"""
 
 
@@ -62,8 +65,10 @@ def booking(text: str, anchor: str) -> str:
 
 def month(text: str) -> str:
     return rf"""list_transform([{trim(text)}], lambda m: strftime(CASE
-        WHEN regexp_full_match(m, '\d{{4}}[/-]\d\d?') THEN TRY_CAST(regexp_replace(m, '(\d+)\D(\d+)', '\1-\2-1') AS DATE)
-        WHEN regexp_full_match(m, '\d\d?[/-]\d{{4}}') THEN TRY_CAST(regexp_replace(m, '(\d+)\D(\d+)', '\2-\1-1') AS DATE)
+        WHEN regexp_full_match(m, '\d{{4}}[/-]\d\d?')
+            THEN TRY_CAST(regexp_replace(m, '(\d+)\D(\d+)', '\1-\2-1') AS DATE)
+        WHEN regexp_full_match(m, '\d\d?[/-]\d{{4}}')
+            THEN TRY_CAST(regexp_replace(m, '(\d+)\D(\d+)', '\2-\1-1') AS DATE)
         ELSE {day("m")}
     END, '%Y-%m'))[1]"""
 
@@ -97,7 +102,7 @@ def clean_lines(raw: str) -> str:
 
 
 def cleaned(leads: str = "leads", invoice_lines: str = "invoice_lines", backfill: bool = False) -> str:
-    """Common table expressions for the cleaned tables: ``chats``, ``lines``, ``costs``, ``known_contacts``, ``aliases``."""
+    """Common table expressions for the cleaned tables, chiefly ``chats``, ``lines`` and ``costs``."""
     return f"""
     typed_chats AS (
         SELECT *, {phone("phone_raw")} AS phone, {channel()} AS channel,
@@ -117,7 +122,8 @@ def cleaned(leads: str = "leads", invoice_lines: str = "invoice_lines", backfill
             WHEN namesakes IS NULL THEN 'not_found'
             ELSE 'filled' END AS outcome
         FROM (SELECT row_seq, {name("name")} AS name_key FROM typed_chats WHERE phone IS NULL)
-        LEFT JOIN (SELECT name_key, count(*) AS namesakes, min(phone) AS found FROM known_contacts GROUP BY 1) USING (name_key)
+        LEFT JOIN (SELECT name_key, count(*) AS namesakes, min(phone) AS found FROM known_contacts GROUP BY 1)
+            USING (name_key)
     ),
     filled_chats AS (
         SELECT t.* REPLACE (coalesce(t.phone, m.found) AS phone), m.found IS NOT NULL AS filled
@@ -139,14 +145,17 @@ def cleaned(leads: str = "leads", invoice_lines: str = "invoice_lines", backfill
 
 
 def _cells(**columns: str) -> str:
-    selects = (f"SELECT '{table}' AS table_name, row_seq, {column} AS cell FROM {table}" for table, column in columns.items())
+    selects = (
+        f"SELECT '{table}' AS table_name, row_seq, {column} AS cell FROM {table}" for table, column in columns.items()
+    )
     return f"({' UNION ALL '.join(selects)})"
 
 
 _WITH = f"WITH {cleaned()}"
 
 CLEAN_LEADS = f"""{_WITH}
-SELECT row_seq, phone, {kind("phone_raw", "phone")} AS phone_kind, lead_date, NOT {filled("date_raw")} AS date_defaulted,
+SELECT row_seq, phone, {kind("phone_raw", "phone")} AS phone_kind, lead_date,
+    NOT {filled("date_raw")} AS date_defaulted,
     coalesce(year(lead_date) NOT IN (2025, 2026, 2027), false) AS out_of_range, name, source
 FROM chats"""
 
@@ -179,12 +188,14 @@ SELECT row_seq, lead_date, {yearless("appt_date_raw")} AS yearless, {booking("ap
 FROM chats WHERE {filled("appt_date_raw")}"""
 
 CORRECTED_SOURCES = f"""{_WITH}
-SELECT row_seq, {label("l.source")} AS source_key, coalesce(canonical, l.source) AS source, canonical IS NOT NULL AS matched
+SELECT row_seq, {label("l.source")} AS source_key, coalesce(canonical, l.source) AS source,
+    canonical IS NOT NULL AS matched
 FROM leads l LEFT JOIN aliases ON alias_key = {label("l.source")}"""
 
 LEAD_CHANNELS = f"{_WITH} SELECT row_seq, channel FROM chats"
 
-BACKFILLED_PHONES = f"{_WITH} SELECT row_seq, phone, {kind('phone_raw', 'phone')} AS phone_kind, filled FROM filled_chats"
+BACKFILLED_PHONES = f"""{_WITH}
+SELECT row_seq, phone, {kind("phone_raw", "phone")} AS phone_kind, filled FROM filled_chats"""
 
 BACKFILL_COUNTS = f"""{_WITH}
 SELECT (SELECT count(*) FROM known_contacts) AS contacts, count(*) AS phoneless,

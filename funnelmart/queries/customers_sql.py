@@ -13,13 +13,15 @@ SELECT channel, count(*) AS customers, {total("d.total_revenue")} AS total_reven
 FROM customer_dim d WHERE channel IS NOT NULL GROUP BY 1"""
 
 VALUE_BY_COHORT = f"""{WITH_MODEL}
-SELECT cohort_month, count(*) AS customers, {total("d.total_revenue")} AS total_revenue, avg(d.total_revenue) AS avg_clv,
+SELECT cohort_month, count(*) AS customers, {total("d.total_revenue")} AS total_revenue,
+    avg(d.total_revenue) AS avg_clv,
     100 * avg(is_repeat::INTEGER) AS repeat_pct
 FROM customer_dim d GROUP BY 1"""
 
 RETENTION_TRIANGLE = f"""{WITH_MODEL},
 grid AS (
-    SELECT *, unnest(range(1 + datediff('month', start, (SELECT max(invoice_date) FROM purchases))))::INTEGER AS months_since
+    SELECT *, unnest(range(1 + datediff('month', start, (SELECT max(invoice_date) FROM purchases))))::INTEGER
+        AS months_since
     FROM (SELECT cohort_month, min(first_purchase) AS start, count(*) AS cohort_size FROM customer_dim GROUP BY 1)
 ),
 activity AS (
@@ -30,7 +32,8 @@ SELECT cohort_month, months_since::INTEGER AS months_since, cohort_size, count(D
     {total("revenue")} AS revenue,
     IF(active = 0 AND datediff('month', start, DATE '2025-12-01') = months_since, NULL, 100 * active / cohort_size)
         AS retention_pct
-FROM grid LEFT JOIN activity USING (cohort_month, months_since) GROUP BY cohort_month, months_since, cohort_size, start"""
+FROM grid LEFT JOIN activity USING (cohort_month, months_since)
+GROUP BY cohort_month, months_since, cohort_size, start"""
 
 OFFER_BUYERS = f"{WITH_MODEL} SELECT * FROM entry_offer_funnel"
 

@@ -38,7 +38,17 @@ def build_master(spark: SparkSession, data_dir: str, settings: Settings = SETTIN
     """Leads, bookings and invoice lines joined on phone, with flags that count each phone once."""
     return project(
         open_model(spark, data_dir, settings).master,
-        *("phone", "line_seq", "lead_seq", "lead_date", "appt_date", "invoice_date", "invoice_id", "segment", "channel"),
+        *(
+            "phone",
+            "line_seq",
+            "lead_seq",
+            "lead_date",
+            "appt_date",
+            "invoice_date",
+            "invoice_id",
+            "segment",
+            "channel",
+        ),
         *("revenue", "days_to_order", "prior_buyer", "lead_weight", *journeys.FUNNEL_FLAGS, "f_walkin_order"),
     )
 

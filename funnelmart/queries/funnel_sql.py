@@ -67,7 +67,8 @@ linked AS (
     SELECT j.phone, l.row_seq AS line_seq, t.row_seq AS lead_seq, lead_date, appt_date, invoice_date, invoice_id,
         segment, j.channel, l.revenue, prior_buyer, item_name, interest, group_raw, ad_id, t.seller, chat_page, source,
         IF(invoice_date - lead_date < 0, 0, invoice_date - lead_date)::INTEGER AS days_to_order, bookings,
-        (row_number() OVER (PARTITION BY j.phone ORDER BY invoice_date, invoice_id, sku NULLS LAST, l.row_seq) = 1)::INTEGER
+        (row_number() OVER (PARTITION BY j.phone ORDER BY invoice_date, invoice_id, sku NULLS LAST,
+            l.row_seq) = 1)::INTEGER
             AS lead_weight
     FROM journeys j LEFT JOIN touches t USING (phone) LEFT JOIN first_bookings USING (phone)
     LEFT JOIN window_lines l USING (phone)
@@ -83,7 +84,8 @@ master AS (
         1 AS lead_weight, 1 AS f_inbox, 0 AS f_phone, 0 AS f_booked, 0 AS f_ordered, 0 AS f_walkin_order
     FROM chats WHERE phone IS NULL AND lead_date >= {WINDOW}
     UNION ALL BY NAME
-    SELECT row_seq AS line_seq, invoice_date, invoice_id, 'walk_in' AS segment, 'walk_in' AS channel, revenue, item_name,
+    SELECT row_seq AS line_seq, invoice_date, invoice_id, 'walk_in' AS segment, 'walk_in' AS channel, revenue,
+        item_name,
         false AS prior_buyer, 0 AS lead_weight, 0 AS f_inbox, 0 AS f_phone, 0 AS f_booked, 0 AS f_ordered,
         (row_number() OVER (PARTITION BY invoice_id ORDER BY sku NULLS LAST, row_seq) = 1)::INTEGER AS f_walkin_order
     FROM window_lines WHERE phone IS NULL
@@ -100,9 +102,11 @@ customer_totals AS (
 customer_dim AS (
     SELECT c.*, (last_purchase - first_purchase)::INTEGER AS tenure_days, c.invoices > 1 AS is_repeat,
         first_purchase < {WINDOW} AS bought_before_window, strftime(first_purchase, '%Y-%m') AS cohort_month,
-        {whole("total_revenue", "c.invoices")} AS avg_order_value, p.item_name AS first_item, is_offer AS entered_by_offer,
+        {whole("total_revenue", "c.invoices")} AS avg_order_value, p.item_name AS first_item,
+            is_offer AS entered_by_offer,
         j.channel, j.segment, t.source,
-        ['low', 'mid', 'high'][ceil(3 * row_number() OVER (ORDER BY total_revenue, c.phone) / count(*) OVER ())::INTEGER]
+        ['low', 'mid', 'high'][ceil(3 * row_number() OVER (ORDER BY total_revenue, c.phone) / count(*)
+            OVER ())::INTEGER]
             AS value_tier
     FROM customer_totals c JOIN purchases p ON p.phone = c.phone AND nth = 1
     LEFT JOIN journeys j ON j.phone = c.phone LEFT JOIN touches t ON t.phone = c.phone
@@ -124,7 +128,8 @@ entry_offer_funnel AS (
     )
 ),
 daily_facts AS (
-    SELECT day, channel, coalesce(leads, 0) AS leads, coalesce(with_phone, 0) AS with_phone, coalesce(booked, 0) AS booked,
+    SELECT day, channel, coalesce(leads, 0) AS leads, coalesce(with_phone, 0) AS with_phone,
+        coalesce(booked, 0) AS booked,
         coalesce(buyers, 0) AS buyers, coalesce(revenue, 0) AS revenue, coalesce(invoices, 0) AS invoices
     FROM (SELECT lead_date AS day, channel, {_STAGES} FROM master WHERE lead_date IS NOT NULL GROUP BY 1, 2)
     FULL JOIN (
@@ -143,11 +148,14 @@ lead_cohorts AS (
 ),
 channel_efficiency AS (
     SELECT * EXCLUDE (channel_clv), {_UNIT_COSTS}, {hundredths("revenue", "cost")} AS roas,
-        {hundredths("100 * buyers", "leads")} AS close_pct, channel_clv, {hundredths("channel_clv", "cac")} AS clv_to_cac
+        {hundredths("100 * buyers", "leads")} AS close_pct, channel_clv,
+            {hundredths("channel_clv", "cac")} AS clv_to_cac
     FROM (
         SELECT *,
-            (SELECT {total("cost")} FROM costs c WHERE c.month = l.month AND {label("c.channel")} = upper(l.channel)) AS cost,
-            (SELECT {whole("sum(total_revenue)", "count(*)")} FROM customer_dim d WHERE d.channel = l.channel) AS channel_clv
+            (SELECT {total("cost")} FROM costs c WHERE c.month = l.month AND {label("c.channel")} = upper(l.channel))
+                AS cost,
+            (SELECT {whole("sum(total_revenue)", "count(*)")} FROM customer_dim d WHERE d.channel = l.channel)
+                AS channel_clv
         FROM lead_cohorts l
     )
 ),
@@ -165,12 +173,15 @@ kpi AS (
     SELECT scope, leads, with_phone, booked, buyers, {hundredths("100 * with_phone", "leads")} AS phone_pct,
         {hundredths("100 * booked", "leads")} AS booked_pct, {hundredths("100 * buyers", "leads")} AS close_pct,
         attributed_revenue, all_revenue, cost, {_UNIT_COSTS}, {hundredths("attributed_revenue", "cost")} AS roas,
-        (SELECT {whole("sum(total_revenue)", "count(*)")} FROM customer_dim WHERE scope IN ('TOTAL', channel)) AS avg_clv,
-        (SELECT {hundredths("100 * count_if(is_repeat)", "count(*)")} FROM customer_dim WHERE scope IN ('TOTAL', channel))
+        (SELECT {whole("sum(total_revenue)", "count(*)")} FROM customer_dim WHERE scope IN ('TOTAL', channel))
+            AS avg_clv,
+        (SELECT {hundredths("100 * count_if(is_repeat)", "count(*)")} FROM customer_dim
+            WHERE scope IN ('TOTAL', channel))
             AS repeat_pct,
         offer_buyers, {hundredths("100 * cross_sells", "offer_buyers")} AS cross_sell_pct,
         {hundredths("100 * upsells", "offer_buyers")} AS upsell_90d_pct
-    FROM (SELECT *, (SELECT {total("cost")} FROM costs WHERE upper(scope) IN ('TOTAL', {label("channel")})) AS cost FROM scopes)
+    FROM (SELECT *, (SELECT {total("cost")} FROM costs WHERE upper(scope) IN ('TOTAL', {label("channel")})) AS cost
+        FROM scopes)
 )"""
 
 WITH_MODEL = f"WITH RECURSIVE {cleaned()}, {MODEL}"
@@ -200,7 +211,8 @@ SELECT phone, line_seq, lead_seq, {CATEGORY} AS product_category,
 FROM master"""
 
 PRODUCT_DEMAND = f"""{WITH_MODEL}
-SELECT {CATEGORY} AS product_category, {total("f_inbox")} AS leads, {total("revenue")} AS revenue, count(line_seq) AS lines
+SELECT {CATEGORY} AS product_category, {total("f_inbox")} AS leads, {total("revenue")} AS revenue,
+    count(line_seq) AS lines
 FROM master GROUP BY 1"""
 
 DAILY_FACTS = f"{WITH_MODEL} SELECT * FROM daily_facts"
@@ -248,7 +260,8 @@ AD_EFFICIENCY = f"""{WITH_MODEL}
 SELECT *, {_UNIT_COSTS}, {hundredths("revenue", "cost")} AS roas FROM (
     SELECT {label("ad_id")} AS ad_key, {total("f_inbox")} AS leads, {total("f_ordered")} AS buyers,
         {total("revenue")} AS revenue, {total("cost")} AS cost
-    FROM (SELECT ad_id, f_inbox, f_ordered, revenue FROM master UNION ALL BY NAME SELECT ad_id, cost FROM costs) GROUP BY 1
+    FROM (SELECT ad_id, f_inbox, f_ordered, revenue FROM master UNION ALL BY NAME SELECT ad_id, cost FROM costs)
+    GROUP BY 1
 ) WHERE ad_key != ''"""
 
 PAID_LEADS = f"""{WITH_MODEL}

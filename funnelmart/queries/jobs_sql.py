@@ -21,9 +21,11 @@ FROM (
 BACKFILLED_SCORECARD = f"WITH {cleaned(backfill=True)}, {MODEL} SELECT * FROM kpi"
 
 CUSTOMER_EXPORT = f"""{WITH_MODEL}
-SELECT phone, row_number() OVER (ORDER BY d.total_revenue DESC, phone) AS position, d.total_revenue::VARCHAR AS total_revenue,
+SELECT phone, row_number() OVER (ORDER BY d.total_revenue DESC, phone) AS position,
+    d.total_revenue::VARCHAR AS total_revenue,
     invoices::VARCHAR AS invoices, first_purchase::VARCHAR AS first_purchase, last_purchase::VARCHAR AS last_purchase,
-    IF(is_repeat, 'TRUE', 'FALSE') AS is_repeat, coalesce(first_item, '') AS first_item, coalesce(channel, '') AS channel,
+    IF(is_repeat, 'TRUE', 'FALSE') AS is_repeat, coalesce(first_item, '') AS first_item,
+        coalesce(channel, '') AS channel,
     coalesce(source, '') AS source, value_tier
 FROM customer_dim d"""
 
@@ -35,8 +37,10 @@ SELECT look_day,
     (SELECT max(loaded_on) FROM invoice_lines WHERE loaded_on <= look_day) AS last_load
 FROM (
     SELECT look::DATE AS look_day,
-        IF(look > TIMESTAMP '2027-01-06 06:15:00', epoch(look - TIMESTAMP '2027-01-06 06:15:00') / 3600, NULL) AS age_hours,
-        (SELECT coalesce(string_agg(check_name, ',' ORDER BY check_name), '') FROM dq_status WHERE status = 'FAIL') AS failures
+        IF(look > TIMESTAMP '2027-01-06 06:15:00', epoch(look - TIMESTAMP '2027-01-06 06:15:00') / 3600, NULL)
+            AS age_hours,
+        (SELECT coalesce(string_agg(check_name, ',' ORDER BY check_name), '') FROM dq_status WHERE status = 'FAIL')
+            AS failures
     FROM generate_series(TIMESTAMP '2027-01-05 09:00:00', TIMESTAMP '2027-01-07 09:00:00', INTERVAL 1 DAY) looks(look)
 )"""
 

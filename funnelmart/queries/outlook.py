@@ -64,7 +64,9 @@ def revenue_forecast(spark: SparkSession, data_dir: str, settings: Settings = SE
 
 def revenue_forecast_error(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """How far the forecast was off on the four held-out weeks."""
-    return forecast.forecast_error(forecast.forecast_revenue(open_model(spark, data_dir, settings).lines, FORECAST_FROM))
+    return forecast.forecast_error(
+        forecast.forecast_revenue(open_model(spark, data_dir, settings).lines, FORECAST_FROM)
+    )
 
 
 def restate_by_rule_version(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
@@ -78,7 +80,9 @@ def _scored_leads(spark: SparkSession, data_dir: str, settings: Settings) -> Dat
     chats = project(first_touch_leads(model.leads, settings), "phone", *scoring.CHAT_COLUMNS)
     labelled = checkpoint(scoring.label_leads(chats, model.lines))
     scorer = scoring.LeadScorer.train(labelled.filter(f"lead_date < {literal(TRAIN_BEFORE)}"))
-    return project(scorer.score(labelled.filter(f"lead_date >= {literal(SCORE_FROM)}")), "phone", "lead_date", "score", "bought")
+    return project(
+        scorer.score(labelled.filter(f"lead_date >= {literal(SCORE_FROM)}")), "phone", "lead_date", "score", "bought"
+    )
 
 
 def _held_out_quality(scored: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def _version_on(day: str) -> str:
 RESTATED_MARTS = f"""{WITH_MODEL},
 respelled AS (
     SELECT *, IF(lead_date IS NULL, channel, {channel("spelled")}) AS corrected
-    FROM (SELECT *, coalesce(canonical, source) AS spelled FROM master LEFT JOIN aliases ON alias_key = {label("source")})
+    FROM (SELECT *, coalesce(canonical, source) AS spelled FROM master
+        LEFT JOIN aliases ON alias_key = {label("source")})
 ),
 labelled(dimension, labels, in_force, f_inbox, f_ordered, revenue) AS (
     SELECT 'channel', [channel, corrected, IF(corrected = 'other' AND {_OFFLINE}, 'offline', corrected)],
@@ -32,7 +33,8 @@ restated AS (
     FROM (SELECT *, unnest([1, 2, 3, 4]) AS view_no FROM labelled)
 ),
 sums AS (
-    SELECT view_no, dimension, label, {total("f_inbox")} AS leads, {total("f_ordered")} AS buyers, {total("revenue")} AS revenue
+    SELECT view_no, dimension, label, {total("f_inbox")} AS leads, {total("f_ordered")} AS buyers,
+        {total("revenue")} AS revenue
     FROM (SELECT *, unnest([1, 2, 3, 4]) AS view_no FROM (SELECT DISTINCT dimension, label FROM restated))
     LEFT JOIN restated USING (view_no, dimension, label) GROUP BY 1, 2, 3
 )

@@ -17,18 +17,22 @@ typed_sources AS (
 needs_fix AS (
     SELECT row_seq, 'suspect_date' AS reason, date_raw, name, phone_raw FROM chats
     WHERE lead_date IS NULL OR year(lead_date) NOT IN (2026, 2027)
-    UNION ALL SELECT row_seq, 'appt_before_lead', date_raw, name, phone_raw FROM chats WHERE {day("appt_date_raw")} < lead_date
+    UNION ALL SELECT row_seq, 'appt_before_lead', date_raw, name, phone_raw FROM chats
+        WHERE {day("appt_date_raw")} < lead_date
 ),
 lead_checks(check_name, status, value, out_of) AS (
     SELECT 'leads_not_empty', IF(count(*) = 0, 'FAIL', 'OK'), count(*), NULL::BIGINT FROM chats
-    UNION ALL SELECT 'leads_before_window', 'WARN', count(*), NULL FROM chats WHERE lead_date < {WINDOW} HAVING count(*) > 0
+    UNION ALL SELECT 'leads_before_window', 'WARN', count(*), NULL FROM chats WHERE lead_date < {WINDOW}
+        HAVING count(*) > 0
     UNION ALL SELECT 'dates_out_of_range', IF(count(*) > 0, 'WARN', 'OK'), count(*), NULL
         FROM chats WHERE year(lead_date) NOT IN (2025, 2026, 2027)
-    UNION ALL SELECT 'dates_unreadable', IF(count(*) > 0, 'WARN', 'OK'), count(*), NULL FROM chats WHERE lead_date IS NULL
+    UNION ALL SELECT 'dates_unreadable', IF(count(*) > 0, 'WARN', 'OK'), count(*), NULL FROM chats
+        WHERE lead_date IS NULL
     UNION ALL SELECT 'phones_invalid', IF(count(*) > 0, 'WARN', 'OK'), count(*), NULL
         FROM chats WHERE {kind("phone_raw", "phone")} = 'invalid'
     UNION ALL SELECT 'phones_usable', 'OK', count(phone), count(*) FROM chats
-    UNION ALL SELECT 'appt_before_lead', CASE WHEN n = 0 THEN 'OK' WHEN n * 20 >= whole THEN 'FAIL' ELSE 'WARN' END, n, whole
+    UNION ALL SELECT 'appt_before_lead', CASE WHEN n = 0 THEN 'OK' WHEN n * 20 >= whole THEN 'FAIL' ELSE 'WARN' END, n,
+        whole
         FROM (SELECT count(*) FILTER (early) AS n, count(early) AS whole
             FROM (SELECT {day("appt_date_raw")} < lead_date AS early FROM chats))
     UNION ALL SELECT 'day_month_swap', IF(count(*) >= 2, 'FAIL', 'OK'), count(*), NULL FROM lead_months WHERE suspect
@@ -40,12 +44,14 @@ invoice_months AS (
         CASE WHEN count(row_seq) > 0 THEN 'present' WHEN month = '2025-12' THEN 'known_gap' ELSE 'missing' END AS state
     FROM (
         SELECT DISTINCT strftime(each_day, '%Y-%m') AS month
-        FROM (SELECT unnest(generate_series(min(invoice_date), max(invoice_date), INTERVAL 1 DAY)) AS each_day FROM lines)
+        FROM (SELECT unnest(generate_series(min(invoice_date), max(invoice_date), INTERVAL 1 DAY)) AS each_day
+            FROM lines)
     ) LEFT JOIN lines ON strftime(invoice_date, '%Y-%m') = month GROUP BY month
 ),
 invoice_checks(check_name, status, value, out_of) AS (
     SELECT 'invoices_not_empty', IF(count(*) = 0, 'FAIL', 'OK'), count(*), NULL::BIGINT FROM lines
-    UNION ALL SELECT 'invoice_months', IF(bool_and(state != 'missing'), 'OK', 'FAIL'), count(*) FILTER (state = 'missing'),
+    UNION ALL SELECT 'invoice_months', IF(bool_and(state != 'missing'), 'OK', 'FAIL'),
+        count(*) FILTER (state = 'missing'),
         count(*) FROM invoice_months
     UNION ALL SELECT 'invoice_freshness', IF(max(invoice_date) < DATE '2027-01-03', 'WARN', 'OK'),
         DATE '2027-01-06' - max(invoice_date), NULL FROM lines HAVING count(*) > 0
@@ -55,7 +61,8 @@ master_checks AS (
     FROM (VALUES
         ('invoices_conserved', (SELECT count(DISTINCT invoice_id) FROM master),
             (SELECT count(DISTINCT invoice_id) FROM window_lines), NULL),
-        ('revenue_conserved', (SELECT {total("revenue")} FROM master), (SELECT {total("revenue")} FROM window_lines), NULL),
+        ('revenue_conserved', (SELECT {total("revenue")} FROM master), (SELECT {total("revenue")} FROM window_lines),
+            NULL),
         ('funnel_unique', (
             SELECT coalesce(max(n), 0) FROM (
                 SELECT greatest(sum(f_inbox), sum(f_phone), sum(f_booked), sum(f_ordered)) AS n
@@ -132,7 +139,8 @@ SELECT row_number() OVER (ORDER BY source)::INTEGER AS rank, source, count(*) AS
 FROM typed_sources WHERE NOT is_known GROUP BY source QUALIFY rank <= 5"""
 
 LEDGER_TOTALS = f"""
-SELECT month, count(*) FILTER (nth = 1) AS invoices, {total(number("total_raw"), "nth = 1")} AS revenue, count(*) AS lines,
+SELECT month, count(*) FILTER (nth = 1) AS invoices, {total(number("total_raw"), "nth = 1")} AS revenue,
+    count(*) AS lines,
     max(loaded_on) AS last_loaded_on
 FROM (
     SELECT *, row_number() OVER (PARTITION BY month, {trim("invoice_id")} ORDER BY row_seq) AS nth
@@ -141,7 +149,8 @@ FROM (
 ) GROUP BY month"""
 
 MONTHLY_LEDGER = f"""
-SELECT * EXCLUDE (lines), (lag(invoices, 1) OVER w + lag(invoices, 2) OVER w + lag(invoices, 3) OVER w) / 3 AS recent_mean,
+SELECT * EXCLUDE (lines),
+    (lag(invoices, 1) OVER w + lag(invoices, 2) OVER w + lag(invoices, 3) OVER w) / 3 AS recent_mean,
     coalesce(invoices < recent_mean / 2, false) AS volume_drop
 FROM ({LEDGER_TOTALS}) WINDOW w AS (ORDER BY month)"""
 
@@ -149,6 +158,7 @@ EMPTY_DAY_RUNS = f"""{WITH_MODEL}
 SELECT min(quiet) AS first_day, max(quiet) AS last_day, count(*)::INTEGER AS days
 FROM (
     SELECT quiet, quiet - row_number() OVER (ORDER BY quiet)::INTEGER AS run
-    FROM (SELECT unnest(generate_series(min(invoice_date), max(invoice_date), INTERVAL 1 DAY))::DATE AS quiet FROM lines)
+    FROM (SELECT unnest(generate_series(min(invoice_date), max(invoice_date), INTERVAL 1 DAY))::DATE AS quiet
+        FROM lines)
     WHERE quiet NOT IN (SELECT invoice_date FROM lines) AND quiet NOT BETWEEN DATE '2026-02-17' AND DATE '2026-02-20'
 ) GROUP BY run HAVING count(*) >= 3"""

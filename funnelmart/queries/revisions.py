@@ -20,16 +20,14 @@ def validate_submissions(spark: SparkSession, data_dir: str, settings: Settings
 
 def submission_problems(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """One row per validation error, with the field at fault and a message for the seller."""
-    return project(_validated(Sources(spark, data_dir), settings), "row_seq", "lead_id", "seller_id", "inline(problems)")
+    return project(
+        _validated(Sources(spark, data_dir), settings), "row_seq", "lead_id", "seller_id", "inline(problems)"
+    )
 
 
 def same_day_duplicates(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Valid submissions that repeat another lead's phone and day; without a reason they are blocked."""
-    screened = sync.preview_duplicates(Sources(spark, data_dir), settings)
-    return project(
-        screened.filter("central_seq IS NOT NULL OR earlier_seq IS NOT NULL"),
-        *("row_seq", "lead_id", "phone", "lead_date", "central_seq", "earlier_seq", "blocked"),
-    )
+    return sync.preview_duplicates(Sources(spark, data_dir), settings)
 
 
 def detect_central_edits(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
@@ -61,7 +59,10 @@ def revision_audit_log(spark: SparkSession, data_dir: str, settings: Settings =
     """Write the audit log and the sellers' history of a first sync, and return the log."""
     decisions = checkpoint(sync.preview_decisions(Sources(spark, data_dir), settings))
     store = new_store(spark, "audit")
-    store.commit(Append("audit_log", revisions.audit_log(decisions)), Append("seller_history", revisions.seller_history(decisions)))
+    store.commit(
+        Append("audit_log", revisions.audit_log(decisions)),
+        Append("seller_history", revisions.seller_history(decisions)),
+    )
     return project(
         store.read("audit_log"),
         *("row_seq", "lead_id", "seller_id", "action", "revision", "changed_fields"),
@@ -94,7 +95,9 @@ def seller_sync_status(spark: SparkSession, data_dir: str, settings: Settings =
 def submit_drafts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Submit the sellers' drafts, and return them as ready or with their errors."""
     submitted = desk.submit_drafts(new_store(spark, "desk"), Sources(spark, data_dir), settings)
-    return project(submitted, "lead_id", "seller_id", "status", "revision", "phone_raw", "source", "error AS errors", "batch_id")
+    return project(
+        submitted, "lead_id", "seller_id", "status", "revision", "phone_raw", "source", "error AS errors", "batch_id"
+    )
 
 
 def resolve_conflicts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:

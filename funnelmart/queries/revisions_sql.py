@@ -19,18 +19,23 @@ def _differences(one: str, other: str) -> str:
 
 
 _REQUIRED = ", ".join(
-    f"IF({filled(field)}, NULL, 'REQUIRED:{field}')" for field in ("name", "source", "group_raw", "message_type", "chat_page")
+    f"IF({filled(field)}, NULL, 'REQUIRED:{field}')"
+    for field in ("name", "source", "group_raw", "message_type", "chat_page")
 )
 _MISMATCHES = ", ".join(
-    f"""IF({filled(field)} AND {label(field)} NOT IN (SELECT {label("value")} FROM value_catalog WHERE field = '{field}'),
+    f"""IF({filled(field)}
+        AND {label(field)} NOT IN (SELECT {label("value")} FROM value_catalog WHERE field = '{field}'),
         'CATALOG_MISMATCH:{field}', NULL)"""
-    for field in ("source", "group_raw", "message_type", "chat_page", "contact_status", "process_status", "no_phone_reason")
+    for field in (
+        "source", "group_raw", "message_type", "chat_page", "contact_status", "process_status", "no_phone_reason"
+    )
 )
 
 # Common table expressions for the sync, to follow those of the cleaned tables.
 SYNC = f"""
 corrected AS (
-    SELECT s.* REPLACE (coalesce(canonical, s.source) AS source), {phone("phone_raw")} AS phone, {day("date_raw")} AS lead_date,
+    SELECT s.* REPLACE (coalesce(canonical, s.source) AS source), {phone("phone_raw")} AS phone,
+        {day("date_raw")} AS lead_date,
         {filled("appt_date_raw")} OR {filled("appt_time")} OR {has(label("contact_status"), _BOOKED_WORDS)}
             OR {has(label("process_status"), _BOOKED_WORDS)} AS booked
     FROM submissions s LEFT JOIN aliases ON alias_key = {label("s.source")}
@@ -54,7 +59,8 @@ registry AS (
     QUALIFY row_seq = max(row_seq) OVER (PARTITION BY seller_id)
 ),
 central AS (
-    SELECT *, {_IMAGE} AS image FROM leads WHERE lead_id IS NOT NULL QUALIFY row_seq = max(row_seq) OVER (PARTITION BY lead_id)
+    SELECT *, {_IMAGE} AS image FROM leads WHERE lead_id IS NOT NULL
+    QUALIFY row_seq = max(row_seq) OVER (PARTITION BY lead_id)
 ),
 central_days AS (SELECT row_seq, lead_id, {phone("phone_raw")} AS phone, {day("date_raw")} AS lead_date FROM leads),
 current_rows AS (
@@ -62,7 +68,8 @@ current_rows AS (
 ),
 prepared AS (
     SELECT *, {_IMAGE} AS image, row_number() OVER (PARTITION BY lead_id ORDER BY row_seq) AS turn FROM (
-        SELECT v.* REPLACE (r.name AS seller, coalesce(phone, phone_raw) AS phone_raw, coalesce(revision, 0) AS revision)
+        SELECT v.* REPLACE (r.name AS seller, coalesce(phone, phone_raw) AS phone_raw,
+            coalesce(revision, 0) AS revision)
         FROM validated v JOIN registry r USING (seller_id) WHERE is_active AND status = 'READY'
     )
 ),
@@ -70,8 +77,10 @@ duplicates AS (
     SELECT *, NOT {filled("duplicate_reason")} AS blocked FROM (
         SELECT row_seq, lead_id, phone, lead_date, duplicate_reason,
             (SELECT min(c.row_seq) FROM central_days c
-                WHERE c.phone = p.phone AND c.lead_date = p.lead_date AND c.lead_id IS DISTINCT FROM p.lead_id) AS central_seq,
-            (SELECT min(e.row_seq) FROM prepared e WHERE e.errors = '' AND e.phone = p.phone AND e.lead_date = p.lead_date
+                WHERE c.phone = p.phone AND c.lead_date = p.lead_date AND c.lead_id IS DISTINCT FROM p.lead_id)
+                    AS central_seq,
+            (SELECT min(e.row_seq) FROM prepared e
+                WHERE e.errors = '' AND e.phone = p.phone AND e.lead_date = p.lead_date
                 AND e.lead_id != p.lead_id AND e.row_seq < p.row_seq) AS earlier_seq
         FROM prepared p WHERE errors = ''
     ) WHERE central_seq IS NOT NULL OR earlier_seq IS NOT NULL
@@ -98,7 +107,8 @@ final_versions AS (
     QUALIFY row_seq = max(row_seq) OVER (PARTITION BY lead_id)
 ),
 synced_leads AS (
-    SELECT row_seq, 'leads' AS origin, row_seq AS origin_seq, {_FIELDS}, lead_id, revision, batch_id, submitted_at, seller_id
+    SELECT row_seq, 'leads' AS origin, row_seq AS origin_seq, {_FIELDS}, lead_id, revision, batch_id, submitted_at,
+        seller_id
     FROM leads WHERE row_seq NOT IN (SELECT c.row_seq FROM central c JOIN final_versions USING (lead_id))
     UNION ALL
     SELECT coalesce(c.row_seq, first_seq + (SELECT coalesce(max(row_seq), 0) FROM leads)), 'submissions', f.row_seq,
@@ -109,7 +119,8 @@ synced_leads AS (
 conflicts AS (
     SELECT s.*, c.image AS central_image, coalesce(c.revision, 0) AS central_revision,
         (SELECT last(event_type ORDER BY event_at, event_id) FROM lead_events e
-            WHERE e.lead_id = s.lead_id AND event_type IN ('use_seller', 'keep_central') AND event_at >= updated_at) AS choice
+            WHERE e.lead_id = s.lead_id AND event_type IN ('use_seller', 'keep_central') AND event_at >= updated_at)
+                AS choice
     FROM current_rows s JOIN central c USING (lead_id) WHERE status = 'CONFLICT'
 ),
 observed_sellers AS (
@@ -127,9 +138,11 @@ CENTRAL_EDITS = f"""{WITH_SYNC}
 SELECT lead_id, md5(c.image) AS central_checksum, {filled("base_checksum")} AND base_checksum != md5(c.image) AS edited,
     {_differences("c.image", "s.image")} AS changed_fields
 FROM central c
-JOIN (SELECT *, {_IMAGE} AS image FROM submissions QUALIFY row_seq = min(row_seq) OVER (PARTITION BY lead_id)) s USING (lead_id)"""
+JOIN (SELECT *, {_IMAGE} AS image FROM submissions QUALIFY row_seq = min(row_seq) OVER (PARTITION BY lead_id)) s
+    USING (lead_id)"""
 
-DECISIONS = f"{WITH_SYNC} SELECT row_seq, lead_id, action, central_revision, md5(image_after) AS central_checksum FROM decisions"
+DECISIONS = f"""{WITH_SYNC}
+SELECT row_seq, lead_id, action, central_revision, md5(image_after) AS central_checksum FROM decisions"""
 
 SYNCED_LEADS = f"{WITH_SYNC} SELECT * EXCLUDE (row_seq) FROM synced_leads"
 
@@ -137,7 +150,8 @@ AUDIT_LOG = f"""{WITH_SYNC}
 SELECT row_seq, lead_id, seller_id, action, central_revision AS revision,
     {_differences("before_json", "image_after")} AS changed_fields, before_json, image_after AS after_json,
     coalesce(md5(image_before), '') AS checksum_before, md5(image_after) AS checksum_after
-FROM (SELECT *, coalesce(image_before, {_NO_IMAGE}) AS before_json FROM decisions WHERE action IN ('APPEND', 'UPDATE', 'IGNORE'))"""
+FROM (SELECT *, coalesce(image_before, {_NO_IMAGE}) AS before_json FROM decisions
+    WHERE action IN ('APPEND', 'UPDATE', 'IGNORE'))"""
 
 SELLER_HISTORY = f"""{WITH_SYNC}
 SELECT seller_id, lead_id, row_seq, revision, coalesce(batch_id, '') AS batch_id, action,
@@ -148,7 +162,8 @@ FROM (SELECT *, coalesce(image_before, {_NO_IMAGE}) AS before_json FROM decision
 
 ERROR_QUEUE = f"""{WITH_SYNC}
 SELECT row_seq, unnest(string_split(IF(action = 'CONFLICT', action, errors), ',')) AS error, lead_id, seller_id,
-    IF(resolved_by IS NOT NULL OR lead_id IN (SELECT lead_id FROM conflicts WHERE choice = 'keep_central'), 'RESOLVED', 'OPEN')
+    IF(resolved_by IS NOT NULL OR lead_id IN (SELECT lead_id FROM conflicts WHERE choice = 'keep_central'), 'RESOLVED',
+        'OPEN')
         AS status,
     resolved_by
 FROM (
@@ -166,7 +181,8 @@ per_seller AS (
     FROM registry LEFT JOIN decisions USING (seller_id) GROUP BY seller_id, is_active, last_sync, last_error
 )
 FROM per_seller UNION ALL
-SELECT 'total', 'TOTAL', coalesce(sum(COLUMNS(* EXCLUDE (level, seller_id, last_sync, last_error))), 0)::BIGINT, NULL, NULL
+SELECT 'total', 'TOTAL', coalesce(sum(COLUMNS(* EXCLUDE (level, seller_id, last_sync, last_error))), 0)::BIGINT, NULL,
+    NULL
 FROM per_seller"""
 
 # The submitted drafts without their new batch ids, which have no fixed value.
@@ -176,19 +192,25 @@ SELECT lead_id, seller_id, IF(found = '', 'READY', 'ERROR') AS status,
     IF(found = '', coalesce(phone, phone_raw), phone_raw) AS phone_raw, source, found AS errors
 FROM (
     SELECT *, IF(errors = '' AND NOT {filled("duplicate_reason")} AND EXISTS (
-        FROM central_days c WHERE c.phone = v.phone AND c.lead_date = v.lead_date AND c.lead_id IS DISTINCT FROM v.lead_id
+        FROM central_days c WHERE c.phone = v.phone AND c.lead_date = v.lead_date AND c.lead_id IS DISTINCT
+        FROM v.lead_id
     ), 'DUPLICATE_REASON_REQUIRED', errors) AS found
     FROM validated v WHERE status IN ('DRAFT', 'ERROR') AND row_seq IN (SELECT row_seq FROM current_rows)
 )"""
 
+_CHOSEN_FIELDS = ", ".join(
+    f"IF(choice = 'keep_central', central_image ->> '{field}', {field}) AS {field}" for field in BUSINESS_FIELDS
+)
+
 RESOLVED_CONFLICTS = f"""{WITH_SYNC}
-SELECT lead_id, choice, CASE choice WHEN 'use_seller' THEN 'READY' WHEN 'keep_central' THEN 'IMPORTED' ELSE status END AS status,
+SELECT lead_id, choice,
+    CASE choice WHEN 'use_seller' THEN 'READY' WHEN 'keep_central' THEN 'IMPORTED' ELSE status END AS status,
     CASE choice WHEN 'use_seller' THEN greatest(coalesce(revision, 0), central_revision + 1)
         WHEN 'keep_central' THEN central_revision ELSE revision END AS revision,
     IF(choice = 'keep_central', central_revision, synced_revision) AS synced_revision,
     IF(choice IS NULL, base_checksum, md5(central_image)) AS base_checksum,
     {_differences("image", "central_image")} AS changed_fields,
-    {", ".join(f"IF(choice = 'keep_central', central_image ->> '{field}', {field}) AS {field}" for field in BUSINESS_FIELDS)}
+    {_CHOSEN_FIELDS}
 FROM conflicts"""
 
 CLOSED_LEADS = f"""{WITH_SYNC}
@@ -216,10 +238,13 @@ turns(lead_id, events, moved, status, revision, refused) AS (
             WHEN kind = 'reopen' THEN 'IMPORTED'
             WHEN t.status = 'CLOSED' THEN NULL
             WHEN kind = 'edit' THEN 'DRAFT'
-            WHEN t.status IN ('DRAFT', 'ERROR') THEN CASE kind WHEN 'submit_ok' THEN 'READY' WHEN 'submit_error' THEN 'ERROR' END
+            WHEN t.status IN ('DRAFT', 'ERROR') THEN CASE kind WHEN 'submit_ok' THEN 'READY'
+                WHEN 'submit_error' THEN 'ERROR' END
             WHEN t.status = 'READY' THEN CASE kind
-                WHEN 'ingest_ok' THEN 'IMPORTED' WHEN 'ingest_error' THEN 'ERROR' WHEN 'ingest_conflict' THEN 'CONFLICT' END
-            WHEN t.status = 'CONFLICT' THEN CASE kind WHEN 'use_seller' THEN 'READY' WHEN 'keep_central' THEN 'IMPORTED' END
+                WHEN 'ingest_ok' THEN 'IMPORTED' WHEN 'ingest_error' THEN 'ERROR'
+                    WHEN 'ingest_conflict' THEN 'CONFLICT' END
+            WHEN t.status = 'CONFLICT' THEN CASE kind WHEN 'use_seller' THEN 'READY'
+                WHEN 'keep_central' THEN 'IMPORTED' END
             WHEN kind = 'close' THEN 'CLOSED' END AS target,
         coalesce(target, t.status), t.revision + IF(kind = 'submit_ok' AND target = 'READY', 1, 0),
         t.refused + IF(target IS NULL, 1, 0)
@@ -228,13 +253,15 @@ turns(lead_id, events, moved, status, revision, refused) AS (
 SELECT lead_id, status, revision, events, refused FROM turns QUALIFY events = max(events) OVER (PARTITION BY lead_id)"""
 
 NEW_SELLERS = f"""{WITH_SYNC}
-SELECT name, trim(regexp_replace(replace(lower(strip_accents(name)), 'đ', 'd'), '[^a-z0-9]+', '_', 'g'), '_') AS seller_id,
+SELECT name, trim(regexp_replace(replace(lower(strip_accents(name)), 'đ', 'd'), '[^a-z0-9]+', '_', 'g'), '_')
+    AS seller_id,
     false AS active
 FROM observed_sellers o WHERE NOT EXISTS (FROM sellers s WHERE {trim("s.name")} = o.name)"""
 
 REBUILT_CATALOG = f"""{WITH_SYNC},
 statuses AS (
-    SELECT * FROM unnest(['Nhắn Qua Zalo', 'CẦN GỌI LẠI', 'KHÁCH CHỈ NT', 'CHỜ TRẢ LỜI', 'KHÔNG TƯƠNG TÁC', 'BẤM QC TỰ ĐỘNG',
+    SELECT * FROM unnest(['Nhắn Qua Zalo', 'CẦN GỌI LẠI', 'KHÁCH CHỈ NT', 'CHỜ TRẢ LỜI', 'KHÔNG TƯƠNG TÁC',
+        'BẤM QC TỰ ĐỘNG',
         'GẤP', 'Ứng tuyển', 'ĐẶT HẸN', 'ĐÃ LÀM DV', 'DỜI LỊCH']) WITH ORDINALITY listed(value, place)
 )
 SELECT field, row_number() OVER (PARTITION BY field ORDER BY row_seq)::INTEGER AS position, {trim("value")} AS value

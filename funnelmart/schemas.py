@@ -179,12 +179,24 @@ SUBMISSIONS = Table(
 )
 LEAD_EVENTS = Table(
     "lead_events",
-    {"event_id": "bigint", "lead_id": "string", "seller_id": "string", "event_at": "timestamp_ntz", "event_type": "string"},
+    {
+        "event_id": "bigint",
+        "lead_id": "string",
+        "seller_id": "string",
+        "event_at": "timestamp_ntz",
+        "event_type": "string",
+    },
     required=("event_id", "lead_id", "event_at", "event_type"),
 )
 EXPORT_FILES = Table(
     "export_files",
-    {"file_id": "bigint", "folder": "string", "file_name": "string", "dropped_at": "timestamp_ntz", "content": "binary"},
+    {
+        "file_id": "bigint",
+        "folder": "string",
+        "file_name": "string",
+        "dropped_at": "timestamp_ntz",
+        "content": "binary",
+    },
     required=("file_id", "folder", "file_name", "dropped_at", "content"),
 )
 SELLERS = Table(

@@ -120,7 +120,9 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 def _date_styles(book: zipfile.ZipFile) -> dict[str, datetime]:
     """The cell styles that show a date or a time, each with the day from which its numbers count."""
-    from_1904 = any(option.get("date1904") in ("1", "true") for option in _elements(book, "xl/workbook.xml", "workbookPr"))
+    from_1904 = any(
+        option.get("date1904") in ("1", "true") for option in _elements(book, "xl/workbook.xml", "workbookPr")
+    )
     styles = ElementTree.fromstring(book.read("xl/styles.xml"))
     formats = set(map(str, _BUILT_IN_DATE_FORMATS)) | {
         custom.get("numFmtId")

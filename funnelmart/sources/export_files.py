@@ -10,8 +10,9 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart.functions.literals import literal
 from funnelmart.functions.text import trimmed
-from funnelmart.operators.frames import aggregate, derive, project
+from funnelmart.operators.frames import aggregate, project
 from funnelmart.operators.ordering import number_rows
 from funnelmart.operators.skew import join_lookup
 from funnelmart.sources import decoding
@@ -90,29 +91,30 @@ def profile_files(files: DataFrame, sample_length: int = 40) -> DataFrame:
     )
 
 
-def read_drop_folder(
-    spark: SparkSession,
-    path: str,
-    folder: str,
-    handled: DataFrame | None = None,
-    order: Sequence[str] = ("dropped_at", "path"),
+def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files in a real folder, with their content. :func:`as_export_files` makes them loadable."""
+    return spark.read.format("binaryFile").load(path)
+
+
+def as_export_files(
+    dropped: DataFrame, folder: str, handled: DataFrame | None = None, order: Sequence[str] = ("dropped_at", "path")
 ) -> DataFrame:
-    """The files in a real folder as an ``export_files`` table, numbered by modification time and path.
+    """Files from a real folder as rows of the ``export_files`` table, numbered by modification time and path.
 
     ``handled`` is a file log. Files that it lists under the same name and time are left out, and new files are
     numbered after it, so a folder can be polled without moving anything out of it.
     """
     files = project(
-        spark.read.format("binaryFile").load(path),
+        dropped,
         "path",
         "content",
-        file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
+        file_name="substring_index(path, '/', -1)",
         dropped_at="CAST(modificationTime AS timestamp_ntz)",
     )
     listing, last_id = files.drop("content"), 0
     if handled is not None:
         listing = listing.join(handled, ["file_name", "dropped_at"], "left_anti")
-        last_id = aggregate(handled, last_id="coalesce(max(file_id), 0)").first().last_id
+        last_id = aggregate(handled, last_id="coalesce(max(file_id), 0)").collect()[0].last_id
     numbered, _ = number_rows(listing, order, "file_id", after=last_id)
-    found = derive(files.join(project(numbered, "path", "file_id"), "path"), folder=f"'{folder}'")
-    return project(found, "file_id", "folder", "file_name", "dropped_at", "content")
+    found = join_lookup(files, project(numbered, "path", "file_id"), "path", "inner", hot={})
+    return project(found, "file_id", f"{literal(folder)} AS folder", "file_name", "dropped_at", "content")

@@ -35,6 +35,11 @@ class Folder:
         """The bytes in all files under the folder."""
         return self._fs.getContentSummary(self._path(self.root)).getLength()
 
+    def names(self, subfolder: str) -> list[str]:
+        """The entries of a subfolder; none if it does not exist."""
+        entries = self._fs.listStatus(self._path(self.path(subfolder))) if self.exists(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the entries that match a glob pattern."""
         matches = self._fs.globStatus(self._path(self.path(pattern)))

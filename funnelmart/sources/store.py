@@ -120,13 +120,42 @@ class Store:
 
     def commit(self, *changes: Change, state: Mapping[str, Any] | None = None) -> None:
         """Write all changes, each to a different table, then make them and the ``state`` entries visible at once."""
-        version = f"{self.version + 1:012d}"
-        part = f"{version}-{uuid.uuid4().hex[:12]}"
+        part = self._new_part()
         entries = concurrently(self.spark, (partial(self._write, change, part) for change in changes))
-        tables = self._tables | {change.table: entry for change, entry in zip(changes, entries)}
-        saved = {"version": self.version + 1, "state": {**self.state, **(state or {})}, "tables": tables}
-        self.folder.create_text(f"versions/{version}.json", json.dumps(saved))
-        self.version, self.state, self._tables = saved["version"], saved["state"], tables
+        written = {change.table: entry for change, entry in zip(changes, entries)}
+        self._publish(self._tables | written, {**self.state, **(state or {})})
+
+    def compact(self) -> None:
+        """For each table that grows by appends, rewrite what was added since the last compaction as one folder.
+
+        A stream adds a folder per batch, which slows readers down in time. No row is rewritten twice.
+        """
+        part, tables = self._new_part(), dict(self._tables)
+        for table, entry in self._tables.items():
+            settled = entry.get("compacted", 1)
+            if "key" not in entry and len(recent := self.paths(table)[settled:]) > 1:
+                rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*recent)
+                merged = self._write(Replace(table, rows), part)["parts"]
+                tables[table] = entry | {"parts": entry["parts"][:settled] + merged, "compacted": settled + 1}
+        self._publish(tables, self.state)
+
+    def unused_paths(self) -> list[str]:
+        """Folders of replaced tables and stopped runs, for an operator to delete once no reader needs them."""
+        used = {part for entry in self._tables.values() for part in entry["parts"]}
+        return [
+            self.folder.path(f"tables/{table}/{part}")
+            for table in self.folder.names("tables")
+            for part in self.folder.names(f"tables/{table}")
+            if f"tables/{table}/{part}" not in used and part < _version_name(self.version + 1)
+        ]
+
+    def _new_part(self) -> str:
+        return f"{_version_name(self.version + 1)}-{uuid.uuid4().hex[:12]}"
+
+    def _publish(self, tables: dict[str, dict[str, Any]], state: dict[str, Any]) -> None:
+        saved = {"version": self.version + 1, "state": state, "tables": tables}
+        self.folder.create_text(f"versions/{_version_name(self.version + 1)}.json", json.dumps(saved))
+        self.version, self.state, self._tables = self.version + 1, state, tables
 
     def _write(self, change: Change, part: str) -> dict[str, Any]:
         if isinstance(change, Alias):
@@ -153,6 +182,10 @@ class Store:
         return entry | {"parts": [*entry["parts"], name]}
 
 
+def _version_name(version: int) -> str:
+    return f"{version:012d}"
+
+
 def _overlay(base: DataFrame, changes: DataFrame, key: Sequence[str], keep: str) -> DataFrame:
     merged = base.join(changes, list(key), "left_anti").unionByName(changes.filter(keep))
     return merged.selectExpr(*map(quoted, base.columns))

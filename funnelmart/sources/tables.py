@@ -1,6 +1,6 @@
 """Raw tables from Parquet, CSV or XLSX files, read under their column contracts."""
 
-from collections.abc import Mapping
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -11,7 +11,14 @@ from funnelmart.operators.ordering import number_rows
 from funnelmart.schemas import LEGACY_RENAMED, LEGACY_STATUSES, MissingColumnsError, Table
 from funnelmart.session import checkpoint
 from funnelmart.sources.csv_files import read_csv_layouts
-from funnelmart.sources.export_files import IS_TEMPORARY, read_drop_folder, read_records, unreadable_files, with_headers
+from funnelmart.sources.export_files import (
+    IS_TEMPORARY,
+    as_export_files,
+    read_drop_folder,
+    read_records,
+    unreadable_files,
+    with_headers,
+)
 from funnelmart.sources.filesystem import Folder
 from funnelmart.sources.store import Adopt, Replace, Store
 
@@ -21,6 +28,8 @@ _FILE_ORDER = {
     "_record": "monotonically_increasing_id()",
 }
 
+log = logging.getLogger(__name__)
+
 
 def repair_headers(df: DataFrame, table: Table) -> DataFrame:
     """Give columns the table's names: translate sheet headers, and tell the old three status columns apart."""
@@ -120,7 +129,9 @@ class Sources:
         Parquet that already has the declared columns is used where it lies; anything else is copied.
         """
         rows, name = self[table], self._locate(table)
-        extended = derive(rows, **{c: f"CAST(NULL AS {kind})" for c, kind in added_columns.items() if c not in rows.columns})
+        extended = derive(
+            rows, **{c: f"CAST(NULL AS {kind})" for c, kind in added_columns.items() if c not in rows.columns}
+        )
         if table.name not in self._replacements and name and not name.endswith((".csv", ".xlsx")):
             if self.spark.read.parquet(self._folder.path(name)).schema == rows.schema:
                 return Adopt(table.name, self._folder.absolute(name), extended.schema)
@@ -136,11 +147,14 @@ class Sources:
         if table.name in self._replacements:
             rows = repair_headers(self._replacements[table.name], table)
             if "row_seq" in table.columns and "row_seq" not in rows.columns:
-                raise MissingColumnsError({table.name: [c for c in ("row_seq", *table.required) if c not in rows.columns]})
+                raise MissingColumnsError(
+                    {table.name: [c for c in ("row_seq", *table.required) if c not in rows.columns]}
+                )
             return enforce_contract(rows, table)
         if name := self._locate(table):
             return read_table(self.spark, self._folder.path(name), table)
         if table.may_be_absent:
+            log.warning("no %s table in %s; treating it as empty", table.name, self._root)
             return empty_table(self.spark, table)
         raise FileNotFoundError(f"no {table.name} table in {self._root}")
 
@@ -151,7 +165,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def _read_workbook_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
-    files = read_drop_folder(spark, path, "workbooks", order=["path"]).filter(f"NOT {IS_TEMPORARY}")
+    files = as_export_files(read_drop_folder(spark, path), "workbooks", order=["path"]).filter(f"NOT {IS_TEMPORARY}")
     records = checkpoint(read_records(files, "'xlsx_with_dates'", details=["file_name"]))
     if broken := unreadable_files(records).first():
         raise ValueError(f"{broken.file_name} in {path} is not a readable workbook")

@@ -8,14 +8,25 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelmart.schemas import Table
 from funnelmart.sources.store import Change, Store
 
+# By default Spark passes over files that are a week older than the newest, as a restored backup would be.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_feed(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive under ``path``, oldest first, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup="true", **_ANY_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def start(feed: DataFrame, output: str, handle: Callable[[Store, DataFrame, int], None], every: str | None) -> StreamingQuery:
+def watch_drop_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The export files that staff drop into a real folder, as a stream for the two export loaders."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.format("binaryFile").schema(schema).options(**_ANY_AGE).load(path)
+
+
+def start(
+    feed: DataFrame, output: str, handle: Callable[[Store, DataFrame, int], None], every: str | None
+) -> StreamingQuery:
     """Call ``handle`` on each batch with the store at ``output``; this query is the store's one writer.
 
     With ``every``, such as ``"5 minutes"``, the query runs until it is stopped. Without, it ends once it has handled
@@ -29,7 +40,9 @@ def start(feed: DataFrame, output: str, handle: Callable[[Store, DataFrame, int]
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def once_per_batch(changes_for: Callable[[Store, DataFrame], Sequence[Change]]) -> Callable[[Store, DataFrame, int], None]:
+def once_per_batch(
+    changes_for: Callable[[Store, DataFrame], Sequence[Change]]
+) -> Callable[[Store, DataFrame, int], None]:
     """A handler that commits the batch's id with its changes, and skips a batch that Spark delivers again."""
 
     def handle(store: Store, batch: DataFrame, batch_id: int) -> None:

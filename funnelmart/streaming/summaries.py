@@ -44,9 +44,11 @@ def ledger_changes(store: Store, batch: DataFrame) -> list[Change]:
 
 
 def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> list[Change]:
-    """What a batch of lead rows changes: each phone is counted at its first chat so far, and taken off its former one."""
+    """What a batch of lead rows changes: a phone counts at its first chat so far, and leaves its former one."""
     leads = parse_leads(batch, settings)
-    touches = checkpoint(project(first_touch_leads(leads, settings), "phone", chat="struct(lead_date, row_seq, channel)"))
+    touches = checkpoint(
+        project(first_touch_leads(leads, settings), "phone", chat="struct(lead_date, row_seq, channel)")
+    )
     known = derive(touches, is_new="true")
     counts = [project(phoneless_leads(leads, settings), "lead_date AS day", "channel", leads="1L", with_phone="0L")]
     if "daily_leads" in store:
@@ -54,7 +56,9 @@ def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> li
         counts.append(store.read("daily_leads"))
     phones = aggregate(known, ["phone"], now="min(chat)", former="min(IF(is_new, NULL, chat))")
     moves = phones.filter("NOT now <=> former").selectExpr("stack(2, now, 1L, former, -1L) AS (chat, leads)")
-    counts.append(project(moves.filter("chat IS NOT NULL"), "chat.lead_date AS day", "chat.channel", "leads", with_phone="leads"))
+    counts.append(
+        project(moves.filter("chat IS NOT NULL"), "chat.lead_date AS day", "chat.channel", "leads", with_phone="leads")
+    )
     daily = aggregate(union_all(*counts), ["day", "channel"], leads="sum(leads)", with_phone="sum(with_phone)")
     return [Append("first_touches", touches), Replace("daily_leads", daily.filter("leads > 0"))]
 

@@ -28,7 +28,9 @@ def phone(text: str | None) -> str | None:
     digits = "".join(c for c in (text or "").partition(".")[0] if c in "0123456789").removeprefix("00")
     national = {11: digits[2:] if digits.startswith("84") else None, 9: digits}.get(len(digits))
     for number in ("0" + national if national else "", digits):
-        if len(number) == 10 and number[:2] in ("02", "03", "05", "07", "08", "09") or (len(number), number[:2]) == (11, "02"):
+        if len(number) == 10 and number[:2] in (
+            "02", "03", "05", "07", "08", "09"
+        ) or (len(number), number[:2]) == (11, "02"):
             return number
     return "+" + digits if len(digits) in range(10, 16) else None
 
@@ -54,7 +56,9 @@ def amount(text: str | None) -> int | None:
 
 
 def checksum(row: dict) -> str:
-    image = json.dumps({name: row.get(name) or "" for name in BUSINESS_FIELDS}, ensure_ascii=False, separators=(",", ":"))
+    image = json.dumps(
+        {name: row.get(name) or "" for name in BUSINESS_FIELDS}, ensure_ascii=False, separators=(",", ":")
+    )
     return hashlib.md5(image.encode()).hexdigest()
 
 
@@ -136,7 +140,9 @@ def file_warnings(entry: dict, ledger: dict[str, int]) -> tuple:
     """The warnings on one accepted row of :func:`load_invoices`' log, given the invoices per month."""
     days = {day(row["time_raw"]) for row in entry["lines"]} - {None}
     span = [min(days) + timedelta(step) for step in range((max(days) - min(days)).days + 1)]
-    runs = [len(list(run)) for empty, run in groupby(span, lambda d: d not in days and d not in SETTINGS.holidays) if empty]
+    runs = [
+        len(list(run)) for empty, run in groupby(span, lambda d: d not in days and d not in SETTINGS.holidays) if empty
+    ]
     last_month = str(max(days))[:7]
     recent = [ledger[month] for month in sorted(ledger) if month < last_month][-3:]
     invoices = {row["invoice_id"] for row in entry["lines"] if str(day(row["time_raw"]))[:7] == last_month}

@@ -55,7 +55,9 @@ def lead(day: str | None, phone: str | None, source: str | None = "Fanpage", **c
     return {"date_raw": day, "phone_raw": phone, "source": source} | cells
 
 
-def line(invoice: str, day: str | None, phone: str | None, total: str | int | None, item: str | None = "Phun môi", **cells):
+def line(
+    invoice: str, day: str | None, phone: str | None, total: str | int | None, item: str | None = "Phun môi", **cells
+):
     typed = {"time_raw": day, "phone_raw": phone, "total_raw": None if total is None else str(total), "item_name": item}
     return {"invoice_id": invoice, "sku": "S1", "loaded_on": date(2026, 3, 1)} | typed | cells
 
@@ -66,7 +68,14 @@ def submission(lead_id: str, revision: int | None = 1, **cells) -> dict:
     return {
         **lead("2026-09-01", None, no_phone_reason="Not given", name="Made Up"),
         **{"group_raw": "Service", "message_type": "Inbox", "chat_page": "Main page"},
-        **{"lead_id": lead_id, "revision": revision, "seller_id": "an", "status": "READY", "created_at": at, "updated_at": at},
+        **{
+            "lead_id": lead_id,
+            "revision": revision,
+            "seller_id": "an",
+            "status": "READY",
+            "created_at": at,
+            "updated_at": at,
+        },
         **cells,
     }
 
@@ -126,7 +135,13 @@ def till_export(*lines: dict, header: Sequence[str] = schemas.INVOICE_FIELDS) ->
 
 def dropped(folder: str, *files: tuple[str, bytes], first_id: int = 1) -> list[dict]:
     return [
-        {"file_id": number, "folder": folder, "file_name": name, "dropped_at": datetime(2026, 6, 1, 8), "content": content}
+        {
+            "file_id": number,
+            "folder": folder,
+            "file_name": name,
+            "dropped_at": datetime(2026, 6, 1, 8),
+            "content": content,
+        }
         for number, (name, content) in enumerate(files, first_id)
     ]
 
@@ -139,7 +154,7 @@ def workbook(sheet_data: str, shared: Sequence[str] = (), styles: str = "") -> b
         "xl/workbook.xml": f'<workbook {main} {links}><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
         '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>',
-        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{text_rows([['other sheet']])}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{text_rows([['other']])}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_data}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {main}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",
         "xl/styles.xml": f"<styleSheet {main}>{styles}</styleSheet>",

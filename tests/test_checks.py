@@ -56,7 +56,9 @@ def swapped(*months: str) -> list[dict]:
 )
 def test_lead_checks(spark, leads, expected):
     aliases = table(spark, "source_aliases", LISTS["source_aliases"])
-    assert raised(checks.check_leads(parse_leads(table(spark, "leads", leads), SETTINGS), aliases, SETTINGS)) == expected
+    assert raised(
+        checks.check_leads(parse_leads(table(spark, "leads", leads), SETTINGS), aliases, SETTINGS)
+    ) == expected
 
 
 @pytest.mark.parametrize(
@@ -92,7 +94,10 @@ def test_master_checks_catch_a_broken_join(journey, fault, failed):
 
 def test_cost_findings(spark, journey):
     assert rows(checks.ad_cost_findings(journey.people, journey.costs)) == []
-    typos = [{"month": "2026-02", "channel": channel, "cost": "5"} for channel in ("Facebok", "facebok", "Facebok", "WALK_IN")]
+    typos = [
+        {"month": "2026-02", "channel": channel, "cost": "5"}
+        for channel in ("Facebok", "facebok", "Facebok", "WALK_IN")
+    ]
     assert rows(checks.ad_cost_findings(journey.people, clean_ad_costs(table(spark, "ad_costs", typos)))) == [
         ("month_without_cost", "2026-01", 5),
         ("unknown_channel", "Facebok", 10),
@@ -129,14 +134,18 @@ def test_a_late_line_that_takes_over_its_invoice_is_drift(spark):
         line("I1", "10/01/2026", A, 1, sku="C", loaded_on=date(2026, 4, 1)),
         line("I2", "02/02/2026", A, 50, loaded_on=date(2026, 2, 2)),
     ]
-    drift = ledger.revenue_drift(table(spark, "invoice_lines", lines), [date(2026, month, 5) for month in (1, 2, 3)], SETTINGS)
+    drift = ledger.revenue_drift(
+        table(spark, "invoice_lines", lines), [date(2026, month, 5) for month in (1, 2, 3)], SETTINGS
+    )
     assert [row[2:] for row in rows(drift)] == [(0, 0, None, "OK"), (1000, 900, 10.0, "FAIL"), (950, 950, 0.0, "OK")]
 
 
 def test_the_volume_baseline_passes_over_absent_months(spark):
     volumes = {1: 4, 2: 4, 5: 4, 6: 2, 7: 1}
     lines = [line(f" I{n}", f"01/{month}/2020", A, 1) for month, count in volumes.items() for n in range(count)]
-    months = ledger.ledger_totals(ledger.ledger_entries(table(spark, "invoice_lines", [*lines, line("I0", "02/07/2020", A, 9)])))
+    months = ledger.ledger_totals(
+        ledger.ledger_entries(table(spark, "invoice_lines", [*lines, line("I0", "02/07/2020", A, 9)]))
+    )
     assert rows(ledger.flag_volume_drops(months, SETTINGS), "month", "revenue", "recent_mean", "volume_drop")[2:] == [
         ("2020-05", 4, None, False),
         ("2020-06", 2, 4.0, False),
@@ -145,5 +154,9 @@ def test_the_volume_baseline_passes_over_absent_months(spark):
 
 
 def test_a_row_can_need_fixing_for_both_reasons(spark):
-    leads = parse_leads(table(spark, "leads", [lead("20/03/2062", A, appt_date_raw="21/03/2026"), lead(None, A), FINE]), SETTINGS)
-    assert rows(lead_findings.needs_fix(leads, SETTINGS), "row_seq", "reason") == [(1, "appt_before_lead"), (1, "suspect_date")]
+    leads = parse_leads(
+        table(spark, "leads", [lead("20/03/2062", A, appt_date_raw="21/03/2026"), lead(None, A), FINE]), SETTINGS
+    )
+    assert rows(
+        lead_findings.needs_fix(leads, SETTINGS), "row_seq", "reason"
+    ) == [(1, "appt_before_lead"), (1, "suspect_date")]

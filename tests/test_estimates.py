@@ -37,11 +37,14 @@ def test_quantiles_are_real_values_near_their_rank(spark, largest_tables):
         fetch(
             largest_tables,
             f"""{funnel_sql.WITH_MODEL} SELECT scope, list(total_revenue ORDER BY total_revenue)
-            FROM (SELECT *, unnest(['TOTAL', channel]) AS scope FROM customer_dim) WHERE scope IS NOT NULL GROUP BY 1""",
+            FROM (SELECT *, unnest(['TOTAL', channel]) AS scope FROM customer_dim) WHERE scope IS NOT NULL
+            GROUP BY 1""",
         )
     )
     quantiles = rows(customers.approx_value_quantiles(spark, largest_tables))
-    assert [row[:3] for row in quantiles] == [(s, p, len(values[s])) for s in sorted(values) for p in (25, 50, 75, 90, 99)]
+    assert [row[:3] for row in quantiles] == [
+        (s, p, len(values[s])) for s in sorted(values) for p in (25, 50, 75, 90, 99)
+    ]
     for scope, percentile, count, value in quantiles:
         first, last = bisect_left(values[scope], value) + 1, bisect_right(values[scope], value)
         assert first <= last and first - count / 100 - 1 <= count * percentile / 100 <= last + count / 100 + 1
@@ -50,21 +53,26 @@ def test_quantiles_are_real_values_near_their_rank(spark, largest_tables):
 def test_lead_scores_rank_unseen_leads(spark, largest_tables):
     scored = outlook.lead_scoring(spark, largest_tables)
     labels = f"""{funnel_sql.WITH_MODEL}
-        SELECT phone, lead_date, EXISTS (FROM lines l WHERE l.phone = t.phone AND invoice_date - lead_date BETWEEN 0 AND 30)
+        SELECT phone, lead_date,
+            EXISTS (FROM lines l WHERE l.phone = t.phone AND invoice_date - lead_date BETWEEN 0 AND 30)
         FROM touches t WHERE lead_date >= DATE '2026-10-01'"""
     assert_same_rows(scored.drop("score"), fetch(largest_tables, labels))
 
     held_out = scored.filter("lead_date <= '2026-11-30'")
     outcomes = rows(held_out, "score", "bought")
     buyers, others = ([score for score, bought in outcomes if bought is side] for side in (True, False))
-    auc = sum(bisect_left(others, score) + bisect_right(others, score) for score in buyers) / 2 / len(buyers) / len(others)
+    auc = sum(
+        bisect_left(others, score) + bisect_right(others, score) for score in buyers
+    ) / 2 / len(buyers) / len(others)
     assert auc >= 0.65 and 0 < outcomes[0][0] <= outcomes[-1][0] < 1
     assert scoring.scoring_quality(held_out).collect()[0].auc == pytest.approx(auc, abs=1e-3)
 
 
 def test_the_scorer_takes_unseen_values_and_too_little_history(spark):
     def labelled(*leads):
-        chats = model(spark, leads=[lead("02/03/2026", None, source, name=str(bought)) for source, bought in leads]).leads
+        chats = model(
+            spark, leads=[lead("02/03/2026", None, source, name=str(bought)) for source, bought in leads]
+        ).leads
         return chats.selectExpr(*scoring.CHAT_COLUMNS, "name = 'True' AS bought")
 
     new = labelled((" friend", False), ("Flyer", False), ("Never seen", False), (None, False))
@@ -77,7 +85,9 @@ def test_the_scorer_takes_unseen_values_and_too_little_history(spark):
 
 def test_the_forecast_is_close_on_unseen_weeks(spark, largest_tables):
     days = rows(outlook.revenue_forecast(spark, largest_tables))
-    actual = dict(fetch(largest_tables, f"{funnel_sql.WITH_MODEL} SELECT invoice_date, sum(revenue) FROM lines GROUP BY 1"))
+    actual = dict(
+        fetch(largest_tables, f"{funnel_sql.WITH_MODEL} SELECT invoice_date, sum(revenue) FROM lines GROUP BY 1")
+    )
     assert [day[:2] for day in days] == [(day, actual.get(day, 0)) for day in (date(2026, 12, n) for n in range(1, 29))]
     assert sum(abs(predicted - came) for _, came, predicted in days) <= 0.2 * sum(came for _, came, _ in days)
 
@@ -87,7 +97,9 @@ def test_the_forecast_ignores_gaps_and_the_future(spark):
     past = [start - timedelta(back) for back in range(1, 120) if not 10 < back < 45]
     lines = frame(spark, invoice_date=[*past, start], revenue=[*(100 * (day.weekday() + 1) for day in past), 10**9])
     week = forecast.forecast_revenue(lines, start, days=7)
-    assert [(came, round(predicted)) for _, came, predicted in rows(week)] == [(10**9, 100), *((0, 100 * n) for n in range(2, 8))]
+    assert [
+        (came, round(predicted)) for _, came, predicted in rows(week)
+    ] == [(10**9, 100), *((0, 100 * n) for n in range(2, 8))]
     for history in (lines.filter(f"invoice_date = '{start}'"), lines.selectExpr("invoice_date", "-revenue AS revenue")):
         assert rows(forecast.forecast_revenue(history, start, days=2), "forecast") == [(0.0,), (0.0,)]
 
@@ -103,7 +115,9 @@ def test_a_dated_rule_only_relabels_later_leads(spark):
         RuleVersion("old", SETTINGS.window_start),
     ]
     restated = restatement.restate_by_rule_version(story.master, table(spark, "source_aliases"), versions)
-    assert rows(restated.filter("dimension = 'channel'"), "rule_version", "label", "leads", "revenue", "revenue_change") == [
+    assert rows(
+        restated.filter("dimension = 'channel'"), "rule_version", "label", "leads", "revenue", "revenue_change"
+    ) == [
         ("as_dated", "other", 1, 1, -10),
         ("as_dated", "print", 1, 10, 10),
         ("new", "other", 0, 0, -11),

@@ -14,7 +14,20 @@ from funnelmart.sources import export_files
 from funnelmart.sources.export_files import read_drop_folder
 from tests import by_hand
 from tests.comparing import assert_same_rows, duck, fetch, rows
-from tests.samples import A, B, C, arrow_table, csv_bytes, dropped, line, sources, table, text_rows, till_export, workbook
+from tests.samples import (
+    A,
+    B,
+    C,
+    arrow_table,
+    csv_bytes,
+    dropped,
+    line,
+    sources,
+    table,
+    text_rows,
+    till_export,
+    workbook,
+)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +90,9 @@ def test_a_business_day_reports_on_the_updated_stores(spark, data_dir, loaded_by
     with duck(data_dir) as connection:
         connection.register("appended", arrow_table("invoice_lines", appended))
         connection.execute(f"CREATE TABLE synced AS {revisions_sql.WITH_SYNC} FROM synced_leads")
-        expected = connection.execute(f"WITH {cleaning_sql.cleaned('synced', lines)}, {funnel_sql.MODEL} FROM kpi").fetchall()
+        expected = connection.execute(
+            f"WITH {cleaning_sql.cleaned('synced', lines)}, {funnel_sql.MODEL} FROM kpi"
+        ).fetchall()
     assert_same_rows(jobs.ingest_then_refresh(spark, data_dir), expected)
 
 
@@ -88,7 +103,9 @@ def test_odd_workbooks(spark):
         <row r="9"><c r="A9" t="inlineStr"><is><t></t></is></c></row>"""
     good = workbook(sheet, ["<t> Name </t>", "<r><t>Mai </t></r><r><t>&amp; Lan</t></r><rPh><t>hint</t></rPh>"])
     half_read = workbook(text_rows([["a"], ["b"]]) + '<row><c t="s"><v>99</v></c></row>')
-    books = dropped("contacts", ("a.xlsx", good), ("cut.xlsx", good[:300]), ("half.xlsx", half_read), ("blank.xlsx", workbook("")))
+    books = dropped(
+        "contacts", ("a.xlsx", good), ("cut.xlsx", good[:300]), ("half.xlsx", half_read), ("blank.xlsx", workbook(""))
+    )
     records = export_files.read_records(table(spark, "export_files", books), details=["file_name"])
     assert rows(export_files.filled_cells(records)) == [
         (1, 1, 1, "Name", " Name "),
@@ -104,7 +121,9 @@ def test_overlapping_exports_never_double_revenue(spark, tmp_path):
     new = line("I2", "20/05/2026", B, 20, 'A "long",\r\nname' + "x" * 200_000)
     first = till_export(stored | {"invoice_id": " I1 ", "total_raw": "999"}, new, new, line("", None, None, 120))
     shuffled = [f" {name}" for name in reversed(schemas.INVOICE_FIELDS)] + ["branch"]
-    second = b"\xef\xbb\xbf" + till_export(new | {"total_raw": "7"}, stored | {"sku": None}, line("I3", None, A, 5), header=shuffled)
+    second = b"\xef\xbb\xbf" + till_export(
+        new | {"total_raw": "7"}, stored | {"sku": None}, line("I3", None, A, 5), header=shuffled
+    )
     drops = dropped(
         "invoices",
         ("~$a.csv", first),
@@ -153,15 +172,19 @@ def test_contacts_are_polled_from_a_real_folder(spark, tmp_path):
     store = ingest.open_contact_store(sources(spark, contacts=[{"phone_raw": "+84900000001"}]), str(tmp_path / "store"))
 
     def poll() -> None:
-        ingest.ingest_contact_files(store, read_drop_folder(spark, str(folder), "contacts", store.get("file_log")), mapped)
+        ingest.ingest_contact_files(store, read_drop_folder(spark, str(folder)), mapped)
 
-    (folder / "1 tuần+đầu 50%.csv").write_bytes(csv_bytes([["Tên", "SĐT"], ["Known", A], ["New", B], ["Again", B], ["Short"]], "\r\n"))
+    (folder / "1 tuần+đầu 50%.csv").write_bytes(
+        csv_bytes([["Tên", "SĐT"], ["Known", A], ["New", B], ["Again", B], ["Short"]], "\r\n")
+    )
     (folder / "2 other.csv").write_bytes(csv_bytes([["Phone"], [C]]))
     poll()
     (folder / "3.xlsx").write_bytes(workbook(text_rows([[" SĐT"], [B], [C]])))
     (folder / "4.pdf").write_bytes(b"not a workbook")
     poll()
-    assert rows(store.read("file_log"), "file_id", "file_name", "verdict", "rows_read", "rows_unusable", "rows_added") == [
+    assert rows(
+        store.read("file_log"), "file_id", "file_name", "verdict", "rows_read", "rows_unusable", "rows_added"
+    ) == [
         (1, "1 tuần+đầu 50%.csv", "accepted", 4, 1, 1),
         (2, "2 other.csv", "missing_columns", None, None, None),
         (3, "3.xlsx", "accepted", 2, 0, 1),
@@ -169,4 +192,6 @@ def test_contacts_are_polled_from_a_real_folder(spark, tmp_path):
     ]
     assert rows(store.read("contacts"), "row_seq", "phone_raw", "name")[1:] == [(2, B, "New"), (3, C, "")]
     with pytest.raises(ValueError, match="phone column"):
-        ingest.ingest_contact_files(store, table(spark, "export_files"), replace(SETTINGS, contact_headers={"phone_raw": " "}))
+        ingest.ingest_contact_files(
+            store, table(spark, "export_files"), replace(SETTINGS, contact_headers={"phone_raw": " "})
+        )

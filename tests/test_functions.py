@@ -38,7 +38,9 @@ def test_one_phone_written_many_ways_has_one_key(spark):
 
 
 def test_phone_kinds(spark):
-    cases = {"0370000042": "vn", "12025550142": "intl", "0": "invalid", "no. 5": "empty", "later": "empty", None: "empty"}
+    cases = {
+        "0370000042": "vn", "12025550142": "intl", "0": "invalid", "no. 5": "empty", "later": "empty", None: "empty"
+    }
     check(spark, phones.phone_kind("x", phones.phone_key("x")), cases)
 
 
@@ -47,7 +49,9 @@ def test_phones_agree_with_plain_python(spark):
     check(spark, phones.phone_key("x"), {typed: by_hand.phone(typed) for typed in texts})
 
 
-@pytest.mark.parametrize("settings", [{}, {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Apia"}])
+@pytest.mark.parametrize(
+    "settings", [{}, {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Apia"}]
+)
 def test_days_are_read_day_first_or_iso_and_never_guessed(spark, settings):
     spellings = ["03/02/2026", "3-2-26", "3.2.2026 23:59", "2026-2-3", "2026-02-03T23:59:59Z", "\xa0 03/02/2026\t"]
     unreadable = ["01/13/2026", "30/02/2026", "3/2", "2026/02/03", "3/2/026", "46056", "1/1/0000", " ", None]
@@ -65,7 +69,13 @@ def test_days_agree_with_plain_python(spark):
 
 
 def test_a_booking_without_a_year_falls_on_or_after_the_chat(spark):
-    cases = {"02/01": date(2026, 1, 2), "30 - 12": date(2025, 12, 30), "1/1/2020": date(2020, 1, 1), "30/02": None, "2.1": None}
+    cases = {
+        "02/01": date(2026, 1, 2),
+        "30 - 12": date(2025, 12, 30),
+        "1/1/2020": date(2020, 1, 1),
+        "30/02": None,
+        "2.1": None,
+    }
     check(spark, dates.parse_booking_day("x", "DATE '2025-12-30'"), cases)
     check(spark, dates.parse_booking_day("x", "DATE '2027-06-01'"), {"29/2": None})
     check(spark, dates.parse_booking_day("x", "DATE '2028-03-01'"), {"29/2": None})
@@ -74,7 +84,11 @@ def test_a_booking_without_a_year_falls_on_or_after_the_chat(spark):
 
 def test_months(spark):
     spellings = ["2026-03", "2026/3", " 3/2026 ", "03-2026", "20/03/2026"]
-    check(spark, dates.parse_month("x"), dict.fromkeys(spellings, "2026-03") | dict.fromkeys(["2026-13", "0/2026", "2026", None]))
+    check(
+        spark,
+        dates.parse_month("x"),
+        dict.fromkeys(spellings, "2026-03") | dict.fromkeys(["2026-13", "0/2026", "2026", None]),
+    )
 
 
 def test_sellers_must_type_strict_dates_and_times(spark):
@@ -93,16 +107,25 @@ def test_a_holiday_ends_a_run_of_empty_days(spark):
 
 
 def test_amounts(spark):
-    cases = {"1.250.000": 1_250_000, " 1,250,000\xa0": 1_250_000, "-5.000": -5000, "1 000": 0, "500đ": 0, "": 0, None: 0}
+    cases = {
+        "1.250.000": 1_250_000, " 1,250,000\xa0": 1_250_000, "-5.000": -5000, "1 000": 0, "500đ": 0, "": 0, None: 0
+    }
     check(spark, numbers.amount("x"), cases | {str(2**63 - 1): 2**63 - 1, str(2**63): 0})
     texts = garble(["0", "12", "999999999", ".", ",", "-", "+", " ", "\xa0", "\n", "e", "\x01"], 6)
     check(spark, numbers.read_amount("x"), {typed: by_hand.amount(typed) for typed in texts})
 
 
 def test_ratios_go_half_to_even_and_are_null_when_meaningless(spark):
-    halves = [numbers.whole_ratio("5", "2"), numbers.whole_ratio("7", "2"), numbers.ratio("1015", "1000", 2), numbers.ratio("1", "8", 2)]
+    halves = [
+        numbers.whole_ratio("5", "2"),
+        numbers.whole_ratio("7", "2"),
+        numbers.ratio("1015", "1000", 2),
+        numbers.ratio("1", "8", 2),
+    ]
     assert value_of(spark, *halves) == (2, 4, 1.02, 0.12)
-    assert value_of(spark, numbers.ratio("1", "0"), numbers.percent("1", "-1"), numbers.unit_cost("0", "5")) == (None,) * 3
+    assert value_of(
+        spark, numbers.ratio("1", "0"), numbers.percent("1", "-1"), numbers.unit_cost("0", "5")
+    ) == (None,) * 3
 
 
 def test_keys_ignore_case_and_spacing_but_not_accents(spark):
@@ -125,7 +148,14 @@ def test_rule_order_decides_whichever_column_matched(spark):
 
 
 def test_product_categories(spark):
-    cases = {"xóa mày": "laser_removal", "Khóa plasma": "course", "plasma": "other", "nan": "unknown", " ": "other", None: "unknown"}
+    cases = {
+        "xóa mày": "laser_removal",
+        "Khóa plasma": "course",
+        "plasma": "other",
+        "nan": "unknown",
+        " ": "other",
+        None: "unknown",
+    }
     check(spark, labels.product_category("upper(x)", Rules()), cases)
 
 
@@ -147,7 +177,16 @@ def test_mistakes_in_settings_are_refused():
 
 
 def test_literals_survive_the_parser(spark):
-    values = ("it's \\ ${spark.app.name} \n🌸", date(2026, 1, 1), datetime(2026, 1, 1, 6, 15), Decimal("0.85"), 1e-7, -3, True, None)
+    values = (
+        "it's \\ ${spark.app.name} \n🌸",
+        date(2026, 1, 1),
+        datetime(2026, 1, 1, 6, 15),
+        Decimal("0.85"),
+        1e-7,
+        -3,
+        True,
+        None,
+    )
     assert value_of(spark, *map(literal, values)) == values
     check(spark, one_of("x", ["a", None]), {"a": True, "b": False, None: True})
     check(spark, one_of("x", ["a"]), {"a": True, None: False})

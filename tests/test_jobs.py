@@ -34,9 +34,13 @@ def test_lost_rows_are_held_back_until_someone_releases_them(spark, tmp_path, mo
     assert (first.published, first.live_run, live_leads()) == (True, 1, 5)
     assert ("baseline", "WARN") in rows(first.table("dq_status"), "check_name", "status")
 
-    damaged = sources(spark, **JOURNEY | {"leads": JOURNEY["leads"][:-1], "invoice_lines": JOURNEY["invoice_lines"][:-1]})
+    damaged = sources(
+        spark, **JOURNEY | {"leads": JOURNEY["leads"][:-1], "invoice_lines": JOURNEY["invoice_lines"][:-1]}
+    )
     with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError), match="executor lost"):
-        patch.setattr(FunnelModel, "kpi", spark.range(1).selectExpr("IF(id = 0, raise_error('executor lost'), id) AS id"))
+        patch.setattr(
+            FunnelModel, "kpi", spark.range(1).selectExpr("IF(id = 0, raise_error('executor lost'), id) AS id")
+        )
         refresh.daily_refresh(damaged, output, SETTINGS, override=True)
     assert live_leads() == 5
     assert ("lead_rows", "FAIL") in rows(Store(spark, output).read("dq_status"), "check_name", "status")

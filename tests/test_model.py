@@ -33,7 +33,9 @@ def test_the_master_conserves_revenue_and_counts_each_person_once(journey):
 
 
 def test_customer_value(journey):
-    assert rows(journey.customer_dim, "phone", "total_revenue", "invoices", "is_repeat", "entered_by_offer", "value_tier") == [
+    assert rows(
+        journey.customer_dim, "phone", "total_revenue", "invoices", "is_repeat", "entered_by_offer", "value_tier"
+    ) == [
         (A, 5_000_000, 1, False, False, "mid"),
         (B, 8_900_000, 2, True, True, "high"),
     ]
@@ -52,7 +54,9 @@ def test_a_scenario_can_stand_in_for_real_costs(journey):
         ("SIM-EFFICIENCY-FAC-202601", 298_000),
         ("SIM-GROWTH-FAC-202601", 438_000),
     ]
-    assert rows(attribution.channel_efficiency(journey.people, budget.filter("scenario = 'baseline'")), "cpl") == [(70_000,)]
+    assert rows(
+        attribution.channel_efficiency(journey.people, budget.filter("scenario = 'baseline'")), "cpl"
+    ) == [(70_000,)]
 
 
 def test_total_rates_are_ratios_of_sums(spark):
@@ -116,7 +120,9 @@ def test_an_invoice_total_lands_on_its_lowest_dated_sku(spark):
         line("I1", None, A, 4, sku="A"),
         line("I1 ", "01/03/2026", A, "gift"),
     ]
-    assert rows(model(spark, invoice_lines=lines).lines, "row_seq", "is_first_line", "revenue", "is_first_phoneless") == [
+    assert rows(
+        model(spark, invoice_lines=lines).lines, "row_seq", "is_first_line", "revenue", "is_first_phoneless"
+    ) == [
         (1, False, 0, False),
         (2, False, 0, True),
         (3, True, 3, False),
@@ -144,7 +150,9 @@ def test_same_day_is_cross_sell_and_a_later_day_is_upsell(spark):
         (B, date(2026, 11, 26), OFFER, 5, False, 0, False, False, False, 0, None, None),
     ]
     curve = rows(offers.upsell_curve(sales.entry_offer_funnel, sales.dated_lines))
-    assert [curve[day - 1] for day in (5, 6, 31, 90)] == [(5, 2, 0, 0.0), (6, 1, 0, 0.0), (31, 1, 1, 1.0), (90, 0, 0, 1.0)]
+    assert [curve[day - 1] for day in (5, 6, 31, 90)] == [
+        (5, 2, 0, 0.0), (6, 1, 0, 0.0), (31, 1, 1, 1.0), (90, 0, 0, 1.0)
+    ]
 
 
 @pytest.mark.parametrize("tiers", [["high"], ["low", "mid", "high", "high"], ["low", "mid", "mid", "high", "high"]])
@@ -157,7 +165,9 @@ def test_attribution_models_differ_in_the_chat_they_credit(spark):
     story = model(
         spark,
         leads=[lead("10/03/2026", A, "Tiktok"), lead("20/03/2026", A, "Zalo"), lead("20/03/2026", A, "Fanpage")],
-        invoice_lines=[line("I1", "01/03/2026", A, 1), line("I2", "20/03/2026", A, 10), line("I3", "21/03/2026", None, 100)],
+        invoice_lines=[
+            line("I1", "01/03/2026", A, 1), line("I2", "20/03/2026", A, 10), line("I3", "21/03/2026", None, 100)
+        ],
     )
     assert rows(attribution.attribution_compare(story.leads, story.lines, SETTINGS), "model", "channel", "revenue") == [
         ("cohort", "Tiktok", 11),
@@ -172,8 +182,14 @@ def test_attribution_models_differ_in_the_chat_they_credit(spark):
 def test_a_shared_lead_counts_for_each_of_its_sellers(spark):
     team = model(
         spark,
-        leads=[lead("01/03/2026", A, seller="An , ,bình,\xa0an"), lead("01/03/2026", B, seller="AN"), lead("01/03/2026", C, seller=" , ")],
-        invoice_lines=[line("I1", "02/03/2026", A, 1), line("I2", "05/03/2026", B, 10), line("I3", "30/03/2026", B, 100)],
+        leads=[
+            lead("01/03/2026", A, seller="An , ,bình,\xa0an"),
+            lead("01/03/2026", B, seller="AN"),
+            lead("01/03/2026", C, seller=" , "),
+        ],
+        invoice_lines=[
+            line("I1", "02/03/2026", A, 1), line("I2", "05/03/2026", B, 10), line("I3", "30/03/2026", B, 100)
+        ],
     )
     assert rows(funnel.seller_productivity(team.people), "seller_key", "leads", "revenue", "median_days_to_order") == [
         ("AN", 2, 111, 2.5),
@@ -184,12 +200,20 @@ def test_a_shared_lead_counts_for_each_of_its_sellers(spark):
 
 def test_backfill_takes_only_one_to_one_names(spark):
     names = ["Only  Once", "Twice", "twice", "Shared", "Unknown", "Only Once (2)", " "]
-    leads = [lead("01/03/2026", "123", name=name, appt_date_raw="5/3") for name in names] + [lead("01/03/2026", E, name="Only Once")]
-    contacts = [("only once", A), ("Renamed", A), ("Twice", B), ("Shared", C), ("Shared", D), ("Unknown", "0"), (None, E)]
-    filled = FunnelModel(sources(spark, leads=leads, contacts=[{"name": n, "phone_raw": p} for n, p in contacts]), SETTINGS, True)
+    leads = [
+        lead("01/03/2026", "123", name=name, appt_date_raw="5/3") for name in names
+    ] + [lead("01/03/2026", E, name="Only Once")]
+    contacts = [
+        ("only once", A), ("Renamed", A), ("Twice", B), ("Shared", C), ("Shared", D), ("Unknown", "0"), (None, E)
+    ]
+    filled = FunnelModel(
+        sources(spark, leads=leads, contacts=[{"name": n, "phone_raw": p} for n, p in contacts]), SETTINGS, True
+    )
     assert rows(filled.leads.filter("phone IS NOT NULL"), "row_seq", "phone", "phone_kind", "filled") == [
         (1, A, "vn", True),
         (8, E, "vn", False),
     ]
     assert rows(backfill_stats(filled.name_matches)) == [(5, 7, 1, 2, 1, 3, 14.3)]
-    assert rows(journeys.customer_journeys(filled.people), "phone", "segment") == [(A, "booked_lost"), (E, "not_booked")]
+    assert rows(
+        journeys.customer_journeys(filled.people), "phone", "segment"
+    ) == [(A, "booked_lost"), (E, "not_booked")]

@@ -147,5 +147,10 @@ def test_submission_problems_spell_out_the_validation_errors(spark, data_dir):
     errors = fetch(data_dir, revisions_sql.VALIDATION_ERRORS)
     assert_same_rows(
         problems.selectExpr("row_seq", "code", "field != '' AND message != ''"),
-        [(row_seq, error.partition(":")[0], True) for row_seq, ok, text, *_ in errors if not ok for error in text.split(",")],
+        [
+            (row_seq, error.partition(":")[0], True)
+            for row_seq, ok, text, *_ in errors
+            if not ok
+            for error in text.split(",")
+        ],
     )

@@ -4,19 +4,20 @@ import random
 from datetime import datetime
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelmart import schemas
 from funnelmart.operators import revision_steps, revisions, tracking
 from funnelmart.operators.lead_status import TRANSITIONS, replay_lead_status
+from funnelmart.operators.sellers import registry
 from funnelmart.operators.validation import validate_submissions
 from funnelmart.plans import desk, sync
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.store import Store
 from tests import by_hand
 from tests.comparing import assert_same_rows, rows
+from tests.conftest import configured
 from tests.samples import LISTS, A, B, lead, sources, submission, table
 
 
@@ -36,7 +37,10 @@ def test_each_row_lists_all_of_its_errors_in_order(spark):
     cases = [
         (submission("x", source=" fanpge"), ""),
         (with_phone("x", A, appt_date_raw="2026-09-01", appt_time="09:30"), ""),
-        (submission("x", name=" ", chat_page=None, source="Radio"), "REQUIRED:name,REQUIRED:chat_page,CATALOG_MISMATCH:source"),
+        (
+            submission("x", name=" ", chat_page=None, source="Radio"),
+            "REQUIRED:name,REQUIRED:chat_page,CATALOG_MISMATCH:source",
+        ),
         (submission("x", phone_raw="12"), "PHONE_INVALID"),
         (submission("x", phone_raw=A), "PHONE_REASON_CONFLICT"),
         (submission("x", no_phone_reason=""), "PHONE_OR_REASON_REQUIRED"),
@@ -45,7 +49,10 @@ def test_each_row_lists_all_of_its_errors_in_order(spark):
             submission("x", contact_status="đặt  hẹn"),
             "PHONE_REQUIRED_FOR_APPOINTMENT,APPOINTMENT_DATE_REQUIRED,APPOINTMENT_TIME_REQUIRED",
         ),
-        (with_phone("x", A, appt_date_raw="2026-08-31", appt_time="9h"), "APPOINTMENT_BEFORE_LEAD,APPOINTMENT_TIME_REQUIRED"),
+        (
+            with_phone("x", A, appt_date_raw="2026-08-31", appt_time="9h"),
+            "APPOINTMENT_BEFORE_LEAD,APPOINTMENT_TIME_REQUIRED",
+        ),
     ]
     given_tables = sources(spark, submissions=[row for row, _ in cases], **LISTS)
     validated = validate_submissions(
@@ -80,14 +87,13 @@ def test_versions_of_one_lead_never_duplicate_each_other(spark):
     assert rows(screened, "row_seq", "central_seq", "earlier_seq", "blocked") == [
         (1, 2, None, True),
         (2, 1, 1, False),
-        (3, None, None, False),
-        (4, None, None, False),
-        (5, None, None, False),
         (6, None, 4, True),
         (7, None, 6, True),
     ]
     assert "Partial" in next(
-        step for step in screened._jdf.queryExecution().sparkPlan().toString().splitlines()[::-1] if "WindowGroupLimit" in step
+        step
+        for step in screened._jdf.queryExecution().sparkPlan().toString().splitlines()[::-1]
+        if "WindowGroupLimit" in step
     )
 
 
@@ -126,7 +132,13 @@ def test_a_stored_sync_and_its_rerun(spark, tmp_path):
         (3, "old", 3, "Made Up", "An", 5, "kept 3"),
         (4, "new", 2, "Renamed", "An", 7, None),
     ]
-    log = rows(store.read("audit_log").filter("lead_id = 'new'"), "row_seq", "checksum_before", "checksum_after", "changed_fields")
+    log = rows(
+        store.read("audit_log").filter("lead_id = 'new'"),
+        "row_seq",
+        "checksum_before",
+        "checksum_after",
+        "changed_fields",
+    )
     assert [entry[1] for entry in log] == ["", *(entry[2] for entry in log[:-1])]
     assert [entry[3] for entry in log[1:]] == ["", "name"]
     assert rows(store.read("error_queue"), "row_seq", "error", "status", "resolved_by") == [
@@ -171,12 +183,14 @@ def test_leads_cut_into_pieces_are_decided_as_if_in_one_pass(spark, as_if_large)
         ]
         for lead_id in ("mixed", "fresh"):
             base = chance.choice([None, *map(version, range(3))])
-            feed.append(submission(lead_id, step // 4 + chance.randint(-3, 3), name=chance.choice([None, "v0", "v1", "v2"]), base_checksum=base))
+            revision, name = step // 4 + chance.randint(-3, 3), chance.choice([None, "v0", "v1", "v2"])
+            feed.append(submission(lead_id, revision, name=name, base_checksum=base))
     decisions = sync.preview_decisions(sources(spark, leads=stored, submissions=feed, **LISTS), SETTINGS)
-    assert_same_rows(
-        revisions.acknowledgements(decisions).select("row_seq", "action", "central_revision", "central_checksum"),
-        _decide_by_hand({row["lead_id"]: (0, version(0)) for row in stored}, feed),
-    )
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(
+            revisions.acknowledgements(decisions).select("row_seq", "action", "central_revision", "central_checksum"),
+            _decide_by_hand({row["lead_id"]: (0, version(0)) for row in stored}, feed),
+        )
 
 
 _VERSIONS = st.fixed_dictionaries({"revision": st.integers(0, 8), "checksum": st.sampled_from("abc")})
@@ -185,20 +199,38 @@ _VERSIONS = st.fixed_dictionaries({"revision": st.integers(0, 8), "checksum": st
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(st.none() | _VERSIONS, st.lists(st.tuples(_VERSIONS, st.sampled_from([None, *"abc"])), min_size=1, max_size=14))
 def test_a_pieces_shortcuts_lead_where_a_replay_would(start, submitted):
-    piece = [{"lead_id": "x", "piece": 1, "row_seq": at, "base_checksum": base, **row} for at, (row, base) in enumerate(submitted)]
+    piece = [
+        {"lead_id": "x", "piece": 1, "row_seq": at, "base_checksum": base, **row}
+        for at, (row, base) in enumerate(submitted)
+    ]
     central = start
     for row in piece:
         if revision_steps.action_for(central, row["base_checksum"], row["revision"]) in revision_steps.APPLIED:
             central = row
     shortcuts = revision_steps.find_shortcuts(pa.Table.from_pylist(piece)).to_pylist()
-    taken = [s for s in shortcuts if revision_steps.action_for(start, s["base_checksum"], s["revision"]) in revision_steps.APPLIED]
+    taken = [
+        s
+        for s in shortcuts
+        if revision_steps.action_for(start, s["base_checksum"], s["revision"]) in revision_steps.APPLIED
+    ]
     assert (taken[0]["exit_seq"] if taken else None) == central.get("row_seq")
     if taken and start:
         assert taken[0]["floor"] is None or taken[0]["floor"] <= start["revision"]
 
 
 def test_status_replay_orders_events_and_refuses_the_impossible(spark):
-    story = ["create", "close", "submit_error", "submit_ok", "ingest_conflict", "use_seller", "ingest_ok", "close", "edit", "shout"]
+    story = [
+        "create",
+        "close",
+        "submit_error",
+        "submit_ok",
+        "ingest_conflict",
+        "use_seller",
+        "ingest_ok",
+        "close",
+        "edit",
+        "shout",
+    ]
     events = [event(100 - minute, "x", kind, minute) for minute, kind in enumerate(story)]
     events += [events[3], event(2, "tied", "submit_ok"), event(1, "tied", "create"), event(3, "never made", "reopen")]
     assert rows(replay_lead_status(table(spark, "lead_events", events[::-1])).drop("last_event_at")) == [
@@ -210,7 +242,9 @@ def test_status_replay_orders_events_and_refuses_the_impossible(spark):
 
 def test_status_replay_in_pieces(spark, as_if_large):
     chance = random.Random(2)
-    events = [event(n, chance.choice(["hot", "warm", f"cold{n // 4}"]), chance.choice(list(TRANSITIONS))) for n in range(900)]
+    events = [
+        event(n, chance.choice(["hot", "warm", f"cold{n // 4}"]), chance.choice(list(TRANSITIONS))) for n in range(900)
+    ]
     expected = {}
     for row in events:
         status, revision, seen, refused = expected.get(row["lead_id"], (None, 0, 0, 0))
@@ -226,14 +260,21 @@ def test_status_replay_in_pieces(spark, as_if_large):
 def test_drafts_and_resolved_conflicts_reach_the_central_table(spark, tmp_path):
     tables = sources(
         spark,
-        leads=[lead("2026-09-01", B, name="Edited", lead_id=lead_id, revision=5) for lead_id in ("mine", "theirs", "open")],
+        leads=[
+            lead("2026-09-01", B, name="Edited", lead_id=lead_id, revision=5) for lead_id in ("mine", "theirs", "open")
+        ],
         submissions=[
             with_phone("good", "+84900000001", status="DRAFT", revision=None, synced_revision=2),
             with_phone("twin", B, status="ERROR"),
             *(submission(lead_id, 2, status="CONFLICT") for lead_id in ("mine", "theirs", "orphan")),
             submission("open", 2, status="CONFLICT", updated_at=datetime(2026, 9, 2)),
         ],
-        lead_events=[event(1, "mine", "keep_central"), event(2, "mine", "use_seller"), event(3, "theirs", "keep_central"), event(4, "open", "use_seller")],
+        lead_events=[
+            event(1, "mine", "keep_central"),
+            event(2, "mine", "use_seller"),
+            event(3, "theirs", "keep_central"),
+            event(4, "open", "use_seller"),
+        ],
         **LISTS,
     )
     store = sync.open_lead_store(tables, str(tmp_path))
@@ -256,25 +297,39 @@ def test_drafts_and_resolved_conflicts_reach_the_central_table(spark, tmp_path):
         ("mine", "UPDATE"),
         ("theirs", "RESOLVE_KEEP_CENTRAL"),
     ]
+    imported = tracking.current_rows(store.read("submissions")).filter("status = 'IMPORTED'")
+    assert rows(imported, "lead_id", "synced_revision") == [("good", 3), ("mine", 6), ("theirs", 5)]
+    assert rows(tracking.detect_central_edits(store.read("leads"), imported), "edited") == [(False,)] * 3
 
 
 def test_only_imported_leads_close_and_only_closed_ones_reopen(spark, tmp_path):
     ticked = [submission(status, status=status, close_action=True) for status in ("IMPORTED", "DRAFT")]
-    tables, store = sources(spark, submissions=[*ticked, submission("other", status="IMPORTED")]), Store(spark, str(tmp_path))
+    tables, store = sources(
+        spark, submissions=[*ticked, submission("other", status="IMPORTED")]
+    ), Store(spark, str(tmp_path))
     closed = desk.close_leads(store, tables, SETTINGS)
-    assert rows(closed, "lead_id", "status", "error") == [("DRAFT", "DRAFT", "CLOSE_BEFORE_IMPORT"), ("IMPORTED", "CLOSED", "")]
-    assert rows(desk.reopen_leads(store, tables, closed.select("lead_id"), SETTINGS), "lead_id", "status") == [("IMPORTED",) * 2]
+    assert rows(closed, "lead_id", "status", "error") == [
+        ("DRAFT", "DRAFT", "CLOSE_BEFORE_IMPORT"), ("IMPORTED", "CLOSED", "")
+    ]
+    assert rows(
+        desk.reopen_leads(store, tables, closed.select("lead_id"), SETTINGS), "lead_id", "status"
+    ) == [("IMPORTED",) * 2]
 
 
 def test_the_roster_and_the_catalog_keep_what_was_there(spark, tmp_path):
     tables, store = sources(spark, leads=[{"seller": " An,Đào  Lê, ,an"}], **LISTS), Store(spark, str(tmp_path))
     added = desk.extend_roster(store, tables, SETTINGS)
-    assert rows(added, "name", "seller_id") == [("CSKH", "cskh"), ("Lễ Tân", "le_tan"), ("an", "an"), ("Đào  Lê", "dao_le")]
+    assert rows(added, "name", "seller_id") == [
+        ("CSKH", "cskh"), ("Lễ Tân", "le_tan"), ("an", "an"), ("Đào  Lê", "dao_le")
+    ]
     assert rows(desk.extend_roster(store, tables, SETTINGS)) == []
     assert store.read("sellers").count() == len(LISTS["sellers"]) + 4
+    assert rows(registry(store.read("sellers")).filter("active"), "seller_id") == [("an",), ("binh",)]
 
     rebuilt = desk.rebuild_catalog(store, tables, SETTINGS)
-    assert rows(rebuilt.filter("field IN ('message_type', 'seller') AND position < 3"), "field", "position", "value") == [
+    assert rows(
+        rebuilt.filter("field IN ('message_type', 'seller') AND position < 3"), "field", "position", "value"
+    ) == [
         ("message_type", 1, "Inbox"),
         ("seller", 1, "An"),
         ("seller", 2, "CSKH"),

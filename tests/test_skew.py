@@ -31,7 +31,9 @@ def test_hot_keys_are_found_with_null_among_them(lopsided, as_if_large):
 def test_the_size_check_measures_checkpoints_and_distrusts_unknown_sizes(spark, lopsided):
     stored = checkpoint(lopsided)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
-        assert fits_one_task(stored) and not fits_one_task(spark.createDataFrame(spark.sparkContext.emptyRDD(), "n int"))
+        assert fits_one_task(stored) and not fits_one_task(
+            spark.createDataFrame(spark.sparkContext.emptyRDD(), "n int")
+        )
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         assert not fits_one_task(stored)
 
@@ -76,8 +78,12 @@ def test_rows_are_numbered_across_partitions(spark, lopsided):
 
 def test_contraction_finds_long_chains_and_stars(spark, as_if_large):
     chain = random.Random(1).sample(range(1000), 40)
-    edges = [*zip(map(str, chain), map(str, chain[1:])), *(("hub", f"spoke{n}") for n in range(30)), ("x", "y"), ("y", "x")]
-    labels = connected_components(frame(spark, one=[a for a, _ in edges], other=[b for _, b in edges]), max_local_edges=20)
+    edges = [
+        *zip(map(str, chain), map(str, chain[1:])), *(("hub", f"spoke{n}") for n in range(30)), ("x", "y"), ("y", "x")
+    ]
+    labels = connected_components(
+        frame(spark, one=[a for a, _ in edges], other=[b for _, b in edges]), max_local_edges=20
+    )
     groups = defaultdict(list)
     for node, component in labels.collect():
         groups[component].append(node)
@@ -98,10 +104,22 @@ def _clusters(lines: list[tuple]) -> list[tuple]:
 
 
 def test_blank_codes_link_nobody_and_a_code_is_never_a_phone(spark):
-    lines = [("1", "2", 5), ("2", " ", 1), ("3", " 2", 7), ("3", "c", 0), ("4", "C", -1), ("5", None, 1), (None, "c", 9), ("6", "", 2)]
+    lines = [
+        ("1", "2", 5),
+        ("2", " ", 1),
+        ("3", " 2", 7),
+        ("3", "c", 0),
+        ("4", "C", -1),
+        ("5", None, 1),
+        (None, "c", 9),
+        ("6", "", 2),
+    ]
     table = frame(spark, **dict(zip(("phone", "customer_code", "revenue"), map(list, zip(*lines)))))
     assert_same_rows(link_customer_identities(table), _clusters(lines))
-    assert_same_rows(link_customer_identities(project(table, "phone", "revenue", customer_code="''")), _clusters([(p, None, r) for p, _, r in lines]))
+    assert_same_rows(
+        link_customer_identities(project(table, "phone", "revenue", customer_code="''")),
+        _clusters([(p, None, r) for p, _, r in lines]),
+    )
 
 
 def test_identity_clusters_on_the_sample_tables(spark, data_dir):

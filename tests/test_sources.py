@@ -19,7 +19,19 @@ from funnelmart.sources.tables import Sources, enforce_contract, read_table
 from tests.comparing import rows
 from tests.samples import A, arrow_table, csv_bytes, frame, text_rows, workbook
 
-AWKWARD = [" padded\t", "0900", "+84", 'say "hi", twice', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "#hash", "Lễ 🌸", "null"]
+AWKWARD = [
+    " padded\t",
+    "0900",
+    "+84",
+    'say "hi", twice',
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "cr\r\nlf",
+    "#hash",
+    "Lễ 🌸",
+    "null",
+]
 
 
 def test_one_error_names_every_missing_column(spark):
@@ -29,7 +41,9 @@ def test_one_error_names_every_missing_column(spark):
 
 
 def test_optional_columns_are_added_extras_pass_and_numbers_become_whole_text(spark):
-    costs = enforce_contract(frame(spark, month=[date(2026, 1, 5)], channel=["x"], cost=[9e7], extra=[1]), schemas.AD_COSTS)
+    costs = enforce_contract(
+        frame(spark, month=[date(2026, 1, 5)], channel=["x"], cost=[9e7], extra=[1]), schemas.AD_COSTS
+    )
     assert rows(costs, "month", "ad_id", "cost", "extra") == [("2026-01-05", None, "90000000", 1)]
 
 
@@ -38,7 +52,9 @@ def test_only_optional_sources_may_be_absent(spark, tmp_path):
     costs = clean_ad_costs(sources[schemas.AD_COSTS])
     assert (costs.columns, rows(costs)) == (list(schemas.AD_COSTS.columns), [])
     assert rows(clean_contacts(sources[schemas.CONTACTS])) == []
-    assert rows(clean_contacts(sources.replacing(contacts=frame(spark, row_seq=[1], name=["No phone"]))[schemas.CONTACTS])) == []
+    assert rows(
+        clean_contacts(sources.replacing(contacts=frame(spark, row_seq=[1], name=["No phone"]))[schemas.CONTACTS])
+    ) == []
     with pytest.raises(FileNotFoundError, match="leads"):
         sources[schemas.LEADS]
 
@@ -59,9 +75,13 @@ def test_csv_files_are_matched_by_header_and_numbered_by_name(spark, tmp_path):
     folder = tmp_path / "appointments.csv"
     folder.mkdir()
     (folder / "a.csv").write_bytes(csv_bytes([["phone_raw", "appt_date_raw"], ["01", "first"]], "\r\n"))
-    (folder / "b.csv").write_bytes(csv_bytes([["appt_date_raw", "room", "phone_raw"], ["second", "7", "02"], ["third", "", "03"]]))
+    (folder / "b.csv").write_bytes(
+        csv_bytes([["appt_date_raw", "room", "phone_raw"], ["second", "7", "02"], ["third", "", "03"]])
+    )
     (folder / "c.csv").write_bytes(b"")
-    assert rows(read_table(spark, str(folder), schemas.APPOINTMENTS), "row_seq", "phone_raw", "appt_date_raw", "room") == [
+    assert rows(
+        read_table(spark, str(folder), schemas.APPOINTMENTS), "row_seq", "phone_raw", "appt_date_raw", "room"
+    ) == [
         (1, "01", "first", None),
         (2, "02", "second", "7"),
         (3, "03", "third", None),
@@ -72,10 +92,13 @@ def test_csv_files_are_matched_by_header_and_numbered_by_name(spark, tmp_path):
 
 
 def test_a_workbook_can_be_a_source_and_its_date_cells_are_dates(spark, tmp_path):
-    styles = """<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/><numFmt numFmtId="165" formatCode='0 "days"'/>
-        </numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
+    styles = """<numFmts>
+        <numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/><numFmt numFmtId="165" formatCode='0 "days"'/>
+    </numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
     typed = "".join(f'<row><c><v>370000042</v></c><c s="{style}"><v>46056.5</v></c></row>' for style in (1, 2, 3))
-    (tmp_path / "appointments.xlsx").write_bytes(workbook(text_rows([["SỐ ĐT", "NGÀY HẸN"], [A, ""]]) + typed, styles=styles))
+    (tmp_path / "appointments.xlsx").write_bytes(
+        workbook(text_rows([["SỐ ĐT", "NGÀY HẸN"], [A, ""]]) + typed, styles=styles)
+    )
     assert rows(Sources(spark, str(tmp_path))[schemas.APPOINTMENTS], "row_seq", "phone_raw", "appt_date_raw") == [
         (1, A, None),
         (2, "370000042", "2026-02-03 12:00:00"),
@@ -85,10 +108,14 @@ def test_a_workbook_can_be_a_source_and_its_date_cells_are_dates(spark, tmp_path
 
 
 def test_exports_cannot_be_misread(spark):
-    typed = frame(spark, day=[date(2026, 2, 3)], at=[datetime(2026, 2, 3, 9, 5, 59)], flag=[True], money=[2**40], none=[None])
+    typed = frame(
+        spark, day=[date(2026, 2, 3)], at=[datetime(2026, 2, 3, 9, 5, 59)], flag=[True], money=[2**40], none=[None]
+    )
     assert rows(format_for_export(typed)) == [("2026-02-03", "2026-02-03 09:05", "TRUE", "1099511627776", None)]
     doubles = frame(spark, x=[float("nan"), float("inf"), float("-inf"), 13.9, 12345678.25, 1e10, 1e-5])
-    assert [row.x for row in format_for_export(doubles).collect()] == [None, None, None, "13.9", "12345678.25", "10000000000", "0.00001"]
+    assert [row.x for row in format_for_export(doubles).collect()] == [
+        None, None, None, "13.9", "12345678.25", "10000000000", "0.00001"
+    ]
 
 
 def test_text_survives_a_csv_table(spark, tmp_path):
@@ -122,6 +149,17 @@ def test_upserts_replace_delete_and_are_merged_in_time(spark, tmp_path, monkeypa
     assert len(store.paths("t")) == 2
 
 
+def test_compaction_keeps_the_rows_and_names_what_can_go(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for start in range(4):
+        store.commit(Append("log", spark.range(start, start + 1)), state={"step": start})
+    first, *small = store.paths("log")
+    store.compact()
+    reader = Store(spark, str(tmp_path))
+    assert (rows(reader.read("log")), reader.state) == ([(0,), (1,), (2,), (3,)], {"step": 3})
+    assert reader.paths("log")[:-1] == [first] and reader.unused_paths() == small
+
+
 def test_a_store_starts_from_parquet_without_copying_it(spark, tmp_path):
     pq.write_table(arrow_table("contacts", [{"phone_raw": A}]), tmp_path / "contacts.parquet")
     start = Sources(spark, str(tmp_path)).starting_table(schemas.CONTACTS, file_id="bigint")

@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever the batches, after restarts, and when Spark delivers a batch twice."""
 
+import os
 from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
@@ -11,9 +12,22 @@ from funnelmart.operators.revisions import lead_outcomes
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.store import Store
 from funnelmart.streaming import loads, summaries
-from funnelmart.streaming.feeds import read_feed
+from funnelmart.streaming.feeds import read_feed, watch_drop_folder
 from tests.comparing import rows
-from tests.samples import LISTS, TABLES, A, B, arrow_table, csv_bytes, dropped, lead, line, sources, submission, till_export
+from tests.samples import (
+    LISTS,
+    TABLES,
+    A,
+    B,
+    arrow_table,
+    csv_bytes,
+    dropped,
+    lead,
+    line,
+    sources,
+    submission,
+    till_export,
+)
 
 
 class Feed:
@@ -61,8 +75,14 @@ def test_an_invoice_split_over_batches_counts_once(spark, tmp_path):
 def test_a_late_chat_moves_its_phone_to_the_earlier_day(spark, tmp_path):
     feed = Feed(spark, tmp_path, "leads", lambda rows, output: summaries.stream_daily_leads(rows, output, SETTINGS))
     feed.deliver(lead("09/03/2026", A), lead("02/03/2026", B), lead("02/03/2026", None), {})
-    feed.deliver(lead("01/03/2026", A, "Tiktok", row_seq=7), lead("05/03/2026", B, row_seq=8), lead("02/03/2026", None, row_seq=9))
-    assert rows(feed.redeliver().read("daily_leads")) == [(date(2026, 3, 1), "Tiktok", 1, 1), (date(2026, 3, 2), "Facebook", 3, 1)]
+    feed.deliver(
+        lead("01/03/2026", A, "Tiktok", row_seq=7),
+        lead("05/03/2026", B, row_seq=8),
+        lead("02/03/2026", None, row_seq=9),
+    )
+    assert rows(feed.redeliver().read("daily_leads")) == [
+        (date(2026, 3, 1), "Tiktok", 1, 1), (date(2026, 3, 2), "Facebook", 3, 1)
+    ]
 
 
 def test_a_late_event_changes_what_later_ones_meant(spark, tmp_path):
@@ -71,7 +91,9 @@ def test_a_late_event_changes_what_later_ones_meant(spark, tmp_path):
         for n, lead_id, kind in [(1, "x", "create"), (9, "x", "submit_ok"), (5, "y", "create")]
     )
     feed = Feed(spark, tmp_path, "lead_events", summaries.stream_lead_status)
-    assert rows(feed.deliver(submit, other).read("lead_status"), "lead_id", "status", "refused") == [("x", None, 1), ("y", "DRAFT", 0)]
+    assert rows(
+        feed.deliver(submit, other).read("lead_status"), "lead_id", "status", "refused"
+    ) == [("x", None, 1), ("y", "DRAFT", 0)]
     feed.deliver(create, submit)
     assert rows(feed.redeliver().read("lead_status")) == [
         ("x", "READY", 1, 2, 0, datetime(2026, 9, 1)),
@@ -81,19 +103,43 @@ def test_a_late_event_changes_what_later_ones_meant(spark, tmp_path):
 
 def test_invoice_files_are_remembered_across_batches(spark, tmp_path):
     tables = sources(spark)
-    feed = Feed(spark, tmp_path, "export_files", lambda files, output: loads.stream_invoice_exports(files, tables, output, SETTINGS))
+    feed = Feed(
+        spark,
+        tmp_path,
+        "export_files",
+        lambda files, output: loads.stream_invoice_exports(files, tables, output, SETTINGS),
+    )
     recent, ancient = line("I1", "30/05/2026", A, 5), line("I0", "01/01/2019", A, 7)
     feed.deliver(*dropped("invoices", ("a.csv", till_export(recent))))
-    feed.deliver(*dropped("invoices", ("a.csv", till_export(recent)), ("b.csv", till_export(ancient, recent)), first_id=2))
+    feed.deliver(
+        *dropped("invoices", ("a.csv", till_export(recent)), ("b.csv", till_export(ancient, recent)), first_id=2)
+    )
     store = feed.redeliver()
     assert rows(store.read("invoice_lines"), "row_seq", "invoice_id", "file_id") == [(1, "I1", 1), (2, "I0", 3)]
     assert rows(store.read("file_log"), "file_id", "verdict") == [(1, "accepted"), (2, "duplicate"), (3, "accepted")]
     assert rows(store.read("monthly_ledger"), "month", "revenue") == [("2019-01", 7), ("2026-05", 5)]
 
 
+def test_a_real_drop_folder_is_watched_for_files_of_any_age(spark, tmp_path):
+    drop, output, tables = tmp_path / "drop", str(tmp_path / "store"), sources(spark)
+    drop.mkdir()
+    for name, year in (("quầy 2.csv", 2026), ("restored.csv", 2020)):
+        (drop / name).write_bytes(till_export(line(name, f"30/05/{year}", A, 5)))
+        os.utime(drop / name, (datetime(year, 6, 1, 12).timestamp(),) * 2)
+        loads.stream_invoice_exports(watch_drop_folder(spark, str(drop)), tables, output, SETTINGS).awaitTermination()
+    store = Store(spark, output)
+    assert rows(store.read("file_log"), "file_id", "file_name") == [(1, "quầy 2.csv"), (2, "restored.csv")]
+    assert rows(store.read("invoice_lines"), "row_seq", "loaded_on") == [(1, date(2026, 6, 1)), (2, date(2020, 6, 1))]
+
+
 def test_a_phone_is_added_by_its_first_file_only(spark, tmp_path):
     tables = sources(spark)
-    feed = Feed(spark, tmp_path, "export_files", lambda files, output: loads.stream_contact_exports(files, tables, output, SETTINGS))
+    feed = Feed(
+        spark,
+        tmp_path,
+        "export_files",
+        lambda files, output: loads.stream_contact_exports(files, tables, output, SETTINGS),
+    )
     feed.deliver(*dropped("contacts", ("a.csv", csv_bytes([["Phone"], [A]]))))
     feed.deliver(*dropped("contacts", ("b.xlsx", b""), ("c.csv", csv_bytes([["Phone"], [A], [B]])), first_id=2))
     store = feed.redeliver()
@@ -103,7 +149,9 @@ def test_a_phone_is_added_by_its_first_file_only(spark, tmp_path):
 
 def test_revisions_duplicates_and_errors_carry_over_between_batches(spark, tmp_path):
     tables = sources(spark, **LISTS)
-    feed = Feed(spark, tmp_path, "submissions", lambda rows, output: loads.stream_lead_revisions(rows, tables, output, SETTINGS))
+    feed = Feed(
+        spark, tmp_path, "submissions", lambda rows, output: loads.stream_lead_revisions(rows, tables, output, SETTINGS)
+    )
     phoned = {"phone_raw": A, "no_phone_reason": None}
     feed.deliver(submission("x", 1, **phoned), submission("x", 2), submission("y", name=None))
     feed.deliver(submission("x", 2, row_seq=4), submission("y", row_seq=5), submission("z", row_seq=6, **phoned))
@@ -114,5 +162,7 @@ def test_revisions_duplicates_and_errors_carry_over_between_batches(spark, tmp_p
         ("z", None, "REJECT", 0, 0, 0, 1),
     ]
     assert rows(store.read("leads"), "row_seq", "lead_id") == [(1, "x"), (2, "y")]
-    assert rows(store.read("error_queue"), "row_seq", "status", "resolved_by") == [(3, "RESOLVED", 5), (6, "OPEN", None)]
+    assert rows(
+        store.read("error_queue"), "row_seq", "status", "resolved_by"
+    ) == [(3, "RESOLVED", 5), (6, "OPEN", None)]
     assert rows(store.read("audit_log"), "row_seq") == [(1,), (2,), (4,), (5,)]
