@@ -24,7 +24,7 @@ def first_match(upper_text: str, rules: Sequence[KeywordRule], default: str) ->
 
 def origin_text(chat_page: str, source: str) -> str:
     """A lead's inbox and source as one upper-cased text, joined so that no keyword can span the two."""
-    return rf"upper(concat_ws('\n', {chat_page}, {source}))"
+    return f"upper(concat_ws('|', {chat_page}, {source}))"
 
 
 def channel(upper_origin: str, rules: Rules) -> str:

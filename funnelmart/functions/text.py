@@ -6,22 +6,18 @@ from functools import cache
 
 from funnelmart.functions.literals import literal
 
-# Horizontal and vertical white space, as a regular expression and as the characters that it matches.
 SPACE = r"[\h\v]"
-_SPACE_CHARACTERS = (
-    r" \t\n\r\u000B\u000C\u0085  ᠎           "
-    r"    　"
-)
+_NOT_SPACE = r"[^\h\v]"
 
 
 def trimmed(text: str) -> str:
     """The text without white space at either end."""
-    return f"btrim({text}, '{_SPACE_CHARACTERS}')"
+    return f"regexp_extract({text}, r'(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?', 0)"
 
 
 def is_filled(text: str) -> str:
     """Whether the text holds anything but white space. Null gives false."""
-    return rf"coalesce({text} RLIKE r'[^\h\v]', false)"
+    return f"coalesce({text} RLIKE r'{_NOT_SPACE}', false)"
 
 
 def is_blank(text: str) -> str:
@@ -32,7 +28,7 @@ def is_blank(text: str) -> str:
 def single_spaced(text: str) -> str:
     """The text trimmed, with each inner run of white space as one space."""
     # A lone plain space does not match, so ordinary text needs no replacing.
-    return rf"trim(regexp_replace({text}, r'{SPACE}(?:{SPACE}+|(?<! ))', ' '))"
+    return f"trim(regexp_replace({text}, r'{SPACE}(?:{SPACE}+|(?<! ))', ' '))"
 
 
 def label_key(text: str) -> str:

@@ -34,7 +34,7 @@ def channel_efficiency(people: DataFrame, costs: DataFrame) -> DataFrame:
     spend = aggregate(costs, ["month", f"{label_key('channel')} AS channel_key"], spent="sum(cost)")
     return project(
         cohorts.filter("month IS NOT NULL").join(spend, ["month", "channel_key"], "left"),
-        *("month", "channel", *STAGE_COUNTS, "revenue"),
+        "month", "channel", *STAGE_COUNTS, "revenue",
         cost="coalesce(spent, 0L)",
         **_returns("revenue"),
         close_pct=percent("buyers", "leads", 2),
@@ -118,7 +118,7 @@ def spend_scenarios(paid_leads: DataFrame, settings: Settings) -> DataFrame:
     )
     return project(
         paid_leads.selectExpr("*", f"explode({multipliers}) AS (scenario, multiplier)"),
-        *("scenario", "month", "channel", "leads", "revenue"),
+        "scenario", "month", "channel", "leads", "revenue",
         ad_id="upper(concat_ws('-', 'SIM', scenario, left(channel, 3), replace(month, '-')))",
         cost=f"bigint(bround(leads * {prices}[channel] * multiplier, -3))",
         roas=ratio("revenue", "cost", 2),

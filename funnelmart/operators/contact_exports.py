@@ -27,7 +27,7 @@ def contact_records(files: DataFrame, settings: Settings) -> DataFrame:
     cell = {column: f"cells[{at}]" for at, column in enumerate(headers)}
     return project(
         records,
-        *("file_id", "record_no", "file_name", "dropped_at"),
+        "file_id", "record_no", "file_name", "dropped_at",
         readable="cells IS NOT NULL",
         has_phones=f"{cell['phone_raw']} IS NOT NULL",
         phone=f"IF(record_no > 0, {phone_key(cell['phone_raw'])}, NULL)",
@@ -46,7 +46,7 @@ def triage_contact_files(records: DataFrame) -> DataFrame:
     )
     return project(
         files,
-        *("file_id", "file_name", "dropped_at"),
+        "file_id", "file_name", "dropped_at",
         verdict=f"""CASE
             WHEN {IS_TEMPORARY} THEN 'skipped'
             WHEN NOT readable THEN 'unreadable'

@@ -22,7 +22,7 @@ def customer_dim(people: DataFrame, settings: Settings) -> DataFrame:
     """One row per paying phone, with its value, repeat behaviour, first item, origin and value tier."""
     customers = project(
         people.filter(f"is_linked AND {IS_CUSTOMER}"),
-        *("phone", "total_revenue", "invoices", "first_purchase", "last_purchase"),
+        "phone", "total_revenue", "invoices", "first_purchase", "last_purchase",
         tenure_days="datediff(last_purchase, first_purchase)",
         is_repeat=IS_REPEAT,
         bought_before_window=f"NOT {in_window('first_purchase', settings)}",

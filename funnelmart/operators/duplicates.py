@@ -62,7 +62,7 @@ def find_duplicates(validated: DataFrame, central: DataFrame, submitted_before:
     rivals = derive(rivals, earlier_seq="IF(earlier_seq < row_seq, earlier_seq, NULL)")
     return project(
         rivals.filter("central_seq IS NOT NULL OR earlier_seq IS NOT NULL"),
-        *("row_seq", "lead_id", "phone", "lead_date", "central_seq", "earlier_seq"),
+        "row_seq", "lead_id", "phone", "lead_date", "central_seq", "earlier_seq",
         blocked=is_blank("duplicate_reason"),
     )
 

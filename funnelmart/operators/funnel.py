@@ -59,7 +59,7 @@ def funnel_conversion(people: DataFrame) -> DataFrame:
     )
     return project(
         stages,
-        *("stage", "stage_order", "customers"),
+        "stage", "stage_order", "customers",
         pct_of_previous=percent("customers", "previous"),
         pct_of_inbox=percent("customers", "leads"),
     )

@@ -77,7 +77,7 @@ def triage_invoice_files(records: DataFrame, file_log: DataFrame | None = None)
     )
     return project(
         judged,
-        *("file_id", "file_name", "dropped_at", "content_md5", "verdict"),
+        "file_id", "file_name", "dropped_at", "content_md5", "verdict",
         missing="IF(verdict = 'missing_columns', missing, NULL)",
         **{name: f"IF(verdict = 'accepted', {name}, NULL)" for name in ("rows_read", "first_day", "last_day")},
     )

@@ -164,7 +164,7 @@ def build_master(people: DataFrame, lines: DataFrame, settings: Settings) -> Dat
     """
     sold = project(
         lines.filter(in_window("invoice_date", settings)),
-        *("row_seq AS line_seq", "phone", "invoice_date", "invoice_id", "revenue", "is_first_phoneless", *LINE_DETAILS),
+        "row_seq AS line_seq", "phone", "invoice_date", "invoice_id", "revenue", "is_first_phoneless", *LINE_DETAILS,
     )
     once = ("lead_weight", *FUNNEL_FLAGS)
     person = ("lead_seq", "lead_date", "segment", "channel", "prior_buyer", "f_walkin_order", *once, *LEAD_DETAILS)
@@ -174,7 +174,7 @@ def build_master(people: DataFrame, lines: DataFrame, settings: Settings) -> Dat
     counted = "lead_weight = 1 AND line_seq <=> first_seq"
     master = project(
         join_lookup(sold, known, "phone", "full", spread_by="line_seq"),
-        *("phone", "line_seq", "lead_seq", "lead_date", "appt_date", "invoice_date", "invoice_id"),
+        "phone", "line_seq", "lead_seq", "lead_date", "appt_date", "invoice_date", "invoice_id",
         segment="coalesce(segment, 'walk_in')",
         channel="coalesce(channel, 'walk_in')",
         revenue="revenue",

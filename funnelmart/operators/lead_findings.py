@@ -28,7 +28,7 @@ def booked_without_phone(raw_leads: DataFrame, settings: Settings) -> DataFrame:
     """Booked leads with no phone typed. Their visit could never be linked, so the funnel would lose them."""
     marked = project(
         raw_leads.filter(is_blank("phone_raw")),
-        *("row_seq", "name", "seller"),
+        "row_seq", "name", "seller",
         by_date=is_filled("appt_date_raw"),
         by_status=contains_any("upper(process_status)", settings.booked_statuses),
     )

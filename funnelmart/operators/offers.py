@@ -15,14 +15,14 @@ def entry_offer_funnel(history: DataFrame) -> DataFrame:
     """One row per entry-offer buyer, from an ``offer_history`` or the people built on one."""
     return project(
         history.filter("offer_date IS NOT NULL"),
-        *("phone", "offer_date", "offer_item", "offer_revenue", "cross_sell", "cross_sell_revenue"),
+        "phone", "offer_date", "offer_item", "offer_revenue", "cross_sell", "cross_sell_revenue",
         *(f"upsell_{days}d" for days in UPSELL_HORIZONS),
-        *("upsell_revenue", "days_to_upsell", "first_upsell_item"),
+        "upsell_revenue", "days_to_upsell", "first_upsell_item",
     )
 
 
 def offer_performance(funnel: DataFrame, settings: Settings) -> DataFrame:
-    """Cross-sells and upsells per offer, marking offers with too few buyers to judge."""
+    """Cross-sells and upsells per offer, marking offers with too few buyers to go by."""
     return aggregate(
         funnel,
         ["offer_item"],
@@ -68,7 +68,7 @@ def upsell_curve(funnel: DataFrame, lines: DataFrame, days: int = FOLLOW_UP_DAYS
     staying = f"collect_list(1 - coalesce({ratio('upsells', 'at_risk')}, 0)) OVER (ORDER BY day_no)"
     return project(
         derive(at_risk, staying=staying),
-        *("day_no", "at_risk", "upsells"),
+        "day_no", "at_risk", "upsells",
         upsell_share="1 - aggregate(staying, 1D, (share, factor) -> share * factor)",
     )
 

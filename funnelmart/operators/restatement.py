@@ -34,7 +34,7 @@ def restate_by_rule_version(master: DataFrame, aliases: DataFrame, versions: Seq
     texts = aggregate(
         master,
         [
-            *("chat_page", "source", "upper(item_name) AS item", "upper(coalesce(item_name, interest)) AS product"),
+            "chat_page", "source", "upper(item_name) AS item", "upper(coalesce(item_name, interest)) AS product",
             "IF(lead_date IS NULL, channel, NULL) AS leadless_channel",
             f"{in_force('lead_date')} AS chat_version",
             f"{in_force('coalesce(invoice_date, lead_date)')} AS sale_version",

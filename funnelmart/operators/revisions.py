@@ -13,7 +13,7 @@ from funnelmart.functions import images
 from funnelmart.functions.literals import quoted
 from funnelmart.functions.text import is_filled
 from funnelmart.operators import revision_steps
-from funnelmart.operators.frames import aggregate, derive, project, union_all
+from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
 from funnelmart.operators.ordering import number_rows
 from funnelmart.operators.sellers import registry
 from funnelmart.operators.skew import hot_keys, join_lookup, narrowed_to, split_sequences
@@ -41,7 +41,7 @@ def prepare_submissions(
     ready = join_lookup(submissions.filter("status = 'READY'").drop("seller"), active, "seller_id", "inner")
     prepared = project(
         derive(validate_submissions(ready, catalog, aliases, settings), phone_raw="coalesce(phone, phone_raw)"),
-        *("row_seq", "lead_id", "seller_id", "revision", "errors", "phone", "lead_date", "duplicate_reason"),
+        "row_seq", "lead_id", "seller_id", "revision", "errors", "phone", "lead_date", "duplicate_reason",
         batch_id="coalesce(batch_id, '')",
         submitted_at="coalesce(submitted_at, updated_at)",
         base_checksum=f"IF({is_filled('base_checksum')}, base_checksum, NULL)",
@@ -70,21 +70,20 @@ def decide_revisions(screened: DataFrame, leads: DataFrame) -> DataFrame:
     """
     rows = project(
         screened,
-        *("lead_id", "row_seq", "seller_id", "batch_id", "submitted_at", "duplicate_reason", "base_checksum", "errors"),
+        "lead_id", "row_seq", "seller_id", "batch_id", "submitted_at", "duplicate_reason", "base_checksum", "errors",
         version=_VERSION,
     )
-    stored = project(
-        derive(central_rows(leads, screened), image=images.image()), "lead_id", piece="0", version=_VERSION
-    )
+    central = derive(central_rows(leads, screened), image=images.image())
+    stored = project(central, "lead_id", piece="0", version=_VERSION)
     hot = hot_keys(screened, "lead_id")
     rows = split_sequences(rows, "lead_id", ["row_seq"], hot)
     if hot:
         stored = checkpoint(stored)
         stored = union_all(stored, _piece_starts(rows.filter("piece > 0"), stored))
 
-    ordered = union_all(rows, stored).repartition("lead_id", "piece").sortWithinPartitions(
-        "lead_id", "piece", "row_seq"
-    )
+    # Starting versions have no row_seq, so they sort to the front of their piece.
+    together = union_all(rows, stored).repartition("lead_id", "piece")
+    ordered = together.sortWithinPartitions("lead_id", "piece", "row_seq")
     schema = derive(ordered, action="''", before="version").schema.toNullable()
     decided = ordered.mapInArrow(revision_steps.decide, schema).filter("row_seq IS NOT NULL")
     return derive(
@@ -117,6 +116,7 @@ def _piece_starts(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     )
     shortcuts = checkpoint(union_all(summaries, openings))
 
+    # The versions that a piece can start from are the stored one and the exits of earlier pieces.
     arrivals = aggregate(
         shortcuts,
         ["exit_checksum || lead_id AS base"],
@@ -134,16 +134,15 @@ def _piece_starts(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     versions = union_all(
         project(pieces, "version", of_lead="lead_id", seq="row_seq"), project(stored, "version", of_lead="lead_id")
     )
-    return project(
-        starts.join(versions, F.expr("lead_id = of_lead AND held_seq <=> seq")), "lead_id", "piece", "version"
-    )
+    held = starts.join(versions, F.expr("lead_id = of_lead AND held_seq <=> seq"))
+    return project(held, "lead_id", "piece", "version")
 
 
 def acknowledgements(decisions: DataFrame) -> DataFrame:
     """What each seller is told: the decision, the row's new status, and the central version to build on."""
     return project(
         decisions,
-        *("row_seq", "lead_id", "seller_id", "action", "errors"),
+        "row_seq", "lead_id", "seller_id", "action", "errors",
         status=_TRACKING_STATUS,
         central_revision="after.revision",
         central_checksum="after.checksum",
@@ -183,8 +182,8 @@ def central_changes(decisions: DataFrame, leads: DataFrame, last_row_seq: int) -
     placed = project(
         final.join(appended, "lead_id", "left"), "lead_id", "latest.*", row_seq="coalesce(old_place, new_place)"
     )
-    rows = project(derive(placed, fields=f"explode(array({images.record_from_image('image')}))"), "*", "fields.*")
-    rows = rows.drop("image", "fields")
+    rows = derive_once(placed, "fields", images.record_from_image("image"))
+    rows = project(rows, "*", "fields.*").drop("image", "fields")
     if untouched := [quoted(name) for name in leads.columns if name not in rows.columns]:
         rows = rows.join(project(leads, "row_seq", *untouched), "row_seq", "left")
     return rows, count
@@ -194,16 +193,7 @@ def audit_log(decisions: DataFrame) -> DataFrame:
     """One row per applied or ignored revision, with the central row's image and checksum before and after it."""
     logged = project(
         decisions.filter("errors = ''"),
-        *(
-            "row_seq",
-            "lead_id",
-            "seller_id",
-            "action",
-            "after.revision",
-            "batch_id",
-            "submitted_at",
-            "duplicate_reason",
-        ),
+        "row_seq", "lead_id", "seller_id", "action", "after.revision", "batch_id", "submitted_at", "duplicate_reason",
         before_json=f"coalesce(before.image, {images.blank_image()})",
         after_json="after.image",
         checksum_before="coalesce(before.checksum, '')",
@@ -217,7 +207,7 @@ def seller_history(decisions: DataFrame) -> DataFrame:
     before, after = (f"coalesce({side}.image, {images.blank_image()})" for side in ("before", "after"))
     return project(
         _add_changed_fields(decisions, before, after),
-        *("seller_id", "lead_id", "row_seq", "version.revision", "batch_id", "action", "changed_fields"),
+        "seller_id", "lead_id", "row_seq", "version.revision", "batch_id", "action", "changed_fields",
         status=_TRACKING_STATUS,
         happened_at="submitted_at",
     )
@@ -240,7 +230,7 @@ def error_queue(decisions: DataFrame) -> DataFrame:
     items = derive(settled, error=f"explode({error_list('errors')})")
     return project(
         derive(items, details=error_details("error"), status="IF(resolved_by IS NULL, 'OPEN', 'RESOLVED')"),
-        *("row_seq", "error", "lead_id", "seller_id", "status", "resolved_by", "details.*"),
+        "row_seq", "error", "lead_id", "seller_id", "status", "resolved_by", "details.*",
     )
 
 

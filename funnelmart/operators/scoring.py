@@ -11,6 +11,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from funnelmart.functions.literals import quoted
 from funnelmart.functions.numbers import ratio, total
 from funnelmart.functions.text import is_filled, label_key
 from funnelmart.operators.frames import aggregate, derive
@@ -63,7 +64,7 @@ class LeadScorer:
             return derive(leads, score=f"double({self.base_rate})")
         predicted = self.model.transform(_hashed(derive(leads, **_FEATURES)))
         chances = predicted.withColumn("_chances", vector_to_array(predicted["probability"]))
-        return chances.selectExpr(*leads.columns, "round(_chances[1], 6) AS score")
+        return chances.selectExpr(*map(quoted, leads.columns), "round(_chances[1], 6) AS score")
 
 
 def scoring_quality(scored: DataFrame) -> DataFrame:

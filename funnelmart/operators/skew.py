@@ -7,6 +7,7 @@ are processed; results are the same for any choice.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,10 @@ HOT_ROWS_SETTING = "spark.funnelmart.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_PIECE_ROWS = 500_000
+# A key at the threshold shows up this often in the probe, which makes missing a much larger one all but impossible.
 _PROBE_HITS = 40
+# Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_SHARE = 8
 
 HotKeys = Mapping[object, int]
 
@@ -108,9 +112,9 @@ def join_lookup(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    is_hot, salts = one_of(key, hot), 8 * _pieces(rows, max(hot.values()))
-    salted = derive(rows, _salt=f"IF({is_hot}, int(pmod(xxhash64({spread_by}), {salts})), 0)", _present="true")
-    repeated = derive(lookup, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
+    is_hot, salts = one_of(key, hot), _salt_count(rows, key, hot)
+    salted = derive(rows, _salt=f"int(pmod(xxhash64({spread_by}), {salts}))", _present="true")
+    repeated = derive(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
     joined = salted.join(repeated, [key, "_salt"], how)
     if how == "full":
         joined = joined.filter(f"_present OR NOT {is_hot}")
@@ -135,7 +139,20 @@ def _hot_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _pieces(df: DataFrame, rows: int) -> int:
     """How many ways to split hot rows: over the whole cluster if there are enough, and further if pieces get big."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(tasks, math.ceil(rows / _hot_rows(df))), math.ceil(rows / MAX_PIECE_ROWS))
+    return max(min(_tasks(df), math.ceil(rows / _hot_rows(df))), math.ceil(rows / MAX_PIECE_ROWS))
+
+
+def _salt_count(df: DataFrame, key: str, hot: HotKeys) -> str:
+    """Each key's number of salts. It grows with the key's rows, so repeated lookup rows stay few beside them."""
+    tasks, hot_rows, tiers = _tasks(df), _hot_rows(df), defaultdict(list)
+    for value, rows in hot.items():
+        shares = min(tasks, math.ceil(rows / hot_rows))
+        tiers[_SALTS_PER_SHARE << (shares - 1).bit_length()].append(value)
+    branches = " ".join(f"WHEN {one_of(key, values)} THEN {salts}" for salts, values in tiers.items())
+    return f"CASE {branches} ELSE 1 END"

@@ -25,8 +25,8 @@ def todays_worklist(submissions: DataFrame, settings: Settings) -> DataFrame:
     touched = f"{literal(settings.today)} IN (date(created_at), date(updated_at))"
     return project(
         current_rows(submissions).filter(f"{touched} OR status IN ('DRAFT', 'READY', 'ERROR', 'CONFLICT')"),
-        *("lead_id", "seller_id", "status", "error", "name", "phone_raw"),
-        *("process_status", "appt_date_raw", "appt_time", "updated_at"),
+        "lead_id", "seller_id", "status", "error", "name", "phone_raw",
+        "process_status", "appt_date_raw", "appt_time", "updated_at",
     )
 
 
@@ -134,8 +134,8 @@ def resolution_history(resolutions: DataFrame) -> DataFrame:
     """The applied choices of :func:`resolve_conflicts` as rows of the sellers' history."""
     return project(
         resolutions.filter("choice IS NOT NULL"),
-        *("seller_id", "lead_id", "row_seq", "revision", "batch_id"),
-        *("'RESOLVE_' || upper(choice) AS action", "changed_fields", "status", "chosen_at AS happened_at"),
+        "seller_id", "lead_id", "row_seq", "revision", "batch_id",
+        "'RESOLVE_' || upper(choice) AS action", "changed_fields", "status", "chosen_at AS happened_at",
     )
 
 

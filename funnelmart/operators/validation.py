@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.dates import is_clock_time, parse_iso_day
-from funnelmart.functions.literals import literal
+from funnelmart.functions.literals import literal, one_of, quoted
 from funnelmart.functions.phones import phone_key
 from funnelmart.functions.text import contains_any, is_blank, is_filled, label_key
 from funnelmart.operators.cleaning import apply_aliases
-from funnelmart.operators.frames import aggregate, derive, derive_once
+from funnelmart.operators.frames import derive, derive_once, project
 from funnelmart.operators.skew import join_lookup
 from funnelmart.settings import Settings
 
@@ -21,6 +21,7 @@ CATALOG_FIELDS = (
     "process_status",
     "no_phone_reason",
 )
+MAX_INLINED_VALUES = 2_000
 DUPLICATE = "DUPLICATE_REASON_REQUIRED"
 
 # Each error code's field and message. The first two codes name their field after a colon.
@@ -55,14 +56,11 @@ def validate_submissions(
         _appt_date=parse_iso_day("appt_date_raw"),
         **{f"_{field}": label_key(field) for field in CATALOG_FIELDS},
     )
-    lists = aggregate(catalog, [f"{label_key('value')} AS key"], fields="collect_set(field)")
-    for field in CATALOG_FIELDS:
-        rows = join_lookup(rows, lists.toDF(f"_{field}", f"_{field}_lists"), f"_{field}")
-
-    judged = derive_once(rows, "errors", f"concat_ws(',', {', '.join(_error_tests(settings))})")
+    errors = f"concat_ws(',', {', '.join(_error_tests(settings))})"
+    judged = derive_once(_mark_listed_values(rows, catalog), "errors", errors)
     return judged.selectExpr(
-        *submissions.columns,
-        *("phone", "lead_date", "errors = '' AS ok", "errors"),
+        *map(quoted, submissions.columns),
+        "phone", "lead_date", "errors = '' AS ok", "errors",
         f"transform({error_list('errors')}, entry -> {error_details('entry')}) AS problems",
     )
 
@@ -83,9 +81,22 @@ def error_details(error: str) -> str:
     return f"named_struct('code', {code}, 'field', {field}, 'message', {messages}[{code}])"
 
 
+def _mark_listed_values(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``_<field>_listed`` for each label key ``_<field>``. A short catalog is inlined, a long one is joined."""
+    entries = project(catalog.filter(one_of("field", CATALOG_FIELDS)), "field", key=label_key("value"))
+    listed = entries.take(MAX_INLINED_VALUES + 1)
+    if len(listed) <= MAX_INLINED_VALUES:
+        keys = {field: sorted({entry.key for entry in listed if entry.field == field}) for field in CATALOG_FIELDS}
+        return derive(rows, **{f"_{field}_listed": one_of(f"_{field}", keys[field]) for field in CATALOG_FIELDS})
+    for field in CATALOG_FIELDS:
+        allowed = project(entries.filter(f"field = '{field}'"), f"key AS _{field}", f"true AS _{field}_listed")
+        rows = join_lookup(rows, allowed.distinct(), f"_{field}")
+    return rows
+
+
 def _error_tests(settings: Settings) -> list[str]:
     """Expressions that each give an error or null, in the order in which errors are listed."""
-    statuses = contains_any(r"concat(_contact_status, '\n', _process_status)", settings.booked_statuses)
+    statuses = contains_any("concat(_contact_status, '|', _process_status)", settings.booked_statuses)
     booked = f"({is_filled('appt_date_raw')} OR {is_filled('appt_time')} OR {statuses})"
     return [
         *(f"IF({is_blank(field)}, 'REQUIRED:{field}', NULL)" for field in REQUIRED_FIELDS),
@@ -95,7 +106,7 @@ def _error_tests(settings: Settings) -> list[str]:
             WHEN phone IS NULL AND _no_phone_reason = '' THEN 'PHONE_OR_REASON_REQUIRED'
         END""",
         *(
-            f"IF(_{field} = '' OR array_contains(_{field}_lists, '{field}'), NULL, 'CATALOG_MISMATCH:{field}')"
+            f"IF(_{field} = '' OR _{field}_listed, NULL, 'CATALOG_MISMATCH:{field}')"
             for field in CATALOG_FIELDS
         ),
         "IF(lead_date IS NULL, 'LEAD_DATE_INVALID', NULL)",

@@ -25,12 +25,12 @@ def merge_load(store: Store, load_name: str, raw_lines: DataFrame, settings: Set
         return False
     lines = project(
         dated_lines(raw_lines, settings),
-        *("invoice_id", "invoice_date", "phone_raw", "total_raw"),
+        "invoice_id", "invoice_date", "phone_raw", "total_raw",
         precedence=f"struct({', '.join(SKU_ORDER)}, row_seq)",
     )
     changed = project(
         first_per_key(lines, ["invoice_id"], "precedence"),
-        *("invoice_id", "precedence", "invoice_date"),
+        "invoice_id", "precedence", "invoice_date",
         phone=phone_key("phone_raw"),
         revenue=amount("total_raw"),
     )

@@ -82,7 +82,7 @@ def extend_roster(store: Store, sources: Sources, settings: Settings) -> DataFra
     taken = project(registry, "seller_id", is_taken="true").distinct()
     rows = project(
         added.join(taken, "seller_id", "left"),
-        *("row_seq", "name"),
+        "row_seq", "name",
         seller_id="IF(is_taken, seller_id || '_' || row_seq, seller_id)",
         active="upper(string(active))",
     )

@@ -21,6 +21,8 @@ from funnelmart.sources.export_files import as_export_files
 from funnelmart.sources.store import Append, Replace, Store
 from funnelmart.sources.tables import Sources
 
+_ARRIVAL_ORDER = ("file_id", "record_no")
+
 log = logging.getLogger(__name__)
 
 
@@ -53,6 +55,8 @@ def ingest_invoice_files(store: Store, files: DataFrame, settings: Settings) ->
     """
     files = _unhandled(files, "invoices", store)
     records = checkpoint(invoice_exports.invoice_records(files, settings))
+    if "file_log" in store and records.isEmpty():
+        return
     verdicts = checkpoint(invoice_exports.triage_invoice_files(records, store.get("file_log")))
     lines = invoice_exports.accepted_lines(records, verdicts)
 
@@ -61,18 +65,15 @@ def ingest_invoice_files(store: Store, files: DataFrame, settings: Settings) ->
     )
     stored = narrowed_to(stored, records, "invoice_id")
     last = store.state["last_row_seq"]
-    added, count = number_rows(
-        invoice_exports.new_invoice_lines(lines, stored), ["file_id", "record_no"], "row_seq", last
-    )
+    added, count = number_rows(invoice_exports.new_invoice_lines(lines, stored), _ARRIVAL_ORDER, "row_seq", last)
 
     months = store.read("monthly_ledger")
+    new_months = ledger.updated_ledger(months, ledger.ledger_entries(stored), ledger.ledger_entries(added))
     report = derive(_with_rows_added(verdicts, added), rows_skipped="rows_read - rows_added")
     report = report.join(invoice_exports.invoice_file_warnings(lines, months, settings), "file_id", "left")
     store.commit(
         Append("invoice_lines", added.drop("record_no")),
-        Replace(
-            "monthly_ledger", ledger.updated_ledger(months, ledger.ledger_entries(stored), ledger.ledger_entries(added))
-        ),
+        Replace("monthly_ledger", new_months),
         Append("file_log", report),
         Append("set_aside", _set_aside(files, verdicts)),
         state={"last_row_seq": last + count},
@@ -84,14 +85,12 @@ def ingest_contact_files(store: Store, files: DataFrame, settings: Settings) ->
     """Append the unseen phones of the unseen chat-tool exports."""
     files = _unhandled(files, "contacts", store)
     records = checkpoint(contact_exports.contact_records(files, settings))
+    if "file_log" in store and records.isEmpty():
+        return
     verdicts = contact_exports.triage_contact_files(records)
     last = store.state["last_row_seq"]
-    added, count = number_rows(
-        contact_exports.new_contacts(records, verdicts, store.read("contacts")),
-        ["file_id", "record_no"],
-        "row_seq",
-        last,
-    )
+    unseen = contact_exports.new_contacts(records, verdicts, store.read("contacts"))
+    added, count = number_rows(unseen, _ARRIVAL_ORDER, "row_seq", last)
     store.commit(
         Append("contacts", added.drop("record_no", "phone")),
         Append("file_log", _with_rows_added(verdicts, added)),

@@ -1,5 +1,6 @@
 """How the tables depend on one another, from raw sources to marts."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -131,12 +132,14 @@ class FunnelModel:
         return funnel.run_summary(self.people_with_offers, window_lines)
 
     def quality_report(self, baseline: checks.Baseline | None = None) -> DataFrame:
-        """Every check, one per row, with status OK, WARN or FAIL."""
-        return union_all(
-            checks.check_sources(self.leads, self.lines, self.sources[schemas.SOURCE_ALIASES], self.settings, baseline),
-            checks.check_master(self.master, self.lines, self.settings),
-            checks.check_ad_costs(self.people, self.costs),
+        """Run every check, and return one row for each, with status OK, WARN or FAIL."""
+        leads, lines, people, aliases = self.leads, self.lines, self.people, self.sources[schemas.SOURCE_ALIASES]
+        parts = self._side_by_side(
+            lambda: checkpoint(checks.check_sources(leads, lines, aliases, self.settings, baseline)),
+            lambda: checkpoint(checks.check_master(self.master, lines, self.settings)),
+            lambda: checkpoint(checks.check_ad_costs(people, self.costs)),
         )
+        return union_all(*parts)
 
     def share_lines(self, details: bool = True) -> "FunnelModel":
         """Compute the cleaned lines now, once, for several readers. Without ``details``, items and codes are null."""
@@ -146,21 +149,33 @@ class FunnelModel:
         self.lines = self.dated_lines = checkpoint(lines)
         return self
 
-    def share_work(self) -> "FunnelModel":
-        """Compute the lines and the people now, once. Call it first in a job that reads many tables."""
+    def share_work(self, with_master: bool = True) -> "FunnelModel":
+        """Compute the lines and the people now, once. Call it first in a job that reads many tables.
+
+        A job that needs neither the master nor the report can leave out the columns that only those use.
+        """
         self.share_lines()
         if self.backfill:
             self.name_matches = checkpoint(self.name_matches)
-        self.people = self.people_with_offers = self.offer_history = checkpoint(self.people_with_offers)
+        people = self.people_with_offers
+        if not with_master:
+            people = people.drop("lead_seq", "first_line", *set(journeys.LEAD_DETAILS) - {"source"})
+        self.people = self.people_with_offers = self.offer_history = checkpoint(people)
         self.contact_history = self.people.filter("chats IS NOT NULL")
         return self
 
     def marts(self) -> dict[str, DataFrame]:
-        """The six marts that dashboards read, by name."""
-        self.daily_facts, _ = concurrently(
-            self.sources.spark, [lambda: checkpoint(self.daily_facts), lambda: self.customer_dim]
+        """The six marts that dashboards read, by name. All that is left to do with them is to write them."""
+        self.customer_dim, self.daily_facts, self.channel_efficiency, self.kpi = self._side_by_side(
+            lambda: self.customer_dim,
+            lambda: checkpoint(self.daily_facts),
+            lambda: checkpoint(self.channel_efficiency),
+            lambda: checkpoint(self.kpi),
         )
         return {name: getattr(self, name) for name in MARTS}
 
+    def _side_by_side(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+        return concurrently(self.sources.spark, steps)
+
     def _people(self, history: DataFrame) -> DataFrame:
         return journeys.build_people(self.contact_history, history, journeys.phoneless_leads(self.leads, self.settings))

@@ -43,6 +43,8 @@ def sync_submissions(store: Store, submissions: DataFrame, sources: Sources, set
         submissions = submissions.join(answered, "row_seq", "left_anti")
     leads = store.read("leads")
     prepared = prepare(submissions, sources, settings)
+    if "acknowledgements" in store and prepared.isEmpty():
+        return
     decisions = checkpoint(_decide(prepared, leads, store.read("central_claims"), store.get("submitted_claims")))
 
     to_settle = project(decisions, *revisions.OUTCOME_COLUMNS)

@@ -21,7 +21,7 @@ def load_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS
     """The lead sheet without its empty rows, with each lead's phone key and day."""
     return project(
         open_model(spark, data_dir, settings).leads.filter("has_content"),
-        *("row_seq", "phone", "phone_kind", "lead_date", "date_defaulted", "out_of_range", "name", "source"),
+        "row_seq", "phone", "phone_kind", "lead_date", "date_defaulted", "out_of_range", "name", "source",
     )
 
 

@@ -13,7 +13,7 @@ def first_touch_leads(spark: SparkSession, data_dir: str, settings: Settings = S
     """Each phone's earliest chat in the window, which is its one lead."""
     return project(
         journeys.first_touch_leads(open_model(spark, data_dir, settings).leads, settings),
-        *("phone", "row_seq", "lead_date", "name", "chat_page", "source", "ad_id", "interest", "seller", "chats"),
+        "phone", "row_seq", "lead_date", "name", "chat_page", "source", "ad_id", "interest", "seller", "chats",
     )
 
 
@@ -38,18 +38,8 @@ def build_master(spark: SparkSession, data_dir: str, settings: Settings = SETTIN
     """Leads, bookings and invoice lines joined on phone, with flags that count each phone once."""
     return project(
         open_model(spark, data_dir, settings).master,
-        *(
-            "phone",
-            "line_seq",
-            "lead_seq",
-            "lead_date",
-            "appt_date",
-            "invoice_date",
-            "invoice_id",
-            "segment",
-            "channel",
-        ),
-        *("revenue", "days_to_order", "prior_buyer", "lead_weight", *journeys.FUNNEL_FLAGS, "f_walkin_order"),
+        "phone", "line_seq", "lead_seq", "lead_date", "appt_date", "invoice_date", "invoice_id", "segment", "channel",
+        "revenue", "days_to_order", "prior_buyer", "lead_weight", *journeys.FUNNEL_FLAGS, "f_walkin_order",
     )
 
 
@@ -57,7 +47,7 @@ def classify_products(spark: SparkSession, data_dir: str, settings: Settings = S
     """The product labels of every master row."""
     return project(
         open_model(spark, data_dir, settings).labelled_master,
-        *("phone", "line_seq", "lead_seq", "product_category", "product_group", "is_entry_offer"),
+        "phone", "line_seq", "lead_seq", "product_category", "product_group", "is_entry_offer",
     )
 
 

@@ -65,8 +65,8 @@ def revision_audit_log(spark: SparkSession, data_dir: str, settings: Settings =
     )
     return project(
         store.read("audit_log"),
-        *("row_seq", "lead_id", "seller_id", "action", "revision", "changed_fields"),
-        *("before_json", "after_json", "checksum_before", "checksum_after"),
+        "row_seq", "lead_id", "seller_id", "action", "revision", "changed_fields",
+        "before_json", "after_json", "checksum_before", "checksum_after",
     )
 
 
@@ -104,7 +104,7 @@ def resolve_conflicts(spark: SparkSession, data_dir: str, settings: Settings = S
     """Apply the managers' choices to the conflicting leads, and return those leads."""
     return project(
         desk.resolve_conflicts(new_store(spark, "desk"), Sources(spark, data_dir)),
-        *("lead_id", "choice", "status", "revision", "synced_revision", "base_checksum", "changed_fields"),
+        "lead_id", "choice", "status", "revision", "synced_revision", "base_checksum", "changed_fields",
         *schemas.BUSINESS_FIELDS,
     )
 

@@ -112,7 +112,7 @@ class Store:
         # Folder names start with the version, so the greatest path holds a key's newest row.
         row = f"max_by(struct({', '.join(map(quoted, changes.columns))}), _metadata.file_path)"
         newest = project(aggregate(changes, entry["key"], newest=row), "newest.*")
-        return _overlay(reader.parquet(paths[0]), newest, entry["key"], entry["keep"])
+        return _overlay(reader.parquet(paths[0]), project(changes, *entry["key"]), newest.filter(entry["keep"]))
 
     def get(self, table: str) -> DataFrame | None:
         """Like :meth:`read`, with ``None`` for a table that has not been written yet."""
@@ -173,7 +173,8 @@ class Store:
             if not entry["parts"]:
                 rows = rows.filter(change.keep)
             elif len(entry["parts"]) > MAX_UNMERGED_UPSERTS:
-                rows, entry["parts"] = _overlay(self.read(change.table), rows, change.key, change.keep), []
+                rows = _overlay(self.read(change.table), project(rows, *change.key), rows.filter(change.keep))
+                entry["parts"] = []
         name = f"tables/{change.table}/{part}"
         if entry.get("format") == "csv":
             rows.write.options(**csv_files.WRITE_OPTIONS).csv(self.folder.path(name))
@@ -186,6 +187,6 @@ def _version_name(version: int) -> str:
     return f"{version:012d}"
 
 
-def _overlay(base: DataFrame, changes: DataFrame, key: Sequence[str], keep: str) -> DataFrame:
-    merged = base.join(changes, list(key), "left_anti").unionByName(changes.filter(keep))
+def _overlay(base: DataFrame, changed_keys: DataFrame, replacements: DataFrame) -> DataFrame:
+    merged = base.join(changed_keys, changed_keys.columns, "left_anti").unionByName(replacements)
     return merged.selectExpr(*map(quoted, base.columns))

@@ -32,13 +32,18 @@ log = logging.getLogger(__name__)
 
 
 def repair_headers(df: DataFrame, table: Table) -> DataFrame:
-    """Give columns the table's names: translate sheet headers, and tell the old three status columns apart."""
+    """Give columns the table's names: translate sheet headers, and tell the old three status columns apart.
+
+    Of any other columns that share a header, the first keeps it.
+    """
     names = [table.headers.get(name.strip(), name.strip()) for name in df.columns]
     if names.count("process_status") == len(LEGACY_STATUSES):
         statuses = iter(LEGACY_STATUSES)
         names = [next(statuses) if name == "process_status" else name for name in names]
     if "process_status" in table.columns and "process_status" not in names:
         names = [LEGACY_RENAMED.get(name, name) for name in names]
+    folded = [name.lower() for name in names]
+    names = [name if folded.index(name.lower()) == at else f"{name}_{at}" for at, name in enumerate(names)]
     return df if names == df.columns else df.toDF(*names)
 
 
@@ -86,26 +91,27 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 class Sources:
     """A folder of raw tables, each named ``<table>.parquet``, ``<table>.csv``, ``<table>.xlsx`` or ``<table>``.
 
-    ``replacements`` supplies tables as DataFrames instead, for instance from a catalog or from a store.
+    ``replacements`` supplies tables as DataFrames instead, for instance from a catalog. Tables that ``store``
+    holds come before both.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, **replacements: DataFrame):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, store: Store | None = None, **replacements: DataFrame
+    ):
         self.spark = spark
         self._root = root
         self._folder = Folder(spark, root) if root else None
         self._replacements = replacements
-        self._store: Store | None = None
+        self._store = store
         self._opened: dict[str, DataFrame] = {}
 
     def replacing(self, **replacements: DataFrame) -> "Sources":
         """The same sources with some tables swapped."""
-        return Sources(self.spark, self._root, **(self._replacements | replacements))
+        return Sources(self.spark, self._root, self._store, **(self._replacements | replacements))
 
     def preferring(self, store: Store) -> "Sources":
-        """The same sources, except that a table which the store holds when it is first asked for is read there."""
-        preferred = self.replacing()
-        preferred._store = store
-        return preferred
+        """The same sources, opened anew, with the tables that a store has taken over read from there."""
+        return Sources(self.spark, self._root, store, **self._replacements)
 
     def __getitem__(self, table: Table) -> DataFrame:
         if table.name not in self._opened:

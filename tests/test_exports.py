@@ -145,8 +145,8 @@ def test_overlapping_exports_never_double_revenue(spark, tmp_path):
 
     log = store.read("file_log")
     assert [verdict for _, verdict in rows(log, "file_id", "verdict")] == [
-        *("skipped", "not_csv", "accepted", "duplicate", "empty", "empty", "missing_columns"),
-        *("no_invoice_ids", "no_dates", "unreadable", "accepted", "duplicate"),
+        "skipped", "not_csv", "accepted", "duplicate", "empty", "empty", "missing_columns",
+        "no_invoice_ids", "no_dates", "unreadable", "accepted", "duplicate",
     ]
     assert rows(log.filter("missing IS NOT NULL"), "missing") == [("invoice_id,quantity",)]
     assert rows(log.filter("verdict = 'accepted'"), "file_id", "rows_read", "rows_added", "stale", "empty_days") == [

@@ -4,14 +4,14 @@ import random
 from datetime import datetime
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelmart import schemas
-from funnelmart.operators import revision_steps, revisions, tracking
+from funnelmart.operators import revision_steps, revisions, tracking, validation
 from funnelmart.operators.lead_status import TRANSITIONS, replay_lead_status
 from funnelmart.operators.sellers import registry
-from funnelmart.operators.validation import validate_submissions
 from funnelmart.plans import desk, sync
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.store import Store
@@ -33,7 +33,9 @@ def event(event_id: int, lead_id: str, kind: str, minute: int = 0) -> dict:
     return {"event_id": event_id, "lead_id": lead_id, "event_type": kind, "event_at": datetime(2026, 9, 1, 9, minute)}
 
 
-def test_each_row_lists_all_of_its_errors_in_order(spark):
+@pytest.mark.parametrize("max_inlined", [0, validation.MAX_INLINED_VALUES], ids=["joined catalog", "inlined catalog"])
+def test_each_row_lists_all_of_its_errors_in_order(spark, monkeypatch, max_inlined):
+    monkeypatch.setattr(validation, "MAX_INLINED_VALUES", max_inlined)
     cases = [
         (submission("x", source=" fanpge"), ""),
         (with_phone("x", A, appt_date_raw="2026-09-01", appt_time="09:30"), ""),
@@ -55,7 +57,7 @@ def test_each_row_lists_all_of_its_errors_in_order(spark):
         ),
     ]
     given_tables = sources(spark, submissions=[row for row, _ in cases], **LISTS)
-    validated = validate_submissions(
+    validated = validation.validate_submissions(
         *(given_tables[name] for name in (schemas.SUBMISSIONS, schemas.VALUE_CATALOG, schemas.SOURCE_ALIASES)), SETTINGS
     )
     found = rows(validated, "row_seq", "errors", "ok", "problems")

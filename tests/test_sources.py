@@ -11,12 +11,13 @@ from pyspark.errors import PySparkException
 from funnelmart import schemas
 from funnelmart.operators.cleaning import clean_ad_costs, clean_contacts
 from funnelmart.schemas import MissingColumnsError
-from funnelmart.session import CHECKPOINT_SETTING, new_workspace, shared_folder
+from funnelmart.session import CHECKPOINT_SETTING, checkpoint, new_workspace, shared_folder
 from funnelmart.sources import store as store_module
 from funnelmart.sources.csv_files import format_for_export
 from funnelmart.sources.store import Adopt, Append, Replace, Store, Upsert
 from funnelmart.sources.tables import Sources, enforce_contract, read_table
 from tests.comparing import rows
+from tests.conftest import configured
 from tests.samples import A, arrow_table, csv_bytes, frame, text_rows, workbook
 
 AWKWARD = [
@@ -61,9 +62,9 @@ def test_only_optional_sources_may_be_absent(spark, tmp_path):
 
 def test_an_old_sheet_export_is_read_as_text_and_repaired(spark, tmp_path):
     sheet = {column: header for header, column in schemas.LEAD_HEADERS.items()}
-    header = [*(sheet[name] for name in schemas.LEADS.required), *[sheet["process_status"]] * 3]
+    header = [*(sheet[name] for name in schemas.LEADS.required), *[sheet["process_status"]] * 3, "Name"]
     blanks = [""] * (len(schemas.LEADS.required) - 3)
-    records = [["01/02/2026", name, A, *blanks, "junk", "booked", "An"] for name in AWKWARD]
+    records = [["01/02/2026", name, A, *blanks, "junk", "booked", "An", "x"] for name in AWKWARD]
     (tmp_path / "leads.csv").write_bytes(b"\xef\xbb\xbf" + csv_bytes([header, *records]))
     leads = Sources(spark, str(tmp_path))[schemas.LEADS]
     assert rows(leads, "row_seq", "date_raw", "name", "phone_raw", "source", "ad_id", "process_status", "seller") == [
@@ -168,8 +169,10 @@ def test_a_store_starts_from_parquet_without_copying_it(spark, tmp_path):
     assert isinstance(start, Adopt) and rows(store.read("contacts"), "phone_raw", "file_id") == [(A, None)]
 
 
-def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
-    assert new_workspace(spark, "job").startswith(spark.conf.get(CHECKPOINT_SETTING))
+def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path):
+    with configured(spark, {CHECKPOINT_SETTING: tmp_path.as_uri()}):
+        assert new_workspace(spark, "job").startswith(tmp_path.as_uri())
+        assert checkpoint(spark.range(3)).count() == 3 and any(tmp_path.rglob("part-*"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
