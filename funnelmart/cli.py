@@ -97,8 +97,7 @@ class Commands:
     def sync(self) -> None:
         """Merge the sellers' ready submissions into the central lead table."""
         store = sync.open_lead_store(self.sources, self.options.output)
-        sources = self.sources.preferring(store)
-        sync.sync_submissions(store, sources[schemas.SUBMISSIONS], sources, self.settings)
+        sync.sync_submissions(store, self.sources[schemas.SUBMISSIONS], self.sources, self.settings)
         _show(store.read("acknowledgements").groupBy("action").count())
 
     def submit_drafts(self) -> None:

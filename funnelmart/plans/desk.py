@@ -12,7 +12,7 @@ from funnelmart import schemas
 from funnelmart.operators import revisions, sellers, tracking
 from funnelmart.operators.frames import project
 from funnelmart.operators.ordering import last_row_seq, number_rows
-from funnelmart.plans.sync import QUEUE_KEY
+from funnelmart.plans.sync import QUEUE_KEY, track_submissions
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
 from funnelmart.sources.store import Alias, Append, Replace, Store, Upsert
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def submit_drafts(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Submit every current DRAFT and ERROR row. Returns those rows as they now stand."""
-    submissions = _stored(store, sources, schemas.SUBMISSIONS)
+    submissions = track_submissions(store, sources)
     leads, catalog = (sources.preferring(store)[table] for table in (schemas.LEADS, schemas.VALUE_CATALOG))
     run_id = f"{settings.as_of.isoformat()}/{store.version}"
     submitted = tracking.submit_drafts(submissions, leads, catalog, sources[schemas.SOURCE_ALIASES], settings, run_id)
@@ -37,7 +37,7 @@ def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
 
     Conflicts without one cannot be settled either way, and are listed in ``orphan_conflicts``.
     """
-    submissions = _stored(store, sources, schemas.SUBMISSIONS)
+    submissions = track_submissions(store, sources)
     choices = tracking.manager_choices(sources[schemas.LEAD_EVENTS])
     conflicts = checkpoint(tracking.resolve_conflicts(submissions, sources.preferring(store)[schemas.LEADS], choices))
     changes = [
@@ -56,7 +56,7 @@ def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
 
 def close_leads(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Act on every ticked close box. Returns those rows as they now stand."""
-    submissions = _stored(store, sources, schemas.SUBMISSIONS)
+    submissions = track_submissions(store, sources)
     change = _new_versions(tracking.close_leads(submissions, settings), submissions)
     store.commit(change)
     return change.rows
@@ -64,7 +64,7 @@ def close_leads(store: Store, sources: Sources, settings: Settings) -> DataFrame
 
 def reopen_leads(store: Store, sources: Sources, lead_ids: DataFrame, settings: Settings) -> DataFrame:
     """Reopen the closed leads among ``lead_ids``. Returns their rows as they now stand."""
-    submissions = _stored(store, sources, schemas.SUBMISSIONS)
+    submissions = track_submissions(store, sources)
     change = _new_versions(tracking.reopen_leads(submissions, lead_ids, settings), submissions)
     store.commit(change)
     return change.rows
@@ -100,7 +100,8 @@ def rebuild_catalog(store: Store, sources: Sources, settings: Settings) -> DataF
 
 def _stored(store: Store, sources: Sources, table: schemas.Table) -> DataFrame:
     if table.name not in store:
-        store.commit(sources.starting_table(table))
+        start, _ = sources.starting_table(table)
+        store.commit(start)
     return store.read(table.name)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from funnelmart import schemas
 from funnelmart.operators import contact_exports, invoice_exports, ledger
 from funnelmart.operators.frames import aggregate, derive, project
-from funnelmart.operators.ordering import last_row_seq, number_rows
+from funnelmart.operators.ordering import number_rows
 from funnelmart.operators.skew import narrowed_to
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
@@ -30,12 +30,9 @@ def open_invoice_store(sources: Sources, output: str) -> Store:
     """The invoice store at ``output``. The first time, it starts from the sources' ``invoice_lines``."""
     store = Store(sources.spark, output)
     if "invoice_lines" not in store:
-        lines = sources[schemas.INVOICE_LINES]
-        store.commit(
-            sources.starting_table(schemas.INVOICE_LINES, file_id="bigint"),
-            Replace("monthly_ledger", ledger.ledger_totals(ledger.ledger_entries(lines))),
-            state={"last_row_seq": last_row_seq(lines)},
-        )
+        start, last = sources.starting_table(schemas.INVOICE_LINES, file_id="bigint")
+        months = ledger.ledger_totals(ledger.ledger_entries(sources[schemas.INVOICE_LINES]))
+        store.commit(start, Replace("monthly_ledger", months), state={"last_row_seq": last})
     return store
 
 
@@ -43,8 +40,8 @@ def open_contact_store(sources: Sources, output: str) -> Store:
     """The contact store at ``output``. The first time, it starts from the sources' ``contacts``."""
     store = Store(sources.spark, output)
     if "contacts" not in store:
-        state = {"last_row_seq": last_row_seq(sources[schemas.CONTACTS])}
-        store.commit(sources.starting_table(schemas.CONTACTS, file_id="bigint"), state=state)
+        start, last = sources.starting_table(schemas.CONTACTS, file_id="bigint")
+        store.commit(start, state={"last_row_seq": last})
     return store
 
 

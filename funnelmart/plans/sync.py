@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from funnelmart import schemas
 from funnelmart.operators import duplicates, revisions, tracking
-from funnelmart.operators.frames import project, union_all
-from funnelmart.operators.ordering import last_row_seq
+from funnelmart.operators.frames import derive, project, union_all
 from funnelmart.operators.skew import narrowed_to
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
@@ -23,26 +22,45 @@ def open_lead_store(sources: Sources, output: str) -> Store:
     """The lead store at ``output``. The first time, it starts from the sources' ``leads``."""
     store = Store(sources.spark, output)
     if "leads" not in store:
-        leads = sources[schemas.LEADS]
-        store.commit(
-            sources.starting_table(schemas.LEADS, origin_seq="bigint"),
-            Replace("central_claims", duplicates.central_claims(leads)),
-            state={"last_row_seq": last_row_seq(leads)},
-        )
+        start, last = sources.starting_table(schemas.LEADS, origin_seq="bigint")
+        claims = duplicates.central_claims(sources[schemas.LEADS])
+        store.commit(start, Replace("central_claims", claims), state={"last_row_seq": last})
     return store
 
 
+def track_submissions(store: Store, sources: Sources) -> DataFrame:
+    """The store's own ``submissions``, which sellers' and managers' steps add versions to, with the feed's latest."""
+    if "submissions" in store:
+        return _receive(store, sources[schemas.SUBMISSIONS])
+    start, last = sources.starting_table(schemas.SUBMISSIONS, feed_seq="bigint")
+    store.commit(start, state={"tracked_after": last})
+    return store.read("submissions")
+
+
+def _receive(store: Store, feed: DataFrame) -> DataFrame:
+    """Feed rows are renumbered on the way in, because the store has used the next numbers for its own versions."""
+    tracked = store.read("submissions")
+    unseen = derive(feed.filter(f"row_seq > {store.state['tracked_after']}"), feed_seq="row_seq")
+    unseen = unseen.join(tracked.filter("feed_seq IS NOT NULL"), "feed_seq", "left_anti")
+    if not unseen.isEmpty():
+        store.commit(Append("submissions", tracking.as_new_versions(unseen, tracked)))
+    return store.read("submissions")
+
+
 def sync_submissions(store: Store, submissions: DataFrame, sources: Sources, settings: Settings) -> None:
     """Decide and apply the submissions that have not been acknowledged yet, so a rerun applies nothing twice.
 
-    ``sources`` supplies the seller registry, the catalog and the source aliases. If the store also holds the
-    sellers' ``submissions``, their current rows are given the outcome.
+    ``sources`` supplies the seller registry, the catalog and the source aliases, unless the store keeps them. If
+    the store tracks submissions, the feed is added to them, all of them are synced, and their current rows are
+    given the outcome.
     """
+    if "submissions" in store:
+        submissions = _receive(store, submissions)
     if "acknowledgements" in store:
         answered = narrowed_to(store.read("acknowledgements"), submissions, "row_seq")
         submissions = submissions.join(answered, "row_seq", "left_anti")
     leads = store.read("leads")
-    prepared = prepare(submissions, sources, settings)
+    prepared = prepare(submissions, sources.preferring(store), settings)
     if "acknowledgements" in store and prepared.isEmpty():
         return
     decisions = checkpoint(_decide(prepared, leads, store.read("central_claims"), store.get("submitted_claims")))

@@ -58,11 +58,12 @@ class Upsert:
 
 @dataclass(frozen=True)
 class Adopt:
-    """Make existing Parquet data the whole table without copying it. It must stay where and as it is."""
+    """Make the existing Parquet rows that meet ``where`` the whole table. They are not copied, so they must stay."""
 
     table: str
     path: str
     schema: StructType
+    where: str
 
 
 @dataclass(frozen=True)
@@ -106,13 +107,18 @@ class Store:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         if entry.get("format") == "csv":
             return reader.options(**csv_files.READ_OPTIONS, lineSep="\n").csv(paths)
-        if "key" not in entry or len(paths) == 1:
-            return reader.parquet(*paths)
+        base = reader.parquet(paths[0])
+        if "adopted" in entry:
+            base = base.filter(entry["adopted"])
+        if len(paths) == 1:
+            return base
         changes = reader.parquet(*paths[1:])
+        if "key" not in entry:
+            return base.union(changes)
         # Folder names start with the version, so the greatest path holds a key's newest row.
         row = f"max_by(struct({', '.join(map(quoted, changes.columns))}), _metadata.file_path)"
         newest = project(aggregate(changes, entry["key"], newest=row), "newest.*")
-        return _overlay(reader.parquet(paths[0]), project(changes, *entry["key"]), newest.filter(entry["keep"]))
+        return _overlay(base, project(changes, *entry["key"]), newest.filter(entry["keep"]))
 
     def get(self, table: str) -> DataFrame | None:
         """Like :meth:`read`, with ``None`` for a table that has not been written yet."""
@@ -161,7 +167,7 @@ class Store:
         if isinstance(change, Alias):
             return self._tables[change.of]
         if isinstance(change, Adopt):
-            return {"schema": change.schema.jsonValue(), "parts": [change.path]}
+            return {"schema": change.schema.jsonValue(), "parts": [change.path], "adopted": change.where}
         rows = change.rows
         entry = {"schema": rows.schema.jsonValue(), "parts": []}
         if isinstance(change, Replace):

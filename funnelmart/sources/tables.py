@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from funnelmart.functions.literals import array_of, quoted
 from funnelmart.operators.frames import derive, project, union_all
-from funnelmart.operators.ordering import number_rows
+from funnelmart.operators.ordering import last_row_seq, number_rows
 from funnelmart.schemas import LEGACY_RENAMED, LEGACY_STATUSES, MissingColumnsError, Table
 from funnelmart.session import checkpoint
 from funnelmart.sources.csv_files import read_csv_layouts
@@ -129,19 +129,21 @@ class Sources:
         if missing:
             raise MissingColumnsError(missing)
 
-    def starting_table(self, table: Table, **added_columns: str) -> Adopt | Replace:
-        """The change that starts a store's table from this source, with ``added_columns`` null on all its rows.
+    def starting_table(self, table: Table, **added_columns: str) -> tuple[Adopt | Replace, int]:
+        """The change that starts a store's table from this source, and the source's last ``row_seq``.
 
-        Parquet that already has the declared columns is used where it lies; anything else is copied.
+        ``added_columns`` gives the types of further columns, which are null on the source's rows. Parquet that
+        already has the declared columns is used where it lies, up to its present last row; anything else is copied.
         """
         rows, name = self[table], self._locate(table)
-        extended = derive(
-            rows, **{c: f"CAST(NULL AS {kind})" for c, kind in added_columns.items() if c not in rows.columns}
-        )
-        if table.name not in self._replacements and name and not name.endswith((".csv", ".xlsx")):
-            if self.spark.read.parquet(self._folder.path(name)).schema == rows.schema:
-                return Adopt(table.name, self._folder.absolute(name), extended.schema)
-        return Replace(table.name, extended)
+        absent = {
+            column: f"CAST(NULL AS {kind})" for column, kind in added_columns.items() if column not in rows.columns
+        }
+        extended, last = derive(rows, **absent), last_row_seq(rows)
+        is_parquet = table.name not in self._replacements and name and not name.endswith((".csv", ".xlsx"))
+        if is_parquet and self.spark.read.parquet(self._folder.path(name)).schema == rows.schema:
+            return Adopt(table.name, self._folder.absolute(name), extended.schema, f"row_seq <= {last}"), last
+        return Replace(table.name, extended), last
 
     def _locate(self, table: Table) -> str | None:
         names = (table.name + suffix for suffix in (".parquet", ".csv", ".xlsx", ""))

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelmart.plans import ingest, sync
 from funnelmart.settings import Settings
-from funnelmart.sources.store import Store
 from funnelmart.sources.tables import Sources
 from funnelmart.streaming.feeds import start
 
@@ -34,8 +33,6 @@ def stream_lead_revisions(
     The registry, catalog and aliases are opened anew for each batch, so that edits to them take effect.
     """
     sync.open_lead_store(sources, output)
-
-    def handle(store: Store, batch: DataFrame, _: int) -> None:
-        sync.sync_submissions(store, batch, sources.preferring(store), settings)
-
-    return start(submissions, output, handle, every)
+    return start(
+        submissions, output, lambda store, rows, _: sync.sync_submissions(store, rows, sources, settings), every
+    )

@@ -24,7 +24,7 @@ def spark(request, tmp_path_factory) -> SparkSession:
     session = local_session(8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):
-        session.conf.set(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
+        use_shared_folder(str(tmp_path_factory.mktemp("shared")))
     if request.config.getoption("--as-if-large", False):
         for name, value in AS_IF_LARGE.items():
             session.conf.set(name, value)
@@ -42,6 +42,11 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+def use_shared_folder(path: str) -> None:
+    """Only the builder may change this setting on a running session."""
+    SparkSession.builder.config(CHECKPOINT_SETTING, path).getOrCreate()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -292,16 +292,19 @@ def test_drafts_and_resolved_conflicts_reach_the_central_table(spark, tmp_path):
     ]
     assert rows(store.read("orphan_conflicts"), "lead_id") == [("orphan",)]
 
-    sync.sync_submissions(store, store.read("submissions"), tables, SETTINGS)
+    later = table(spark, "submissions", [submission("unseen", row_seq=7)])
+    for _ in range(2):
+        sync.sync_submissions(store, later, tables, SETTINGS)
     assert rows(store.read("seller_history"), "lead_id", "action") == [
         ("good", "APPEND"),
         ("mine", "RESOLVE_USE_SELLER"),
         ("mine", "UPDATE"),
         ("theirs", "RESOLVE_KEEP_CENTRAL"),
+        ("unseen", "APPEND"),
     ]
     imported = tracking.current_rows(store.read("submissions")).filter("status = 'IMPORTED'")
-    assert rows(imported, "lead_id", "synced_revision") == [("good", 3), ("mine", 6), ("theirs", 5)]
-    assert rows(tracking.detect_central_edits(store.read("leads"), imported), "edited") == [(False,)] * 3
+    assert rows(imported, "lead_id", "synced_revision") == [("good", 3), ("mine", 6), ("theirs", 5), ("unseen", 1)]
+    assert rows(tracking.detect_central_edits(store.read("leads"), imported), "edited") == [(False,)] * 4
 
 
 def test_only_imported_leads_close_and_only_closed_ones_reopen(spark, tmp_path):

@@ -17,7 +17,7 @@ from funnelmart.sources.csv_files import format_for_export
 from funnelmart.sources.store import Adopt, Append, Replace, Store, Upsert
 from funnelmart.sources.tables import Sources, enforce_contract, read_table
 from tests.comparing import rows
-from tests.conftest import configured
+from tests.conftest import use_shared_folder
 from tests.samples import A, arrow_table, csv_bytes, frame, text_rows, workbook
 
 AWKWARD = [
@@ -161,18 +161,24 @@ def test_compaction_keeps_the_rows_and_names_what_can_go(spark, tmp_path):
     assert reader.paths("log")[:-1] == [first] and reader.unused_paths() == small
 
 
-def test_a_store_starts_from_parquet_without_copying_it(spark, tmp_path):
+def test_a_store_starts_from_parquet_without_copying_it_or_seeing_later_rows(spark, tmp_path):
     pq.write_table(arrow_table("contacts", [{"phone_raw": A}]), tmp_path / "contacts.parquet")
-    start = Sources(spark, str(tmp_path)).starting_table(schemas.CONTACTS, file_id="bigint")
+    start, last = Sources(spark, str(tmp_path)).starting_table(schemas.CONTACTS, file_id="bigint")
     store = Store(spark, str(tmp_path / "store"))
     store.commit(start)
-    assert isinstance(start, Adopt) and rows(store.read("contacts"), "phone_raw", "file_id") == [(A, None)]
+    pq.write_table(arrow_table("contacts", [{"phone_raw": A}, {"name": "Later"}]), tmp_path / "contacts.parquet")
+    assert isinstance(start, Adopt) and last == 1
+    assert rows(store.read("contacts"), "phone_raw", "file_id") == [(A, None)]
 
 
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path):
-    with configured(spark, {CHECKPOINT_SETTING: tmp_path.as_uri()}):
+    usual = spark.conf.get(CHECKPOINT_SETTING)
+    use_shared_folder(tmp_path.as_uri())
+    try:
         assert new_workspace(spark, "job").startswith(tmp_path.as_uri())
         assert checkpoint(spark.range(3)).count() == 3 and any(tmp_path.rglob("part-*"))
+    finally:
+        use_shared_folder(usual)
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
