@@ -18,10 +18,10 @@ def derive(df: DataFrame, /, **computed: str) -> DataFrame:
 
 
 def derive_once(df: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column that will be filtered on.
+    """Add a costly column as a generator's output, which Spark computes once and in a method of its own.
 
-    Spark copies an ordinary column's expression into each filter that uses it; a generator's output is computed
-    once.
+    An ordinary column's expression is copied into each filter that uses it, and a long run of such columns is
+    compiled into one method that can be too large for the JVM to optimise.
     """
     return df.withColumn(name, F.expr(f"explode(array({expression}))"))
 

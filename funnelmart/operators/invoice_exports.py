@@ -7,7 +7,6 @@ arrive many times, and only its first arrival counts.
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.dates import empty_runs, month_of, months_from, parse_day
-from funnelmart.functions.numbers import ratio
 from funnelmart.functions.text import trimmed
 from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.ledger import is_volume_drop
@@ -125,9 +124,8 @@ def invoice_file_warnings(lines: DataFrame, ledger: DataFrame, settings: Setting
         files.withColumn("history", history),
         recent=f"slice(filter(history, past -> past.month < last_month), 1, {limits.volume_months}).invoices",
     )
-    recent_mean = ratio(
-        "aggregate(recent, 0L, (sum, n) -> sum + n)", f"IF(size(recent) = {limits.volume_months}, size(recent), 0)"
-    )
+    recent_sum = "aggregate(recent, 0L, (sum, invoices) -> sum + invoices)"
+    recent_mean = f"IF(size(recent) = {limits.volume_months}, {recent_sum} / {limits.volume_months}, NULL)"
     runs = empty_runs("days", settings.holidays, limits.empty_run_days)
     return project(
         files,

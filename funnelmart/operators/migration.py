@@ -22,11 +22,12 @@ def migrate_leads(legacy: DataFrame) -> DataFrame:
         "date_raw": "coalesce(string(_day), nullif(date_raw, ''))",
         "no_phone_reason": "string(NULL)",
         "appt_date_raw": "string(_booking)",
-        "notes": merged_notes({name: name for name in LEGACY_REMARKS}),
+        "notes": "_notes",
     }
     dated = derive_once(legacy, "_day", parse_day("date_raw"))
     dated = derive_once(dated, "_booking", parse_booking_day("appt_date_raw", "_day"))
-    return drop_empty_rows(project(dated, "row_seq", **{name: fields[name] for name in BUSINESS_FIELDS}))
+    noted = derive_once(dated, "_notes", merged_notes({name: name for name in LEGACY_REMARKS}))
+    return drop_empty_rows(project(noted, "row_seq", **{name: fields[name] for name in BUSINESS_FIELDS}))
 
 
 def reconcile_migration(legacy: DataFrame, migrated: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from funnelmart.functions import images
 from funnelmart.functions.literals import literal, quoted
 from funnelmart.functions.text import is_blank, is_filled
 from funnelmart.operators.duplicates import central_claims, first_rivals, reject_blocked
-from funnelmart.operators.frames import aggregate, derive, project
+from funnelmart.operators.frames import aggregate, derive, derive_once, project
 from funnelmart.operators.ordering import last_row_seq, number_rows
 from funnelmart.operators.skew import edge_rows
 from funnelmart.operators.validation import validate_submissions
@@ -105,27 +105,23 @@ def resolve_conflicts(submissions: DataFrame, leads: DataFrame, choices: DataFra
         edge_rows(leads, "lead_id", "max"), "lead_id", central=images.record(), central_revision="coalesce(revision, 0)"
     )
     conflicts = current_rows(submissions).filter("status = 'CONFLICT'")
+    paired = conflicts.join(central, "lead_id", "left").join(choices, "lead_id", "left")
+    paired = derive_once(paired, "own", images.record())
     compared = derive(
-        derive(conflicts.join(central, "lead_id", "left").join(choices, "lead_id", "left"), own=images.record()),
+        derive_once(paired, "changed_fields", images.changed_fields("own", "central")),
         choice="IF(central IS NOT NULL AND chosen_at >= updated_at, choice, NULL)",
-        changed_fields=images.changed_fields("own", "central"),
         has_central="central IS NOT NULL",
     )
-
-    def chosen(column: str, use_seller: str | None = None, keep_central: str | None = None) -> str:
-        return f"""CASE choice
-            WHEN 'use_seller' THEN {use_seller or column} WHEN 'keep_central' THEN {keep_central or column}
-                ELSE {column}
-        END"""
-
+    kept, resent = "choice = 'keep_central'", "choice = 'use_seller'"
+    above_central = "greatest(coalesce(revision, 0), central_revision + 1)"
     resolved = derive(
         compared,
-        status=chosen("status", "'READY'", "'IMPORTED'"),
-        revision=chosen("revision", "greatest(coalesce(revision, 0), central_revision + 1)", "central_revision"),
-        synced_revision=chosen("synced_revision", keep_central="central_revision"),
+        status=f"CASE WHEN {resent} THEN 'READY' WHEN {kept} THEN 'IMPORTED' ELSE status END",
+        revision=f"CASE WHEN {resent} THEN {above_central} WHEN {kept} THEN central_revision ELSE revision END",
+        synced_revision=f"IF({kept}, central_revision, synced_revision)",
         base_checksum="IF(choice IS NULL, base_checksum, md5(to_json(central)))",
-        error=chosen("error", "''", "''"),
-        **{field: chosen(field, keep_central=f"central.{field}") for field in BUSINESS_FIELDS},
+        error="IF(choice IS NULL, error, '')",
+        **{field: f"IF({kept}, central.{field}, {field})" for field in BUSINESS_FIELDS},
     )
     return resolved.drop("own", "central", "central_revision")
 

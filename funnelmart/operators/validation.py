@@ -50,8 +50,7 @@ def validate_submissions(
     judged on its own, so a bad one never holds up another.
     """
     rows = derive(
-        apply_aliases(submissions, aliases),
-        phone=phone_key("phone_raw"),
+        derive_once(apply_aliases(submissions, aliases), "phone", phone_key("phone_raw")),
         lead_date=parse_iso_day("date_raw"),
         _appt_date=parse_iso_day("appt_date_raw"),
         **{f"_{field}": label_key(field) for field in CATALOG_FIELDS},

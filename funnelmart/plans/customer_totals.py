@@ -83,9 +83,8 @@ def _against_store(candidates: DataFrame, store: Store, load: DataFrame) -> tupl
     # Whoever only gains keeps their totals. Whoever loses an invoice is recounted, as dates cannot be subtracted.
     gainers = project(winners.filter(IS_PURCHASE), "phone").distinct().join(losers, "phone", "left_anti")
     kept_totals = store.read("customer_totals").join(gainers, "phone", "left_semi")
-    kept_invoices = join_lookup(
-        invoices, losers, "phone", "inner", "invoice_id"
-    ).join(displaced, "invoice_id", "left_anti")
+    of_losers = join_lookup(invoices, losers, "phone", "inner", spread_by="invoice_id")
+    kept_invoices = of_losers.join(displaced, "invoice_id", "left_anti")
     return winners.drop("held", "loser"), [kept_totals, _as_totals(kept_invoices), losers]
 
 

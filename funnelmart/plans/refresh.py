@@ -104,9 +104,8 @@ def daily_refresh(
         *(Replace(name if published else _held(name), rows) for name, rows in tables.items()),
         state=live if published else {"held": live},
     )
-    log.info(
-        "run %d %s; failed checks: %s", run_no, "published" if published else "held back", ", ".join(failed) or "none"
-    )
+    outcome = "published" if published else "held back"
+    log.info("run %d %s; failed checks: %s", run_no, outcome, ", ".join(failed) or "none")
     if strict and failed:
         raise QualityError(failed)
     return Refresh(run_no, failed, published, store.state.get("live_run"), store)

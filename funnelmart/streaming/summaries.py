@@ -46,9 +46,8 @@ def ledger_changes(store: Store, batch: DataFrame) -> list[Change]:
 def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> list[Change]:
     """What a batch of lead rows changes: a phone counts at its first chat so far, and leaves its former one."""
     leads = parse_leads(batch, settings)
-    touches = checkpoint(
-        project(first_touch_leads(leads, settings), "phone", chat="struct(lead_date, row_seq, channel)")
-    )
+    earliest = first_touch_leads(leads, settings)
+    touches = checkpoint(project(earliest, "phone", chat="struct(lead_date, row_seq, channel)"))
     known = derive(touches, is_new="true")
     counts = [project(phoneless_leads(leads, settings), "lead_date AS day", "channel", leads="1L", with_phone="0L")]
     if "daily_leads" in store:
@@ -68,5 +67,7 @@ def status_changes(store: Store, batch: DataFrame) -> list[Change]:
     events = batch
     if "lead_events" in store:
         leads = project(batch, "lead_id").distinct()
-        events = union_all(batch, join_lookup(store.read("lead_events"), leads, "lead_id", "inner", "event_id"))
+        events = union_all(
+            batch, join_lookup(store.read("lead_events"), leads, "lead_id", "inner", spread_by="event_id")
+        )
     return [Append("lead_events", batch), Upsert("lead_status", replay_lead_status(events), ["lead_id"])]

@@ -4,14 +4,16 @@ import os
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from funnelmart.operators import forecast, restatement, scoring
+from funnelmart.operators.customers import approx_customer_reach, approx_value_quantiles
 from funnelmart.queries import customers, funnel_sql, outlook
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.settings import KeywordRule, Rules, RuleVersion
 from tests.comparing import assert_same_rows, fetch, rows
-from tests.samples import A, B, frame, lead, line, model, table
+from tests.samples import A, B, C, arrow_table, frame, lead, line, model, table
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,55 @@ def test_quantiles_are_real_values_near_their_rank(spark, largest_tables):
         assert first <= last and first - count / 100 - 1 <= count * percentile / 100 <= last + count / 100 + 1
 
 
+def test_sketches_on_a_few_odd_rows(spark):
+    repeated = line("I1", "02/03/2026", A, 10)
+    story = model(
+        spark,
+        leads=[lead("01/03/2026", A), {}],
+        invoice_lines=[
+            repeated,
+            repeated,
+            line("I2", "02/04/2026", A, 20),
+            line("I3", "02/04/2026", None, 1000),
+            line("I4", "02/04/2026", B, -5),
+            line("I5", "02/11/2025", B, 7),
+            line("I6", "02/11/2025", C, 2),
+        ],
+    )
+    assert rows(approx_customer_reach(story.sales).filter("channel = 'ALL'")) == [
+        ("2026-03", "ALL", 1, 10),
+        ("2026-04", "ALL", 1, 20),
+        ("ALL", "ALL", 1, 30),
+    ]
+    assert rows(approx_customer_reach(story.sales.filter("revenue < 0"))) == []
+    # B's refund in the window makes B a walk-in; C, known only from before it, has no channel.
+    assert rows(approx_value_quantiles(story.people, (25, 99))) == [
+        ("Facebook", 25, 1, 30),
+        ("Facebook", 99, 1, 30),
+        ("TOTAL", 25, 3, 2),
+        ("TOTAL", 99, 3, 30),
+        ("walk_in", 25, 1, 7),
+        ("walk_in", 99, 1, 7),
+    ]
+
+
+def test_invoices_of_the_scored_period_never_move_a_score(spark, tmp_path):
+    phones = [f"09000001{number:02d}" for number in range(24)]
+    days = ["31/08/2026"] * 20 + ["01/10/2026"] * 4
+    leads = [lead(day, phone, ("Friend", "Flyer")[at % 2]) for at, (day, phone) in enumerate(zip(days, phones))]
+    earlier = [line(phone, "30/09/2026", phone, 1) for phone in [*phones[:16:2], phones[1]]]
+    later = [line(phone, "01/10/2026", phone, 1) for phone in phones[:21]]
+    pq.write_table(arrow_table("leads", leads), tmp_path / "leads.parquet")
+
+    scores = []
+    for lines in (earlier, earlier + later):
+        pq.write_table(arrow_table("invoice_lines", lines), tmp_path / "invoice_lines.parquet")
+        scores.append(rows(outlook.lead_scoring(spark, str(tmp_path)), "phone", "score"))
+    assert scores[0] == scores[1] and len(scores[0]) == 4
+    # The one buyer beats both flyer leads and ties with the other friend.
+    assert rows(outlook.lead_scoring_quality(spark, str(tmp_path)), "leads", "buyers", "auc") == [(4, 1, 2.5 / 3)]
+
+
 def test_lead_scores_rank_unseen_leads(spark, largest_tables):
     scored = outlook.lead_scoring(spark, largest_tables)
     labels = f"""{funnel_sql.WITH_MODEL}
@@ -92,6 +143,12 @@ def test_the_forecast_is_close_on_unseen_weeks(spark, largest_tables):
     assert sum(abs(predicted - came) for _, came, predicted in days) <= 0.2 * sum(came for _, came, _ in days)
 
 
+def test_the_forecast_error_tells_size_from_direction(spark, tmp_path):
+    lines = [line("I1", "30/11/2026", A, 100), line("I2", "01/12/2026", None, 1400), line("I3", None, A, 9)]
+    pq.write_table(arrow_table("invoice_lines", lines), tmp_path / "invoice_lines.parquet")
+    assert_same_rows(outlook.revenue_forecast_error(spark, str(tmp_path)), [(28, 100 * 4000 / 1400, 100.0)])
+
+
 def test_the_forecast_ignores_gaps_and_the_future(spark):
     start = date(2026, 6, 1)
     past = [start - timedelta(back) for back in range(1, 120) if not 10 < back < 45]
