@@ -1,10 +1,10 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
 import os
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmart.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "FUNNELMART_SCRATCH"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
@@ -43,15 +45,14 @@ def job_session() -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Where that is unset, it is ``$FUNNELMART_SCRATCH``, or else a folder in the session's warehouse.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="funnelmart-")
-    folder = folder.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or os.environ.get(SCRATCH_VARIABLE)
+    folder = (folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/funnelmart-scratch").rstrip("/")
     # Spark itself only reads the setting at start-up.
     if f"{urlparse(folder).path}/" not in f"{in_use}/" or not in_use:
         context.setCheckpointDir(folder)
@@ -69,6 +70,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def save(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, and free the disk that its shuffles took.
+
+    Unlike a checkpoint, the table is compressed, Spark knows its size, and readers skip the columns they do not use.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, "table")
+    with _releasing_shuffles(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def fits_one_task(df: DataFrame) -> bool:
     """Whether each input of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``. Unknown sizes are not.
 
@@ -89,3 +102,16 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends. Of concurrent callers, the one who set this resets it."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)

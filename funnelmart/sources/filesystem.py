@@ -28,6 +28,12 @@ class Folder:
         """The entry's full address, which stays valid from any working directory."""
         return self._fs.makeQualified(self._path(self.path(name))).toString()
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and give its URI."""
+        root = self._fs.makeQualified(self._path(self.root))
+        self._fs.mkdirs(root)
+        return root.toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(self.path(name)))
 
