@@ -1,86 +1,34 @@
 """Phones that belong together because the till gave them the same customer code, directly or through a chain."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.text import trimmed
+from funnelmart.operators.components import connected_components
 from funnelmart.operators.frames import aggregate, derive, project
+from funnelmart.operators.groups import with_group_totals
 from funnelmart.operators.skew import join_lookup
-from funnelmart.session import checkpoint
-
-MAX_EDGES_IN_ONE_TASK = 200_000
+from funnelmart.session import save
 
 
-def link_customer_identities(lines: DataFrame, max_local_edges: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def link_customer_identities(lines: DataFrame) -> DataFrame:
     """One row per phone with its cluster, named after its lowest phone, and the cluster's size and revenue.
 
     Small clusters are customers whose value is split over several phones; huge ones come from a shared number.
     The phones of a code are each tied to its lowest phone, not to one another, so a busy code adds no pairs.
     """
     code = f"nullif({trimmed('customer_code')}, '') AS code"
-    links = checkpoint(aggregate(lines.filter("phone IS NOT NULL"), ["phone", code], revenue="sum(revenue)"))
+    links = save(aggregate(lines.filter("phone IS NOT NULL"), ["phone", code], revenue="sum(revenue)"))
     anchors = aggregate(links.filter("code IS NOT NULL"), ["code"], anchor="min(phone)")
-    tied = checkpoint(join_lookup(links, anchors, "code", spread_by="phone").drop("code"))
+    tied = save(join_lookup(links, anchors, "code", spread_by="phone").drop("code"))
 
     edges = project(tied.filter("phone != anchor"), one="phone", other="anchor")
-    labels = connected_components(edges, max_local_edges).withColumnRenamed("node", "phone")
+    labels = connected_components(edges).withColumnRenamed("node", "phone")
     phones = aggregate(tied, ["phone"], revenue="sum(revenue)", codes="count_if(phone = anchor)")
-    members = checkpoint(derive(phones.join(labels, "phone", "left"), component="coalesce(component, phone)"))
-    clusters = aggregate(
-        members,
-        ["component"],
-        cluster_id="min(phone)",
-        cluster_phones="count(*)",
-        cluster_codes="sum(codes)",
-        cluster_revenue="sum(revenue)",
-    )
-    return project(join_lookup(members, clusters, "component", spread_by="phone"), "phone", *clusters.columns[1:])
-
-
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
-    """A ``component`` label for every ``node`` of the text-valued edges ``(one, other)``.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the
-    lowest hash, which shrinks any graph, long chains included, by a constant factor per step. The remainder is
-    finished in one task only once it has been counted and is small.
-    """
-    steps = []
-    edges = checkpoint(edges.distinct())
-    while edges.count() > max_local_edges:
-        around = edges.selectExpr("stack(4, one, other, other, one, one, one, other, other) AS (node, near)")
-        merges = checkpoint(
-            aggregate(around, ["node"], target=f"min_by(near, struct(xxhash64({len(steps)}, near), near))")
-        )
-        steps.append(merges)
-        for end, far in (("one", "other"), ("other", "one")):
-            moved = join_lookup(edges, merges.withColumnRenamed("node", end), end, spread_by=far)
-            edges = project(moved, far, **{end: "target"})
-        edges = project(edges.filter("one != other"), one="greatest(one, other)", other="least(one, other)")
-        edges = checkpoint(edges.distinct())
-
-    labels = _union_find(edges)
-    for merges in reversed(steps):
-        followed = join_lookup(merges, labels.withColumnRenamed("node", "target"), "target", spread_by="node")
-        labels = checkpoint(project(followed, "node", component="coalesce(component, target)"))
-    return labels
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["one"].to_pylist(), batch["other"].to_pylist()):
-                parent[root(one)] = root(other)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.repartition(1).mapInArrow(label, "node string, component string")
+    members = save(derive(phones.join(labels, "phone", "left"), component="coalesce(component, phone)"))
+    totals = {
+        "cluster_id": "min(phone)",
+        "cluster_phones": "count(*)",
+        "cluster_codes": "sum(codes)",
+        "cluster_revenue": "sum(revenue)",
+    }
+    return with_group_totals(members, ["component"], "phone", **totals).select("phone", *totals)

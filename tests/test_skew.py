@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from funnelmart.operators import skew
+from funnelmart.operators.components import connected_components
 from funnelmart.operators.frames import project
-from funnelmart.operators.identities import connected_components, link_customer_identities
+from funnelmart.operators.identities import link_customer_identities
 from funnelmart.operators.ordering import number_rows
 from funnelmart.queries import cleaning_sql, customers
 from funnelmart.session import checkpoint, fits_one_task
@@ -81,9 +82,7 @@ def test_contraction_finds_long_chains_and_stars(spark, as_if_large):
     edges = [
         *zip(map(str, chain), map(str, chain[1:])), *(("hub", f"spoke{n}") for n in range(30)), ("x", "y"), ("y", "x")
     ]
-    labels = connected_components(
-        frame(spark, one=[a for a, _ in edges], other=[b for _, b in edges]), max_local_edges=20
-    )
+    labels = connected_components(frame(spark, one=[a for a, _ in edges], other=[b for _, b in edges]))
     groups = defaultdict(list)
     for node, component in labels.collect():
         groups[component].append(node)
