@@ -1,14 +1,9 @@
 """DataFrame steps and SQL fragments that the text operators share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.literals import quoted
-from funnelmart.operators.frames import aggregate, derive, project
-
-# One salt per bit of a long.
-_SALTS = 64
+from funnelmart.operators.frames import aggregate, project
 
 
 def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -28,34 +23,6 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(project(docs, doc_id="bigint(doc_id)", text="string(text)"))
 
 
-def salts_used(spread_by: str) -> str:
-    """An aggregate that notes which salts a group's rows get in :func:`join_groups`. Name it ``salts``."""
-    return f"bit_or(shiftleft(1L, {_salt(spread_by)}))"
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner join of rows to the one row of their group, with every group split by ``spread_by``.
-
-    A group's row is repeated only for the salts that its members use, so small groups cost nothing extra and hot
-    ones need not be found beforehand. Adaptive execution splits whatever is still too large.
-    """
-    several = f"filter(sequence(0, {_SALTS - 1}), bit -> getbit(salts, bit) = 1)"
-    used = f"IF(salts > 0 AND bit_count(salts) = 1, array(bit_count(salts - 1)), {several})"
-    repeated = derive(groups, salt=f"explode({used})")
-    return derive(rows, salt=_salt(spread_by)).join(repeated.drop("salts"), [*keys, "salt"]).drop("salt")
-
-
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", /, **measures: str
-) -> DataFrame:
-    """Add aggregates over each row's group, as a window would, without gathering any group in one task.
-
-    Only the rows of groups that meet ``having`` are kept. ``rows`` is read twice.
-    """
-    groups = aggregate(rows, keys, **measures, salts=salts_used(spread_by)).filter(having)
-    return join_groups(rows, groups, keys, spread_by)
-
-
 def count_cutoff(df: DataFrame, count: str, max_rows: int) -> int:
     """The lowest count that at most ``max_rows`` rows reach. Only the histogram of the counts is collected."""
     rows = 0
@@ -63,7 +30,7 @@ def count_cutoff(df: DataFrame, count: str, max_rows: int) -> int:
         rows += size
         if rows > max_rows:
             return value + 1
-    return 1
+    return 0
 
 
 def let(body: str, /, **values: str) -> str:
@@ -75,7 +42,3 @@ def let(body: str, /, **values: str) -> str:
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"
     return body
-
-
-def _salt(spread_by: str) -> str:
-    return f"pmod(hash({spread_by}), {_SALTS})"

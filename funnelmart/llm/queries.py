@@ -5,9 +5,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.llm.decontamination import find_contamination
+from funnelmart.llm.jaccard_join import similarity_classes
+from funnelmart.llm.line_dedup import dedup_lines
+from funnelmart.llm.lm_scoring import score_documents
 from funnelmart.llm.packing import pack_pieces
 from funnelmart.llm.quality_rules import judge_quality
+from funnelmart.llm.substring_dedup import dedup_fuzzy_passages
+from funnelmart.llm.suffix_dedup import dedup_exact_passages
 from funnelmart.llm.tokens import cut_into_pieces
+from funnelmart.llm.toxicity import score_toxicity, train_toxicity
 from funnelmart.llm.warc import read_archives, resolve_revisits, write_archives
 from funnelmart.operators.frames import derive, project
 from funnelmart.session import new_workspace
@@ -20,6 +26,21 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line, and how many went."""
+    return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def fuzzy_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that are 80% like an earlier document's."""
+    return derive(dedup_fuzzy_passages(table(spark, data_dir, "documents")), removed_spans="to_json(removed_spans)")
+
+
+def exact_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of 50 words or more that occur earlier in the corpus."""
+    return derive(dedup_exact_passages(table(spark, data_dir, "documents")), removed_spans="to_json(removed_spans)")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
     verdicts = judge_quality(table(spark, data_dir, "documents"))
@@ -27,6 +48,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(verdicts, *first, broken_rules="array_join(broken_rules, ',')")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked model trained on all documents."""
+    return score_documents(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at 85% Jaccard similarity of four-word shingles."""
+    return similarity_classes(table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document quote the benchmark, and a digest of the items quoted."""
     found = find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -41,6 +72,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A quarter of the labels is held out, to judge the scores by."""
+    docs, held_out = table(spark, data_dir, "documents"), "crc32(string(doc_id)) % 4 = 2"
+    model = train_toxicity(docs, table(spark, data_dir, "labels").filter(f"NOT {held_out}"))
+    scores = derive(score_toxicity(docs, model), held_out=held_out, predicted="int(score >= 0.3)")
+    return scores.select("doc_id", "held_out", "score", "predicted")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to web archives, and report each page's record as it reads back."""
     folder = new_workspace(spark, "archives")

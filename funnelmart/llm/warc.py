@@ -20,8 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from funnelmart.llm.frames import one_row_per_id, with_group_totals
+from funnelmart.llm.frames import one_row_per_id
 from funnelmart.operators.frames import derive, project
+from funnelmart.operators.groups import with_group_totals
 from funnelmart.session import save
 from funnelmart.sources.filesystem import Folder
 

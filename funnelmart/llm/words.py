@@ -1,6 +1,7 @@
 """The words of an Arrow batch of texts as flat NumPy arrays, so that tasks need no loop over words."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -33,6 +34,7 @@ class Words:
         self.text_starts = offsets([len(text) + 1 for text in self.texts]) + 1
         # The padding lets any word be read eight bytes at a time.
         self.data = np.frombuffer(b" ".join([b"", *self.texts, b" " * 8]).translate(table), np.uint8)
+        self._eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         inside = self.data != ord(" ")
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
@@ -53,6 +55,10 @@ class Words:
         lengths = self.ends[positions] - self.starts[positions]
         return binary_array(self.data[ranges(self.starts[positions], lengths)], offsets(lengths))
 
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes of each word, for a size up to eight."""
+        return mix(self._eights[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, size)])
+
     def merged(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """These word ranges in order, with those that overlap or touch within a text made one."""
         order = np.argsort(starts)
@@ -68,14 +74,13 @@ class Words:
         return list_array(spans, np.searchsorted(starts, self.bounds))
 
     def _hash(self) -> np.ndarray:
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
+        hashes = self._eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
         hashes = mix(hashes + lengths.view(np.uint64) * _BASE)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
-            part = eights[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+            part = self._eights[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
             hashes[longer] = mix(hashes[longer] ^ part)
             longer = longer[left > 8]
         for word in longer:
@@ -92,6 +97,19 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Itera
             yield batch.slice(start, end - start)
 
 
+def tallies(parts: Iterable[np.ndarray], max_values: int = 5 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct values and their counts, for about ``max_values`` of the parts' values at a time."""
+    held, size = [], 0
+    for part in chain(parts, [None]):
+        if held and (part is None or size >= max_values):
+            values, held, size = np.concatenate(held), [], 0
+            values.sort()
+            runs = run_bounds(values)
+            yield values[runs[:-1]], np.diff(runs)
+        if part is not None:
+            held, size = [*held, part], size + len(part)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values in place with the SplitMix64 finaliser."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
