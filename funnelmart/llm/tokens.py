@@ -69,11 +69,11 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
         data, bounds = binary_values(texts.cast(pa.binary()).fill_null(b""), np.uint8)
-        before_word = self.openers[data[1:]]
-        line_feeds = (data[:-1] == ord("\n")) & before_word
-        opens = np.zeros(len(data) + 1, bool)
-        opens[:-2] = (data[:-1] == ord(" ")) & before_word | line_feeds
-        opens[1:-1] |= line_feeds
+        goes_on = np.append(self.openers[data], False)
+        goes_on[bounds] = False
+        line_feeds = (data == ord("\n")) & goes_on[1:]
+        opens = np.append((data == ord(" ")) & goes_on[1:] | line_feeds, True)
+        opens[1:] |= line_feeds
         opens[bounds] = True
         cuts = np.flatnonzero(opens)
         chunks = pc.dictionary_encode(binary_array(data, cuts))
