@@ -51,7 +51,7 @@ def find_contamination(
         union_all(*passes),
         ["doc_id", "n_words"],
         spans="sort_array(array_distinct(flatten(collect_list(spans))))",
-        items="sort_array(array_distinct(flatten(collect_list(items))))",
+        items="sort_array(array_distinct(array_compact(flatten(collect_list(items)))))",
     )
     covered = """aggregate(spans, named_struct('words', 0L, 'reach', 0L), (so_far, span) -> named_struct(
         'words', so_far.words + greatest(0, span.end - greatest(span.start, so_far.reach)),
