@@ -107,7 +107,9 @@ class _KneserNeyPair:
             return 1 - np.array([np.bincount(context, mass, len(index) + 1) for mass in masses], float)
 
         shared = _discounted(counts.sum(axis=0), context_counts.sum(axis=0)) * ~marked_tokens[index.get_indexer(token)]
-        own = _discounted(counts, context_counts) * _marked(counts, [[n - toxic], [toxic]])
+        # After a marked token, every bigram looks marked without saying anything more.
+        marked_bigrams = _marked(counts, [[n - toxic], [toxic]]) & ~marked_tokens[context]
+        own = _discounted(counts, context_counts) * marked_bigrams
         self.bigrams, masses = _bigram_keys(before, token), own + leftover(own)[:, context] * shared
         self.mass, self.backoff = np.pad(masses, [(0, 0), (0, 1)]), leftover(masses)
 
