@@ -23,6 +23,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(project(docs, doc_id="bigint(doc_id)", text="string(text)"))
 
 
+def with_notes(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to their one row of ``notes``.
+
+    The notes grow with the corpus, so they are never broadcast. They are far smaller than the texts, though, so
+    each task hashes its notes and the texts pass by without being sorted.
+    """
+    return texts.join(notes.hint("shuffle_hash"), "doc_id", how)
+
+
 def count_cutoff(df: DataFrame, count: str, max_rows: int) -> int:
     """The lowest count that at most ``max_rows`` rows reach. Only the histogram of the counts is collected."""
     rows = 0

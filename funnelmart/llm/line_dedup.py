@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.literals import literal, quoted
 from funnelmart.llm.edit_distance import letter_parities, within_edits
-from funnelmart.llm.frames import let, one_row_per_id, texts_of
+from funnelmart.llm.frames import let, one_row_per_id, texts_of, with_notes
 from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
 from funnelmart.operators.groups import join_groups, salts_used, with_group_totals
 from funnelmart.session import save
@@ -96,7 +96,8 @@ def _cleaned(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame
     others = ", ".join(quoted(name) for name in docs.columns if name != "text")
     rows = project(one_row_per_id(docs), others=f"struct({others})", doc_id="bigint(doc_id)", text="string(text)")
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at]), '\n')"
-    return derive_once(rows.join(drops, "doc_id", "left"), "text", f"IF(dropped IS NULL, text, {let(kept, lines=_LINES)})")
+    shortened = f"IF(dropped IS NULL, text, {let(kept, lines=_LINES)})"
+    return derive_once(with_notes(rows, drops, "left"), "text", shortened)
 
 
 def _whole(lines: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def _shared_keys(lines: DataFrame) -> DataFrame:
 def _fetch_lines(texts: DataFrame, shared: DataFrame) -> DataFrame:
     wanted = save(aggregate(shared, ["doc_id"], wanted="collect_list(struct(line_no, sizes))"))
     picked = let("transform(wanted, one -> struct(one.line_no, one.sizes, lines[one.line_no] AS line))", lines=_LINES)
-    return _whole(save(project(texts.join(wanted, "doc_id"), "doc_id", f"inline({picked})")))
+    return _whole(save(project(with_notes(texts, wanted), "doc_id", f"inline({picked})")))
 
 
 def _bucketed(lines: DataFrame, max_edits: int, crowded: int) -> DataFrame:
