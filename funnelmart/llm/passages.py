@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from funnelmart.llm.frames import with_notes
 from funnelmart.llm.words import Words, slices, sums
 from funnelmart.operators.frames import aggregate
 from funnelmart.session import save
@@ -23,7 +24,7 @@ def cut_passages(texts: DataFrame, passages: DataFrame) -> DataFrame:
     the merged ``removed_spans`` and the remaining ``text``. A span goes with the white space that follows it.
     """
     found = save(aggregate(passages.distinct(), ["doc_id"], found="collect_list(struct(start, end, is_copy))"))
-    return texts.join(found, "doc_id", "left").mapInArrow(_cut, _CUT)
+    return with_notes(texts, found, "left").mapInArrow(_cut, _CUT)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelmart.llm.chains import Alignment, Match, align, best_chains, merge_diagonals
-from funnelmart.llm.frames import texts_of
+from funnelmart.llm.frames import texts_of, with_notes
 from funnelmart.llm.passages import cut_passages
 from funnelmart.llm.words import Words, binary_array, minimisers, offsets, ranges, run_bounds, slices, window_hashes
 from funnelmart.operators.frames import aggregate, project
@@ -20,6 +20,7 @@ from funnelmart.session import save
 
 _SIDES = ("doc_id", "low", "high"), ("source_id", "source_low", "source_high")
 _CHAINS = pa.schema({**dict.fromkeys([*_SIDES[0], *_SIDES[1]], pa.int64()), "matches": pa.binary()})
+_EXCERPTS = "doc_id long, low long, high long, salts long, words binary"
 _ALIGNMENTS = pa.schema(dict.fromkeys(["doc_id", "source_id", *Alignment._fields], pa.int64()))
 
 
@@ -85,8 +86,7 @@ def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
     stretches = chains.selectExpr(f"stack(2, {sides}) AS (doc_id, low, high, asker)")
     stretches = aggregate(stretches, _SIDES[0], salts=salts_used("asker"))
     wanted = aggregate(stretches, ["doc_id"], wanted="collect_list(struct(low, high, salts))")
-    excerpts = texts.join(wanted, "doc_id").mapInArrow(_excerpts, "doc_id long, low long, high long, salts long, words binary")
-    excerpts = save(excerpts)
+    excerpts = save(with_notes(texts, wanted).mapInArrow(_excerpts, _EXCERPTS))
     for side, name in zip(_SIDES, ("words", "source_words")):
         chains = join_groups(chains, excerpts.toDF(*side, "salts", name), side, "doc_id")
     return chains.mapInArrow(steps.align, from_arrow_schema(_ALIGNMENTS))

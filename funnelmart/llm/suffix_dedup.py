@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from funnelmart.llm.frames import texts_of
+from funnelmart.llm.frames import texts_of, with_notes
 from funnelmart.llm.passages import cut_passages
 from funnelmart.llm.words import Words, binary_array, binary_values, minimisers, run_bounds, slices, window_hashes
 from funnelmart.operators.frames import aggregate, derive, project, union_all
@@ -44,7 +44,7 @@ def dedup_exact_passages(docs: DataFrame, min_words: int = 50, crowded: int = 20
     retained = save(texts.mapInArrow(array.retain, "seed long, doc_id long, position int"))
     shared = with_group_totals(retained, ["seed"], "doc_id, position", "copies > 1", copies="count(*)")
     wanted = aggregate(shared, ["doc_id"], wanted=f"collect_list(struct(position, copies > {crowded} AS crowded))")
-    suffixes = save(texts.join(save(wanted), "doc_id").mapInArrow(array.fetch, _SUFFIXES))
+    suffixes = save(with_notes(texts, save(wanted)).mapInArrow(array.fetch, _SUFFIXES))
 
     in_order = suffixes.filter("NOT crowded").repartition("seed").sortWithinPartitions("seed", "after")
     passages = union_all(in_order.mapInArrow(array.compare, _PASSAGES), _tally(suffixes.filter("crowded"), array))
