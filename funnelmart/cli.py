@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
 from funnelmart.operators.checks import QualityError
-from funnelmart.plans import customer_totals, desk, ingest, refresh, sync
+from funnelmart.plans import customer_totals, desk, ingest, refresh, sheets, sync
 from funnelmart.plans.business_day import run_business_day
 from funnelmart.plans.dashboard import MART_ORDER, export_marts
 from funnelmart.plans.migration import migrate_legacy_export
@@ -24,7 +24,7 @@ from funnelmart.settings import Settings
 from funnelmart.sources.csv_files import WRITE_OPTIONS, format_for_export
 from funnelmart.sources.export_files import read_drop_folder
 from funnelmart.sources.store import Store
-from funnelmart.sources.tables import Sources
+from funnelmart.sources.tables import Sources, read_table
 from funnelmart.streaming import loads, summaries
 from funnelmart.streaming.feeds import read_feed, watch_drop_folder
 
@@ -71,9 +71,13 @@ class Commands:
         """Publish the run that a failed check held back."""
         log.info("run %d is published", refresh.release_held_run(self.spark, self.options.output))
 
+    def explain(self) -> None:
+        """List the phones that the latest publication shows differently from the one before."""
+        _show(refresh.explain_publication(self.spark, self.options.output))
+
     def watch(self) -> bool:
-        """Alert if the daily job never ran, is overdue or reported failed checks."""
-        seen = watch(self.options.output, self.sources[schemas.INVOICE_LINES], self.settings).collect()[0]
+        """Alert if the daily job never ran, is overdue, reported failed checks or did not publish."""
+        seen = watch(self.options.output, self.sources[schemas.INVOICE_LINES], self.settings, expect_marts=True).first()
         print(json.dumps(seen.asDict(), default=str))
         return seen.alert != "none"
 
@@ -100,6 +104,26 @@ class Commands:
         sync.sync_submissions(store, self.sources[schemas.SUBMISSIONS], self.sources, self.settings)
         _show(store.read("acknowledgements").groupBy("action").count())
 
+    def sweep(self) -> bool:
+        """Sync from the sellers' own sheets, get past unreadable ones, and note each seller's last sync and error."""
+        store = sync.open_lead_store(self.sources, self.options.output)
+        report = sheets.sweep_sheets(store, self.options.sheets, self.sources, self.settings)
+        _show(report)
+        return not report.filter("outcome = 'failed'").isEmpty()
+
+    def edit_leads(self) -> None:
+        """Apply a manager's cell edits to the central lead table. Each file of edits is applied once."""
+        edits = read_table(self.spark, self.options.edits, schemas.CELL_EDITS).withColumnRenamed("lead_row", "row_seq")
+        sync.edit_leads(sync.open_lead_store(self.sources, self.options.output), edits, self.options.edits)
+
+    def desk(self) -> None:
+        """Reopen, resolve conflicts, submit drafts, sync and close, in one pass."""
+        _show(desk.run_desk_cycle(self.sources, self.options.output, self.settings).groupBy("status").count())
+
+    def apply_saves(self) -> None:
+        """Replay the sellers' saves into their leads, and list those that were refused."""
+        _show(desk.apply_saves(self._store(), self.sources).groupBy("status").count())
+
     def submit_drafts(self) -> None:
         """Validate the sellers' drafts and make the good ones ready."""
         _show(desk.submit_drafts(self._store(), self.sources, self.settings).groupBy("status").count())
@@ -113,9 +137,10 @@ class Commands:
         _show(desk.close_leads(self._store(), self.sources, self.settings).groupBy("status").count())
 
     def reopen_leads(self) -> None:
-        """Give closed leads back to their sellers."""
-        lead_ids = self.spark.createDataFrame([(lead_id,) for lead_id in self.options.lead_ids], "lead_id string")
-        _show(desk.reopen_leads(self._store(), self.sources, lead_ids, self.settings).select("lead_id", "seller_id"))
+        """Give leads back to their sellers: those named, or else those that the event log asks for."""
+        named = [(lead_id, self.settings.as_of.replace(tzinfo=None)) for lead_id in self.options.lead_ids]
+        requests = self.spark.createDataFrame(named, "lead_id string, event_at timestamp_ntz") if named else None
+        _show(desk.reopen_leads(self._store(), self.sources, requests).filter("reopened").select("lead_id", "seller_id"))
 
     def extend_roster(self) -> None:
         """Register the sellers who are named on leads but not listed."""
@@ -217,7 +242,9 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("--override", action="store_true", help="publish even if a check fails")
     for name in ("ingest_invoices", "ingest_contacts"):
         commands[name].add_argument("--drop-folder", help="read the files in this folder, not the export_files table")
-    commands["reopen_leads"].add_argument("lead_ids", nargs="+")
+    commands["reopen_leads"].add_argument("lead_ids", nargs="*")
+    commands["sweep"].add_argument("--sheets", required=True, help="folder with one sheet per seller")
+    commands["edit_leads"].add_argument("edits", help="table with the columns lead_row, field and value")
     commands["stream"].add_argument("name", choices=FEEDS)
     arrivals = commands["stream"].add_mutually_exclusive_group(required=True)
     arrivals.add_argument("--feed", help="folder in which Parquet files of the table arrive")

@@ -11,14 +11,17 @@ from funnelmart.functions.text import contains_any, is_filled, label_key
 from funnelmart.settings import KeywordRule, Rules
 
 
+def matches(upper_text: str, rule: KeywordRule) -> str:
+    """Whether the text satisfies the rule."""
+    tests = [contains_any(upper_text, [keyword]) for keyword in rule.all_of]
+    if rule.any_of:
+        tests.append(contains_any(upper_text, rule.any_of))
+    return " AND ".join(tests)
+
+
 def first_match(upper_text: str, rules: Sequence[KeywordRule], default: str) -> str:
     """The label of the first rule that the text satisfies."""
-    branches = []
-    for rule in rules:
-        tests = [contains_any(upper_text, [keyword]) for keyword in rule.all_of]
-        if rule.any_of:
-            tests.append(contains_any(upper_text, rule.any_of))
-        branches.append(f"WHEN {' AND '.join(tests)} THEN {literal(rule.label)}")
+    branches = [f"WHEN {matches(upper_text, rule)} THEN {literal(rule.label)}" for rule in rules]
     return f"CASE {' '.join(branches)} ELSE {literal(default)} END" if branches else literal(default)
 
 
@@ -32,10 +35,14 @@ def channel(upper_origin: str, rules: Rules) -> str:
     return first_match(upper_origin, rules.channels, "other")
 
 
+def is_unknown_product(upper_product: str) -> str:
+    """Whether an item or an interest is missing. ``NAN`` is how spreadsheets export that."""
+    return f"coalesce({upper_product}, '') IN ('', 'NAN')"
+
+
 def product_category(upper_product: str, rules: Rules) -> str:
-    """The category of an item or an interest. ``NAN`` is how spreadsheets export a missing one."""
-    known = first_match(upper_product, rules.products, "other")
-    return f"IF(coalesce({upper_product}, '') IN ('', 'NAN'), 'unknown', {known})"
+    """The category of an item or an interest."""
+    return f"IF({is_unknown_product(upper_product)}, 'unknown', {first_match(upper_product, rules.products, 'other')})"
 
 
 def product_group(typed_group: str, upper_item: str, rules: Rules) -> str:

@@ -9,6 +9,7 @@ from funnelmart.functions.phones import phone_key, phone_kind
 from funnelmart.functions.text import is_blank, is_filled, label_key, name_key, trimmed
 from funnelmart.operators.frames import aggregate, derive, derive_once, project
 from funnelmart.operators.skew import first_per_key, flag_first, hot_keys, join_lookup
+from funnelmart.schemas import STORE_COLUMNS
 from funnelmart.settings import Settings
 
 # The order of an invoice's lines, before row_seq: by SKU, with missing SKUs last.
@@ -17,7 +18,7 @@ SKU_ORDER = ("sku IS NULL", "sku")
 
 def has_content(df: DataFrame) -> str:
     """Whether a row of ``df`` has any cell besides its position."""
-    return " OR ".join(f"{quoted(name)} IS NOT NULL" for name in df.columns if name != "row_seq")
+    return " OR ".join(f"{quoted(name)} IS NOT NULL" for name in df.columns if name not in STORE_COLUMNS)
 
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:

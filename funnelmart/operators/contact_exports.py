@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.phones import phone_key
-from funnelmart.operators.frames import aggregate, derive, derive_once, project
-from funnelmart.operators.skew import first_per_key, join_lookup, narrowed_to
+from funnelmart.operators.frames import aggregate, derive, project
+from funnelmart.operators.skew import first_per_key, join_lookup
 from funnelmart.settings import Settings
 from funnelmart.sources.export_files import IS_TEMPORARY, read_records
 
@@ -27,7 +27,7 @@ def contact_records(files: DataFrame, settings: Settings) -> DataFrame:
     cell = {column: f"cells[{at}]" for at, column in enumerate(headers)}
     return project(
         records,
-        "file_id", "record_no", "file_name", "dropped_at",
+        "file_id", "record_no", "file_name", "dropped_at", "flaws",
         readable="cells IS NOT NULL",
         has_phones=f"{cell['phone_raw']} IS NOT NULL",
         phone=f"IF(record_no > 0, {phone_key(cell['phone_raw'])}, NULL)",
@@ -40,13 +40,13 @@ def triage_contact_files(records: DataFrame) -> DataFrame:
     files = aggregate(
         records,
         ["file_id"],
-        **{name: f"min({name})" for name in ("file_name", "dropped_at", "readable", "has_phones")},
+        **{name: f"min({name})" for name in ("file_name", "dropped_at", "flaws", "readable", "has_phones")},
         records="max(record_no)",
         phones="count(phone)",
     )
     return project(
         files,
-        "file_id", "file_name", "dropped_at",
+        "file_id", "file_name", "dropped_at", "flaws",
         verdict=f"""CASE
             WHEN {IS_TEMPORARY} THEN 'skipped'
             WHEN NOT readable THEN 'unreadable'
@@ -66,5 +66,4 @@ def new_contacts(records: DataFrame, verdicts: DataFrame, stored: DataFrame) ->
     firsts = first_per_key(
         join_lookup(sightings, accepted, "file_id", "inner", spread_by="record_no"), ["phone"], "file_id, record_no"
     )
-    known = narrowed_to(project(derive_once(stored, "phone", phone_key("phone_raw")), "phone"), sightings, "phone")
-    return derive(firsts.join(known.distinct(), "phone", "left_anti"), phone_raw="phone")
+    return derive(firsts.join(stored.select("phone").distinct(), "phone", "left_anti"), phone_raw="phone")

@@ -10,7 +10,7 @@ from funnelmart.functions.literals import literal
 from funnelmart.functions.phones import phone_key
 from funnelmart.functions.text import is_blank
 from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
-from funnelmart.operators.skew import hot_keys, join_lookup, narrowed_to
+from funnelmart.operators.skew import NO_HOT_KEYS, hot_keys, join_lookup, narrowed_to
 from funnelmart.operators.validation import DUPLICATE
 from funnelmart.session import checkpoint
 
@@ -71,7 +71,7 @@ def reject_blocked(validated: DataFrame, blocked: DataFrame) -> DataFrame:
     """The validated rows, with the duplicate error on those whose ``row_seq`` is in ``blocked``."""
     marks = checkpoint(project(blocked, "row_seq", _duplicate=literal(DUPLICATE)))
     return derive(
-        join_lookup(validated, marks, "row_seq", hot={}), errors="coalesce(_duplicate, errors)"
+        join_lookup(validated, marks, "row_seq", hot=NO_HOT_KEYS), errors="coalesce(_duplicate, errors)"
     ).drop("_duplicate")
 
 

@@ -7,10 +7,11 @@ arrive many times, and only its first arrival counts.
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.dates import empty_runs, month_of, months_from, parse_day
+from funnelmart.functions.numbers import amount
 from funnelmart.functions.text import trimmed
 from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.ledger import is_volume_drop
-from funnelmart.operators.skew import first_per_key, join_lookup
+from funnelmart.operators.skew import first_per_key, join_lookup, narrowed_to
 from funnelmart.schemas import INVOICE_FIELDS
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
@@ -41,12 +42,13 @@ def invoice_records(files: DataFrame, settings: Settings) -> DataFrame:
 def triage_invoice_files(records: DataFrame, file_log: DataFrame | None = None) -> DataFrame:
     """One row per file with its ``verdict`` and, if it is accepted, its ``rows_read`` and the days they span.
 
-    A file is a ``duplicate`` if the same bytes were accepted before, here or in the ``file_log``.
+    A file is a ``duplicate`` if the same bytes were accepted before, here or in the ``file_log``. ``flaws`` warns of
+    bytes or quotes that may have garbled or swallowed some of its records.
     """
     files = aggregate(
         records,
         ["file_id"],
-        **{name: f"max({name})" for name in ("file_name", "dropped_at", "content_md5", "missing")},
+        **{name: f"max({name})" for name in ("file_name", "dropped_at", "content_md5", "missing", "flaws")},
         records="max(record_no)",
         rows_read=f"count_if({_IS_LINE})",
         first_day=f"min(IF({_IS_LINE}, day, NULL))",
@@ -55,7 +57,6 @@ def triage_invoice_files(records: DataFrame, file_log: DataFrame | None = None)
     own_merits = f"""CASE
         WHEN {IS_TEMPORARY} THEN 'skipped'
         WHEN NOT {IS_CSV} THEN 'not_csv'
-        WHEN missing IS NULL THEN 'unreadable'
         WHEN records = 0 THEN 'empty'
         WHEN missing != '' THEN 'missing_columns'
         WHEN rows_read = 0 THEN 'no_invoice_ids'
@@ -76,7 +77,7 @@ def triage_invoice_files(records: DataFrame, file_log: DataFrame | None = None)
     )
     return project(
         judged,
-        "file_id", "file_name", "dropped_at", "content_md5", "verdict",
+        "file_id", "file_name", "dropped_at", "content_md5", "verdict", "flaws",
         missing="IF(verdict = 'missing_columns', missing, NULL)",
         **{name: f"IF(verdict = 'accepted', {name}, NULL)" for name in ("rows_read", "first_day", "last_day")},
     )
@@ -89,16 +90,65 @@ def accepted_lines(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     return join_lookup(lines, accepted, "file_id", "inner", spread_by="record_no")
 
 
+def with_line_keys(raw_lines: DataFrame) -> DataFrame:
+    """Add ``invoice_key`` and ``sku_key``, which tell whether two rows are the same line."""
+    return derive(raw_lines, invoice_key=LINE_KEY["invoice_id"], sku_key=LINE_KEY["sku"])
+
+
 def new_invoice_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """The first arrival of each invoice and SKU that is not ``stored`` yet, with empty cells as null.
 
-    A later file never corrects a stored line: the store is the record of what was first reported.
+    A later file never corrects a stored line: the store is the record of what was first reported. Stored lines
+    and the result both have the keys of :func:`with_line_keys`.
     """
     firsts = first_per_key(lines.drop("day"), list(LINE_KEY), "file_id, record_no")
-    unseen = firsts.join(project(stored, **LINE_KEY).distinct(), list(LINE_KEY), "left_anti")
+    firsts, keys = derive(firsts, invoice_key="invoice_id", sku_key="sku"), ["invoice_key", "sku_key"]
+    unseen = firsts.join(stored.select(keys).distinct(), keys, "left_anti")
     return derive(unseen, **{name: f"nullif({name}, '')" for name in INVOICE_FIELDS})
 
 
+def reconcile_with_store(lines: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Each invoice of :func:`accepted_lines` as its latest file shows it, beside what the store has.
+
+    A load only appends, so a corrected total or day never reaches the store, and only this comparison shows it.
+    ``state`` is the first that applies of ``missing``, ``total_differs``, ``day_differs``, ``lines_differ``, ``same``.
+    """
+    total = f"{amount('total_raw')} AS total"
+    known = narrowed_to(derive(raw_lines, **LINE_KEY), lines, "invoice_id")
+    both = union_all(
+        project(lines, *LINE_KEY, "file_id", export=f"struct(-file_id AS age, record_no, day, {total})"),
+        project(known, *LINE_KEY, stored=f"struct(row_seq, {parse_day('time_raw')} AS day, {total})"),
+    )
+    # A SKU is in its invoice's latest file exactly if that is its own latest file.
+    firsts = {"export": "min(export)", "stored": "min(stored)"}
+    skus = aggregate(both, list(LINE_KEY), file_id="max(file_id)", **firsts)
+    files = aggregate(skus, ["invoice_id", "file_id"], skus="count(*)", kept="count(stored)", **firsts)
+    invoices = aggregate(
+        files,
+        ["invoice_id"],
+        missing_skus="max_by(skus - kept, file_id)",
+        extra_skus="sum(kept) - max_by(kept, file_id)",
+        file_id="max(file_id)",
+        **firsts,
+    )
+    return project(
+        invoices,
+        "invoice_id",
+        "file_id",
+        state="""CASE
+            WHEN stored IS NULL THEN 'missing'
+            WHEN export.total != stored.total THEN 'total_differs'
+            WHEN NOT export.day <=> stored.day THEN 'day_differs'
+            WHEN missing_skus + extra_skus > 0 THEN 'lines_differ'
+            ELSE 'same'
+        END""",
+        **{f"{side}_{name}": f"{side}.{name}" for name in ("day", "total") for side in firsts},
+        difference="export.total - coalesce(stored.total, 0)",
+        missing_skus="missing_skus",
+        extra_skus="extra_skus",
+    )
+
+
 def invoice_file_warnings(lines: DataFrame, ledger: DataFrame, settings: Settings) -> DataFrame:
     """For each file of :func:`accepted_lines`, the signs that it is old or incomplete, judged against the ``ledger``.
 

@@ -7,6 +7,7 @@ each of their invoice lines, for reports that need the line.
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.dates import parse_day
+from funnelmart.functions.numbers import total
 from funnelmart.functions.phones import phone_key, phone_kind
 from funnelmart.functions.text import is_filled
 from funnelmart.operators.classify import classify_channels
@@ -186,3 +187,26 @@ def build_master(people: DataFrame, lines: DataFrame, settings: Settings) -> Dat
         **{name: name for name in (*LEAD_DETAILS, *LINE_DETAILS)},
     )
     return union_all(master, project(people.filter("NOT is_linked"), *person, "revenue", "phone_kind"))
+
+
+def master_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The phones whose segment, channel, leads or revenue differ between two masters.
+
+    ``change`` is ``added``, ``removed`` or ``changed``. All phoneless rows count as the phone ``NONE``.
+    """
+    measures = {
+        "segment": "max(IF({} AND phone IS NOT NULL, segment, NULL))",
+        "channel": "max(IF({} AND phone IS NOT NULL, channel, NULL))",
+        "leads": total("f_inbox", "{}"),
+        "revenue": total("revenue", "{}"),
+    }
+    sides = {"before": "NOT is_after", "after": "is_after"}
+    columns = {f"{name}_{side}": value.format(test) for name, value in measures.items() for side, test in sides.items()}
+    phones = aggregate(
+        union_all(derive(before, is_after="false"), derive(after, is_after="true")),
+        ["phone"],
+        change="CASE WHEN min(is_after) THEN 'added' WHEN max(is_after) THEN 'changed' ELSE 'removed' END",
+        **columns,
+    )
+    moved = phones.filter(" OR ".join(f"NOT {name}_before <=> {name}_after" for name in measures))
+    return derive(moved, phone="coalesce(phone, 'NONE')")

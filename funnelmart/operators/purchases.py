@@ -1,5 +1,7 @@
 """Invoice lines reduced to one row per phone. This happens before any join, so no join ever sees a hot phone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.labels import is_entry_offer
@@ -27,29 +29,33 @@ def purchase_history(lines: DataFrame, settings: Settings) -> DataFrame:
 
 
 def offer_history(lines: DataFrame, settings: Settings) -> DataFrame:
-    """:func:`purchase_history` without ``window_invoices``, plus what followed each phone's first entry offer.
+    """:func:`purchase_history` without ``window_invoices``, plus what followed each phone's first entry offer."""
+    tagged = derive(lines, _item=f"IF({IS_PURCHASE}, upper(item_name), NULL)")
+    tagged = derive(tagged, is_offer=is_entry_offer("_item", settings.rules))
+    return follow_offers(tagged, ["phone"], **_measures(settings))
+
+
+def follow_offers(tagged: DataFrame, buyer: Sequence[str], /, **measures: tuple[str, str]) -> DataFrame:
+    """For each ``buyer``, the first purchase that is marked ``is_offer`` and what followed it, beside any measures.
 
     Another purchase on the day of the offer is a cross-sell; one on a later day is an upsell. Lines are first
-    reduced to one row per phone and day, so the window over a phone is bounded by the calendar.
+    reduced to one row per buyer and day, so the window over a buyer is bounded by the calendar.
     """
-    measures = _measures(settings)
-    tagged = derive(lines, _item=f"IF({IS_PURCHASE}, upper(item_name), NULL)")
-    tagged = derive(tagged, is_offer=is_entry_offer("_item", settings.rules))
     is_other = f"{IS_PURCHASE} AND NOT is_offer"
     visits = aggregate(
         tagged,
-        ["phone", "invoice_date"],
+        [*buyer, "invoice_date"],
         **{name: f"{merge}({value})" for name, (merge, value) in measures.items()},
         took_offer="max(is_offer)",
         offer="min(IF(is_offer, struct(invoice_date, invoice_id, item_name, revenue), NULL))",
         other=f"min(IF({is_other}, struct(invoice_date, invoice_id, item_name), NULL))",
         other_revenue=total("revenue", is_other),
     )
-    since_offer = derive(visits, offer_date="min(IF(took_offer, invoice_date, NULL)) OVER (PARTITION BY phone)")
+    offer_date = f"min(IF(took_offer, invoice_date, NULL)) OVER (PARTITION BY {', '.join(buyer)})"
     came_back = "invoice_date > offer_date AND other_revenue > 0"
     history = aggregate(
-        since_offer,
-        ["phone"],
+        derive(visits, offer_date=offer_date),
+        buyer,
         **{name: f"{merge}({name})" for name, (merge, _) in measures.items()},
         offer_date="min(offer_date)",
         offer_item="min(offer).item_name",

@@ -8,70 +8,80 @@ from funnelmart.functions import labels
 from funnelmart.functions.literals import literal
 from funnelmart.functions.numbers import total
 from funnelmart.operators.cleaning import apply_aliases
-from funnelmart.operators.frames import aggregate, derive
-from funnelmart.settings import RuleVersion
+from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
+from funnelmart.operators.purchases import IS_PURCHASE, follow_offers
+from funnelmart.operators.rule_books import RuleBook
 
-AS_DATED = "as_dated"
 _MEASURES = {"leads": "f_inbox", "buyers": "f_ordered", "revenue": "revenue"}
 
 
-def restate_by_rule_version(master: DataFrame, aliases: DataFrame, versions: Sequence[RuleVersion]) -> DataFrame:
-    """Leads, buyers and revenue by channel, product category and entry offer, under each version of the rules.
+def restate(master: DataFrame, lines: DataFrame, aliases: DataFrame, books: Sequence[RuleBook]) -> DataFrame:
+    """Leads, buyers and revenue under each rule book, and in ``*_change`` their distance from its ``baseline`` book.
 
-    Each version is applied to all history, and its ``*_change`` columns compare it with the version before. The
-    extra view ``as_dated`` labels each chat and each sale by the version in force on its day (the first version
-    also covers earlier days); it is compared with the first version. All views and dimensions have equal totals.
+    The dimensions ``channel``, ``product_category`` and ``entry_offer`` relabel the master, so their totals are
+    equal in every book. ``offer_funnel`` follows each book's entry-offer buyers anew, over all ``lines``, with the
+    labels ``offer``, ``cross_sell`` and ``upsell``.
     """
-    versions = sorted(versions, key=lambda version: version.effective_from)
-    names = [*(version.name for version in versions), AS_DATED]
-    if not versions or len(set(names)) < len(names) or len({v.effective_from for v in versions}) < len(versions):
-        raise ValueError("give at least one rule version, each with its own name and effective date")
+    if not books:
+        raise ValueError("give at least one rule book")
+    side_by_side = aggregate(
+        union_all(_relabelled(master, aliases, books), _offer_funnels(lines, books)),
+        ["dimension", "label"],
+        **{name: f"array({', '.join(total(name, f'book = {at}') for at in range(len(books)))})" for name in _MEASURES},
+    )
+    rows = []
+    for at, book in enumerate(books):
+        columns = [
+            f"{literal(book.name)} AS rule_version",
+            f"date({literal(book.effective_from)}) AS effective_from",
+            "dimension",
+            "label",
+            *(f"{measure}[{at}] AS {measure}" for measure in _MEASURES),
+            *(f"{measure}[{at}] - {measure}[{book.baseline}] AS {measure}_change" for measure in _MEASURES),
+        ]
+        rows.append(f"struct({', '.join(columns)})")
+    return side_by_side.selectExpr(f"inline(array({', '.join(rows)}))")
+
+
+def _relabelled(master: DataFrame, aliases: DataFrame, books: Sequence[RuleBook]) -> DataFrame:
+    turning_days = sorted({day for book in books for day in book.turning_days}, reverse=True)
 
-    def in_force(day: str) -> str:
-        return " + ".join(["0", *(f"int(coalesce({day} >= {literal(v.effective_from)}, false))" for v in versions[1:])])
+    def period(day: str) -> str:
+        starts = "".join(f"WHEN {day} >= {literal(start)} THEN {literal(start)} " for start in turning_days)
+        return f"CASE {starts}WHEN true THEN DATE '1600-01-01' END"
 
-    # Rules only look at these texts, so rows that share them are summed before any version is applied.
+    # Rules only look at these texts and periods, so rows that share them are summed before any book is applied.
     texts = aggregate(
         master,
         [
             "chat_page", "source", "upper(item_name) AS item", "upper(coalesce(item_name, interest)) AS product",
             "IF(lead_date IS NULL, channel, NULL) AS leadless_channel",
-            f"{in_force('lead_date')} AS chat_version",
-            f"{in_force('coalesce(invoice_date, lead_date)')} AS sale_version",
+            f"{period('lead_date')} AS chat_day",
+            f"{period('coalesce(invoice_date, lead_date)')} AS sale_day",
         ],
         **{name: total(column) for name, column in _MEASURES.items()},
     )
-    texts = derive(texts, typed=labels.origin_text("chat_page", "source"))
-    texts = derive(apply_aliases(texts, aliases, "product"), corrected=labels.origin_text("chat_page", "source"))
+    texts = apply_aliases(derive(texts, typed="upper(source)"), aliases, "product")
+    for at, book in enumerate(books):
+        spelled = f"IF(chat_day >= {literal(book.aliases_from)}, source, typed)"
+        source = book.label("source", "typed", "chat_day", spelled)
+        category = book.label("product", "product", "sale_day", "'other'")
+        labelled = f"""map(
+            'channel', coalesce(leadless_channel, {book.label("channel", "origin", "chat_day", "'other'")}),
+            'product_category', IF({labels.is_unknown_product("product")}, 'unknown', {category}),
+            'entry_offer', {book.label("offer", "item", "sale_day", "'other'")})"""
+        texts = derive_once(derive_once(texts, "origin", labels.origin_text("chat_page", source)), f"book_{at}", labelled)
+    every_book = f"posexplode(array({', '.join(f'book_{at}' for at in range(len(books)))})) AS (book, labels)"
+    return project(project(texts, *_MEASURES, every_book), *_MEASURES, "book", "explode(labels) AS (dimension, label)")
 
-    channels, categories, offers = [], [], []
-    for version in versions:
-        origin = "corrected" if version.correct_sources else "typed"
-        channels.append(f"coalesce(leadless_channel, {labels.channel(origin, version.rules)})")
-        categories.append(labels.product_category("product", version.rules))
-        offers.append(f"IF({labels.is_entry_offer('item', version.rules)}, 'entry_offer', 'other')")
-    by_dimension = texts.selectExpr(
-        *_MEASURES,
-        f"""stack(3,
-            'channel', array({", ".join(channels)}), chat_version,
-            'product_category', array({", ".join(categories)}), sale_version,
-            'entry_offer', array({", ".join(offers)}), sale_version
-        ) AS (dimension, labels, dated)""",
-    )
-    by_view = by_dimension.selectExpr("*", "posexplode(labels || array(labels[dated])) AS (view, label)")
-    side_by_side = aggregate(
-        by_view,
-        ["dimension", "label"],
-        **{name: f"array({', '.join(total(name, f'view = {at}') for at in range(len(names)))})" for name in _MEASURES},
-    )
 
-    rows = []
-    for at, name in enumerate(names):
-        since, against = (None, 0) if name == AS_DATED else (versions[at].effective_from, max(at - 1, 0))
-        columns = [
-            f"{literal(name)} AS rule_version", f"date({literal(since)}) AS effective_from", "dimension", "label"
-        ]
-        columns += [f"{measure}[{at}] AS {measure}" for measure in _MEASURES]
-        columns += [f"{measure}[{at}] - {measure}[{against}] AS {measure}_change" for measure in _MEASURES]
-        rows.append(f"struct({', '.join(columns)})")
-    return side_by_side.selectExpr(f"inline(array({', '.join(rows)}))")
+def _offer_funnels(lines: DataFrame, books: Sequence[RuleBook]) -> DataFrame:
+    offers = ", ".join(f"{book.label('offer', 'item', 'invoice_date', 'NULL')} IS NOT NULL" for book in books)
+    purchases = derive_once(lines.filter(IS_PURCHASE), "item", "upper(item_name)")
+    buyers = follow_offers(project(purchases, "*", f"posexplode(array({offers})) AS (book, is_offer)"), ["book", "phone"])
+    steps = """stack(3,
+        'offer', 1, offer_revenue,
+        'cross_sell', int(cross_sell), cross_sell_revenue,
+        'upsell', int(upsell_revenue > 0), upsell_revenue
+    ) AS (label, buyers, revenue)"""
+    return project(buyers.filter("offer_date IS NOT NULL"), "book", steps, dimension="'offer_funnel'")

@@ -1,4 +1,4 @@
-"""The sequential heart of the lead sync: each decision depends on what the ones before it made central.
+"""Replaying a lead that has too many submissions for one task, although each depends on the ones before it.
 
 These functions run inside Spark tasks, on rows that Spark has partitioned and sorted. The module is shipped to
 the executors by value, so it imports nothing from the package.
@@ -40,32 +40,21 @@ def action_for(central: dict | None, base_checksum: str | None, revision: int) -
     return "UPDATE" if revision > central["revision"] else "IGNORE"
 
 
-def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each row's ``action`` and the central version ``before`` it.
+def applied_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``row_seq`` of each valid submission that becomes the central version.
 
     Rows come sorted by lead, piece and ``row_seq``. A row without ``row_seq`` gives its piece's starting version.
     """
-    current = central = carried = None
+    piece = central = None
     for batch in batches:
-        # Versions stay in Arrow and are referred to by position. The one in force is carried over at the end.
-        version = batch["version"]
-        versions = pa.concat_arrays([version, carried]) if central else version
-        if central:
-            central["at"] = len(version)
-        columns = [batch[name] for name in ("lead_id", "piece", "errors", "base_checksum")]
-        columns += [batch["row_seq"].is_null(), version.field("revision"), version.field("checksum")]
-        rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
-        actions, befores = [], []
-        for at, (lead_id, piece, errors, base_checksum, is_start, revision, checksum) in enumerate(rows):
-            if (lead_id, piece) != current:
-                current, central = (lead_id, piece), None
-            actions.append("REJECT" if errors else action_for(central, base_checksum, revision))
-            befores.append(central["at"] if central else None)
-            if is_start or actions[-1] in APPLIED:
-                central = {"at": at, "revision": revision, "checksum": checksum}
-        carried = versions.take([central["at"]]) if central else None
-        decided = batch.append_column("action", pa.array(actions, pa.string()))
-        yield decided.append_column("before", versions.take(pa.array(befores, pa.int32())))
+        applied = []
+        for row in batch.to_pylist():
+            if (row["lead_id"], row["piece"]) != piece:
+                piece, central = (row["lead_id"], row["piece"]), None
+            if action_for(central, row["base_checksum"], row["revision"]) in APPLIED:
+                central = row
+                applied.append(row["row_seq"])
+        yield pa.record_batch({"row_seq": pa.array(applied, pa.int64())})
 
 
 def find_shortcuts(piece: pa.Table) -> pa.Table:

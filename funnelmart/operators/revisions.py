@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelmart.functions import images
-from funnelmart.functions.literals import quoted
+from funnelmart.functions.literals import one_of, quoted
 from funnelmart.functions.text import is_filled
 from funnelmart.operators import revision_steps
 from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
 from funnelmart.operators.ordering import number_rows
 from funnelmart.operators.sellers import registry
-from funnelmart.operators.skew import hot_keys, join_lookup, narrowed_to, split_sequences
+from funnelmart.operators.skew import hot_keys, join_lookup, split_sequences
 from funnelmart.operators.validation import error_details, error_list, validate_submissions
+from funnelmart.schemas import BUSINESS_FIELDS
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
 
@@ -26,6 +27,8 @@ cloudpickle.register_pickle_by_value(revision_steps)
 IS_APPLIED = f"action IN {revision_steps.APPLIED}"
 OUTCOME_COLUMNS = ("row_seq", "lead_id", "seller_id", "errors")
 _VERSION = "struct(row_seq, coalesce(revision, 0) AS revision, md5(image) AS checksum, image)"
+# The cells that preparing a submission may change.
+PREPARED_FIELDS = ("seller", "source", "phone_raw")
 _TRACKING_STATUS = "CASE action WHEN 'REJECT' THEN 'ERROR' WHEN 'CONFLICT' THEN 'CONFLICT' ELSE 'IMPORTED' END"
 
 
@@ -42,6 +45,7 @@ def prepare_submissions(
     prepared = project(
         derive(validate_submissions(ready, catalog, aliases, settings), phone_raw="coalesce(phone, phone_raw)"),
         "row_seq", "lead_id", "seller_id", "revision", "errors", "phone", "lead_date", "duplicate_reason",
+        *PREPARED_FIELDS,
         batch_id="coalesce(batch_id, '')",
         submitted_at="coalesce(submitted_at, updated_at)",
         base_checksum=f"IF({is_filled('base_checksum')}, base_checksum, NULL)",
@@ -50,47 +54,68 @@ def prepare_submissions(
     return checkpoint(prepared)
 
 
-def central_rows(leads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The central row of each ``lead_id`` in ``wanted``: of the rows that carry the id, the last."""
-    ids = union_all(
-        project(narrowed_to(leads, wanted, "lead_id"), "lead_id", "row_seq"), project(wanted, "lead_id", wanted="true")
-    )
-    latest = aggregate(ids.filter("lead_id IS NOT NULL"), ["lead_id"], row_seq="max(row_seq)", wanted="max(wanted)")
-    return leads.filter("lead_id IS NOT NULL").join(latest.filter("wanted"), "row_seq", "left_semi")
-
-
-def decide_revisions(screened: DataFrame, leads: DataFrame) -> DataFrame:
-    """Decide prepared, duplicate-screened submissions in ``row_seq`` order against the central table ``leads``.
+def decide_revisions(screened: DataFrame, central: DataFrame) -> DataFrame:
+    """Decide prepared, duplicate-screened submissions in ``row_seq`` order, given their leads' ``central`` rows.
 
     Each row gets an ``action`` (REJECT, APPEND, CONFLICT, IGNORE or UPDATE), its ``errors``, its own ``version``,
     and the lead's central version ``before`` and ``after`` it. A version is ``(row_seq, revision, checksum, image)``.
 
-    Leads are replayed side by side. A lead with very many submissions is cut into pieces, which are replayed side
-    by side too, once the version that each starts from has been worked out.
+    Only the question of which rows apply is sequential, and it needs just their revisions and checksums. A lead
+    with very many submissions is cut into pieces, which are replayed side by side once the version that each starts
+    from has been worked out.
     """
     rows = project(
         screened,
         "lead_id", "row_seq", "seller_id", "batch_id", "submitted_at", "duplicate_reason", "base_checksum", "errors",
+        *PREPARED_FIELDS,
         version=_VERSION,
     )
-    central = derive(central_rows(leads, screened), image=images.image())
-    stored = project(central, "lead_id", piece="0", version=_VERSION)
+    starts = project(derive(central, image=images.image()), "lead_id", piece="0", version=_VERSION)
     hot = hot_keys(screened, "lead_id")
     rows = split_sequences(rows, "lead_id", ["row_seq"], hot)
     if hot:
-        stored = checkpoint(stored)
-        stored = union_all(stored, _piece_starts(rows.filter("piece > 0"), stored))
+        starts = union_all(starts, checkpoint(_piece_starts(rows.filter("piece > 0"), starts)))
 
     # Starting versions have no row_seq, so they sort to the front of their piece.
-    together = union_all(rows, stored).repartition("lead_id", "piece")
-    ordered = together.sortWithinPartitions("lead_id", "piece", "row_seq")
-    schema = derive(ordered, action="''", before="version").schema.toNullable()
-    decided = ordered.mapInArrow(revision_steps.decide, schema).filter("row_seq IS NOT NULL")
-    return derive(
-        decided.drop("piece", "base_checksum"),
-        errors="IF(action = 'CONFLICT', 'CONFLICT', errors)",
-        after=f"IF({IS_APPLIED}, version, before)",
+    steps = project(
+        union_all(rows.filter("errors = ''"), starts),
+        "lead_id", "piece", "row_seq", "base_checksum", "version.revision", "version.checksum",
     )
+    applied = _applied_rows(steps.filter("piece = 0"))
+    if hot:
+        pieces = steps.filter("piece > 0").repartition("lead_id", "piece")
+        ordered = pieces.sortWithinPartitions("lead_id", "piece", "row_seq")
+        applied = union_all(applied, ordered.mapInArrow(revision_steps.applied_rows, "row_seq bigint"))
+    marked = rows.join(derive(applied.dropna(), applies="true"), "row_seq", "left")
+    earlier = "PARTITION BY lead_id, piece ORDER BY row_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    placed = derive(
+        union_all(marked, derive(starts, applies="true")),
+        before=f"last(IF(applies, version, NULL), true) OVER ({earlier})",
+    )
+    decided = derive(
+        placed.filter("row_seq IS NOT NULL"),
+        action="""CASE
+            WHEN errors != '' THEN 'REJECT'
+            WHEN before IS NULL THEN 'APPEND'
+            WHEN applies THEN 'UPDATE'
+            WHEN base_checksum != before.checksum THEN 'CONFLICT'
+            ELSE 'IGNORE'
+        END""",
+        after="IF(applies, version, before)",
+    )
+    return derive(decided, errors="IF(action = 'CONFLICT', action, errors)").drop("piece", "base_checksum", "applies")
+
+
+def _applied_rows(steps: DataFrame) -> DataFrame:
+    """The ``row_seq`` of each step that becomes its lead's central version, by a fold over the lead's steps."""
+    takes = "held.checksum IS NULL OR step.revision > held.revision AND coalesce(step.base = held.checksum, true)"
+    fold = f"""aggregate(
+        sort_array(collect_list(struct(row_seq, revision, checksum, base_checksum AS base))),
+        struct(0 AS revision, string(NULL) AS checksum, CAST(array() AS array<bigint>) AS applied),
+        (held, step) -> IF(
+            {takes}, struct(step.revision, step.checksum, array_append(held.applied, step.row_seq) AS applied), held)
+    )"""
+    return project(aggregate(steps, ["lead_id"], final=fold), row_seq="explode(final.applied)")
 
 
 def _piece_starts(pieces: DataFrame, stored: DataFrame) -> DataFrame:
@@ -142,7 +167,7 @@ def acknowledgements(decisions: DataFrame) -> DataFrame:
     """What each seller is told: the decision, the row's new status, and the central version to build on."""
     return project(
         decisions,
-        "row_seq", "lead_id", "seller_id", "action", "errors",
+        "row_seq", "lead_id", "seller_id", "action", "errors", *PREPARED_FIELDS,
         status=_TRACKING_STATUS,
         central_revision="after.revision",
         central_checksum="after.checksum",
@@ -164,29 +189,50 @@ def lead_outcomes(acknowledged: DataFrame) -> DataFrame:
     )
 
 
-def central_changes(decisions: DataFrame, leads: DataFrame, last_row_seq: int) -> tuple[DataFrame, int]:
-    """The rows to upsert into ``leads`` by ``row_seq``, and how many of them are new.
+def target_rows(decisions: DataFrame, central: DataFrame, last_row_seq: int) -> tuple[DataFrame, int]:
+    """The ``central`` rows plus an empty row for each new lead, and how many are new.
+
+    New leads follow ``last_row_seq`` in the order of their first submission, which is their ``appended_seq``.
+    """
+    new = project(decisions.filter("action = 'APPEND'"), "lead_id", appended_seq="row_seq")
+    appended, count = number_rows(new, ["appended_seq"], "row_seq", last_row_seq)
+    return union_all(central, appended), count
+
+
+def central_changes(decisions: DataFrame, targets: DataFrame) -> DataFrame:
+    """The :func:`target_rows` that the decisions change, with their new content.
 
-    An updated lead keeps its place and any columns that the sync does not write. New leads follow ``last_row_seq``
-    in the order of their first submission. ``origin_seq`` is the submission that the content came from.
+    A row keeps its place and any columns that the sync does not write. ``origin_seq`` is the submission that the
+    content came from.
     """
-    new = project(decisions.filter("action = 'APPEND'"), "lead_id", first_seq="row_seq")
-    appended, count = number_rows(new, ["first_seq"], "new_place", last_row_seq)
     content = "struct(row_seq AS origin_seq, version.revision, version.image, batch_id, submitted_at, seller_id)"
-    final = aggregate(
-        decisions.filter(IS_APPLIED),
-        ["lead_id"],
-        old_place="min_by(before.row_seq, row_seq)",
-        latest=f"max_by({content}, row_seq)",
-    )
-    placed = project(
-        final.join(appended, "lead_id", "left"), "lead_id", "latest.*", row_seq="coalesce(old_place, new_place)"
-    )
-    rows = derive_once(placed, "fields", images.record_from_image("image"))
+    final = aggregate(decisions.filter(IS_APPLIED), ["lead_id"], latest=f"max_by({content}, row_seq)")
+    rows = derive_once(project(final, "lead_id", "latest.*"), "fields", images.record_from_image("image"))
     rows = project(rows, "*", "fields.*").drop("image", "fields")
-    if untouched := [quoted(name) for name in leads.columns if name not in rows.columns]:
-        rows = rows.join(project(leads, "row_seq", *untouched), "row_seq", "left")
-    return rows, count
+    untouched = (quoted(name) for name in targets.columns if name not in rows.columns)
+    return rows.join(project(targets, "lead_id", *untouched), "lead_id")
+
+
+def with_targets(log: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add each entry's ``target_row`` in the central table, and the table and row where that row began."""
+    places = project(
+        targets,
+        "lead_id",
+        target_row="row_seq",
+        target_origin="IF(appended_seq IS NULL, 'leads', 'submissions')",
+        target_seq="coalesce(appended_seq, row_seq)",
+    )
+    return join_lookup(log, places, "lead_id")
+
+
+def apply_cell_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """The edited central rows. An edit gives one business ``field`` of the row at ``row_seq`` a new ``value``."""
+    cells = checkpoint(aggregate(edits, ["row_seq", "field"], values="collect_set(struct(string(value) AS value))"))
+    if faulty := cells.filter(f"size(values) > 1 OR NOT {one_of('field', BUSINESS_FIELDS)}").first():
+        raise ValueError(f"{faulty.field!r} in row {faulty.row_seq} is no business field, or is given two values")
+    changes = aggregate(cells, ["row_seq"], _new="map_from_entries(collect_list(struct(field, values[0].value)))")
+    edited = {name: f"IF(map_contains_key(_new, '{name}'), _new['{name}'], {name})" for name in BUSINESS_FIELDS}
+    return derive(rows.join(changes, "row_seq"), **edited).drop("_new")
 
 
 def audit_log(decisions: DataFrame) -> DataFrame:
@@ -234,10 +280,22 @@ def error_queue(decisions: DataFrame) -> DataFrame:
     )
 
 
+def settle_earlier(queue: DataFrame, acknowledged: DataFrame) -> DataFrame:
+    """The open items of earlier syncs whose lead has a submission that went through in this one, now RESOLVED."""
+    successes = acknowledged.filter("errors = ''")
+    firsts = aggregate(successes, ["lead_id"], resolved_by="min(row_seq)", resolved_at="min(synced_at)")
+    still_open = queue.filter("status = 'OPEN'").drop("resolved_by", "resolved_at")
+    return derive(join_lookup(still_open, firsts, "lead_id", "inner"), status="'RESOLVED'")
+
+
 def settle_kept_leads(queue: DataFrame, resolutions: DataFrame) -> DataFrame:
-    """The queue with every item RESOLVED whose lead a manager has settled by keeping the central row."""
-    kept = project(resolutions.filter("choice = 'keep_central'"), "lead_id", _kept="true")
-    return derive(join_lookup(queue, kept, "lead_id"), status="IF(_kept, 'RESOLVED', status)").drop("_kept")
+    """The queue with every item RESOLVED whose lead a manager has settled by keeping the central row.
+
+    ``resolved_at`` is the time of that choice.
+    """
+    kept = project(resolutions.filter("choice = 'keep_central'"), "lead_id", resolved_at="chosen_at")
+    settled = join_lookup(queue.drop("resolved_at"), kept, "lead_id")
+    return derive(settled, status="IF(resolved_at IS NULL, status, 'RESOLVED')")
 
 
 def _add_changed_fields(df: DataFrame, before_json: str, after_json: str) -> DataFrame:

@@ -19,9 +19,11 @@ STATUS_LISTS = ("contact_status", "process_status")
 
 
 def registry(sellers: DataFrame) -> DataFrame:
-    """Each seller's latest registry row, with ``active`` as a boolean."""
-    listed = project(sellers.filter(is_filled("seller_id")), *SELLERS.columns)
-    return derive(first_per_key(listed, ["seller_id"], "-row_seq"), active=one_of(label_key("active"), ACTIVE_WORDS))
+    """Each seller's latest registry row, with ``active`` as a boolean. An ``unconfirmed`` row displaces no other."""
+    unconfirmed = "unconfirmed <=> true" if "unconfirmed" in sellers.columns else "false"
+    listed = project(sellers.filter(is_filled("seller_id")), *SELLERS.columns, _yields=unconfirmed)
+    latest = first_per_key(listed, ["seller_id"], "_yields, -row_seq").drop("_yields")
+    return derive(latest, active=one_of(label_key("active"), ACTIVE_WORDS))
 
 
 def observed_sellers(raw_leads: DataFrame, settings: Settings) -> DataFrame:

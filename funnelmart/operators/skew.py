@@ -7,40 +7,47 @@ are processed; results are the same for any choice.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.functions.literals import one_of
 from funnelmart.operators.frames import aggregate, derive, project, union_all
-from funnelmart.session import checkpoint, fits_one_task
+from funnelmart.session import checkpoint, fits_one_task, is_broadcastable, save
 
 HOT_ROWS_SETTING = "spark.funnelmart.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
-MAX_HOT_KEYS = 10_000
 MAX_PIECE_ROWS = 500_000
 # A key at the threshold shows up this often in the probe, which makes missing a much larger one all but impossible.
 _PROBE_HITS = 40
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_SHARE = 8
 
-HotKeys = Mapping[object, int]
 
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored ``table`` of every hot ``_key`` with its estimated ``_rows``, and their sum. False if there is none."""
 
-def hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """The values of ``key`` with more than about ``spark.funnelmart.hotKeyRows`` rows, and their estimated rows.
+    table: DataFrame | None = None
+    rows: int = 0
 
-    At most ``MAX_HOT_KEYS`` are returned, the largest first, so any other key holds under a ten-thousandth of the
-    table.
-    """
+    def __bool__(self) -> bool:
+        return self.rows > 0
+
+
+NO_HOT_KEYS = HotKeys()
+
+
+def hot_keys(df: DataFrame, key: str) -> HotKeys:
+    """All values of ``key`` with more than about ``spark.funnelmart.hotKeyRows`` rows."""
     if fits_one_task(df):
-        return {}
+        return NO_HOT_KEYS
     hot_rows = _hot_rows(df)
     fraction = min(1.0, _PROBE_HITS / hot_rows)
-    counts = aggregate(df.sample(fraction, seed=0), [f"{key} AS key"], rows=f"bigint(count(*) / {fraction})")
-    return dict(counts.filter(f"rows >= {hot_rows}").orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect())
+    counts = aggregate(df.sample(fraction, seed=0), [f"{key} AS _key"], _rows=f"bigint(count(*) / {fraction})")
+    table = save(counts.filter(f"_rows >= {hot_rows}"))
+    return HotKeys(table, aggregate(table, rows="coalesce(sum(_rows), 0)").first().rows)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -59,17 +66,9 @@ def edge_rows(df: DataFrame, key: str, edge: str) -> DataFrame:
 
 
 def narrowed_to(df: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """At least the rows of ``df`` whose key occurs in ``batch``.
-
-    When a batch meets a large store, this spares the rest of the store the shuffles that follow. If even the
-    batch's distinct keys fail the size check, the filter would cost a shuffle itself, so all rows are kept.
-    """
+    """The rows of ``df`` whose key occurs in ``batch``, so that the steps that follow cost what the batch does."""
     keys = project(batch, key)
-    if not fits_one_task(keys):
-        keys = checkpoint(keys.distinct())
-        if not fits_one_task(keys):
-            return df
-    return df.join(F.broadcast(keys), key, "left_semi")
+    return df.join(F.broadcast(keys) if is_broadcastable(keys) else keys.distinct(), key, "left_semi")
 
 
 def flag_first(df: DataFrame, key: str, order: Sequence[str], flags: Mapping[str, str], hot: HotKeys) -> DataFrame:
@@ -78,19 +77,15 @@ def flag_first(df: DataFrame, key: str, order: Sequence[str], flags: Mapping[str
     Rows go by ``order``, then ``row_seq``. Ordinary keys share a window. The first rows of ``hot`` keys are
     found by an aggregation beforehand, so their rows need not meet.
     """
-    ordering = ", ".join([*order, "row_seq"])
-    is_hot = one_of(key, hot)
-    winners = []
-    if hot:
-        firsts = {flag: f"min_by(row_seq, IF({test}, struct({ordering}), NULL))" for flag, test in flags.items()}
-        winners = aggregate(df.filter(is_hot), [key], **firsts).collect()
-    group = f"{key}, IF({is_hot}, row_seq, 0)" if hot else key
+    ordering, group = ", ".join([*order, "row_seq"]), f"{key}, IF(_is_hot, row_seq, 0)" if hot else key
     so_far = f"OVER (PARTITION BY {group} ORDER BY {ordering} ROWS UNBOUNDED PRECEDING)"
-    columns = {}
-    for flag, test in flags.items():
-        is_winner = one_of("row_seq", (row[flag] for row in winners))
-        columns[flag] = f"IF({is_hot}, {is_winner}, ({test}) AND count_if({test}) {so_far} = 1)"
-    return derive(df, **columns)
+    columns = {flag: f"({test}) AND count_if({test}) {so_far} = 1" for flag, test in flags.items()}
+    if not hot:
+        return derive(df, **columns)
+    firsts = {f"_{flag}": f"min_by(row_seq, IF({test}, struct({ordering}), NULL))" for flag, test in flags.items()}
+    winners = save(aggregate(_beside(df, key, hot.table, "inner"), ["_key"], _is_hot="true", **firsts))
+    columns = {flag: f"IF(_is_hot, row_seq <=> _{flag}, {windowed})" for flag, windowed in columns.items()}
+    return derive(_beside(df, key, winners), **columns).drop(*winners.columns)
 
 
 def join_lookup(
@@ -107,18 +102,20 @@ def join_lookup(
     which should vary within a key, and their lookup rows are repeated once per salt. ``hot`` saves finding those
     keys again; for a full join, each must occur in ``rows``.
     """
-    if how != "full" and fits_one_task(lookup):
+    if how != "full" and is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    is_hot, salts = one_of(key, hot), _salt_count(rows, key, hot)
-    salted = derive(rows, _salt=f"int(pmod(xxhash64({spread_by}), {salts}))", _present="true")
-    repeated = derive(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
-    joined = salted.join(repeated, [key, "_salt"], how)
+    # A key's salts grow with its rows, so repeated lookup rows stay few beside them.
+    shares = f"least({_tasks(rows)}, ceil(_rows / {_hot_rows(rows)}))"
+    salts = project(hot.table, "_key", _salts=f"int({_SALTS_PER_SHARE} * {shares})")
+    salted = derive(_beside(rows, key, salts), _salt=f"pmod(hash({spread_by}), coalesce(_salts, 1))", _present="true")
+    repeated = derive(_beside(lookup, key, salts), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
+    joined = salted.drop(*salts.columns).join(repeated, [key, "_salt"], how)
     if how == "full":
-        joined = joined.filter(f"_present OR NOT {is_hot}")
-    return joined.drop("_salt", "_present")
+        joined = joined.filter("_present OR _salts IS NULL")
+    return joined.drop("_salt", "_present", *salts.columns)
 
 
 def split_sequences(df: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> DataFrame:
@@ -129,10 +126,30 @@ def split_sequences(df: DataFrame, key: str, order: Sequence[str], hot: HotKeys)
     """
     if not hot:
         return derive(df, piece="0")
-    is_hot = one_of(key, hot)
-    ranges = df.filter(is_hot).repartitionByRange(_pieces(df, sum(hot.values())), key, *order)
+    ranges = _beside(df, key, hot.table, "left_semi").repartitionByRange(_pieces(df, hot.rows), key, *order)
     cut = checkpoint(derive(ranges, piece="spark_partition_id() + 1"))
-    return union_all(derive(df.filter(f"NOT {is_hot}"), piece="0"), cut)
+    return union_all(derive(_beside(df, key, hot.table, "left_anti"), piece="0"), cut)
+
+
+def greatest_before(df: DataFrame, key: str, order: str, /, **values: str) -> DataFrame:
+    """Add a column per value: its maximum over the key's earlier rows, by ``order``, a column that is never null."""
+    hot = hot_keys(df, key)
+    rows = derive(split_sequences(df, key, [order], hot), **values)
+
+    def before(group: str, by: str) -> dict[str, str]:
+        frame = f"PARTITION BY {group} ORDER BY {by} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return {name: f"max({name}) OVER ({frame})" for name in values}
+
+    if hot:
+        # One extra row at the front of each piece stands for all pieces before it.
+        pieces = aggregate(rows.filter("piece > 0"), [key, "piece"], **{name: f"max({name})" for name in values})
+        rows = union_all(rows, derive(pieces, **before(key, "piece")))
+    return derive(rows, **before(f"{key}, piece", order)).filter(f"{order} IS NOT NULL").drop("piece")
+
+
+def _beside(df: DataFrame, key: str, table: DataFrame, how: str = "left") -> DataFrame:
+    """Join to a stored table of hot keys. Spark broadcasts it if it is small, and else splits the join's skew."""
+    return df.join(table, F.expr(f"{key} <=> _key"), how)
 
 
 def _hot_rows(df: DataFrame) -> int:
@@ -146,13 +163,3 @@ def _tasks(df: DataFrame) -> int:
 def _pieces(df: DataFrame, rows: int) -> int:
     """How many ways to split hot rows: over the whole cluster if there are enough, and further if pieces get big."""
     return max(min(_tasks(df), math.ceil(rows / _hot_rows(df))), math.ceil(rows / MAX_PIECE_ROWS))
-
-
-def _salt_count(df: DataFrame, key: str, hot: HotKeys) -> str:
-    """Each key's number of salts. It grows with the key's rows, so repeated lookup rows stay few beside them."""
-    tasks, hot_rows, tiers = _tasks(df), _hot_rows(df), defaultdict(list)
-    for value, rows in hot.items():
-        shares = min(tasks, math.ceil(rows / hot_rows))
-        tiers[_SALTS_PER_SHARE << (shares - 1).bit_length()].append(value)
-    branches = " ".join(f"WHEN {one_of(key, values)} THEN {salts}" for salts, values in tiers.items())
-    return f"CASE {branches} ELSE 1 END"

@@ -7,7 +7,7 @@ from funnelmart.functions.literals import literal, quoted
 from funnelmart.functions.text import is_blank, is_filled
 from funnelmart.operators.duplicates import central_claims, first_rivals, reject_blocked
 from funnelmart.operators.frames import aggregate, derive, derive_once, project
-from funnelmart.operators.ordering import last_row_seq, number_rows
+from funnelmart.operators.revisions import IS_APPLIED, PREPARED_FIELDS
 from funnelmart.operators.skew import edge_rows
 from funnelmart.operators.validation import validate_submissions
 from funnelmart.schemas import BUSINESS_FIELDS
@@ -57,34 +57,25 @@ def submit_drafts(
     return project(submitted, *map(quoted, submissions.columns))
 
 
-def apply_acknowledgements(submissions: DataFrame, acknowledged: DataFrame, settings: Settings) -> DataFrame:
-    """The current rows that a sync has answered, with their new status and, if imported, the version to build on."""
-    answers = project(
-        acknowledged,
-        "row_seq",
-        answer="struct(status, errors, central_revision AS revision, central_checksum AS checksum)",
-    )
-    when_imported = {
-        "revision": "answer.revision",
-        "synced_revision": "answer.revision",
-        "base_checksum": "answer.checksum",
-        "imported_at": literal(settings.as_of),
-    }
+def apply_acknowledgements(submissions: DataFrame, acknowledged: DataFrame) -> DataFrame:
+    """The rows that a sync has answered, with their new status and, if imported, the version to build on.
+
+    An applied row also takes the cells as the sync prepared them, and an ignored one the central revision.
+    """
+    answers = project(acknowledged, "row_seq", answer=f"struct({', '.join(acknowledged.columns)})")
+    imported, applied = "answer.status = 'IMPORTED'", f"answer.{IS_APPLIED}"
     return derive(
-        current_rows(submissions).filter("status = 'READY'").join(answers, "row_seq"),
+        submissions.filter("status = 'READY'").join(answers, "row_seq"),
         status="answer.status",
         error="answer.errors",
-        **{name: f"IF(answer.status = 'IMPORTED', {value}, {name})" for name, value in when_imported.items()},
+        revision="IF(answer.action = 'IGNORE', answer.central_revision, revision)",
+        synced_revision=f"IF({imported}, answer.central_revision, synced_revision)",
+        base_checksum=f"IF({imported}, answer.central_checksum, base_checksum)",
+        imported_at=f"IF({applied}, answer.synced_at, imported_at)",
+        **{name: f"IF({applied}, answer.{name}, {name})" for name in PREPARED_FIELDS},
     ).drop("answer")
 
 
-def as_new_versions(changed: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Changed rows numbered after the last of ``submissions``, so that appending them makes them current."""
-    rows = project(changed, *map(quoted, submissions.columns)).withColumnRenamed("row_seq", "_replaces")
-    numbered, _ = number_rows(rows, ["_replaces"], "row_seq", last_row_seq(submissions))
-    return numbered.drop("_replaces")
-
-
 def manager_choices(events: DataFrame) -> DataFrame:
     """Each lead's latest conflict ``choice`` in the event log, and when it was made."""
     return aggregate(
@@ -150,10 +141,38 @@ def close_leads(submissions: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def reopen_leads(submissions: DataFrame, lead_ids: DataFrame, settings: Settings) -> DataFrame:
-    """The current rows of the CLOSED leads among ``lead_ids``, back in their sellers' hands as IMPORTED."""
-    closed = current_rows(submissions).filter("status = 'CLOSED'").join(lead_ids, "lead_id", "left_semi")
-    return derive(closed, status="'IMPORTED'", error="''", updated_at=literal(settings.as_of))
+def reopen_leads(submissions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every current row, with its ``status_before`` and whether it was ``reopened``, which makes it IMPORTED.
+
+    ``requests`` has ``lead_id`` and ``event_at``. One that was made before the row's last change no longer applies.
+    """
+    latest = aggregate(requests, ["lead_id"], requested_at="max(event_at)")
+    applies = "requested_at >= updated_at"
+    return derive(
+        current_rows(submissions).join(latest, "lead_id", "left"),
+        reopened=f"coalesce({applies}, false)",
+        status_before="status",
+        status=f"IF({applies}, 'IMPORTED', status)",
+        error=f"IF({applies}, '', error)",
+        updated_at=f"IF({applies}, requested_at, updated_at)",
+    ).drop("requested_at")
+
+
+def lead_standings(submissions: DataFrame, leads: DataFrame, acknowledged: DataFrame) -> DataFrame:
+    """Each lead's current row beside its central row, with the ``action`` that a sync's acknowledgements give it."""
+    central = project(
+        edge_rows(leads, "lead_id", "max"),
+        "lead_id",
+        central_revision="coalesce(revision, 0)",
+        central_checksum=images.checksum(),
+    )
+    current = current_rows(submissions).join(project(acknowledged, "row_seq", "action"), "row_seq", "left")
+    return project(
+        current.join(central, "lead_id", "left"),
+        "lead_id", "seller_id", "action", "status", "revision", "synced_revision", "base_checksum",
+        "central_revision", "central_checksum",
+        in_step=f"{images.checksum()} <=> central_checksum",
+    )
 
 
 def detect_central_edits(leads: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Customer lifetime totals, kept up to date load by load instead of being rebuilt from all history.
 
 The store holds ``customer_totals`` and, in ``invoices``, each invoice's current revenue-bearing line. That is needed
-because a late line can take over its invoice, and so change its total or move it to another phone.
+because a late line can take over its invoice, and so change its total or move it to another phone. ``purchases``
+holds the paid ones again, by phone, for recounting such a customer.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from funnelmart.functions.phones import phone_key
 from funnelmart.operators.cleaning import SKU_ORDER, dated_lines
 from funnelmart.operators.frames import aggregate, project, union_all
 from funnelmart.operators.purchases import IS_PURCHASE
-from funnelmart.operators.skew import first_per_key, join_lookup, narrowed_to
+from funnelmart.operators.skew import first_per_key
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
 from funnelmart.sources.store import Store, Upsert
@@ -35,9 +36,12 @@ def merge_load(store: Store, load_name: str, raw_lines: DataFrame, settings: Set
         revenue=amount("total_raw"),
     )
     if "invoices" in store:
-        changed, carried = _against_store(changed, store, raw_lines)
+        changed, lost, carried = _against_store(changed, store, raw_lines)
+        purchases = union_all(_as_totals(changed), lost)
+        purchases = first_per_key(purchases, ["phone", "invoice_id"], "invoices IS NULL")
     else:
         changed, carried = checkpoint(changed), []
+        purchases = _as_totals(changed)
     customers = aggregate(
         union_all(_as_totals(changed), *carried),
         ["phone"],
@@ -47,8 +51,9 @@ def merge_load(store: Store, load_name: str, raw_lines: DataFrame, settings: Set
         last_purchase="max(last_purchase)",
     )
     store.commit(
-        Upsert("invoices", changed, ["invoice_id"]),
-        Upsert("customer_totals", customers, ["phone"], keep="invoices > 0"),
+        Upsert("invoices", changed, ["invoice_id"], bucket_by="invoice_id"),
+        Upsert("purchases", purchases, ["phone", "invoice_id"], keep="invoices > 0", bucket_by="phone"),
+        Upsert("customer_totals", customers, ["phone"], keep="invoices > 0", bucket_by="phone"),
         state={"merged_loads": [*merged, load_name]},
     )
     return True
@@ -57,41 +62,38 @@ def merge_load(store: Store, load_name: str, raw_lines: DataFrame, settings: Set
 def merge_quarterly_loads(store: Store, raw_lines: DataFrame, settings: Settings) -> DataFrame:
     """Merge an invoice store as one load per calendar quarter of ``loaded_on``, and return the customer totals.
 
-    A load is named after its quarter and its number of lines. So a rerun starts at the first quarter that is
-    unmerged, or that has grown since.
+    A load is named after its quarter and a fingerprint of its lines. So a rerun merges just the quarters that are
+    new, or that have grown or been corrected since.
     """
-    quarters = aggregate(raw_lines, ["trunc(loaded_on, 'quarter') AS start"], lines="count(*)").collect()
+    content = "to_json(struct(row_seq, invoice_id, sku, time_raw, phone_raw, total_raw))"
+    fingerprint = f"count(*) || '/' || hex(bit_xor(xxhash64({content})))"
+    quarters = aggregate(raw_lines, ["trunc(loaded_on, 'quarter') AS start"], lines=fingerprint).collect()
     for start, lines in sorted(quarters, key=lambda quarter: str(quarter.start)) or [(None, 0)]:
         within = f"loaded_on >= {literal(start)} AND loaded_on < add_months({literal(start)}, 3)"
         merge_load(store, f"{start}/{lines}", raw_lines.filter(within if start else "loaded_on IS NULL"), settings)
     return store.read("customer_totals")
 
 
-def _against_store(candidates: DataFrame, store: Store, load: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The candidates that beat the stored line of their invoice, and what their customers keep from before."""
-    invoices = store.read("invoices")
+def _against_store(candidates: DataFrame, store: Store, load: DataFrame) -> tuple[DataFrame, DataFrame, list]:
+    """The candidates that beat their invoice's stored line, the purchases they undo, and what those customers keep."""
     holders = project(
-        narrowed_to(invoices, load, "invoice_id"),
-        "invoice_id",
-        held="precedence",
-        loser=f"IF({IS_PURCHASE}, phone, NULL)",
+        store.matching("invoices", load), "invoice_id", held="precedence", loser=f"IF({IS_PURCHASE}, phone, NULL)"
     )
-    winners = checkpoint(candidates.join(holders, "invoice_id", "left").filter("held IS NULL OR precedence < held"))
-    displaced = winners.filter("loser IS NOT NULL")
-    losers = project(displaced, phone="loser").distinct()
+    winners = checkpoint(candidates.join(holders, "invoice_id", "left").filter("held IS NULL OR precedence <= held"))
+    lost = project(winners.filter("loser IS NOT NULL"), "invoice_id", phone="loser")
+    losers = lost.select("phone").distinct()
 
     # Whoever only gains keeps their totals. Whoever loses an invoice is recounted, as dates cannot be subtracted.
-    gainers = project(winners.filter(IS_PURCHASE), "phone").distinct().join(losers, "phone", "left_anti")
-    kept_totals = store.read("customer_totals").join(gainers, "phone", "left_semi")
-    of_losers = join_lookup(invoices, losers, "phone", "inner", spread_by="invoice_id")
-    kept_invoices = of_losers.join(displaced, "invoice_id", "left_anti")
-    return winners.drop("held", "loser"), [kept_totals, _as_totals(kept_invoices), losers]
+    kept_totals = store.matching("customer_totals", winners.filter(IS_PURCHASE)).join(losers, "phone", "left_anti")
+    kept_purchases = store.matching("purchases", lost).join(lost.select("invoice_id"), "invoice_id", "left_anti")
+    return winners.drop("held", "loser"), lost, [kept_totals, kept_purchases, losers]
 
 
 def _as_totals(invoices: DataFrame) -> DataFrame:
     return project(
         invoices.filter(IS_PURCHASE),
         "phone",
+        "invoice_id",
         total_revenue="revenue",
         invoices="1L",
         first_purchase="invoice_date",

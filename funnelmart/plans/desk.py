@@ -1,7 +1,7 @@
-"""What sellers and managers do between syncs: submit drafts, settle conflicts, close leads, and keep the lists.
+"""What sellers and managers do between syncs: save and submit drafts, settle conflicts, close leads, keep the lists.
 
-Each job works on one table of a store, which starts from the source of the same name. A changed tracking row is
-appended as the lead's new current version, so the next sync sees it as a new submission.
+Each job first takes the unseen rows of its source table into the store. Tracking rows then change in place and keep
+their ``row_seq``.
 """
 
 import logging
@@ -9,10 +9,12 @@ import logging
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
-from funnelmart.operators import revisions, sellers, tracking
-from funnelmart.operators.frames import project
+from funnelmart.functions.literals import literal, quoted
+from funnelmart.operators import drafts, revisions, sellers, tracking
+from funnelmart.operators.frames import derive, project
 from funnelmart.operators.ordering import last_row_seq, number_rows
-from funnelmart.plans.sync import QUEUE_KEY, track_submissions
+from funnelmart.plans import sync
+from funnelmart.plans.intake import ADDED_ROWS_AFTER, current_tables, keep_catalog, keep_registry
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
 from funnelmart.sources.store import Alias, Append, Replace, Store, Upsert
@@ -21,15 +23,44 @@ from funnelmart.sources.tables import Sources
 log = logging.getLogger(__name__)
 
 
+def run_desk_cycle(sources: Sources, output: str, settings: Settings) -> DataFrame:
+    """Reopen, resolve, submit, sync and close, on the lead store at ``output``. Returns where each lead then stands.
+
+    The store notes each step that the pass of ``settings.as_of`` has finished, so the same call resumes after a stop.
+    """
+    store, cycle = sync.open_lead_store(sources, output), settings.as_of.isoformat()
+    steps = (
+        lambda: reopen_leads(store, sources),
+        lambda: resolve_conflicts(store, sources),
+        lambda: submit_drafts(store, sources, settings),
+        lambda: sync.sync_submissions(store, sources[schemas.SUBMISSIONS], sources, settings),
+        lambda: close_leads(store, sources, settings),
+    )
+    for done in range(store.state.get("desk_steps", {}).get(cycle, 0), len(steps)):
+        steps[done]()
+        store.commit(state={"desk_steps": {cycle: done + 1}})
+    decided = store.read("acknowledgements").filter(f"synced_at = {literal(settings.as_of)}")
+    return tracking.lead_standings(store.read("submissions"), store.read("leads"), decided)
+
+
+def apply_saves(store: Store, sources: Sources) -> DataFrame:
+    """Replay every submission as a seller's save. Writes and returns ``saved_leads``, and lists ``refused_saves``."""
+    tables = current_tables(store, sources)
+    saves, events = sources[schemas.SUBMISSIONS], sources[schemas.LEAD_EVENTS]
+    leads, refused = drafts.apply_saves(saves, events, tables[schemas.LEADS], tables[schemas.SELLERS])
+    store.commit(Replace("saved_leads", leads), Replace("refused_saves", refused))
+    _report(store, "refused_saves", "saves were refused")
+    return store.read("saved_leads")
+
+
 def submit_drafts(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Submit every current DRAFT and ERROR row. Returns those rows as they now stand."""
-    submissions = track_submissions(store, sources)
-    leads, catalog = (sources.preferring(store)[table] for table in (schemas.LEADS, schemas.VALUE_CATALOG))
+    submissions, tables = _tracked(store, sources), current_tables(store, sources)
+    lists = (tables[table] for table in (schemas.LEADS, schemas.VALUE_CATALOG, schemas.SOURCE_ALIASES))
     run_id = f"{settings.as_of.isoformat()}/{store.version}"
-    submitted = tracking.submit_drafts(submissions, leads, catalog, sources[schemas.SOURCE_ALIASES], settings, run_id)
-    change = _new_versions(submitted, submissions)
-    store.commit(change)
-    return change.rows
+    submitted = checkpoint(tracking.submit_drafts(submissions, *lists, settings, run_id))
+    store.commit(_changed(submitted, submissions))
+    return submitted
 
 
 def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
@@ -37,73 +68,73 @@ def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
 
     Conflicts without one cannot be settled either way, and are listed in ``orphan_conflicts``.
     """
-    submissions = track_submissions(store, sources)
+    submissions = _tracked(store, sources)
     choices = tracking.manager_choices(sources[schemas.LEAD_EVENTS])
     conflicts = checkpoint(tracking.resolve_conflicts(submissions, sources.preferring(store)[schemas.LEADS], choices))
     changes = [
-        _new_versions(conflicts.filter("choice IS NOT NULL"), submissions),
+        _changed(conflicts.filter("choice IS NOT NULL"), submissions),
         Append("seller_history", tracking.resolution_history(conflicts)),
         Replace("orphan_conflicts", project(conflicts.filter("NOT has_central"), "lead_id", "seller_id", "row_seq")),
     ]
     if "error_queue" in store:
-        settled = revisions.settle_kept_leads(store.read("error_queue").filter("status = 'OPEN'"), conflicts)
-        changes.append(Upsert("error_queue", settled.filter("status = 'RESOLVED'"), QUEUE_KEY))
+        still_open = store.matching("error_queue", conflicts).filter("status = 'OPEN'")
+        changes.append(sync.queue_upsert(revisions.settle_kept_leads(still_open, conflicts).filter("status != 'OPEN'")))
     store.commit(*changes)
-    if orphans := store.read("orphan_conflicts").count():
-        log.warning("%d conflicts have no central row; see orphan_conflicts", orphans)
+    _report(store, "orphan_conflicts", "conflicts have no central row")
     return conflicts.filter("has_central")
 
 
 def close_leads(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Act on every ticked close box. Returns those rows as they now stand."""
-    submissions = track_submissions(store, sources)
-    change = _new_versions(tracking.close_leads(submissions, settings), submissions)
-    store.commit(change)
-    return change.rows
+    submissions = _tracked(store, sources)
+    ticked = checkpoint(tracking.close_leads(submissions, settings))
+    store.commit(_changed(ticked, submissions))
+    return ticked
+
 
+def reopen_leads(store: Store, sources: Sources, requests: DataFrame | None = None) -> DataFrame:
+    """Apply requests (``lead_id``, ``event_at``), by default the log's ``reopen`` events. Returns all current rows.
 
-def reopen_leads(store: Store, sources: Sources, lead_ids: DataFrame, settings: Settings) -> DataFrame:
-    """Reopen the closed leads among ``lead_ids``. Returns their rows as they now stand."""
-    submissions = track_submissions(store, sources)
-    change = _new_versions(tracking.reopen_leads(submissions, lead_ids, settings), submissions)
-    store.commit(change)
-    return change.rows
+    Requests for leads that are not tracked are listed in ``orphan_reopens``.
+    """
+    submissions = _tracked(store, sources)
+    if requests is None:
+        requests = sources[schemas.LEAD_EVENTS].filter("event_type = 'reopen'")
+    leads = checkpoint(tracking.reopen_leads(submissions, requests))
+    orphans = requests.join(submissions.select("lead_id").distinct(), "lead_id", "left_anti").distinct()
+    store.commit(_changed(leads.filter("reopened"), submissions), Replace("orphan_reopens", orphans))
+    _report(store, "orphan_reopens", "requests to reopen name no tracked lead")
+    return leads
 
 
 def extend_roster(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Register, as inactive, every seller who is named on a lead but not yet listed. Returns the new sellers.
 
-    A new name is often an old one respelt, and then has the same slug. It is stored with its row number added,
-    because as that id's latest row it would switch the real seller off.
+    A new name is often an old one respelt, and then has the same slug. Its row is marked ``unconfirmed``, which
+    keeps it from switching the real seller off.
     """
-    registry = _stored(store, sources, schemas.SELLERS)
+    registry = keep_registry(store, sources)
     unlisted = sellers.new_sellers(sources.preferring(store)[schemas.LEADS], registry, settings)
-    added, _ = number_rows(unlisted, ["name"], "row_seq", last_row_seq(registry))
-    taken = project(registry, "seller_id", is_taken="true").distinct()
-    rows = project(
-        added.join(taken, "seller_id", "left"),
-        "row_seq", "name",
-        seller_id="IF(is_taken, seller_id || '_' || row_seq, seller_id)",
-        active="upper(string(active))",
-    )
-    store.commit(Append("sellers", rows))
+    added, _ = number_rows(unlisted, ["name"], "row_seq", max(last_row_seq(registry), ADDED_ROWS_AFTER))
+    store.commit(Upsert("sellers", derive(added, active="upper(string(active))", unconfirmed="true"), ["row_seq"]))
     return added.drop("row_seq")
 
 
 def rebuild_catalog(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Replace ``value_catalog`` with a rebuilt one and return it. The old one stays as ``value_catalog_backup``."""
-    catalog = _stored(store, sources, schemas.VALUE_CATALOG)
-    rebuilt = sellers.rebuild_catalog(catalog, sources.preferring(store)[schemas.LEADS], settings)
+    rebuilt = sellers.rebuild_catalog(keep_catalog(store, sources), sources.preferring(store)[schemas.LEADS], settings)
     store.commit(Alias("value_catalog_backup", "value_catalog"), Replace("value_catalog", rebuilt))
     return store.read("value_catalog")
 
 
-def _stored(store: Store, sources: Sources, table: schemas.Table) -> DataFrame:
-    if table.name not in store:
-        start, _ = sources.starting_table(table)
-        store.commit(start)
-    return store.read(table.name)
+def _tracked(store: Store, sources: Sources) -> DataFrame:
+    return sync.track_submissions(store, sources[schemas.SUBMISSIONS])
+
+
+def _changed(rows: DataFrame, submissions: DataFrame) -> Upsert:
+    return sync.tracking_upsert(project(rows, *map(quoted, submissions.columns)))
 
 
-def _new_versions(changed: DataFrame, submissions: DataFrame) -> Append:
-    return Append("submissions", tracking.as_new_versions(changed, submissions))
+def _report(store: Store, table: str, finding: str) -> None:
+    if count := store.read(table).count():
+        log.warning("%d %s; see %s", count, finding, table)

@@ -1,7 +1,8 @@
 """Load dropped exports into the invoice store and the contact store.
 
 Both stores only grow. Each keeps a ``file_log`` with one row per file handled, and the files it could not use in
-``set_aside``. A logged file is never looked at again, which makes reruns and repeated deliveries harmless.
+``set_aside``. A logged file is never looked at again, which makes reruns and repeated deliveries harmless. Rows
+are stored with their cleaned keys and bucketed by them, so a load reads only the buckets that its files touch.
 
 The files to load are rows of the ``export_files`` table, or a real folder read with ``read_drop_folder``.
 """
@@ -11,14 +12,16 @@ import logging
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
+from funnelmart.functions.phones import phone_key
 from funnelmart.operators import contact_exports, invoice_exports, ledger
 from funnelmart.operators.frames import aggregate, derive, project
 from funnelmart.operators.ordering import number_rows
 from funnelmart.operators.skew import narrowed_to
+from funnelmart.plans.intake import last_added, unseen_rows
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
 from funnelmart.sources.export_files import as_export_files
-from funnelmart.sources.store import Append, Replace, Store
+from funnelmart.sources.store import Append, Change, Replace, Store
 from funnelmart.sources.tables import Sources
 
 _ARRIVAL_ORDER = ("file_id", "record_no")
@@ -27,21 +30,21 @@ log = logging.getLogger(__name__)
 
 
 def open_invoice_store(sources: Sources, output: str) -> Store:
-    """The invoice store at ``output``. The first time, it starts from the sources' ``invoice_lines``."""
+    """The invoice store at ``output``, after taking in the sources' ``invoice_lines`` that it has not seen."""
     store = Store(sources.spark, output)
-    if "invoice_lines" not in store:
-        start, last = sources.starting_table(schemas.INVOICE_LINES, file_id="bigint")
-        months = ledger.ledger_totals(ledger.ledger_entries(sources[schemas.INVOICE_LINES]))
-        store.commit(start, Replace("monthly_ledger", months), state={"last_row_seq": last})
+    if (unseen := unseen_rows(sources[schemas.INVOICE_LINES], store.get("invoice_lines"))) is not None:
+        lines = invoice_exports.with_line_keys(derive(unseen, file_id="bigint(NULL)"))
+        earlier = store.matching("invoice_lines", lines) if "invoice_lines" in store else None
+        store.commit(*_line_changes(store, lines, earlier))
     return store
 
 
 def open_contact_store(sources: Sources, output: str) -> Store:
-    """The contact store at ``output``. The first time, it starts from the sources' ``contacts``."""
+    """The contact store at ``output``, after taking in the sources' ``contacts`` that it has not seen."""
     store = Store(sources.spark, output)
-    if "contacts" not in store:
-        start, last = sources.starting_table(schemas.CONTACTS, file_id="bigint")
-        store.commit(start, state={"last_row_seq": last})
+    if (unseen := unseen_rows(sources[schemas.CONTACTS], store.get("contacts"))) is not None:
+        contacts = derive(unseen, file_id="bigint(NULL)", phone=phone_key("phone_raw"))
+        store.commit(Append("contacts", contacts, bucket_by="phone"))
     return store
 
 
@@ -57,25 +60,21 @@ def ingest_invoice_files(store: Store, files: DataFrame, settings: Settings) ->
     verdicts = checkpoint(invoice_exports.triage_invoice_files(records, store.get("file_log")))
     lines = invoice_exports.accepted_lines(records, verdicts)
 
-    stored = project(
-        store.read("invoice_lines"), "row_seq", "time_raw", "total_raw", "loaded_on", **invoice_exports.LINE_KEY
-    )
-    stored = narrowed_to(stored, records, "invoice_id")
-    last = store.state["last_row_seq"]
+    stored, last = store.matching("invoice_lines", project(records, invoice_key="invoice_id")), last_added(store)
     added, count = number_rows(invoice_exports.new_invoice_lines(lines, stored), _ARRIVAL_ORDER, "row_seq", last)
 
     months = store.read("monthly_ledger")
-    new_months = ledger.updated_ledger(months, ledger.ledger_entries(stored), ledger.ledger_entries(added))
     report = derive(_with_rows_added(verdicts, added), rows_skipped="rows_read - rows_added")
     report = report.join(invoice_exports.invoice_file_warnings(lines, months, settings), "file_id", "left")
     store.commit(
-        Append("invoice_lines", added.drop("record_no")),
-        Replace("monthly_ledger", new_months),
+        *_line_changes(store, added.drop("record_no"), stored),
         Append("file_log", report),
         Append("set_aside", _set_aside(files, verdicts)),
         state={"last_row_seq": last + count},
     )
     log.info("added %d invoice lines", count)
+    if flawed := verdicts.filter("verdict = 'accepted' AND flaws != ''").count():
+        log.warning("%d accepted files have bad bytes or quotes; see flaws in the file log", flawed)
 
 
 def ingest_contact_files(store: Store, files: DataFrame, settings: Settings) -> None:
@@ -85,11 +84,11 @@ def ingest_contact_files(store: Store, files: DataFrame, settings: Settings) ->
     if "file_log" in store and records.isEmpty():
         return
     verdicts = contact_exports.triage_contact_files(records)
-    last = store.state["last_row_seq"]
-    unseen = contact_exports.new_contacts(records, verdicts, store.read("contacts"))
+    last = last_added(store)
+    unseen = contact_exports.new_contacts(records, verdicts, store.matching("contacts", records))
     added, count = number_rows(unseen, _ARRIVAL_ORDER, "row_seq", last)
     store.commit(
-        Append("contacts", added.drop("record_no", "phone")),
+        Append("contacts", added.drop("record_no")),
         Append("file_log", _with_rows_added(verdicts, added)),
         Append("set_aside", _set_aside(files, verdicts)),
         state={"last_row_seq": last + count},
@@ -97,6 +96,16 @@ def ingest_contact_files(store: Store, files: DataFrame, settings: Settings) ->
     log.info("added %d contacts", count)
 
 
+def _line_changes(store: Store, lines: DataFrame, earlier: DataFrame | None) -> list[Change]:
+    """Store new lines and count them in the ledger. ``earlier`` has the stored lines of at least their invoices."""
+    entries = ledger.ledger_entries(lines)
+    if earlier is None:
+        months = ledger.ledger_totals(entries)
+    else:
+        months = ledger.updated_ledger(store.read("monthly_ledger"), ledger.ledger_entries(earlier), entries)
+    return [Append("invoice_lines", lines, bucket_by="invoice_key"), Replace("monthly_ledger", months)]
+
+
 def _unhandled(files: DataFrame, folder: str, store: Store) -> DataFrame:
     if "file_id" not in files.columns:
         return as_export_files(files, folder, store.get("file_log"))

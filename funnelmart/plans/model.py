@@ -10,7 +10,7 @@ from funnelmart.operators import attribution, checks, cleaning, customers, funne
 from funnelmart.operators.backfill import backfill_phones, match_names
 from funnelmart.operators.classify import classify_products
 from funnelmart.operators.frames import derive, project, union_all
-from funnelmart.session import checkpoint, concurrently
+from funnelmart.session import checkpoint, concurrently, save
 from funnelmart.settings import Settings
 from funnelmart.sources.tables import Sources
 
@@ -146,7 +146,7 @@ class FunnelModel:
         lines = project(self.lines, *LINE_COLUMNS, "is_first_phoneless")
         if not details:
             lines = derive(lines, **dict.fromkeys(journeys.LINE_DETAILS, "string(NULL)"))
-        self.lines = self.dated_lines = checkpoint(lines)
+        self.lines = self.dated_lines = save(lines)
         return self
 
     def share_work(self, with_master: bool = True) -> "FunnelModel":
@@ -160,7 +160,7 @@ class FunnelModel:
         people = self.people_with_offers
         if not with_master:
             people = people.drop("lead_seq", "first_line", *set(journeys.LEAD_DETAILS) - {"source"})
-        self.people = self.people_with_offers = self.offer_history = checkpoint(people)
+        self.people = self.people_with_offers = self.offer_history = save(people)
         self.contact_history = self.people.filter("chats IS NOT NULL")
         return self
 

@@ -1,17 +1,19 @@
 """The daily job: rebuild the master table and the marts, check them, and publish them only if they are sound."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
+from funnelmart.functions.dates import month_of
 from funnelmart.functions.literals import literal
 from funnelmart.functions.numbers import total
 from funnelmart.operators.backfill import backfill_stats
 from funnelmart.operators.checks import Baseline, QualityError
-from funnelmart.operators.frames import aggregate, union_all
+from funnelmart.operators.frames import aggregate, derive, union_all
+from funnelmart.operators.journeys import master_changes
 from funnelmart.operators.lead_findings import needs_fix
 from funnelmart.plans.model import MARTS, FunnelModel
 from funnelmart.session import concurrently
@@ -77,8 +79,10 @@ def daily_refresh(
     the baseline for the next run become current together, and only if no check failed or an operator has set
     ``override``. Otherwise they are held back under ``held_<name>``: bad data never becomes the baseline, so a
     second run on it fails again. With ``strict``, a failed check ends the run with a :class:`QualityError`.
+
+    The master is partitioned by ``month``: that of the invoice, or of the lead on a row without one.
     """
-    store = Store(sources.spark, output)
+    store = _open_marts(sources.spark, output)
     baseline = read_baseline(store)
     run_no = store.state.get("last_run", 0) + 1
     sources.require(*_INPUTS)
@@ -99,11 +103,13 @@ def daily_refresh(
     published = override or not failed
     numbers = {name: report[name].value for name in ("lead_rows", "closed_revenue")}
     live = {"live_run": run_no, "baseline": numbers | {"cutoff": settings.open_month.isoformat()}, "held": None}
-    tables = {"master": model.labelled_master, **marts}
-    store.commit(
-        *(Replace(name if published else _held(name), rows) for name, rows in tables.items()),
-        state=live if published else {"held": live},
-    )
+    live["live_as_of"] = settings.as_of.replace(tzinfo=None).isoformat()
+    master = derive(model.labelled_master, month=month_of("coalesce(invoice_date, lead_date)"))
+    tables = [Replace("master", master, partition_by="month"), *(Replace(name, rows) for name, rows in marts.items())]
+    if published:
+        store.commit(*tables, *_kept_master(store), state=live)
+    else:
+        store.commit(*(replace(change, table=_held(change.table)) for change in tables), state={"held": live})
     outcome = "published" if published else "held back"
     log.info("run %d %s; failed checks: %s", run_no, outcome, ", ".join(failed) or "none")
     if strict and failed:
@@ -113,7 +119,7 @@ def daily_refresh(
 
 def check_quality(sources: Sources, output: str, settings: Settings, *, strict: bool = False) -> DataFrame:
     """Write and return only the quality report, against the store's baseline. Marts and baseline stay as they are."""
-    store = Store(sources.spark, output)
+    store = _open_marts(sources.spark, output)
     sources.require(*_INPUTS)
     model = FunnelModel(sources, settings).share_lines(details=False)
     store.commit(Replace("dq_status", model.quality_report(read_baseline(store))))
@@ -128,10 +134,18 @@ def release_held_run(spark: SparkSession, output: str) -> int:
     store = Store(spark, output)
     if not (live := store.state.get("held")):
         raise LookupError(f"no run is held back in {output}")
-    store.commit(*(Alias(name, _held(name)) for name in GATED_TABLES), state=live)
+    store.commit(*(Alias(name, _held(name)) for name in GATED_TABLES), *_kept_master(store), state=live)
     return live["live_run"]
 
 
+def explain_publication(spark: SparkSession, output: str) -> DataFrame:
+    """The phones that the latest publication shows differently from the one before it."""
+    store = Store(spark, output)
+    if "previous_master" not in store:
+        raise LookupError(f"{output} has not been published twice")
+    return master_changes(store.read("previous_master"), store.read("master"))
+
+
 def read_baseline(store: Store) -> Baseline | None:
     """The baseline of the last published run. A missing or broken one counts as none, which the report warns of."""
     try:
@@ -150,5 +164,17 @@ def register_views(spark: SparkSession, output: str) -> list[str]:
     return names
 
 
+def _open_marts(spark: SparkSession, output: str) -> Store:
+    """After damage, readers keep the last readable tables, but that version's baseline may be outdated."""
+    store = Store(spark, output, recover=True)
+    if store.is_recovered:
+        store.commit(state={"baseline": None, "held": None})
+    return store
+
+
+def _kept_master(store: Store) -> list[Alias]:
+    return [Alias("previous_master", "master")] if "master" in store else []
+
+
 def _held(table: str) -> str:
     return f"held_{table}"

@@ -1,90 +1,128 @@
-"""Keep the central lead table in step with what sellers submit.
+"""Keep the central lead table in step with what sellers submit and managers edit.
 
 The store holds ``leads``, the ``acknowledgements`` that go back to sellers, the ``audit_log``, the ``seller_history``
-and the managers' ``error_queue``. All of them advance in one commit.
+and the managers' ``error_queue``. All of them advance in one commit, and so does ``central_claims``, which finds
+the central rows by phone and day.
 """
 
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
+from funnelmart.functions.literals import literal
 from funnelmart.operators import duplicates, revisions, tracking
-from funnelmart.operators.frames import derive, project, union_all
-from funnelmart.operators.skew import narrowed_to
-from funnelmart.session import checkpoint
+from funnelmart.operators.frames import aggregate, derive, project, union_all
+from funnelmart.operators.skew import edge_rows, narrowed_to
+from funnelmart.plans.intake import current_tables, last_added, unseen_rows
+from funnelmart.session import checkpoint, concurrently
 from funnelmart.settings import Settings
-from funnelmart.sources.store import Append, Replace, Store, Upsert
+from funnelmart.sources.store import Alias, Append, Change, Store, Upsert
 from funnelmart.sources.tables import Sources
 
-QUEUE_KEY = ("row_seq", "error")
-
 
 def open_lead_store(sources: Sources, output: str) -> Store:
-    """The lead store at ``output``. The first time, it starts from the sources' ``leads``."""
+    """The lead store at ``output``, after taking in the rows of the sources' ``leads`` that it has not seen."""
     store = Store(sources.spark, output)
-    if "leads" not in store:
-        start, last = sources.starting_table(schemas.LEADS, origin_seq="bigint")
-        claims = duplicates.central_claims(sources[schemas.LEADS])
-        store.commit(start, Replace("central_claims", claims), state={"last_row_seq": last})
+    if (unseen := unseen_rows(sources[schemas.LEADS], store.get("leads"))) is not None:
+        store.commit(*_lead_upserts(derive(unseen, origin_seq="bigint(NULL)", appended_seq="bigint(NULL)")))
     return store
 
 
-def track_submissions(store: Store, sources: Sources) -> DataFrame:
-    """The store's own ``submissions``, which sellers' and managers' steps add versions to, with the feed's latest."""
-    if "submissions" in store:
-        return _receive(store, sources[schemas.SUBMISSIONS])
-    start, last = sources.starting_table(schemas.SUBMISSIONS, feed_seq="bigint")
-    store.commit(start, state={"tracked_after": last})
+def edit_leads(store: Store, edits: DataFrame, batch_name: str) -> bool:
+    """Apply a manager's cell edits (``row_seq``, ``field``, ``value``) to the central table.
+
+    An edit changes the row's checksum and not its revision, so a seller's outdated version then conflicts. Returns
+    false, and changes nothing, if edits of that name were applied before.
+    """
+    applied = store.state.get("applied_edits", [])
+    if batch_name in applied:
+        return False
+    before = checkpoint(narrowed_to(store.read("leads"), edits, "row_seq"))
+    after = revisions.apply_cell_edits(before, edits)
+    store.commit(*_lead_upserts(after, before), state={"applied_edits": [*applied, batch_name]})
+    return True
+
+
+def track_submissions(store: Store, feed: DataFrame) -> DataFrame:
+    """The store's own ``submissions``, which the desk's steps change in place, after taking in the feed's new rows."""
+    known = store.matching("submissions", feed) if "submissions" in store else None
+    if (unseen := unseen_rows(feed, known)) is not None:
+        if "acknowledgements" in store:
+            answered = tracking.apply_acknowledgements(unseen, store.matching("acknowledgements", unseen))
+            unseen = union_all(unseen.join(answered, "row_seq", "left_anti"), answered)
+        store.commit(tracking_upsert(unseen))
     return store.read("submissions")
 
 
-def _receive(store: Store, feed: DataFrame) -> DataFrame:
-    """Feed rows are renumbered on the way in, because the store has used the next numbers for its own versions."""
-    tracked = store.read("submissions")
-    unseen = derive(feed.filter(f"row_seq > {store.state['tracked_after']}"), feed_seq="row_seq")
-    unseen = unseen.join(tracked.filter("feed_seq IS NOT NULL"), "feed_seq", "left_anti")
-    if not unseen.isEmpty():
-        store.commit(Append("submissions", tracking.as_new_versions(unseen, tracked)))
-    return store.read("submissions")
+def tracking_upsert(rows: DataFrame) -> Upsert:
+    """The change that stores these tracking rows."""
+    return Upsert("submissions", rows, ["row_seq"], bucket_by="lead_id")
+
 
+def queue_upsert(items: DataFrame) -> Upsert:
+    """The change that stores these items of the error queue."""
+    return Upsert("error_queue", items, ["item_id"], bucket_by="lead_id")
 
-def sync_submissions(store: Store, submissions: DataFrame, sources: Sources, settings: Settings) -> None:
+
+def sync_submissions(
+    store: Store, feed: DataFrame, sources: Sources, settings: Settings, *, continuing: bool = False
+) -> None:
     """Decide and apply the submissions that have not been acknowledged yet, so a rerun applies nothing twice.
 
     ``sources`` supplies the seller registry, the catalog and the source aliases, unless the store keeps them. If
-    the store tracks submissions, the feed is added to them, all of them are synced, and their current rows are
-    given the outcome.
+    the store tracks submissions, the feed is added to them, and all its READY rows are synced and given the outcome.
+
+    Duplicates are judged against the central table as it stands. Calls that are ``continuing`` count as one long
+    sync instead: they go by the table as the first of them found it, and by each other's submissions.
     """
     if "submissions" in store:
-        submissions = _receive(store, submissions)
-    if "acknowledgements" in store:
-        answered = narrowed_to(store.read("acknowledgements"), submissions, "row_seq")
-        submissions = submissions.join(answered, "row_seq", "left_anti")
-    leads = store.read("leads")
-    prepared = prepare(submissions, sources.preferring(store), settings)
+        feed = track_submissions(store, feed)
+    elif "acknowledgements" in store:
+        feed = feed.join(store.matching("acknowledgements", feed), "row_seq", "left_anti")
+    prepared = prepare(feed, current_tables(store, sources), settings)
     if "acknowledgements" in store and prepared.isEmpty():
         return
-    decisions = checkpoint(_decide(prepared, leads, store.read("central_claims"), store.get("submitted_claims")))
-
-    to_settle = project(decisions, *revisions.OUTCOME_COLUMNS)
+    (screened, changes), central = concurrently(
+        store.spark,
+        [lambda: _screen(store, prepared, continuing), lambda: _central_rows(store.matching("leads", prepared))],
+    )
+    decisions = checkpoint(revisions.decide_revisions(screened, central))
+
+    def stamped(rows: DataFrame) -> DataFrame:
+        return derive(rows, synced_at=literal(settings.as_of))
+
+    targets, appended = revisions.target_rows(decisions, central, last_added(store))
+    acknowledged = stamped(revisions.acknowledgements(decisions))
+    replaced = narrowed_to(central, decisions.filter(revisions.IS_APPLIED), "lead_id")
+    items = derive(
+        stamped(revisions.error_queue(decisions)),
+        item_id=f"concat_ws('/', {store.version}, row_seq, error)",
+        resolved_at=f"IF(status = 'OPEN', NULL, {literal(settings.as_of)})",
+    )
     if "error_queue" in store:
-        still_open = narrowed_to(store.read("error_queue").filter("status = 'OPEN'"), prepared, "lead_id")
-        to_settle = union_all(to_settle, project(still_open, "row_seq", "lead_id", "seller_id", errors="error"))
-
-    last = store.state["last_row_seq"]
-    changed_leads, appended = revisions.central_changes(decisions, leads, last)
-    changes = [
-        Upsert("leads", changed_leads, ["row_seq"]),
-        Append("acknowledgements", revisions.acknowledgements(decisions)),
-        Append("audit_log", revisions.audit_log(decisions)),
-        Append("seller_history", revisions.seller_history(decisions)),
-        Upsert("error_queue", revisions.error_queue(to_settle), QUEUE_KEY),
-        Append("submitted_claims", duplicates.submitted_claims(prepared)),
-    ]
+        items = union_all(items, revisions.settle_earlier(store.matching("error_queue", decisions), acknowledged))
     if "submissions" in store:
-        tracked = store.read("submissions")
-        answered = tracking.apply_acknowledgements(tracked, revisions.acknowledgements(decisions), settings)
-        changes.append(Append("submissions", tracking.as_new_versions(answered, tracked)))
-    store.commit(*changes, state={"last_row_seq": last + appended})
+        changes.append(tracking_upsert(tracking.apply_acknowledgements(feed, acknowledged)))
+    store.commit(
+        *changes,
+        *_lead_upserts(revisions.central_changes(decisions, targets), replaced),
+        Append("acknowledgements", acknowledged, bucket_by="lead_id"),
+        Append("audit_log", stamped(revisions.with_targets(revisions.audit_log(decisions), targets))),
+        Append("seller_history", revisions.seller_history(decisions)),
+        queue_upsert(items),
+        state={"last_row_seq": last_added(store) + appended},
+    )
+
+
+def decision_log(store: Store) -> DataFrame:
+    """Every stored decision with its time, the central row that it reached, and when its errors were resolved."""
+    key = ["row_seq", "synced_at"]
+    targets = project(store.read("audit_log"), *key, "target_origin", "target_seq")
+    resolutions = aggregate(store.read("error_queue"), key, resolved_at="max(resolved_at)")
+    return project(
+        store.read("acknowledgements").join(targets, key, "left").join(resolutions, key, "left"),
+        "row_seq", "lead_id", "action", "central_revision", "central_checksum",
+        "synced_at", "target_origin", "target_seq", "resolved_at",
+    )
 
 
 def prepare(submissions: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
@@ -101,10 +139,35 @@ def preview_duplicates(sources: Sources, settings: Settings) -> DataFrame:
 
 def preview_decisions(sources: Sources, settings: Settings) -> DataFrame:
     """What a first sync of the sources' submissions would decide, without applying anything."""
-    leads = sources[schemas.LEADS]
-    return _decide(prepare(sources[schemas.SUBMISSIONS], sources, settings), leads, duplicates.central_claims(leads))
+    leads, prepared = sources[schemas.LEADS], prepare(sources[schemas.SUBMISSIONS], sources, settings)
+    screened = _reject_duplicates(prepared, duplicates.central_claims(leads))
+    return revisions.decide_revisions(screened, _central_rows(narrowed_to(leads, prepared, "lead_id")))
+
+
+def _central_rows(leads: DataFrame) -> DataFrame:
+    return checkpoint(edge_rows(leads, "lead_id", "max"))
 
 
-def _decide(prepared: DataFrame, leads: DataFrame, central: DataFrame, submitted: DataFrame | None = None) -> DataFrame:
-    blocked = duplicates.find_duplicates(prepared, central, submitted).filter("blocked")
-    return revisions.decide_revisions(duplicates.reject_blocked(prepared, blocked), leads)
+def _screen(store: Store, prepared: DataFrame, continuing: bool) -> tuple[DataFrame, list[Change]]:
+    claims = duplicates.submitted_claims(prepared)
+    if continuing and "starting_claims" in store:
+        rivals = [store.matching(table, claims) for table in ("starting_claims", "submitted_claims")]
+        return _reject_duplicates(prepared, *rivals), [Append("submitted_claims", claims)]
+    memory = [Alias("starting_claims", "central_claims"), Append("submitted_claims", claims, bucket_by="slot")]
+    return _reject_duplicates(prepared, store.matching("central_claims", claims)), memory if continuing else []
+
+
+def _reject_duplicates(prepared: DataFrame, *claims: DataFrame) -> DataFrame:
+    return duplicates.reject_blocked(prepared, duplicates.find_duplicates(prepared, *claims).filter("blocked"))
+
+
+def _lead_upserts(rows: DataFrame, replaced: DataFrame | None = None) -> list[Upsert]:
+    """Store central rows. The rows that they replace give up their phone and day, unless the new ones keep them."""
+    claims = derive(duplicates.central_claims(rows), is_held="true")
+    if replaced is not None:
+        released = derive(duplicates.central_claims(replaced), is_held="false")
+        claims = aggregate(union_all(claims, released), ["slot", "lead_id", "row_seq"], is_held="max(is_held)")
+    return [
+        Upsert("leads", rows, ["row_seq"], bucket_by="lead_id"),
+        Upsert("central_claims", claims, ["slot", "row_seq"], keep="is_held", bucket_by="slot"),
+    ]

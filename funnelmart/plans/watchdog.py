@@ -16,11 +16,14 @@ from funnelmart.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def watch(output: str, raw_lines: DataFrame, settings: Settings) -> DataFrame:
+def watch(output: str, raw_lines: DataFrame, settings: Settings, *, expect_marts: bool = False) -> DataFrame:
     """One row on the daily job's store at ``output``, as seen at ``settings.as_of``.
 
     ``alert`` is the most urgent of ``no_heartbeat``, ``overdue`` and ``failed_checks``, or ``none``. ``last_load``
     is the last day on which invoices were loaded, the usual reason for stale numbers.
+
+    A check-only run, or one that breaks after its report, has a heartbeat too. With ``expect_marts``, ``none``
+    therefore gives way to ``not_published`` unless the published marts are as recent as a heartbeat must be.
     """
     alert, age_hours, failed = "no_heartbeat", None, None
     if last_run := _last_run(raw_lines.sparkSession, output):
@@ -30,6 +33,8 @@ def watch(output: str, raw_lines: DataFrame, settings: Settings) -> DataFrame:
             alert = "overdue"
         else:
             alert = "failed_checks" if failed else "none"
+    if alert == "none" and expect_marts and not _has_recent_marts(raw_lines.sparkSession, output, settings):
+        alert = "not_published"
     return aggregate(
         raw_lines.filter(f"loaded_on <= {literal(settings.today)}"),
         look_day=literal(settings.today),
@@ -40,6 +45,12 @@ def watch(output: str, raw_lines: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _has_recent_marts(spark: SparkSession, output: str, settings: Settings) -> bool:
+    oldest = settings.as_of.replace(tzinfo=None) - timedelta(hours=settings.limits.heartbeat_hours)
+    published = Store(spark, output).state.get("live_as_of")
+    return published is not None and datetime.fromisoformat(published) >= oldest
+
+
 def _last_run(spark: SparkSession, output: str) -> tuple[datetime, str] | None:
     """The stored report's time and its failed checks, or ``None`` if it is missing or unreadable."""
     try:

@@ -11,6 +11,8 @@ from funnelmart.sources.store import Store
 from funnelmart.sources.tables import Sources
 
 SETTINGS = Settings(as_of=datetime(2027, 1, 6, 6, 15))
+# The lead desk's pass comes shortly before the daily job.
+SYNC_SETTINGS = Settings(as_of=datetime(2027, 1, 6, 6, 0))
 
 
 def open_model(spark: SparkSession, data_dir: str, settings: Settings, backfill: bool = False) -> FunnelModel:

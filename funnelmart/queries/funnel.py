@@ -37,7 +37,7 @@ def customer_journeys(spark: SparkSession, data_dir: str, settings: Settings = S
 def build_master(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Leads, bookings and invoice lines joined on phone, with flags that count each phone once."""
     return project(
-        open_model(spark, data_dir, settings).master,
+        open_model(spark, data_dir, settings).share_lines(details=False).master,
         "phone", "line_seq", "lead_seq", "lead_date", "appt_date", "invoice_date", "invoice_id", "segment", "channel",
         "revenue", "days_to_order", "prior_buyer", "lead_weight", *journeys.FUNNEL_FLAGS, "f_walkin_order",
     )
@@ -46,14 +46,14 @@ def build_master(spark: SparkSession, data_dir: str, settings: Settings = SETTIN
 def classify_products(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The product labels of every master row."""
     return project(
-        open_model(spark, data_dir, settings).labelled_master,
+        open_model(spark, data_dir, settings).share_lines().labelled_master,
         "phone", "line_seq", "lead_seq", "product_category", "product_group", "is_entry_offer",
     )
 
 
 def product_demand(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Leads and revenue per product category."""
-    return attribution.product_demand(open_model(spark, data_dir, settings).labelled_master)
+    return attribution.product_demand(open_model(spark, data_dir, settings).share_lines().labelled_master)
 
 
 def daily_facts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:

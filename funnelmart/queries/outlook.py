@@ -1,44 +1,18 @@
 """Estimates and what-ifs: lead scores, a revenue forecast, and history under other rules."""
 
 import logging
-from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
 from funnelmart.functions.literals import literal
-from funnelmart.operators import forecast, restatement, scoring
+from funnelmart.operators import forecast, restatement, rule_books, scoring
 from funnelmart.operators.frames import project
 from funnelmart.operators.journeys import first_touch_leads
 from funnelmart.queries.defaults import SETTINGS, open_model
 from funnelmart.session import checkpoint
-from funnelmart.settings import KeywordRule, RuleVersion, Settings
-
-# The month between training and scoring lets the last training leads finish their 30 days. Likewise, only leads
-# before the last date have had their 30 days by now, so only they can show how good the scores are.
-TRAIN_BEFORE = date(2026, 9, 1)
-SCORE_FROM = date(2026, 10, 1)
-JUDGE_BEFORE = date(2026, 12, 1)
-FORECAST_FROM = date(2026, 12, 1)
-
-# Today's rules and two proposals. The second classifies sources after correcting their spelling. The third also
-# gives flyers and shop signs a channel and creams and masks a category, and ends the CO2 entry offer.
-RULE_VERSIONS = (
-    RuleVersion("current", SETTINGS.window_start, SETTINGS.rules),
-    RuleVersion("corrected_sources", date(2026, 5, 1), SETTINGS.rules, correct_sources=True),
-    RuleVersion(
-        "offline_and_retail",
-        date(2026, 9, 1),
-        replace(
-            SETTINGS.rules,
-            channels=(*SETTINGS.rules.channels, KeywordRule("offline", ("TỜ RƠI", "BIỂN HIỆU"))),
-            products=(KeywordRule("retail", ("KEM DƯỠNG", "MẶT NẠ")), *SETTINGS.rules.products),
-            entry_offers=("GÓI TIẾT KIỆM", "XÓA LẦN 01"),
-        ),
-        correct_sources=True,
-    ),
-)
+from funnelmart.settings import Settings
+from funnelmart.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
@@ -46,44 +20,55 @@ log = logging.getLogger(__name__)
 def lead_scoring(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each recent lead's chance of buying within 30 days, learnt from older leads. Logs the held-out quality."""
     scored = _scored_leads(spark, data_dir, settings)
-    log.info("lead scoring on held-out leads: %s", _held_out_quality(scored).collect()[0].asDict())
+    log.info("lead scoring on held-out leads: %s", _held_out_quality(scored, settings).collect()[0].asDict())
     return scored
 
 
 def lead_scoring_quality(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """How well the scores rank, and how close they come, on leads that the model never saw."""
-    return _held_out_quality(_scored_leads(spark, data_dir, settings))
+    return _held_out_quality(_scored_leads(spark, data_dir, settings), settings)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Four weeks of daily revenue as forecast from the days before, beside what came. Logs the error."""
-    days = checkpoint(forecast.forecast_revenue(open_model(spark, data_dir, settings).lines, FORECAST_FROM))
+    days = checkpoint(_forecast(spark, data_dir, settings))
     log.info("revenue forecast on held-out days: %s", forecast.forecast_error(days).collect()[0].asDict())
     return days
 
 
 def revenue_forecast_error(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """How far the forecast was off on the four held-out weeks."""
-    return forecast.forecast_error(
-        forecast.forecast_revenue(open_model(spark, data_dir, settings).lines, FORECAST_FROM)
-    )
+    return forecast.forecast_error(_forecast(spark, data_dir, settings))
 
 
 def restate_by_rule_version(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
-    """Leads, buyers and revenue by channel, category and entry offer under each dated version of the rules."""
-    model = open_model(spark, data_dir, settings)
-    return restatement.restate_by_rule_version(model.master, model.sources[schemas.SOURCE_ALIASES], RULE_VERSIONS)
+    """Channels, categories and the entry-offer funnel under the settings' rules and each dated change to them."""
+    return _restated(spark, data_dir, settings, rule_books.books_from_settings(settings))
+
+
+def restate_by_rule_book(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Channels, categories and the entry-offer funnel under each of marketing's stored books of dated rules."""
+    books = rule_books.books_from_table(Sources(spark, data_dir)[schemas.RULE_VERSIONS], settings)
+    return _restated(spark, data_dir, settings, books).drop("effective_from")
+
+
+def _restated(spark: SparkSession, data_dir: str, settings: Settings, books: list[rule_books.RuleBook]) -> DataFrame:
+    model = open_model(spark, data_dir, settings).share_lines()
+    return restatement.restate(model.master, model.lines, model.sources[schemas.SOURCE_ALIASES], books)
+
+
+def _forecast(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return forecast.forecast_revenue(open_model(spark, data_dir, settings).lines, settings.outlook.forecast_from)
 
 
 def _scored_leads(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     model = open_model(spark, data_dir, settings)
     chats = project(first_touch_leads(model.leads, settings), "phone", *scoring.CHAT_COLUMNS)
     labelled = checkpoint(scoring.label_leads(chats, model.lines))
-    scorer = scoring.LeadScorer.train(labelled.filter(f"lead_date < {literal(TRAIN_BEFORE)}"))
-    return project(
-        scorer.score(labelled.filter(f"lead_date >= {literal(SCORE_FROM)}")), "phone", "lead_date", "score", "bought"
-    )
+    scorer = scoring.LeadScorer.train(labelled.filter(f"lead_date < {literal(settings.outlook.train_before)}"))
+    recent = labelled.filter(f"lead_date >= {literal(settings.outlook.score_from)}")
+    return project(scorer.score(recent), "phone", "lead_date", "score", "bought")
 
 
-def _held_out_quality(scored: DataFrame) -> DataFrame:
-    return scoring.scoring_quality(scored.filter(f"lead_date < {literal(JUDGE_BEFORE)}"))
+def _held_out_quality(scored: DataFrame, settings: Settings) -> DataFrame:
+    return scoring.scoring_quality(scored.filter(f"lead_date < {literal(settings.outlook.judge_before)}"))

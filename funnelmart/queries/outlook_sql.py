@@ -4,6 +4,7 @@ from funnelmart.queries.cleaning_sql import channel, has, label
 from funnelmart.queries.funnel_sql import CATEGORY, IS_OFFER, PRODUCT, WITH_MODEL, total
 
 _OFFLINE = f"({has('chat_page', 'TỜ RƠI|BIỂN HIỆU')} OR {has('spelled', 'TỜ RƠI|BIỂN HIỆU')})"
+_LASTING_OFFER = has("item_name", "GÓI TIẾT KIỆM|XÓA LẦN 01")
 
 
 def _version_on(day: str) -> str:
@@ -25,10 +26,20 @@ labelled(dimension, labels, in_force, f_inbox, f_ordered, revenue) AS (
     UNION ALL
     SELECT 'entry_offer',
         [IF(is_offer, 'entry_offer', 'other')
-            FOR is_offer IN [{IS_OFFER}, {IS_OFFER}, {has("item_name", "GÓI TIẾT KIỆM|XÓA LẦN 01")}]],
+            FOR is_offer IN [{IS_OFFER}, {IS_OFFER}, {_LASTING_OFFER}]],
         {_version_on("coalesce(invoice_date, lead_date)")}, f_inbox, f_ordered, revenue FROM master
 ),
+tagged AS (
+    SELECT *, IF(IF(view_no = 4, {_version_on("invoice_date")}, view_no) = 3, {_LASTING_OFFER}, is_offer) AS lures,
+        min(invoice_date) FILTER (lures) OVER buyer AS since, min(nth) FILTER (lures) OVER buyer AS first_offer
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS view_no FROM purchases) WINDOW buyer AS (PARTITION BY view_no, phone)
+),
 restated AS (
+    SELECT view_no, 'offer_funnel' AS dimension,
+        CASE WHEN lures THEN 'offer' WHEN invoice_date = since THEN 'cross_sell' ELSE 'upsell' END AS label,
+        0 AS f_inbox, count(DISTINCT phone) AS f_ordered, sum(revenue) AS revenue
+    FROM tagged WHERE nth = first_offer OR NOT lures AND invoice_date >= since GROUP BY 1, 2, 3
+    UNION ALL
     SELECT view_no, dimension, labels[IF(view_no = 4, in_force, view_no)] AS label, f_inbox, f_ordered, revenue
     FROM (SELECT *, unnest([1, 2, 3, 4]) AS view_no FROM labelled)
 ),

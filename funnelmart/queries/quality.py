@@ -1,7 +1,5 @@
 """Data-quality checks, and the lists behind them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
@@ -12,9 +10,6 @@ from funnelmart.session import new_workspace
 from funnelmart.settings import Settings
 from funnelmart.sources.tables import Sources
 
-# The 5th of each of the last twelve months, when the month before is signed off.
-BASELINE_DAYS = (*(date(2026, month, 5) for month in range(2, 13)), date(2027, 1, 5))
-
 
 def quality_report(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Write and return the full quality report of a first run."""
@@ -34,7 +29,7 @@ def check_invoices(spark: SparkSession, data_dir: str, settings: Settings = SETT
 
 def check_master(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The checks that the master table lost nothing and counted nobody twice."""
-    model = open_model(spark, data_dir, settings)
+    model = open_model(spark, data_dir, settings).share_lines(details=False)
     return checks.check_master(model.master, model.lines, settings).drop("note")
 
 
@@ -46,7 +41,7 @@ def check_ad_costs(spark: SparkSession, data_dir: str, settings: Settings = SETT
 
 def check_drift(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """How far closed-month revenue has moved since each monthly sign-off."""
-    return ledger.revenue_drift(Sources(spark, data_dir)[schemas.INVOICE_LINES], BASELINE_DAYS, settings)
+    return ledger.revenue_drift(Sources(spark, data_dir)[schemas.INVOICE_LINES], settings.sign_off_days, settings)
 
 
 def needs_fix(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:

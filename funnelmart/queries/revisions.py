@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
 from funnelmart.operators import lead_status, revisions, sellers, tracking, validation
-from funnelmart.operators.frames import project
+from funnelmart.operators.frames import aggregate, project
 from funnelmart.plans import desk, sync
-from funnelmart.queries.defaults import SETTINGS, new_store
+from funnelmart.queries.defaults import SETTINGS, SYNC_SETTINGS, new_store
 from funnelmart.session import checkpoint, new_workspace
 from funnelmart.settings import Settings
 from funnelmart.sources.store import Append, Replace
@@ -55,6 +55,26 @@ def sync_lead_revisions(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def sync_acknowledgements(spark: SparkSession, data_dir: str, settings: Settings = SYNC_SETTINGS) -> DataFrame:
+    """Sync into a new lead store, and return every tracking row as its seller then sees it, with its decision."""
+    sources = Sources(spark, data_dir)
+    store = sync.open_lead_store(sources, new_workspace(spark, "leads"))
+    sync.sync_submissions(store, sync.track_submissions(store, sources[schemas.SUBMISSIONS]), sources, settings)
+    return project(
+        store.read("submissions").join(project(store.read("acknowledgements"), "row_seq", "action"), "row_seq", "left"),
+        "row_seq", "lead_id", "seller_id", "action", "status", "error", "revision", "synced_revision",
+        "base_checksum", "imported_at", *revisions.PREPARED_FIELDS,
+    )
+
+
+def lead_desk_cycle(spark: SparkSession, data_dir: str, settings: Settings = SYNC_SETTINGS) -> DataFrame:
+    """Reopen, resolve, submit, sync and close in one pass; return each lead's status before and its standing after."""
+    sources = Sources(spark, data_dir)
+    standings = desk.run_desk_cycle(sources, new_workspace(spark, "leads"), settings)
+    given = aggregate(sources[schemas.SUBMISSIONS], ["lead_id"], status_before="max_by(status, row_seq)")
+    return project(standings.join(given, "lead_id"), "lead_id", "seller_id", "status_before", *standings.columns[2:])
+
+
 def revision_audit_log(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Write the audit log and the sellers' history of a first sync, and return the log."""
     decisions = checkpoint(sync.preview_decisions(Sources(spark, data_dir), settings))
@@ -92,6 +112,11 @@ def seller_sync_status(spark: SparkSession, data_dir: str, settings: Settings =
     return sellers.seller_sync_status(sources[schemas.SELLERS], sync.preview_decisions(sources, settings))
 
 
+def apply_draft_edits(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Each lead after its seller's saves: new ones as drafts, origin fields locked, and closed ones refusing edits."""
+    return desk.apply_saves(new_store(spark, "desk"), Sources(spark, data_dir))
+
+
 def submit_drafts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Submit the sellers' drafts, and return them as ready or with their errors."""
     submitted = desk.submit_drafts(new_store(spark, "desk"), Sources(spark, data_dir), settings)
@@ -115,6 +140,15 @@ def close_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTING
     return project(closed, "lead_id", "seller_id", "status", "error", "close_action", "updated_at")
 
 
+def reopen_leads(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Apply the managers' requests to reopen leads, and return every lead's current row."""
+    return project(
+        desk.reopen_leads(new_store(spark, "desk"), Sources(spark, data_dir)),
+        "lead_id", "seller_id", "reopened", "status_before", "status", "error",
+        "revision", "synced_revision", "base_checksum", "updated_at",
+    )
+
+
 def todays_worklist(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each seller's leads that were touched today or still wait for action."""
     return tracking.todays_worklist(Sources(spark, data_dir)[schemas.SUBMISSIONS], settings)

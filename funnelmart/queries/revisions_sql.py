@@ -219,6 +219,28 @@ SELECT lead_id, seller_id, IF(c.status = 'IMPORTED', 'CLOSED', c.status) AS stat
     IF(c.status = 'IMPORTED', TIMESTAMP '2027-01-06 06:15:00', updated_at) AS updated_at
 FROM current_rows c WHERE c.close_action"""
 
+ACKNOWLEDGED_ROWS = f"""{WITH_SYNC},
+answers AS (SELECT *, action IN ('APPEND', 'UPDATE') AS applied, applied OR action = 'IGNORE' AS taken FROM decisions)
+SELECT row_seq, s.lead_id, s.seller_id, action,
+    CASE WHEN taken THEN 'IMPORTED' WHEN action = 'REJECT' THEN 'ERROR' ELSE coalesce(action, s.status) END AS status,
+    IF(action = 'CONFLICT', action, coalesce(errors, s.error)) AS error,
+    IF(action = 'IGNORE', central_revision, s.revision) AS revision,
+    IF(taken, central_revision, s.synced_revision) AS synced_revision,
+    IF(taken, md5(image_after), s.base_checksum) AS base_checksum,
+    IF(applied, TIMESTAMP '2027-01-06 06:00:00', s.imported_at) AS imported_at,
+    {", ".join(f"IF(applied, a.{field}, s.{field}) AS {field}" for field in ("seller", "source", "phone_raw"))}
+FROM submissions s LEFT JOIN answers a USING (row_seq)"""
+
+REOPENED_LEADS = f"""{WITH_SYNC}
+SELECT lead_id, seller_id, asked IS NOT NULL AS reopened, c.status AS status_before,
+    IF(reopened, 'IMPORTED', c.status) AS status, IF(reopened, '', c.error) AS error,
+    revision, synced_revision, base_checksum, coalesce(asked, c.updated_at) AS updated_at
+FROM (
+    SELECT *, (SELECT max(event_at) FROM lead_events e
+        WHERE e.lead_id = s.lead_id AND event_type = 'reopen' AND event_at >= updated_at) AS asked
+    FROM current_rows s
+) c"""
+
 WORKLIST = f"""{WITH_SYNC}
 SELECT lead_id, seller_id, status, error, name, phone_raw, process_status, appt_date_raw, appt_time, updated_at
 FROM current_rows

@@ -134,7 +134,7 @@ LEADS = Table(
 LEGACY_LEADS = Table(
     "legacy_leads",
     _columns(*LEGACY_KEPT, *LEGACY_RENAMED, *LEGACY_REMARKS, *LEGACY_DROPPED),
-    required=(*LEGACY_KEPT, *LEGACY_RENAMED),
+    required=(*LEGACY_KEPT, *LEGACY_RENAMED, *LEGACY_REMARKS),
     headers=LEAD_HEADERS,
 )
 APPOINTMENTS = Table(
@@ -208,3 +208,15 @@ VALUE_CATALOG = Table("value_catalog", _columns("field", "value"), required=("fi
 SOURCE_ALIASES = Table(
     "source_aliases", _columns("alias", "canonical"), required=("alias", "canonical"), may_be_absent=True
 )
+CELL_EDITS = Table(
+    "cell_edits", {"lead_row": "bigint", "field": "string", "value": "string"}, required=("lead_row", "field", "value")
+)
+RULE_VERSIONS = Table(
+    "rule_versions",
+    _columns("kind", "label", version="int", keywords="array<string>", valid_from="date", valid_to="date"),
+    required=("version", "kind", "keywords", "label"),
+    may_be_absent=True,
+)
+
+# What a store notes beside a source's own columns. They say nothing about whether a row is empty.
+STORE_COLUMNS = ("row_seq", "origin_seq", "appended_seq")

@@ -15,6 +15,8 @@ from funnelmart.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SCRATCH_VARIABLE = "FUNNELMART_SCRATCH"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A generous allowance for how much larger rows are in memory than in a compressed file.
+_FILE_EXPANSION = 16
 
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
@@ -83,18 +85,13 @@ def save(df: DataFrame) -> DataFrame:
 
 
 def fits_one_task(df: DataFrame) -> bool:
-    """Whether each input of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``. Unknown sizes are not.
+    """Whether each input of ``df`` is so small, within ``spark.sql.autoBroadcastJoinThreshold``, that no key is hot."""
+    return all(size <= df.sparkSession._jconf.autoBroadcastJoinThreshold() for size in _input_sizes(df, 1))
 
-    This runs no job: files report their size, and so do checkpoints, for which Spark itself only has an estimate.
-    """
-    spark = df.sparkSession
-    limit = spark._jconf.autoBroadcastJoinThreshold()
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    for source in map(inputs.apply, range(inputs.size())):
-        saved = source.rdd().getCheckpointFile() if source.nodeName() == "LogicalRDD" else None
-        if (Folder(spark, saved.get()).size() if saved and saved.isDefined() else source.stats().sizeInBytes()) > limit:
-            return False
-    return True
+
+def is_broadcastable(df: DataFrame) -> bool:
+    """Whether all inputs of ``df`` together, once unpacked, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return sum(_input_sizes(df, _FILE_EXPANSION)) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -104,6 +101,17 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [future.result() for future in futures]
 
 
+def _input_sizes(df: DataFrame, file_expansion: int) -> Iterator[int]:
+    """This runs no job: files report their size, and so do checkpoints, for which Spark itself only has an estimate."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    for source in map(inputs.apply, range(inputs.size())):
+        saved = source.rdd().getCheckpointFile() if source.nodeName() == "LogicalRDD" else None
+        if saved and saved.isDefined():
+            yield Folder(df.sparkSession, saved.get()).size()
+        else:
+            yield source.stats().sizeInBytes() * file_expansion
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when it ends. Of concurrent callers, the one who set this resets it."""

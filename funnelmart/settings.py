@@ -1,11 +1,13 @@
 """Everything that the business may want to change without touching a job: dates, keyword rules and thresholds."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, is_dataclass
+from dataclasses import dataclass, field, is_dataclass, replace
 from datetime import date, datetime
 from decimal import Decimal
 from typing import Any, get_args, get_origin, get_type_hints
 
+from funnelmart.schemas import INVOICE_HEADERS
+
 
 @dataclass(frozen=True)
 class KeywordRule:
@@ -51,12 +53,42 @@ class Rules:
 
 @dataclass(frozen=True)
 class RuleVersion:
-    """A set of rules and the day from which it is in force."""
+    """A change to the rules before it, and the day from which it is in force.
+
+    New channel rules come after the others, and new product rules before them. Once a version has set
+    ``correct_sources``, sources are classified after the alias table has corrected their spelling.
+    """
 
     name: str
     effective_from: date
-    rules: Rules = Rules()
     correct_sources: bool = False
+    new_channels: tuple[KeywordRule, ...] = ()
+    new_products: tuple[KeywordRule, ...] = ()
+    new_offers: tuple[str, ...] = ()
+    ended_offers: tuple[str, ...] = ()
+
+    def amend(self, rules: Rules) -> Rules:
+        """The rules with this version's changes."""
+        return replace(
+            rules,
+            channels=(*rules.channels, *self.new_channels),
+            products=(*self.new_products, *rules.products),
+            entry_offers=(*(item for item in rules.entry_offers if item not in self.ended_offers), *self.new_offers),
+        )
+
+
+@dataclass(frozen=True)
+class Outlook:
+    """The days that part what the estimates learn from and what they are judged on.
+
+    The month between training and scoring lets the last training leads finish their 30 days. Likewise, only leads
+    before ``judge_before`` have had their 30 days, so only they can show how good the scores are.
+    """
+
+    train_before: date = date(2026, 9, 1)
+    score_from: date = date(2026, 10, 1)
+    judge_before: date = date(2026, 12, 1)
+    forecast_from: date = date(2026, 12, 1)
 
 
 @dataclass(frozen=True)
@@ -90,7 +122,21 @@ class Settings:
     known_gaps: tuple[str, ...] = ("2025-12",)
     holidays: tuple[date, ...] = (date(2026, 2, 17), date(2026, 2, 18), date(2026, 2, 19), date(2026, 2, 20))
     rules: Rules = Rules()
+    # Proposals to restate history under: corrected sources; then flyers, shop signs, creams, masks and no CO2 offer.
+    rule_versions: tuple[RuleVersion, ...] = (
+        RuleVersion("corrected_sources", date(2026, 5, 1), correct_sources=True),
+        RuleVersion(
+            "offline_and_retail",
+            date(2026, 9, 1),
+            new_channels=(KeywordRule("offline", ("TỜ RƠI", "BIỂN HIỆU")),),
+            new_products=(KeywordRule("retail", ("KEM DƯỠNG", "MẶT NẠ")),),
+            ended_offers=("CO2 FRACTIONAL",),
+        ),
+    )
     limits: Limits = Limits()
+    outlook: Outlook = Outlook()
+    # The day of the month on which the month before is signed off.
+    sign_off_day: int = 5
     # Statuses that mean an appointment exists: booked, served, rescheduled.
     booked_statuses: tuple[str, ...] = ("ĐẶT HẸN", "ĐÃ LÀM DV", "DỜI LỊCH")
     # The choices offered in both status columns after a catalog rebuild.
@@ -110,7 +156,7 @@ class Settings:
     # The front desk and customer care, who are always on the roster.
     default_sellers: tuple[str, ...] = ("Lễ Tân", "CSKH")
     # Other headers that till exports may use, each with the store column that it stands for.
-    invoice_header_aliases: Mapping[str, str] = field(default_factory=dict)
+    invoice_header_aliases: Mapping[str, str] = field(default_factory=INVOICE_HEADERS.copy)
     # The chat tool's export header for each column of the contact store.
     contact_headers: Mapping[str, str] = field(
         default_factory=lambda: {"phone_raw": "Phone", "name": "Customer", "page": "Page", "contact_date": "Date"}
@@ -132,6 +178,12 @@ class Settings:
         """The first day of the current month. Revenue before it is closed and should no longer move."""
         return self.today.replace(day=1)
 
+    @property
+    def sign_off_days(self) -> list[date]:
+        """The last twelve days on which a month was signed off."""
+        latest = 12 * self.today.year + self.today.month - 1 - (self.today.day < self.sign_off_day)
+        return [date(month // 12, month % 12 + 1, self.sign_off_day) for month in range(latest - 11, latest + 1)]
+
     @classmethod
     def from_json(cls, values: Mapping[str, Any]) -> "Settings":
         """Settings from parsed JSON, with dates as ISO text. Fields that are left out keep their defaults."""

@@ -1,13 +1,13 @@
 """CSV as spreadsheets write and read it: all text, quotes doubled, line breaks allowed inside quotes."""
 
-from collections import defaultdict
-
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from funnelmart.functions.literals import quoted
 from funnelmart.operators.frames import aggregate, project
-from funnelmart.sources.filesystem import literal_path
+from funnelmart.sources import decoding
+from funnelmart.sources.filesystem import Folder, literal_path
 
 READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8"}
 WRITE_OPTIONS = {
@@ -22,31 +22,34 @@ WRITE_OPTIONS = {
 
 
 def read_csv_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
-    """The CSV files under ``path`` as one DataFrame per distinct header, all text, with empty cells as null.
+    """The CSV files under ``path`` as one DataFrame per distinct header and line end, all text, empty cells null.
 
-    Spark matches the columns of several files by position, which would mix up exports whose order differs.
-    Columns carry the header's own text, even where it repeats.
+    Spark matches the columns of several files by position, which would mix up exports whose order differs. It also
+    takes the first line break for the line end, even one inside a quoted header. So executors first read the head of
+    each file. Columns carry the header's own text, even where it repeats.
     """
-    lines = spark.read.text(path)
-    first_lines = dict.fromkeys(lines.inputFiles(), "")
-    if len(first_lines) > 1:
-        placed = project(lines, "value", "_metadata.file_path", place="monotonically_increasing_id()")
-        starts = aggregate(placed, ["file_path"], first_line="min_by(value, place)")
-        first_lines = dict(starts.collect())
-    layouts = defaultdict(list)
-    for file, line in sorted(first_lines.items()):
-        # A first line with an open quote is only part of the header, so it says nothing about other files.
-        layouts[file if line.count('"') % 2 else line].append(literal_path(file))
-    return [rows for files in layouts.values() if (rows := _read_layout(spark, files)) is not None]
+    files = spark.read.format("binaryFile").load(path)
+    head = "binary(NULL)" if _opens_directly(spark, path) else f"substring(content, 1, {decoding.HEAD_BYTES})"
+    headers = project(files, path="_metadata.file_path", head=head).mapInArrow(
+        decoding.csv_layouts, "path string, header array<string>, line_end string"
+    )
+    layouts = aggregate(headers, ["header", "line_end"], paths="sort_array(collect_list(path))").collect()
+    return [_read_layout(spark, *layout) for layout in sorted(layouts, key=lambda layout: layout.paths[0])]
+
+
+def _opens_directly(spark: SparkSession, path: str) -> bool:
+    """Whether tasks can fetch part of a file themselves. From any other store, Spark has to fetch all of it."""
+    try:
+        FileSystem.from_uri(Folder(spark, path).uri)
+    except (OSError, ValueError):
+        return False
+    return True
 
 
-def _read_layout(spark: SparkSession, files: list[str]) -> DataFrame | None:
-    records = spark.read.options(**READ_OPTIONS).csv(files[0], header=False)
-    header = records.first()
-    if header is None:
-        return None
-    names = [cell or f"_c{position}" for position, cell in enumerate(header)]
-    return spark.read.options(**READ_OPTIONS).schema(records.schema).csv(files).toDF(*names)
+def _read_layout(spark: SparkSession, header: list[str], line_end: str, paths: list[str]) -> DataFrame:
+    reader = spark.read.options(**READ_OPTIONS, lineSep=line_end)
+    rows = reader.schema(", ".join(f"_c{at} string" for at in range(len(header)))).csv(list(map(literal_path, paths)))
+    return rows.toDF(*(cell or f"_c{at}" for at, cell in enumerate(header)))
 
 
 def format_for_export(df: DataFrame) -> DataFrame:

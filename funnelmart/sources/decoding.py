@@ -9,23 +9,62 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
+from itertools import islice
+from urllib.parse import quote
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH_ROWS = 20_000
+HEAD_BYTES = 1 << 18
 _BUILT_IN_DATE_FORMATS = range(14, 23)
 _LAST_DAY_NUMBER = 2_900_000
-_BROKEN_FILE = (ValueError, LookupError, EOFError, RuntimeError, SyntaxError, csv.Error, zipfile.BadZipFile, zlib.error)
+# The size of the largest worksheet that the format allows.
+_MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
+_FIRST_RECORD = re.compile(r'[\r\n]*((?:(?<![^,\r\n])"(?:[^"]|"")*+"|[^\r\n])*+)(\r\n|\r|\n|\Z)')
+
+
+def csv_rows(content: bytes, flaws: list[str]) -> Iterator[list[str]]:
+    """The records of a UTF-8 CSV file, with or without a byte order mark. A line with nothing on it is no record.
+
+    A damaged file is read as well as it can be, and ``not_utf8`` or ``stray_quote`` is added to ``flaws``.
+    """
 
+    def records(strict: bool) -> Iterator[list[str]]:
+        text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", errors="replace", newline="")
+        return filter(None, csv.reader(text, strict=strict))
 
-def csv_rows(content: bytes) -> Iterator[list[str]]:
-    """The records of a UTF-8 CSV file, with or without a byte order mark."""
     csv.field_size_limit(sys.maxsize)
-    return csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))
+    try:
+        content.decode()
+    except UnicodeDecodeError:
+        flaws.append("not_utf8")
+    sound = 0
+    try:
+        for sound, record in enumerate(records(strict=True), start=1):
+            yield record
+    except csv.Error:
+        flaws.append("stray_quote")
+        yield from islice(records(strict=False), sound, None)
+
+
+def csv_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's ``header`` and the ``line_end`` after it, outside quotes. Only the file's head is fetched."""
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        if file["head"] is None:
+            store, path = FileSystem.from_uri(quote(file["path"], safe="%/:@"))
+            with store.open_input_stream(path, compression=None) as stream:
+                file["head"] = stream.read(HEAD_BYTES)
+        record, line_end = _FIRST_RECORD.match(file["head"].decode("utf-8-sig", "replace")).groups()
+        if record:
+            header = next(csv.reader(io.StringIO(record, newline="")))
+            yield pa.record_batch({"path": [file["path"]], "header": [header], "line_end": [line_end or "\n"]})
 
 
 def workbook_rows(content: bytes, with_dates: bool = False) -> Iterator[list[str]]:
@@ -43,7 +82,10 @@ def workbook_rows(content: bytes, with_dates: bool = False) -> Iterator[list[str
             row_no = int(row.get("r", row_no + 1))
             cells: list[str] = []
             for cell in row.iterfind("{*}c"):
-                cells += [""] * (_column_no(cell.get("r", "")) - 1 - len(cells))
+                column_no = _column_no(cell.get("r", "")) or len(cells) + 1
+                if not (given < row_no <= _MAX_ROWS and len(cells) < column_no <= _MAX_COLUMNS):
+                    raise ValueError(f"impossible cell address: row {row_no}, column {column_no}")
+                cells += [""] * (column_no - 1 - len(cells))
                 cells.append(_cell_text(cell, shared, epochs))
             if any(cells):
                 yield from ([] for _ in range(row_no - 1 - given))
@@ -57,8 +99,10 @@ def decode_files(batches: Iterator[pa.RecordBatch], wanted: Sequence[str] | None
         details = batch.drop_columns(["file_id", "format", "content"])
         pending = []
         for index, kind in enumerate(batch["format"].to_pylist()):
-            for record_no, cells in _records(kind, batch["content"][index].as_py(), wanted, aliases):
-                pending.append((index, None if record_no else index, record_no, cells))
+            flaws: list[str] = []
+            for record_no, cells in _records(_rows(kind, batch["content"][index].as_py(), flaws), wanted, aliases):
+                about_file = (None, None) if record_no else (index, ",".join(flaws))
+                pending.append((index, record_no, cells, *about_file))
                 if len(pending) == BATCH_ROWS:
                     yield _record_batch(batch["file_id"], details, pending)
                     pending = []
@@ -66,12 +110,14 @@ def decode_files(batches: Iterator[pa.RecordBatch], wanted: Sequence[str] | None
             yield _record_batch(batch["file_id"], details, pending)
 
 
-def _records(kind: str | None, content: bytes, wanted: Sequence[str] | None, aliases: Mapping[str, str]):
+def _rows(kind: str | None, content: bytes, flaws: list[str]) -> Iterator[list[str]]:
+    if kind:
+        yield from csv_rows(content, flaws) if kind == "csv" else workbook_rows(content, kind == "xlsx_with_dates")
+
+
+def _records(rows: Iterator[list[str]], wanted: Sequence[str] | None, aliases: Mapping[str, str]):
     """The header comes last, because only then is it known whether the whole file could be read."""
     try:
-        rows = iter(())
-        if kind:
-            rows = csv_rows(content) if kind == "csv" else workbook_rows(content, kind == "xlsx_with_dates")
         header = next(rows, [])
         names = [aliases.get(name.strip(), name.strip()) for name in header]
         places = [names.index(name) if name in names else None for name in wanted or ()]
@@ -81,15 +127,16 @@ def _records(kind: str | None, content: bytes, wanted: Sequence[str] | None, ali
 
         yield from enumerate(map(arranged, rows), start=1)
         yield 0, arranged(header)
-    except _BROKEN_FILE:
+    except Exception:
+        # One flipped bit can make the ZIP and XML readers raise almost anything, and must not stop the other files.
         yield 0, None
 
 
 def _record_batch(file_ids: pa.Array, details: pa.RecordBatch, records: list[tuple]) -> pa.RecordBatch:
-    files, headers, record_nos, cells = zip(*records)
+    files, record_nos, cells, headers, flaws = zip(*records)
     columns = [file_ids.take(files), pa.array(record_nos, pa.int32()), pa.array(cells, pa.list_(pa.string()))]
-    columns += details.take(pa.array(headers, pa.int32())).columns
-    return pa.RecordBatch.from_arrays(columns, ["file_id", "record_no", "cells", *details.schema.names])
+    columns += [*details.take(pa.array(headers, pa.int32())).columns, pa.array(flaws, pa.string())]
+    return pa.RecordBatch.from_arrays(columns, ["file_id", "record_no", "cells", *details.schema.names, "flaws"])
 
 
 def _elements(book: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:

@@ -7,18 +7,15 @@ executors, and everything after decoding is ordinary table work.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.functions.literals import literal
 from funnelmart.functions.text import trimmed
 from funnelmart.operators.frames import aggregate, project
 from funnelmart.operators.ordering import number_rows
-from funnelmart.operators.skew import join_lookup
+from funnelmart.operators.skew import NO_HOT_KEYS, join_lookup
 from funnelmart.sources import decoding
 
-cloudpickle.register_pickle_by_value(decoding)
-
 # Office programs keep lock files, named with a leading tilde, beside open documents.
 IS_TEMPORARY = "startswith(file_name, '~')"
 IS_CSV = "endswith(lower(file_name), '.csv')"
@@ -33,7 +30,7 @@ def read_records(
     aliases: Mapping[str, str] | None = None,
     details: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per record of each file: ``file_id``, ``record_no``, ``cells``, then the file's ``details``.
+    """One row per record of each file: ``file_id``, ``record_no``, ``cells``, then the file's ``details`` and ``flaws``.
 
     ``file_format`` is an expression that gives ``csv``, ``xlsx``, ``xlsx_with_dates``, or null to treat the file as
     empty. Every file has a record 0, its header, and only that record carries the details. Its ``cells`` are null if
@@ -44,13 +41,13 @@ def read_records(
     """
     chosen = project(files, "file_id", *details, format=file_format, content="content")
     carried = [f"{column.name} {column.dataType.simpleString()}" for column in chosen.schema[1:-2]]
-    schema = ", ".join(["file_id bigint", "record_no int", "cells array<string>", *carried])
+    schema = ", ".join(["file_id bigint", "record_no int", "cells array<string>", *carried, "flaws string"])
     return chosen.mapInArrow(partial(decoding.decode_files, wanted=wanted, aliases=dict(aliases or {})), schema)
 
 
 def unreadable_files(records: DataFrame) -> DataFrame:
     """The header records of the files that could not be decoded."""
-    return records.filter("record_no = 0 AND cells IS NULL").drop("record_no", "cells")
+    return records.filter("record_no = 0 AND cells IS NULL").drop("record_no", "cells", "flaws")
 
 
 def with_headers(records: DataFrame) -> DataFrame:
@@ -116,5 +113,5 @@ def as_export_files(
         listing = listing.join(handled, ["file_name", "dropped_at"], "left_anti")
         last_id = aggregate(handled, last_id="coalesce(max(file_id), 0)").collect()[0].last_id
     numbered, _ = number_rows(listing, order, "file_id", after=last_id)
-    found = join_lookup(files, project(numbered, "path", "file_id"), "path", "inner", hot={})
+    found = join_lookup(files, project(numbered, "path", "file_id"), "path", "inner", hot=NO_HOT_KEYS)
     return project(found, "file_id", f"{literal(folder)} AS folder", "file_name", "dropped_at", "content")

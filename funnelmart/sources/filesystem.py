@@ -24,15 +24,15 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def absolute(self, name: str) -> str:
-        """The entry's full address, which stays valid from any working directory."""
-        return self._fs.makeQualified(self._path(self.path(name))).toString()
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which stays valid on any machine."""
+        return self._fs.makeQualified(self._path(self.root)).toUri().toASCIIString()
 
     def create(self) -> str:
         """Make the folder if it is missing, and give its URI."""
-        root = self._fs.makeQualified(self._path(self.root))
-        self._fs.mkdirs(root)
-        return root.toUri().toASCIIString()
+        self._fs.mkdirs(self._path(self.root))
+        return self.uri
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(self.path(name)))

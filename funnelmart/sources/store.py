@@ -4,66 +4,68 @@ Spark writes every change to a new subfolder of ``tables/``. A small JSON file i
 subfolders that make up each table, along with the job's progress. Readers go by the newest such file, so a run
 that stops half way changes nothing and can simply be repeated. Nothing is ever overwritten or deleted.
 
-A store has one writer at a time: committing on top of a version that is no longer the newest fails.
+A table with ``bucket_by`` is partitioned by a hash of that column, so a batch reads and rewrites only the buckets
+of its own keys. A store has one writer at a time: committing on top of a version that is no longer the newest fails.
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelmart.functions.literals import quoted
-from funnelmart.operators.frames import aggregate, project
+from funnelmart.operators.frames import aggregate, derive, project, union_all
+from funnelmart.operators.skew import narrowed_to
 from funnelmart.session import concurrently
 from funnelmart.sources import csv_files
 from funnelmart.sources.filesystem import Folder
 
-MAX_UNMERGED_UPSERTS = 24
+BUCKETS_SETTING = "spark.funnelmart.storeBuckets"
+# Beyond this many additions, a bucket's next write merges them.
+MAX_UNMERGED = 24
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table, as Parquet or CSV."""
+    """Make ``rows`` the whole table, as Parquet or CSV. Filters on its ``partition_by`` column skip whole folders."""
 
     table: str
     rows: DataFrame
     format: str = "parquet"
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to the table."""
+    """Add ``rows`` to the table. Small additions are merged once, and no row is rewritten twice."""
 
     table: str
     rows: DataFrame
+    bucket_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
     """Add ``rows``, one per ``key``, in place of stored rows with that key. Rows that fail ``keep`` are deletions.
 
-    Only the changed rows are written, until ``MAX_UNMERGED_UPSERTS`` have piled up and the table is merged.
+    Only the changed rows are written, until a bucket has so many changes that it is rewritten. A key must always
+    have the same ``bucket_by`` value.
     """
 
     table: str
     rows: DataFrame
     key: Sequence[str]
     keep: str = "true"
-
-
-@dataclass(frozen=True)
-class Adopt:
-    """Make the existing Parquet rows that meet ``where`` the whole table. They are not copied, so they must stay."""
-
-    table: str
-    path: str
-    schema: StructType
-    where: str
+    bucket_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -74,20 +76,26 @@ class Alias:
     of: str
 
 
-Change = Replace | Append | Upsert | Adopt | Alias
+Change = Replace | Append | Upsert | Alias
+Entry = dict[str, Any]
 
 
 class Store:
-    """The newest version of an output folder, as of when it was opened or last committed to through this object."""
+    """The newest version of an output folder, as of when it was opened or last committed to through this object.
+
+    A damaged version file is an error, since a load that went back a version would lose rows unnoticed. A job that
+    rebuilds all its tables may ``recover`` instead: it gets the last readable version, and ``is_recovered`` is set.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, recover: bool = False):
         self.spark = spark
         self.folder = Folder(spark, root)
         newest = self.folder.last_name("versions/*.json")
-        saved = json.loads(self.folder.read_text(f"versions/{newest}")) if newest else {}
-        self.version: int = saved.get("version", 0)
+        self.version = int(newest.removesuffix(".json")) if newest else 0
+        saved = self._last_readable(recover)
+        self.is_recovered = saved.get("version", 0) != self.version
         self.state: dict[str, Any] = saved.get("state", {})
-        self._tables: dict[str, dict[str, Any]] = saved.get("tables", {})
+        self._tables: dict[str, Entry] = saved.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -98,101 +106,135 @@ class Store:
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold a table's files, oldest first."""
-        parts = self._tables[table]["parts"]
-        return [self.folder.path(part) if part.startswith("tables/") else part for part in parts]
+        return sorted(self.folder.path(part) for parts in self._tables[table]["parts"].values() for part in parts)
 
     def read(self, table: str) -> DataFrame:
         """A table's current rows."""
-        entry, paths = self._tables[table], self.paths(table)
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        if entry.get("format") == "csv":
-            return reader.options(**csv_files.READ_OPTIONS, lineSep="\n").csv(paths)
-        base = reader.parquet(paths[0])
-        if "adopted" in entry:
-            base = base.filter(entry["adopted"])
-        if len(paths) == 1:
-            return base
-        changes = reader.parquet(*paths[1:])
-        if "key" not in entry:
-            return base.union(changes)
-        # Folder names start with the version, so the greatest path holds a key's newest row.
-        row = f"max_by(struct({', '.join(map(quoted, changes.columns))}), _metadata.file_path)"
-        newest = project(aggregate(changes, entry["key"], newest=row), "newest.*")
-        return _overlay(base, project(changes, *entry["key"]), newest.filter(entry["keep"]))
+        return self._read(self._tables[table], self._tables[table]["parts"].values())
 
     def get(self, table: str) -> DataFrame | None:
         """Like :meth:`read`, with ``None`` for a table that has not been written yet."""
         return self.read(table) if table in self else None
 
+    def matching(self, table: str, batch: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` value occurs in the batch's column of that name. Other buckets stay unread."""
+        entry = self._tables[table]
+        touched = {str(row.bucket) for row in project(batch, bucket=_bucket(entry)).distinct().collect()}
+        rows = self._read(entry, (parts for bucket, parts in entry["parts"].items() if bucket in touched))
+        return narrowed_to(rows, batch, entry["bucket_by"])
+
     def commit(self, *changes: Change, state: Mapping[str, Any] | None = None) -> None:
         """Write all changes, each to a different table, then make them and the ``state`` entries visible at once."""
-        part = self._new_part()
-        entries = concurrently(self.spark, (partial(self._write, change, part) for change in changes))
-        written = {change.table: entry for change, entry in zip(changes, entries)}
-        self._publish(self._tables | written, {**self.state, **(state or {})})
+        self._commit(changes, MAX_UNMERGED, {**self.state, **(state or {})})
 
     def compact(self) -> None:
-        """For each table that grows by appends, rewrite what was added since the last compaction as one folder.
-
-        A stream adds a folder per batch, which slows readers down in time. No row is rewritten twice.
-        """
-        part, tables = self._new_part(), dict(self._tables)
-        for table, entry in self._tables.items():
-            settled = entry.get("compacted", 1)
-            if "key" not in entry and len(recent := self.paths(table)[settled:]) > 1:
-                rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*recent)
-                merged = self._write(Replace(table, rows), part)["parts"]
-                tables[table] = entry | {"parts": entry["parts"][:settled] + merged, "compacted": settled + 1}
-        self._publish(tables, self.state)
+        """Merge now what later writes would merge in time. Many small folders slow readers down."""
+        unmerged = (table for table, entry in self._tables.items() if _to_merge(entry, 1))
+        self._commit([Append(table, self.read(table).limit(0)) for table in unmerged], 1, self.state)
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced tables and stopped runs, for an operator to delete once no reader needs them."""
-        used = {part for entry in self._tables.values() for part in entry["parts"]}
-        return [
+        """Folders of replaced rows and stopped runs, for an operator to delete once no reader needs them."""
+        used = {path.partition("/_bucket=")[0] for table in self._tables for path in self.paths(table)}
+        folders = (
             self.folder.path(f"tables/{table}/{part}")
             for table in self.folder.names("tables")
             for part in self.folder.names(f"tables/{table}")
-            if f"tables/{table}/{part}" not in used and part < _version_name(self.version + 1)
-        ]
-
-    def _new_part(self) -> str:
-        return f"{_version_name(self.version + 1)}-{uuid.uuid4().hex[:12]}"
+            if part < _version_name(self.version + 1)
+        )
+        return [folder for folder in folders if folder not in used]
+
+    def _last_readable(self, recover: bool) -> dict[str, Any]:
+        for version in range(self.version, 0, -1):
+            try:
+                saved = json.loads(self.folder.read_text(f"versions/{_version_name(version)}.json"))
+                return {name: saved[name] for name in ("version", "state", "tables")}
+            except (ValueError, LookupError, TypeError, Py4JJavaError):
+                if not recover:
+                    raise
+                log.warning("version %d of %s is unreadable", version, self.folder.root)
+        return {}
+
+    def _read(self, entry: Entry, buckets: Iterable[list[str]]) -> DataFrame:
+        buckets = [list(map(self.folder.path, parts)) for parts in buckets]
+        bases, later = [paths[0] for paths in buckets], [path for paths in buckets for path in paths[1:]]
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        if entry.get("format") == "csv":
+            return reader.options(**csv_files.READ_OPTIONS, lineSep="\n").csv(bases)
+        if "key" not in entry or not later:
+            return reader.parquet(*bases, *later).filter(entry.get("keep", "true"))
+        changes = reader.parquet(*later)
+        # Folder names start with the version, so the greatest path holds a key's newest row.
+        row = f"max_by(struct({', '.join(map(quoted, changes.columns))}), _metadata.file_path)"
+        newest = project(aggregate(changes, entry["key"], newest=row), "newest.*")
+        return _overlay(reader.parquet(*bases), project(changes, *entry["key"]), newest).filter(entry["keep"])
 
-    def _publish(self, tables: dict[str, dict[str, Any]], state: dict[str, Any]) -> None:
+    def _commit(self, changes: Sequence[Change], max_unmerged: int, state: dict[str, Any]) -> None:
+        name = _version_name(self.version + 1)
+        writes = (partial(self._write, change, f"{name}-{uuid.uuid4().hex[:12]}", max_unmerged) for change in changes)
+        tables = self._tables | dict(zip((change.table for change in changes), concurrently(self.spark, writes)))
         saved = {"version": self.version + 1, "state": state, "tables": tables}
-        self.folder.create_text(f"versions/{_version_name(self.version + 1)}.json", json.dumps(saved))
+        self.folder.create_text(f"versions/{name}.json", json.dumps(saved))
         self.version, self.state, self._tables = self.version + 1, state, tables
 
-    def _write(self, change: Change, part: str) -> dict[str, Any]:
+    def _write(self, change: Change, part: str, max_unmerged: int) -> Entry:
         if isinstance(change, Alias):
             return self._tables[change.of]
-        if isinstance(change, Adopt):
-            return {"schema": change.schema.jsonValue(), "parts": [change.path], "adopted": change.where}
-        rows = change.rows
-        entry = {"schema": rows.schema.jsonValue(), "parts": []}
+        name, rows = f"tables/{change.table}/{part}", change.rows
         if isinstance(change, Replace):
-            entry["format"] = change.format
-        else:
-            entry |= self._tables.get(change.table, {})
-        if isinstance(change, Upsert):
-            entry |= {"key": list(change.key), "keep": change.keep}
-            if not entry["parts"]:
-                rows = rows.filter(change.keep)
-            elif len(entry["parts"]) > MAX_UNMERGED_UPSERTS:
-                rows = _overlay(self.read(change.table), project(rows, *change.key), rows.filter(change.keep))
-                entry["parts"] = []
-        name = f"tables/{change.table}/{part}"
-        if entry.get("format") == "csv":
-            rows.write.options(**csv_files.WRITE_OPTIONS).csv(self.folder.path(name))
+            options = csv_files.WRITE_OPTIONS if change.format == "csv" else {}
+            rows.write.save(self.folder.path(name), change.format, partitionBy=change.partition_by, **options)
+            return {"schema": rows.schema.jsonValue(), "format": change.format, "parts": {"": [name]}, "merged": {}}
+
+        entry = self._entry_for(change)
+        if merging := _to_merge(entry, max_unmerged):
+            old = self._read(entry, merging.values())
+            rows = _overlay(old, project(rows, *entry["key"]), rows) if "key" in entry else union_all(old, rows)
+        written = {"": name}
+        if "bucket_by" in entry:
+            spread = derive(rows, _bucket=_bucket(entry)).hint("rebalance", "_bucket")
+            spread.write.parquet(self.folder.path(name), partitionBy="_bucket")
+            written = {sub.partition("=")[2]: f"{name}/{sub}" for sub in self.folder.names(name) if "=" in sub}
         else:
             rows.write.parquet(self.folder.path(name))
-        return entry | {"parts": [*entry["parts"], name]}
+
+        parts = {bucket: old[: len(old) - len(merging.get(bucket, ()))] for bucket, old in entry["parts"].items()}
+        parts |= {bucket: [*parts.get(bucket, ()), folder] for bucket, folder in written.items()}
+        merged = entry["merged"] | {bucket: len(parts[bucket]) for bucket in merging}
+        return entry | {"parts": {bucket: folders for bucket, folders in parts.items() if folders}, "merged": merged}
+
+    def _entry_for(self, change: Append | Upsert) -> Entry:
+        """The table's entry with any new columns. Its number of buckets is fixed by the first write."""
+        entry = self._tables.get(change.table)
+        if entry is None:
+            entry = {"schema": StructType().jsonValue(), "parts": {}, "merged": {}}
+            if change.bucket_by:
+                count = self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism))
+                entry |= {"bucket_by": change.bucket_by, "buckets": int(count)}
+        known = StructType.fromJson(entry["schema"])
+        schema = StructType([*known, *(column for column in change.rows.schema if column.name not in known.names)])
+        keyed = {"key": list(change.key), "keep": change.keep} if isinstance(change, Upsert) else {}
+        return entry | keyed | {"schema": schema.jsonValue()}
 
 
 def _version_name(version: int) -> str:
     return f"{version:012d}"
 
 
+def _bucket(entry: Entry) -> str:
+    """Rows without a key are never looked up, so they have a bucket of their own."""
+    key = quoted(entry["bucket_by"])
+    return f"IF({key} IS NULL, -1, pmod(xxhash64({key}), {entry['buckets']}))"
+
+
+def _to_merge(entry: Entry, max_unmerged: int) -> dict[str, list[str]]:
+    """The last folders of each bucket that has too many: all for a keyed table, else those not merged before."""
+    unmerged = {
+        bucket: parts if "key" in entry else parts[entry["merged"].get(bucket, 1) :]
+        for bucket, parts in entry["parts"].items()
+    }
+    return {bucket: parts for bucket, parts in unmerged.items() if len(parts) > max_unmerged}
+
+
 def _overlay(base: DataFrame, changed_keys: DataFrame, replacements: DataFrame) -> DataFrame:
-    merged = base.join(changed_keys, changed_keys.columns, "left_anti").unionByName(replacements)
+    merged = union_all(base.join(changed_keys, changed_keys.columns, "left_anti"), replacements)
     return merged.selectExpr(*map(quoted, base.columns))

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from funnelmart.plans import ingest, sync
 from funnelmart.settings import Settings
+from funnelmart.sources.store import Store
 from funnelmart.sources.tables import Sources
 from funnelmart.streaming.feeds import start
 
@@ -30,9 +31,12 @@ def stream_lead_revisions(
 ) -> StreamingQuery:
     """Keep the lead store at ``output`` current from a stream of sellers' submissions.
 
-    The registry, catalog and aliases are opened anew for each batch, so that edits to them take effect.
+    The registry, catalog and aliases are opened anew for each batch, so that edits to them take effect. The
+    duplicate test goes by the central table as the stream first found it, so batch boundaries change no decision.
     """
     sync.open_lead_store(sources, output)
-    return start(
-        submissions, output, lambda store, rows, _: sync.sync_submissions(store, rows, sources, settings), every
-    )
+
+    def handle(store: Store, batch: DataFrame, _: int) -> None:
+        sync.sync_submissions(store, batch, sources, settings, continuing=True)
+
+    return start(submissions, output, handle, every)

@@ -10,7 +10,6 @@ from funnelmart.operators.cleaning import parse_leads
 from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.journeys import first_touch_leads, phoneless_leads
 from funnelmart.operators.lead_status import replay_lead_status
-from funnelmart.operators.skew import join_lookup, narrowed_to
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
 from funnelmart.sources.store import Append, Change, Replace, Store, Upsert
@@ -36,11 +35,11 @@ def ledger_changes(store: Store, batch: DataFrame) -> list[Change]:
     """What a batch of invoice lines changes in the ledger's store."""
     entries = checkpoint(ledger.ledger_entries(batch))
     if "monthly_ledger" in store:
-        earlier = narrowed_to(store.read("ledger_entries"), entries, "invoice_id")
+        earlier = store.matching("ledger_entries", entries)
         totals = ledger.updated_ledger(store.read("monthly_ledger"), earlier, entries)
     else:
         totals = ledger.ledger_totals(entries)
-    return [Append("ledger_entries", entries), Replace("monthly_ledger", totals)]
+    return [Append("ledger_entries", entries, bucket_by="invoice_id"), Replace("monthly_ledger", totals)]
 
 
 def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> list[Change]:
@@ -51,7 +50,7 @@ def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> li
     known = derive(touches, is_new="true")
     counts = [project(phoneless_leads(leads, settings), "lead_date AS day", "channel", leads="1L", with_phone="0L")]
     if "daily_leads" in store:
-        known = union_all(known, narrowed_to(store.read("first_touches"), touches, "phone"))
+        known = union_all(known, store.matching("first_touches", touches))
         counts.append(store.read("daily_leads"))
     phones = aggregate(known, ["phone"], now="min(chat)", former="min(IF(is_new, NULL, chat))")
     moves = phones.filter("NOT now <=> former").selectExpr("stack(2, now, 1L, former, -1L) AS (chat, leads)")
@@ -59,15 +58,13 @@ def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> li
         project(moves.filter("chat IS NOT NULL"), "chat.lead_date AS day", "chat.channel", "leads", with_phone="leads")
     )
     daily = aggregate(union_all(*counts), ["day", "channel"], leads="sum(leads)", with_phone="sum(with_phone)")
-    return [Append("first_touches", touches), Replace("daily_leads", daily.filter("leads > 0"))]
+    return [Append("first_touches", touches, bucket_by="phone"), Replace("daily_leads", daily.filter("leads > 0"))]
 
 
 def status_changes(store: Store, batch: DataFrame) -> list[Change]:
     """What a batch of lead events changes in the status store."""
-    events = batch
-    if "lead_events" in store:
-        leads = project(batch, "lead_id").distinct()
-        events = union_all(
-            batch, join_lookup(store.read("lead_events"), leads, "lead_id", "inner", spread_by="event_id")
-        )
-    return [Append("lead_events", batch), Upsert("lead_status", replay_lead_status(events), ["lead_id"])]
+    events = union_all(batch, store.matching("lead_events", batch)) if "lead_events" in store else batch
+    return [
+        Append("lead_events", batch, bucket_by="lead_id"),
+        Upsert("lead_status", replay_lead_status(events), ["lead_id"], bucket_by="lead_id"),
+    ]

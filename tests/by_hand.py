@@ -152,6 +152,31 @@ def file_warnings(entry: dict, ledger: dict[str, int]) -> tuple:
     return entry["file_id"], age, age > 8, absent, sum(run for run in runs if run >= 3), low
 
 
+def reconcile(log: list[dict], store: list[dict]) -> Iterable[tuple]:
+    """Each invoice of :func:`load_invoices`' log, as its last file has it, against the stored lines."""
+    latest, stored = {}, defaultdict(list)
+    for entry in log:
+        for row in entry.get("lines", ()):
+            if latest.get(row["invoice_id"], [None])[0] != entry["file_id"]:
+                latest[row["invoice_id"]] = [entry["file_id"]]
+            latest[row["invoice_id"]].append(row)
+    for row in store:
+        stored[row["invoice_id"].strip()].append(row)
+    for invoice_id, (file_id, *exported) in latest.items():
+        sides = (exported, stored[invoice_id])
+        days = [day(lines[0]["time_raw"]) if lines else None for lines in sides]
+        totals = [amount(lines[0]["total_raw"]) or 0 if lines else None for lines in sides]
+        theirs, ours = ({(row["sku"] or "").strip() for row in lines} for lines in sides)
+        states = {
+            "missing": not ours,
+            "total_differs": totals[0] != totals[1],
+            "day_differs": days[0] != days[1],
+            "lines_differ": theirs != ours,
+        }
+        state, difference = next(filter(states.get, states), "same"), totals[0] - (totals[1] or 0)
+        yield invoice_id, file_id, state, *days, *totals, difference, len(theirs - ours), len(ours - theirs)
+
+
 def load_contacts(files: list[dict], store: list[dict]) -> tuple[list[tuple], list[tuple]]:
     """The log row of each chat-tool export, and the contacts appended."""
     known = {phone(row["phone_raw"]) for row in store} | {None}

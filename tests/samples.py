@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
+from funnelmart.plans.intake import ADDED_ROWS_AFTER
 from funnelmart.plans.model import FunnelModel
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.tables import Sources
@@ -24,7 +25,10 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "binary": pa.binary(),
+    "array<string>": pa.list_(pa.string()),
 }
+# A stored row's number among those that jobs have added; 0 for a source row.
+ADDED_NO = f"greatest(row_seq - {ADDED_ROWS_AFTER}, 0)"
 A, B, C, D, E = (f"09000000{number:02d}" for number in range(1, 6))
 
 

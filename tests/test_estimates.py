@@ -2,16 +2,18 @@
 
 import os
 from bisect import bisect_left, bisect_right
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from funnelmart.operators import forecast, restatement, scoring
+from funnelmart.operators import forecast, restatement, rule_books, scoring
 from funnelmart.operators.customers import approx_customer_reach, approx_value_quantiles
 from funnelmart.queries import customers, funnel_sql, outlook
 from funnelmart.queries.defaults import SETTINGS
-from funnelmart.settings import KeywordRule, Rules, RuleVersion
+from funnelmart.session import checkpoint
+from funnelmart.settings import KeywordRule, RuleVersion
 from tests.comparing import assert_same_rows, fetch, rows
 from tests.samples import A, B, C, arrow_table, frame, lead, line, model, table
 
@@ -167,18 +169,60 @@ def test_a_dated_rule_only_relabels_later_leads(spark):
         leads=[lead("01/02/2026", A, "Flyer"), lead("01/06/2026", B, "Flyer")],
         invoice_lines=[line("I1", "02/06/2026", A, 1), line("I2", "02/06/2026", B, 10)],
     )
-    versions = [
-        RuleVersion("new", date(2026, 6, 1), Rules(channels=(KeywordRule("print", ("flyer",)),))),
-        RuleVersion("old", SETTINGS.window_start),
-    ]
-    restated = restatement.restate_by_rule_version(story.master, table(spark, "source_aliases"), versions)
+    version = RuleVersion("new", date(2026, 6, 1), new_channels=(KeywordRule("print", ("flyer",)),))
+    books = rule_books.books_from_settings(replace(SETTINGS, rule_versions=(version,)))
+    restated = restatement.restate(story.master, story.lines, table(spark, "source_aliases"), books)
     assert rows(
         restated.filter("dimension = 'channel'"), "rule_version", "label", "leads", "revenue", "revenue_change"
     ) == [
         ("as_dated", "other", 1, 1, -10),
         ("as_dated", "print", 1, 10, 10),
+        ("current", "other", 2, 11, 0),
+        ("current", "print", 0, 0, 0),
         ("new", "other", 0, 0, -11),
         ("new", "print", 2, 11, 11),
-        ("old", "other", 2, 11, 0),
-        ("old", "print", 0, 0, 0),
     ]
+
+
+def test_stored_rule_books_restate_sources_and_the_offer_funnel(spark):
+    def rule(kind: str, label: str | None, *keywords: str, **period: date) -> dict:
+        return {"version": 3, "kind": kind, "label": label, "keywords": list(keywords), **period}
+
+    story = model(
+        spark,
+        leads=[lead("31/05/2026", A, "Za lo"), lead("01/06/2026", B, "Za lo")],
+        invoice_lines=[
+            line("I1", "30/06/2026", A, 1, "Trial (a.m.)"),
+            line("I2", "30/06/2026", A, 20),
+            line("I3", "09/07/2026", A, 300),
+            line("I4", "01/07/2026", B, 4000, "Trial (a.m.)"),
+        ],
+    )
+    listed = [
+        *(rule("channel", "everything", *keywords) for keywords in ([], [" "], [".*"])),
+        rule("channel", None, "ZALO"),
+        rule("source", "Zalo", "za lo", valid_from=date(2026, 6, 1)),
+        rule("source", "Chained", "zalo"),
+        rule("channel", "chat", "ZA", "ALO"),
+        rule("offer", "trial", "(A.M.)", valid_to=date(2026, 6, 30)),
+    ]
+    books = rule_books.books_from_table(table(spark, "rule_versions", listed), SETTINGS)
+    restated = restatement.restate(story.master, story.lines, table(spark, "source_aliases"), books)
+    moved = restated.filter("revenue_change != 0 AND dimension != 'product_category'")
+    assert rows(moved, "dimension", "label", "buyers_change", "revenue_change") == [
+        ("channel", "chat", 1, 4000),
+        ("channel", "other", -1, -4000),
+        ("entry_offer", "other", -1, -1),
+        ("entry_offer", "trial", 1, 1),
+        ("offer_funnel", "cross_sell", 1, 20),
+        ("offer_funnel", "offer", 1, 1),
+        ("offer_funnel", "upsell", 1, 300),
+    ]
+
+
+def test_the_first_stored_rule_book_is_the_current_one_and_every_book_keeps_the_totals(spark, data_dir):
+    restated = checkpoint(outlook.restate_by_rule_book(spark, data_dir))
+    first = restated.filter("rule_version = 'version_1' AND dimension != 'entry_offer'")
+    assert set(rows(first, "leads_change", "buyers_change", "revenue_change")) == {(0, 0, 0)}
+    totals = restated.filter("dimension != 'offer_funnel'").groupBy("rule_version", "dimension").sum("leads", "revenue")
+    assert len({total[2:] for total in rows(totals)}) == 1

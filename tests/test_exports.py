@@ -15,6 +15,7 @@ from funnelmart.sources.export_files import read_drop_folder
 from tests import by_hand
 from tests.comparing import assert_same_rows, duck, fetch, rows
 from tests.samples import (
+    ADDED_NO,
     A,
     B,
     C,
@@ -116,7 +117,44 @@ def test_odd_workbooks(spark):
     assert rows(export_files.profile_files(table(spark, "export_files", books))) == [(1, 0, " Name ", "", 3)]
 
 
-def test_overlapping_exports_never_double_revenue(spark, tmp_path):
+def test_no_damage_to_a_workbook_stops_the_others(spark, tmp_path):
+    good = workbook(text_rows([["Phone"], [A]]))
+    impossible = [
+        workbook(f'{text_rows([["Phone"]])}<row r="{row}"><c r="{column}{row}"><v>{B}</v></c></row>')
+        for row, column in ((10**12, "A"), (2, "ZZZZZZZZ"), (1, "A"))
+    ]
+    flipped = [good[:at] + bytes([good[at] ^ 4]) + good[at + 1 :] for at in range(good.index(b"PK\1\2"), len(good))]
+    drops = dropped("contacts", *(("a.xlsx", content) for content in (*impossible, *flipped, good)))
+    store = ingest.open_contact_store(sources(spark), str(tmp_path))
+    ingest.ingest_contact_files(store, table(spark, "export_files", drops), SETTINGS)
+    verdicts = [verdict for _, verdict in rows(store.read("file_log"), "file_id", "verdict")]
+    assert len(verdicts) == len(drops) and set(verdicts[:3]) == {"unreadable"} and verdicts[-1] == "accepted"
+    assert "unreadable" in verdicts[3:] and rows(store.read("contacts"), "phone_raw") == [(A,)]
+
+
+def test_flawed_till_exports_load_with_a_warning_and_the_tills_headers_count(spark, tmp_path):
+    def export(*ids: str) -> bytes:
+        return till_export(*(line(invoice_id, "20/05/2026", A, 1, "Item") for invoice_id in ids))
+
+    drops = dropped(
+        "invoices",
+        ("latin.csv", export("I1", "I2").replace(b"Item", b"It\xe9m", 1)),
+        ("open quote.csv", export("I3", "I4", "I5").replace(b"I4,", b'I4,"')),
+        ("till.csv", csv_bytes([list(schemas.INVOICE_HEADERS)]) + export("I6").partition(b"\n")[2] + b"\n\n"),
+    )
+    store = ingest.open_invoice_store(sources(spark), str(tmp_path))
+    ingest.ingest_invoice_files(store, table(spark, "export_files", drops), SETTINGS)
+    assert rows(store.read("file_log"), "file_id", "verdict", "rows_added", "flaws") == [
+        (1, "accepted", 2, "not_utf8"), (2, "accepted", 2, "stray_quote"), (3, "accepted", 1, "")
+    ]
+
+
+def test_exports_are_reconciled_with_the_store(spark, data_dir, loaded_by_hand):
+    expected = by_hand.reconcile(loaded_by_hand[0], by_hand.read(data_dir, "invoice_lines"))
+    assert_same_rows(exports.reconcile_invoice_exports(spark, data_dir), expected)
+
+
+def test_overlapping_exports_never_double_revenue(spark, tmp_path, as_if_large):
     stored = line("I1", "01/05/2026", A, 100)
     new = line("I2", "20/05/2026", B, 20, 'A "long",\r\nname' + "x" * 200_000)
     first = till_export(stored | {"invoice_id": " I1 ", "total_raw": "999"}, new, new, line("", None, None, 120))
@@ -135,7 +173,7 @@ def test_overlapping_exports_never_double_revenue(spark, tmp_path):
         ("narrow.csv", till_export(new, header=schemas.INVOICE_FIELDS[1:-1])),
         ("no ids.csv", till_export(new | {"invoice_id": " "})),
         ("no dates.csv", till_export(new | {"time_raw": "####"}, new | {"invoice_id": None})),
-        ("latin.csv", first + b"\xff\xfe"),
+        ("blank lines.csv", till_export() + b"\n\r\n"),
         ("b.csv", second),
     )
     store = ingest.open_invoice_store(sources(spark, invoice_lines=[stored]), str(tmp_path))
@@ -146,7 +184,7 @@ def test_overlapping_exports_never_double_revenue(spark, tmp_path):
     log = store.read("file_log")
     assert [verdict for _, verdict in rows(log, "file_id", "verdict")] == [
         "skipped", "not_csv", "accepted", "duplicate", "empty", "empty", "missing_columns",
-        "no_invoice_ids", "no_dates", "unreadable", "accepted", "duplicate",
+        "no_invoice_ids", "no_dates", "empty", "accepted", "duplicate",
     ]
     assert rows(log.filter("missing IS NOT NULL"), "missing") == [("invoice_id,quantity",)]
     assert rows(log.filter("verdict = 'accepted'"), "file_id", "rows_read", "rows_added", "stale", "empty_days") == [
@@ -154,13 +192,13 @@ def test_overlapping_exports_never_double_revenue(spark, tmp_path):
         (11, 3, 2, True, 18),
     ]
     lines = store.read("invoice_lines")
-    assert rows(lines, "row_seq", "invoice_id", "sku", "total_raw", "file_id") == [
-        (1, "I1", "S1", "100", None),
-        (2, "I2", "S1", "20", 3),
-        (3, "I1", None, "100", 11),
-        (4, "I3", "S1", "5", 11),
+    assert rows(lines, ADDED_NO, "invoice_id", "sku", "total_raw", "file_id") == [
+        (0, "I1", "S1", "100", None),
+        (1, "I2", "S1", "20", 3),
+        (2, "I1", None, "100", 11),
+        (3, "I3", "S1", "5", 11),
     ]
-    assert rows(lines.filter("row_seq = 2"), "item_name", "loaded_on") == [(new["item_name"], date(2026, 6, 1))]
+    assert rows(lines.filter("file_id = 3"), "item_name", "loaded_on") == [(new["item_name"], date(2026, 6, 1))]
     assert rows(store.read("monthly_ledger")) == rows(ledger.ledger_totals(ledger.ledger_entries(lines)))
     assert rows(store.read("set_aside"), "file_id") == [(n,) for n in (2, 4, 5, 6, 7, 8, 9, 10, 12)]
 
@@ -190,7 +228,7 @@ def test_contacts_are_polled_from_a_real_folder(spark, tmp_path):
         (3, "3.xlsx", "accepted", 2, 0, 1),
         (4, "4.pdf", "unreadable", None, None, None),
     ]
-    assert rows(store.read("contacts"), "row_seq", "phone_raw", "name")[1:] == [(2, B, "New"), (3, C, "")]
+    assert rows(store.read("contacts"), ADDED_NO, "phone_raw", "name")[1:] == [(1, B, "New"), (2, C, "")]
     with pytest.raises(ValueError, match="phone column"):
         ingest.ingest_contact_files(
             store, table(spark, "export_files"), replace(SETTINGS, contact_headers={"phone_raw": " "})

@@ -13,13 +13,16 @@ from pyspark.errors import PySparkException
 from funnelmart import cli
 from funnelmart.operators.checks import QualityError
 from funnelmart.plans import refresh
+from funnelmart.plans.business_day import run_business_day
 from funnelmart.plans.customer_totals import merge_load, merge_quarterly_loads
+from funnelmart.plans.ingest import open_invoice_store
 from funnelmart.plans.model import MARTS, FunnelModel
 from funnelmart.plans.watchdog import watch
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.store import Replace, Store
+from funnelmart.sources.tables import Sources
 from tests.comparing import rows
-from tests.samples import JOURNEY, A, B, C, arrow_table, frame, line, sources, table
+from tests.samples import JOURNEY, LISTS, A, B, C, arrow_table, frame, lead, line, sources, submission, table
 
 
 def test_lost_rows_are_held_back_until_someone_releases_them(spark, tmp_path, monkeypatch):
@@ -55,6 +58,45 @@ def test_lost_rows_are_held_back_until_someone_releases_them(spark, tmp_path, mo
         refresh.release_held_run(spark, output)
 
 
+def test_a_damaged_version_file_costs_the_refresh_its_baseline_but_stops_a_load(spark, tmp_path):
+    output, store = str(tmp_path), Store(spark, str(tmp_path))
+    for lead_rows in (900, 901):
+        store.commit(state={"baseline": {"lead_rows": lead_rows, "closed_revenue": 1, "cutoff": "2027-01-01"}})
+    newest = max((tmp_path / "versions").glob("0*.json"))
+    newest.write_text(newest.read_text()[:20])
+    with pytest.raises((ValueError, Py4JJavaError)):
+        Store(spark, output)
+    run = refresh.daily_refresh(sources(spark, **JOURNEY), output, SETTINGS)
+    assert run.published and ("baseline", "WARN") in rows(run.table("dq_status"), "check_name", "status")
+    (master,) = Store(spark, output).paths("master")
+    assert {folder.name for folder in Path(master).glob("month=*")} == {"month=2026-01", "month=2026-02"}
+    assert rows(run.table("master").filter("month = '2026-02'"), "sum(revenue)") == [(15_000_000,)]
+
+
+def test_a_second_business_day_takes_in_new_source_rows_once_and_keeps_the_old(spark, tmp_path):
+    def day(**tables: list[dict]) -> refresh.Refresh:
+        for name, records in ({"export_files": [], "submissions": [submission("x")]} | LISTS | tables).items():
+            pq.write_table(arrow_table(name, records), tmp_path / f"{name}.parquet")
+        return run_business_day(Sources(spark, str(tmp_path)), str(tmp_path / "out"), SETTINGS, override=True)
+
+    day(
+        leads=[lead("05/01/2026", A, row_seq=5), lead("06/01/2026", B, row_seq=6)],
+        invoice_lines=[line("I1", "15/01/2026", A, 100, row_seq=5), line("I2", "15/01/2026", B, 20, row_seq=6)],
+    )
+    # The sources are replaced: B's rows are gone, A's are altered, and some new rows have lower numbers.
+    second = day(
+        leads=[lead("05/01/2026", A, "Tiktok", row_seq=2), lead("05/01/2026", C, row_seq=5)],
+        invoice_lines=[line("I3", "16/01/2026", C, 3, row_seq=1), line("I1", "15/01/2026", A, 999, row_seq=5)],
+    )
+    assert rows(second.table("master"), "sum(f_inbox)", "sum(revenue)") == [(3, 123)]
+    assert rows(refresh.explain_publication(spark, str(tmp_path / "out" / "marts"))) == [
+        (A, "changed", "direct_purchase", "direct_purchase", "Facebook", "Tiktok", 1, 1, 100, 100),
+        (C, "added", None, "walk_in", None, "walk_in", 0, 0, 0, 3),
+    ]
+    invoices = open_invoice_store(Sources(spark, str(tmp_path)), str(tmp_path / "out" / "invoices"))
+    assert rows(invoices.read("monthly_ledger"), "invoices", "revenue", "lines") == [(3, 123, 3)]
+
+
 def test_the_watchdog_alerts_instead_of_crashing(spark, tmp_path):
     lines = table(spark, "invoice_lines", JOURNEY["invoice_lines"])
 
@@ -98,6 +140,9 @@ def test_a_late_line_moves_revenue_between_customers(spark, tmp_path):
     assert [merge_load(resumed, "all again", everything, SETTINGS) for _ in range(2)] == [True, False]
     assert rows(resumed.read("customer_totals")) == expected
 
+    corrected = table(spark, "invoice_lines", [*early, *late[:-1], late[-1] | {"total_raw": "9"}])
+    assert rows(merge_quarterly_loads(resumed, corrected, SETTINGS), "phone", "total_revenue") == [(A, 20), (C, 509)]
+
 
 def test_the_command_line_from_raw_tables_to_dashboard_files(spark, tmp_path, capsys):
     for name in ("leads", "appointments", "invoice_lines"):
@@ -106,6 +151,8 @@ def test_the_command_line_from_raw_tables_to_dashboard_files(spark, tmp_path, ca
     run = ["--input", str(tmp_path), "--output", str(tmp_path / "marts"), "--as-of", "2026-02-06T06:15"]
 
     assert cli.main(["watch", *run]) == 1
+    assert cli.main(["check", *run, "--strict"]) == 0
+    assert cli.main(["watch", *run]) == 1 and "not_published" in capsys.readouterr().out
     assert cli.main(["refresh", *run, "--strict", "--backfill"]) == 0
     assert cli.main(["watch", *run]) == 0
     capsys.readouterr()

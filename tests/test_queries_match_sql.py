@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL, on the whole sample tables."""
 
+import re
+
 import pytest
 
 from funnelmart.queries import (
@@ -18,7 +20,9 @@ from funnelmart.queries import (
     revisions,
     revisions_sql,
 )
+from funnelmart.queries.defaults import SETTINGS, open_model
 from tests.comparing import assert_matches_sql, assert_same_rows, fetch, rows
+from tests.conftest import configured
 
 STATED_IN_SQL = {
     jobs.daily_refresh: jobs_sql.WRITTEN_TABLES,
@@ -88,6 +92,8 @@ STATED_IN_SQL = {
     revisions.detect_central_edits: revisions_sql.CENTRAL_EDITS,
     revisions.revision_decisions: revisions_sql.DECISIONS,
     revisions.sync_lead_revisions: revisions_sql.SYNCED_LEADS,
+    revisions.sync_acknowledgements: revisions_sql.ACKNOWLEDGED_ROWS,
+    revisions.reopen_leads: revisions_sql.REOPENED_LEADS,
     revisions.revision_audit_log: revisions_sql.AUDIT_LOG,
     revisions.seller_history: revisions_sql.SELLER_HISTORY,
     revisions.revision_error_queue: revisions_sql.ERROR_QUEUE,
@@ -111,16 +117,45 @@ WITH_HOT_KEY_STEPS = (
 )
 
 
+@pytest.fixture
+def computed(spark, monkeypatch) -> list:
+    """Every frame that is checkpointed, written or collected during the test, and so all the work that is done."""
+    frames, kind = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(self, *arguments):
+            frames.append(self)
+            return action(self, *arguments)
+
+        return noted
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(kind, name, noting(getattr(kind, name)))
+    monkeypatch.setattr(kind, "write", property(noting(kind.write.fget)))
+    return frames
+
+
+def plan_of(frame) -> str:
+    with configured(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        return frame._jdf.queryExecution().sparkPlan().toString()
+
+
 def _name(query) -> str:
     return query.__name__
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=_name)
-def test_query_matches_its_sql_without_pairing_rows_or_row_wise_python(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, data_dir, STATED_IN_SQL[query])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+def test_query_matches_its_sql_without_pairing_rows_or_python_workers(spark, data_dir, computed, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+    for step in computed:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan_of(step))
+
+
+def test_the_master_cleans_the_lines_once_and_the_marts_read_only_their_columns(spark, data_dir, computed):
+    master = funnel.build_master(spark, data_dir)
+    assert sum(plan_of(step).count("time_raw:string") for step in (*computed, master)) == 1
+    efficiency = plan_of(open_model(spark, data_dir, SETTINGS).share_work().channel_efficiency)
+    assert "lead_date:date" in efficiency and "customer_info" not in efficiency and "ExistingRDD" not in efficiency
 
 
 @pytest.mark.parametrize("query", WITH_HOT_KEY_STEPS, ids=_name)

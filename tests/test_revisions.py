@@ -13,6 +13,7 @@ from funnelmart.operators import revision_steps, revisions, tracking, validation
 from funnelmart.operators.lead_status import TRANSITIONS, replay_lead_status
 from funnelmart.operators.sellers import registry
 from funnelmart.plans import desk, sync
+from funnelmart.plans.intake import ADDED_ROWS_AFTER, current_tables
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.store import Store
 from tests import by_hand
@@ -132,7 +133,7 @@ def test_a_stored_sync_and_its_rerun(spark, tmp_path):
         (1, "old", 9, "Old", None, None, "kept 1"),
         (2, None, None, None, None, None, "kept 2"),
         (3, "old", 3, "Made Up", "An", 5, "kept 3"),
-        (4, "new", 2, "Renamed", "An", 7, None),
+        (ADDED_ROWS_AFTER + 1, "new", 2, "Renamed", "An", 7, None),
     ]
     log = rows(
         store.read("audit_log").filter("lead_id = 'new'"),
@@ -307,7 +308,7 @@ def test_drafts_and_resolved_conflicts_reach_the_central_table(spark, tmp_path):
     assert rows(tracking.detect_central_edits(store.read("leads"), imported), "edited") == [(False,)] * 4
 
 
-def test_only_imported_leads_close_and_only_closed_ones_reopen(spark, tmp_path):
+def test_only_imported_leads_close_and_any_reopen_on_a_fresh_request(spark, tmp_path):
     ticked = [submission(status, status=status, close_action=True) for status in ("IMPORTED", "DRAFT")]
     tables, store = sources(
         spark, submissions=[*ticked, submission("other", status="IMPORTED")]
@@ -316,9 +317,12 @@ def test_only_imported_leads_close_and_only_closed_ones_reopen(spark, tmp_path):
     assert rows(closed, "lead_id", "status", "error") == [
         ("DRAFT", "DRAFT", "CLOSE_BEFORE_IMPORT"), ("IMPORTED", "CLOSED", "")
     ]
-    assert rows(
-        desk.reopen_leads(store, tables, closed.select("lead_id"), SETTINGS), "lead_id", "status"
-    ) == [("IMPORTED",) * 2]
+    stale = {"lead_id": "other", "event_at": datetime(2026, 8, 1)}
+    fresh = [{"lead_id": lead_id, "event_at": SETTINGS.as_of} for lead_id in ("IMPORTED", "DRAFT", "DRAFT", "unknown")]
+    reopened = desk.reopen_leads(store, tables, table(spark, "lead_events", [stale, *fresh]))
+    assert rows(reopened.filter("reopened"), "status_before") == [("CLOSED",), ("DRAFT",)]
+    assert rows(store.read("submissions"), "row_seq", "status") == [(n, "IMPORTED") for n in (1, 2, 3)]
+    assert rows(store.read("orphan_reopens"), "lead_id") == [("unknown",)]
 
 
 def test_the_roster_and_the_catalog_keep_what_was_there(spark, tmp_path):
@@ -329,6 +333,7 @@ def test_the_roster_and_the_catalog_keep_what_was_there(spark, tmp_path):
     ]
     assert rows(desk.extend_roster(store, tables, SETTINGS)) == []
     assert store.read("sellers").count() == len(LISTS["sellers"]) + 4
+    assert rows(store.read("sellers").filter("unconfirmed"), "name", "seller_id") == rows(added, "name", "seller_id")
     assert rows(registry(store.read("sellers")).filter("active"), "seller_id") == [("an",), ("binh",)]
 
     rebuilt = desk.rebuild_catalog(store, tables, SETTINGS)
@@ -340,3 +345,12 @@ def test_the_roster_and_the_catalog_keep_what_was_there(spark, tmp_path):
         ("seller", 2, "CSKH"),
     ]
     assert rows(store.read("value_catalog_backup")) == rows(tables[schemas.VALUE_CATALOG])
+
+    later = sources(
+        spark,
+        sellers=[*LISTS["sellers"], {"seller_id": "dao_le", "name": "Đào Lê", "active": "TRUE"}],
+        value_catalog=[*LISTS["value_catalog"], {"field": "source", "value": "Radio"}],
+    )
+    lists = current_tables(store, later)
+    assert rows(registry(lists[schemas.SELLERS]).filter("active"), "seller_id") == [("an",), ("binh",), ("dao_le",)]
+    assert rows(lists[schemas.VALUE_CATALOG].filter("field = 'source'"), "value") == [("Fanpage",), ("Radio",)]

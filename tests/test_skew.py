@@ -25,8 +25,27 @@ def lopsided(spark):
     return frame(spark, row_seq=range(600), key=KEYS, rank=[n * 37 % 101 for n in range(600)])
 
 
+def _declared_hot(spark, keys: dict) -> skew.HotKeys:
+    return skew.HotKeys(spark.createDataFrame(keys.items(), "_key string, _rows long"), sum(keys.values()))
+
+
 def test_hot_keys_are_found_with_null_among_them(lopsided, as_if_large):
-    assert skew.hot_keys(lopsided, "key") == {"hot": 200, None: 200}
+    assert rows(skew.hot_keys(lopsided, "key").table) == [(None, 200), ("hot", 200)]
+
+
+def test_any_number_of_keys_can_be_hot(spark, as_if_large):
+    many = spark.range(90_000).selectExpr("id AS row_seq", "id DIV 6 AS key")
+    hot = skew.hot_keys(many, "key")
+    firsts = skew.flag_first(many, "key", [], {"first": "true"}, hot).filter("first")
+    assert hot.table.count() == 15_000 and rows(firsts, "count(*)", "max(row_seq % 6)") == [(15_000, 0)]
+
+
+def test_running_maxima_carry_over_between_pieces(lopsided, as_if_large):
+    expected, best = [], {}
+    for row_seq, key, rank in rows(lopsided):
+        expected.append((row_seq, key, rank, best.get(key)))
+        best[key] = max(best.get(key, rank), rank)
+    assert_same_rows(skew.greatest_before(lopsided, "key", "row_seq", best="rank"), expected)
 
 
 def test_the_size_check_measures_checkpoints_and_distrusts_unknown_sizes(spark, lopsided):
@@ -40,8 +59,9 @@ def test_the_size_check_measures_checkpoints_and_distrusts_unknown_sizes(spark,
 
 
 @pytest.mark.parametrize("hot", [{}, {"hot": 200, None: 200, "k3": 2, "absent": 9}])
-def test_first_rows_are_the_same_whichever_keys_count_as_hot(lopsided, hot):
-    flagged = skew.flag_first(lopsided, "key", ["rank"], {"first": "true", "first_high": "rank > 50"}, hot)
+def test_first_rows_are_the_same_whichever_keys_count_as_hot(spark, lopsided, hot):
+    flags = {"first": "true", "first_high": "rank > 50"}
+    flagged = skew.flag_first(lopsided, "key", ["rank"], flags, _declared_hot(spark, hot))
     ordered = sorted(rows(lopsided), key=lambda row: (row[2], row[0]), reverse=True)
     first = {key: row_seq for row_seq, key, _ in ordered}
     first_high = {key: row_seq for row_seq, key, rank in ordered if rank > 50}
@@ -61,8 +81,9 @@ def test_a_salted_join_spreads_the_hot_key(spark, lopsided, as_if_large):
     assert max(tasks.values()) < 200 / 3
 
 
-def test_pieces_are_consecutive_and_small(lopsided, as_if_large):
-    cut = rows(skew.split_sequences(lopsided, "key", ["row_seq"], {"hot": 200}), "row_seq", "key", "piece")
+def test_pieces_are_consecutive_and_small(spark, lopsided, as_if_large):
+    hot = _declared_hot(spark, {"hot": 200})
+    cut = rows(skew.split_sequences(lopsided, "key", ["row_seq"], hot), "row_seq", "key", "piece")
     pieces = [piece for _, key, piece in cut if key == "hot"]
     assert len(cut) == 600 and {piece for _, key, piece in cut if key != "hot"} == {0}
     assert pieces == sorted(pieces) and min(pieces) > 0 and max(Counter(pieces).values()) <= 50

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,14 +10,15 @@ from pyspark.errors import PySparkException
 from funnelmart import schemas
 from funnelmart.operators.cleaning import clean_ad_costs, clean_contacts
 from funnelmart.schemas import MissingColumnsError
-from funnelmart.session import CHECKPOINT_SETTING, checkpoint, new_workspace, shared_folder
+from funnelmart.session import CHECKPOINT_SETTING, SCRATCH_VARIABLE, checkpoint, new_workspace, save, shared_folder
+from funnelmart.sources import csv_files
 from funnelmart.sources import store as store_module
-from funnelmart.sources.csv_files import format_for_export
-from funnelmart.sources.store import Adopt, Append, Replace, Store, Upsert
+from funnelmart.sources.csv_files import format_for_export, read_csv_layouts
+from funnelmart.sources.store import Append, Replace, Store, Upsert
 from funnelmart.sources.tables import Sources, enforce_contract, read_table
 from tests.comparing import rows
-from tests.conftest import use_shared_folder
-from tests.samples import A, arrow_table, csv_bytes, frame, text_rows, workbook
+from tests.conftest import configured, use_shared_folder
+from tests.samples import A, csv_bytes, frame, table, text_rows, workbook
 
 AWKWARD = [
     " padded\t",
@@ -72,6 +72,25 @@ def test_an_old_sheet_export_is_read_as_text_and_repaired(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("opens_directly", [True, False])
+def test_line_ends_are_found_outside_quotes_and_like_files_share_a_layout(spark, tmp_path, monkeypatch, opens_directly):
+    monkeypatch.setattr(csv_files, "_opens_directly", lambda *_: opens_directly)
+    export = b'name,"two\nlines",seller\r\n"x\r\ny","a\nb",An\r\n,,\r\n\r\nlast,5" wide,\r\n'
+    for number in range(100):
+        (tmp_path / f"tuần {number} [a].csv").write_bytes(export)
+    (layout,) = read_csv_layouts(spark, str(tmp_path))
+    assert layout.columns == ["name", "two\nlines", "seller"]
+    assert rows(layout.groupBy(layout.columns).count()) == [
+        (None, None, None, 100), ("last", '5" wide', None, 100), ("x\r\ny", "a\nb", "An", 100)
+    ]
+
+
+def test_the_old_export_must_have_the_remarks_that_become_notes(spark):
+    without_remarks = table(spark, "legacy_leads").drop(*schemas.LEGACY_REMARKS)
+    with pytest.raises(MissingColumnsError, match="detail_note, outcome, purchased, specialist"):
+        enforce_contract(without_remarks, schemas.LEGACY_LEADS)
+
+
 def test_csv_files_are_matched_by_header_and_numbered_by_name(spark, tmp_path):
     folder = tmp_path / "appointments.csv"
     folder.mkdir()
@@ -141,7 +160,7 @@ def test_a_failed_commit_changes_nothing(spark, tmp_path):
 
 
 def test_upserts_replace_delete_and_are_merged_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UNMERGED_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MAX_UNMERGED", 2)
     store, expected = Store(spark, str(tmp_path)), {}
     for change in ({"a": 1, "b": 1, "z": 0}, {"a": 2, "c": 1}, {"a": 0, "b": 3}, {"c": 0}, {"a": 4}):
         store.commit(Upsert("t", frame(spark, n=list(change.values()), key=list(change)), ["key"], keep="n > 0"))
@@ -161,24 +180,41 @@ def test_compaction_keeps_the_rows_and_names_what_can_go(spark, tmp_path):
     assert reader.paths("log")[:-1] == [first] and reader.unused_paths() == small
 
 
-def test_a_store_starts_from_parquet_without_copying_it_or_seeing_later_rows(spark, tmp_path):
-    pq.write_table(arrow_table("contacts", [{"phone_raw": A}]), tmp_path / "contacts.parquet")
-    start, last = Sources(spark, str(tmp_path)).starting_table(schemas.CONTACTS, file_id="bigint")
-    store = Store(spark, str(tmp_path / "store"))
-    store.commit(start)
-    pq.write_table(arrow_table("contacts", [{"phone_raw": A}, {"name": "Later"}]), tmp_path / "contacts.parquet")
-    assert isinstance(start, Adopt) and last == 1
-    assert rows(store.read("contacts"), "phone_raw", "file_id") == [(A, None)]
-
-
-def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path):
+def test_a_small_batch_reads_and_rewrites_only_its_own_buckets(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(store_module, "MAX_UNMERGED", 1)
+    store, batch = Store(spark, str(tmp_path)), frame(spark, key=["7"], n=[70])
+    with configured(spark, {store_module.BUCKETS_SETTING: "16"}):
+        store.commit(Upsert("t", spark.range(500).selectExpr("string(id) AS key", "id AS n"), ["key"], bucket_by="key"))
+    before = set(store.paths("t"))
+    assert len(before) == 16 and len(store.matching("t", batch).inputFiles()) == 1
+    for _ in range(2):
+        store.commit(Upsert("t", batch, ["key"]))
+        assert rows(store.matching("t", batch)) == [("7", 70)]
+    assert len(before & set(store.paths("t"))) == len(store.paths("t")) - 1 == 15
+    assert rows(store.read("t"), "count(*)", "sum(n)") == [(500, sum(range(500)) + 63)]
+    assert rows(store.matching("t", batch.limit(0))) == [] and len(store.unused_paths()) == 1
+
+
+def test_appends_are_merged_in_time_but_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UNMERGED", 1)
+    store, seen = Store(spark, str(tmp_path)), []
+    for start in range(7):
+        store.commit(Append("log", frame(spark, key=["a"], n=[start]), bucket_by="key"))
+        seen.append(store.paths("log"))
+    assert list(map(len, seen)) == [1, 2, 3, 2, 3, 4, 3] and seen[6][:2] == seen[3]
+    assert rows(store.read("log"), "n") == [(n,) for n in range(7)]
+
+
+def test_work_goes_to_the_shared_folder_and_never_to_a_local_temporary_one(spark, tmp_path, monkeypatch):
     usual = spark.conf.get(CHECKPOINT_SETTING)
     use_shared_folder(tmp_path.as_uri())
     try:
         assert new_workspace(spark, "job").startswith(tmp_path.as_uri())
         assert checkpoint(spark.range(3)).count() == 3 and any(tmp_path.rglob("part-*"))
+        assert all(str(tmp_path) in file for file in save(spark.range(3)).inputFiles())
     finally:
         use_shared_folder(usual)
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster)
+    monkeypatch.delenv(SCRATCH_VARIABLE, raising=False)
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert shared_folder(cluster) == "hdfs:///warehouse/funnelmart-scratch"

@@ -1,4 +1,7 @@
-"""Streams end in the same tables whatever the batches, after restarts, and when Spark delivers a batch twice."""
+"""Streams end in the same tables whatever the batches, after restarts, and when Spark delivers a batch twice.
+
+They run here as they would on large data: nothing is broadcast, and keys are probed for skew.
+"""
 
 import os
 from collections.abc import Callable
@@ -6,6 +9,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import SparkSession
 
 from funnelmart.operators.revisions import lead_outcomes
@@ -15,6 +19,7 @@ from funnelmart.streaming import loads, summaries
 from funnelmart.streaming.feeds import read_feed, watch_drop_folder
 from tests.comparing import rows
 from tests.samples import (
+    ADDED_NO,
     LISTS,
     TABLES,
     A,
@@ -29,6 +34,8 @@ from tests.samples import (
     till_export,
 )
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 class Feed:
     """Delivers batches to a stream, which is started anew for each."""
@@ -115,7 +122,7 @@ def test_invoice_files_are_remembered_across_batches(spark, tmp_path):
         *dropped("invoices", ("a.csv", till_export(recent)), ("b.csv", till_export(ancient, recent)), first_id=2)
     )
     store = feed.redeliver()
-    assert rows(store.read("invoice_lines"), "row_seq", "invoice_id", "file_id") == [(1, "I1", 1), (2, "I0", 3)]
+    assert rows(store.read("invoice_lines"), ADDED_NO, "invoice_id", "file_id") == [(1, "I1", 1), (2, "I0", 3)]
     assert rows(store.read("file_log"), "file_id", "verdict") == [(1, "accepted"), (2, "duplicate"), (3, "accepted")]
     assert rows(store.read("monthly_ledger"), "month", "revenue") == [("2019-01", 7), ("2026-05", 5)]
 
@@ -129,7 +136,7 @@ def test_a_real_drop_folder_is_watched_for_files_of_any_age(spark, tmp_path):
         loads.stream_invoice_exports(watch_drop_folder(spark, str(drop)), tables, output, SETTINGS).awaitTermination()
     store = Store(spark, output)
     assert rows(store.read("file_log"), "file_id", "file_name") == [(1, "quầy 2.csv"), (2, "restored.csv")]
-    assert rows(store.read("invoice_lines"), "row_seq", "loaded_on") == [(1, date(2026, 6, 1)), (2, date(2020, 6, 1))]
+    assert rows(store.read("invoice_lines"), ADDED_NO, "loaded_on") == [(1, date(2026, 6, 1)), (2, date(2020, 6, 1))]
 
 
 def test_a_phone_is_added_by_its_first_file_only(spark, tmp_path):
@@ -161,7 +168,7 @@ def test_revisions_duplicates_and_errors_carry_over_between_batches(spark, tmp_p
         ("y", 1, "APPEND", 1, 0, 0, 1),
         ("z", None, "REJECT", 0, 0, 0, 1),
     ]
-    assert rows(store.read("leads"), "row_seq", "lead_id") == [(1, "x"), (2, "y")]
+    assert rows(store.read("leads"), ADDED_NO, "lead_id") == [(1, "x"), (2, "y")]
     assert rows(
         store.read("error_queue"), "row_seq", "status", "resolved_by"
     ) == [(3, "RESOLVED", 5), (6, "OPEN", None)]
