@@ -31,8 +31,8 @@ def letter_parities(text: str) -> str:
 
 def _shared_length(side: str, one: str, other: str, limit: str) -> str:
     """How many characters, up to ``limit``, agree at the ``left`` or ``right`` end; by binary search."""
-    longer = "found + shiftleft(1, bit)"
-    agree = f"{longer} <= {limit} AND {'startswith' if side == 'left' else 'endswith'}({other}, {side}({one}, {longer}))"
+    longer, has_end = "found + shiftleft(1, bit)", "startswith" if side == "left" else "endswith"
+    agree = f"{longer} <= {limit} AND {has_end}({other}, {side}({one}, {longer}))"
     return f"aggregate(sequence(int(log2({limit} + 1)), 0, -1), 0, (found, bit) -> IF({agree}, {longer}, found))"
 
 
@@ -48,12 +48,13 @@ def _band_distance(max_edits: int) -> str:
     band, above_table = (1 << width) - 1, (1 << max_edits) - 1
     start = f"""named_struct(
         'rises', {band ^ above_table}L, 'falls', {above_table}L, 'edits', abs(size(down) - size(across)))"""
+    matches = (f"IF(get(down, at + {bit - max_edits}) = across[at], {1 << bit}L, 0L)" for bit in range(width))
     step = let(
         f"""named_struct(
             'rises', (level & state.rises | ~(shiftright(level, 1) | grows)) & {band}L,
             'falls', shiftright(level, 1) & grows,
             'edits', state.edits + 1 - getbit(level, {max_edits} + size(down) - size(across)))""",
-        equal=" | ".join(f"IF(get(down, at + {bit - max_edits}) = across[at], {1 << bit}L, 0L)" for bit in range(width)),
+        equal=" | ".join(matches),
         level=f"((((equal & state.rises) + state.rises) ^ state.rises) | equal | state.falls) & {band}L",
         grows="state.falls | ~(level | state.rises)",
     )

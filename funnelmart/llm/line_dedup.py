@@ -19,7 +19,7 @@ from funnelmart.session import save
 _HAS_WORD = literal(r"[^\x20\x09-\x0D]")
 _LINES = r"split(text, '\n')"
 _PLACE = "doc_id, line_no"
-_SPLITTING_ROUNDS = 4
+_SPLITTING_LEVELS = 4
 _LINES_PER_SALT = 256
 _PARITIES_PAY_FROM = 5
 
@@ -47,7 +47,8 @@ def drop_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: i
     """
     columns = {name: f"others.{quoted(name)}" for name in docs.columns} | {"text": "text"}
     if "n_chars" in columns:
-        columns["n_chars"] = f"IF(dropped IS NULL, others.n_chars, CAST(length(text) AS {dict(docs.dtypes)['n_chars']}))"
+        recount = f"CAST(length(text) AS {dict(docs.dtypes)['n_chars']})"
+        columns["n_chars"] = f"IF(dropped IS NULL, others.n_chars, {recount})"
     kept = _cleaned(docs, max_edits, min_fuzzy_chars).filter(f"dropped IS NULL OR text RLIKE {_HAS_WORD}")
     return kept.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
 
@@ -155,12 +156,12 @@ def _bucketed(lines: DataFrame, max_edits: int, crowded: int) -> DataFrame:
     Two similar lines stay similar when their common segment is cut out of both, so the same partition applies again.
     """
     settled = []
-    for rounds_left in reversed(range(_SPLITTING_ROUNDS)):
+    for levels_left in reversed(range(_SPLITTING_LEVELS)):
         entries = derive(_entries(derive(lines, keys=_keys(max_edits))), members="try_element_at(sizes, key)")
-        small = entries.filter(f"members <= {crowded}" if rounds_left else "members > 0")
+        small = entries.filter(f"members <= {crowded}" if levels_left else "members > 0")
         settled.append(project(small, "doc_id", "line_no", "line", "key", "is_segment", "members"))
         lines = lines.filter(f"array_max(map_values(sizes)) > {crowded}")
-        if not rounds_left or lines.isEmpty():
+        if not levels_left or lines.isEmpty():
             break
         cuts = ", ".join(f"struct({key} & -2 AS key, {rest} AS cut)" for key, rest in _substrings(max_edits))
         rests = project(lines, "doc_id", "line_no", "line", "sizes", f"inline(array_distinct(array({cuts})))")
@@ -184,5 +185,6 @@ def _with_earlier_match(entries: DataFrame, max_edits: int) -> DataFrame:
     earlier = derive(entries, salt="explode(sequence(0, salts - 1))")
     earlier = earlier.toDF(*(f"other_{name}" for name in earlier.columns))
     matches = f"""key = other_key AND salt = other_salt AND other_place < place AND (is_segment OR other_is_segment)
-        AND bit_count(parities ^ other_parities) <= {2 * max_edits} AND {within_edits("line", "other_line", max_edits)}"""
+        AND bit_count(parities ^ other_parities) <= {2 * max_edits}
+        AND {within_edits("line", "other_line", max_edits)}"""
     return later.join(earlier, F.expr(matches), "left_semi").select("place.*").distinct()

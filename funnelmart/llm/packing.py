@@ -49,7 +49,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, shard_pieces: int = 2
     dealt = project(pieces, "doc_id", "piece", "length", shard=f"pmod(xxhash64(doc_id, piece), {shards})")
     # Adaptive execution would merge these small but slow shards into one task.
     places = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(place, _PLACES)
-    return pieces.join(places, ["doc_id", "piece"])
+    return pieces.join(places.hint("shuffle_hash"), ["doc_id", "piece"])
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The production tokenizer, in ``$TOKENIZER_DIR`` unless a folder is given."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within two edits of an earlier line, and how many went."""
     return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -89,10 +94,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_plan(table(spark, data_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids. The tokenizer is in ``$TOKENIZER_DIR`` by default."""
-    pieces = cut_into_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    pieces = cut_into_pieces(table(spark, data_dir, "documents"), tokenizer_file())
     return pack_pieces(derive(pieces, ids_crc32="crc32(ids)").drop("ids"))

@@ -20,7 +20,8 @@ WITH split AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_SPACED_WORD})] AS lines
     FROM documents),
 repeated AS (
-    SELECT doc_id, place FROM ({_windows("split", "doc_id", 8)}) QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+    SELECT doc_id, place FROM ({_windows("split", "doc_id", 8)})
+    QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(8) steps(step) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\\x20\\x09-\\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
@@ -47,7 +48,8 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 BENCHMARK_CONTAMINATION = f"""
 WITH split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words FROM documents),
 items AS (
-    SELECT row_number() OVER () AS number, item_id::varchar AS item, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words
+    SELECT row_number() OVER () AS number, item_id::varchar AS item,
+        regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words
     FROM benchmark),
 ahead AS (
     SELECT doc_id, place, list(word) OVER (
@@ -74,7 +76,8 @@ WITH payloads AS (
     FROM pages)
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string([
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(sha, n // 8 * 10 + 1, 10))::bigint >> 35 - n % 8 * 5) & 31)]
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + ((('0x' || substr(sha, n // 8 * 10 + 1, 10))::bigint >> 35 - n % 8 * 5) & 31)]
         FOR n IN range(32)], '') AS payload_digest,
     IF(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
 FROM payloads

@@ -166,9 +166,9 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = pc.list_parent_indices(batch["wanted"]).to_numpy()
         lows = wanted.field("low").to_numpy()
         lengths = np.minimum(wanted.field("high").to_numpy(), words.counts[owners]) - lows
-        codes = words.hashes.astype(np.uint32)
+        codes, starts = words.hashes.astype(np.uint32), words.bounds[owners] + lows
         for first, last in pairwise(run_bounds(offsets(lengths)[:-1] >> 20)):
             part = slice(first, last)
-            cut = binary_array(codes[ranges(words.bounds[owners[part]] + lows[part], lengths[part])], offsets(lengths[part]))
+            cut = binary_array(codes[ranges(starts[part], lengths[part])], offsets(lengths[part]))
             columns = [batch["doc_id"].take(owners[part]), *wanted[part].flatten(), cut]
             yield pa.record_batch(columns, [*_SIDES[0], "salts", "words"])

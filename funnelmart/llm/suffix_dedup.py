@@ -20,7 +20,8 @@ from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.groups import with_group_totals
 from funnelmart.session import save
 
-_SUFFIXES = "seed long, doc_id long, position int, crowded boolean, nearest int, farthest int, before binary, after binary"
+_PLACES = "seed long, doc_id long, position int"
+_SUFFIXES = f"{_PLACES}, crowded boolean, nearest int, farthest int, before binary, after binary"
 _PASSAGES = "doc_id long, start long, end long, is_copy boolean"
 _WORD_BYTES = 4
 
@@ -41,7 +42,7 @@ def dedup_exact_passages(docs: DataFrame, min_words: int = 50, crowded: int = 20
     texts, array = texts_of(docs), _SparseSuffixArray(min_words, reach=min_words // 2)
 
     # A suffix whose seed occurs once has no match, so its words are never fetched or sorted.
-    retained = save(texts.mapInArrow(array.retain, "seed long, doc_id long, position int"))
+    retained = save(texts.mapInArrow(array.retain, _PLACES))
     shared = with_group_totals(retained, ["seed"], "doc_id, position", "copies > 1", copies="count(*)")
     wanted = aggregate(shared, ["doc_id"], wanted=f"collect_list(struct(position, copies > {crowded} AS crowded))")
     suffixes = save(with_notes(texts, save(wanted)).mapInArrow(array.fetch, _SUFFIXES))

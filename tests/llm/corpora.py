@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use for columns and lambda arguments of their own.
-CLASHING = "n line words counts key keys salt seed start end found others row score length kept token dropped a.b".split()
+CLASHING = "n line words counts key salt seed start end found others row score length kept token dropped a.b".split()
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 

@@ -25,7 +25,8 @@ def _base(doc_id: int | None, content: str | None) -> tuple:
 def test_the_counts_equal_plain_python_on_odd_rows(spark):
     refrain = prose(1, 15)
     edges = [text(refrain, prose(2, between), refrain) for between in (69, 70)]
-    table = with_odd_rows([*edges, "a " * 8, "a " * 9, text(prose(3, 19)), text(prose(3, 20)), "x\n\nx\n \n \nx\r\n<#|>"])
+    edges += ["a " * 8, "a " * 9, text(prose(3, 19)), text(prose(3, 20))]
+    table = with_odd_rows([*edges, "x\n\nx\n \n \nx\r\n<#|>"])
     assert_same_rows(judge_quality(documents(spark, table)).select(*BASE), [_base(*row) for row in table])
 
 

@@ -14,7 +14,8 @@ from tests.llm.corpora import distinct, documents, with_odd_rows
 
 
 def _pages(spark, table):
-    return derive(documents(spark, table, "page_id", "html"), url=r"IF(page_id = 0, 'http://example.com/é\r\nX: 1', NULL)")
+    url = r"IF(page_id = 0, 'http://example.com/é\r\nX: 1', NULL)"
+    return derive(documents(spark, table, "page_id", "html"), url=url)
 
 
 def _member(payload: bytes, level: int = 0) -> bytes:
