@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmart.llm.decontamination import drop_contaminated
 from funnelmart.llm.jaccard_join import keep_one_per_class
 from funnelmart.llm.line_dedup import drop_duplicate_lines
+from funnelmart.llm.packing import pack_documents
 from funnelmart.llm.quality_rules import keep_quality
-from funnelmart.llm.queries import packing_plan, table
+from funnelmart.llm.queries import table, tokenizer_file
+from funnelmart.operators.frames import derive
 from funnelmart.session import job_session, save
 
 
@@ -42,8 +44,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 tokens. A null or empty text is its end mark alone."""
-    return packing_plan(docs)
+    """Place every document's token ids in sequences of 2,048. A null or empty text is its end mark alone."""
+    return derive(pack_documents(docs, tokenizer_file()), ids_crc32="crc32(ids)")
 
 
 STAGES = [
@@ -56,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, and return the place of each piece of each surviving one.
+    """Apply the stages to the folder's ``documents``, and return the survivors as placed pieces of token ids.
 
     All stages but the last pass on any extra columns, whatever their names. An empty table gives no rows.
     """
