@@ -140,7 +140,8 @@ class Commands:
         """Give leads back to their sellers: those named, or else those that the event log asks for."""
         named = [(lead_id, self.settings.as_of.replace(tzinfo=None)) for lead_id in self.options.lead_ids]
         requests = self.spark.createDataFrame(named, "lead_id string, event_at timestamp_ntz") if named else None
-        _show(desk.reopen_leads(self._store(), self.sources, requests).filter("reopened").select("lead_id", "seller_id"))
+        leads = desk.reopen_leads(self._store(), self.sources, requests)
+        _show(leads.filter("reopened").select("lead_id", "seller_id"))
 
     def extend_roster(self) -> None:
         """Register the sellers who are named on leads but not listed."""

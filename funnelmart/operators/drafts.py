@@ -78,7 +78,9 @@ def _starts(saves: DataFrame, leads: DataFrame, sellers: DataFrame) -> DataFrame
     creating = narrowed_to(saves, firsts.join(central, "lead_id", "left_anti"), "row_seq")
     owners = project(registry(sellers), "seller_id", owner="coalesce(name, '')")
     created = derive(
-        join_lookup(creating, owners, "seller_id"), date_raw="string(date(updated_at))", seller="coalesce(owner, seller)"
+        join_lookup(creating, owners, "seller_id"),
+        date_raw="string(date(updated_at))",
+        seller="coalesce(owner, seller)",
     )
     fields, content = images.record(FIELDS), images.checksum(EDITABLE_FIELDS)
     return union_all(

@@ -10,7 +10,7 @@ from funnelmart.functions.numbers import total
 from funnelmart.operators.cleaning import apply_aliases
 from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
 from funnelmart.operators.purchases import IS_PURCHASE, follow_offers
-from funnelmart.operators.rule_books import RuleBook
+from funnelmart.operators.rule_books import ALWAYS, RuleBook
 
 _MEASURES = {"leads": "f_inbox", "buyers": "f_ordered", "revenue": "revenue"}
 
@@ -48,7 +48,7 @@ def _relabelled(master: DataFrame, aliases: DataFrame, books: Sequence[RuleBook]
 
     def period(day: str) -> str:
         starts = "".join(f"WHEN {day} >= {literal(start)} THEN {literal(start)} " for start in turning_days)
-        return f"CASE {starts}WHEN true THEN DATE '1600-01-01' END"
+        return f"CASE {starts}WHEN true THEN {literal(ALWAYS)} END"
 
     # Rules only look at these texts and periods, so rows that share them are summed before any book is applied.
     texts = aggregate(
@@ -70,7 +70,8 @@ def _relabelled(master: DataFrame, aliases: DataFrame, books: Sequence[RuleBook]
             'channel', coalesce(leadless_channel, {book.label("channel", "origin", "chat_day", "'other'")}),
             'product_category', IF({labels.is_unknown_product("product")}, 'unknown', {category}),
             'entry_offer', {book.label("offer", "item", "sale_day", "'other'")})"""
-        texts = derive_once(derive_once(texts, "origin", labels.origin_text("chat_page", source)), f"book_{at}", labelled)
+        texts = derive_once(texts, "origin", labels.origin_text("chat_page", source))
+        texts = derive_once(texts, f"book_{at}", labelled)
     every_book = f"posexplode(array({', '.join(f'book_{at}' for at in range(len(books)))})) AS (book, labels)"
     return project(project(texts, *_MEASURES, every_book), *_MEASURES, "book", "explode(labels) AS (dimension, label)")
 
@@ -78,7 +79,8 @@ def _relabelled(master: DataFrame, aliases: DataFrame, books: Sequence[RuleBook]
 def _offer_funnels(lines: DataFrame, books: Sequence[RuleBook]) -> DataFrame:
     offers = ", ".join(f"{book.label('offer', 'item', 'invoice_date', 'NULL')} IS NOT NULL" for book in books)
     purchases = derive_once(lines.filter(IS_PURCHASE), "item", "upper(item_name)")
-    buyers = follow_offers(project(purchases, "*", f"posexplode(array({offers})) AS (book, is_offer)"), ["book", "phone"])
+    tagged = project(purchases, "*", f"posexplode(array({offers})) AS (book, is_offer)")
+    buyers = follow_offers(tagged, ["book", "phone"])
     steps = """stack(3,
         'offer', 1, offer_revenue,
         'cross_sell', int(cross_sell), cross_sell_revenue,

@@ -13,7 +13,8 @@ from funnelmart.settings import KeywordRule, Rules, Settings
 
 KINDS = ("source", "channel", "product", "offer")
 MAX_RULES = 10_000
-_ALWAYS = date(1600, 1, 1)
+# A day before any chat or sale.
+ALWAYS = date(1600, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def books_from_settings(settings: Settings) -> list[RuleBook]:
     for at, version in enumerate(versions):
         rules = version.amend(rules)
         aliases_from = aliases_from or (version.effective_from if version.correct_sources else None)
-        books.append(RuleBook(version.name, tuple(_dated(rules)), at, version.effective_from, aliases_from and _ALWAYS))
+        books.append(RuleBook(version.name, tuple(_dated(rules)), at, version.effective_from, aliases_from and ALWAYS))
         in_force += _dated(rules, version.effective_from, last_days[at + 1])
     return [*books, RuleBook("as_dated", tuple(in_force), 0, aliases_from=aliases_from)]
 
@@ -89,7 +90,7 @@ def books_from_table(rule_versions: DataFrame, settings: Settings) -> list[RuleB
     books = [RuleBook("current", tuple(_dated(settings.rules)), 0)]
     for version, listed in groupby(sorted(rows, key=lambda row: (row.version, row.row_seq)), lambda row: row.version):
         rules = (
-            DatedRule(row.kind, KeywordRule(row.label.strip(), all_of=tuple(row.keywords)), row.valid_from, row.valid_to)
+            DatedRule(row.kind, KeywordRule(row.label, all_of=tuple(row.keywords)), row.valid_from, row.valid_to)
             for row in listed
             if row.kind in KINDS and row.keywords and all(text and text.strip() for text in (row.label, *row.keywords))
         )

@@ -30,7 +30,7 @@ def read_records(
     aliases: Mapping[str, str] | None = None,
     details: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per record of each file: ``file_id``, ``record_no``, ``cells``, then the file's ``details`` and ``flaws``.
+    """One row per record of each file: ``file_id``, ``record_no``, ``cells``, the file's ``details``, and ``flaws``.
 
     ``file_format`` is an expression that gives ``csv``, ``xlsx``, ``xlsx_with_dates``, or null to treat the file as
     empty. Every file has a record 0, its header, and only that record carries the details. Its ``cells`` are null if

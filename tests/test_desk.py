@@ -63,7 +63,8 @@ def test_an_unreadable_sheet_blocks_no_other_and_is_caught_up(spark, tmp_path):
         ("an", "synced", 0, 0, LATER.as_of, None),
         ("binh", "synced", 1, 1, LATER.as_of, None),
     ]
-    assert rows(store.read("error_queue"), "seller_id", "error", "resolved_at") == [("binh", sheets.FAILED, LATER.as_of)]
+    queued = rows(store.read("error_queue"), "seller_id", "error", "resolved_at")
+    assert queued == [("binh", sheets.FAILED, LATER.as_of)]
     assert rows(store.read("leads"), "lead_id") == [("x",), ("y",)]
 
 
