@@ -108,16 +108,16 @@ class _Steps:
             seeds = window_hashes(words.hashes, length)
             chosen = minimisers(seeds, words.window_starts(length + spacing - 1), spacing)
             positions = chosen[run_bounds(chosen)[:-1]]
-            # Where a text stutters, every seed ties for the minimum; one for each stretch says as much.
-            positions = positions[run_bounds(seeds[positions] + (positions // spacing).view(np.uint64))[1:] - 1]
+            sequels = window_hashes(words.hashes, sequel_words)
+            positions = _thinned(positions, seeds[positions], sequels[positions], spacing)
             owners = words.owners(positions)
-            sequels = window_hashes(words.hashes, sequel_words)[positions].astype(np.int32)
+            cut_short = positions + sequel_words > words.bounds[owners + 1]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "position": (positions - words.bounds[owners]).astype(np.int32),
                     "seed": seeds[positions].view(np.int64),
-                    "sequel": pa.array(sequels, mask=positions + sequel_words > words.bounds[owners + 1]),
+                    "sequel": pa.array(sequels[positions].astype(np.int32), mask=cut_short),
                 }
             )
 
@@ -160,6 +160,16 @@ class _Steps:
                     yield chain[low:high]
 
 
+def _thinned(positions: np.ndarray, seeds: np.ndarray, sequels: np.ndarray, spacing: int) -> np.ndarray:
+    """Where a text stutters, every seed ties for the minimum. The ends of such a run and a few between cover it."""
+    alike = run_bounds(sequels)
+    first, last = run_bounds(seeds)[:-1], alike[1:][np.diff(alike) > 1] - 1
+    spaced = run_bounds(seeds + (positions // spacing).view(np.uint64))[1:] - 1
+    kept = np.zeros(len(positions), bool)
+    kept[np.concatenate([first, spaced, last])] = True
+    return positions[kept]
+
+
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, wanted = Words(batch["text"]), batch["wanted"].flatten()

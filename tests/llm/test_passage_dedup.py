@@ -69,16 +69,18 @@ def test_chaining_removes_exact_and_edited_copies_and_nothing_else(spark):
         *(text(prose(20 + start, 15), mosaic[start : start + 40], prose(50 + start, 15)) for start in (0, 12, 24)),
         text(mosaic),
         text(prose(19, 10), mosaic),
+        *(text(prose(90 + count, 7), ["la"] * count, prose(190 + count, 7)) for count in (30, 52, 50, 97)),
     ]
     table = with_odd_rows(planted)
     result = {row.doc_id: row for row in dedup_fuzzy_passages(documents(spark, table)).collect()}
     _assert_consistent(result, distinct(table))
-    assert {doc_id for doc_id, row in result.items() if row.n_removed_words} == {1, 2, 3, 9}
+    assert {doc_id for doc_id, row in result.items() if row.n_removed_words} == {1, 2, 3, 9, 12, 13}
     assert result[0].has_repeat and not result[4].has_repeat
     assert result[1].n_removed_words > 185 and _removed(result[1]) <= set(range(40, result[1].n_words - 40))
     assert _removed(result[2]) == set(range(5, 55))
     assert _removed(result[3]) == {*range(80), *range(120, 200)}
     assert _removed(result[9]) == set(range(10, 74))
+    assert (_removed(result[12]), _removed(result[13])) == (set(range(7, 57)), set(range(7, 104)))
 
 
 def test_alignments_are_real_and_cover_every_long_exact_repeat(spark):
