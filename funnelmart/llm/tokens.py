@@ -1,18 +1,23 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
-from functools import partial
+import os
+from collections.abc import Iterable, Iterator
+from functools import cached_property, partial
+from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from funnelmart.llm.frames import texts_of
 from funnelmart.llm.words import binary_array, binary_values, offsets, ranges, slices
+from funnelmart.operators.frames import derive
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = "<u4"
@@ -20,6 +25,7 @@ _CACHE_BYTES = 96 << 20
 _CACHE_ENTRY_BYTES = 140
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_LETTERS = np.array([bytes([code]).isalpha() for code in range(256)])
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -32,78 +38,106 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048
     A null or empty text is just ``end_id``. Rows without a ``doc_id`` are left out, and rows that share one count
     once, with the greatest text. Other columns are ignored, and an empty table gives no rows.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    cut = partial(_cut, definition, _chunk_openers(json.loads(definition)), max_tokens, end_id)
-    return texts_of(docs).mapInArrow(cut, _PIECES)
+    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    texts = derive(texts_of(docs), text="make_valid_utf8(text)")
+    return texts.mapInArrow(partial(_cut, encoder, max_tokens, end_id), _PIECES)
 
 
-def _chunk_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text can be cut at a space or line feed before it without changing its tokens.
-
-    Byte-level BPE never merges across the last white space before a word. For any other kind of tokenizer no byte
-    qualifies, and texts are encoded whole.
-    """
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    by_words = (
+def _splits_into_words(definition: dict) -> bool:
+    """Whether this is plain byte-level BPE, whose tokens spell out the text and never span two words."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition["added_tokens"]
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not any(definition["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and not any(one["lstrip"] or one["rstrip"] or one["content"].split() != [one["content"]] for one in added)
     )
-    openers = np.full(256, by_words)
-    openers[[*_MAY_BE_SPACE, *(one["content"].encode()[0] for one in added)]] = False
-    return openers
 
 
 class _Encoder:
-    """Encodes each distinct word once, since a corpus repeats its words and the tokenizer is the costly part."""
+    """Cuts texts into chunks of about a word and encodes each distinct one once, since encoding is the costly part.
 
-    def __init__(self, definition: str, openers: np.ndarray):
-        self.tokenizer, self.openers = Tokenizer.from_str(definition), openers
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    No token changes if a text is cut at the last white space before one of the ``openers``, or between a letter and
+    one of the ``marks``. For a tokenizer of which that is not known, texts are encoded whole.
+    """
+
+    def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        self.definition, self.by_words = definition, _splits_into_words(parsed)
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
+        if self.by_words:
+            added = {one["id"]: one["content"].encode() for one in parsed["added_tokens"]}
+            spellings = {number: token for token, number in parsed["model"]["vocab"].items()} | added
+            self.token_bytes = np.array([len(spellings.get(n, "")) for n in range(max(spellings) + 1)], np.int32)
+            self.openers = ~_byte_set([*_MAY_BE_SPACE, *(content[0] for content in added.values())])
+            self.marks = _byte_set(punctuation.encode()) & ~_byte_set(b"".join(added.values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
+        if not self.by_words:
+            return self._ids(texts.fill_null(""))
         data, bounds = binary_values(texts.cast(pa.binary()).fill_null(b""), np.uint8)
-        goes_on = np.append(self.openers[data], False)
-        goes_on[bounds] = False
-        line_feeds = (data == ord("\n")) & goes_on[1:]
-        opens = np.append((data == ord(" ")) & goes_on[1:] | line_feeds, True)
-        opens[1:] |= line_feeds
-        opens[bounds] = True
+        opens = self._before_word(data, bounds, " ")
+        line_feeds = np.flatnonzero(self._before_word(data, bounds, "\n"))
+        marks = np.flatnonzero(self.marks.take(data))
+        opens[np.concatenate([bounds, line_feeds, line_feeds + 1, marks[_LETTERS[data[marks - 1]]]])] = True
         cuts = np.flatnonzero(opens)
         chunks = pc.dictionary_encode(binary_array(data, cuts))
         ids, chunk_bounds = binary_values(self._look_up(chunks.dictionary).take(chunks.indices), _ID)
         return ids, chunk_bounds[np.searchsorted(cuts, bounds)].astype(np.int64)
 
+    def _before_word(self, data: np.ndarray, bounds: np.ndarray, space: str) -> np.ndarray:
+        """For each byte and the end, whether it is this white space and the same text goes on with an opener."""
+        found = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(space))
+        found[spaces] = self.openers[data[spaces + 1]]
+        found[bounds - 1] = False
+        return found
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if self.known_bytes > _CACHE_BYTES:
             self.known, self.known_bytes = {}, 0
         chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        if new := [chunk for chunk in chunks if chunk not in self.known]:
-            for start in range(0, len(new), 1024):
-                self._learn(new[start : start + 1024])
+        new = [chunk for chunk in chunks if chunk not in self.known]
+        for start in range(0, len(new), 1024):
+            self._learn(new[start : start + 1024])
         return pa.array(map(self.known.get, chunks), pa.binary(), size=len(chunks))
 
     def _learn(self, chunks: list[bytes]) -> None:
-        words = [chunk.decode(errors="replace") for chunk in chunks]
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, _ID)
-        bounds = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(chunks) + 1))
-        self.known.update(zip(chunks, binary_array(ids, bounds).to_numpy(zero_copy_only=False)))
-        self.known_bytes += sum(map(len, chunks)) + ids.nbytes + _CACHE_ENTRY_BYTES * len(chunks)
+        """Chunks that begin with a space are encoded in one go with those before them, and parted by their bytes."""
+        data, bounds = binary_values(pa.array(chunks, pa.binary()), np.uint8)
+        apart = ~self._before_word(data, bounds, " ")[bounds] | (bounds == 0)
+        ids, _ = self._ids(binary_array(data, bounds[apart]).view(pa.string()))
+        parted = binary_array(ids, np.searchsorted(offsets(self.token_bytes[ids]), bounds))
+        self.known.update(zip(chunks, parted.to_numpy(zero_copy_only=False)))
+        self.known_bytes += data.nbytes + ids.nbytes + _CACHE_ENTRY_BYTES * len(chunks)
+
+    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = [one.ids for one in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), _ID), offsets(list(map(len, lists)))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 def _cut(
-    definition: str, openers: np.ndarray, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: _Encoder, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for batch in slices(batches, 8 << 20 if openers.any() else 1 << 20):
-        encoder = encoder or _Encoder(definition, openers)
+    for batch in slices(batches, 8 << 20 if encoder.by_words else 1 << 20):
         ids, bounds = encoder.encode(batch["text"])
         totals = np.diff(bounds) + 1
         counts = -(-totals // max_tokens)

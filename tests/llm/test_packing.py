@@ -22,7 +22,7 @@ def _file(name: str = TOKENIZER) -> str:
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
-    parts = [*"  \n\n\t\r\x1c\x85  　é×ấ😀.'<1", "it", "'s", "'ll", "Word", "<|endoftext|>", "\x00"]
+    parts = [*"  \n\n\t\r\x1c\x85  　é×ấ😀.!'<1", "it", "'s", "'ll", "Word", "<|endoftext|>", "\x00"]
     texts = ["".join(random.Random(n).choices(parts, k=n % 40)) for n in range(1500)]
     table = with_odd_rows([*texts, *(" a" * count for count in (63, 64, 127, 128))])
     pieces, tokenizer = defaultdict(list), Tokenizer.from_file(_file(name))
