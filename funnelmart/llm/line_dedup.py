@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.literals import literal, quoted
 from funnelmart.llm.edit_distance import letter_parities, within_edits
-from funnelmart.llm.frames import let, one_row_per_id, texts_of, with_notes
-from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
-from funnelmart.operators.groups import join_groups, salts_used, with_group_totals
+from funnelmart.llm.frames import let, one_row_per_id, with_notes
+from funnelmart.operators.frames import aggregate, derive, project, union_all
+from funnelmart.operators.groups import with_group_totals
 from funnelmart.session import save
 
 _HAS_WORD = literal(r"[^\x20\x09-\x0D]")
-_LINES = r"split(text, '\n')"
+_LINES = r"split(coalesce(text, ''), '\n')"
 _PLACE = "doc_id, line_no"
+_UNCHANGED = "size(exact || near) = 0"
+_CROWDED = 2000
 _SPLITTING_LEVELS = 4
 _LINES_PER_SALT = 256
 _PARITIES_PAY_FROM = 5
@@ -31,13 +33,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32)
     ``doc_id`` are left out, and rows that share one count once, with the greatest text. Other columns are ignored,
     and an empty table gives no rows.
     """
-    return project(
-        _cleaned(docs.select("doc_id", "text"), max_edits, min_fuzzy_chars),
-        "doc_id",
-        "text",
-        n_exact_lines="coalesce(exact, 0)",
-        n_near_lines="IF(dropped IS NULL, 0, size(dropped) - exact)",
-    )
+    cleaned = _cleaned(docs.select("doc_id", "text"), max_edits, min_fuzzy_chars)
+    return project(cleaned, "doc_id", "text", n_exact_lines="bigint(size(exact))", n_near_lines="bigint(size(near))")
 
 
 def drop_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32) -> DataFrame:
@@ -48,12 +45,14 @@ def drop_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: i
     columns = {name: f"others.{quoted(name)}" for name in docs.columns} | {"text": "text"}
     if "n_chars" in columns:
         recount = f"CAST(length(text) AS {dict(docs.dtypes)['n_chars']})"
-        columns["n_chars"] = f"IF(dropped IS NULL, others.n_chars, {recount})"
-    kept = _cleaned(docs, max_edits, min_fuzzy_chars).filter(f"dropped IS NULL OR text RLIKE {_HAS_WORD}")
+        columns["n_chars"] = f"IF({_UNCHANGED}, others.n_chars, {recount})"
+    kept = _cleaned(docs, max_edits, min_fuzzy_chars).filter(f"{_UNCHANGED} OR text RLIKE {_HAS_WORD}")
     return kept.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
 
 
-def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32, crowded: int = 2000) -> DataFrame:
+def duplicate_lines(
+    docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32, crowded: int = _CROWDED
+) -> DataFrame:
     """``doc_id``, ``line_no`` and ``exact`` for each line that repeats an earlier one, by document and then position.
 
     Lines end at line feeds, and blank ones never count. Two lines that both have ``min_fuzzy_chars`` characters
@@ -62,7 +61,32 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int =
     Only hashes are shuffled until a line is known to share a segment. A bucket of more than ``crowded`` distinct
     lines, such as those of one template, is split again by the rest of its lines. This changes no result.
     """
-    texts = texts_of(docs)
+    cleaned = _cleaned(docs.select("doc_id", "text"), max_edits, min_fuzzy_chars, crowded)
+    kinds = project(cleaned, "doc_id", "stack(2, exact, true, near, false) AS (line_nos, exact)")
+    return project(kinds, "doc_id", "explode(line_nos) AS line_no", "exact")
+
+
+def _cleaned(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, crowded: int = _CROWDED) -> DataFrame:
+    """Each document's remaining ``text``, its ``others`` columns, and its ``exact`` and ``near`` repeats.
+
+    A line with a word that is not a first occurrence is an exact repeat, so copies are never joined to anything.
+    """
+    docs, others = one_row_per_id(docs), ", ".join(quoted(name) for name in docs.columns if name != "text")
+    rows = project(docs, others=f"struct({others})", doc_id="bigint(doc_id)", text="string(text)")
+    notes = save(_first_occurrences(rows.drop("others"), max_edits, min_fuzzy_chars, crowded))
+    remaining = r"array_join(transform(array_except(numbers, exact || near), at -> lines[at]), '\n')"
+    outcome = let(
+        f"named_struct('text', IF({_UNCHANGED}, text, {remaining}), 'exact', exact, 'near', near)",
+        lines=_LINES,
+        numbers="sequence(0, size(lines) - 1)",
+        exact=f"filter(array_except(numbers, coalesce(firsts, array())), at -> lines[at] RLIKE {_HAS_WORD})",
+        near="coalesce(matched, array())",
+    )
+    return project(with_notes(rows, notes, "left"), "doc_id", "others", f"inline(array({outcome}))")
+
+
+def _first_occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int, crowded: int) -> DataFrame:
+    """Per document, the lines that are the ``firsts`` of their text, and those ``matched`` by an earlier one."""
     lines = project(texts, "doc_id", f"posexplode({_LINES}) AS (line_no, line)").filter(f"line RLIKE {_HAS_WORD}")
     hashed = project(
         _whole(lines),
@@ -70,35 +94,14 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int =
         "line_no",
         high="xxhash64(line)",
         low="xxhash64(octet_length(line), line)",
-        keys=f"IF(n >= {min_fuzzy_chars if max_edits else 'NULL'}, {_keys(max_edits)}, NULL)",
-    )
-    distinct = aggregate(
-        hashed,
-        ["high", "low"],
-        earliest=f"min(struct({_PLACE}))",
-        keys="first(keys)",
-        copies="count(*)",
-        salts=salts_used(_PLACE),
+        keys=f"IF(n >= {min_fuzzy_chars}, {_keys(max_edits)}, NULL)",
     )
-    distinct = save(distinct)
-    copies = join_groups(hashed.drop("keys"), distinct.filter("copies > 1").drop("keys"), ["high", "low"], _PLACE)
-
-    shared = _shared_keys(project(distinct, "earliest.*", "keys"))
-    near = _with_earlier_match(_bucketed(_fetch_lines(texts, shared), max_edits, crowded), max_edits)
-    return union_all(
-        project(copies.filter(f"struct({_PLACE}) != earliest"), "doc_id", "line_no", exact="true"),
-        project(near, "doc_id", "line_no", exact="false"),
-    )
-
-
-def _cleaned(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
-    duplicates = duplicate_lines(docs, max_edits, min_fuzzy_chars)
-    drops = save(aggregate(duplicates, ["doc_id"], dropped="collect_list(line_no)", exact="count_if(exact)"))
-    others = ", ".join(quoted(name) for name in docs.columns if name != "text")
-    rows = project(one_row_per_id(docs), others=f"struct({others})", doc_id="bigint(doc_id)", text="string(text)")
-    kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at]), '\n')"
-    shortened = f"IF(dropped IS NULL, text, {let(kept, lines=_LINES)})"
-    return derive_once(with_notes(rows, drops, "left"), "text", shortened)
+    distinct = aggregate(hashed, ["high", "low"], earliest=f"min(struct({_PLACE}))", keys="first(keys)")
+    distinct = save(project(distinct, "earliest.*", "keys"))
+    candidates = _fetch_lines(texts, _shared_keys(distinct, max_edits))
+    near = _with_earlier_match(_bucketed(candidates, max_edits, crowded), max_edits)
+    both = union_all(distinct.drop("keys"), project(near, "doc_id", near="line_no"))
+    return aggregate(both, ["doc_id"], firsts="collect_list(line_no)", matched="collect_set(near)")
 
 
 def _whole(lines: DataFrame) -> DataFrame:
@@ -126,18 +129,17 @@ def _substrings(max_edits: int) -> Iterator[tuple[str, str]]:
 
 
 def _keys(max_edits: int) -> str:
-    """The distinct keys of ``rest``. The lowest bit tells its own segments from substrings that only probe."""
-    keys = f"array_distinct(array({', '.join(key for key, _ in _substrings(max_edits))}))"
-    return f"transform({keys}, (key, at) -> IF(at <= {max_edits}, key | 1, key & -2))"
+    """The distinct keys of ``rest``, those of its own segments first."""
+    return f"array_distinct(array({', '.join(key for key, _ in _substrings(max_edits))}))"
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    return derive(derive(lines, marked="explode(keys)"), key="marked & -2", is_segment="marked & 1 = 1")
+def _entries(lines: DataFrame, max_edits: int) -> DataFrame:
+    return derive(project(lines, "*", "posexplode(keys) AS (rank, key)"), is_segment=f"rank <= {max_edits}")
 
 
-def _shared_keys(lines: DataFrame) -> DataFrame:
+def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """For each line that meets another in the index, ``sizes``: those keys and the lines under each."""
-    entries = project(_entries(lines), "doc_id", "line_no", "key", "is_segment")
+    entries = project(_entries(lines, max_edits), "doc_id", "line_no", "key", "is_segment")
     shared = with_group_totals(
         entries, ["key"], _PLACE, "members > 1 AND indexed", members="count(*)", indexed="bool_or(is_segment)"
     )
@@ -155,19 +157,19 @@ def _bucketed(lines: DataFrame, max_edits: int, crowded: int) -> DataFrame:
 
     Two similar lines stay similar when their common segment is cut out of both, so the same partition applies again.
     """
-    settled = []
+    settled, keys = [], _keys(max_edits)
     for levels_left in reversed(range(_SPLITTING_LEVELS)):
-        entries = derive(_entries(derive(lines, keys=_keys(max_edits))), members="try_element_at(sizes, key)")
+        entries = derive(_entries(derive(lines, keys=keys), max_edits), members="try_element_at(sizes, key)")
         small = entries.filter(f"members <= {crowded}" if levels_left else "members > 0")
         settled.append(project(small, "doc_id", "line_no", "line", "key", "is_segment", "members"))
         lines = lines.filter(f"array_max(map_values(sizes)) > {crowded}")
         if not levels_left or lines.isEmpty():
             break
-        cuts = ", ".join(f"struct({key} & -2 AS key, {rest} AS cut)" for key, rest in _substrings(max_edits))
+        cuts = ", ".join(f"struct({key} AS key, {rest} AS cut)" for key, rest in _substrings(max_edits))
         rests = project(lines, "doc_id", "line_no", "line", "sizes", f"inline(array_distinct(array({cuts})))")
         rests = rests.filter(f"try_element_at(sizes, key) > {crowded}")
         rests = save(project(rests, "doc_id", "line_no", "line", bucket="key", rest="cut", n="length(cut)"))
-        lines = save(rests.join(_shared_keys(derive(rests, keys=_keys(max_edits))), ["doc_id", "line_no"]))
+        lines = save(rests.join(_shared_keys(derive(rests, keys=keys), max_edits), ["doc_id", "line_no"]))
     return union_all(*settled)
 
 
@@ -187,4 +189,4 @@ def _with_earlier_match(entries: DataFrame, max_edits: int) -> DataFrame:
     matches = f"""key = other_key AND salt = other_salt AND other_place < place AND (is_segment OR other_is_segment)
         AND bit_count(parities ^ other_parities) <= {2 * max_edits}
         AND {within_edits("line", "other_line", max_edits)}"""
-    return later.join(earlier, F.expr(matches), "left_semi").select("place.*").distinct()
+    return later.join(earlier, F.expr(matches), "left_semi").select("place.*")
