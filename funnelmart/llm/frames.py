@@ -24,7 +24,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def with_notes(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents to their one row of ``notes``.
+    """Join documents to their ``notes``.
 
     The notes grow with the corpus, so they are never broadcast. They are far smaller than the texts, though, so
     each task hashes its notes and the texts pass by without being sorted.

@@ -13,7 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from funnelmart.llm.frames import one_row_per_id, texts_of
+from funnelmart.llm.frames import one_row_per_id, texts_of, with_notes
 from funnelmart.llm.set_trie import similar_sets
 from funnelmart.llm.words import Words, list_array, offsets, ranges, slices, tallies, window_hashes
 from funnelmart.operators.components import connected_components
@@ -21,9 +21,12 @@ from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.groups import join_groups, salts_used, with_group_totals
 from funnelmart.session import save
 
-_RANK_BITS = 5
+_SETS = "doc_id long, n_shingles long, fingerprint binary, prefix array<long>"
+_RANK_BITS, _BREVITY_BITS, _HASH_BITS = 5, 5, 54
 # What a set weighs in a block besides its shingles, which bounds the number of tiny sets.
 _SET_WEIGHT = 100
+# A prefix has one token more than it needs for every so many in its set.
+_TOKENS_PER_EXTRA = 32
 
 
 def similarity_classes(
@@ -47,9 +50,10 @@ def similarity_classes(
         raise ValueError("percent must be above 0 and at most 100")
     texts = texts_of(docs)
     join = _ordered_by_rarity(texts, _Join(shingle_words, percent, np.zeros(1, np.uint8)), order_bits)
-    sets = save(texts.mapInArrow(join.summarise, "doc_id long, n_shingles long, fingerprint binary, prefix array<long>"))
+    sets = save(texts.mapInArrow(join.summarise, _SETS))
     filled = sets.filter("n_shingles > 0")
-    distinct = save(aggregate(filled, ["fingerprint"], node="min(doc_id)", copies="count(*)", salts=salts_used("doc_id")))
+    equal_sets = {"node": "min(doc_id)", "copies": "count(*)", "salts": salts_used("doc_id")}
+    distinct = save(aggregate(filled, ["fingerprint"], **equal_sets))
 
     originals = filled.join(project(distinct, "copies", doc_id="node"), "doc_id").drop("fingerprint")
     tiles = _tiles(_groups(originals, percent), texts, block_shingles).groupBy("leader", "low_block", "high_block")
@@ -65,10 +69,8 @@ def similarity_classes(
         component_id="coalesce(component_id, node)",
         n_links="copies - 1 + coalesce(links, 0)",
     )
-    return union_all(
-        join_groups(filled, classes, ["fingerprint"], "doc_id").select("doc_id", "n_shingles", "component_id", "n_links"),
-        project(sets.filter("n_shingles = 0"), "doc_id", "n_shingles", component_id="doc_id", n_links="0L"),
-    )
+    empty = project(sets.filter("n_shingles = 0"), "doc_id", "n_shingles", component_id="doc_id", n_links="0L")
+    return union_all(join_groups(filled, classes, ["fingerprint"], "doc_id").select(empty.columns), empty)
 
 
 def keep_one_per_class(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -80,7 +82,11 @@ def keep_one_per_class(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
 @dataclass(frozen=True)
 class _Join:
-    """The parts of the join that run inside tasks. A token is a shingle's hash below its rank from ``ranks``."""
+    """The parts of the join that run inside tasks.
+
+    A token holds, from the top, a shingle's rank in ``ranks``, its brevity and its hash. Short words are common
+    words, so among the shingles that no count singles out, the longest are the least likely to be shared by chance.
+    """
 
     shingle_words: int
     percent: int
@@ -94,8 +100,12 @@ class _Join:
             start, end = words.bounds[short : short + 2]
             hashes[start] = window_hashes(words.hashes[start:end], end - start)[0]
         counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
-        tokens, bounds = hashes[ranges(words.bounds[:-1], counts)] >> _RANK_BITS, offsets(counts)
-        tokens |= self.ranks[tokens.view(np.int64) & (len(self.ranks) - 1)].astype(np.uint64) << 64 - _RANK_BITS
+        starts, bounds, letters = ranges(words.bounds[:-1], counts), offsets(counts), offsets(words.ends - words.starts)
+        lengths = letters[starts + np.repeat(np.minimum(words.counts, self.shingle_words), counts)] - letters[starts]
+        brevity = np.maximum((1 << _BREVITY_BITS) - 1 - 2 * lengths // self.shingle_words, 0)
+        tokens = hashes[starts] >> 64 - _HASH_BITS
+        ranks = self.ranks[tokens.view(np.int64) & (len(self.ranks) - 1)].astype(np.uint64)
+        tokens |= (ranks << _BREVITY_BITS | brevity.view(np.uint64)) << _HASH_BITS
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             tokens[start:end].sort()
         repeats = np.setdiff1d(np.flatnonzero(tokens[1:] == tokens[:-1]) + 1, bounds)
@@ -107,11 +117,11 @@ class _Join:
             yield pa.record_batch({"token": tokens[counts > 1].view(np.int64), "n": counts[counts > 1]})
 
     def summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each set's size, fingerprint and prefix: the tokens among which any similar set must have one."""
+        """Each set's size, fingerprint and prefix: the tokens among which any similar set must have several."""
         for batch in slices(batches):
             tokens, bounds = self.sets(batch["text"])
             sizes = np.diff(bounds)
-            lengths = np.minimum(sizes, (100 - self.percent) * sizes // 100 + 1)
+            lengths = np.minimum(sizes, (100 - self.percent) * sizes // 100 + 1 + sizes // _TOKENS_PER_EXTRA)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -141,22 +151,34 @@ def _ordered_by_rarity(texts: DataFrame, join: _Join, order_bits: int) -> _Join:
     """Rank the shingles by a sketch of fixed size, so that boilerplate comes last and stays out of the prefixes."""
     counts = texts.mapInArrow(join.count_shared, "token long, n long")
     rank = f"tinyint(least(log2(sum(n)), {(1 << _RANK_BITS) - 1}))"
-    slots = aggregate(counts, [f"token & {(1 << order_bits) - 1} AS slot"], rank=rank).toArrow()
+    slots = aggregate(counts, [f"int(token & {(1 << order_bits) - 1}) AS slot"], rank=rank).toArrow()
     ranks = np.zeros(1 << order_bits, np.uint8)
     ranks[slots["slot"].to_numpy()] = slots["rank"].to_numpy()
     return replace(join, ranks=ranks)
 
 
+def _shared_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix tokens that occur in several prefixes, for the sets that have enough of them to link at all.
+
+    Each extra token in the prefixes is one more that a linked pair has in common there (Wang, Li and Feng, 2012).
+    That rules out long documents which share no more than a quotation.
+    """
+    entries = project(sets, "doc_id", "int(n_shingles) AS size", "posexplode(prefix) AS (place, token)")
+    shared = with_group_totals(entries, ["token"], "doc_id", "n > 1", n="count(*)")
+    counted = derive(shared, n="count(*) OVER (PARTITION BY doc_id)")
+    return save(counted.filter(f"n > {percent}L * size DIV {100 * _TOKENS_PER_EXTRA}").drop("n"))
+
+
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that may link, under a ``leader``, each with the ``tokens`` that put it there.
 
-    The first common token of a linked pair lies in the prefix of the larger set and, nearer still, in the indexed
-    part of the smaller one's. A token's leader is the lowest set that indexes it. Near copies have the same leader
-    for most tokens, so they meet once or twice and not once per token.
+    The first common token of a linked pair lies early in the larger set and, earlier still, in the indexed part of
+    the smaller one. A token's leader is the lowest set that indexes it. Near copies have the same leader for most
+    tokens, so they meet a few times and not once per token.
     """
-    entries = project(sets, "doc_id", "n_shingles", "posexplode(prefix) AS (place, token)")
-    largest_partner = f"({100 + percent} * (n_shingles - place)) DIV {percent} - n_shingles"
-    entries = project(entries, "doc_id", "token", size="int(n_shingles)", largest_partner=f"int({largest_partner})")
+    largest_partner = f"{100 + percent}L * (size - place) DIV {percent} - size"
+    entries = derive(_shared_entries(sets, percent), largest_partner=largest_partner)
+    entries = entries.filter(f"100 * largest_partner >= {percent}L * size")
     indexed = "FILTER (WHERE largest_partner >= size)"
     met = with_group_totals(
         entries,
@@ -178,6 +200,6 @@ def _tiles(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFra
     """Deal each group into blocks, and give every set, with its text, to the tiles of its block and any other."""
     blocks = f"int(ceil(sum(least(n_shingles + {_SET_WEIGHT}, {block_shingles})) / {block_shingles}))"
     dealt = derive(with_group_totals(members, ["leader"], "doc_id", blocks=blocks), block="pmod(hash(doc_id), blocks)")
-    paired = derive(dealt.join(texts, "doc_id"), partner="explode(sequence(0, blocks - 1))")
+    paired = derive(with_notes(texts, dealt), partner="explode(sequence(0, blocks - 1))")
     columns = ("leader", "doc_id", "copies", "block", "tokens", "text")
     return project(paired, *columns, low_block="least(block, partner)", high_block="greatest(block, partner)")
