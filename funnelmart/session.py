@@ -72,7 +72,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def save(df: DataFrame) -> DataFrame:
+def save(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, and free the disk that its shuffles took.
 
     Unlike a checkpoint, the table is compressed, Spark knows its size, and readers skip the columns they do not use.
@@ -80,7 +80,7 @@ def save(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_workspace(spark, "table")
     with _releasing_shuffles(spark):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
