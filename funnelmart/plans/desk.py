@@ -1,6 +1,6 @@
 """What sellers and managers do between syncs: save and submit drafts, settle conflicts, close leads, keep the lists.
 
-Each job first takes the unseen rows of its source table into the store. Tracking rows then change in place and keep
+Each job first takes the unseen rows of its source tables into the store. Tracking rows then change in place and keep
 their ``row_seq``.
 """
 
@@ -45,7 +45,7 @@ def run_desk_cycle(sources: Sources, output: str, settings: Settings) -> DataFra
 
 def apply_saves(store: Store, sources: Sources) -> DataFrame:
     """Replay every submission as a seller's save. Writes and returns ``saved_leads``, and lists ``refused_saves``."""
-    tables = current_tables(store, sources)
+    tables = _tables(store, sources)
     saves, events = sources[schemas.SUBMISSIONS], sources[schemas.LEAD_EVENTS]
     leads, refused = drafts.apply_saves(saves, events, tables[schemas.LEADS], tables[schemas.SELLERS])
     store.commit(Replace("saved_leads", leads), Replace("refused_saves", refused))
@@ -55,7 +55,7 @@ def apply_saves(store: Store, sources: Sources) -> DataFrame:
 
 def submit_drafts(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Submit every current DRAFT and ERROR row. Returns those rows as they now stand."""
-    submissions, tables = _tracked(store, sources), current_tables(store, sources)
+    submissions, tables = _tracked(store, sources), _tables(store, sources)
     lists = (tables[table] for table in (schemas.LEADS, schemas.VALUE_CATALOG, schemas.SOURCE_ALIASES))
     run_id = f"{settings.as_of.isoformat()}/{store.version}"
     submitted = checkpoint(tracking.submit_drafts(submissions, *lists, settings, run_id))
@@ -70,7 +70,7 @@ def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
     """
     submissions = _tracked(store, sources)
     choices = tracking.manager_choices(sources[schemas.LEAD_EVENTS])
-    conflicts = checkpoint(tracking.resolve_conflicts(submissions, sources.preferring(store)[schemas.LEADS], choices))
+    conflicts = checkpoint(tracking.resolve_conflicts(submissions, _tables(store, sources)[schemas.LEADS], choices))
     changes = [
         _changed(conflicts.filter("choice IS NOT NULL"), submissions),
         Append("seller_history", tracking.resolution_history(conflicts)),
@@ -114,7 +114,7 @@ def extend_roster(store: Store, sources: Sources, settings: Settings) -> DataFra
     keeps it from switching the real seller off.
     """
     registry = keep_registry(store, sources)
-    unlisted = sellers.new_sellers(sources.preferring(store)[schemas.LEADS], registry, settings)
+    unlisted = sellers.new_sellers(_tables(store, sources)[schemas.LEADS], registry, settings)
     added, _ = number_rows(unlisted, ["name"], "row_seq", max(last_row_seq(registry), ADDED_ROWS_AFTER))
     store.commit(Upsert("sellers", derive(added, active="upper(string(active))", unconfirmed="true"), ["row_seq"]))
     return added.drop("row_seq")
@@ -122,11 +122,17 @@ def extend_roster(store: Store, sources: Sources, settings: Settings) -> DataFra
 
 def rebuild_catalog(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Replace ``value_catalog`` with a rebuilt one and return it. The old one stays as ``value_catalog_backup``."""
-    rebuilt = sellers.rebuild_catalog(keep_catalog(store, sources), sources.preferring(store)[schemas.LEADS], settings)
+    rebuilt = sellers.rebuild_catalog(keep_catalog(store, sources), _tables(store, sources)[schemas.LEADS], settings)
     store.commit(Alias("value_catalog_backup", "value_catalog"), Replace("value_catalog", rebuilt))
     return store.read("value_catalog")
 
 
+def _tables(store: Store, sources: Sources) -> Sources:
+    if "leads" in store:
+        sync.take_in_leads(store, sources)
+    return current_tables(store, sources)
+
+
 def _tracked(store: Store, sources: Sources) -> DataFrame:
     return sync.track_submissions(store, sources[schemas.SUBMISSIONS])
 

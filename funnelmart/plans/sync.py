@@ -20,11 +20,16 @@ from funnelmart.sources.tables import Sources
 
 
 def open_lead_store(sources: Sources, output: str) -> Store:
-    """The lead store at ``output``, after taking in the rows of the sources' ``leads`` that it has not seen."""
+    """The lead store at ``output``, brought up to date by :func:`take_in_leads`."""
     store = Store(sources.spark, output)
+    take_in_leads(store, sources)
+    return store
+
+
+def take_in_leads(store: Store, sources: Sources) -> None:
+    """Add the rows of the sources' ``leads`` that the central table has not seen."""
     if (unseen := unseen_rows(sources[schemas.LEADS], store.get("leads"))) is not None:
         store.commit(*_lead_upserts(derive(unseen, origin_seq="bigint(NULL)", appended_seq="bigint(NULL)")))
-    return store
 
 
 def edit_leads(store: Store, edits: DataFrame, batch_name: str) -> bool:

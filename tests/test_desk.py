@@ -4,9 +4,10 @@ import random
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from funnelmart import schemas
+from funnelmart import cli, schemas
 from funnelmart.operators import drafts
 from funnelmart.plans import desk, sheets, sync
 from funnelmart.queries import revisions, revisions_sql
@@ -14,7 +15,7 @@ from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.store import Store
 from tests import by_hand
 from tests.comparing import assert_same_rows, duck, rows
-from tests.samples import LISTS, A, B, frame, lead, sources, submission, table
+from tests.samples import LISTS, A, B, arrow_table, frame, lead, sources, submission, table
 from tests.test_revisions import checksum_once_synced, with_phone
 
 LATER = replace(SETTINGS, as_of=SETTINGS.as_of + timedelta(minutes=5))
@@ -82,6 +83,24 @@ def test_a_stopped_pass_resumes_without_raising_a_revision_twice(spark, tmp_path
     assert Store(spark, str(tmp_path)).read("seller_history").count() == 2
 
 
+def test_the_desk_from_the_command_line_sees_leads_that_arrive_between_syncs(spark, tmp_path):
+    def deliver(**tables: list[dict]) -> None:
+        for name, records in tables.items():
+            pq.write_table(arrow_table(name, records), tmp_path / f"{name}.parquet")
+
+    run = ["--input", str(tmp_path), "--output", str(tmp_path / "store"), "--as-of", "2027-01-06T06:00"]
+    deliver(leads=[lead("2026-09-01", A)], submissions=[submission("x", status="CLOSED")], **LISTS)
+    (tmp_path / "edits.csv").write_text("lead_row,field,value\n1,notes,Call back\n1,source,\n")
+    assert cli.main(["edit-leads", str(tmp_path / "edits.csv"), *run]) == 0
+    deliver(leads=[lead("2026-09-01", A), lead("2026-09-02", B, seller="Newcomer")])
+    assert cli.main(["extend-roster", *run]) == cli.main(["reopen-leads", "x", *run]) == 0
+
+    store = Store(spark, str(tmp_path / "store"))
+    assert rows(store.read("leads"), "row_seq", "notes", "source") == [(1, "Call back", None), (2, None, "Fanpage")]
+    assert ("newcomer",) in rows(store.read("sellers"), "seller_id")
+    assert rows(store.read("submissions"), "status") == [("IMPORTED",)]
+
+
 def test_a_whole_pass_equals_its_steps_in_sql(spark, data_dir):
     is_current = "s.row_seq IN (SELECT max(row_seq) FROM submissions GROUP BY lead_id) AND s.lead_id = step.lead_id"
     with duck(data_dir) as connection:
