@@ -50,12 +50,9 @@ def similarity_classes(
         raise ValueError("percent must be above 0 and at most 100")
     texts = texts_of(docs)
     join = _ordered_by_rarity(texts, _Join(shingle_words, percent, np.zeros(1, np.uint8)), order_bits)
-    sets = save(texts.mapInArrow(join.summarise, _SETS))
-    filled = sets.filter("n_shingles > 0")
-    equal_sets = {"node": "min(doc_id)", "copies": "count(*)", "salts": salts_used("doc_id")}
-    distinct = save(aggregate(filled, ["fingerprint"], **equal_sets))
+    members, distinct = _distinct_sets(texts.mapInArrow(join.summarise, _SETS))
 
-    originals = filled.join(project(distinct, "copies", doc_id="node"), "doc_id").drop("fingerprint")
+    originals = project(distinct, "n_shingles", "copies", "prefix", doc_id="node")
     tiles = _tiles(_groups(originals, percent), texts, block_shingles).groupBy("leader", "low_block", "high_block")
     links = save(tiles.applyInArrow(lambda key, tile: join.link(*key[1:], tile), "node long, root long, links long"))
 
@@ -69,8 +66,8 @@ def similarity_classes(
         component_id="coalesce(component_id, node)",
         n_links="copies - 1 + coalesce(links, 0)",
     )
-    empty = project(sets.filter("n_shingles = 0"), "doc_id", "n_shingles", component_id="doc_id", n_links="0L")
-    return union_all(join_groups(filled, classes, ["fingerprint"], "doc_id").select(empty.columns), empty)
+    empty = project(members.filter("n_shingles = 0"), "doc_id", "n_shingles", component_id="doc_id", n_links="0L")
+    return union_all(join_groups(members, classes, ["fingerprint"], "doc_id").select(empty.columns), empty)
 
 
 def keep_one_per_class(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -157,6 +154,25 @@ def _ordered_by_rarity(texts: DataFrame, join: _Join, order_bits: int) -> _Join:
     return replace(join, ranks=ranks)
 
 
+def _distinct_sets(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's fingerprint, and each distinct non-empty set, whose lowest document is its ``node``.
+
+    One aggregation yields both, so the texts are read once and the bulky prefixes are shuffled and stored once.
+    """
+    twice = "stack(2, doc_id, NULL, NULL, prefix) AS (member, prefix)"
+    both = aggregate(
+        project(summaries, "doc_id", "n_shingles", "fingerprint", twice),
+        ["fingerprint", "n_shingles", "member"],
+        node="min(doc_id)",
+        copies="count(*)",
+        salts=salts_used("doc_id"),
+        prefix="first(prefix)",
+    )
+    both = save(both)
+    members = project(both.filter("member IS NOT NULL"), "member AS doc_id", "n_shingles", "fingerprint")
+    return members, both.filter("member IS NULL AND n_shingles > 0")
+
+
 def _shared_entries(sets: DataFrame, percent: int) -> DataFrame:
     """The prefix tokens that occur in several prefixes, for the sets that have enough of them to link at all.
 
