@@ -30,7 +30,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, shard_pieces: int = 2
     does not depend on partitioning or retries. Other columns are kept, unless they have one of the two new names.
     No pieces give no rows; a length outside 1 to ``max_tokens`` is an error.
     """
-    pieces = save(pieces.drop("sequence_id", "offset"))
+    pieces = save(pieces.drop("sequence_id", "offset"), "zstd")
     count, fitting = aggregate(pieces, n="count(*)", fitting=f"count_if(length BETWEEN 1 AND {max_tokens})").first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces are not between 1 and {max_tokens} tokens long")

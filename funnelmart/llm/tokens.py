@@ -137,7 +137,7 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
 def _cut(
     encoder: _Encoder, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 8 << 20 if encoder.by_words else 1 << 20):
+    for batch in slices(batches, 4 << 20 if encoder.by_words else 1 << 20):
         ids, bounds = encoder.encode(batch["text"])
         totals = np.diff(bounds) + 1
         counts = -(-totals // max_tokens)
