@@ -88,7 +88,8 @@ def align(
     """The passages along a chain that have ``min_words`` words, of which ``min_percent`` need no edit.
 
     Gaps between matches are aligned exactly and both ends are extended. Where a gap takes over ``max_gap_edits``,
-    or the whole is too unlike, the chain is cut at its worst gap and each part is tried by itself.
+    or the whole is too unlike, the chain is cut at its worst gap and each part is tried by itself. Of a single
+    match that is too unlike, the long runs of equal words remain.
     """
     inner = [sum(map(ne, words[one.start : one.end], source[one.source_start : one.source_end])) for one in chain]
     gaps = [
@@ -109,6 +110,8 @@ def align(
         elif length >= min_words and high - low > 1:
             worst = max(range(low, high - 1), key=lambda at: (gaps[at], -abs(2 * at - low - high)))
             parts += [(low, worst + 1), (worst + 1, high)]
+        elif length >= min_words:
+            yield from _equal_runs(words, source, first, min_words)
 
 
 def word_edits(one: Sequence[int], other: Sequence[int]) -> int:
@@ -145,6 +148,15 @@ class _FenwickMaximum:
         return best
 
 
+def _equal_runs(words: list[int], source: list[int], match: Match, min_words: int) -> Iterator[Alignment]:
+    shift = match.source_start - match.start
+    pairs = zip(words[match.start : match.end], source[match.source_start : match.source_end])
+    differences = (at for at, (one, other) in enumerate(pairs, match.start) if one != other)
+    for before, end in pairwise([match.start - 1, *differences, match.end]):
+        if end - before > min_words:
+            yield Alignment(before + 1, end, before + 1 + shift, end + shift, 0)
+
+
 def _extend(words: list[int], source: list[int], at: int, source_at: int, step: int, earning: int) -> tuple[int, ...]:
     """The first places not matched in one direction, and the edits spent. Each edit needs ``earning`` equal words."""
 

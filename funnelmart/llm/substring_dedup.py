@@ -14,10 +14,12 @@ from funnelmart.llm.chains import Alignment, Match, align, best_chains, merge_di
 from funnelmart.llm.frames import texts_of, with_notes
 from funnelmart.llm.passages import cut_passages
 from funnelmart.llm.words import Words, binary_array, minimisers, offsets, ranges, run_bounds, slices, window_hashes
-from funnelmart.operators.frames import aggregate, project
+from funnelmart.operators.frames import aggregate, project, union_all
 from funnelmart.operators.groups import join_groups, salts_used, with_group_totals
 from funnelmart.session import save
 
+_PLACE = "struct(doc_id, position)"
+_SEEDS = "doc_id long, position int, seed long, core int, context int"
 _SIDES = ("doc_id", "low", "high"), ("source_id", "source_low", "source_high")
 _CHAINS = pa.schema({**dict.fromkeys([*_SIDES[0], *_SIDES[1]], pa.int64()), "matches": pa.binary()})
 _EXCERPTS = "doc_id long, low long, high long, salts long, words binary"
@@ -42,6 +44,11 @@ class PassageSearch:
         if self.seed_words + self.seed_spacing - 1 > self.min_words:
             raise ValueError("a passage of min_words could fall between two seeds")
 
+    @property
+    def lead(self) -> int:
+        """The most words that a passage can have before its first seed."""
+        return self.seed_spacing - 1
+
 
 def dedup_fuzzy_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Remove the :func:`aligned_passages`; see :func:`~funnelmart.llm.passages.cut_passages` for the result.
@@ -60,21 +67,16 @@ def aligned_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
 
     Words are split at white space and compared by hash, with A to Z lower-cased. Every occurrence of a seed is
     matched with the seed's first, so a passage that a million documents share gives a million rows and no pairs
-    among them. It is also matched with the first occurrence that goes on alike for ``min_words``: an exact repeat
-    of ``min_words + seed_spacing - 1`` words is thus found even if each of its seeds first occurs somewhere else.
+    among them. Longer seeds are added where documents go on alike, so that every run of ``min_words`` words which
+    an earlier document has is covered, even if each of its parts first occurs somewhere else.
     """
     return _aligned(texts_of(docs), search)
 
 
 def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    steps, place = _Steps(search), "struct(doc_id, position)"
-    seeds = save(texts.mapInArrow(steps.seed, "doc_id long, position int, seed long, sequel int"))
-    shared = save(with_group_totals(seeds, ["seed"], place, "n > 1", n="count(*)").drop("n"))
-    both = f"stack(2, seed, {search.seed_words}, IF(sequel IS NULL, NULL, xxhash64(seed, sequel)), {search.min_words})"
-    anchors = project(shared, "doc_id", "position", f"{both} AS (anchor, length)").filter("anchor IS NOT NULL")
-    matches = with_group_totals(anchors, ["anchor"], place, "n > 1", n="count(*)", origin=f"min({place})")
+    steps = _Steps(search)
     pairs = aggregate(
-        matches.filter("origin.doc_id < doc_id"),
+        _matches(texts, steps),
         ["doc_id", "origin.doc_id AS source_id"],
         matches="flatten(collect_list(array(position, origin.position, length)))",
         span="max(position + length) - min(position)",
@@ -92,6 +94,45 @@ def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return chains.mapInArrow(steps.align, from_arrow_schema(_ALIGNMENTS))
 
 
+def _matches(texts: DataFrame, steps: "_Steps") -> DataFrame:
+    """The ``length`` words at a ``position`` of ``doc_id`` that first occur at an ``origin`` in an earlier document.
+
+    A run of ``min_words`` contains the *core* of its first seed and lies within that seed's *context*. So inside a
+    repeat, matching contexts is enough. Only where documents share a core and then part ways, which is at the edges
+    of repeats, is every run of ``min_words`` around it made a seed.
+    """
+    search = steps.search
+    seeds = save(_with_origin(save(texts.mapInArrow(steps.seed, _SEEDS)), "seed"))
+    contexts = project(
+        seeds.filter("core IS NOT NULL"),
+        "doc_id",
+        "position",
+        core="xxhash64(seed, core)",
+        context="xxhash64(seed, core, context, IF(context IS NULL, doc_id, NULL))",
+    )
+    contexts = save(with_group_totals(contexts, ["context"], _PLACE, origin=f"min({_PLACE})"))
+    forks = _with_origin(contexts.filter("origin.doc_id = doc_id").select("doc_id", "position", "core"), "core")
+    forks = save(aggregate(forks, ["doc_id"], forks="collect_list(position)"))
+    runs = save(with_notes(texts, forks).mapInArrow(steps.seed_densely, "doc_id long, position int, run long"))
+
+    def matched(anchors: DataFrame, length: int, lead: int = 0) -> DataFrame:
+        origin = f"named_struct('doc_id', origin.doc_id, 'position', origin.position - {lead})"
+        later = anchors.filter("origin.doc_id < doc_id")
+        return project(later, "doc_id", position=f"position - {lead}", origin=origin, length=str(lead + length))
+
+    return union_all(
+        matched(seeds, search.seed_words),
+        matched(contexts, search.min_words, search.lead),
+        matched(_with_origin(runs, "run"), search.min_words),
+    )
+
+
+def _with_origin(anchors: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in several documents, each with the key's first place as its ``origin``."""
+    ends = {"origin": f"min({_PLACE})", "last_id": "max(doc_id)"}
+    return with_group_totals(anchors, [key], _PLACE, "origin.doc_id < last_id", **ends).drop("last_id")
+
+
 class _Steps:
     """The parts of the search that run inside tasks."""
 
@@ -101,23 +142,42 @@ class _Steps:
         self.min_span = min(search.min_words - 2 * (search.seed_spacing - 1), 2 * search.seed_words)
 
     def seed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The minimisers of each text, with a hash of the ``min_words`` from there if the text has as many."""
-        length, spacing, sequel_words = self.search.seed_words, self.search.seed_spacing, self.search.min_words
+        """The minimisers of each text, with hashes of their cores and contexts; null where the text is too short."""
+        length, lead, min_words = self.search.seed_words, self.search.lead, self.search.min_words
         for batch in slices(batches):
             words = Words(batch["text"])
             seeds = window_hashes(words.hashes, length)
-            chosen = minimisers(seeds, words.window_starts(length + spacing - 1), spacing)
-            positions = chosen[run_bounds(chosen)[:-1]]
-            sequels = window_hashes(words.hashes, sequel_words)
-            positions = _thinned(positions, seeds[positions], sequels[positions], spacing)
-            owners = words.owners(positions)
-            cut_short = positions + sequel_words > words.bounds[owners + 1]
+            chosen = minimisers(seeds, words.window_starts(length + lead), self.search.seed_spacing)
+            chosen = chosen[run_bounds(chosen)[:-1]]
+            owners = words.owners(chosen)
+            positions, words_left = chosen - words.bounds[owners], words.bounds[owners + 1] - chosen
+            cores = window_hashes(words.hashes, min_words - lead)[chosen]
+            contexts = window_hashes(words.hashes, min_words + lead).take(chosen - lead, mode="clip")
+            cut_short = (positions < lead) | (words_left < min_words)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(owners),
+                    "position": positions.astype(np.int32),
+                    "seed": seeds[chosen].view(np.int64),
+                    "core": pa.array(cores.astype(np.int32), mask=words_left < min_words - lead),
+                    "context": pa.array(contexts.astype(np.int32), mask=cut_short),
+                }
+            ).filter(_needed(contexts + (positions // min_words).view(np.uint64), cut_short))
+
+    def seed_densely(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A hash of every run of ``min_words`` whose first seed may be one of the text's ``forks``."""
+        lead, min_words = self.search.lead, self.search.min_words
+        for batch in slices(batches):
+            words, forks = Words(batch["text"]), batch["forks"].flatten().to_numpy()
+            owners = pc.list_parent_indices(batch["forks"]).to_numpy()
+            first, last = np.maximum(forks - lead, 0), np.minimum(forks, words.counts[owners] - min_words)
+            starts = np.unique(ranges(words.bounds[owners] + first, last - first + 1))
+            owners = words.owners(starts)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
-                    "position": (positions - words.bounds[owners]).astype(np.int32),
-                    "seed": seeds[positions].view(np.int64),
-                    "sequel": pa.array(sequels[positions].astype(np.int32), mask=cut_short),
+                    "position": (starts - words.bounds[owners]).astype(np.int32),
+                    "run": window_hashes(words.hashes, min_words)[starts].view(np.int64),
                 }
             )
 
@@ -160,14 +220,12 @@ class _Steps:
                     yield chain[low:high]
 
 
-def _thinned(positions: np.ndarray, seeds: np.ndarray, sequels: np.ndarray, spacing: int) -> np.ndarray:
-    """Where a text stutters, every seed ties for the minimum. The ends of such a run and a few between cover it."""
-    alike = run_bounds(sequels)
-    first, last = run_bounds(seeds)[:-1], alike[1:][np.diff(alike) > 1] - 1
-    spaced = run_bounds(seeds + (positions // spacing).view(np.uint64))[1:] - 1
-    kept = np.zeros(len(positions), bool)
-    kept[np.concatenate([first, spaced, last])] = True
-    return positions[kept]
+def _needed(contexts: np.ndarray, cut_short: np.ndarray) -> np.ndarray:
+    """Where a text stutters, every seed ties for the minimum. One between two with its own context adds nothing."""
+    alike = (contexts[1:] == contexts[:-1]) & ~cut_short[1:] & ~cut_short[:-1]
+    needed = np.ones(len(contexts), bool)
+    needed[1:-1] = ~(alike[1:] & alike[:-1])
+    return needed
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

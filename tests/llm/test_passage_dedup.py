@@ -5,8 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from funnelmart.llm.chains import GAP_COST, Match, best_chains, word_edits
-from funnelmart.llm.substring_dedup import aligned_passages, dedup_fuzzy_passages
+from funnelmart.llm.chains import GAP_COST, Alignment, Match, align, best_chains, word_edits
+from funnelmart.llm.substring_dedup import PassageSearch, aligned_passages, dedup_fuzzy_passages
 from funnelmart.llm.suffix_dedup import dedup_exact_passages
 from tests.llm.corpora import (
     distinct,
@@ -94,9 +94,34 @@ def test_alignments_are_real_and_cover_every_long_exact_repeat(spark):
         assert row.source_id < row.doc_id and len(mine) >= 50
         assert edit_distance(mine, theirs) <= row.edits <= 0.2 * len(mine)
         covered[row.doc_id].update(range(row.start, row.end))
-    _, copied = repeated_words(texts, 61)
+    _, copied = repeated_words(texts, 50)
     assert sum(map(bool, copied.values())) > 5
-    assert all(len(words - covered[doc_id]) <= 11 for doc_id, words in copied.items())
+    assert all(words <= covered[doc_id] for doc_id, words in copied.items())
+
+
+@pytest.mark.parametrize("search", [PassageSearch(), PassageSearch(min_words=12, seed_words=3, seed_spacing=10)])
+def test_chaining_finds_the_shortest_repeats_though_their_parts_occur_earlier(spark, search):
+    width, chance = search.min_words, random.Random(11)
+    passages = [prose(300 + n, width + n % 3) for n in range(12)]
+    parts = [part for passage in passages for part in (passage[: width - 1], passage[1 - width :])]
+    stutters = [chance.choice([["la"], ["ti", "da"]]) * chance.randrange(width // 3, 3 * width) for _ in range(16)]
+    two_words = [chance.choices(["ab", "cd"], k=90) for _ in range(12)]
+    planted = [*parts, *passages, *passages, *stutters, *two_words]
+    texts = {n: text(prose(400 + n, n % 5 * 4), one, prose(600 + n, n % 7 * 3)) for n, one in enumerate(planted)}
+    result = {row.doc_id: row for row in dedup_fuzzy_passages(documents(spark, list(texts.items())), search).collect()}
+    seen = set()
+    for doc_id, content in texts.items():
+        words = words_of(content)
+        windows = {start: tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
+        copied = {start + at for start, window in windows.items() if window in seen for at in range(width)}
+        assert copied <= _removed(result[doc_id])
+        seen.update(windows.values())
+
+
+def test_an_exact_run_survives_inside_a_match_that_is_too_unlike():
+    words = list(range(400))
+    source = [word if word < 56 or word % 12 < 8 else -1 for word in words]
+    assert list(align(words, source, [Match(0, 0, 400)], 50, 80, 10)) == [Alignment(0, 56, 0, 56, 0)]
 
 
 @pytest.mark.parametrize("dedup", [dedup_exact_passages, dedup_fuzzy_passages])
