@@ -102,7 +102,8 @@ def _matches(texts: DataFrame, steps: "_Steps") -> DataFrame:
     of repeats, is every run of ``min_words`` around it made a seed.
     """
     search = steps.search
-    seeds = save(_with_origin(save(texts.mapInArrow(steps.seed, _SEEDS)), "seed"))
+    seeds = save(texts.mapInArrow(steps.seed, _SEEDS))
+    seeds = save(with_group_totals(seeds, ["seed"], _PLACE, "n > 1", n="count(*)").drop("n"))
     contexts = project(
         seeds.filter("core IS NOT NULL"),
         "doc_id",
@@ -121,7 +122,7 @@ def _matches(texts: DataFrame, steps: "_Steps") -> DataFrame:
         return project(later, "doc_id", position=f"position - {lead}", origin=origin, length=str(lead + length))
 
     return union_all(
-        matched(seeds, search.seed_words),
+        matched(_with_origin(seeds, "seed"), search.seed_words),
         matched(contexts, search.min_words, search.lead),
         matched(_with_origin(runs, "run"), search.min_words),
     )
@@ -153,13 +154,14 @@ class _Steps:
             positions, words_left = chosen - words.bounds[owners], words.bounds[owners + 1] - chosen
             cores = window_hashes(words.hashes, min_words - lead)[chosen]
             contexts = window_hashes(words.hashes, min_words + lead).take(chosen - lead, mode="clip")
+            coreless = words_left + np.minimum(positions, lead) < min_words
             cut_short = (positions < lead) | (words_left < min_words)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "position": positions.astype(np.int32),
                     "seed": seeds[chosen].view(np.int64),
-                    "core": pa.array(cores.astype(np.int32), mask=words_left < min_words - lead),
+                    "core": pa.array(cores.astype(np.int32), mask=coreless),
                     "context": pa.array(contexts.astype(np.int32), mask=cut_short),
                 }
             ).filter(_needed(contexts + (positions // min_words).view(np.uint64), cut_short))

@@ -108,6 +108,7 @@ def test_chaining_finds_the_shortest_repeats_though_their_parts_occur_earlier(sp
     two_words = [chance.choices(["ab", "cd"], k=90) for _ in range(12)]
     planted = [*parts, *passages, *passages, *stutters, *two_words]
     texts = {n: text(prose(400 + n, n % 5 * 4), one, prose(600 + n, n % 7 * 3)) for n, one in enumerate(planted)}
+    texts |= {1000 + n: text(prose(900 + n // 2, width + 2 - n // 2)) for n in range(28)}
     result = {row.doc_id: row for row in dedup_fuzzy_passages(documents(spark, list(texts.items())), search).collect()}
     seen = set()
     for doc_id, content in texts.items():
