@@ -8,7 +8,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -37,6 +37,8 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+_Record = tuple[int, dict[str, str], bytes]
+_DAMAGED = "damaged"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
@@ -81,7 +83,7 @@ def write_archives(
     return save(pages.join(revisits, "page_id", "left").mapInArrow(write, "file string, records long, bytes long"))
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None, strict: bool = True) -> DataFrame:
     """One row per record of the ``*.warc.gz`` files under ``path``.
 
     The columns are ``file``, ``offset``, ``record_type``, ``record_id``, ``url``, all ``headers`` by lower-case
@@ -90,12 +92,21 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
     Files are cut into ranges of ``split_bytes``, by default ``spark.sql.files.maxPartitionBytes``. A task finds the
     first record in its range without any index, and reads every record that starts there to its end. A damaged
     record raises :class:`DamagedArchive` with its place; empty files and folders give no rows.
+
+    Unless ``strict``, damage stops nothing. A file in which some is found is read again from its start by one task,
+    which keeps every whole record and gives each damaged stretch a row whose ``record_type`` is ``damaged``, with
+    the reason under ``error`` in its ``headers``. The records of an archive inside a damaged record may surface.
     """
     split_bytes = split_bytes or spark._jconf.filesMaxPartitionBytes()
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     splits = project(files.filter("length > 0"), "path", start=f"explode(sequence(0L, length - 1, {split_bytes}))")
     splits = derive(splits, end=f"start + {split_bytes}")
-    return splits.repartition(splits.count() or 1).mapInArrow(_read_splits, from_arrow_schema(_RECORDS))
+    if strict:
+        return _records(splits, _Archive.records)
+    records = save(_records(splits, _Archive.records_until_damage))
+    damaged = save(records.filter(f"record_type = '{_DAMAGED}'").select("file").distinct())
+    whole_files = project(files, "path", file="path", start="0L", end="length").join(damaged, "file")
+    return records.join(damaged, "file", "left_anti").unionByName(_records(whole_files, _Archive.salvaged))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -176,12 +187,16 @@ def _record_id(date: str, page_id: int, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{page_id}/{digest}').urn}>"
 
 
-def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(splits: DataFrame, read: Callable[..., Iterator[_Record]]) -> DataFrame:
+    return splits.repartition(splits.count() or 1).mapInArrow(partial(_read_splits, read), from_arrow_schema(_RECORDS))
+
+
+def _read_splits(read: Callable[..., Iterator[_Record]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for split in (split for batch in batches for split in batch.to_pylist()):
         store, path = FileSystem.from_uri(quote(split["path"], safe="/:@"))
         with store.open_input_file(path) as file:
-            for offset, headers, block in _Archive(file, path).records(split["start"], split["end"]):
+            for offset, headers, block in read(_Archive(file, path), split["start"], split["end"]):
                 is_http = headers.get("content-type", "").startswith("application/http")
                 named = (headers.get(name) for name in ("warc-type", "warc-record-id", "warc-target-uri"))
                 payload = block.partition(_BLANK_LINE)[2] if is_http else block
@@ -201,7 +216,7 @@ class _Archive:
         self.file, self.name, self.size = file, name, file.size()
         self.buffer, self.buffer_start = b"", 0
 
-    def records(self, start: int, end: int) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    def records(self, start: int, end: int) -> Iterator[_Record]:
         """The offset, headers and block of each record that starts in the range."""
         end = min(end, self.size)
         offset = start and next(filter(self._is_record, self._candidates(start, end)), None)
@@ -214,21 +229,40 @@ class _Archive:
         # The next task would pass over a damaged start as a false candidate, so it is reported from here.
         self._follow(offset)
 
+    def records_until_damage(self, start: int, end: int) -> Iterator[_Record]:
+        """Like :meth:`records`, but damage ends the range with a row that says so."""
+        try:
+            yield from self.records(start, end)
+        except DamagedArchive as error:
+            yield _damage(start, error)
+
+    def salvaged(self, offset: int, end: int) -> Iterator[_Record]:
+        """All records from a known start on. After damage, reading resumes at the next member that decodes."""
+        while offset < end:
+            try:
+                headers, block, following = self._member(offset)
+            except DamagedArchive as error:
+                yield _damage(offset, error)
+                offset = next((at for at in self._candidates(offset + 1, end) if self._is_record(at, reach=0)), end)
+            else:
+                yield offset, headers, block
+                offset = following
+
     def _candidates(self, start: int, end: int) -> Iterator[int]:
         for base in range(start, end, _FEED_BYTES):
             window = self._read(base, min(_FEED_BYTES, end - base) + len(_GZIP_MAGIC) - 1)
             yield from (base + match.start() for match in re.finditer(_GZIP_MAGIC, window))
 
-    def _is_record(self, offset: int) -> bool:
+    def _is_record(self, offset: int, reach: int = _MAX_STORED_BYTES) -> bool:
         try:
-            self._follow(offset)
+            self._follow(offset, reach)
         except DamagedArchive:
             return False
         return True
 
-    def _follow(self, offset: int) -> None:
+    def _follow(self, offset: int, reach: int = _MAX_STORED_BYTES) -> None:
         """Decode records from here for longer than an archive inside another record's payload could go on."""
-        end = min(offset + _MAX_STORED_BYTES + 1, self.size)
+        end = min(offset + reach + 1, self.size)
         while offset < end:
             offset = self._member(offset)[2]
 
@@ -253,6 +287,10 @@ class _Archive:
         return self.buffer[position - self.buffer_start : position - self.buffer_start + count]
 
 
+def _damage(offset: int, error: DamagedArchive) -> _Record:
+    return offset, {"warc-type": _DAMAGED, "error": str(error)}, b""
+
+
 def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = record.partition(_BLANK_LINE)
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]

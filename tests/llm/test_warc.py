@@ -64,9 +64,23 @@ def test_damage_is_reported_even_at_the_start_of_a_range(spark, tmp_path):
         read_archives(spark, str(tmp_path), len(whole)).collect()
 
 
+def test_a_lenient_read_keeps_every_whole_record_and_lists_the_damage(spark, tmp_path):
+    payloads = [bytes([letter]) * 500 for letter in b"abcdefg"]
+    members = [_member(payload) for payload in payloads]
+    (tmp_path / "sound.warc.gz").write_bytes(b"".join(members))
+    # Deliberately corrupted members, made up for the test: no magic, a wrong checksum, and a file cut short.
+    broken = {0: b"??" + members[0][2:], 3: members[3].replace(b"dddd", b"dddx", 1), 6: members[6][:100]}
+    (tmp_path / "un sound.warc.gz").write_bytes(b"".join(broken.get(n, member) for n, member in enumerate(members)))
+    sound = [(n * len(members[0]), "resource", payload) for n, payload in enumerate(payloads)]
+    unsound = [(row[0], "damaged", b"") if n in broken else row for n, row in enumerate(sound)]
+    records = read_archives(spark, str(tmp_path), 900, strict=False)
+    assert_same_rows(records.select("offset", "record_type", "payload"), sound + unsound)
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert write_archives(_pages(spark, []), str(tmp_path / "new")).collect() == []
     assert resolve_revisits(read_archives(spark, str(tmp_path / "new"))).collect() == []
+    assert read_archives(spark, str(tmp_path / "new"), strict=False).collect() == []
 
 
 def test_the_sample_tables_match_sql(spark, data_dir):
