@@ -111,8 +111,9 @@ def _matches(texts: DataFrame, steps: "_Steps") -> DataFrame:
         core="xxhash64(seed, core)",
         context="xxhash64(seed, core, context, IF(context IS NULL, doc_id, NULL))",
     )
-    contexts = save(with_group_totals(contexts, ["context"], _PLACE, origin=f"min({_PLACE})"))
-    forks = _with_origin(contexts.filter("origin.doc_id = doc_id").select("doc_id", "position", "core"), "core")
+    contexts = with_group_totals(contexts, ["context"], _PLACE, origin=f"min({_PLACE})")
+    contexts = save(project(contexts, "doc_id", "position", "origin", core="IF(origin.doc_id = doc_id, core, NULL)"))
+    forks = _with_origin(contexts.filter("core IS NOT NULL").drop("origin"), "core")
     forks = save(aggregate(forks, ["doc_id"], forks="collect_list(position)"))
     runs = save(with_notes(texts, forks).mapInArrow(steps.seed_densely, "doc_id long, position int, run long"))
 
