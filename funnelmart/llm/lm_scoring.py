@@ -18,13 +18,16 @@ from funnelmart.llm.words import Words, list_array, offsets, ranges, slices, sum
 from funnelmart.operators.frames import aggregate, derive, project
 from funnelmart.session import save
 
+_SCORES = "doc_id long, n_tokens long, log_likelihood double, rare_words array<long>"
+
 
 @dataclass(frozen=True)
 class Design:
     """The model's sizes, which bound what is collected and sent to tasks, and its training schedule.
 
     ``context`` words on each side are read. The ``input_words`` commonest words have an embedding each, and the
-    others that of their class. Words beyond the ``vocabulary`` share the probability of their total count.
+    others that of their class. Tasks hold the counts of the ``vocabulary`` commonest words. The *rare* words beyond
+    them make up the last class, and their counts stay in a table that is joined.
     """
 
     context: int = 2
@@ -50,7 +53,10 @@ def score_documents(docs: DataFrame, model: "MaskedModel | None" = None) -> Data
     """
     model = model or train_masked_model(docs)
     texts = project(docs, doc_id="bigint(doc_id)", text="string(text)")
-    scores = texts.mapInArrow(model.score, "doc_id long, n_tokens long, log_likelihood double")
+    scores = texts.mapInArrow(model.score, _SCORES)
+    if model.rare_counts is not None:
+        scores = _with_rare_counts(scores, model.rare_counts)
+    scores = scores.select("doc_id", "n_tokens", "log_likelihood")
     return derive(scores, pseudo_perplexity="exp(try_divide(-log_likelihood, n_tokens))")
 
 
@@ -73,17 +79,19 @@ def train_masked_model(docs: DataFrame, design: Design = Design()) -> "MaskedMod
 
 
 class MaskedModel:
-    """A vocabulary with its classes, and the network's ``weights`` as one vector."""
+    """A vocabulary with its classes, the table of ``rare_counts``, and the network's ``weights`` as one vector."""
 
-    def __init__(self, design: Design, words: np.ndarray, counts: np.ndarray, rare_words: int, rare_tokens: int):
-        self.design, self.words = design, words
+    def __init__(
+        self, design: Design, words: np.ndarray, counts: np.ndarray, rare_counts: DataFrame | None, rare_tokens: int
+    ):
+        self.design, self.words, self.rare_counts = design, words, rare_counts
         # The last entry of each table stands for all rare words and one more for any unseen word.
         counts = np.append(counts, rare_tokens + 1)
         shares = offsets(counts[:-1])[:-1] / max(counts[:-1].sum(), 1)
         self.class_of = np.append((shares * (design.classes - 1)).astype(np.int32), np.int32(design.classes - 1))
         class_counts = np.bincount(self.class_of, counts, design.classes)
         self.log_share = np.log(counts / class_counts[self.class_of]).astype(np.float32)
-        self.log_share[-1] -= np.log(rare_words + 1)
+        self.log_share[-1] -= np.log(rare_tokens + 1)
         ranks = np.arange(len(counts), dtype=np.int32)
         self.input_of = np.where(ranks < design.input_words, ranks, design.input_words + self.class_of)
         self.edge_of_text = design.input_words + design.classes
@@ -103,8 +111,12 @@ class MaskedModel:
         # Untrained, the model is the corpus's word frequencies.
         outer_bias[:, 0] = np.log((class_counts + 1e-3) / counts.sum())
 
+    def __getstate__(self) -> dict:
+        """Tasks get the model without its table, which only Spark can read."""
+        return self.__dict__ | {"rare_counts": None}
+
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The summed conditional log-probabilities of each text."""
+        """The summed conditional log-probabilities of each text, as if each of its ``rare_words`` had a count of 1."""
         layers, step = self._layers(self.weights), self.design.batch_tokens
         for batch in slices(batches):
             words = Words(batch["text"])
@@ -114,8 +126,15 @@ class MaskedModel:
                 logits = _forward(layers, contexts[part])[2]
                 chosen = logits[targets[part], np.arange(logits.shape[1])]
                 log_probabilities[part] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-            totals = sums(log_probabilities, words.bounds)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": words.counts, "log_likelihood": totals})
+            rare = np.flatnonzero(ranks < 0)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": words.counts,
+                    "log_likelihood": sums(log_probabilities, words.bounds),
+                    "rare_words": list_array(words.hashes[rare].view(np.int64), np.searchsorted(rare, words.bounds)),
+                }
+            )
 
     def train(self, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A copy of the weights after one pass of RMSProp over the task's texts, and the number of their tokens."""
@@ -178,8 +197,17 @@ def _backward(layers: list[np.ndarray], slopes: list[np.ndarray], contexts: np.n
         slopes[0][:, column] = np.bincount(rows, input_errors[:, column].ravel(), len(embeddings))
 
 
-def _count_words(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int, int]:
-    """The commonest words, at most ``size``, with their counts; then how many words and tokens the others make."""
+def _with_rare_counts(scores: DataFrame, counts: DataFrame) -> DataFrame:
+    """The scores in their order, with the log of each rare word's count added. A count of 1 adds nothing."""
+    scores = save(derive(scores, row="monotonically_increasing_id()"))
+    uses = project(scores, "row", word="explode(rare_words)")
+    gains = aggregate(uses.join(counts.filter("n > 1").hint("merge"), "word"), ["row"], gain="sum(ln(n))")
+    scores = scores.drop("rare_words").join(gains.hint("merge"), "row", "left")
+    return derive(scores, log_likelihood="log_likelihood + coalesce(gain, 0)").orderBy("row")
+
+
+def _count_words(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, DataFrame | None, int]:
+    """The commonest words, at most ``size``, with their counts; then the others' counts, if any, and their sum."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, counts in tallies(Words(batch["text"]).hashes for batch in slices(batches)):
@@ -188,5 +216,6 @@ def _count_words(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, i
     counts = save(aggregate(texts.mapInArrow(count, "word long, n long"), ["word"], n="sum(n)"))
     cutoff = count_cutoff(counts, "n", size)
     known = counts.filter(f"n >= {cutoff}").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    rare = aggregate(counts.filter(f"n < {cutoff}"), words="count(*)", tokens="coalesce(sum(n), 0)").first()
-    return known["word"].to_numpy(), known["n"].to_numpy(), rare.words, rare.tokens
+    rare = counts.filter(f"n < {cutoff}")
+    rare_tokens = aggregate(rare, tokens="coalesce(sum(n), 0)").first().tokens
+    return known["word"].to_numpy(), known["n"].to_numpy(), rare if rare_tokens else None, rare_tokens

@@ -37,7 +37,7 @@ def test_the_masked_model_learns_word_order_and_scores_odd_rows(spark):
 def test_scores_are_sums_of_conditionals_that_see_both_sides_but_not_the_word():
     design = Design(context=1, input_words=2, embedding=3, hidden=4, classes=3)
     counts = {"a": 5, "b": 3, "c": 2}
-    model = MaskedModel(design, Words(pa.array(list(counts))).hashes.view(np.int64), np.array([5, 3, 2]), 0, 0)
+    model = MaskedModel(design, Words(pa.array(list(counts))).hashes.view(np.int64), np.array([5, 3, 2]), None, 0)
     model.weights[:] = np.random.default_rng(1).normal(size=len(model.weights))
     embeddings, inner, inner_bias, outer, outer_bias = model._layers(model.weights)
     inputs, classes = {"a": 0, "b": 1, "c": 3, "new": 4, None: 5}, {"a": 0, "b": 1, "c": 1, "new": 2}
@@ -63,6 +63,19 @@ def test_the_masked_model_trains_on_odd_rows_and_on_none(spark):
     assert score_documents(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("vocabulary", [1, 2, 100])
+def test_every_word_is_scored_by_its_own_count_however_few_the_tasks_hold(spark, vocabulary):
+    counts = {"a": 40, "b": 20, "c": 7, "d": 2, "e": 1}
+    corpus = documents(spark, [(n, text([word] * count)) for n, (word, count) in enumerate(counts.items())])
+    model = train_masked_model(corpus, Design(vocabulary=vocabulary, classes=4, epochs=0))
+    table = [(5, "c"), (4, "e"), (3, "new"), (None, "c d c a"), (None, "d"), (1, "b c"), (1, "b c"), (0, None)]
+    scores = score_documents(documents(spark, table), model).collect()
+    total = sum(counts.values()) + 1
+    expected = [sum(math.log(counts.get(word, 1) / total) for word in words_of(content)) for _, content in table]
+    assert [row.doc_id for row in scores] == [n for n, _ in table]
+    assert [row.log_likelihood for row in scores] == pytest.approx(expected, abs=1e-3)
+
+
 def _comment(number: int, ending: str = "") -> str:
     # "grumble" and its inflections stand in for insults; they are made up for the test.
     words = prose(number, 80)
