@@ -1,0 +1,238 @@
+"""Finding edited copies by extending short seeds against every earlier document that holds them.
+
+Score an alignment 1 for each equal word and ``1 - k`` for each edit. If a passage scores at least ``k``, so does its
+best part, and every beginning of that part scores above 0. The part thus opens with ``k`` equal words that follow a
+difference, and most of the next words are equal too. Such a place is an *anchor*. Anchors are told from chance hits
+by a sketch of the next words, and only then is the text around them fetched and aligned.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from funnelmart.llm.chains import Alignment
+from funnelmart.llm.frames import with_notes
+from funnelmart.llm.words import Words, binary_array, binary_values, run_bounds, slices, window_hashes
+from funnelmart.operators.frames import aggregate, derive, union_all
+from funnelmart.operators.groups import with_group_totals
+from funnelmart.session import fits_one_task, save
+
+_PLACE = "struct(doc_id, position)"
+_SEED = "doc_id long, position int, seed long, before int"
+_COLUMNS = ["doc_id", "source_id", *Alignment._fields]
+# One byte of a long for each.
+_SKETCH_WORDS = 8
+# A row for every word is many times the text, so seeds take turns on the disk. Each is in exactly one pass.
+_PASSES = 8
+_BLOCK_ROWS = 512
+_STEP_ROWS = 4096
+_NO_END = -(1 << 29)
+
+
+def edited_passages(texts: DataFrame, min_words: int, min_percent: int, max_gap_edits: int) -> DataFrame:
+    """For each anchor, the passages through it that reach furthest either way, aligned with a lower ``source_id``.
+
+    A passage begins and ends with equal words, and takes in no fringe that has more edits than equal words.
+    """
+    steps = _Steps(min_words, min_percent, max_gap_edits)
+    passes = 1 if fits_one_task(texts) else _PASSES
+    shares = (texts.mapInArrow(partial(steps.seed, turn, passes), f"{_SEED}, sketch long") for turn in range(passes))
+    anchors = union_all(*(save(_tiled(one).mapInArrow(steps.anchor, "doc_id long, position int")) for one in shares))
+    anchors = save(aggregate(anchors, ["doc_id"], anchors="collect_set(position)"))
+    contexts = save(with_notes(texts, anchors).mapInArrow(steps.surround, f"{_SEED}, words binary"))
+    # Where an earlier document has the same words all around, they are an exact repeat and no new source.
+    contexts = with_group_totals(derive(contexts, key="xxhash64(words)"), ["key"], _PLACE, first_id="min(doc_id)")
+    contexts = save(contexts.filter("doc_id = first_id").drop("key", "first_id"))
+    return _tiled(contexts).mapInArrow(steps.align, ", ".join(f"{name} long" for name in _COLUMNS))
+
+
+def _tiled(seeds: DataFrame) -> DataFrame:
+    """Each seed's holders in blocks, sorted into one ``tile`` for every two blocks, so that no seed fills a task."""
+    ends = {"docs": "min(doc_id) < max(doc_id)", "forks": "min(before) < max(before) OR min(before) = 0"}
+    rows = with_group_totals(seeds, ["seed"], _PLACE, "docs AND forks", n="count(*)", **ends)
+    blocks = f"int(ceil(n / {_BLOCK_ROWS}))"
+    rows = derive(rows, block=f"pmod(xxhash64({_PLACE}), {blocks})", other=f"explode(sequence(0, {blocks} - 1))")
+    tile = "xxhash64(seed, least(block, other), greatest(block, other))"
+    rows = derive(rows, tile=tile, side="tinyint(sign(block - other))").select(*seeds.columns, "tile", "side")
+    tasks = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.drop("seed").repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
+
+
+class _Steps:
+    """The parts of the search that run inside tasks. Word codes are odd, and 0 stands for beyond the text."""
+
+    def __init__(self, min_words: int, min_percent: int, max_gap_edits: int):
+        self.min_words, self.spare_percent, self.max_gap_edits = min_words, 100 - min_percent, max_gap_edits
+        # Of a passage longer than this, one half is a passage too.
+        self.reach = 2 * min_words
+        self.band = self.reach * self.spare_percent // 100
+        self.margin = self.reach + self.band
+
+        def least_score(k: int) -> int:
+            return min(size - k * (size * self.spare_percent // 100) for size in range(min_words, self.reach))
+
+        self.seed_words = max((k for k in range(1, min_words + 1) if least_score(k) >= k), default=1)
+        self.sketch_edits = (self.seed_words + _SKETCH_WORDS - 1) // self.seed_words
+        self.sketch_equal = min(least_score(self.seed_words) - self.seed_words, _SKETCH_WORDS - self.sketch_edits)
+
+    def seed(self, turn: int, passes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every seed whose ``turn`` it is, with the word before it and a sketch of those after it."""
+        for batch in slices(batches):
+            words = Words(batch["text"])
+            starts = words.window_starts(self.seed_words)
+            starts = starts[window_hashes(words.hashes, self.seed_words)[starts] % passes == turn]
+            letters = np.append(words.hashes.astype(np.uint8), np.zeros(_SKETCH_WORDS, np.uint8))
+            sketches = np.ndarray(len(words.hashes) + 1, "<i8", letters, strides=(1,))
+            yield pa.record_batch(self._seeds_at(batch, words, starts) | {"sketch": sketches[starts + self.seed_words]})
+
+    def anchor(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The seeds after which some other document goes on alike."""
+        for batch in _whole_tiles(batches):
+            sketches, found = batch["sketch"].to_numpy().view(np.uint64), np.zeros(len(batch), bool)
+            for later, earlier in _pairs(batch):
+                mine, theirs = sketches[later].view(np.uint8), sketches[earlier]
+                equal = mine == theirs.view(np.uint8)
+                for bits in range(8, 8 * self.sketch_edits + 1, 8):
+                    equal |= (mine == (theirs << bits).view(np.uint8)) | (mine == (theirs >> bits).view(np.uint8))
+                alike = np.bitwise_count(equal.view(np.uint64)) >= self.sketch_equal
+                found[later[alike]] = found[earlier[alike]] = True
+            yield batch.select(["doc_id", "position"]).filter(found)
+
+    def surround(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each of the texts' ``anchors`` with the words on both sides of it."""
+        for batch in slices(batches):
+            words, owners = Words(batch["text"]), pc.list_parent_indices(batch["anchors"]).to_numpy()
+            starts = words.bounds[owners] + batch["anchors"].flatten().to_numpy()
+            seeds, codes = pa.record_batch(self._seeds_at(batch, words, starts)), _codes(words.hashes)
+            for part in (slice(first, first + _STEP_ROWS) for first in range(0, len(starts), _STEP_ROWS)):
+                places = starts[part, None] + np.arange(-self.margin, self.margin)
+                inside = (places >= words.bounds[owners[part], None]) & (places < words.bounds[owners[part] + 1, None])
+                around = codes.take(places, mode="clip") * inside
+                bounds = np.arange(len(around) + 1) * 2 * self.margin
+                yield seeds[part].append_column("words", binary_array(around.ravel(), bounds))
+
+    def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The passages through each anchor. Those that others through it cover add no word and are left out."""
+        for batch in _whole_tiles(batches):
+            ids, positions = batch["doc_id"].to_numpy(), batch["position"].to_numpy()
+            around = binary_values(batch["words"], np.int32)[0].reshape(len(batch), -1)
+            sides = around[:, self.margin - 1 :: -1].T.copy(), around[:, self.margin :].T.copy()
+            found = np.empty((7, 0), np.int64)
+            for later, earlier in _pairs(batch):
+                left, right = (self._extend(side, later, earlier) for side in sides)
+                found = _widest(np.hstack([found, *self._passages(later, earlier, left, right)]))
+            later, earlier, back, ahead, source_back, source_ahead, edits = found
+            here, there = positions[later], positions[earlier]
+            spans = here - back, here + ahead, there - source_back, there + source_ahead
+            yield pa.record_batch([ids[later], ids[earlier], *spans, edits], _COLUMNS)
+
+    def _seeds_at(self, batch: pa.RecordBatch, words: Words, starts: np.ndarray) -> dict:
+        owners = words.owners(starts)
+        positions = (starts - words.bounds[owners]).astype(np.int32)
+        return {
+            "doc_id": batch["doc_id"].take(owners),
+            "position": positions,
+            "seed": window_hashes(words.hashes, self.seed_words)[starts].view(np.int64),
+            "before": _codes(words.hashes[starts - 1]) * (positions > 0),
+        }
+
+    def _extend(self, side: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For so many words on one side (rows) of each pair (columns): the edits, and the source's words used.
+
+        This is a banded edit table for all pairs at once. Edits are -1 where no passage can end. A pair is given up
+        in a gap whose edits outnumber its equal words by more than ``max_gap_edits``.
+        """
+        edits, used = np.full((2, self.reach + 1, len(later)), -1, np.int16)
+        edits[0] = used[0] = 0
+        shifts, live = np.arange(-self.band, self.band + 1, dtype=np.int16)[:, None], np.arange(len(later))
+        cells, best = np.where(shifts < 0, self.margin, shifts).repeat(len(live), axis=1), np.zeros(len(live), np.int16)
+        padded = np.pad(side, [(self.band, 0), (0, 0)])
+        source = padded[: len(shifts)].take(earlier, axis=1)
+        for size in range(1, self.reach + 1):
+            # The source's words in the band are kept in a ring, so that each is fetched once.
+            source[(size - 2) % len(shifts)] = padded[size + len(shifts) - 2].take(earlier)
+            word, skipped = side[size - 1].take(later), cells[1:] + 1
+            cells += np.roll(source != word, 1 - size, axis=0)
+            np.minimum(cells[:-1], skipped, out=cells[:-1])
+            for step in (1 << bit for bit in range((2 * self.band).bit_length())):
+                np.minimum(cells[step:], cells[:-step] + step, out=cells[step:])
+            least = cells.min(axis=0)
+            score = size - 2 * least
+            ends = np.flatnonzero((score >= best) & (word != 0))
+            chosen = np.where(cells == least, shifts, self.band).min(axis=0)
+            edits[size, live[ends]], used[size, live[ends]] = least[ends], size + chosen[ends]
+            going = (score >= best - self.max_gap_edits) & (word != 0) & (best <= size)
+            best = np.where(going, np.maximum(best, score), self.reach + 1)
+            if not going.any():
+                break
+            if 2 * going.sum() < len(live):
+                live, later, earlier, best = live[going], later[going], earlier[going], best[going]
+                cells, source = cells.compress(going, axis=1), source.compress(going, axis=1)
+        return edits, used
+
+    def _passages(self, later: np.ndarray, earlier: np.ndarray, left: tuple, right: tuple) -> Iterator[np.ndarray]:
+        """Of each pair's passages, that which begins first and that which ends last, as columns."""
+        pairs = np.flatnonzero(_last(left[0] >= 0) + _last(right[0] >= 0) >= self.min_words)
+        sizes = np.arange(self.reach + 1, dtype=np.int32)[:, None]
+        spent = (edits.take(pairs, axis=1).astype(np.int32) for edits, _ in (left, right))
+        slacks = [np.where(edits < 0, _NO_END, self.spare_percent * sizes - 100 * edits) for edits in spent]
+        for step in (1, -1):
+            one, other = slacks[::step]
+            most = np.maximum.accumulate(other[::-1])[::-1][np.maximum(self.min_words - sizes[:, 0], 0)]
+            far = _last(one + most >= 0)
+            near = _last(other + one[far, np.arange(len(pairs))] >= 0)
+            kept, (back, ahead) = pairs[far >= 0], (far[far >= 0], near[far >= 0])[::step]
+            edits = left[0][back, kept] + right[0][ahead, kept]
+            yield np.array([later[kept], earlier[kept], back, ahead, left[1][back, kept], right[1][ahead, kept], edits])
+
+
+def _codes(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.int32) | 1
+
+
+def _last(flags: np.ndarray) -> np.ndarray:
+    """The last row that is set in each column, or -1."""
+    return (flags * np.arange(1, len(flags) + 1, dtype=np.int16)[:, None]).max(axis=0) - 1
+
+
+def _widest(found: np.ndarray) -> np.ndarray:
+    """Of each anchor's passages, the two that reach furthest. Between equals, the earliest source wins."""
+    later, earlier, back, ahead = found[:4]
+    orders = (np.lexsort((earlier, -near, -far, later)) for far, near in ((back, ahead), (ahead, back)))
+    return found.take(np.union1d(*(order[run_bounds(later[order])[:-1]] for order in orders)), axis=1)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end where a tile does."""
+    held = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        cut = run_bounds(batch["tile"].to_numpy())[-2]
+        held = [batch[cut:]]
+        if cut:
+            yield batch[:cut]
+    yield from held
+
+
+def _pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """A later and an earlier document's rows in one tile, after different words; a bounded number at a time."""
+    tiles, ids, sides, before = (batch[name].to_numpy() for name in ("tile", "doc_id", "side", "before"))
+    bounds = run_bounds(tiles)
+    firsts, later, held, size = np.repeat(bounds[:-1], np.diff(bounds)), np.arange(len(batch)), [], 0
+    for distance in count(1):
+        later = later[later - distance >= firsts[later]]
+        earlier = later - distance
+        forks = (before[later] != before[earlier]) | (before[later] == 0)
+        wanted = forks & (ids[earlier] < ids[later]) & (sides[later] == -sides[earlier])
+        held.append(np.array([later[wanted], earlier[wanted]]))
+        size += held[-1].shape[1]
+        if size >= _STEP_ROWS or size and not len(later):
+            yield np.hstack(held)
+            held, size = [], 0
+        if not len(later):
+            return

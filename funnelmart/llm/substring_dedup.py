@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelmart.llm.chains import Alignment, Match, align, best_chains, merge_diagonals
+from funnelmart.llm.edited_passages import edited_passages
 from funnelmart.llm.frames import texts_of, with_notes
 from funnelmart.llm.passages import cut_passages
 from funnelmart.llm.words import Words, binary_array, minimisers, offsets, ranges, run_bounds, slices, window_hashes
@@ -31,7 +32,8 @@ class PassageSearch:
     """What counts as a repeated passage, and how densely documents are seeded.
 
     A passage has ``min_words`` words, of which ``min_percent`` need no edit, and no gap between its matches takes
-    over ``max_gap_edits``. Seeds have ``seed_words`` words, and of any ``seed_spacing`` in a row one is kept.
+    over ``max_gap_edits``. The seeds for exact repeats have ``seed_words`` words, and of any ``seed_spacing`` in a
+    row one is kept. Those for edited copies are all kept, and their length follows from the first two settings.
     """
 
     min_words: int = 50
@@ -65,15 +67,21 @@ def dedup_fuzzy_passages(docs: DataFrame, search: PassageSearch = PassageSearch(
 def aligned_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Word ranges ``start`` to ``end`` of ``doc_id`` that align, at so many ``edits``, with a lower ``source_id``.
 
-    Words are split at white space and compared by hash, with A to Z lower-cased. Every occurrence of a seed is
-    matched with the seed's first, so a passage that a million documents share gives a million rows and no pairs
-    among them. Longer seeds are added where documents go on alike, so that every run of ``min_words`` words which
-    an earlier document has is covered, even if each of its parts first occurs somewhere else.
+    Words are split at white space and compared by hash, with A to Z lower-cased. For exact repeats, every
+    occurrence of a seed is matched with the seed's first. Longer seeds are added where documents go on alike, so
+    that every run of ``min_words`` words which an earlier document has is covered, even if each of its parts first
+    occurs somewhere else. For edited copies, :mod:`~funnelmart.llm.edited_passages` extends short seeds against all
+    their earlier holders. The ranges may overlap.
     """
     return _aligned(texts_of(docs), search)
 
 
 def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    edited = edited_passages(texts, search.min_words, search.min_percent, search.max_gap_edits)
+    return union_all(_chained(texts, search), edited)
+
+
+def _chained(texts: DataFrame, search: PassageSearch) -> DataFrame:
     steps = _Steps(search)
     pairs = aggregate(
         _matches(texts, steps),

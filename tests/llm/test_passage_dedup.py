@@ -119,6 +119,30 @@ def test_chaining_finds_the_shortest_repeats_though_their_parts_occur_earlier(sp
         seen.update(windows.values())
 
 
+def _changed(words: list[str], places) -> list[str]:
+    # The damage is made up for the test.
+    return [f"zz{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def _removed_of(spark, planted: list[str]) -> list[set[int]]:
+    result = dedup_fuzzy_passages(documents(spark, list(enumerate(planted)))).collect()
+    return [_removed(row) for row in sorted(result)]
+
+
+def test_copies_go_whole_down_to_the_least_likeness_wherever_the_edits_fall(spark, as_if_large):
+    chance = random.Random(13)
+    edits = [(200, range(4, 200, 8)), (300, range(2, 300, 5)), (50, range(3, 40, 4))]
+    copies = [_changed(prose(700 + n, size), places) for n, (size, places) in enumerate(edits)]
+    sources = [prose(700 + n, size) for n, (size, _) in enumerate(edits)]
+    for n in range(60):
+        sources.append(prose(710 + n, 70))
+        copies.append([*sources[-1][:6], *edited(sources[-1][6:-6], 11, chance, ["zz"]), *sources[-1][-6:]])
+    too_unlike = _changed(sources[0], range(3, 200, 4))
+    framed = [text(["x"] * 5, one, ["y"] * 5) for one in [*copies, too_unlike]]
+    removed = _removed_of(spark, [*map(text, sources), *framed])
+    assert removed == [*(set() for _ in sources), *(set(range(5, 5 + len(one))) for one in copies), set()]
+
+
 def test_an_exact_run_survives_inside_a_match_that_is_too_unlike():
     words = list(range(400))
     source = [word if word < 56 or word % 12 < 8 else -1 for word in words]
