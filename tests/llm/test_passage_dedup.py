@@ -143,6 +143,14 @@ def test_copies_go_whole_down_to_the_least_likeness_wherever_the_edits_fall(spar
     assert removed == [*(set() for _ in sources), *(set(range(5, 5 + len(one))) for one in copies), set()]
 
 
+def test_an_edited_copy_meets_its_source_though_all_its_seeds_occur_earlier(spark):
+    mosaic = prose(9, 64)
+    # So many quotes that each seed's holders fill several blocks.
+    quotes = [text([f"a{n}"] * 15, mosaic[n % 3 * 12 :][:40], [f"b{n}"] * 15) for n in range(600)]
+    removed = _removed_of(spark, [*quotes, text(mosaic), text(prose(19, 10), _changed(mosaic, [32]))])
+    assert removed[-1] == set(range(10, 74)) and not any(removed[:-1])
+
+
 def test_an_exact_run_survives_inside_a_match_that_is_too_unlike():
     words = list(range(400))
     source = [word if word < 56 or word % 12 < 8 else -1 for word in words]
