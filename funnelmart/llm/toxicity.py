@@ -12,10 +12,10 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.llm.frames import count_cutoff
 from funnelmart.llm.words import BY_PUNCTUATION, Words, mix, offsets, slices, sums
 from funnelmart.operators.frames import aggregate, derive, project
 from funnelmart.session import save
@@ -35,18 +35,20 @@ _MARGIN = "coalesce(try_divide(toxic_log_likelihood - ordinary_log_likelihood, n
 class ToxicityModel:
     """The two language models, and the logistic curve that turns their margin per token into a probability."""
 
-    languages: "_KneserNeyPair"
+    broadcast: "Broadcast[_KneserNeyPair]"
     intercept: float
     slope: float
 
+    @property
+    def languages(self) -> "_KneserNeyPair":
+        return self.broadcast.value
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000, max_entries: int = 400_000
-) -> ToxicityModel:
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1 or 0.
 
-    Of each class, the ``examples_per_class`` with the lowest id hashes are read, whole. The tables of tokens and of
-    bigrams hold at most ``max_entries`` each, the most frequent; the others' probability goes to the backoff.
+    Of each class, the ``examples_per_class`` with the lowest id hashes are read, whole. The model holds every token
+    and bigram of theirs, so the examples alone bound its size.
 
     Labels with a null are ignored, and a document labelled both ways is toxic. Without examples of both classes
     the two models are equal, and every score is the smoothed share of toxic examples.
@@ -65,10 +67,11 @@ def train_toxicity(
     roles = "stack(2, token, 1L, toxic / n, 0L, 0L, before, 0L, 0D, n, toxic) AS (token, ends, toxic_ends, n, toxic)"
     totals = {name: f"sum({name})" for name in ("ends", "toxic_ends", "n", "toxic")}
     tokens = save(aggregate(bigrams.selectExpr(roles), ["token"], **totals))
-    tables = (table.filter(f"n >= {count_cutoff(table, 'n', max_entries)}").toArrow() for table in (tokens, bigrams))
-    languages = _KneserNeyPair(*tables, **aggregate(tokens, **totals).fillna(0).first().asDict())
+    bigrams = project(bigrams, "before", "token", n="int(n)", toxic="int(toxic)")
+    overall = aggregate(tokens, **totals).fillna(0).first().asDict()
+    languages = docs.sparkSession.sparkContext.broadcast(_KneserNeyPair(tokens.toArrow(), bigrams.toArrow(), **overall))
 
-    scored = _texts(examples).mapInArrow(languages.score, _LIKELIHOODS).join(chosen, "doc_id")
+    scored = _likelihoods(examples, languages).join(chosen, "doc_id")
     margins = project(scored, "toxic", margin=_MARGIN).toArrow()
     class_sizes = aggregate(known, ordinary="count_if(NOT toxic)", toxic="count_if(toxic)").first()
     return ToxicityModel(languages, *_calibrate(margins["margin"].to_numpy(), margins["toxic"].to_numpy(), class_sizes))
@@ -81,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     repeated rows and null ids give a row each, and other columns are ignored. A null or empty text has no tokens
     and scores 0. An empty table gives no rows.
     """
-    scored = derive(_texts(docs).mapInArrow(model.languages.score, _LIKELIHOODS), margin=_MARGIN)
+    scored = derive(_likelihoods(docs, model.broadcast), margin=_MARGIN)
     return derive(scored, score=f"IF(n_tokens = 0, 0, 1 / (1 + exp(-({model.intercept}D + {model.slope}D * margin))))")
 
 
@@ -97,21 +100,38 @@ class _KneserNeyPair:
         own = np.pad(_discounted(continuations, all_continuations), [(0, 0), (0, 1)]) * marked_tokens
         self.unigram = own + (1 - own.sum(axis=1, keepdims=True)) * shared
 
-        index = pd.Index(self.tokens)
-        bigrams = bigrams.filter(index.get_indexer(bigrams["before"].to_numpy()) >= 0)
-        before, token = bigrams["before"].to_numpy(), bigrams["token"].to_numpy()
-        context, counts = index.get_indexer(before), _by_class(bigrams, "n", "toxic")
-        context_counts = _by_class(tokens, "n", "toxic")[:, context]
-
-        def leftover(masses: np.ndarray) -> np.ndarray:
-            return 1 - np.array([np.bincount(context, mass, len(index) + 1) for mass in masses], float)
-
-        shared = _discounted(counts.sum(axis=0), context_counts.sum(axis=0)) * ~marked_tokens[index.get_indexer(token)]
-        # After a marked token, every bigram looks marked without saying anything more.
-        marked_bigrams = _marked(counts, [[n - toxic], [toxic]]) & ~marked_tokens[context]
-        own = _discounted(counts, context_counts) * marked_bigrams
-        self.bigrams, masses = _bigram_keys(before, token), own + leftover(own)[:, context] * shared
-        self.mass, self.backoff = np.pad(masses, [(0, 0), (0, 1)]), leftover(masses)
+        index, token_counts = pd.Index(self.tokens), _by_class(tokens, "n", "toxic")
+
+        def estimates(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            before, token = part["before"].to_numpy(), part["token"].to_numpy()
+            context, counts = index.get_indexer(before), _by_class(part, "n", "toxic")
+            totals = token_counts[:, context]
+            shared = _discounted(counts.sum(axis=0), totals.sum(axis=0)) * ~marked_tokens[index.get_indexer(token)]
+            # After a marked token, every bigram looks marked without saying anything more.
+            marked_bigrams = _marked(counts, [[n - toxic], [toxic]]) & ~marked_tokens[context]
+            return _bigram_keys(before, token), context, _discounted(counts, totals) * marked_bigrams, shared
+
+        # Bigrams are many, so they are read in parts, twice, instead of holding interim arrays for them all.
+        parts = bigrams.to_batches(1 << 16)
+        unclaimed, self.backoff = np.ones((2, len(index) + 1)), np.ones((2, len(index) + 1))
+        for _, context, own, _ in map(estimates, parts):
+            np.subtract.at(unclaimed.T, context, own.T)
+        self.bigrams, self.mass = np.empty(len(bigrams), np.int64), np.zeros((2, len(bigrams) + 1))
+        for start, (keys, context, own, shared) in zip(offsets(list(map(len, parts))), map(estimates, parts)):
+            places, masses = slice(start, start + len(keys)), own + unclaimed[:, context] * shared
+            self.bigrams[places], self.mass[:, places] = keys, masses
+            np.subtract.at(self.backoff.T, context, masses.T)
+
+    def __getstate__(self) -> dict[str, tuple]:
+        """Every executor keeps a copy on disk, and the many rare entries compress well."""
+        arrays = {name: one for name, one in vars(self).items() if isinstance(one, np.ndarray)}
+        return {
+            name: (pa.compress(one.ravel(), "zstd"), one.nbytes, one.dtype, one.shape) for name, one in arrays.items()
+        }
+
+    def __setstate__(self, state: dict[str, tuple]) -> None:
+        for name, (packed, size, dtype, shape) in state.items():
+            setattr(self, name, np.frombuffer(pa.decompress(packed, size, "zstd"), dtype).reshape(shape))
 
     def probabilities(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Each token's probability after the one before it, under both models."""
@@ -137,6 +157,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return project(docs, doc_id="bigint(doc_id)", text="string(text)")
 
 
+def _likelihoods(docs: DataFrame, languages: Broadcast) -> DataFrame:
+    return _texts(docs).mapInArrow(lambda batches: languages.value.score(batches), _LIKELIHOODS)
+
+
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The token before each token, the tokens, and where each text's begin.
 
@@ -166,7 +190,7 @@ def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"before": before[first], "token": tokens[first], "toxic": toxic})
 
 
-def _by_class(table: pa.Table, total: str, toxic: str) -> np.ndarray:
+def _by_class(table: pa.Table | pa.RecordBatch, total: str, toxic: str) -> np.ndarray:
     return np.array([table[total].to_numpy() - table[toxic].to_numpy(), table[toxic].to_numpy()], float)
 
 

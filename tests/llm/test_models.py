@@ -100,6 +100,13 @@ def test_toxicity_carries_over_to_unseen_texts_and_inflections(spark):
         assert totals == pytest.approx([1, 1])
 
 
+def test_toxicity_keeps_every_token_and_bigram_of_its_examples(spark):
+    texts = [text([f"{word:05x}" for word in range(n * 9000, (n + 1) * 9000)]) for n in range(50)]
+    labels = frame(spark, doc_id=list(range(50)), toxic=[n % 2 for n in range(50)])
+    languages = train_toxicity(documents(spark, list(enumerate(texts))), labels).languages
+    assert (len(languages.tokens), len(languages.bigrams)) == (450_001, 450_000)
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs = documents(spark, [(1, "some words")])
     model = train_toxicity(docs, frame(spark, doc_id=[1], toxic=[1]).limit(0))
