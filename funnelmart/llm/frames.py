@@ -42,6 +42,12 @@ def count_cutoff(df: DataFrame, count: str, max_rows: int) -> int:
     return 0
 
 
+def scaled_ratio(count: str, scale: int, total: str) -> str:
+    """SQL for exactly ``floor(scale * count / total)``. Decimals, which are slow, serve products beyond 64 bits."""
+    narrow, wide = f"({count}) * {scale}L", f"CAST({count} AS decimal(20, 0)) * {scale}"
+    return f"IF({count} <= {(2**63 - 1) // scale}, {narrow} DIV ({total}), {wide} DIV ({total}))"
+
+
 def let(body: str, /, **values: str) -> str:
     """SQL that computes each value once, in order, and then ``body``.
 

@@ -4,12 +4,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart.llm.collocations import mine_collocations
 from funnelmart.llm.decontamination import find_contamination
 from funnelmart.llm.jaccard_join import similarity_classes
 from funnelmart.llm.line_dedup import dedup_lines
 from funnelmart.llm.lm_scoring import score_documents
+from funnelmart.llm.minhash_dedup import minhash_classes
 from funnelmart.llm.packing import pack_pieces
 from funnelmart.llm.quality_rules import judge_quality
+from funnelmart.llm.source_divergence import audit_sources
 from funnelmart.llm.substring_dedup import dedup_fuzzy_passages
 from funnelmart.llm.suffix_dedup import dedup_exact_passages
 from funnelmart.llm.tokens import cut_into_pieces
@@ -96,3 +99,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     pieces = cut_into_pieces(table(spark, data_dir, "documents"), tokenizer_file())
     return pack_pieces(derive(pieces, ids_crc32="crc32(ids)").drop("ids"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words that occur 30 times or more."""
+    return mine_collocations(table(spark, data_dir, "documents"))
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class at 80% Jaccard similarity of two-word shingles, and whether it is the one to keep."""
+    return minhash_classes(table(spark, data_dir, "documents"), shingle_words=2, percent=80)
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other's in its language, and the ten terms that set it apart."""
+    return audit_sources(table(spark, data_dir, "documents"))

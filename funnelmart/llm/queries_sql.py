@@ -82,3 +82,80 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     IF(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
 FROM payloads
 """
+
+MINHASH_DUPLICATES = f"""
+WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_SPACED_WORD}) AS words FROM documents),
+shingles AS (SELECT DISTINCT doc_id, phrase FROM ({_windows("split", "doc_id", 2)})),
+sizes AS (SELECT doc_id, count(phrase) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b
+        ON a.phrase = b.phrase AND a.doc_id != b.doc_id AND 100 * least(a.n, b.n) >= 80 * greatest(a.n, b.n)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT row_number() OVER () AS piece_no, lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_extract_all({_LOWERED}, '[^.,;:!?\x0A-\x0D]+')) AS piece
+        FROM documents)),
+ahead AS (
+    SELECT lang, list(word) OVER (
+        PARTITION BY piece_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS words
+    FROM (SELECT piece_no, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM pieces)),
+frequent AS MATERIALIZED (
+    SELECT lang, array_to_string(words[1:size], ' ') AS phrase, count(*) AS f
+    FROM ahead, range(1, 5) sizes(size) WHERE size <= len(words) GROUP BY ALL HAVING count(*) >= 30),
+spans AS MATERIALIZED (
+    SELECT lang, phrase, f, head, tail, len(words) AS size, array_to_string(words[head:tail], ' ') AS part
+    FROM (SELECT *, string_split(phrase, ' ') AS words FROM frequent), range(1, 5) h(head), range(1, 5) t(tail)
+    WHERE head <= tail AND tail <= len(words) AND tail - head + 1 < len(words)),
+parts AS MATERIALIZED (
+    SELECT spans.*, inside.f AS part_f
+    FROM spans JOIN frequent inside ON inside.lang = spans.lang AND inside.phrase = part),
+cuts AS (
+    SELECT lang, phrase, one.f AS a, one.part_f AS l, other.part_f AS r,
+        (2000000::hugeint * one.f // (one.part_f + other.part_f))::bigint AS score
+    FROM parts one JOIN parts other USING (lang, phrase)
+    WHERE one.head = 1 AND other.head = one.tail + 1 AND other.tail = other.size
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, one.tail) = 1),
+covered AS (SELECT lang, part AS phrase FROM parts WHERE 100 * f >= 80 * part_f),
+totals AS (SELECT lang, sum(len(words))::bigint AS n FROM pieces GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts ANTI JOIN covered USING (lang, phrase) JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+SOURCE_DIVERGENCES = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+uses AS MATERIALIZED (SELECT doc_no, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc_no) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, lang_n, coalesce(n, 0) AS n FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, n, 1 + 1000000000::hugeint * (n + 2) // sum(n + 2) OVER own AS p,
+        1 + 1000000000::hugeint * (lang_n + 2) // sum(lang_n + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+others AS (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang)),
+findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM others LEFT JOIN sums USING (lang, source, item) WHERE source != item
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::bigint AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::int AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 10
+"""

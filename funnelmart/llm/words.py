@@ -1,6 +1,7 @@
 """The words of an Arrow batch of texts as flat NumPy arrays, so that tasks need no loop over words."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
 
@@ -40,7 +41,6 @@ class Words:
         self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
-        self.hashes = self._hash()
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The text that each of these words is in."""
@@ -55,6 +55,11 @@ class Words:
         lengths = self.ends[positions] - self.starts[positions]
         return binary_array(self.data[ranges(self.starts[positions], lengths)], offsets(lengths))
 
+    def packed(self, positions: np.ndarray, skip: int = 0) -> np.ndarray:
+        """Eight bytes of each of these words, after the first ``skip``, as one number. Zeros fill up short words."""
+        starts = self.starts[positions] + skip
+        return self._eights[starts] & _LOW_BYTES.take(self.ends[positions] - starts, mode="clip")
+
     def prefix_hashes(self, size: int) -> np.ndarray:
         """A hash of the first ``size`` bytes of each word, for a size up to eight."""
         return mix(self._eights[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, size)])
@@ -73,7 +78,8 @@ class Words:
         spans = pa.StructArray.from_arrays([starts - first, ends - first], ["start", "end"])
         return list_array(spans, np.searchsorted(starts, self.bounds))
 
-    def _hash(self) -> np.ndarray:
+    @cached_property
+    def hashes(self) -> np.ndarray:
         lengths = self.ends - self.starts
         hashes = self._eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
         hashes = mix(hashes + lengths.view(np.uint64) * _BASE)
@@ -97,6 +103,20 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Itera
             yield batch.slice(start, end - start)
 
 
+def grouped_blocks(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], max_bytes: int
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows in tables of about ``max_bytes`` of ``text``, sorted by the non-null ``keys``, with the keys' bounds."""
+    held = []
+    for part in chain(slices(batches, min(max_bytes, 1 << 20)), [None]):
+        if held and (part is None or sum(batch.nbytes for batch in held) >= max_bytes):
+            block, held = pa.Table.from_batches(held).sort_by([(key, "ascending") for key in keys]), []
+            codes = (block[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in keys)
+            yield block, np.unique(np.concatenate(list(map(run_bounds, codes))))
+        if part is not None:
+            held.append(part)
+
+
 def tallies(parts: Iterable[np.ndarray], max_values: int = 5 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct values and their counts, for about ``max_values`` of the parts' values at a time."""
     held, size = [], 0

@@ -51,6 +51,14 @@ def documents(spark: SparkSession, rows: list[tuple], key: str = "doc_id", conte
     return spark.createDataFrame(table).coalesce(2)
 
 
+def labelled_documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of text, language and source as a table of two partitions, with null ids and clashing extra columns."""
+    names = ("text", "lang", "source")
+    columns = {name: pa.array([row[at] for row in rows], pa.string()) for at, name in enumerate(names)}
+    extra = dict.fromkeys(["doc_id", "term", "block", "rank", *CLASHING], pa.nulls(len(rows), pa.string()))
+    return spark.createDataFrame(pa.table(columns | extra)).coalesce(2)
+
+
 def repeated_words(texts: dict[int, str | None], width: int) -> tuple[dict[int, set], dict[int, set]]:
     """Per document, the words in any window that occurs twice, and those in a window that occurred before."""
     places, repeated, copied = defaultdict(list), defaultdict(set), defaultdict(set)
