@@ -1,86 +1,83 @@
 """What a change of rules does to the numbers, so that a jump in a report can be told from a change in the business."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from funnelmart.functions import labels
 from funnelmart.functions.literals import literal
 from funnelmart.functions.numbers import total
-from funnelmart.operators.cleaning import apply_aliases
-from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
+from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.purchases import IS_PURCHASE, follow_offers
-from funnelmart.operators.rule_books import ALWAYS, RuleBook
+from funnelmart.operators.rule_books import RuleBooks
+from funnelmart.session import checkpoint, save
+from funnelmart.settings import Rules
 
 _MEASURES = {"leads": "f_inbox", "buyers": "f_ordered", "revenue": "revenue"}
+_PRODUCT = "coalesce(item_name, interest)"
+_SALE_DAY = "coalesce(invoice_date, lead_date)"
+
 
+def relabel_master(master: DataFrame, aliases: DataFrame, books: RuleBooks, book: int, rules: Rules) -> DataFrame:
+    """The master with ``channel``, ``product_category``, ``product_group`` and ``entry_offer`` as one book gives them.
+
+    A channel goes by the day of the chat, and the others by the day of the sale, or of the chat if nothing was sold.
+    """
+    rows, row = derive(save(master), book=str(book)), "struct(line_seq, lead_seq, phone)"
+    rows = save(books.with_channels(rows, aliases, row))
+    rows = books.with_categories(rows, _PRODUCT, _SALE_DAY, row)
+    rows = books.with_groups(rows, rules.default_product_group, _SALE_DAY, row)
+    return books.with_offers(rows, _SALE_DAY, row).drop("book")
 
-def restate(master: DataFrame, lines: DataFrame, aliases: DataFrame, books: Sequence[RuleBook]) -> DataFrame:
+
+def restate(master: DataFrame, lines: DataFrame, aliases: DataFrame, books: RuleBooks) -> DataFrame:
     """Leads, buyers and revenue under each rule book, and in ``*_change`` their distance from its ``baseline`` book.
 
     The dimensions ``channel``, ``product_category`` and ``entry_offer`` relabel the master, so their totals are
     equal in every book. ``offer_funnel`` follows each book's entry-offer buyers anew, over all ``lines``, with the
-    labels ``offer``, ``cross_sell`` and ``upsell``.
+    labels ``offer``, ``cross_sell`` and ``upsell``. Every label is listed under every book.
     """
-    if not books:
-        raise ValueError("give at least one rule book")
+    sums = {name: total(name) for name in _MEASURES}
+    found = union_all(_relabelled(master, aliases, books), _offer_funnels(lines, books))
     side_by_side = aggregate(
-        union_all(_relabelled(master, aliases, books), _offer_funnels(lines, books)),
+        aggregate(found, ["dimension", "label", "book"], **sums),
         ["dimension", "label"],
-        **{name: f"array({', '.join(total(name, f'book = {at}') for at in range(len(books)))})" for name in _MEASURES},
+        by_book=f"map_from_entries(collect_list(struct(book, struct({', '.join(_MEASURES)}))))",
+    )
+    listed = ", ".join(
+        f"({at}, {book.baseline}, {literal(book.name)}, date({literal(book.effective_from)}))"
+        for at, book in enumerate(books.books)
+    )
+    return project(
+        project(side_by_side, "*", f"inline(array({listed})) AS (book, baseline, rule_version, effective_from)"),
+        "rule_version", "effective_from", "dimension", "label",
+        **{name: f"coalesce(by_book[book].{name}, 0L)" for name in _MEASURES},
+        **{f"{name}_change": f"{name} - coalesce(by_book[baseline].{name}, 0L)" for name in _MEASURES},
     )
-    rows = []
-    for at, book in enumerate(books):
-        columns = [
-            f"{literal(book.name)} AS rule_version",
-            f"date({literal(book.effective_from)}) AS effective_from",
-            "dimension",
-            "label",
-            *(f"{measure}[{at}] AS {measure}" for measure in _MEASURES),
-            *(f"{measure}[{at}] - {measure}[{book.baseline}] AS {measure}_change" for measure in _MEASURES),
-        ]
-        rows.append(f"struct({', '.join(columns)})")
-    return side_by_side.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
-def _relabelled(master: DataFrame, aliases: DataFrame, books: Sequence[RuleBook]) -> DataFrame:
-    turning_days = sorted({day for book in books for day in book.turning_days}, reverse=True)
+def _relabelled(master: DataFrame, aliases: DataFrame, books: RuleBooks) -> DataFrame:
+    """Rules only look at a few texts and a day, so rows that share those are summed before any book is applied."""
+    origin = ("chat_page", "source", "lead_date", "channel")
+    rows = save(project(master, *origin, "item_name", *_MEASURES.values(), product=_PRODUCT, day=_SALE_DAY))
 
-    def period(day: str) -> str:
-        starts = "".join(f"WHEN {day} >= {literal(start)} THEN {literal(start)} " for start in turning_days)
-        return f"CASE {starts}WHEN true THEN {literal(ALWAYS)} END"
+    def summed(*texts: str) -> DataFrame:
+        sums = aggregate(rows, texts, **{name: total(column) for name, column in _MEASURES.items()})
+        return books.under_each(checkpoint(sums))
 
-    # Rules only look at these texts and periods, so rows that share them are summed before any book is applied.
-    texts = aggregate(
-        master,
-        [
-            "chat_page", "source", "upper(item_name) AS item", "upper(coalesce(item_name, interest)) AS product",
-            "IF(lead_date IS NULL, channel, NULL) AS leadless_channel",
-            f"{period('lead_date')} AS chat_day",
-            f"{period('coalesce(invoice_date, lead_date)')} AS sale_day",
-        ],
-        **{name: total(column) for name, column in _MEASURES.items()},
+    dimensions = {
+        "channel": books.with_channels(summed(*origin), aliases, f"struct({', '.join(origin)})"),
+        "product_category": books.with_categories(summed("product", "day"), "product", "day", "product"),
+        "entry_offer": books.with_offers(summed("item_name", "day"), "day", "item_name"),
+    }
+    return union_all(
+        *(
+            project(labelled, "book", *_MEASURES, dimension=literal(name), label=f"coalesce({name}, 'other')")
+            for name, labelled in dimensions.items()
+        )
     )
-    texts = apply_aliases(derive(texts, typed="upper(source)"), aliases, "product")
-    for at, book in enumerate(books):
-        spelled = f"IF(chat_day >= {literal(book.aliases_from)}, source, typed)"
-        source = book.label("source", "typed", "chat_day", spelled)
-        category = book.label("product", "product", "sale_day", "'other'")
-        labelled = f"""map(
-            'channel', coalesce(leadless_channel, {book.label("channel", "origin", "chat_day", "'other'")}),
-            'product_category', IF({labels.is_unknown_product("product")}, 'unknown', {category}),
-            'entry_offer', {book.label("offer", "item", "sale_day", "'other'")})"""
-        texts = derive_once(texts, "origin", labels.origin_text("chat_page", source))
-        texts = derive_once(texts, f"book_{at}", labelled)
-    every_book = f"posexplode(array({', '.join(f'book_{at}' for at in range(len(books)))})) AS (book, labels)"
-    return project(project(texts, *_MEASURES, every_book), *_MEASURES, "book", "explode(labels) AS (dimension, label)")
 
 
-def _offer_funnels(lines: DataFrame, books: Sequence[RuleBook]) -> DataFrame:
-    offers = ", ".join(f"{book.label('offer', 'item', 'invoice_date', 'NULL')} IS NOT NULL" for book in books)
-    purchases = derive_once(lines.filter(IS_PURCHASE), "item", "upper(item_name)")
-    tagged = project(purchases, "*", f"posexplode(array({offers})) AS (book, is_offer)")
-    buyers = follow_offers(tagged, ["book", "phone"])
+def _offer_funnels(lines: DataFrame, books: RuleBooks) -> DataFrame:
+    tagged = books.with_offers(books.under_each(lines.filter(IS_PURCHASE)), "invoice_date", "row_seq")
+    buyers = follow_offers(derive(tagged, is_offer="entry_offer IS NOT NULL"), ["book", "phone"])
     steps = """stack(3,
         'offer', 1, offer_revenue,
         'cross_sell', int(cross_sell), cross_sell_revenue,

@@ -1,63 +1,88 @@
-"""Complete sets of dated keyword rules, made from the settings or read from marketing's table of them."""
+"""Complete sets of dated keyword rules, made from the settings or taken from marketing's table of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import groupby
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from funnelmart.functions import labels
-from funnelmart.functions.literals import literal
+from funnelmart.functions.literals import array_of, literal, one_of
+from funnelmart.functions.text import is_filled, label_key
+from funnelmart.operators.cleaning import apply_aliases
+from funnelmart.operators.frames import derive, project, union_all
+from funnelmart.operators.keyword_rules import RULE_SCHEMA, RuleIndex
 from funnelmart.settings import KeywordRule, Rules, Settings
 
+# The kinds of rule that marketing maintains. Product groups always go by the settings.
 KINDS = ("source", "channel", "product", "offer")
-MAX_RULES = 10_000
 # A day before any chat or sale.
 ALWAYS = date(1600, 1, 1)
 
 
-@dataclass(frozen=True)
-class DatedRule:
-    """A rule of one of the ``KINDS``, for the chats or sales of the days from and to which it is valid."""
-
-    kind: str
-    rule: KeywordRule
-    valid_from: date | None = None
-    valid_to: date | None = None
-
-
 @dataclass(frozen=True)
 class RuleBook:
-    """Rules in order of precedence. The alias table also corrects the sources of chats from ``aliases_from`` on.
+    """What there is to a book besides its rules. The alias table corrects the sources of chats from ``aliases_from`` on.
 
     ``baseline`` is the position, in a list of books, of the one that this book is compared with.
     """
 
     name: str
-    rules: tuple[DatedRule, ...]
     baseline: int
     effective_from: date | None = None
     aliases_from: date | None = None
 
-    @property
-    def turning_days(self) -> set[date]:
-        """The days on which the book begins to say something else."""
-        ends = (dated.valid_to + timedelta(1) for dated in self.rules if dated.valid_to not in (None, date.max))
-        return {self.aliases_from, *(dated.valid_from for dated in self.rules), *ends} - {None}
 
-    def label(self, kind: str, upper_text: str, day: str, otherwise: str) -> str:
-        """SQL for the label of the first rule of a kind that covers the day and matches the text."""
-        branches = []
-        for dated in (dated for dated in self.rules if dated.kind == kind):
-            bounds = {">=": dated.valid_from, "<=": dated.valid_to}
-            tests = [f"{day} {compare} {literal(bound)}" for compare, bound in bounds.items() if bound]
-            tests.append(labels.matches(upper_text, dated.rule))
-            branches.append(f"WHEN {' AND '.join(tests)} THEN {literal(dated.rule.label)}")
-        return f"CASE {' '.join(branches)} ELSE {otherwise} END" if branches else otherwise
+@dataclass(frozen=True)
+class RuleBooks:
+    """Some ``books`` and a table of all their ``rules``, in which ``book`` is a position in that list.
 
+    The methods label rows that have such a ``book`` too. They read the rows several times.
+    """
 
-def books_from_settings(settings: Settings) -> list[RuleBook]:
+    books: Sequence[RuleBook]
+    rules: DataFrame
+
+    @cached_property
+    def index(self) -> RuleIndex:
+        return RuleIndex(self.rules)
+
+    def under_each(self, rows: DataFrame) -> DataFrame:
+        """The rows once per book."""
+        return derive(rows, book=f"explode(sequence(0, {len(self.books) - 1}))")
+
+    def with_channels(self, rows: DataFrame, aliases: DataFrame, spread_by: str) -> DataFrame:
+        """Set ``channel`` from ``chat_page`` and the corrected ``source``, on the rows that have a ``lead_date``."""
+        spelt = apply_aliases(derive(rows, _typed="source"), aliases, spread_by).drop("source_key", "matched")
+        ruled = self.index.label(spelt, "_source", "source", "upper(_typed)", "lead_date", spread_by)
+        aliases_from = f"{array_of((book.aliases_from for book in self.books), 'date')}[book]"
+        origin = labels.origin_text("chat_page", f"coalesce(_source, IF(lead_date >= {aliases_from}, source, _typed))")
+        ruled = self.index.label(ruled, "_channel", "channel", origin, "lead_date", spread_by)
+        channel = "IF(lead_date IS NULL, channel, coalesce(_channel, 'other'))"
+        return derive(ruled, source="_typed", channel=channel).drop("_typed", "_source", "_channel")
+
+    def with_categories(self, rows: DataFrame, product: str, day: str, spread_by: str) -> DataFrame:
+        """Add the ``product_category`` of an item or an interest."""
+        ruled = self.index.label(rows, "product_category", "product", f"upper({product})", day, spread_by)
+        unknown = labels.is_unknown_product(f"upper({product})")
+        return derive(ruled, product_category=f"IF({unknown}, 'unknown', coalesce(product_category, 'other'))")
+
+    def with_groups(self, rows: DataFrame, default: str, day: str, spread_by: str) -> DataFrame:
+        """Add the ``product_group`` that the seller typed in ``group_raw``, or else that ``item_name`` suggests."""
+        ruled = self.index.label(rows, "product_group", "group", "upper(item_name)", day, spread_by)
+        guessed = f"coalesce(product_group, {literal(default)})"
+        return derive(ruled, product_group=f"IF({is_filled('group_raw')}, {label_key('group_raw')}, {guessed})")
+
+    def with_offers(self, rows: DataFrame, day: str, spread_by: str) -> DataFrame:
+        """Add the campaign under which ``item_name`` is an ``entry_offer``, or null."""
+        return self.index.label(rows, "entry_offer", "offer", "upper(item_name)", day, spread_by)
+
+
+def books_from_settings(spark: SparkSession, settings: Settings) -> RuleBooks:
     """``current``, the settings' own rules; then each of their ``rule_versions``, applied to all history.
 
     A last book, ``as_dated``, labels each chat and sale by the version in force on its day, and is compared with
@@ -69,36 +94,49 @@ def books_from_settings(settings: Settings) -> list[RuleBook]:
         raise ValueError("each rule version needs its own name and effective date")
     last_days = [*(start - timedelta(1) for start in starts), None]
     rules, aliases_from = settings.rules, None
-    books = [RuleBook("current", tuple(_dated(rules)), 0, settings.window_start)]
-    in_force = list(_dated(rules, None, last_days[0]))
+    books, contents = [RuleBook("current", 0, settings.window_start)], [_listed(rules)]
+    in_force = list(_listed(rules, None, last_days[0]))
     for at, version in enumerate(versions):
         rules = version.amend(rules)
         aliases_from = aliases_from or (version.effective_from if version.correct_sources else None)
-        books.append(RuleBook(version.name, tuple(_dated(rules)), at, version.effective_from, aliases_from and ALWAYS))
-        in_force += _dated(rules, version.effective_from, last_days[at + 1])
-    return [*books, RuleBook("as_dated", tuple(in_force), 0, aliases_from=aliases_from)]
+        books.append(RuleBook(version.name, at, version.effective_from, aliases_from and ALWAYS))
+        contents.append(_listed(rules))
+        in_force += _listed(rules, version.effective_from, last_days[at + 1])
+    books.append(RuleBook("as_dated", 0, aliases_from=aliases_from))
+    return RuleBooks(books, _as_table(spark, [*contents, in_force]))
 
 
-def books_from_table(rule_versions: DataFrame, settings: Settings) -> list[RuleBook]:
-    """``current``, the settings' own rules, and then one book per version of the table, which inherits nothing.
+def books_from_table(rule_versions: DataFrame, settings: Settings) -> RuleBooks:
+    """``current``, the settings' own rules, and then one book per version of the table, which inherits none of them.
 
-    A row with an unknown kind, a blank label, no keywords or a blank one is no rule: it would match everything.
+    A row with an unknown kind, a blank label, no keywords or a blank one is no rule: it would match everything. Only
+    the versions' numbers are collected.
     """
-    rows = rule_versions.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"over {MAX_RULES} rules cannot be compiled into one query; restate fewer versions at a time")
-    books = [RuleBook("current", tuple(_dated(settings.rules)), 0)]
-    for version, listed in groupby(sorted(rows, key=lambda row: (row.version, row.row_seq)), lambda row: row.version):
-        rules = (
-            DatedRule(row.kind, KeywordRule(row.label, all_of=tuple(row.keywords)), row.valid_from, row.valid_to)
-            for row in listed
-            if row.kind in KINDS and row.keywords and all(text and text.strip() for text in (row.label, *row.keywords))
-        )
-        books.append(RuleBook(f"version_{version}", tuple(rules), len(books) - 1))
-    return books
-
-
-def _dated(rules: Rules, valid_from: date | None = None, valid_to: date | None = None) -> Iterator[DatedRule]:
+    versions = sorted(version for (version,) in rule_versions.select("version").dropna().distinct().collect())
+    is_complete = f"size(keywords) > 0 AND forall(array_append(keywords, label), text -> {is_filled('text')})"
+    stored = project(
+        rule_versions.filter(f"version IS NOT NULL AND {one_of('kind', KINDS)} AND {is_complete}"),
+        "kind", "label", "keywords", "valid_from", "valid_to",
+        book=f"int(array_position({array_of(versions, 'int')}, version))",
+        precedence="row_seq",
+    )
+    current = _as_table(rule_versions.sparkSession, [_listed(settings.rules)])
+    shared = derive(current, book=f"explode(sequence(0, IF(kind = 'group', {len(versions)}, 0)))")
+    books = [RuleBook("current", 0), *(RuleBook(f"version_{version}", at) for at, version in enumerate(versions))]
+    return RuleBooks(books, union_all(shared, stored))
+
+
+def _listed(rules: Rules, valid_from: date | None = None, valid_to: date | None = None) -> Iterator[dict]:
+    """The settings' rules as rows. A choice of keywords becomes one row per keyword."""
     offers = [KeywordRule("entry_offer", rules.entry_offers)] if rules.entry_offers else []
-    for kind, listed in (("channel", rules.channels), ("product", rules.products), ("offer", offers)):
-        yield from (DatedRule(kind, rule, valid_from, valid_to) for rule in listed)
+    kinds = {"channel": rules.channels, "product": rules.products, "group": rules.product_groups, "offer": offers}
+    period = {"valid_from": valid_from, "valid_to": valid_to}
+    for kind, listed in kinds.items():
+        for rule in listed:
+            for choice in [[keyword] for keyword in rule.any_of] or [[]]:
+                yield {"kind": kind, "label": rule.label, "keywords": [*rule.all_of, *choice], **period}
+
+
+def _as_table(spark: SparkSession, books: Sequence[Iterable[dict]]) -> DataFrame:
+    rows = [rule | {"book": book, "precedence": at} for book, rules in enumerate(books) for at, rule in enumerate(rules)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(RULE_SCHEMA))))

@@ -43,7 +43,7 @@ def revenue_forecast_error(spark: SparkSession, data_dir: str, settings: Setting
 
 def restate_by_rule_version(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Channels, categories and the entry-offer funnel under the settings' rules and each dated change to them."""
-    return _restated(spark, data_dir, settings, rule_books.books_from_settings(settings))
+    return _restated(spark, data_dir, settings, rule_books.books_from_settings(spark, settings))
 
 
 def restate_by_rule_book(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
@@ -52,6 +52,17 @@ def restate_by_rule_book(spark: SparkSession, data_dir: str, settings: Settings
     return _restated(spark, data_dir, settings, books).drop("effective_from")
 
 
+def classify_by_rule_book(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Every master row with the channel, category, group and entry offer that marketing's newest rule book gives it."""
+    model = open_model(spark, data_dir, settings).share_lines()
+    books = rule_books.books_from_table(model.sources[schemas.RULE_VERSIONS], settings)
+    aliases, newest = model.sources[schemas.SOURCE_ALIASES], len(books.books) - 1
+    return project(
+        restatement.relabel_master(model.master, aliases, books, newest, settings.rules),
+        "phone", "line_seq", "lead_seq", "channel", "product_category", "product_group", "entry_offer",
+    )
+
+
 def _restated(spark: SparkSession, data_dir: str, settings: Settings, books: list[rule_books.RuleBook]) -> DataFrame:
     model = open_model(spark, data_dir, settings).share_lines()
     return restatement.restate(model.master, model.lines, model.sources[schemas.SOURCE_ALIASES], books)

@@ -1,6 +1,6 @@
 """The restatement in DuckDB SQL. Scores and forecasts have no fixed result, and are tested on held-out data."""
 
-from funnelmart.queries.cleaning_sql import channel, has, label
+from funnelmart.queries.cleaning_sql import channel, filled, has, label
 from funnelmart.queries.funnel_sql import CATEGORY, IS_OFFER, PRODUCT, WITH_MODEL, total
 
 _OFFLINE = f"({has('chat_page', 'TỜ RƠI|BIỂN HIỆU')} OR {has('spelled', 'TỜ RƠI|BIỂN HIỆU')})"
@@ -54,3 +54,31 @@ SELECT ['current', 'corrected_sources', 'offline_and_retail', 'as_dated'][s.view
     s.leads, s.buyers, s.revenue,
     s.leads - b.leads AS leads_change, s.buyers - b.buyers AS buyers_change, s.revenue - b.revenue AS revenue_change
 FROM sums s JOIN sums b ON b.dimension = s.dimension AND b.label = s.label AND b.view_no = [1, 1, 2, 1][s.view_no]"""
+
+
+def _first_rule(kind: str, text: str, day: str) -> str:
+    return f"""(
+        SELECT first(label ORDER BY row_seq) FROM newest
+        WHERE kind = '{kind}' AND {text} IS NOT NULL
+            AND len(list_filter(keywords, lambda k: NOT contains(upper({text}), upper(k)))) = 0
+            AND (valid_from IS NULL OR {day} >= valid_from) AND (valid_to IS NULL OR {day} <= valid_to))"""
+
+
+NEWEST_BOOK_LABELS = f"""{WITH_MODEL},
+newest AS (
+    FROM rule_versions WHERE version = (SELECT max(version) FROM rule_versions) AND {filled("label")}
+        AND len(keywords) > 0 AND len(list_filter(keywords, lambda k: NOT {filled("k")})) = 0
+),
+sourced AS (
+    SELECT *, coalesce(item_name, interest) AS wanted, coalesce(invoice_date, lead_date) AS sale_day,
+        concat_ws('|', chat_page, coalesce({_first_rule("source", "source", "lead_date")}, source)) AS origin
+    FROM master
+)
+SELECT phone, line_seq, lead_seq,
+    IF(lead_date IS NULL, channel, coalesce({_first_rule("channel", "origin", "lead_date")}, 'other')) AS channel,
+    IF(coalesce(upper(wanted), '') IN ('', 'NAN'), 'unknown',
+        coalesce({_first_rule("product", "wanted", "sale_day")}, 'other')) AS product_category,
+    CASE WHEN {filled("group_raw")} THEN {label("group_raw")}
+        WHEN {has("item_name", "KHÓA HỌC|ĐÀO TẠO|PLASMA ONLINE")} THEN 'ĐÀO TẠO' ELSE 'DỊCH VỤ' END AS product_group,
+    {_first_rule("offer", "item_name", "sale_day")} AS entry_offer
+FROM sourced"""

@@ -170,7 +170,7 @@ def test_a_dated_rule_only_relabels_later_leads(spark):
         invoice_lines=[line("I1", "02/06/2026", A, 1), line("I2", "02/06/2026", B, 10)],
     )
     version = RuleVersion("new", date(2026, 6, 1), new_channels=(KeywordRule("print", ("flyer",)),))
-    books = rule_books.books_from_settings(replace(SETTINGS, rule_versions=(version,)))
+    books = rule_books.books_from_settings(spark, replace(SETTINGS, rule_versions=(version,)))
     restated = restatement.restate(story.master, story.lines, table(spark, "source_aliases"), books)
     assert rows(
         restated.filter("dimension = 'channel'"), "rule_version", "label", "leads", "revenue", "revenue_change"

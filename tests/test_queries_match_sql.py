@@ -105,6 +105,7 @@ STATED_IN_SQL = {
     revisions.seller_roster: revisions_sql.NEW_SELLERS,
     revisions.rebuild_catalog: revisions_sql.REBUILT_CATALOG,
     outlook.restate_by_rule_version: outlook_sql.RESTATED_MARTS,
+    outlook.classify_by_rule_book: outlook_sql.NEWEST_BOOK_LABELS,
 }
 
 # The queries that take other steps when their input is large or has hot keys.
