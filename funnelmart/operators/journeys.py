@@ -13,7 +13,7 @@ from funnelmart.functions.text import is_filled
 from funnelmart.operators.classify import classify_channels
 from funnelmart.operators.cleaning import in_window
 from funnelmart.operators.frames import aggregate, derive, project, union_all
-from funnelmart.operators.skew import join_lookup
+from funnelmart.operators.skew import join_lookup, salts_of
 from funnelmart.settings import Settings
 
 SEGMENTS = ("no_phone", "walk_in", "not_booked", "direct_purchase", "booked_lost", "full_journey", "orphan_appointment")
@@ -146,9 +146,10 @@ def customer_journeys(people: DataFrame) -> DataFrame:
 def sales_by_channel(lines: DataFrame, contacted: DataFrame, settings: Settings) -> DataFrame:
     """The window's invoice lines with their buyer's ``channel``: the cheap part of the master table."""
     sold = project(
-        lines.filter(in_window("invoice_date", settings)), "row_seq", "phone", "invoice_date", "invoice_id", "revenue"
+        lines.filter(in_window("invoice_date", settings)),
+        "row_seq", "phone", "invoice_date", "invoice_id", "revenue", *salts_of(lines),
     )
-    credited = join_lookup(sold, project(contacted, "phone", "channel"), "phone")
+    credited = join_lookup(sold, project(contacted, "phone", "channel", *salts_of(contacted)), "phone")
     return derive(credited, channel="coalesce(channel, 'walk_in')")
 
 
@@ -166,11 +167,14 @@ def build_master(people: DataFrame, lines: DataFrame, settings: Settings) -> Dat
     sold = project(
         lines.filter(in_window("invoice_date", settings)),
         "row_seq AS line_seq", "phone", "invoice_date", "invoice_id", "revenue", "is_first_phoneless", *LINE_DETAILS,
+        *salts_of(lines),
     )
     once = ("lead_weight", *FUNNEL_FLAGS)
     person = ("lead_seq", "lead_date", "segment", "channel", "prior_buyer", "f_walkin_order", *once, *LEAD_DETAILS)
     known = project(
-        people.filter("is_linked AND lead_weight = 1"), "phone", "appt_date", *person, first_seq="first_line.row_seq"
+        people.filter("is_linked AND lead_weight = 1"),
+        "phone", "appt_date", *person, *salts_of(people),
+        first_seq="first_line.row_seq",
     )
     counted = "lead_weight = 1 AND line_seq <=> first_seq"
     master = project(

@@ -19,6 +19,7 @@ from funnelmart.session import checkpoint, fits_one_task, is_broadcastable, save
 HOT_ROWS_SETTING = "spark.funnelmart.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 MAX_PIECE_ROWS = 500_000
+SALT = "_salt"
 # A key at the threshold shows up this often in the probe, which makes missing a much larger one all but impossible.
 _PROBE_HITS = 40
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
@@ -40,8 +41,8 @@ NO_HOT_KEYS = HotKeys()
 
 
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """All values of ``key`` with more than about ``spark.funnelmart.hotKeyRows`` rows."""
-    if fits_one_task(df):
+    """All values of ``key`` with more than about ``spark.funnelmart.hotKeyRows`` rows. A stream has none."""
+    if df.isStreaming or fits_one_task(df):
         return NO_HOT_KEYS
     hot_rows = _hot_rows(df)
     fraction = min(1.0, _PROBE_HITS / hot_rows)
@@ -71,6 +72,12 @@ def narrowed_to(df: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(keys) if is_broadcastable(keys) else keys.distinct(), key, "left_semi")
 
 
+def without_keys(df: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The rows of ``df`` whose key does not occur in ``batch``, which has each key about once."""
+    keys = project(batch, *key)
+    return df.join(F.broadcast(keys) if is_broadcastable(keys) else keys, list(key), "left_anti")
+
+
 def flag_first(df: DataFrame, key: str, order: Sequence[str], flags: Mapping[str, str], hot: HotKeys) -> DataFrame:
     """Add one boolean column per flag, true on each key's first row that meets the flag's condition.
 
@@ -100,22 +107,42 @@ def join_lookup(
 
     A lookup that passes the size check is broadcast. Otherwise the rows of hot keys are salted by ``spread_by``,
     which should vary within a key, and their lookup rows are repeated once per salt. ``hot`` saves finding those
-    keys again; for a full join, each must occur in ``rows``.
+    keys again; for a full join, each must occur in ``rows``. Two tables that were stored salted are joined as they are.
     """
-    if how != "full" and is_broadcastable(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return rows.join(lookup, key, how)
-    # A key's salts grow with its rows, so repeated lookup rows stay few beside them.
-    shares = f"least({_tasks(rows)}, ceil(_rows / {_hot_rows(rows)}))"
-    salts = project(hot.table, "_key", _salts=f"int({_SALTS_PER_SHARE} * {shares})")
-    salted = derive(_beside(rows, key, salts), _salt=f"pmod(hash({spread_by}), coalesce(_salts, 1))", _present="true")
-    repeated = derive(_beside(lookup, key, salts), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
-    joined = salted.drop(*salts.columns).join(repeated, [key, "_salt"], how)
+    if not (salts_of(rows) and salts_of(lookup)):
+        rows, lookup = unsalted(rows), unsalted(lookup)
+        if how != "full" and is_broadcastable(lookup):
+            return rows.join(F.broadcast(lookup), key, how)
+        hot = hot_keys(rows, key) if hot is None else hot
+        if not hot:
+            return rows.join(lookup, key, how)
+        rows, lookup = salted_rows(rows, key, hot, spread_by), salted_lookup(lookup, key, hot)
+    joined = derive(rows, _present="true").join(lookup, [key, SALT], how)
     if how == "full":
         joined = joined.filter("_present OR _salts IS NULL")
-    return joined.drop("_salt", "_present", *salts.columns)
+    return joined.drop(SALT, "_salts", "_present")
+
+
+def salted_rows(rows: DataFrame, key: str, hot: HotKeys, spread_by: str = "row_seq") -> DataFrame:
+    """Add the ``_salt`` that splits the rows of hot keys for :func:`join_lookup`. It is 0 for all others."""
+    salted = derive(_with_salt_counts(rows, key, hot), _salt=f"pmod(hash({spread_by}), coalesce(_salts, 1))")
+    return salted.drop("_salts")
+
+
+def salted_lookup(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Repeat the row of each hot key for every ``_salt`` that :func:`salted_rows` gives out."""
+    return derive(_with_salt_counts(lookup, key, hot), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
+
+
+def salts_of(df: DataFrame) -> list[str]:
+    """The columns that a salted table must keep on its way to :func:`join_lookup`."""
+    return [name for name in (SALT, "_salts") if name in df.columns]
+
+
+def unsalted(df: DataFrame) -> DataFrame:
+    """A table as it was before any salting."""
+    originals = df.filter("_salts IS NULL OR _salt = 0") if "_salts" in df.columns else df
+    return originals.drop(*salts_of(df)) if salts_of(df) else df
 
 
 def split_sequences(df: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> DataFrame:
@@ -147,6 +174,26 @@ def greatest_before(df: DataFrame, key: str, order: str, /, **values: str) -> Da
     return derive(rows, **before(f"{key}, piece", order)).filter(f"{order} IS NOT NULL").drop("piece")
 
 
+def number_within(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Number each key's rows from 1 by ``order``, a column that is never null and leaves no ties."""
+    hot = hot_keys(df, key)
+    rows = derive(split_sequences(df, key, [order], hot), _count="1L")
+    if hot:
+        # One extra row at the front of each piece counts for all pieces before it.
+        pieces = aggregate(rows.filter("piece > 0"), [key, "piece"], _count="count(*)")
+        rows = union_all(rows, derive(pieces, _count=f"sum(_count) OVER (PARTITION BY {key} ORDER BY piece) - _count"))
+    running = f"sum(_count) OVER (PARTITION BY {key}, piece ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return derive(rows, **{name: running}).filter(f"{order} IS NOT NULL").drop("piece", "_count")
+
+
+def _with_salt_counts(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """A key's ``_salts`` grow with its rows, so repeated lookup rows stay few beside them."""
+    if not hot:
+        return derive(df, _salts="int(NULL)")
+    shares = f"least({_tasks(df)}, ceil(_rows / {_hot_rows(df)}))"
+    return _beside(df, key, project(hot.table, "_key", _salts=f"int({_SALTS_PER_SHARE} * {shares})")).drop("_key")
+
+
 def _beside(df: DataFrame, key: str, table: DataFrame, how: str = "left") -> DataFrame:
     """Join to a stored table of hot keys. Spark broadcasts it if it is small, and else splits the join's skew."""
     return df.join(table, F.expr(f"{key} <=> _key"), how)

@@ -1,16 +1,18 @@
 """How the tables depend on one another, from raw sources to marts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
+from funnelmart.functions.phones import phone_key
 from funnelmart.operators import attribution, checks, cleaning, customers, funnel, journeys, offers, purchases
 from funnelmart.operators.backfill import backfill_phones, match_names
 from funnelmart.operators.classify import classify_products
 from funnelmart.operators.frames import derive, project, union_all
-from funnelmart.session import checkpoint, concurrently, save
+from funnelmart.operators.skew import SALT, hot_keys, salted_lookup, salted_rows, unsalted
+from funnelmart.session import bucket_count, checkpoint, concurrently, fits_one_task, save, save_bucketed
 from funnelmart.settings import Settings
 from funnelmart.sources.tables import Sources
 
@@ -131,12 +133,18 @@ class FunnelModel:
         window_lines = self.dated_lines.filter(cleaning.in_window("invoice_date", self.settings))
         return funnel.run_summary(self.people_with_offers, window_lines)
 
-    def quality_report(self, baseline: checks.Baseline | None = None) -> DataFrame:
-        """Run every check, and return one row for each, with status OK, WARN or FAIL."""
+    def quality_report(
+        self, baseline: checks.Baseline | None = None, master_checks: Callable[[], DataFrame] | None = None
+    ) -> DataFrame:
+        """Run every check, and return one row for each, with status OK, WARN or FAIL.
+
+        A job that writes the master gives its own ``master_checks``, so that the master is not computed for them alone.
+        """
+        master_checks = master_checks or (lambda: checks.check_master(self.master, self.lines, self.settings))
         leads, lines, people, aliases = self.leads, self.lines, self.people, self.sources[schemas.SOURCE_ALIASES]
         parts = self._side_by_side(
             lambda: checkpoint(checks.check_sources(leads, lines, aliases, self.settings, baseline)),
-            lambda: checkpoint(checks.check_master(self.master, lines, self.settings)),
+            lambda: checkpoint(master_checks()),
             lambda: checkpoint(checks.check_ad_costs(people, self.costs)),
         )
         return union_all(*parts)
@@ -152,16 +160,18 @@ class FunnelModel:
     def share_work(self, with_master: bool = True) -> "FunnelModel":
         """Compute the lines and the people now, once. Call it first in a job that reads many tables.
 
-        A job that needs neither the master nor the report can leave out the columns that only those use.
+        A job that needs neither the master nor the report can leave out the columns that only those use. Unless they
+        are tiny, both tables are bucketed by phone, so the master and the sales join them without a shuffle.
         """
-        self.share_lines()
         if self.backfill:
             self.name_matches = checkpoint(self.name_matches)
-        people = self.people_with_offers
-        if not with_master:
-            people = people.drop("lead_seq", "first_line", *set(journeys.LEAD_DETAILS) - {"source"})
-        self.people = self.people_with_offers = self.offer_history = save(people)
-        self.contact_history = self.people.filter("chats IS NOT NULL")
+        unused = () if with_master else ("lead_seq", "first_line", *set(journeys.LEAD_DETAILS) - {"source"})
+        if fits_one_task(self.lines):
+            people = save(self.share_lines().people_with_offers.drop(*unused))
+        else:
+            people = self._share_by_phone(unused)
+        self.people = self.people_with_offers = self.offer_history = people
+        self.contact_history = people.filter("chats IS NOT NULL")
         return self
 
     def marts(self) -> dict[str, DataFrame]:
@@ -174,6 +184,23 @@ class FunnelModel:
         )
         return {name: getattr(self, name) for name in MARTS}
 
+    def _share_by_phone(self, unused: Sequence[str]) -> DataFrame:
+        """Buckets go by phone and salt, so a hot phone is split between them. So are the rows that join nothing."""
+        is_joined = f"phone IS NOT NULL AND {cleaning.in_window('invoice_date', self.settings)}"
+        hot = hot_keys(derive(self.dated_lines, phone=phone_key("phone_raw")).filter(is_joined), "phone")
+        buckets = (bucket_count(self.dated_lines), "phone", SALT)
+
+        lines = salted_rows(project(self.lines, *LINE_COLUMNS, "is_first_phoneless"), "phone", hot)
+        lines = save_bucketed(derive(lines, _salt=f"IF({is_joined}, _salt, hash(row_seq))"), *buckets)
+        self.lines = self.dated_lines = unsalted(lines)
+
+        people = salted_lookup(self.people_with_offers.drop(*unused), "phone", hot)
+        people = save_bucketed(derive(people, _salt="IF(phone IS NULL, hash(*), _salt)"), *buckets)
+        self.sales = journeys.sales_by_channel(lines, people.filter("chats IS NOT NULL"), self.settings)
+        if not unused:
+            self.master = journeys.build_master(people, lines, self.settings)
+        return unsalted(people)
+
     def _side_by_side(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
         return concurrently(self.sources.spark, steps)
 

@@ -84,6 +84,28 @@ def save(df: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def save_bucketed(df: DataFrame, buckets: int, *columns: str) -> DataFrame:
+    """Like :func:`save`, but bucketed and sorted, so that two tables with the same buckets join without a shuffle.
+
+    Spark only learns of buckets through its catalog. The entry is dropped again at once; the files stay.
+    """
+    spark, name = df.sparkSession, f"funnelmart_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, *columns).write.bucketBy(buckets, *columns).sortBy(*columns)
+    with _releasing_shuffles(spark):
+        writer.saveAsTable(name, "parquet", path=Folder(spark, new_workspace(spark, "table")).uri)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def bucket_count(df: DataFrame) -> int:
+    """A bucket for every core, and more if that makes them larger than a task's share of the input of ``df``."""
+    spark = df.sparkSession
+    by_size = sum(_input_sizes(df, 1)) // spark._jconf.filesMaxPartitionBytes()
+    return max(spark.sparkContext.defaultParallelism, min(by_size, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def fits_one_task(df: DataFrame) -> bool:
     """Whether each input of ``df`` is so small, within ``spark.sql.autoBroadcastJoinThreshold``, that no key is hot."""
     return all(size <= df.sparkSession._jconf.autoBroadcastJoinThreshold() for size in _input_sizes(df, 1))
