@@ -3,6 +3,7 @@
 All checks on one table share one pass over it.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
@@ -66,8 +67,20 @@ def check_invoices(lines: DataFrame, settings: Settings) -> DataFrame:
     return _report(_invoice_stats(lines, settings), _invoice_checks(settings))
 
 
-def check_master(master: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
-    """Prove that linking lost no invoice or revenue, counted no phone twice and left no row without a segment."""
+def master_totals() -> dict[str, str]:
+    """The measures of a master that add up row by row, and so can be observed while it is being written."""
+    unsegmented = f"count_if(NOT {one_of('segment', SEGMENTS)})"
+    return {"rows": "count(*)", "unsegmented": unsegmented, **{name: total(name) for name in (*FUNNEL_FLAGS, "revenue")}}
+
+
+def check_master(
+    master: DataFrame, lines: DataFrame, settings: Settings, observed: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Prove that linking lost no invoice or revenue, counted no phone twice and left no row without a segment.
+
+    For a master that was read back from its files, ``observed`` gives the :func:`master_totals` taken while writing
+    them. The checks go by those, and conservation also fails if the files hold any other number of rows or revenue.
+    """
     # One shuffle serves all five: rows are grouped under their invoice, beside the source's own lines, and the
     # flagged ones a second time under their phone.
     flags = ", ".join(FUNNEL_FLAGS)
@@ -90,8 +103,10 @@ def check_master(master: DataFrame, lines: DataFrame, settings: Settings) -> Dat
         invoices="count(IF(NOT by_phone AND rows > 0, id, NULL))",
         source_invoices="count(IF(source_revenue IS NOT NULL, id, NULL))",
         most_counted=f"coalesce(max(IF(by_phone, greatest({flags}), 0)), 0)",
-        **{name: total(name, "NOT by_phone") for name in (*FUNNEL_FLAGS, "revenue", "source_revenue", "unsegmented")},
+        **{name: total(name, "NOT by_phone") for name in (*master_totals(), "source_revenue")},
     )
+    written = {name: f"{value}L" for name, value in (observed or {}).items()}
+    stats = derive(stats, **written, stored_rows="rows", stored_revenue="revenue")
     widening = " + ".join(f"int({later} > {earlier})" for earlier, later in pairwise(FUNNEL_FLAGS))
     checks = [
         Check(
@@ -99,14 +114,14 @@ def check_master(master: DataFrame, lines: DataFrame, settings: Settings) -> Dat
             "invoices",
             "'Invoices in the master table, out of those in the window.'",
             out_of="source_invoices",
-            fail="invoices != source_invoices",
+            fail="invoices != source_invoices OR rows != stored_rows",
         ),
         Check(
             "revenue_conserved",
             "revenue",
             "'Revenue in the master table, out of that in the window.'",
             out_of="source_revenue",
-            fail="revenue != source_revenue",
+            fail="revenue != source_revenue OR revenue != stored_revenue",
         ),
         Check(
             "funnel_unique", "most_counted", "'The most times one phone counts in a stage.'", fail="most_counted > 1"

@@ -4,14 +4,15 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from funnelmart import schemas
 from funnelmart.functions.dates import month_of
 from funnelmart.functions.literals import literal
 from funnelmart.functions.numbers import total
 from funnelmart.operators.backfill import backfill_stats
-from funnelmart.operators.checks import Baseline, QualityError
+from funnelmart.operators.checks import Baseline, QualityError, check_master, master_totals
 from funnelmart.operators.frames import aggregate, derive, union_all
 from funnelmart.operators.journeys import master_changes
 from funnelmart.operators.lead_findings import needs_fix
@@ -23,6 +24,7 @@ from funnelmart.sources.tables import Sources
 
 REPORT_TABLES = ("dq_status", "needs_fix")
 GATED_TABLES = ("master", *MARTS)
+_UNCHECKED_MASTER = "built_master"
 _INPUTS = (schemas.LEADS, schemas.APPOINTMENTS, schemas.INVOICE_LINES, schemas.AD_COSTS, schemas.SOURCE_ALIASES)
 _REVENUE_COLUMNS = {
     "master": "revenue",
@@ -80,7 +82,8 @@ def daily_refresh(
     ``override``. Otherwise they are held back under ``held_<name>``: bad data never becomes the baseline, so a
     second run on it fails again. With ``strict``, a failed check ends the run with a :class:`QualityError`.
 
-    The master is partitioned by ``month``: that of the invoice, or of the lead on a row without one.
+    The master is partitioned by ``month``: that of the invoice, or of the lead on a row without one. It is computed
+    once, into a table that readers do not see yet, and the checks judge what was written there.
     """
     store = _open_marts(sources.spark, output)
     baseline = read_baseline(store)
@@ -89,7 +92,8 @@ def daily_refresh(
     model = FunnelModel(sources, settings, backfill).share_work()
 
     def write_report() -> None:
-        tables = {"dq_status": model.quality_report(baseline), "needs_fix": needs_fix(model.leads, settings)}
+        report = model.quality_report(baseline, lambda: _write_and_check_master(store, model))
+        tables = {"dq_status": report, "needs_fix": needs_fix(model.leads, settings)}
         if backfill:
             tables["backfill_stats"] = backfill_stats(model.name_matches)
         store.commit(*(Replace(name, rows) for name, rows in tables.items()), state={"last_run": run_no})
@@ -104,8 +108,7 @@ def daily_refresh(
     numbers = {name: report[name].value for name in ("lead_rows", "closed_revenue")}
     live = {"live_run": run_no, "baseline": numbers | {"cutoff": settings.open_month.isoformat()}, "held": None}
     live["live_as_of"] = settings.as_of.replace(tzinfo=None).isoformat()
-    master = derive(model.labelled_master, month=month_of("coalesce(invoice_date, lead_date)"))
-    tables = [Replace("master", master, partition_by="month"), *(Replace(name, rows) for name, rows in marts.items())]
+    tables = [Alias("master", _UNCHECKED_MASTER), *(Replace(name, rows) for name, rows in marts.items())]
     if published:
         store.commit(*tables, *_kept_master(store), state=live)
     else:
@@ -172,6 +175,15 @@ def _open_marts(spark: SparkSession, output: str) -> Store:
     return store
 
 
+def _write_and_check_master(store: Store, model: FunnelModel) -> DataFrame:
+    """The totals are observed after the last shuffle, in the tasks that write. Spark counts each of those just once."""
+    master = derive(model.labelled_master, month=month_of("coalesce(invoice_date, lead_date)"))
+    written, totals = Observation(), (F.expr(value).alias(name) for name, value in master_totals().items())
+    observed = master.hint("rebalance", "month").observe(written, *totals)
+    store.commit(Replace(_UNCHECKED_MASTER, observed, partition_by="month"))
+    return check_master(store.read(_UNCHECKED_MASTER), model.lines, model.settings, written.get)
+
+
 def _kept_master(store: Store) -> list[Alias]:
     return [Alias("previous_master", "master")] if "master" in store else []
 

@@ -9,19 +9,25 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from funnelmart import cli
+from funnelmart.operators import journeys
 from funnelmart.operators.checks import QualityError
+from funnelmart.operators.skew import HOT_ROWS_SETTING
 from funnelmart.plans import refresh
 from funnelmart.plans.business_day import run_business_day
 from funnelmart.plans.customer_totals import merge_load, merge_quarterly_loads
 from funnelmart.plans.ingest import open_invoice_store
 from funnelmart.plans.model import MARTS, FunnelModel
 from funnelmart.plans.watchdog import watch
+from funnelmart.queries import funnel_sql
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.store import Replace, Store
 from funnelmart.sources.tables import Sources
-from tests.comparing import rows
+from tests.comparing import assert_matches_sql, duck, rows
+from tests.conftest import AS_IF_LARGE, configured
+from tests.plans import nodes_of
 from tests.samples import JOURNEY, LISTS, A, B, C, arrow_table, frame, lead, line, sources, submission, table
 
 
@@ -58,6 +64,45 @@ def test_lost_rows_are_held_back_until_someone_releases_them(spark, tmp_path, mo
         refresh.release_held_run(spark, output)
 
 
+def test_the_master_is_built_once_and_the_gate_judges_its_files(spark, tmp_path, monkeypatch):
+    built, commit = spark.sparkContext.accumulator(0), Store.commit
+    counted = F.udf(lambda: built.add(1) or True, "boolean").asNondeterministic()
+    build_master = journeys.build_master
+    monkeypatch.setattr(journeys, "build_master", lambda *inputs: build_master(*inputs).filter(counted()))
+
+    def commit_and_lose_february(store: Store, *changes, **state) -> None:
+        commit(store, *changes, **state)
+        for file in tmp_path.glob("tables/built_master/*/month=2026-02/part-*"):
+            file.unlink()
+
+    monkeypatch.setattr(Store, "commit", commit_and_lose_february)
+    run = refresh.daily_refresh(sources(spark, **JOURNEY), str(tmp_path), SETTINGS)
+    assert (run.failed, run.published) == (["invoices_conserved", "revenue_conserved"], False)
+    assert built.value == 8 and run.table("master").count() == 5
+
+
+def test_empty_sources_are_reported_and_held_back(spark, tmp_path):
+    run = refresh.daily_refresh(sources(spark), str(tmp_path), SETTINGS)
+    assert not run.published and run.table("master").isEmpty() and "revenue_conserved" not in run.failed
+
+
+def test_bucketed_lines_and_people_join_without_a_shuffle_and_split_the_hot_phone(spark, data_dir):
+    with configured(spark, AS_IF_LARGE | {HOT_ROWS_SETTING: "40"}):
+        model = FunnelModel(Sources(spark, data_dir), SETTINGS).share_work()
+        for joined in (model.master, model.sales):
+            names = [node.nodeName() for node in nodes_of(joined)]
+            assert "SortMergeJoin" in names and not any("Exchange" in name for name in names)
+        tasks = model.master.selectExpr("phone", "spark_partition_id() AS task").groupBy("phone")
+        busiest = tasks.agg(F.count("phone").alias("lines"), F.count_distinct("task")).orderBy(F.desc("lines")).first()
+        assert busiest[-1] >= 6
+        with duck(data_dir) as connection:
+            columns = connection.sql(funnel_sql.MASTER).columns
+        assert_matches_sql(model.master.select(columns), data_dir, funnel_sql.MASTER)
+        assert_matches_sql(model.daily_facts, data_dir, funnel_sql.DAILY_FACTS)
+        assert_matches_sql(model.kpi, data_dir, funnel_sql.SCORECARD)
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
 def test_a_damaged_version_file_costs_the_refresh_its_baseline_but_stops_a_load(spark, tmp_path):
     output, store = str(tmp_path), Store(spark, str(tmp_path))
     for lead_rows in (900, 901):
