@@ -6,7 +6,8 @@ from funnelmart.functions.phones import phone_key
 from funnelmart.operators.frames import aggregate, derive, project
 from funnelmart.operators.skew import first_per_key, join_lookup
 from funnelmart.settings import Settings
-from funnelmart.sources.export_files import IS_TEMPORARY, read_records
+from funnelmart.sources.drop_folder import read_exports
+from funnelmart.sources.export_files import FORMAT_BY_NAME, IS_TEMPORARY
 
 CONTACT_DETAILS = ("name", "page", "contact_date")
 
@@ -21,9 +22,7 @@ def contact_records(files: DataFrame, settings: Settings) -> DataFrame:
     }
     if "phone_raw" not in headers:
         raise ValueError("contact_headers must name the export's phone column, under phone_raw")
-    records = read_records(
-        files.filter("folder = 'contacts'"), wanted=list(headers.values()), details=["file_name", "dropped_at"]
-    )
+    records = read_exports(files.filter("folder = 'contacts'"), FORMAT_BY_NAME, list(headers.values()))
     cell = {column: f"cells[{at}]" for at, column in enumerate(headers)}
     return project(
         records,

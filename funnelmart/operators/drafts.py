@@ -8,11 +8,13 @@ That leaves one short replay per lead, over its spells; the saves themselves are
 from pyspark.sql import DataFrame
 
 from funnelmart.functions import images
+from funnelmart.functions.literals import quoted
 from funnelmart.functions.text import is_filled
 from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.groups import join_groups, salts_used
 from funnelmart.operators.sellers import registry
-from funnelmart.operators.skew import edge_rows, greatest_before, join_lookup, narrowed_to
+from funnelmart.operators.skew import edge_rows, greatest_before, join_lookup, narrowed_to, without_keys
+from funnelmart.operators.tracking import current_rows
 from funnelmart.schemas import BUSINESS_FIELDS
 from funnelmart.session import checkpoint
 
@@ -20,24 +22,39 @@ from funnelmart.session import checkpoint
 ORIGIN_FIELDS = ("date_raw", "message_type", "chat_page", "source", "ad_id", "seller")
 FIELDS = (*BUSINESS_FIELDS, "duplicate_reason")
 EDITABLE_FIELDS = tuple(field for field in FIELDS if field not in ORIGIN_FIELDS)
-
-
-def apply_saves(saves: DataFrame, events: DataFrame, leads: DataFrame, sellers: DataFrame) -> tuple[DataFrame, ...]:
-    """Each lead after all its saves, with its ``edits`` and ``refused`` counted; and the refused saves with a reason.
-
-    A save happens at its ``updated_at``, after any ``close`` or ``reopen`` event of that moment. A lead with a
-    central row starts from it; any other is created by its first save that has a name.
+IS_SWITCH = "event_type IN ('close', 'reopen')"
+_NEVER_SUBMITTED = {
+    "batch_id": "string(NULL)",
+    "submitted_at": "CAST(NULL AS timestamp_ntz)",
+    "imported_at": "CAST(NULL AS timestamp_ntz)",
+    "close_action": "false",
+}
+# A null time sorts first.
+_BEFORE_ALL = "named_struct('at', CAST(NULL AS timestamp_ntz), 'is_save', false, 'seq', 0L)"
+
+
+def apply_saves(
+    saves: DataFrame, events: DataFrame, leads: DataFrame, sellers: DataFrame, tracked: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The tracking row of each lead after its saves, with ``edits`` and ``refused`` counted; and the refused saves.
+
+    A save happens at its ``updated_at``, after any ``close`` or ``reopen`` event of that moment. A lead goes on from
+    its current row in ``tracked``, where events from before that row's last change no longer apply. Otherwise it starts
+    from its central row, or is created by its first save that has a name, and its tracking row takes the ``row_seq``,
+    seller, ``synced_revision`` and ``base_checksum`` of its first save that is not refused.
     """
+    columns = saves.columns
     saves = derive(saves, moment=_moment("updated_at", "true", "row_seq"))
-    starts = checkpoint(_starts(saves, leads, sellers))
-    switches = events.filter("event_type IN ('close', 'reopen')")
+    tracked = saves.limit(0).drop("moment") if tracked is None else checkpoint(current_rows(tracked))
+    starts = checkpoint(_starts(saves, leads, sellers, tracked))
+    switches = events.filter(IS_SWITCH)
     history = union_all(
         project(saves, "lead_id", "row_seq", "moment", content=images.checksum(EDITABLE_FIELDS)),
         project(switches, "lead_id", "event_type", moment=_moment("event_at", "false", "event_id")).distinct(),
     )
-    since = project(starts, "lead_id", "created", "first_content")
-    history = join_lookup(history, since, "lead_id", spread_by="moment")
-    history = checkpoint(derive(history, counts="first_content IS NOT NULL OR coalesce(moment >= created, false)"))
+    since = project(starts, "lead_id", "created", "first_content", "first_status", "tracked_at")
+    history = _from_tracked_status(join_lookup(history, since, "lead_id", spread_by="moment"), since)
+    history = derive(history, counts="first_content IS NOT NULL OR coalesce(moment >= created, false)")
 
     too_early = derive(history.filter("NOT counts AND row_seq IS NOT NULL"), reason="'NAME_REQUIRED'")
     judged = union_all(_judge_saves(history.filter("counts")), too_early)
@@ -50,29 +67,41 @@ def apply_saves(saves: DataFrame, events: DataFrame, leads: DataFrame, sellers:
         changed="max(IF(changes, moment, NULL))",
         closed="max(IF(event_type = 'close', moment, NULL))",
         reopened="max(IF(event_type = 'reopen', moment, NULL))",
+        first_save="min(IF(row_seq IS NULL, NULL, struct(reason IS NOT NULL, moment))).moment.seq",
     )
+    outcomes = checkpoint(outcomes)
     last_changes = project(outcomes, row_seq="changed.seq")
     latest = project(narrowed_to(saves, last_changes, "row_seq"), "lead_id", latest=images.record(EDITABLE_FIELDS))
     final = project(
         starts.join(outcomes, "lead_id").join(latest, "lead_id", "left"),
-        "lead_id",
+        "lead_id", "revision", "edits", "refused",
         status="""CASE
             WHEN changed = greatest(changed, reopened) THEN 'DRAFT'
             WHEN closed = greatest(closed, reopened) THEN 'CLOSED'
+            WHEN reopened IS NULL THEN first_status
             ELSE 'IMPORTED'
         END""",
-        **{name: name for name in ("revision", "edits", "refused")},
+        _changed_at="greatest(changed, closed, reopened).at",
         **{f: f"coalesce(latest.{f}, fields.{f})" if f in EDITABLE_FIELDS else f"fields.{f}" for f in FIELDS},
     )
-    return final, project(judged.filter("reason IS NOT NULL"), "row_seq", "lead_id", "reason")
+    first_saves = project(outcomes.join(tracked.select("lead_id"), "lead_id", "left_anti"), row_seq="first_save")
+    rows = union_all(tracked, derive(narrowed_to(saves, first_saves, "row_seq").drop("moment"), **_NEVER_SUBMITTED))
+    rows = derive(
+        rows.drop("revision", "status", *FIELDS).join(final, "lead_id"),
+        error="IF(status IN ('ERROR', 'CONFLICT'), error, '')",
+        updated_at="greatest(updated_at, _changed_at)",
+    )
+    refused = project(judged.filter("reason IS NOT NULL"), "row_seq", "lead_id", "reason")
+    return project(rows, *map(quoted, columns), "edits", "refused"), refused
 
 
 def _moment(time: str, is_save: str, seq: str) -> str:
     return f"named_struct('at', {time}, 'is_save', {is_save}, 'seq', {seq})"
 
 
-def _starts(saves: DataFrame, leads: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Each lead's first ``fields``: with their ``first_content`` if central, or else the moment it was ``created``."""
+def _starts(saves: DataFrame, leads: DataFrame, sellers: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Each lead's first ``fields``: with their ``first_content`` if it exists, or else the moment it is ``created``."""
+    saves = without_keys(saves, tracked, "lead_id")
     central = derive(edge_rows(narrowed_to(leads, saves, "lead_id"), "lead_id", "max"), duplicate_reason="''")
     firsts = aggregate(saves.filter(is_filled("name")), ["lead_id"], row_seq="min(moment).seq")
     creating = narrowed_to(saves, firsts.join(central, "lead_id", "left_anti"), "row_seq")
@@ -83,12 +112,28 @@ def _starts(saves: DataFrame, leads: DataFrame, sellers: DataFrame) -> DataFrame
         seller="coalesce(owner, seller)",
     )
     fields, content = images.record(FIELDS), images.checksum(EDITABLE_FIELDS)
+    existing = {"fields": fields, "revision": "coalesce(revision, 0)", "first_content": content}
     return union_all(
-        project(central, "lead_id", fields=fields, revision="coalesce(revision, 0)", first_content=content),
+        project(tracked, "lead_id", **existing, first_status="status", tracked_at="updated_at"),
+        project(central, "lead_id", **existing, first_status="'IMPORTED'"),
         project(created, "lead_id", fields=fields, revision="0", created="moment"),
     )
 
 
+def _from_tracked_status(history: DataFrame, starts: DataFrame) -> DataFrame:
+    """Restate the history of each tracked lead as that of a lead which starts IMPORTED.
+
+    A closed one gets a close before all else. One that awaits its import cannot close until it has been reopened.
+    """
+    history = checkpoint(history.filter("row_seq IS NOT NULL OR coalesce(moment.at > tracked_at, true)"))
+    closed = derive(starts.filter("first_status = 'CLOSED'"), event_type="'close'", moment=_BEFORE_ALL)
+    is_premature = "event_type <=> 'close' AND coalesce(first_status NOT IN ('IMPORTED', 'CLOSED'), false)"
+    reopenings = aggregate(history.filter("event_type = 'reopen'"), ["lead_id"], _reopened="min(moment)")
+    in_time = join_lookup(history.filter(is_premature), reopenings, "lead_id", "inner", spread_by="moment")
+    in_time = in_time.filter("moment > _reopened").drop("_reopened")
+    return union_all(history.filter(f"NOT ({is_premature})"), closed, in_time)
+
+
 def _judge_saves(history: DataFrame) -> DataFrame:
     """Whether each save of an existing lead ``changes`` it, and if it is refused, the ``reason``."""
     placed = greatest_before(

@@ -14,7 +14,8 @@ from funnelmart.operators.skew import NO_HOT_KEYS, hot_keys, join_lookup, narrow
 from funnelmart.operators.validation import DUPLICATE
 from funnelmart.session import checkpoint
 
-_VALID_SLOT = "IF(errors = '', phone || '@' || string(lead_date), NULL)"
+SLOT_MONTH = "left(substring_index(slot, '@', -1), 7)"
+VALID_SLOT = "IF(errors = '', phone || '@' || string(lead_date), NULL)"
 
 
 def central_claims(raw_leads: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def central_claims(raw_leads: DataFrame) -> DataFrame:
 
 def submitted_claims(validated: DataFrame) -> DataFrame:
     """The claims of the validated submissions that have no errors."""
-    return _claims(validated, _VALID_SLOT)
+    return _claims(validated, VALID_SLOT)
 
 
 def first_rivals(validated: DataFrame, **claims: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def first_rivals(validated: DataFrame, **claims: DataFrame) -> DataFrame:
     A slot's first two claimants answer this for every row, since at most one of them is the row's own lead. So
     rows are never paired, and Spark cuts each slot down to two on the map side, before it shuffles by slot.
     """
-    rows = candidates = derive(validated, slot=_VALID_SLOT).filter("slot IS NOT NULL")
+    rows = candidates = derive(validated, slot=VALID_SLOT).filter("slot IS NOT NULL")
     hot = hot_keys(candidates, "slot")
     for name, claimed in claims.items():
         claimants = aggregate(narrowed_to(claimed, candidates, "slot"), ["slot", "lead_id"], row_seq="min(row_seq)")

@@ -15,7 +15,8 @@ from funnelmart.operators.skew import first_per_key, join_lookup, narrowed_to
 from funnelmart.schemas import INVOICE_FIELDS
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
-from funnelmart.sources.export_files import IS_CSV, IS_TEMPORARY, read_records
+from funnelmart.sources.drop_folder import read_exports
+from funnelmart.sources.export_files import IS_CSV, IS_TEMPORARY
 
 LINE_KEY = {"invoice_id": trimmed("invoice_id"), "sku": f"coalesce({trimmed('sku')}, '')"}
 _IS_LINE = "record_no > 0 AND invoice_id != ''"
@@ -26,12 +27,11 @@ def invoice_records(files: DataFrame, settings: Settings) -> DataFrame:
 
     Record 0 describes its file: name, drop time, content hash, and the required columns that are ``missing``.
     """
-    records = read_records(
+    records = read_exports(
         files.filter("folder = 'invoices'"),
         f"IF({IS_CSV} AND NOT {IS_TEMPORARY}, 'csv', NULL)",
         INVOICE_FIELDS,
         settings.invoice_header_aliases,
-        details=["file_name", "dropped_at", "md5(content) AS content_md5"],
     )
     named = project(records, "*", **{name: f"cells[{at}]" for at, name in enumerate(INVOICE_FIELDS)})
     absent = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in INVOICE_FIELDS)

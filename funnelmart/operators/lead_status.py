@@ -1,9 +1,11 @@
 """A tracked lead's workflow status, replayed from its event log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from funnelmart.functions.literals import array_of
-from funnelmart.operators.frames import aggregate, derive, project
+from funnelmart.operators.frames import aggregate, derive, derive_once, project
 from funnelmart.operators.skew import hot_keys, split_sequences
 
 STATUSES = (None, "DRAFT", "READY", "IMPORTED", "ERROR", "CONFLICT", "CLOSED")
@@ -22,6 +24,8 @@ TRANSITIONS = {
     "close": (("IMPORTED",), "CLOSED"),
     "reopen": (STATUSES[1:], "IMPORTED"),
 }
+_LAST_STATUS = len(STATUSES) - 1
+_TOTALS = {"events": "sum(events)", "last_event_at": "max(last_event_at)"}
 
 
 def replay_lead_status(events: DataFrame) -> DataFrame:
@@ -31,27 +35,51 @@ def replay_lead_status(events: DataFrame) -> DataFrame:
     piece is replayed from every possible status, and the outcomes are then chained, so no task holds a whole
     history.
     """
+    return final_statuses(_summarise_pieces(events, ["lead_id"], f"IF(piece = 0, 0, {_LAST_STATUS})"), "piece")
+
+
+def summarise_days(events: DataFrame) -> DataFrame:
+    """Per lead and ``day``, the ``outcomes`` of that day's events from each status that the lead may start it in.
+
+    A day's summary depends on no other day. So a late event changes only its own, and :func:`final_statuses` chains
+    the summaries without looking at any event again.
+    """
+    pieces = _summarise_pieces(derive(events, day="date(event_at)"), ["lead_id", "day"], str(_LAST_STATUS))
+    days = aggregate(pieces, ["lead_id", "day"], parts="sort_array(collect_list(struct(piece, outcomes)))", **_TOTALS)
+    return derive(days, outcomes=f"transform(sequence(0, {_LAST_STATUS}), start -> {_chained('start')})").drop("parts")
+
+
+def final_statuses(summaries: DataFrame, order: str = "day") -> DataFrame:
+    """What :func:`replay_lead_status` gives, from summaries of consecutive stretches of each lead's events."""
+    leads = aggregate(summaries, ["lead_id"], parts=f"sort_array(collect_list(struct({order}, outcomes)))", **_TOTALS)
+    status = f"{array_of(STATUSES, 'string')}[final.status] AS status"
+    ended = derive_once(leads, "final", _chained("0"))
+    return project(ended, "lead_id", status, "final.revision", "events", "final.refused", "last_event_at")
+
+
+def _summarise_pieces(events: DataFrame, keys: Sequence[str], last_start: str) -> DataFrame:
     kind = f"int(array_position({array_of(TRANSITIONS, 'string')}, coalesce(event_type, '')))"
-    coded = project(events, "lead_id", "event_at", "event_id", kind=kind)
+    coded = project(events, *keys, "event_at", "event_id", kind=kind)
     hot = hot_keys(events, "lead_id")
     pieces = aggregate(
         split_sequences(coded.distinct() if hot else coded, "lead_id", ["event_at", "event_id"], hot),
-        ["lead_id", "piece"],
+        [*keys, "piece"],
         log="sort_array(collect_set(struct(event_at, event_id, kind)))",
     )
-    starts = f"sequence(0, IF(piece = 0, 0, {len(STATUSES) - 1}))"
-    outcomes = derive(pieces, outcomes=f"transform({starts}, start -> aggregate(log, {_state('start')}, {_step()}))")
-    then = "part.outcomes[now.status]"
-    chained = _state(f"{then}.status", f"now.revision + {then}.revision", f"now.refused + {then}.refused")
-    leads = aggregate(
-        outcomes,
-        ["lead_id"],
-        final=f"aggregate(sort_array(collect_list(struct(piece, outcomes))), {_state('0')}, (now, part) -> {chained})",
-        events="sum(size(log))",
-        last_event_at="max(element_at(log, -1).event_at)",
+    return project(
+        pieces,
+        *keys, "piece",
+        outcomes=f"transform(sequence(0, {last_start}), start -> aggregate(log, {_state('start')}, {_step()}))",
+        events="size(log)",
+        last_event_at="element_at(log, -1).event_at",
     )
-    status = f"{array_of(STATUSES, 'string')}[final.status] AS status"
-    return project(leads, "lead_id", status, "final.revision", "events", "final.refused", "last_event_at")
+
+
+def _chained(start: str) -> str:
+    """The outcome of the sorted ``parts``, one after the other, from a status."""
+    then = "part.outcomes[now.status]"
+    both = _state(f"{then}.status", f"now.revision + {then}.revision", f"now.refused + {then}.refused")
+    return f"aggregate(parts, {_state(start)}, (now, part) -> {both})"
 
 
 def _state(status: str, revision: str = "0", refused: str = "0L") -> str:

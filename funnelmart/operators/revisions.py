@@ -37,12 +37,12 @@ def prepare_submissions(
 ) -> DataFrame:
     """The READY rows of active sellers, validated, with the ``image`` that they would give the central row.
 
-    The seller's name comes from the registry, so nobody can book a lead to someone else. The result is stored,
-    since the duplicate test and the decisions both read it.
+    The seller's name comes from the registry, so nobody can book a lead to someone else. ``submissions`` may be a
+    stream.
     """
     active = project(registry(sellers).filter("active"), "seller_id", seller="name")
     ready = join_lookup(submissions.filter("status = 'READY'").drop("seller"), active, "seller_id", "inner")
-    prepared = project(
+    return project(
         derive(validate_submissions(ready, catalog, aliases, settings), phone_raw="coalesce(phone, phone_raw)"),
         "row_seq", "lead_id", "seller_id", "revision", "errors", "phone", "lead_date", "duplicate_reason",
         *PREPARED_FIELDS,
@@ -51,7 +51,6 @@ def prepare_submissions(
         base_checksum=f"IF({is_filled('base_checksum')}, base_checksum, NULL)",
         image=images.image(),
     )
-    return checkpoint(prepared)
 
 
 def decide_revisions(screened: DataFrame, central: DataFrame) -> DataFrame:

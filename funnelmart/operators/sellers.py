@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from funnelmart.functions.literals import array_of, one_of
+from funnelmart.functions.literals import array_of, literal, one_of
 from funnelmart.functions.numbers import total
 from funnelmart.functions.text import is_filled, label_key, slug, trimmed
 from funnelmart.operators.frames import aggregate, derive, project, union_all
@@ -13,6 +13,7 @@ from funnelmart.settings import Settings
 
 # What managers type for "yes" in the registry's active column.
 ACTIVE_WORDS = ("TRUE", "1", "CÓ", "YES")
+SHEET_FAILED = "FILE_INGEST_FAILED"
 # Catalog lists that managers maintain by hand, and those that hold statuses.
 MANAGED_LISTS = ("source", "group_raw", "no_phone_reason", "channel", "message_type", "chat_page")
 STATUS_LISTS = ("contact_status", "process_status")
@@ -26,6 +27,22 @@ def registry(sellers: DataFrame) -> DataFrame:
     return derive(latest, active=one_of(label_key("active"), ACTIVE_WORDS))
 
 
+def stamp_registry(sellers: DataFrame, settings: Settings, unreadable: DataFrame | None = None) -> DataFrame:
+    """All rows after a sync. Each active seller's registry row gets its time as ``last_sync`` and no ``last_error``.
+
+    A ``seller_id`` in ``unreadable`` keeps the former time and gets the error. Other rows stay as they are.
+    """
+    active = project(registry(sellers).filter("active"), "row_seq", "seller_id", _synced="true")
+    if unreadable is not None:
+        failed = project(unreadable, "seller_id", _failed="true").distinct()
+        active = derive(active.join(failed, "seller_id", "left"), _synced="_failed IS NULL")
+    return derive(
+        sellers.join(active.select("row_seq", "_synced"), "row_seq", "left"),
+        last_sync=f"IF(_synced, {literal(settings.as_of)}, last_sync)",
+        last_error=f"CASE WHEN _synced THEN NULL WHEN NOT _synced THEN '{SHEET_FAILED}' ELSE last_error END",
+    ).drop("_synced")
+
+
 def observed_sellers(raw_leads: DataFrame, settings: Settings) -> DataFrame:
     """Every distinct ``name`` in the leads' comma-separated seller cells, and the default sellers."""
     typed = project(raw_leads, name="explode(split(seller, ','))")

@@ -172,6 +172,7 @@ def lead_standings(submissions: DataFrame, leads: DataFrame, acknowledged: DataF
         "lead_id", "seller_id", "action", "status", "revision", "synced_revision", "base_checksum",
         "central_revision", "central_checksum",
         in_step=f"{images.checksum()} <=> central_checksum",
+        error="error",
     )
 
 

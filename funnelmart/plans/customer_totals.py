@@ -1,8 +1,7 @@
 """Customer lifetime totals, kept up to date load by load instead of being rebuilt from all history.
 
 The store holds ``customer_totals`` and, in ``invoices``, each invoice's current revenue-bearing line. That is needed
-because a late line can take over its invoice, and so change its total or move it to another phone. ``purchases``
-holds the paid ones again, by phone, for recounting such a customer.
+because a late line can take over its invoice, and so change its total or move it to another phone.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,11 @@ from funnelmart.operators.purchases import IS_PURCHASE
 from funnelmart.operators.skew import first_per_key
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
-from funnelmart.sources.store import Store, Upsert
+from funnelmart.sources.keyed_tables import KeyedTable, by_month, by_series
+from funnelmart.sources.store import Store
+
+_INVOICES = KeyedTable("invoices", ["invoice_id"], by_series("invoice_id"))
+_TOTALS = KeyedTable("customer_totals", ["phone"], by_month("last_purchase"))
 
 
 def merge_load(store: Store, load_name: str, raw_lines: DataFrame, settings: Settings) -> bool:
@@ -36,12 +39,9 @@ def merge_load(store: Store, load_name: str, raw_lines: DataFrame, settings: Set
         revenue=amount("total_raw"),
     )
     if "invoices" in store:
-        changed, lost, carried = _against_store(changed, store, raw_lines)
-        purchases = union_all(_as_totals(changed), lost)
-        purchases = first_per_key(purchases, ["phone", "invoice_id"], "invoices IS NULL")
+        changed, carried = _against_store(changed, store, raw_lines)
     else:
         changed, carried = checkpoint(changed), []
-        purchases = _as_totals(changed)
     customers = aggregate(
         union_all(_as_totals(changed), *carried),
         ["phone"],
@@ -50,10 +50,10 @@ def merge_load(store: Store, load_name: str, raw_lines: DataFrame, settings: Set
         first_purchase="min(first_purchase)",
         last_purchase="max(last_purchase)",
     )
+    customers = checkpoint(customers)
     store.commit(
-        Upsert("invoices", changed, ["invoice_id"], bucket_by="invoice_id"),
-        Upsert("purchases", purchases, ["phone", "invoice_id"], keep="invoices > 0", bucket_by="phone"),
-        Upsert("customer_totals", customers, ["phone"], keep="invoices > 0", bucket_by="phone"),
+        _INVOICES.upsert(changed),
+        _TOTALS.upsert(customers.filter("invoices > 0"), removed=customers.filter("invoices = 0")),
         state={"merged_loads": [*merged, load_name]},
     )
     return True
@@ -74,19 +74,19 @@ def merge_quarterly_loads(store: Store, raw_lines: DataFrame, settings: Settings
     return store.read("customer_totals")
 
 
-def _against_store(candidates: DataFrame, store: Store, load: DataFrame) -> tuple[DataFrame, DataFrame, list]:
-    """The candidates that beat their invoice's stored line, the purchases they undo, and what those customers keep."""
+def _against_store(candidates: DataFrame, store: Store, load: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The candidates that beat their invoice's stored line, and what the customers who gain or lose by that keep."""
     holders = project(
-        store.matching("invoices", load), "invoice_id", held="precedence", loser=f"IF({IS_PURCHASE}, phone, NULL)"
+        _INVOICES.matching(store, load), "invoice_id", held="precedence", loser=f"IF({IS_PURCHASE}, phone, NULL)"
     )
     winners = checkpoint(candidates.join(holders, "invoice_id", "left").filter("held IS NULL OR precedence <= held"))
     lost = project(winners.filter("loser IS NOT NULL"), "invoice_id", phone="loser")
     losers = lost.select("phone").distinct()
 
     # Whoever only gains keeps their totals. Whoever loses an invoice is recounted, as dates cannot be subtracted.
-    kept_totals = store.matching("customer_totals", winners.filter(IS_PURCHASE)).join(losers, "phone", "left_anti")
-    kept_purchases = store.matching("purchases", lost).join(lost.select("invoice_id"), "invoice_id", "left_anti")
-    return winners.drop("held", "loser"), lost, [kept_totals, kept_purchases, losers]
+    kept_totals = _TOTALS.matching(store, winners.filter(IS_PURCHASE)).join(losers, "phone", "left_anti")
+    kept_invoices = _INVOICES.matching(store, lost, "phone").join(lost.select("invoice_id"), "invoice_id", "left_anti")
+    return winners.drop("held", "loser"), [kept_totals, _as_totals(kept_invoices), losers]
 
 
 def _as_totals(invoices: DataFrame) -> DataFrame:

@@ -5,20 +5,22 @@ their ``row_seq``.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
 from funnelmart.functions.literals import literal, quoted
 from funnelmart.operators import drafts, revisions, sellers, tracking
-from funnelmart.operators.frames import derive, project
+from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.ordering import last_row_seq, number_rows
+from funnelmart.operators.skew import join_lookup
 from funnelmart.plans import sync
 from funnelmart.plans.intake import ADDED_ROWS_AFTER, current_tables, keep_catalog, keep_registry
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
-from funnelmart.sources.store import Alias, Append, Replace, Store, Upsert
-from funnelmart.sources.tables import Sources
+from funnelmart.sources.store import Alias, Append, Change, Replace, Store
+from funnelmart.sources.tables import Sources, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -28,34 +30,72 @@ def run_desk_cycle(sources: Sources, output: str, settings: Settings) -> DataFra
 
     The store notes each step that the pass of ``settings.as_of`` has finished, so the same call resumes after a stop.
     """
-    store, cycle = sync.open_lead_store(sources, output), settings.as_of.isoformat()
-    steps = (
-        lambda: reopen_leads(store, sources),
-        lambda: resolve_conflicts(store, sources),
-        lambda: submit_drafts(store, sources, settings),
-        lambda: sync.sync_submissions(store, sources[schemas.SUBMISSIONS], sources, settings),
-        lambda: close_leads(store, sources, settings),
+    store = sync.open_lead_store(sources, output)
+    sync.track_submissions(store, sources)
+    tables = current_tables(store, sources, with_registry=True)
+    return _run_pass(
+        store,
+        "desk_steps",
+        settings,
+        lambda: reopen_leads(store, tables),
+        lambda: resolve_conflicts(store, tables),
+        lambda: submit_drafts(store, tables, settings),
+        lambda: sync.sync_submissions(store, None, tables, settings),
+        lambda: close_leads(store, tables, settings),
     )
-    for done in range(store.state.get("desk_steps", {}).get(cycle, 0), len(steps)):
-        steps[done]()
-        store.commit(state={"desk_steps": {cycle: done + 1}})
-    decided = store.read("acknowledgements").filter(f"synced_at = {literal(settings.as_of)}")
-    return tracking.lead_standings(store.read("submissions"), store.read("leads"), decided)
 
 
-def apply_saves(store: Store, sources: Sources) -> DataFrame:
-    """Replay every submission as a seller's save. Writes and returns ``saved_leads``, and lists ``refused_saves``."""
+def run_entry_pass(sources: Sources, output: str, settings: Settings, saves: DataFrame | None = None) -> DataFrame:
+    """Apply the sellers' new ``saves``, submit all drafts and sync them, on the lead store at ``output``.
+
+    The three steps share one tracking table, so a seller corrects a rejected lead by saving it again, and the next pass
+    decides that same row anew. ``saves`` are by default the sources' ``submissions``; those applied before are passed
+    over. The same call resumes after a stop. Returns where each lead then stands, with its seller's ``last_sync`` and
+    ``last_error``.
+    """
+    store = sync.open_lead_store(sources, output)
+    saves = sources[schemas.SUBMISSIONS] if saves is None else saves
+    tables = current_tables(store, sources, with_registry=True)
+    standings = _run_pass(
+        store,
+        "entry_steps",
+        settings,
+        lambda: apply_saves(store, tables, saves, empty_table(store.spark, schemas.LEAD_EVENTS)),
+        lambda: submit_drafts(store, tables, settings),
+        lambda: sync.sync_submissions(store, None, tables, settings),
+    )
+    stamps = project(sellers.registry(store.read("sellers")), "seller_id", "last_sync", "last_error")
+    return join_lookup(standings, stamps, "seller_id", spread_by="lead_id")
+
+
+def apply_saves(
+    store: Store, sources: Sources, saves: DataFrame | None = None, events: DataFrame | None = None
+) -> DataFrame:
+    """Apply each new or corrected row of ``saves`` to its lead's tracking row, once, and list the ``refused_saves``.
+
+    Saves and events are by default the sources' ``submissions`` and ``lead_events``. Returns the tracking rows of the
+    leads concerned, with their ``edits`` and ``refused`` counted.
+    """
+    saves = sources[schemas.SUBMISSIONS] if saves is None else saves
+    events = sources[schemas.LEAD_EVENTS] if events is None else events
     tables = _tables(store, sources)
-    saves, events = sources[schemas.SUBMISSIONS], sources[schemas.LEAD_EVENTS]
-    leads, refused = drafts.apply_saves(saves, events, tables[schemas.LEADS], tables[schemas.SELLERS])
-    store.commit(Replace("saved_leads", leads), Replace("refused_saves", refused))
-    _report(store, "refused_saves", "saves were refused")
-    return store.read("saved_leads")
+    if not (arrivals := sync.TRACKING_SOURCE.arrivals(store, saves)):
+        return derive(store.read("submissions").limit(0), edits="0L", refused="0L")
+    saves = arrivals.as_given
+    concerned = saves.select("lead_id").union(events.filter(drafts.IS_SWITCH).select("lead_id"))
+    tracked = sync.TRACKING.matching(store, concerned, "lead_id") if "submissions" in store else None
+    central = sync.LEADS.matching(store, saves, "lead_id") if "leads" in store else tables[schemas.LEADS]
+    saved, refused = drafts.apply_saves(saves, events, central, tables[schemas.SELLERS], tracked)
+    saved = checkpoint(saved)
+    store.commit(_changed(saved, saves), Append("refused_saves", refused), *arrivals.notes, state=arrivals.state)
+    if count := refused.count():
+        log.warning("%d saves were refused; see refused_saves", count)
+    return saved
 
 
 def submit_drafts(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Submit every current DRAFT and ERROR row. Returns those rows as they now stand."""
-    submissions, tables = _tracked(store, sources), _tables(store, sources)
+    submissions, tables = sync.track_submissions(store, sources), _tables(store, sources)
     lists = (tables[table] for table in (schemas.LEADS, schemas.VALUE_CATALOG, schemas.SOURCE_ALIASES))
     run_id = f"{settings.as_of.isoformat()}/{store.version}"
     submitted = checkpoint(tracking.submit_drafts(submissions, *lists, settings, run_id))
@@ -68,7 +108,7 @@ def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
 
     Conflicts without one cannot be settled either way, and are listed in ``orphan_conflicts``.
     """
-    submissions = _tracked(store, sources)
+    submissions = sync.track_submissions(store, sources)
     choices = tracking.manager_choices(sources[schemas.LEAD_EVENTS])
     conflicts = checkpoint(tracking.resolve_conflicts(submissions, _tables(store, sources)[schemas.LEADS], choices))
     changes = [
@@ -77,8 +117,9 @@ def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
         Replace("orphan_conflicts", project(conflicts.filter("NOT has_central"), "lead_id", "seller_id", "row_seq")),
     ]
     if "error_queue" in store:
-        still_open = store.matching("error_queue", conflicts).filter("status = 'OPEN'")
-        changes.append(sync.queue_upsert(revisions.settle_kept_leads(still_open, conflicts).filter("status != 'OPEN'")))
+        still_open = sync.ERROR_QUEUE.matching(store, conflicts, "lead_id").filter("status = 'OPEN'")
+        settled = revisions.settle_kept_leads(still_open, conflicts).filter("status != 'OPEN'")
+        changes.append(sync.ERROR_QUEUE.upsert(settled))
     store.commit(*changes)
     _report(store, "orphan_conflicts", "conflicts have no central row")
     return conflicts.filter("has_central")
@@ -86,7 +127,7 @@ def resolve_conflicts(store: Store, sources: Sources) -> DataFrame:
 
 def close_leads(store: Store, sources: Sources, settings: Settings) -> DataFrame:
     """Act on every ticked close box. Returns those rows as they now stand."""
-    submissions = _tracked(store, sources)
+    submissions = sync.track_submissions(store, sources)
     ticked = checkpoint(tracking.close_leads(submissions, settings))
     store.commit(_changed(ticked, submissions))
     return ticked
@@ -97,7 +138,7 @@ def reopen_leads(store: Store, sources: Sources, requests: DataFrame | None = No
 
     Requests for leads that are not tracked are listed in ``orphan_reopens``.
     """
-    submissions = _tracked(store, sources)
+    submissions = sync.track_submissions(store, sources)
     if requests is None:
         requests = sources[schemas.LEAD_EVENTS].filter("event_type = 'reopen'")
     leads = checkpoint(tracking.reopen_leads(submissions, requests))
@@ -116,7 +157,8 @@ def extend_roster(store: Store, sources: Sources, settings: Settings) -> DataFra
     registry = keep_registry(store, sources)
     unlisted = sellers.new_sellers(_tables(store, sources)[schemas.LEADS], registry, settings)
     added, _ = number_rows(unlisted, ["name"], "row_seq", max(last_row_seq(registry), ADDED_ROWS_AFTER))
-    store.commit(Upsert("sellers", derive(added, active="upper(string(active))", unconfirmed="true"), ["row_seq"]))
+    rows = derive(added, active="upper(string(active))", unconfirmed="true")
+    store.commit(Replace("sellers", union_all(registry, rows)))
     return added.drop("row_seq")
 
 
@@ -127,18 +169,28 @@ def rebuild_catalog(store: Store, sources: Sources, settings: Settings) -> DataF
     return store.read("value_catalog")
 
 
+def _run_pass(store: Store, progress: str, settings: Settings, *steps: Callable[[], object]) -> DataFrame:
+    """Run the steps that this pass has not finished. A pass older than the store's last one has finished them all."""
+    this_pass = settings.as_of.isoformat()
+    last_pass, done = store.state.get(progress, (this_pass, 0))
+    if this_pass != last_pass:
+        done = 0 if this_pass > last_pass else len(steps)
+    for number in range(done, len(steps)):
+        steps[number]()
+        store.commit(state={progress: (this_pass, number + 1)})
+    decided = store.read("acknowledgements").filter(f"synced_at = {literal(settings.as_of)}")
+    latest = aggregate(decided, ["row_seq"], action="max_by(action, sync_no)")
+    return tracking.lead_standings(store.read("submissions"), store.read("leads"), latest)
+
+
 def _tables(store: Store, sources: Sources) -> Sources:
     if "leads" in store:
         sync.take_in_leads(store, sources)
     return current_tables(store, sources)
 
 
-def _tracked(store: Store, sources: Sources) -> DataFrame:
-    return sync.track_submissions(store, sources[schemas.SUBMISSIONS])
-
-
-def _changed(rows: DataFrame, submissions: DataFrame) -> Upsert:
-    return sync.tracking_upsert(project(rows, *map(quoted, submissions.columns)))
+def _changed(rows: DataFrame, submissions: DataFrame) -> Change:
+    return sync.TRACKING.upsert(project(rows, *map(quoted, submissions.columns)))
 
 
 def _report(store: Store, table: str, finding: str) -> None:

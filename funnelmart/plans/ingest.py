@@ -2,12 +2,14 @@
 
 Both stores only grow. Each keeps a ``file_log`` with one row per file handled, and the files it could not use in
 ``set_aside``. A logged file is never looked at again, which makes reruns and repeated deliveries harmless. Rows
-are stored with their cleaned keys and bucketed by them, so a load reads only the buckets that its files touch.
+are stored with their cleaned keys and sorted by them. A load reads only the series of invoice numbers that its files
+touch, and of the contacts only their phones.
 
 The files to load are rows of the ``export_files`` table, or a real folder read with ``read_drop_folder``.
 """
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +19,20 @@ from funnelmart.operators import contact_exports, invoice_exports, ledger
 from funnelmart.operators.frames import aggregate, derive, project
 from funnelmart.operators.ordering import number_rows
 from funnelmart.operators.skew import narrowed_to
-from funnelmart.plans.intake import last_added, unseen_rows
+from funnelmart.plans.intake import Arrivals, Intake, last_added
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
-from funnelmart.sources.export_files import as_export_files
+from funnelmart.sources import drop_folder
+from funnelmart.sources.keyed_tables import KeyedTable, by_series
 from funnelmart.sources.store import Append, Change, Replace, Store
 from funnelmart.sources.tables import Sources
 
+INVOICE_LINES = KeyedTable("invoice_lines", ["invoice_key", "sku_key"], by_series("invoice_key"))
+# New phones are scattered over all numbers, so no partitioning would keep those of a batch together.
+CONTACTS = KeyedTable("contacts", ["phone"])
+
+_LINE_SOURCE = Intake(schemas.INVOICE_LINES, f"to_json(array({', '.join(invoice_exports.LINE_KEY.values())}))")
+_CONTACT_SOURCE = Intake(schemas.CONTACTS, phone_key("phone_raw"))
 _ARRIVAL_ORDER = ("file_id", "record_no")
 
 log = logging.getLogger(__name__)
@@ -32,19 +41,20 @@ log = logging.getLogger(__name__)
 def open_invoice_store(sources: Sources, output: str) -> Store:
     """The invoice store at ``output``, after taking in the sources' ``invoice_lines`` that it has not seen."""
     store = Store(sources.spark, output)
-    if (unseen := unseen_rows(sources[schemas.INVOICE_LINES], store.get("invoice_lines"))) is not None:
-        lines = invoice_exports.with_line_keys(derive(unseen, file_id="bigint(NULL)"))
-        earlier = store.matching("invoice_lines", lines) if "invoice_lines" in store else None
-        store.commit(*_line_changes(store, lines, earlier))
+
+    def changes_for(arrivals: Arrivals) -> list[Change]:
+        lines = invoice_exports.with_line_keys(derive(arrivals.added, file_id="bigint(NULL)"))
+        return _line_changes(store, lines, INVOICE_LINES.matching(store, lines) if "invoice_lines" in store else None)
+
+    _LINE_SOURCE.take_in(store, sources, changes_for)
     return store
 
 
 def open_contact_store(sources: Sources, output: str) -> Store:
     """The contact store at ``output``, after taking in the sources' ``contacts`` that it has not seen."""
     store = Store(sources.spark, output)
-    if (unseen := unseen_rows(sources[schemas.CONTACTS], store.get("contacts"))) is not None:
-        contacts = derive(unseen, file_id="bigint(NULL)", phone=phone_key("phone_raw"))
-        store.commit(Append("contacts", contacts, bucket_by="phone"))
+    keys = {"file_id": "bigint(NULL)", "phone": phone_key("phone_raw")}
+    _CONTACT_SOURCE.take_in(store, sources, lambda arrivals: [CONTACTS.append(derive(arrivals.added, **keys))])
     return store
 
 
@@ -53,14 +63,24 @@ def ingest_invoice_files(store: Store, files: DataFrame, settings: Settings) ->
 
     Warnings about a file go into its log row and never block it: an incomplete export is better than none.
     """
-    files = _unhandled(files, "invoices", store)
+    for batch in _unhandled(files, "invoices", store):
+        _load_invoice_files(store, batch, settings)
+
+
+def ingest_contact_files(store: Store, files: DataFrame, settings: Settings) -> None:
+    """Append the unseen phones of the unseen chat-tool exports."""
+    for batch in _unhandled(files, "contacts", store):
+        _load_contact_files(store, batch, settings)
+
+
+def _load_invoice_files(store: Store, files: DataFrame, settings: Settings) -> None:
     records = checkpoint(invoice_exports.invoice_records(files, settings))
     if "file_log" in store and records.isEmpty():
         return
     verdicts = checkpoint(invoice_exports.triage_invoice_files(records, store.get("file_log")))
     lines = invoice_exports.accepted_lines(records, verdicts)
 
-    stored, last = store.matching("invoice_lines", project(records, invoice_key="invoice_id")), last_added(store)
+    stored, last = INVOICE_LINES.matching(store, project(records, invoice_key="invoice_id")), last_added(store)
     added, count = number_rows(invoice_exports.new_invoice_lines(lines, stored), _ARRIVAL_ORDER, "row_seq", last)
 
     months = store.read("monthly_ledger")
@@ -77,18 +97,16 @@ def ingest_invoice_files(store: Store, files: DataFrame, settings: Settings) ->
         log.warning("%d accepted files have bad bytes or quotes; see flaws in the file log", flawed)
 
 
-def ingest_contact_files(store: Store, files: DataFrame, settings: Settings) -> None:
-    """Append the unseen phones of the unseen chat-tool exports."""
-    files = _unhandled(files, "contacts", store)
+def _load_contact_files(store: Store, files: DataFrame, settings: Settings) -> None:
     records = checkpoint(contact_exports.contact_records(files, settings))
     if "file_log" in store and records.isEmpty():
         return
     verdicts = contact_exports.triage_contact_files(records)
     last = last_added(store)
-    unseen = contact_exports.new_contacts(records, verdicts, store.matching("contacts", records))
+    unseen = contact_exports.new_contacts(records, verdicts, CONTACTS.matching(store, records))
     added, count = number_rows(unseen, _ARRIVAL_ORDER, "row_seq", last)
     store.commit(
-        Append("contacts", added.drop("record_no")),
+        CONTACTS.append(added.drop("record_no")),
         Append("file_log", _with_rows_added(verdicts, added)),
         Append("set_aside", _set_aside(files, verdicts)),
         state={"last_row_seq": last + count},
@@ -103,13 +121,14 @@ def _line_changes(store: Store, lines: DataFrame, earlier: DataFrame | None) ->
         months = ledger.ledger_totals(entries)
     else:
         months = ledger.updated_ledger(store.read("monthly_ledger"), ledger.ledger_entries(earlier), entries)
-    return [Append("invoice_lines", lines, bucket_by="invoice_key"), Replace("monthly_ledger", months)]
+    return [INVOICE_LINES.append(lines), Replace("monthly_ledger", months)]
 
 
-def _unhandled(files: DataFrame, folder: str, store: Store) -> DataFrame:
+def _unhandled(files: DataFrame, folder: str, store: Store) -> Iterator[DataFrame]:
     if "file_id" not in files.columns:
-        return as_export_files(files, folder, store.get("file_log"))
-    return files.join(store.read("file_log"), "file_id", "left_anti") if "file_log" in store else files
+        yield from drop_folder.in_loads(drop_folder.as_export_files(files, folder, store.get("file_log")))
+    else:
+        yield files.join(store.read("file_log"), "file_id", "left_anti") if "file_log" in store else files
 
 
 def _with_rows_added(verdicts: DataFrame, added: DataFrame) -> DataFrame:
@@ -119,4 +138,4 @@ def _with_rows_added(verdicts: DataFrame, added: DataFrame) -> DataFrame:
 
 def _set_aside(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     refused = project(verdicts.filter("verdict NOT IN ('accepted', 'skipped')"), "file_id", reason="verdict")
-    return narrowed_to(files, refused, "file_id").join(refused, "file_id")
+    return drop_folder.as_evidence(narrowed_to(files, refused, "file_id")).join(refused, "file_id")

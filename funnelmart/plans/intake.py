@@ -1,30 +1,164 @@
-"""How a store comes to own the rows of a source table.
+"""How a store comes to own the rows of a source table, however often and in whatever order the source delivers them.
 
-Each source row is copied once, on the first run that sees its ``row_seq``, and keeps that number. What happens to
-it in the source afterwards changes nothing in the store. Rows that a job adds itself are numbered above any source
-row, so rows that the source delivers late take the place they would have had from the start.
+A source that numbers its rows is followed by ``row_seq``. A sheet's export has no such column, and people insert,
+delete and sort its rows, so it is matched by content against what the store saw last. Its new rows are numbered after
+the earlier ones. Rows that a job adds itself are numbered above any source row, so rows that the source delivers
+late take the place they would have had from the start.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any, Literal
+
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
-from funnelmart.operators.frames import derive
-from funnelmart.operators.skew import narrowed_to
+from funnelmart.functions.literals import quoted
+from funnelmart.operators.frames import derive, project, union_all
+from funnelmart.operators.ordering import last_row_seq, number_rows
+from funnelmart.operators.skew import NO_HOT_KEYS, join_lookup
+from funnelmart.operators.snapshots import compare_snapshots, fingerprint
 from funnelmart.session import checkpoint
-from funnelmart.sources.store import Append, Store, Upsert
-from funnelmart.sources.tables import Sources
+from funnelmart.sources.keyed_tables import KeyedTable, by_arrival
+from funnelmart.sources.store import Change, Replace, Store
+from funnelmart.sources.tables import Sources, is_numbered_by_position
 
 ADDED_ROWS_AFTER = 10**18
 
 
-def unseen_rows(source: DataFrame, stored: DataFrame | None) -> DataFrame | None:
-    """The source's rows that are not ``stored``: all if no table is stored yet, and ``None`` if there are none."""
-    if not source.filter(f"row_seq > {ADDED_ROWS_AFTER}").isEmpty():
-        raise ValueError(f"row_seq above {ADDED_ROWS_AFTER} is reserved for the rows that a store adds")
-    if stored is None:
-        return source
-    missing = checkpoint(source.select("row_seq").join(stored, "row_seq", "left_anti"))
-    return None if missing.isEmpty() else checkpoint(narrowed_to(source, missing, "row_seq"))
+@dataclass(frozen=True)
+class Arrivals:
+    """What a source has that the store has not seen, under the store's own ``row_seq``.
+
+    ``edited`` rows are as the source has them now, with their former cells in the struct ``_seen``. ``removed`` only
+    lists ``row_seq``. Commit ``notes`` and ``state`` together with whatever is made of the rows.
+    """
+
+    added: DataFrame
+    edited: DataFrame | None = None
+    removed: DataFrame | None = None
+    notes: Sequence[Change] = ()
+    state: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def as_given(self) -> DataFrame:
+        """The added and the edited rows, as the source has them."""
+        return self.added if self.edited is None else union_all(self.added, self.edited.drop("_seen"))
+
+    def merged(self, stored: Callable[[DataFrame], DataFrame], **unchanged: str) -> DataFrame:
+        """The added rows, and the edited ones with only their changed cells laid over the ``stored`` row of each.
+
+        What jobs have written to the other cells therefore stays. ``unchanged`` gives another rule for some of those,
+        as SQL on the source's row and the struct ``_stored``.
+        """
+        if self.edited is None:
+            return self.added
+        held = stored(self.edited)
+        cells = {name: f"_stored.{quoted(name)}" for name in held.columns if name != "row_seq"}
+        for name in self.edited.schema["_seen"].dataType.names:
+            was_left = f"_stored IS NOT NULL AND {fingerprint([name])} = _seen.{quoted(name)}"
+            cells[name] = f"IF({was_left}, {unchanged.get(name, cells[name])}, {quoted(name)})"
+        beside = self.edited.join(project(held, "row_seq", _stored="struct(*)"), "row_seq", "left")
+        return union_all(self.added, derive(beside, **cells).drop("_seen", "_stored"))
+
+
+@dataclass(frozen=True)
+class Intake:
+    """How a store follows one source table.
+
+    ``key`` is SQL that recognises a row of an export after other cells were corrected. ``edits`` says whether such
+    corrections count ``never``, only ``in_exports``, or ``always``, also under an unchanged ``row_seq``. To see them,
+    the store keeps the source's rows as last seen, in ``<table>_seen``. A row that vanishes stays in the store, unless
+    ``deletions`` count.
+    """
+
+    table: schemas.Table
+    key: str = "string(NULL)"
+    edits: Literal["never", "in_exports", "always"] = "never"
+    deletions: bool = False
+
+    @property
+    def content(self) -> str:
+        """SQL for the fingerprint of a row."""
+        return fingerprint(self._cells)
+
+    def take_in(
+        self, store: Store, source: Sources | DataFrame, changes_for: Callable[[Arrivals], Sequence[Change]]
+    ) -> None:
+        """Commit the changes for whatever has arrived. Files that are as they were last time are not even opened."""
+        name, state = self.table.name, {}
+        if isinstance(source, Sources):
+            if source.reads_from(store, self.table):
+                return
+            editions = store.state.get("editions", {})
+            if edition := source.edition(self.table):
+                if edition == editions.get(name):
+                    return
+                state["editions"] = editions | {name: edition}
+            source = source[self.table]
+        if arrivals := self.arrivals(store, source):
+            store.commit(*changes_for(arrivals), *arrivals.notes, state=state | dict(arrivals.state))
+        elif state:
+            store.commit(state=state)
+
+    def arrivals(self, store: Store, source: DataFrame) -> Arrivals | None:
+        """All rows if the store has none yet, and ``None`` if nothing has arrived."""
+        name, copy = self.table.name, KeyedTable(f"{self.table.name}_seen", ["row_seq"], by_arrival())
+        # Once the store has numbered rows itself, no source's numbers mean the same rows.
+        by_content = store.state.get(f"{name}_matched_by_content", False) or is_numbered_by_position(source)
+        state = {f"{name}_matched_by_content": True} if by_content else {}
+        keeps_copy = self.edits == "always" or (self.edits == "in_exports" and by_content)
+        source = source.withMetadata("row_seq", {})
+        if not by_content and not source.filter(f"row_seq > {ADDED_ROWS_AFTER}").isEmpty():
+            raise ValueError(f"row_seq above {ADDED_ROWS_AFTER} is reserved for the rows that a store adds")
+        if name not in store:
+            return Arrivals(source, notes=[copy.append(source)] if keeps_copy else [], state=state)
+
+        seen = store.read(copy.name if copy.name in store else name)
+        if copy.name in store and not (by_content or self.deletions):
+            seen = copy.matching(store, source)
+        moves = self._moves_by_content(seen, source) if by_content else self._moves_by_number(seen, source, keeps_copy)
+        moves = checkpoint(moves.filter(f"is_new OR IF(_place IS NULL, {self.deletions}, {keeps_copy})"))
+        if moves.isEmpty() and (copy.name in store or not keeps_copy):
+            return None
+
+        placed = source.withColumnRenamed("row_seq", "_place")
+        given = checkpoint(join_lookup(placed, moves, "_place", "inner", hot=NO_HOT_KEYS))
+        added, edited = (project(given.filter(test), *map(quoted, source.columns)) for test in ("is_new", "NOT is_new"))
+        if not keeps_copy:
+            return Arrivals(added, state=state)
+        if copy.name not in store:
+            # Without a copy, a row that the source corrected cannot be told from one that a job changed.
+            first_copy = union_all(added, edited, seen.join(edited, "row_seq", "left_anti"))
+            return Arrivals(added, notes=[copy.append(first_copy)], state=state)
+        former = ", ".join(f"{fingerprint([cell])} AS {cell}" for cell in self._cells)
+        removed = moves.filter("_place IS NULL").select("row_seq")
+        notes = [copy.upsert(union_all(added, edited), removed)]
+        edited = edited.join(project(seen, "row_seq", _seen=f"struct({former})"), "row_seq")
+        return Arrivals(added, edited, removed, notes, state)
+
+    @property
+    def _cells(self) -> list[str]:
+        return [name for name in self.table.columns if name != "row_seq"]
+
+    def _moves_by_number(self, seen: DataFrame, source: DataFrame, compares: bool) -> DataFrame:
+        """The stored ``row_seq``, the ``_place`` in the source and whether it ``is_new``, for each row that differs."""
+        content = self.content if compares else "''"
+        both = project(source, "row_seq", now=content).join(project(seen, "row_seq", was=content), "row_seq", "full")
+        differing = both.filter("NOT now <=> was")
+        return project(differing, "row_seq", _place="IF(now IS NULL, NULL, row_seq)", is_new="was IS NULL")
+
+    def _moves_by_content(self, seen: DataFrame, source: DataFrame) -> DataFrame:
+        """The same for an export, whose ``row_seq`` is just its order of the day."""
+        differences = compare_snapshots(seen, source, self.content, self.key)
+        moves = checkpoint(project(differences, "before.row_seq", _place="after.row_seq", is_new="before IS NULL"))
+        last = last_row_seq(seen.filter(f"row_seq <= {ADDED_ROWS_AFTER}"))
+        numbered, _ = number_rows(moves.filter("is_new").drop("row_seq"), ["_place"], "row_seq", last)
+        return union_all(moves.filter("NOT is_new"), numbered)
+
+
+_REGISTRY = Intake(schemas.SELLERS, "seller_id", edits="always", deletions=True)
+_CATALOG = Intake(schemas.VALUE_CATALOG, edits="always")
 
 
 def last_added(store: Store) -> int:
@@ -33,26 +167,41 @@ def last_added(store: Store) -> int:
 
 
 def keep_registry(store: Store, sources: Sources) -> DataFrame:
-    """The store's ``sellers``, after taking in the source's unseen rows."""
-    if (unseen := unseen_rows(sources[schemas.SELLERS], store.get("sellers"))) is not None:
-        store.commit(Upsert("sellers", unseen, ["row_seq"]))
+    """The store's ``sellers``, after following the rows that managers have added, changed or struck in the source."""
+
+    def changes_for(arrivals: Arrivals) -> list[Change]:
+        stored = store.get("sellers")
+        rows = arrivals.merged(lambda _: stored)
+        if stored is None:
+            return [Replace("sellers", rows)]
+        outdated = rows if arrivals.removed is None else union_all(rows, arrivals.removed)
+        return [Replace("sellers", union_all(stored.join(outdated.select("row_seq"), "row_seq", "left_anti"), rows))]
+
+    _REGISTRY.take_in(store, sources, changes_for)
     return store.read("sellers")
 
 
 def keep_catalog(store: Store, sources: Sources) -> DataFrame:
-    """The store's ``value_catalog``, with the source's unseen values at the end of their lists.
+    """The store's ``value_catalog``, with the source's new and corrected values at the end of their lists."""
 
-    A rebuild drops and renumbers values, so the source rows that have been seen are listed apart.
-    """
-    if (unseen := unseen_rows(sources[schemas.VALUE_CATALOG], store.get("value_catalog_seen"))) is not None:
-        placed = derive(unseen, row_seq=f"row_seq + {ADDED_ROWS_AFTER}") if "value_catalog" in store else unseen
-        store.commit(Append("value_catalog", placed), Append("value_catalog_seen", unseen.select("row_seq")))
+    def changes_for(arrivals: Arrivals) -> list[Change]:
+        if (stored := store.get("value_catalog")) is None:
+            return [Replace("value_catalog", arrivals.added)]
+        values = arrivals.as_given.withColumnRenamed("row_seq", "_place")
+        placed, _ = number_rows(values, ["_place"], "row_seq", last_row_seq(stored))
+        return [Replace("value_catalog", union_all(stored, placed.drop("_place")))]
+
+    _CATALOG.take_in(store, sources, changes_for)
     return store.read("value_catalog")
 
 
-def current_tables(store: Store, sources: Sources) -> Sources:
-    """The sources, opened anew, with the tables that the store keeps read from there, and its lists up to date."""
-    for table, keep in (("sellers", keep_registry), ("value_catalog", keep_catalog)):
-        if table in store:
-            keep(store, sources.replacing())
+def current_tables(store: Store, sources: Sources, with_registry: bool = False) -> Sources:
+    """The sources, opened anew, with the tables that the store keeps read from there, and its lists up to date.
+
+    ``with_registry`` makes the store keep the registry from now on.
+    """
+    if with_registry or "sellers" in store:
+        keep_registry(store, sources.replacing())
+    if "value_catalog" in store:
+        keep_catalog(store, sources.replacing())
     return sources.preferring(store)

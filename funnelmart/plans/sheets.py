@@ -7,19 +7,17 @@ sheets are read in one scan that passes over bad files, and a sheet is readable
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
-from funnelmart.functions.literals import literal, quoted
-from funnelmart.operators.frames import aggregate, derive, project, union_all
+from funnelmart.functions.literals import literal
+from funnelmart.operators.frames import aggregate, project, union_all
 from funnelmart.operators.sellers import registry
 from funnelmart.operators.skew import narrowed_to
 from funnelmart.plans import sync
 from funnelmart.plans.intake import keep_registry
 from funnelmart.session import checkpoint, save
 from funnelmart.settings import Settings
-from funnelmart.sources.store import Store, Upsert
+from funnelmart.sources.store import Store
 from funnelmart.sources.tables import Sources
 
-FAILED = "FILE_INGEST_FAILED"
-
 
 def write_sheets(submissions: DataFrame, sellers: DataFrame, folder: str) -> None:
     """Give every seller a sheet of their submissions in a new folder. Registered sellers without any get one too."""
@@ -36,39 +34,20 @@ def sweep_sheets(store: Store, folder: str, sources: Sources, settings: Settings
     resolves it. Returns one row per registered seller: ``outcome``, the rows ``handled`` and ``applied``, and the
     registry's new ``last_sync`` and ``last_error``.
     """
-    now, listed = literal(settings.as_of), keep_registry(store, sources)
+    listed = keep_registry(store, sources.replacing())
     reader = store.spark.read.schema(f"{schemas.SUBMISSIONS.schema}, sheet_rows bigint")
     sheets = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).parquet(folder)
     # What was read is stored, so that a sheet cannot count as whole and then fail during the sync.
     rows = save(narrowed_to(sheets, registry(listed).filter("active"), "seller_id"))
     whole = aggregate(rows, ["seller_id"], is_whole="count(row_seq) = sum(sheet_rows)")
     outcome = "CASE WHEN NOT active THEN 'inactive' WHEN is_whole THEN 'synced' ELSE 'failed' END"
-    swept = checkpoint(
-        derive(
-            derive(registry(listed).join(whole, "seller_id", "left"), outcome=outcome),
-            last_sync=f"IF(outcome = 'synced', {now}, last_sync)",
-            last_error=f"CASE outcome WHEN 'failed' THEN '{FAILED}' WHEN 'inactive' THEN last_error END",
-        )
-    )
-    synced = swept.filter("outcome = 'synced'")
+    swept = checkpoint(project(registry(listed).join(whole, "seller_id", "left"), "seller_id", outcome=outcome))
+    synced, failed = (swept.filter(f"outcome = '{name}'") for name in ("synced", "failed"))
     readable = narrowed_to(rows.filter("row_seq IS NOT NULL").drop("sheet_rows"), synced, "seller_id")
-    sync.sync_submissions(store, readable, sources, settings)
-
-    failures = project(
-        swept.filter("outcome = 'failed'"),
-        "seller_id",
-        item_id=f"concat_ws('/', {now}, seller_id)",
-        error=f"'{FAILED}'",
-        status="'OPEN'",
-        synced_at=now,
-    )
-    earlier = store.read("error_queue").filter(f"lead_id IS NULL AND error = '{FAILED}' AND status = 'OPEN'")
-    caught_up = derive(narrowed_to(earlier, synced, "seller_id"), status="'RESOLVED'", resolved_at=now)
-    stamps = project(swept.filter("active"), "row_seq", "last_sync", "last_error")
-    stamped = project(listed.drop("last_sync", "last_error").join(stamps, "row_seq"), *map(quoted, listed.columns))
-    store.commit(sync.queue_upsert(union_all(caught_up, failures)), Upsert("sellers", stamped, ["row_seq"]))
+    sync.sync_submissions(store, readable, sources, settings, unreadable=failed)
 
-    decided = store.read("acknowledgements").filter(f"synced_at = {now}")
+    decided = store.read("acknowledgements").filter(f"synced_at = {literal(settings.as_of)}")
     counts = aggregate(decided, ["seller_id"], handled="count(*)", applied="count_if(action IN ('APPEND', 'UPDATE'))")
-    report = swept.join(counts, "seller_id", "left").fillna(0, ["handled", "applied"])
+    stamped = swept.join(registry(store.read("sellers")), "seller_id")
+    report = stamped.join(counts, "seller_id", "left").fillna(0, ["handled", "applied"])
     return project(report, "seller_id", "outcome", "handled", "applied", "last_sync", "last_error")

@@ -1,22 +1,42 @@
 """Keep the central lead table in step with what sellers submit and managers edit.
 
-The store holds ``leads``, the ``acknowledgements`` that go back to sellers, the ``audit_log``, the ``seller_history``
-and the managers' ``error_queue``. All of them advance in one commit, and so does ``central_claims``, which finds
-the central rows by phone and day.
+The store holds ``leads``, the ``acknowledgements`` that go back to sellers, the ``audit_log``, the ``seller_history``,
+the managers' ``error_queue`` and the registry of ``sellers``. All of them advance in one commit, and so does
+``central_claims``, which finds the central rows by phone and day.
 """
 
 from pyspark.sql import DataFrame
 
 from funnelmart import schemas
-from funnelmart.functions.literals import literal
-from funnelmart.operators import duplicates, revisions, tracking
+from funnelmart.functions.literals import literal, quoted
+from funnelmart.functions.text import is_filled
+from funnelmart.operators import duplicates, revisions, sellers, tracking
 from funnelmart.operators.frames import aggregate, derive, project, union_all
-from funnelmart.operators.skew import edge_rows, narrowed_to
-from funnelmart.plans.intake import current_tables, last_added, unseen_rows
+from funnelmart.operators.skew import edge_rows, first_per_key, narrowed_to
+from funnelmart.operators.snapshots import fingerprint
+from funnelmart.plans.intake import Arrivals, Intake, current_tables, last_added
 from funnelmart.session import checkpoint, concurrently
 from funnelmart.settings import Settings
-from funnelmart.sources.store import Alias, Append, Change, Store, Upsert
-from funnelmart.sources.tables import Sources
+from funnelmart.sources.keyed_tables import KeyedTable, Partitioning, by_arrival, by_month
+from funnelmart.sources.store import Alias, Append, Change, Replace, Store
+from funnelmart.sources.tables import Sources, is_numbered_by_position
+
+LEADS = KeyedTable("leads", ["row_seq"], by_arrival())
+TRACKING = KeyedTable("submissions", ["row_seq"], by_arrival())
+ACKNOWLEDGEMENTS = KeyedTable("acknowledgements", ["row_seq", "sync_no"], by_arrival())
+ERROR_QUEUE = KeyedTable("error_queue", ["item_id", "synced_at"], by_month("synced_at"))
+# The content with which each row of a feed was decided, where the store keeps no tracking table.
+_DECIDED = KeyedTable("decided_rows", ["row_seq", "_content"], by_arrival())
+_CLAIMS, _STARTING_CLAIMS, _SUBMITTED_CLAIMS = (
+    KeyedTable(f"{kind}_claims", ["slot", "row_seq"], Partitioning("slot", duplicates.SLOT_MONTH))
+    for kind in ("central", "starting", "submitted")
+)
+
+_LEAD_ID = "nullif(lead_id, '')"
+# A hand-typed row has no id. It stays the same chat as long as its day, name and phone do.
+_CHAT = f"IF({is_filled('name')} OR {is_filled('phone_raw')}, {fingerprint(['date_raw', 'name', 'phone_raw'])}, NULL)"
+_LEAD_SOURCE = Intake(schemas.LEADS, f"coalesce({_LEAD_ID}, {_CHAT})", edits="in_exports")
+TRACKING_SOURCE = Intake(schemas.SUBMISSIONS, _LEAD_ID, edits="always")
 
 
 def open_lead_store(sources: Sources, output: str) -> Store:
@@ -27,9 +47,31 @@ def open_lead_store(sources: Sources, output: str) -> Store:
 
 
 def take_in_leads(store: Store, sources: Sources) -> None:
-    """Add the rows of the sources' ``leads`` that the central table has not seen."""
-    if (unseen := unseen_rows(sources[schemas.LEADS], store.get("leads"))) is not None:
-        store.commit(*_lead_upserts(derive(unseen, origin_seq="bigint(NULL)", appended_seq="bigint(NULL)")))
+    """Add the rows of the sources' ``leads`` that the central table has not seen. No stored row is removed.
+
+    From an export without ``row_seq``, cells that were corrected since the last export are taken over too. A store
+    that is kept equal to a sheet takes its rows from that alone.
+    """
+
+    def changes_for(arrivals: Arrivals) -> list[Change]:
+        replaced = None if arrivals.edited is None else checkpoint(LEADS.matching(store, arrivals.edited))
+        return lead_changes(arrivals.merged(lambda _: replaced), replaced)
+
+    if "sheet_loads" not in store:
+        _LEAD_SOURCE.take_in(store, sources, changes_for)
+
+
+def lead_changes(rows: DataFrame, replaced: DataFrame | None = None) -> list[Change]:
+    """The changes that store central rows in place of the ``replaced`` ones, which give up their phone and day.
+
+    A replaced row whose ``row_seq`` is not among the new rows is deleted.
+    """
+    rows = derive(rows, **{name: "bigint(NULL)" for name in schemas.STORE_COLUMNS if name not in rows.columns})
+    if replaced is None:
+        return [LEADS.append(rows), _CLAIMS.append(duplicates.central_claims(rows))]
+    rows = checkpoint(rows)
+    claims, released = duplicates.central_claims(rows), duplicates.central_claims(replaced)
+    return [LEADS.upsert(rows, replaced), _CLAIMS.upsert(claims.exceptAll(released), released.exceptAll(claims))]
 
 
 def edit_leads(store: Store, edits: DataFrame, batch_name: str) -> bool:
@@ -41,99 +83,87 @@ def edit_leads(store: Store, edits: DataFrame, batch_name: str) -> bool:
     applied = store.state.get("applied_edits", [])
     if batch_name in applied:
         return False
-    before = checkpoint(narrowed_to(store.read("leads"), edits, "row_seq"))
+    before = checkpoint(LEADS.matching(store, edits))
     after = revisions.apply_cell_edits(before, edits)
-    store.commit(*_lead_upserts(after, before), state={"applied_edits": [*applied, batch_name]})
+    store.commit(*lead_changes(after, before), state={"applied_edits": [*applied, batch_name]})
     return True
 
 
-def track_submissions(store: Store, feed: DataFrame) -> DataFrame:
-    """The store's own ``submissions``, which the desk's steps change in place, after taking in the feed's new rows."""
-    known = store.matching("submissions", feed) if "submissions" in store else None
-    if (unseen := unseen_rows(feed, known)) is not None:
-        if "acknowledgements" in store:
-            answered = tracking.apply_acknowledgements(unseen, store.matching("acknowledgements", unseen))
-            unseen = union_all(unseen.join(answered, "row_seq", "left_anti"), answered)
-        store.commit(tracking_upsert(unseen))
-    return store.read("submissions")
-
+def track_submissions(store: Store, feed: DataFrame | Sources) -> DataFrame:
+    """The store's own ``submissions``, which the desk's steps change in place, after taking in the feed's news.
 
-def tracking_upsert(rows: DataFrame) -> Upsert:
-    """The change that stores these tracking rows."""
-    return Upsert("submissions", rows, ["row_seq"], bucket_by="lead_id")
+    A row that its seller has corrected takes the corrected cells and the feed's status, so it is submitted or decided
+    again. Only a closed lead stays closed.
+    """
 
+    def changes_for(arrivals: Arrivals) -> list[Change]:
+        status = "IF(_stored.status = 'CLOSED', 'CLOSED', status)"
+        rows = arrivals.merged(lambda edited: TRACKING.matching(store, edited), status=status)
+        if _DECIDED.name in store:
+            answers = first_per_key(ACKNOWLEDGEMENTS.matching(store, arrivals.added), ["row_seq"], "-sync_no")
+            answered = tracking.apply_acknowledgements(_by_decided(store, arrivals.added, "left_semi"), answers)
+            rows = union_all(rows.join(answered.select("row_seq"), "row_seq", "left_anti"), answered)
+        return [TRACKING.upsert(rows)]
 
-def queue_upsert(items: DataFrame) -> Upsert:
-    """The change that stores these items of the error queue."""
-    return Upsert("error_queue", items, ["item_id"], bucket_by="lead_id")
+    TRACKING_SOURCE.take_in(store, feed, changes_for)
+    return store.read(TRACKING.name)
 
 
 def sync_submissions(
-    store: Store, feed: DataFrame, sources: Sources, settings: Settings, *, continuing: bool = False
+    store: Store,
+    feed: DataFrame | None,
+    sources: Sources,
+    settings: Settings,
+    *,
+    continuing: bool = False,
+    unreadable: DataFrame | None = None,
 ) -> None:
-    """Decide and apply the submissions that have not been acknowledged yet, so a rerun applies nothing twice.
+    """Decide and apply the feed's rows that are new or were corrected, so a rerun applies nothing twice.
+
+    ``sources`` supplies the seller registry, the catalog and the source aliases. If the store tracks submissions, the
+    feed, if any, is added to them, and all their READY rows are synced and given the outcome. An export without
+    ``row_seq`` is always tracked.
 
-    ``sources`` supplies the seller registry, the catalog and the source aliases, unless the store keeps them. If
-    the store tracks submissions, the feed is added to them, and all its READY rows are synced and given the outcome.
+    Every sync, even one with nothing to decide, gives each active seller its time as ``last_sync`` and clears their
+    ``last_error``. The ``seller_id`` in ``unreadable`` instead get an error, there and in the error queue.
 
     Duplicates are judged against the central table as it stands. Calls that are ``continuing`` count as one long
     sync instead: they go by the table as the first of them found it, and by each other's submissions.
     """
-    if "submissions" in store:
-        feed = track_submissions(store, feed)
-    elif "acknowledgements" in store:
-        feed = feed.join(store.matching("acknowledgements", feed), "row_seq", "left_anti")
-    prepared = prepare(feed, current_tables(store, sources), settings)
-    if "acknowledgements" in store and prepared.isEmpty():
-        return
-    (screened, changes), central = concurrently(
-        store.spark,
-        [lambda: _screen(store, prepared, continuing), lambda: _central_rows(store.matching("leads", prepared))],
-    )
-    decisions = checkpoint(revisions.decide_revisions(screened, central))
-
-    def stamped(rows: DataFrame) -> DataFrame:
-        return derive(rows, synced_at=literal(settings.as_of))
-
-    targets, appended = revisions.target_rows(decisions, central, last_added(store))
-    acknowledged = stamped(revisions.acknowledgements(decisions))
-    replaced = narrowed_to(central, decisions.filter(revisions.IS_APPLIED), "lead_id")
-    items = derive(
-        stamped(revisions.error_queue(decisions)),
-        item_id=f"concat_ws('/', {store.version}, row_seq, error)",
-        resolved_at=f"IF(status = 'OPEN', NULL, {literal(settings.as_of)})",
-    )
-    if "error_queue" in store:
-        items = union_all(items, revisions.settle_earlier(store.matching("error_queue", decisions), acknowledged))
-    if "submissions" in store:
-        changes.append(tracking_upsert(tracking.apply_acknowledgements(feed, acknowledged)))
-    store.commit(
-        *changes,
-        *_lead_upserts(revisions.central_changes(decisions, targets), replaced),
-        Append("acknowledgements", acknowledged, bucket_by="lead_id"),
-        Append("audit_log", stamped(revisions.with_targets(revisions.audit_log(decisions), targets))),
-        Append("seller_history", revisions.seller_history(decisions)),
-        queue_upsert(items),
-        state={"last_row_seq": last_added(store) + appended},
-    )
+    if feed is not None and (TRACKING.name in store or is_numbered_by_position(feed)):
+        track_submissions(store, feed)
+    if feed is None or TRACKING.name in store:
+        feed = store.read(TRACKING.name)
+    elif _DECIDED.name in store:
+        feed = _by_decided(store, feed, "left_anti")
+    tables = current_tables(store, sources, with_registry=True)
+    prepared, work = prepare(feed, tables, settings), _Work(store, settings)
+    if ACKNOWLEDGEMENTS.name not in store or not prepared.isEmpty():
+        work.decide(feed, prepared, continuing)
+    work.stamp(tables[schemas.SELLERS], unreadable)
+    work.commit()
 
 
 def decision_log(store: Store) -> DataFrame:
     """Every stored decision with its time, the central row that it reached, and when its errors were resolved."""
-    key = ["row_seq", "synced_at"]
+    key = ["row_seq", "sync_no"]
     targets = project(store.read("audit_log"), *key, "target_origin", "target_seq")
-    resolutions = aggregate(store.read("error_queue"), key, resolved_at="max(resolved_at)")
+    resolutions = aggregate(store.read(ERROR_QUEUE.name), key, resolved_at="max(resolved_at)")
     return project(
-        store.read("acknowledgements").join(targets, key, "left").join(resolutions, key, "left"),
+        store.read(ACKNOWLEDGEMENTS.name).join(targets, key, "left").join(resolutions, key, "left"),
         "row_seq", "lead_id", "action", "central_revision", "central_checksum",
         "synced_at", "target_origin", "target_seq", "resolved_at",
     )
 
 
 def prepare(submissions: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
-    """The submissions that take part in a sync, validated against the sources' registry, catalog and aliases."""
+    """The submissions that take part in a sync, validated against the sources' registry, catalog and aliases.
+
+    Unless they are a stream they are stored, since the duplicate test and the decisions both read them.
+    """
     lists = (sources[table] for table in (schemas.SELLERS, schemas.VALUE_CATALOG, schemas.SOURCE_ALIASES))
-    return revisions.prepare_submissions(submissions, *lists, settings)
+    prepared = revisions.prepare_submissions(submissions, *lists, settings)
+    return prepared if prepared.isStreaming else checkpoint(prepared)
 
 
 def preview_duplicates(sources: Sources, settings: Settings) -> DataFrame:
@@ -149,30 +179,101 @@ def preview_decisions(sources: Sources, settings: Settings) -> DataFrame:
     return revisions.decide_revisions(screened, _central_rows(narrowed_to(leads, prepared, "lead_id")))
 
 
+class _Work:
+    """The changes of one sync, gathered for a single commit."""
+
+    def __init__(self, store: Store, settings: Settings):
+        self.store = store
+        self.settings = settings
+        self.changes: list[Change] = []
+        self.queue_items: list[DataFrame] = []
+        self.last_row_seq = last_added(store)
+
+    def decide(self, feed: DataFrame, prepared: DataFrame, continuing: bool) -> None:
+        store = self.store
+        (screened, memory), central = concurrently(
+            store.spark,
+            [
+                lambda: _screen(store, prepared, continuing),
+                lambda: _central_rows(LEADS.matching(store, prepared, "lead_id")),
+            ],
+        )
+        decisions = checkpoint(revisions.decide_revisions(screened, central))
+        targets, appended = revisions.target_rows(decisions, central, self.last_row_seq)
+        self.last_row_seq += appended
+        acknowledged = self._stamped(revisions.acknowledgements(decisions))
+        replaced = narrowed_to(central, decisions.filter(revisions.IS_APPLIED), "lead_id")
+        self.changes += [
+            *memory,
+            *lead_changes(revisions.central_changes(decisions, targets), replaced),
+            self._answer(feed, acknowledged),
+            ACKNOWLEDGEMENTS.append(acknowledged),
+            Append("audit_log", self._stamped(revisions.with_targets(revisions.audit_log(decisions), targets))),
+            Append("seller_history", revisions.seller_history(decisions)),
+        ]
+        errors = derive(
+            self._stamped(revisions.error_queue(decisions)),
+            item_id="concat_ws('/', sync_no, row_seq, error)",
+            resolved_at="IF(status = 'OPEN', NULL, synced_at)",
+        )
+        self.queue_items.append(errors)
+        if ERROR_QUEUE.name in store:
+            earlier = ERROR_QUEUE.matching(store, decisions, "lead_id")
+            self.queue_items.append(revisions.settle_earlier(earlier, acknowledged))
+
+    def stamp(self, listed: DataFrame, unreadable: DataFrame | None) -> None:
+        """Note in the registry how each seller fared. Unreadable sheets are queued until they have been caught up."""
+        stamped = sellers.stamp_registry(listed, self.settings, unreadable)
+        self.changes.append(Replace("sellers", stamped))
+        if unreadable is None:
+            return
+        active = self._stamped(sellers.registry(stamped).filter("active"))
+        failures = project(
+            active.filter("last_error IS NOT NULL"),
+            "seller_id", "synced_at", "sync_no",
+            item_id="concat_ws('/', synced_at, seller_id)",
+            error="last_error",
+            status="'OPEN'",
+        )
+        self.queue_items.append(failures)
+        if ERROR_QUEUE.name in self.store:
+            earlier = self.store.read(ERROR_QUEUE.name).filter(f"error = '{sellers.SHEET_FAILED}' AND status = 'OPEN'")
+            caught_up = narrowed_to(earlier, active.filter("last_error IS NULL"), "seller_id")
+            self.queue_items.append(derive(caught_up, status="'RESOLVED'", resolved_at=literal(self.settings.as_of)))
+
+    def commit(self) -> None:
+        queue = [ERROR_QUEUE.upsert(union_all(*self.queue_items))] if self.queue_items else []
+        self.store.commit(*self.changes, *queue, state={"last_row_seq": self.last_row_seq})
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, synced_at=literal(self.settings.as_of), sync_no=str(self.store.version))
+
+    def _answer(self, feed: DataFrame, acknowledged: DataFrame) -> Change:
+        """The change that keeps the acknowledged rows from being decided again."""
+        if TRACKING.name in self.store:
+            return TRACKING.upsert(tracking.apply_acknowledgements(feed, acknowledged))
+        decided = narrowed_to(feed, acknowledged, "row_seq")
+        return _DECIDED.append(project(decided, "row_seq", _content=TRACKING_SOURCE.content))
+
+
 def _central_rows(leads: DataFrame) -> DataFrame:
     return checkpoint(edge_rows(leads, "lead_id", "max"))
 
 
+def _by_decided(store: Store, feed: DataFrame, how: str) -> DataFrame:
+    """The rows of the feed that have, or have not, been decided with the content that they have now."""
+    marked = derive(feed, _content=TRACKING_SOURCE.content)
+    return project(marked.join(_DECIDED.matching(store, feed), list(_DECIDED.key), how), *map(quoted, feed.columns))
+
+
 def _screen(store: Store, prepared: DataFrame, continuing: bool) -> tuple[DataFrame, list[Change]]:
     claims = duplicates.submitted_claims(prepared)
-    if continuing and "starting_claims" in store:
-        rivals = [store.matching(table, claims) for table in ("starting_claims", "submitted_claims")]
-        return _reject_duplicates(prepared, *rivals), [Append("submitted_claims", claims)]
-    memory = [Alias("starting_claims", "central_claims"), Append("submitted_claims", claims, bucket_by="slot")]
-    return _reject_duplicates(prepared, store.matching("central_claims", claims)), memory if continuing else []
+    if continuing and _STARTING_CLAIMS.name in store:
+        rivals = [table.matching(store, claims) for table in (_STARTING_CLAIMS, _SUBMITTED_CLAIMS)]
+        return _reject_duplicates(prepared, *rivals), [_SUBMITTED_CLAIMS.append(claims)]
+    memory = [Alias(_STARTING_CLAIMS.name, _CLAIMS.name), _SUBMITTED_CLAIMS.append(claims)]
+    return _reject_duplicates(prepared, _CLAIMS.matching(store, claims)), memory if continuing else []
 
 
 def _reject_duplicates(prepared: DataFrame, *claims: DataFrame) -> DataFrame:
     return duplicates.reject_blocked(prepared, duplicates.find_duplicates(prepared, *claims).filter("blocked"))
-
-
-def _lead_upserts(rows: DataFrame, replaced: DataFrame | None = None) -> list[Upsert]:
-    """Store central rows. The rows that they replace give up their phone and day, unless the new ones keep them."""
-    claims = derive(duplicates.central_claims(rows), is_held="true")
-    if replaced is not None:
-        released = derive(duplicates.central_claims(replaced), is_held="false")
-        claims = aggregate(union_all(claims, released), ["slot", "lead_id", "row_seq"], is_held="max(is_held)")
-    return [
-        Upsert("leads", rows, ["row_seq"], bucket_by="lead_id"),
-        Upsert("central_claims", claims, ["slot", "row_seq"], keep="is_held", bucket_by="slot"),
-    ]

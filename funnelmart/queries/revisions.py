@@ -1,10 +1,14 @@
 """Sellers' submissions: validating, syncing and auditing them."""
 
+from dataclasses import replace
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
-from funnelmart.operators import lead_status, revisions, sellers, tracking, validation
-from funnelmart.operators.frames import aggregate, project
+from funnelmart.functions.literals import literal
+from funnelmart.operators import drafts, lead_status, revisions, sellers, tracking, validation
+from funnelmart.operators.frames import aggregate, project, union_all
 from funnelmart.plans import desk, sync
 from funnelmart.queries.defaults import SETTINGS, SYNC_SETTINGS, new_store
 from funnelmart.session import checkpoint, new_workspace
@@ -59,7 +63,8 @@ def sync_acknowledgements(spark: SparkSession, data_dir: str, settings: Settings
     """Sync into a new lead store, and return every tracking row as its seller then sees it, with its decision."""
     sources = Sources(spark, data_dir)
     store = sync.open_lead_store(sources, new_workspace(spark, "leads"))
-    sync.sync_submissions(store, sync.track_submissions(store, sources[schemas.SUBMISSIONS]), sources, settings)
+    sync.track_submissions(store, sources)
+    sync.sync_submissions(store, None, sources, settings)
     return project(
         store.read("submissions").join(project(store.read("acknowledgements"), "row_seq", "action"), "row_seq", "left"),
         "row_seq", "lead_id", "seller_id", "action", "status", "error", "revision", "synced_revision",
@@ -70,11 +75,26 @@ def sync_acknowledgements(spark: SparkSession, data_dir: str, settings: Settings
 def lead_desk_cycle(spark: SparkSession, data_dir: str, settings: Settings = SYNC_SETTINGS) -> DataFrame:
     """Reopen, resolve, submit, sync and close in one pass; return each lead's status before and its standing after."""
     sources = Sources(spark, data_dir)
-    standings = desk.run_desk_cycle(sources, new_workspace(spark, "leads"), settings)
+    standings = desk.run_desk_cycle(sources, new_workspace(spark, "leads"), settings).drop("error")
     given = aggregate(sources[schemas.SUBMISSIONS], ["lead_id"], status_before="max_by(status, row_seq)")
     return project(standings.join(given, "lead_id"), "lead_id", "seller_id", "status_before", *standings.columns[2:])
 
 
+def save_submit_sync(spark: SparkSession, data_dir: str, settings: Settings = SYNC_SETTINGS) -> DataFrame:
+    """Save, submit and sync as last month began, as this month began, and now; return every lead after each pass.
+
+    The first two passes take the saves made before them, and the last takes all the rest.
+    """
+    sources, output, passes = Sources(spark, data_dir), new_workspace(spark, "leads"), []
+    this_month = datetime(settings.as_of.year, settings.as_of.month, 1)
+    for number, until in enumerate([(this_month - timedelta(1)).replace(day=1), this_month, None], 1):
+        saves = sources[schemas.SUBMISSIONS].filter(f"updated_at < {literal(until)}" if until else "true")
+        standings = desk.run_entry_pass(sources, output, replace(settings, as_of=until or settings.as_of), saves)
+        columns = ("status", "revision", "error", "action", "central_checksum", "last_sync", "last_error")
+        passes.append(project(standings, f"{number} AS pass_no", "lead_id", "seller_id", *columns))
+    return union_all(*passes)
+
+
 def revision_audit_log(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Write the audit log and the sellers' history of a first sync, and return the log."""
     decisions = checkpoint(sync.preview_decisions(Sources(spark, data_dir), settings))
@@ -114,7 +134,8 @@ def seller_sync_status(spark: SparkSession, data_dir: str, settings: Settings =
 
 def apply_draft_edits(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Each lead after its seller's saves: new ones as drafts, origin fields locked, and closed ones refusing edits."""
-    return desk.apply_saves(new_store(spark, "desk"), Sources(spark, data_dir))
+    saved = desk.apply_saves(new_store(spark, "desk"), Sources(spark, data_dir))
+    return project(saved, "lead_id", "status", "revision", "edits", "refused", *drafts.FIELDS)
 
 
 def submit_drafts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dropped CSV and XLSX exports as tables.
+"""CSV and XLSX exports, held as the bytes of a table row each, as tables of records.
 
 Exports differ in column order and may be broken, so each is decoded on its own. Spark spreads the files over the
 executors, and everything after decoding is ordinary table work.
@@ -7,13 +7,11 @@ executors, and everything after decoding is ordinary table work.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from funnelmart.functions.literals import literal
 from funnelmart.functions.text import trimmed
 from funnelmart.operators.frames import aggregate, project
-from funnelmart.operators.ordering import number_rows
-from funnelmart.operators.skew import NO_HOT_KEYS, join_lookup
+from funnelmart.operators.skew import join_lookup
 from funnelmart.sources import decoding
 
 # Office programs keep lock files, named with a leading tilde, beside open documents.
@@ -86,32 +84,3 @@ def profile_files(files: DataFrame, sample_length: int = 40) -> DataFrame:
         sample=f"coalesce(substring(get(example, position), 1, {sample_length}), '')",
         row_count="row_count",
     )
-
-
-def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a real folder, with their content. :func:`as_export_files` makes them loadable."""
-    return spark.read.format("binaryFile").load(path)
-
-
-def as_export_files(
-    dropped: DataFrame, folder: str, handled: DataFrame | None = None, order: Sequence[str] = ("dropped_at", "path")
-) -> DataFrame:
-    """Files from a real folder as rows of the ``export_files`` table, numbered by modification time and path.
-
-    ``handled`` is a file log. Files that it lists under the same name and time are left out, and new files are
-    numbered after it, so a folder can be polled without moving anything out of it.
-    """
-    files = project(
-        dropped,
-        "path",
-        "content",
-        file_name="substring_index(path, '/', -1)",
-        dropped_at="CAST(modificationTime AS timestamp_ntz)",
-    )
-    listing, last_id = files.drop("content"), 0
-    if handled is not None:
-        listing = listing.join(handled, ["file_name", "dropped_at"], "left_anti")
-        last_id = aggregate(handled, last_id="coalesce(max(file_id), 0)").collect()[0].last_id
-    numbered, _ = number_rows(listing, order, "file_id", after=last_id)
-    found = join_lookup(files, project(numbered, "path", "file_id"), "path", "inner", hot=NO_HOT_KEYS)
-    return project(found, "file_id", f"{literal(folder)} AS folder", "file_name", "dropped_at", "content")

@@ -17,6 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
+        self._spark = spark
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -41,6 +42,15 @@ class Folder:
         """The bytes in all files under the folder."""
         return self._fs.getContentSummary(self._path(self.root)).getLength()
 
+    def edition(self, name: str) -> str:
+        """A digest of the address, size and modification time of a file, or of all files under a subfolder."""
+        status = self._fs.getFileStatus(self._path(self.path(name)))
+        if status.isFile():
+            return f"{status.getPath().toString()}/{status.getLen()}/{status.getModificationTime()}"
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path(name))
+        digest = "concat_ws('/', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+        return files.selectExpr(digest).first()[0]
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
         entries = self._fs.listStatus(self._path(self.path(subfolder))) if self.exists(subfolder) else []

@@ -1,18 +1,18 @@
 """An output folder whose tables change together or not at all.
 
-Spark writes every change to a new subfolder of ``tables/``. A small JSON file in ``versions/`` then names the
-subfolders that make up each table, along with the job's progress. Readers go by the newest such file, so a run
-that stops half way changes nothing and can simply be repeated. Nothing is ever overwritten or deleted.
+Spark writes every change to a new subfolder of ``tables/``. A small JSON file in ``versions/`` then points to the
+current folders of each table, and holds the job's progress. Readers go by the newest such file, so a run that stops
+half way changes nothing and can simply be repeated. Nothing is ever overwritten or deleted.
 
-A table with ``bucket_by`` is partitioned by a hash of that column, so a batch reads and rewrites only the buckets
-of its own keys. A store has one writer at a time: committing on top of a version that is no longer the newest fails.
+The folders hold exactly a table's current rows, as plain Parquet that any tool can read. A store has one writer at a
+time: committing on top of a version that is no longer the newest fails.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -20,16 +20,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelmart.functions.literals import quoted
-from funnelmart.operators.frames import aggregate, derive, project, union_all
-from funnelmart.operators.skew import narrowed_to
 from funnelmart.session import concurrently
 from funnelmart.sources import csv_files
 from funnelmart.sources.filesystem import Folder
 
-BUCKETS_SETTING = "spark.funnelmart.storeBuckets"
-# Beyond this many additions, a bucket's next write merges them.
-MAX_UNMERGED = 24
+PARTITION = "_part"
+_COMMIT = "_commit"
 
 log = logging.getLogger(__name__)
 
@@ -46,26 +42,15 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to the table. Small additions are merged once, and no row is rewritten twice."""
+    """Add ``rows``, which have all of the table's columns.
 
-    table: str
-    rows: DataFrame
-    bucket_by: str | None = None
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """Add ``rows``, one per ``key``, in place of stored rows with that key. Rows that fail ``keep`` are deletions.
-
-    Only the changed rows are written, until a bucket has so many changes that it is rewritten. A key must always
-    have the same ``bucket_by`` value.
+    Rows with a ``_part`` column are partitioned by it, and the partitions named in ``instead_of`` give way to them.
     """
 
     table: str
     rows: DataFrame
-    key: Sequence[str]
-    keep: str = "true"
-    bucket_by: str | None = None
+    instead_of: Collection[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -76,8 +61,8 @@ class Alias:
     of: str
 
 
-Change = Replace | Append | Upsert | Alias
-Entry = dict[str, Any]
+# A change that takes Spark jobs to work out may be given as a function, so that those run side by side too.
+type Change = Replace | Append | Alias | Callable[[Store], Replace | Append | Alias]
 
 
 class Store:
@@ -95,7 +80,7 @@ class Store:
         saved = self._last_readable(recover)
         self.is_recovered = saved.get("version", 0) != self.version
         self.state: dict[str, Any] = saved.get("state", {})
-        self._tables: dict[str, Entry] = saved.get("tables", {})
+        self._tables: dict[str, dict[str, Any]] = saved.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -105,43 +90,47 @@ class Store:
         return sorted(self._tables)
 
     def paths(self, table: str) -> list[str]:
-        """The folders that hold a table's files, oldest first."""
-        return sorted(self.folder.path(part) for parts in self._tables[table]["parts"].values() for part in parts)
+        """The folders that hold a table's current rows and nothing else, oldest first."""
+        return list(map(self.folder.path, self._tables[table]["folders"]))
+
+    def scan(self, table: str) -> DataFrame:
+        """A table's rows with their ``_part`` column, if they have one, by which Spark can skip folders."""
+        entry, paths = self._tables[table], self.paths(table)
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        if entry["format"] == "csv":
+            return reader.options(**csv_files.READ_OPTIONS, lineSep="\n").csv(paths)
+        if paths and _partition_of(paths[0]):
+            return reader.option("basePath", paths[0].rsplit("/", 2)[0]).parquet(*paths).drop(_COMMIT)
+        return reader.parquet(*paths)
 
     def read(self, table: str) -> DataFrame:
-        """A table's current rows."""
-        return self._read(self._tables[table], self._tables[table]["parts"].values())
+        """A table's rows."""
+        return self.scan(table).drop(PARTITION)
 
     def get(self, table: str) -> DataFrame | None:
         """Like :meth:`read`, with ``None`` for a table that has not been written yet."""
         return self.read(table) if table in self else None
 
-    def matching(self, table: str, batch: DataFrame) -> DataFrame:
-        """The rows whose ``bucket_by`` value occurs in the batch's column of that name. Other buckets stay unread."""
-        entry = self._tables[table]
-        touched = {str(row.bucket) for row in project(batch, bucket=_bucket(entry)).distinct().collect()}
-        rows = self._read(entry, (parts for bucket, parts in entry["parts"].items() if bucket in touched))
-        return narrowed_to(rows, batch, entry["bucket_by"])
-
     def commit(self, *changes: Change, state: Mapping[str, Any] | None = None) -> None:
         """Write all changes, each to a different table, then make them and the ``state`` entries visible at once."""
-        self._commit(changes, MAX_UNMERGED, {**self.state, **(state or {})})
-
-    def compact(self) -> None:
-        """Merge now what later writes would merge in time. Many small folders slow readers down."""
-        unmerged = (table for table, entry in self._tables.items() if _to_merge(entry, 1))
-        self._commit([Append(table, self.read(table).limit(0)) for table in unmerged], 1, self.state)
+        written = concurrently(self.spark, (partial(self._write, change) for change in changes))
+        if len(dict(written)) < len(written):
+            raise ValueError(f"a commit changes a table twice: {sorted(table for table, _ in written)}")
+        version, state, tables = self.version + 1, self.state | dict(state or {}), self._tables | dict(written)
+        saved = json.dumps({"version": version, "state": state, "tables": tables})
+        self.folder.create_text(f"versions/{_version_name(version)}.json", saved)
+        self.version, self.state, self._tables = version, state, tables
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced rows and stopped runs, for an operator to delete once no reader needs them."""
-        used = {path.partition("/_bucket=")[0] for table in self._tables for path in self.paths(table)}
-        folders = (
-            self.folder.path(f"tables/{table}/{part}")
-            for table in self.folder.names("tables")
-            for part in self.folder.names(f"tables/{table}")
-            if part < _version_name(self.version + 1)
-        )
-        return [folder for folder in folders if folder not in used]
+        used, unused = {folder for entry in self._tables.values() for folder in entry["folders"]}, []
+        for table in self.folder.names("tables"):
+            for commit in self.folder.names(f"tables/{table}"):
+                folder = f"tables/{table}/{commit}"
+                if folder not in used and commit < f"{_COMMIT}={_version_name(self.version + 1)}":
+                    parts = self._partition_folders(folder)
+                    unused += [folder] if used.isdisjoint(parts) else [part for part in parts if part not in used]
+        return list(map(self.folder.path, unused))
 
     def _last_readable(self, recover: bool) -> dict[str, Any]:
         for version in range(self.version, 0, -1):
@@ -154,87 +143,31 @@ class Store:
                 log.warning("version %d of %s is unreadable", version, self.folder.root)
         return {}
 
-    def _read(self, entry: Entry, buckets: Iterable[list[str]]) -> DataFrame:
-        buckets = [list(map(self.folder.path, parts)) for parts in buckets]
-        bases, later = [paths[0] for paths in buckets], [path for paths in buckets for path in paths[1:]]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        if entry.get("format") == "csv":
-            return reader.options(**csv_files.READ_OPTIONS, lineSep="\n").csv(bases)
-        if "key" not in entry or not later:
-            return reader.parquet(*bases, *later).filter(entry.get("keep", "true"))
-        changes = reader.parquet(*later)
-        # Folder names start with the version, so the greatest path holds a key's newest row.
-        row = f"max_by(struct({', '.join(map(quoted, changes.columns))}), _metadata.file_path)"
-        newest = project(aggregate(changes, entry["key"], newest=row), "newest.*")
-        return _overlay(reader.parquet(*bases), project(changes, *entry["key"]), newest).filter(entry["keep"])
-
-    def _commit(self, changes: Sequence[Change], max_unmerged: int, state: dict[str, Any]) -> None:
-        name = _version_name(self.version + 1)
-        writes = (partial(self._write, change, f"{name}-{uuid.uuid4().hex[:12]}", max_unmerged) for change in changes)
-        tables = self._tables | dict(zip((change.table for change in changes), concurrently(self.spark, writes)))
-        saved = {"version": self.version + 1, "state": state, "tables": tables}
-        self.folder.create_text(f"versions/{name}.json", json.dumps(saved))
-        self.version, self.state, self._tables = self.version + 1, state, tables
-
-    def _write(self, change: Change, part: str, max_unmerged: int) -> Entry:
+    def _write(self, change: Change) -> tuple[str, dict[str, Any]]:
+        change = change(self) if callable(change) else change
         if isinstance(change, Alias):
-            return self._tables[change.of]
-        name, rows = f"tables/{change.table}/{part}", change.rows
+            return change.table, self._tables[change.of]
+        folder = f"tables/{change.table}/{_COMMIT}={_version_name(self.version + 1)}-{uuid.uuid4().hex[:12]}"
+        path, rows = self.folder.path(folder), change.rows
         if isinstance(change, Replace):
             options = csv_files.WRITE_OPTIONS if change.format == "csv" else {}
-            rows.write.save(self.folder.path(name), change.format, partitionBy=change.partition_by, **options)
-            return {"schema": rows.schema.jsonValue(), "format": change.format, "parts": {"": [name]}, "merged": {}}
-
-        entry = self._entry_for(change)
-        if merging := _to_merge(entry, max_unmerged):
-            old = self._read(entry, merging.values())
-            rows = _overlay(old, project(rows, *entry["key"]), rows) if "key" in entry else union_all(old, rows)
-        written = {"": name}
-        if "bucket_by" in entry:
-            spread = derive(rows, _bucket=_bucket(entry)).hint("rebalance", "_bucket")
-            spread.write.parquet(self.folder.path(name), partitionBy="_bucket")
-            written = {sub.partition("=")[2]: f"{name}/{sub}" for sub in self.folder.names(name) if "=" in sub}
-        else:
-            rows.write.parquet(self.folder.path(name))
-
-        parts = {bucket: old[: len(old) - len(merging.get(bucket, ()))] for bucket, old in entry["parts"].items()}
-        parts |= {bucket: [*parts.get(bucket, ()), folder] for bucket, folder in written.items()}
-        merged = entry["merged"] | {bucket: len(parts[bucket]) for bucket in merging}
-        return entry | {"parts": {bucket: folders for bucket, folders in parts.items() if folders}, "merged": merged}
-
-    def _entry_for(self, change: Append | Upsert) -> Entry:
-        """The table's entry with any new columns. Its number of buckets is fixed by the first write."""
-        entry = self._tables.get(change.table)
-        if entry is None:
-            entry = {"schema": StructType().jsonValue(), "parts": {}, "merged": {}}
-            if change.bucket_by:
-                count = self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism))
-                entry |= {"bucket_by": change.bucket_by, "buckets": int(count)}
-        known = StructType.fromJson(entry["schema"])
-        schema = StructType([*known, *(column for column in change.rows.schema if column.name not in known.names)])
-        keyed = {"key": list(change.key), "keep": change.keep} if isinstance(change, Upsert) else {}
-        return entry | keyed | {"schema": schema.jsonValue()}
-
-
-def _version_name(version: int) -> str:
-    return f"{version:012d}"
+            rows.write.save(path, change.format, partitionBy=change.partition_by, **options)
+            return change.table, {"schema": rows.schema.jsonValue(), "format": change.format, "folders": [folder]}
 
+        is_partitioned = PARTITION in rows.columns
+        rows.write.options(**change.options).parquet(path, partitionBy=PARTITION if is_partitioned else None)
+        before = self._tables[change.table]["folders"] if change.table in self else []
+        folders = [old for old in before if _partition_of(old) not in change.instead_of]
+        folders += self._partition_folders(folder) if is_partitioned else [folder]
+        return change.table, {"schema": rows.schema.jsonValue(), "format": "parquet", "folders": folders}
 
-def _bucket(entry: Entry) -> str:
-    """Rows without a key are never looked up, so they have a bucket of their own."""
-    key = quoted(entry["bucket_by"])
-    return f"IF({key} IS NULL, -1, pmod(xxhash64({key}), {entry['buckets']}))"
+    def _partition_folders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self.folder.names(folder) if _partition_of(name)]
 
 
-def _to_merge(entry: Entry, max_unmerged: int) -> dict[str, list[str]]:
-    """The last folders of each bucket that has too many: all for a keyed table, else those not merged before."""
-    unmerged = {
-        bucket: parts if "key" in entry else parts[entry["merged"].get(bucket, 1) :]
-        for bucket, parts in entry["parts"].items()
-    }
-    return {bucket: parts for bucket, parts in unmerged.items() if len(parts) > max_unmerged}
+def _version_name(version: int) -> str:
+    return f"{version:012d}"
 
 
-def _overlay(base: DataFrame, changed_keys: DataFrame, replacements: DataFrame) -> DataFrame:
-    merged = union_all(base.join(changed_keys, changed_keys.columns, "left_anti"), replacements)
-    return merged.selectExpr(*map(quoted, base.columns))
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("/")[2].partition(f"{PARTITION}=")[2]

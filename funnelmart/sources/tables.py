@@ -11,14 +11,8 @@ from funnelmart.operators.ordering import number_rows
 from funnelmart.schemas import LEGACY_RENAMED, LEGACY_STATUSES, MissingColumnsError, Table
 from funnelmart.session import checkpoint
 from funnelmart.sources.csv_files import read_csv_layouts
-from funnelmart.sources.export_files import (
-    IS_TEMPORARY,
-    as_export_files,
-    read_drop_folder,
-    read_records,
-    unreadable_files,
-    with_headers,
-)
+from funnelmart.sources.drop_folder import as_export_files, read_drop_folder, with_content
+from funnelmart.sources.export_files import IS_TEMPORARY, read_records, unreadable_files, with_headers
 from funnelmart.sources.filesystem import Folder
 from funnelmart.sources.store import Store
 
@@ -27,6 +21,7 @@ _FILE_ORDER = {
     "_offset": "input_file_block_start()",
     "_record": "monotonically_increasing_id()",
 }
+_BY_POSITION = "numbered_by_position"
 
 log = logging.getLogger(__name__)
 
@@ -67,10 +62,11 @@ def enforce_contract(df: DataFrame, table: Table) -> DataFrame:
     return derive(df, **fixes) if fixes else df
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: Table, by_position: bool = False) -> DataFrame:
     """Read a file, or a folder of files. Paths ending in ``.csv`` or ``.xlsx`` are text; all others are Parquet.
 
-    Text files are matched by header. Rows that come without ``row_seq`` are numbered by file name and position.
+    Text files are matched by header. Rows that come without ``row_seq``, or all if ``by_position``, are numbered by
+    file name and position; see :func:`is_numbered_by_position`.
     """
     if path.lower().endswith(".xlsx"):
         layouts = _read_workbook_layouts(spark, path)
@@ -80,14 +76,20 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
         return empty_table(spark, table)
     layouts = [repair_headers(rows, table) for rows in layouts]
     checked = [enforce_contract(rows, table) for rows in layouts]
-    if "row_seq" in table.columns and any("row_seq" not in rows.columns for rows in layouts):
+    if by_position or ("row_seq" in table.columns and any("row_seq" not in rows.columns for rows in layouts)):
         placed = (rows if "_file" in rows.columns else derive(rows, **_FILE_ORDER) for rows in checked)
         rows, _ = number_rows(union_all(*placed).drop("row_seq"), list(_FILE_ORDER), "row_seq")
+        rows = rows.withMetadata("row_seq", {_BY_POSITION: True})
     else:
         rows = union_all(*checked)
     return rows.drop(*_FILE_ORDER) if "_file" in rows.columns else rows
 
 
+def is_numbered_by_position(rows: DataFrame) -> bool:
+    """Whether ``row_seq`` only gives the order of this reading, so that it may mean other rows in the next."""
+    return _BY_POSITION in rows.schema["row_seq"].metadata
+
+
 class Sources:
     """A folder of raw tables, each named ``<table>.parquet``, ``<table>.csv``, ``<table>.xlsx`` or ``<table>``.
 
@@ -118,6 +120,17 @@ class Sources:
             self._opened[table.name] = self._open(table)
         return self._opened[table.name]
 
+    def reads_from(self, store: Store, table: Table) -> bool:
+        """Whether the table is that store's own."""
+        return store is self._store and table.name in store
+
+    def edition(self, table: Table) -> str | None:
+        """A mark that changes with the table's files, or ``None`` if it has none. The table is opened anew after it."""
+        if table.name in self._replacements or not (name := self._locate(table)):
+            return None
+        self._opened.pop(table.name, None)
+        return self._folder.edition(name)
+
     def require(self, *tables: Table) -> None:
         """Open the tables, raising one error that names every missing column in any of them."""
         missing = {}
@@ -158,7 +171,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 def _read_workbook_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
     files = as_export_files(read_drop_folder(spark, path), "workbooks", order=["path"]).filter(f"NOT {IS_TEMPORARY}")
-    records = checkpoint(read_records(files, "'xlsx_with_dates'", details=["file_name"]))
+    records = checkpoint(read_records(with_content(files), "'xlsx_with_dates'", details=["file_name"]))
     if broken := unreadable_files(records).first():
         raise ValueError(f"{broken.file_name} in {path} is not a readable workbook")
     body, layouts = with_headers(records).filter("record_no > 0"), []

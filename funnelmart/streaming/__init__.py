@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 None of them may use a watermark: a months-old invoice is how a gap gets repaired, and a late event must still take
-its place. Their state therefore never expires, and it is kept in the store's Parquet tables, where it commits
-together with the results and can be queried, not in executor-side state stores.
+its place. Their state therefore never expires. Where a late row can take back an earlier result, the state is kept in
+the store's Parquet tables and commits together with the results. The decision feed never takes anything back, and
+keeps its state in Spark's state store.
 """

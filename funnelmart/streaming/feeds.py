@@ -3,25 +3,26 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelmart.schemas import Table
+from funnelmart.sources.drop_folder import listing
 from funnelmart.sources.store import Change, Store
 
 # By default Spark passes over files that are a week older than the newest, as a restored backup would be.
-_ANY_AGE = {"maxFileAge": "36500d"}
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def read_feed(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive under ``path``, oldest first, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup="true", **_ANY_AGE)
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup="true", **ANY_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def watch_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     """The export files that staff drop into a real folder, as a stream for the two export loaders."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.readStream.format("binaryFile").schema(schema).options(**_ANY_AGE).load(path)
+    return listing(spark.readStream.format("binaryFile").schema(schema).options(**ANY_AGE).load(path))
 
 
 def start(
@@ -36,7 +37,12 @@ def start(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         handle(Store(batch.sparkSession, output), batch, batch_id)
 
-    writer = feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{output}/progress")
+    return launch(feed.writeStream.foreachBatch(on_batch), f"{output}/progress", every)
+
+
+def launch(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
+    """Start a query that keeps its offsets and state under ``progress``, and runs ``every`` so often or just once."""
+    writer = writer.option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -9,12 +9,20 @@ from funnelmart.operators import ledger
 from funnelmart.operators.cleaning import parse_leads
 from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.journeys import first_touch_leads, phoneless_leads
-from funnelmart.operators.lead_status import replay_lead_status
+from funnelmart.operators.lead_status import final_statuses, summarise_days
+from funnelmart.operators.skew import without_keys
 from funnelmart.session import checkpoint
 from funnelmart.settings import Settings
-from funnelmart.sources.store import Append, Change, Replace, Store, Upsert
+from funnelmart.sources.keyed_tables import KeyedTable, by_month, by_series
+from funnelmart.sources.store import Change, Replace, Store
 from funnelmart.streaming.feeds import once_per_batch, start
 
+_LEDGER_ENTRIES = KeyedTable("ledger_entries", ["invoice_id"], by_series("invoice_id"))
+_FIRST_TOUCHES = KeyedTable("first_touches", ["phone"])
+_EVENTS = KeyedTable("lead_events", ["day", "lead_id"], by_month("day"))
+_DAY_SUMMARIES = KeyedTable("status_days", ["lead_id", "day"], by_month("day"))
+_STATUSES = KeyedTable("lead_status", ["lead_id"], by_month("last_event_at"))
+
 
 def stream_monthly_ledger(invoice_lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``monthly_ledger`` in the store at ``output`` current. An invoice split over batches counts once."""
@@ -27,7 +35,7 @@ def stream_daily_leads(leads: DataFrame, output: str, settings: Settings, every:
 
 
 def stream_lead_status(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``lead_status`` current. Leads with new events are replayed from their stored log, so none is too late."""
+    """Keep ``lead_status`` current. No event is too late, and each costs a replay of just its lead's day."""
     return start(events, output, once_per_batch(status_changes), every)
 
 
@@ -35,11 +43,11 @@ def ledger_changes(store: Store, batch: DataFrame) -> list[Change]:
     """What a batch of invoice lines changes in the ledger's store."""
     entries = checkpoint(ledger.ledger_entries(batch))
     if "monthly_ledger" in store:
-        earlier = store.matching("ledger_entries", entries)
+        earlier = _LEDGER_ENTRIES.matching(store, entries)
         totals = ledger.updated_ledger(store.read("monthly_ledger"), earlier, entries)
     else:
         totals = ledger.ledger_totals(entries)
-    return [Append("ledger_entries", entries, bucket_by="invoice_id"), Replace("monthly_ledger", totals)]
+    return [_LEDGER_ENTRIES.append(entries), Replace("monthly_ledger", totals)]
 
 
 def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> list[Change]:
@@ -50,7 +58,7 @@ def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> li
     known = derive(touches, is_new="true")
     counts = [project(phoneless_leads(leads, settings), "lead_date AS day", "channel", leads="1L", with_phone="0L")]
     if "daily_leads" in store:
-        known = union_all(known, store.matching("first_touches", touches))
+        known = union_all(known, _FIRST_TOUCHES.matching(store, touches))
         counts.append(store.read("daily_leads"))
     phones = aggregate(known, ["phone"], now="min(chat)", former="min(IF(is_new, NULL, chat))")
     moves = phones.filter("NOT now <=> former").selectExpr("stack(2, now, 1L, former, -1L) AS (chat, leads)")
@@ -58,13 +66,21 @@ def daily_lead_changes(store: Store, batch: DataFrame, settings: Settings) -> li
         project(moves.filter("chat IS NOT NULL"), "chat.lead_date AS day", "chat.channel", "leads", with_phone="leads")
     )
     daily = aggregate(union_all(*counts), ["day", "channel"], leads="sum(leads)", with_phone="sum(with_phone)")
-    return [Append("first_touches", touches, bucket_by="phone"), Replace("daily_leads", daily.filter("leads > 0"))]
+    return [_FIRST_TOUCHES.append(touches), Replace("daily_leads", daily.filter("leads > 0"))]
 
 
 def status_changes(store: Store, batch: DataFrame) -> list[Change]:
-    """What a batch of lead events changes in the status store."""
-    events = union_all(batch, store.matching("lead_events", batch)) if "lead_events" in store else batch
-    return [
-        Append("lead_events", batch, bucket_by="lead_id"),
-        Upsert("lead_status", replay_lead_status(events), ["lead_id"], bucket_by="lead_id"),
-    ]
+    """What a batch of lead events changes: the summaries of the days that they fall on, and their leads' statuses."""
+    batch = checkpoint(derive(batch, day="date(event_at)"))
+    changed = days = checkpoint(summarise_days(events_to_replay(store, batch)))
+    if _DAY_SUMMARIES.name in store:
+        days = union_all(changed, without_keys(_DAY_SUMMARIES.matching(store, changed), changed, *_DAY_SUMMARIES.key))
+    return [_EVENTS.append(batch), _DAY_SUMMARIES.upsert(changed), _STATUSES.upsert(final_statuses(days))]
+
+
+def events_to_replay(store: Store, batch: DataFrame) -> DataFrame:
+    """A batch of events with their ``day``, and the stored events of the same leads on the same days."""
+    if _EVENTS.name not in store:
+        return batch
+    touched = batch.select(*_EVENTS.key).distinct()
+    return union_all(batch, _EVENTS.matching(store, batch).join(touched, list(_EVENTS.key), "left_semi"))

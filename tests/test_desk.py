@@ -3,12 +3,15 @@
 import random
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from funnelmart import cli, schemas
 from funnelmart.operators import drafts
+from funnelmart.operators.frames import aggregate
+from funnelmart.operators.sellers import SHEET_FAILED
 from funnelmart.plans import desk, sheets, sync
 from funnelmart.queries import revisions, revisions_sql
 from funnelmart.queries.defaults import SETTINGS
@@ -19,6 +22,7 @@ from tests.samples import LISTS, A, B, arrow_table, frame, lead, sources, submis
 from tests.test_revisions import checksum_once_synced, with_phone
 
 LATER = replace(SETTINGS, as_of=SETTINGS.as_of + timedelta(minutes=5))
+GONE = {"seller_id": "gone"}
 
 
 def test_a_later_sync_sees_corrected_phones_and_a_managers_edits(spark, tmp_path):
@@ -45,6 +49,50 @@ def test_a_later_sync_sees_corrected_phones_and_a_managers_edits(spark, tmp_path
     assert rows(tracked, "row_seq", "status") == [(1, "IMPORTED"), (2, "CONFLICT")]
 
 
+def test_a_row_corrected_in_place_is_decided_again_and_every_sync_follows_and_stamps_the_registry(spark, tmp_path):
+    an, binh, *_ = LISTS["sellers"]
+    tables = sources(spark, **LISTS | {"sellers": [an | {"last_error": "Old"}, binh | {"active": "no"}, an | GONE]})
+    store = sync.open_lead_store(tables, str(tmp_path))
+    waiting = submission("y", seller_id="binh")
+    sync.sync_submissions(store, table(spark, "submissions", [submission("x", name=None), waiting]), tables, SETTINGS)
+    assert rows(store.read("sellers"), "seller_id", "last_sync", "last_error") == [
+        ("an", SETTINGS.as_of, None), ("binh", None, None), ("gone", SETTINGS.as_of, None)
+    ]
+
+    # A manager renames one seller, switches one on and strikes one, while the first corrects the rejected row.
+    tables = sources(spark, **LISTS | {"sellers": [an | {"last_error": "Old", "name": "Anh"}, binh]})
+    feed = [submission("x"), waiting, submission("z", **GONE)]
+    sync.sync_submissions(store, table(spark, "submissions", feed), tables, SETTINGS)
+    sync.sync_submissions(store, table(spark, "submissions", feed), tables, LATER)
+    assert rows(sync.decision_log(store), "row_seq", "action", "synced_at", "resolved_at") == [
+        (1, "APPEND", SETTINGS.as_of, None), (1, "REJECT", *[SETTINGS.as_of] * 2), (2, "APPEND", SETTINGS.as_of, None)
+    ]
+    assert rows(store.read("leads"), "lead_id", "seller") == [("x", "Anh"), ("y", "Bình")]
+    assert rows(store.read("sellers"), "last_sync", "last_error") == [(LATER.as_of, None)] * 2
+
+
+def test_a_saved_lead_is_submitted_rejected_corrected_and_imported_on_one_row(spark, tmp_path, monkeypatch):
+    output, saves = str(tmp_path), [with_phone("x", A), with_phone("twin", A)]
+    monday = desk.run_entry_pass(sources(spark, submissions=saves, **LISTS), output, SETTINGS)
+    assert rows(monday, "lead_id", "status", "revision", "error") == [
+        ("twin", "ERROR", 1, "DUPLICATE_REASON_REQUIRED"), ("x", "IMPORTED", 1, "")
+    ]
+
+    tables = sources(spark, submissions=[*saves, with_phone("twin", A, duplicate_reason="Sisters")], **LISTS)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(sync, "sync_submissions", None)
+        desk.run_entry_pass(tables, output, LATER)
+    desk.run_entry_pass(tables, output, SETTINGS)
+    tuesday = desk.run_entry_pass(tables, output, LATER)
+    assert rows(tuesday, "lead_id", "status", "revision", "action", "last_sync") == [
+        ("twin", "IMPORTED", 2, "APPEND", LATER.as_of), ("x", "IMPORTED", 1, None, LATER.as_of)
+    ]
+    store = Store(spark, output)
+    assert rows(store.read("submissions"), "row_seq") == [(1,), (2,)]
+    assert rows(store.read("seller_history"), "row_seq", "action") == [(1, "APPEND"), (2, "APPEND"), (2, "REJECT")]
+    assert rows(store.read("error_queue"), "lead_id", "resolved_at") == [("twin", LATER.as_of)]
+
+
 def test_an_unreadable_sheet_blocks_no_other_and_is_caught_up(spark, tmp_path):
     feed = [submission("x"), submission("y", seller_id="binh"), submission("z", seller_id="gone")]
     tables = sources(spark, submissions=feed, **LISTS)
@@ -56,7 +104,7 @@ def test_an_unreadable_sheet_blocks_no_other_and_is_caught_up(spark, tmp_path):
 
     assert rows(sheets.sweep_sheets(store, str(tmp_path / "damaged"), tables, SETTINGS)) == [
         ("an", "synced", 1, 1, SETTINGS.as_of, None),
-        ("binh", "failed", 0, 0, None, sheets.FAILED),
+        ("binh", "failed", 0, 0, None, SHEET_FAILED),
         ("gone", "inactive", 0, 0, None, None),
     ]
     assert rows(store.read("sellers"), "count(*)", "count(last_sync)", "count(last_error)") == [(4, 1, 1)]
@@ -65,7 +113,7 @@ def test_an_unreadable_sheet_blocks_no_other_and_is_caught_up(spark, tmp_path):
         ("binh", "synced", 1, 1, LATER.as_of, None),
     ]
     queued = rows(store.read("error_queue"), "seller_id", "error", "resolved_at")
-    assert queued == [("binh", sheets.FAILED, LATER.as_of)]
+    assert queued == [("binh", SHEET_FAILED, LATER.as_of)]
     assert rows(store.read("leads"), "lead_id") == [("x",), ("y",)]
 
 
@@ -101,22 +149,25 @@ def test_the_desk_from_the_command_line_sees_leads_that_arrive_between_syncs(spa
     assert rows(store.read("submissions"), "status") == [("IMPORTED",)]
 
 
-def test_a_whole_pass_equals_its_steps_in_sql(spark, data_dir):
+def _apply(connection, sql: str, by_row: bool = False) -> None:
+    """Write a step's result to ``submissions``: to each lead's current row, or to the row that it names."""
     is_current = "s.row_seq IN (SELECT max(row_seq) FROM submissions GROUP BY lead_id) AND s.lead_id = step.lead_id"
+    connection.execute(f"CREATE OR REPLACE TABLE step AS {sql}")
+    columns = set(connection.table("step").columns) & set(connection.table("submissions").columns) - {"row_seq"}
+    changes = ", ".join(f"{name} = step.{name}" for name in columns)
+    rows_match = "s.row_seq = step.row_seq" if by_row else is_current
+    connection.execute(f"UPDATE submissions s SET {changes} FROM step WHERE {rows_match}")
+
+
+def test_a_whole_pass_equals_its_steps_in_sql(spark, data_dir):
     with duck(data_dir) as connection:
         connection.execute("CREATE TABLE given AS FROM submissions; DROP VIEW submissions")
         connection.execute("CREATE TABLE submissions AS SELECT *, NULL::VARCHAR AS decided FROM given")
-
-        def apply(sql: str, rows_match: str = is_current) -> None:
-            connection.execute(f"CREATE OR REPLACE TABLE step AS {sql}")
-            columns = set(connection.table("step").columns) & set(connection.table("submissions").columns) - {"row_seq"}
-            changes = ", ".join(f"{name} = step.{name}" for name in columns)
-            connection.execute(f"UPDATE submissions s SET {changes} FROM step WHERE {rows_match}")
-
+        apply = partial(_apply, connection)
         for sql in (revisions_sql.REOPENED_LEADS, revisions_sql.RESOLVED_CONFLICTS, revisions_sql.SUBMITTED_DRAFTS):
             apply(sql)
         connection.execute(f"CREATE TABLE synced AS {revisions_sql.WITH_SYNC} FROM synced_leads")
-        apply(f"SELECT *, action AS decided FROM ({revisions_sql.ACKNOWLEDGED_ROWS})", "s.row_seq = step.row_seq")
+        apply(f"SELECT *, action AS decided FROM ({revisions_sql.ACKNOWLEDGED_ROWS})", by_row=True)
         apply(revisions_sql.CLOSED_LEADS)
         connection.execute("CREATE OR REPLACE VIEW leads AS FROM synced")
         expected = connection.execute(f"""{revisions_sql.WITH_SYNC}
@@ -126,6 +177,44 @@ def test_a_whole_pass_equals_its_steps_in_sql(spark, data_dir):
     assert_same_rows(revisions.lead_desk_cycle(spark, data_dir), expected)
 
 
+def test_three_entry_passes_equal_saves_by_hand_and_the_other_steps_in_sql(spark, data_dir):
+    saves = sorted(by_hand.read(data_dir, "submissions"), key=lambda row: (row["updated_at"], row["row_seq"]))
+    central = {row["lead_id"]: row for row in by_hand.read(data_dir, "leads")}
+    names = {row["seller_id"]: row["name"] for row in by_hand.read(data_dir, "sellers")}
+    tracked, expected = {}, []
+
+    def save(row: dict) -> None:
+        lead_id, cells = row["lead_id"], {name: row[name] or "" for name in drafts.EDITABLE_FIELDS}
+        if lead_id not in tracked and lead_id in central:
+            kept = {name: central[lead_id].get(name) for name in (*drafts.FIELDS, "revision")}
+            tracked[lead_id] = row | kept | {"status": "IMPORTED", "error": ""}
+        elif lead_id not in tracked and cells["name"].strip():
+            stamped = {"date_raw": str(row["updated_at"].date()), "seller": names.get(row["seller_id"], row["seller"])}
+            tracked[lead_id] = row | stamped | {"status": "DRAFT", "revision": 0}
+        if lead_id in tracked and any((tracked[lead_id][name] or "") != value for name, value in cells.items()):
+            tracked[lead_id] |= cells | {"status": "DRAFT"}
+
+    with duck(data_dir) as connection:
+        connection.execute("DROP VIEW submissions")
+        for number, now in enumerate([datetime(2026, 12, 1), datetime(2027, 1, 1), datetime(2027, 1, 6, 6)], 1):
+            while saves and (number == 3 or saves[0]["updated_at"] < now):
+                save(saves.pop(0))
+            connection.register("saved", arrow_table("submissions", tracked.values()))
+            connection.execute("CREATE OR REPLACE TABLE submissions AS SELECT *, NULL::VARCHAR AS decided FROM saved")
+            _apply(connection, f"SELECT *, errors AS error FROM ({revisions_sql.SUBMITTED_DRAFTS})")
+            connection.execute(f"CREATE TABLE synced_{number} AS {revisions_sql.WITH_SYNC} FROM synced_leads")
+            _apply(connection, f"SELECT *, action AS decided FROM ({revisions_sql.ACKNOWLEDGED_ROWS})", by_row=True)
+            connection.execute(f"CREATE OR REPLACE VIEW leads AS FROM synced_{number}")
+            expected += connection.execute(f"""{revisions_sql.WITH_SYNC}
+                SELECT {number}, s.lead_id, s.seller_id, status, coalesce(s.revision, 0), error, decided, md5(c.image),
+                    IF(is_active, TIMESTAMP '{now}', last_sync), IF(is_active, NULL, last_error)
+                FROM submissions s LEFT JOIN registry r ON r.seller_id = s.seller_id
+                LEFT JOIN central c ON c.lead_id = s.lead_id""").fetchall()
+            stored = connection.table("submissions")
+            tracked = {row["lead_id"]: row for row in (dict(zip(stored.columns, cells)) for cells in stored.fetchall())}
+    assert_same_rows(revisions.save_submit_sync(spark, data_dir), expected)
+
+
 def _saved_by_hand(saves: list[dict], events: list[dict], leads: list[dict], sellers: list[dict]) -> list[tuple]:
     def cells(row: dict, fields=drafts.FIELDS) -> dict:
         return {field: row.get(field) or "" for field in fields}
@@ -160,7 +249,8 @@ def test_saves_on_the_sample_tables(spark, data_dir):
     assert_same_rows(revisions.apply_draft_edits(spark, data_dir), _saved_by_hand(*tables))
 
 
-def test_saves_of_hot_leads_between_many_closings(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("first_run_hours", [0, 70])
+def test_saves_of_hot_leads_between_many_closings(spark, tmp_path, as_if_large, first_run_hours):
     chance = random.Random(3)
 
     def somewhen(number: int, time_column: str) -> dict:
@@ -177,8 +267,14 @@ def test_saves_of_hot_leads_between_many_closings(spark, tmp_path, as_if_large):
         for n in range(900)
     ]
     leads = [submission(lead_id, 4, name="v0") for lead_id in ("hot", *(f"cold{n}" for n in range(20)))]
-    store = Store(spark, str(tmp_path))
-    saved = desk.apply_saves(store, sources(spark, submissions=saves, lead_events=events * 2, leads=leads, **LISTS))
+    store, halfway = Store(spark, str(tmp_path)), datetime(2026, 9, 1) + timedelta(hours=first_run_hours)
+    tables = sources(spark, submissions=saves, lead_events=events * 2, leads=leads, **LISTS)
+    early_events = tables[schemas.LEAD_EVENTS].filter(f"event_at < '{halfway}'")
+    first = desk.apply_saves(store, tables, tables[schemas.SUBMISSIONS].filter(f"updated_at < '{halfway}'"), early_events)
+    runs = first.selectExpr("*", "1 AS run").unionByName(desk.apply_saves(store, tables).selectExpr("*", "2 AS run"))
+    columns = {name: f"max_by({name}, run)" for name in ("status", "revision", "edits", "refused", *drafts.FIELDS)}
+    runs = runs.drop("refused").join(aggregate(store.read("refused_saves"), ["lead_id"], n="count(*)"), "lead_id", "left")
+    saved = aggregate(runs, ["lead_id"], **columns | {"edits": "sum(edits)", "refused": "coalesce(max(n), 0)"})
     expected = _saved_by_hand(saves, events, leads, LISTS["sellers"])
     assert_same_rows(saved, expected)
     reasons = rows(store.read("refused_saves"), "reason")

@@ -11,7 +11,7 @@ from funnelmart.plans import ingest
 from funnelmart.queries import cleaning_sql, exports, funnel_sql, jobs, quality_sql, revisions_sql
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources import export_files
-from funnelmart.sources.export_files import read_drop_folder
+from funnelmart.sources.drop_folder import read_drop_folder
 from tests import by_hand
 from tests.comparing import assert_same_rows, duck, fetch, rows
 from tests.samples import (

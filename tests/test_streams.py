@@ -4,14 +4,17 @@ They run here as they would on large data: nothing is broadcast, and keys are pr
 """
 
 import os
+import random
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from funnelmart.operators.lead_status import TRANSITIONS
 from funnelmart.operators.revisions import lead_outcomes
 from funnelmart.queries.defaults import SETTINGS
 from funnelmart.sources.store import Store
@@ -31,6 +34,7 @@ from tests.samples import (
     line,
     sources,
     submission,
+    table,
     till_export,
 )
 
@@ -51,10 +55,11 @@ class Feed:
         self.batches += 1
         return self._run()
 
-    def redeliver(self) -> Store:
-        """As after a crash between the store's commit and Spark's own."""
-        for name in (f"{self.batches - 1}", f".{self.batches - 1}.crc"):
-            (self.output / "progress" / "commits" / name).unlink()
+    def redeliver(self, *queries: str) -> Store:
+        """As after a crash between the output's commit and Spark's own, in the stream or in its named ``queries``."""
+        for query in queries or [""]:
+            for name in (f"{self.batches - 1}", f".{self.batches - 1}.crc"):
+                (self.output / "progress" / query / "commits" / name).unlink()
         return self._run()
 
     def _run(self) -> Store:
@@ -108,6 +113,29 @@ def test_a_late_event_changes_what_later_ones_meant(spark, tmp_path):
     ]
 
 
+def test_a_late_event_replays_its_own_day_and_not_the_leads_whole_log(spark, tmp_path):
+    chance, start = random.Random(2), datetime(2026, 1, 1)
+    log = [
+        {"event_id": n, "lead_id": "x", "event_type": chance.choice(list(TRANSITIONS)[1:])}
+        | {"event_at": start + timedelta(hours=n // 2 * 4)}
+        for n in range(720)
+    ]
+    late = {"event_id": 999, "lead_id": "x", "event_type": "create", "event_at": datetime(2026, 1, 3, 9)}
+    feed = Feed(spark, tmp_path, "lead_events", summaries.stream_lead_status)
+    store = feed.deliver(*log)
+    assert rows(store.read("lead_status"), "status", "refused") == [(None, 720)]
+    batch = table(spark, "lead_events", [late]).selectExpr("*", "date(event_at) AS day")
+    assert summaries.events_to_replay(store, batch).count() == 12 + 1
+
+    status, revision, refused = None, 0, 0
+    for event in sorted([*log, late], key=itemgetter("event_at", "event_id")):
+        allowed, result = TRANSITIONS[event["event_type"]]
+        revision += status in allowed and event["event_type"] == "submit_ok"
+        status, refused = (result, refused) if status in allowed else (status, refused + 1)
+    final = feed.deliver(late, log[30]).read("lead_status")
+    assert rows(final, "status", "revision", "refused", "events") == [(status, revision, refused, 721)] and revision
+
+
 def test_invoice_files_are_remembered_across_batches(spark, tmp_path):
     tables = sources(spark)
     feed = Feed(
