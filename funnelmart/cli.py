@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
 from funnelmart.operators.checks import QualityError
-from funnelmart.plans import customer_totals, desk, ingest, refresh, sheets, sync
+from funnelmart.plans import customer_totals, desk, ingest, lead_sheet, refresh, sheets, sync
 from funnelmart.plans.business_day import run_business_day
 from funnelmart.plans.dashboard import MART_ORDER, export_marts
 from funnelmart.plans.migration import migrate_legacy_export
@@ -22,10 +22,11 @@ from funnelmart.queries import cleaning, customers, exports, funnel, jobs, outlo
 from funnelmart.session import job_session
 from funnelmart.settings import Settings
 from funnelmart.sources.csv_files import WRITE_OPTIONS, format_for_export
-from funnelmart.sources.export_files import read_drop_folder
+from funnelmart.sources.drop_folder import read_drop_folder
 from funnelmart.sources.store import Store
 from funnelmart.sources.tables import Sources, read_table
 from funnelmart.streaming import loads, summaries
+from funnelmart.streaming.decision_feed import stream_decision_feed
 from funnelmart.streaming.feeds import read_feed, watch_drop_folder
 
 log = logging.getLogger("funnelmart")
@@ -40,6 +41,7 @@ FEEDS = {
     "invoice-exports": schemas.EXPORT_FILES,
     "contact-exports": schemas.EXPORT_FILES,
     "lead-revisions": schemas.SUBMISSIONS,
+    "decision-feed": schemas.SUBMISSIONS,
     "lead-status": schemas.LEAD_EVENTS,
     "monthly-ledger": schemas.INVOICE_LINES,
     "daily-leads": schemas.LEADS,
@@ -116,12 +118,22 @@ class Commands:
         edits = read_table(self.spark, self.options.edits, schemas.CELL_EDITS).withColumnRenamed("lead_row", "row_seq")
         sync.edit_leads(sync.open_lead_store(self.sources, self.options.output), edits, self.options.edits)
 
+    def reload_leads(self) -> bool:
+        """Make the central lead table equal to a new export of the lead sheet, and log what changed."""
+        outcome = lead_sheet.reload_lead_sheet(self._store(), self.options.sheet, self.settings)
+        _show(outcome.changes.groupBy("change").count())
+        return outcome.has_shrunk
+
+    def enter(self) -> None:
+        """Apply the sellers' new saves, submit the drafts and sync them, in one pass."""
+        _show(desk.run_entry_pass(self.sources, self.options.output, self.settings).groupBy("status").count())
+
     def desk(self) -> None:
         """Reopen, resolve conflicts, submit drafts, sync and close, in one pass."""
         _show(desk.run_desk_cycle(self.sources, self.options.output, self.settings).groupBy("status").count())
 
     def apply_saves(self) -> None:
-        """Replay the sellers' saves into their leads, and list those that were refused."""
+        """Apply the sellers' new saves to their tracking rows, and list those that were refused."""
         _show(desk.apply_saves(self._store(), self.sources).groupBy("status").count())
 
     def submit_drafts(self) -> None:
@@ -172,17 +184,16 @@ class Commands:
             "invoice-exports": lambda: loads.stream_invoice_exports(feed, self.sources, output, self.settings, every),
             "contact-exports": lambda: loads.stream_contact_exports(feed, self.sources, output, self.settings, every),
             "lead-revisions": lambda: loads.stream_lead_revisions(feed, self.sources, output, self.settings, every),
+            "decision-feed": lambda: stream_decision_feed(feed, self.sources, output, self.settings, every),
             "lead-status": lambda: summaries.stream_lead_status(feed, output, every),
             "monthly-ledger": lambda: summaries.stream_monthly_ledger(feed, output, every),
             "daily-leads": lambda: summaries.stream_daily_leads(feed, output, self.settings, every),
         }
         starters[name]().awaitTermination()
 
-    def compact(self) -> None:
-        """Merge a store's many small additions, and list the folders that it no longer needs."""
-        store = self._store()
-        store.compact()
-        print(*store.unused_paths(), sep="\n")
+    def unused(self) -> None:
+        """List the folders that a store no longer needs."""
+        print(*self._store().unused_paths(), sep="\n")
 
     def query(self) -> None:
         """Run a ready-made query, and show its first rows or write all of them as CSV."""
@@ -231,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
             continue
         command = commands[name] = choices.add_parser(name.replace("_", "-"), help=method.__doc__)
         command.set_defaults(run=method)
-        if name not in ("release", "compact"):
+        if name not in ("release", "reload_leads", "unused"):
             command.add_argument("--input", required=name != "stream", help="folder of raw tables")
         command.add_argument("--output", required=name != "query", help="folder of the store that the job keeps")
         command.add_argument("--as-of", help="local time of the run, such as 2027-01-06T06:15 (default: now)")
@@ -245,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("--drop-folder", help="read the files in this folder, not the export_files table")
     commands["reopen_leads"].add_argument("lead_ids", nargs="*")
     commands["sweep"].add_argument("--sheets", required=True, help="folder with one sheet per seller")
+    commands["reload_leads"].add_argument("sheet", help="a CSV or XLSX export, or a folder of them with such a name")
     commands["edit_leads"].add_argument("edits", help="table with the columns lead_row, field and value")
     commands["stream"].add_argument("name", choices=FEEDS)
     arrivals = commands["stream"].add_mutually_exclusive_group(required=True)
