@@ -70,13 +70,34 @@ def similarity_classes(
     return union_all(join_groups(members, classes, ["fingerprint"], "doc_id").select(empty.columns), empty)
 
 
-def keep_one_per_class(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the lowest ``doc_id`` in each of the :func:`similarity_classes`, with all its columns."""
+def keep_one_per_class(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, originals: DataFrame | None = None
+) -> DataFrame:
+    """The document with the lowest ``doc_id`` in each of the :func:`similarity_classes`, with all its columns.
+
+    Removing repeated lines takes from a near copy just what makes it one. So ``originals`` may give the documents as
+    they were before, and then only one is kept of each of their classes too. An original counts for the document with
+    its ``doc_id``, provided that it has every line of that document.
+    """
     copies = save(similarity_classes(docs, shingle_words, percent).filter("doc_id != component_id").select("doc_id"))
+    if originals is not None:
+        left = texts_of(docs).join(copies, "doc_id", "left_anti")
+        copies = copies.union(save(_former_copies(left, texts_of(originals), shingle_words, percent)))
     kept = one_row_per_id(docs)
     return kept.join(copies, kept["doc_id"] == copies["doc_id"], "left_anti")
 
 
+def _former_copies(texts: DataFrame, originals: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``doc_id`` of each text whose original is in one class with that of a lower one."""
+    linked = save(similarity_classes(originals, shingle_words, percent).filter("n_links > 0"))
+    lines = r"transform(split(text, '\n'), line -> xxhash64(line))"
+    before = with_notes(project(originals, "doc_id", former_lines=lines), linked)
+    both = project(texts, "doc_id", lines=lines).join(before, "doc_id")
+    members = save(both.filter("size(array_except(lines, former_lines)) = 0").select("doc_id", "component_id"))
+    ranked = with_group_totals(members, ["component_id"], "doc_id", first_id="min(doc_id)")
+    return ranked.filter("doc_id != first_id").select("doc_id")
+
+
 @dataclass(frozen=True)
 class _Join:
     """The parts of the join that run inside tasks.

@@ -37,8 +37,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32)
     return project(cleaned, "doc_id", "text", n_exact_lines="bigint(size(exact))", n_near_lines="bigint(size(near))")
 
 
-def drop_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32) -> DataFrame:
-    """Like :func:`dedup_lines`, but with the columns of ``docs`` and without documents that lose all their words.
+def drop_duplicate_lines(
+    docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32, min_words_left: int = 1
+) -> DataFrame:
+    """Like :func:`dedup_lines`, but with the columns of ``docs``. A document cut below ``min_words_left`` goes.
 
     A column ``n_chars`` is recounted where the text changes.
     """
@@ -46,7 +48,8 @@ def drop_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: i
     if "n_chars" in columns:
         recount = f"CAST(length(text) AS {dict(docs.dtypes)['n_chars']})"
         columns["n_chars"] = f"IF({_UNCHANGED}, others.n_chars, {recount})"
-    kept = _cleaned(docs, max_edits, min_fuzzy_chars).filter(f"{_UNCHANGED} OR text RLIKE {_HAS_WORD}")
+    is_long_enough = rf"text RLIKE r'\A(?:\s*+\S++){{{min_words_left}}}'"
+    kept = _cleaned(docs, max_edits, min_fuzzy_chars).filter(f"{_UNCHANGED} OR {is_long_enough}")
     return kept.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
 
 

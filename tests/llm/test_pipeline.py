@@ -36,6 +36,19 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     ]
 
 
+def test_near_copies_of_many_lines_and_stubs_are_not_packed(spark, tmp_path):
+    lines = [prose(20 + n, 30) for n in range(12)]
+    changed = [[*line[:15], "altogether", *line[16:]] if n % 4 == 0 else line for n, line in enumerate(lines)]
+    quoting, stub = [lines[0], prose(40, 90)], [lines[1], prose(41, 8)]
+    texts = ["\n".join(map(text, one)) for one in (lines, changed, quoting, stub)]
+    folder = _tables(spark, tmp_path, list(enumerate(texts)))
+    assert set(rows(corpus_pipeline.run(spark, folder), "doc_id")) == {(0,), (2,)}
+
+    # Other texts under the same ids are not judged by the folder's.
+    strangers = documents(spark, [(0, text(prose(50, 60))), (1, text(prose(51, 60)))])
+    assert corpus_pipeline.remove_near_duplicates(spark, strangers, folder).count() == 2
+
+
 def test_every_stage_takes_odd_rows_as_its_own_input(spark, tmp_path):
     folder = _tables(spark, tmp_path, with_odd_rows([]))
     docs, every_id = spark.read.parquet(f"{folder}/documents.parquet"), {0, 1, 2, 3, 4, 5, 9001, 9002}
