@@ -19,32 +19,49 @@ from funnelmart.llm.queries import table, tokenizer_file
 from funnelmart.operators.frames import derive
 from funnelmart.session import job_session, save
 
+# The quality rules ask for this many words, and a text that is shortened later must still have them.
+MIN_WORDS = 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Each row is judged by itself on its whole text, however long, so repeated rows stay or go together.
+    """
     return keep_quality(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier line, and drop the documents that lose all their words.
+    """Remove lines within two edits of an earlier line, and drop the documents that this leaves too short.
 
-    Here and in the later stages, rows without a ``doc_id`` go, and rows that share one count once.
+    Of equal lines the first stays, by ``doc_id`` and then position. Texts and lines of any length count whole, and null
+    and empty texts pass. Here and in the later stages, rows without a ``doc_id`` go, and rows that share one count
+    once, with the greatest text.
     """
-    return drop_duplicate_lines(docs)
+    return drop_duplicate_lines(docs, min_words_left=MIN_WORDS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group linked by 80% of five-word shingles. Wordless texts link with none."""
-    return keep_one_per_class(docs, shingle_words=5, percent=80)
+    """Keep the lowest ``doc_id`` of each group linked by 80% of five-word shingles, now or before lines were removed.
+
+    Texts of any length count whole, and wordless ones link with none.
+    """
+    return keep_one_per_class(docs, shingle_words=5, percent=80, originals=table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a ``benchmark`` item. Wordless texts stay."""
+    """Drop the documents that share ten words in a row with a ``benchmark`` item, anywhere in a text of any length.
+
+    Equal texts share their fate, and wordless ones stay.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's token ids in sequences of 2,048. A null or empty text is its end mark alone."""
+    """Place every document's token ids in sequences of 2,048, cutting only the longer ones into pieces.
+
+    A null or empty text is its end mark alone. Pieces of equal length are placed in order of ``doc_id``.
+    """
     return derive(pack_documents(docs, tokenizer_file()), ids_crc32="crc32(ids)")
 
 
