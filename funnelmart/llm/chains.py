@@ -1,15 +1,14 @@
 """Chaining the seed matches between one document and one source, and aligning a chain."""
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
-from operator import ne
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 GAP_COST = 0.1
-# Ways to step over a difference, as words skipped on each side, cheapest first.
-_SKIPS = ((1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2))
 
 
 class Match(NamedTuple):
@@ -83,35 +82,34 @@ def best_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
 
 def align(
-    words: list[int], source: list[int], chain: Sequence[Match], min_words: int, min_percent: int, max_gap_edits: int
+    words: Sequence[int], source: Sequence[int], chain: Sequence[Match], min_words: int, min_percent: int, max_gap_edits: int
 ) -> Iterator[Alignment]:
-    """The passages along a chain that have ``min_words`` words, of which ``min_percent`` need no edit.
+    """The longest passages along a chain that have ``min_words`` words, of which ``min_percent`` need no edit.
 
-    Gaps between matches are aligned exactly and both ends are extended. Where a gap takes over ``max_gap_edits``,
-    or the whole is too unlike, the chain is cut at its worst gap and each part is tried by itself. Of a single
-    match that is too unlike, the long runs of equal words remain.
+    The matches are resolved into runs of equal words, the gaps between those are aligned exactly, and both ends are
+    extended. Where a gap takes over ``max_gap_edits``, the chain is cut and the ends of both parts are extended. A
+    passage begins and ends with equal words, and none lies inside another.
     """
-    inner = [sum(map(ne, words[one.start : one.end], source[one.source_start : one.source_end])) for one in chain]
-    gaps = [
-        word_edits(words[one.end : other.start], source[one.source_end : other.source_start])
-        for one, other in pairwise(chain)
-    ]
-    earning = math.ceil(min_percent / (100 - min_percent)) if min_percent < 100 else len(words) + 1
-    cuts = [0, *(at + 1 for at, edits in enumerate(gaps) if edits > max_gap_edits), len(chain)]
-    parts = list(pairwise(cuts))
-    while parts:
-        low, high = parts.pop()
-        first, last = chain[low], chain[high - 1]
-        start, source_start, left_edits = _extend(words, source, first.start - 1, first.source_start - 1, -1, earning)
-        end, source_end, right_edits = _extend(words, source, last.end, last.source_end, 1, earning)
-        edits, length = left_edits + right_edits + sum(inner[low:high]) + sum(gaps[low : high - 1]), end - start - 1
-        if length >= min_words and 100 * (length - edits) >= min_percent * length:
-            yield Alignment(start + 1, end, source_start + 1, source_end, edits)
-        elif length >= min_words and high - low > 1:
-            worst = max(range(low, high - 1), key=lambda at: (gaps[at], -abs(2 * at - low - high)))
-            parts += [(low, worst + 1), (worst + 1, high)]
-        elif length >= min_words:
-            yield from _equal_runs(words, source, first, min_words)
+    runs = [run for match in chain for run in _equal_runs(np.asarray(words), np.asarray(source), match)]
+    words, source = np.asarray(words).tolist(), np.asarray(source).tolist()
+    found = [Alignment(run.start, run.end, run.source_start, run.source_end, 0) for run in runs]
+    parts: list[list[tuple[Match, int]]] = [[(run, 0)] for run in runs[:1]]
+    for run in runs[1:]:
+        last, edits = parts[-1][-1]
+        overlap = max(last.end - run.start, last.source_end - run.source_start, 0)
+        if overlap < run.length:
+            run = Match(run.start + overlap, run.source_start + overlap, run.length - overlap)
+            gap = word_edits(words[last.end : run.start], source[last.source_end : run.source_start])
+            if gap > max_gap_edits:
+                parts.append([])
+            parts[-1].append((run, edits + gap))
+    for part in parts:
+        found += _passages_along(words, source, part, 2 * min_words, min_percent, max_gap_edits)
+    reached = 0
+    for passage in sorted(found, key=lambda one: (one.start, -one.end, one.edits)):
+        if passage.end - passage.start >= min_words and passage.end > reached:
+            reached = passage.end
+            yield passage
 
 
 def word_edits(one: Sequence[int], other: Sequence[int]) -> int:
@@ -148,31 +146,67 @@ class _FenwickMaximum:
         return best
 
 
-def _equal_runs(words: list[int], source: list[int], match: Match, min_words: int) -> Iterator[Alignment]:
+def _equal_runs(words: np.ndarray, source: np.ndarray, match: Match) -> list[Match]:
+    """The whole runs of equal words that a match touches."""
     shift = match.source_start - match.start
-    pairs = zip(words[match.start : match.end], source[match.source_start : match.source_end])
-    differences = (at for at, (one, other) in enumerate(pairs, match.start) if one != other)
-    for before, end in pairwise([match.start - 1, *differences, match.end]):
-        if end - before > min_words:
-            yield Alignment(before + 1, end, before + 1 + shift, end + shift, 0)
-
-
-def _extend(words: list[int], source: list[int], at: int, source_at: int, step: int, earning: int) -> tuple[int, ...]:
-    """The first places not matched in one direction, and the edits spent. Each edit needs ``earning`` equal words."""
-
-    def run(here: int, there: int) -> int:
-        first = here
-        while 0 <= here < len(words) and 0 <= there < len(source) and words[here] == source[there]:
-            here, there = here + step, there + step
-        return abs(here - first)
-
-    edits, equal = 0, run(at, source_at)
-    while True:
-        at, source_at = at + step * equal, source_at + step * equal
-        for skip, source_skip in _SKIPS:
-            equal = run(at + step * skip, source_at + step * source_skip)
-            if equal >= max(earning, 1) * max(skip, source_skip):
-                at, source_at, edits = at + step * skip, source_at + step * source_skip, edits + max(skip, source_skip)
-                break
-        else:
-            return at, source_at, edits
+    low = match.start - _equal_count(words[: match.start][::-1], source[: match.source_start][::-1])
+    high = match.end + _equal_count(words[match.end :], source[match.source_end :])
+    unequal = np.flatnonzero(words[match.start : match.end] != source[match.source_start : match.source_end])
+    edges = pairwise([low - 1, *(unequal + match.start).tolist(), high])
+    return [Match(before + 1, before + 1 + shift, end - before - 1) for before, end in edges if end - before > 1]
+
+
+def _equal_count(one: np.ndarray, other: np.ndarray, step: int = 256) -> int:
+    size = min(len(one), len(other))
+    for at in range(0, size, step):
+        differs = one[at : min(at + step, size)] != other[at : min(at + step, size)]
+        if differs[first := int(differs.argmax())]:
+            return at + first
+    return size
+
+
+def _passages_along(
+    words: list[int], source: list[int], part: list[tuple[Match, int]], reach: int, min_percent: int, max_gap_edits: int
+) -> Iterator[Alignment]:
+    """From each possible start, the furthest end that is alike enough. ``part`` has runs with the edits before each."""
+    (first, before), (last, after) = part[0], part[-1]
+    behind = (side[max(at - reach, 0) : at][::-1] for side, at in ((words, first.start), (source, first.source_start)))
+    ahead = (side[at : at + reach] for side, at in ((words, last.end), (source, last.source_end)))
+    starts = [(first.start - n, first.source_start - m, before - e) for n, m, e in _extensions(*behind, max_gap_edits)]
+    starts += [(run.start, run.source_start, edits) for run, edits in part]
+    ends = [(run.end, run.source_end, edits) for run, edits in part]
+    ends += [(last.end + n, last.source_end + m, after + e) for n, m, e in _extensions(*ahead, max_gap_edits)]
+
+    def credit(place: tuple[int, int, int]) -> int:
+        return (100 - min_percent) * place[0] - 100 * place[2]
+
+    best_beyond = list(accumulate(map(credit, reversed(ends)), max))
+    for start in starts:
+        if (back := bisect_left(best_beyond, credit(start))) < len(ends):
+            end = ends[-1 - back]
+            yield Alignment(start[0], end[0], start[1], end[1], end[2] - start[2])
+
+
+def _extensions(words: list[int], source: list[int], max_drop: int) -> Iterator[tuple[int, int, int]]:
+    """How many words of each can be aligned at how many edits, each time that equal words outnumber edits by more.
+
+    For each number of edits, the furthest reach on every diagonal is found (Ukkonen, 1985). A diagonal is given up once
+    it has fallen ``max_drop`` behind the best.
+    """
+    if set(pairwise(words)).isdisjoint(pairwise(source)):
+        return
+    front, best, edits = {0: 0}, 0, 0
+    while front:
+        onward = {}
+        for shift, at in front.items():
+            while at < len(words) and at + shift < len(source) and words[at] == source[at + shift]:
+                at += 1
+            if at > len(words) or at + shift > len(source) or (gain := at + max(shift, 0) - 2 * edits) < best - max_drop:
+                continue
+            if gain > best:
+                best = gain
+                yield at, at + shift, edits
+            for next_shift, next_at in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):
+                if next_at > onward.get(next_shift, -1):
+                    onward[next_shift] = next_at
+        front, edits = onward, edits + 1

@@ -1,7 +1,7 @@
 """Removing passages that repeat an earlier document's, edits allowed, by seeding, collinear chaining and alignment."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -11,53 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelmart.llm.chains import Alignment, Match, align, best_chains, merge_diagonals
-from funnelmart.llm.edited_passages import edited_passages
 from funnelmart.llm.frames import texts_of, with_notes
 from funnelmart.llm.passages import cut_passages
-from funnelmart.llm.words import Words, binary_array, minimisers, offsets, ranges, run_bounds, slices, window_hashes
-from funnelmart.operators.frames import aggregate, project, union_all
-from funnelmart.operators.groups import join_groups, salts_used, with_group_totals
+from funnelmart.llm.seed_matches import PassageSearch, seed_matches
+from funnelmart.llm.words import Words, binary_array, offsets, ranges, run_bounds, slices
+from funnelmart.operators.frames import aggregate, union_all
+from funnelmart.operators.groups import join_groups, salts_used
 from funnelmart.session import save
 
-_PLACE = "struct(doc_id, position)"
-_SEEDS = "doc_id long, position int, seed long, core int, context int"
 _SIDES = ("doc_id", "low", "high"), ("source_id", "source_low", "source_high")
 _CHAINS = pa.schema({**dict.fromkeys([*_SIDES[0], *_SIDES[1]], pa.int64()), "matches": pa.binary()})
 _EXCERPTS = "doc_id long, low long, high long, salts long, words binary"
-_ALIGNMENTS = pa.schema(dict.fromkeys(["doc_id", "source_id", *Alignment._fields], pa.int64()))
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how densely documents are seeded.
-
-    A passage has ``min_words`` words, of which ``min_percent`` need no edit, and no gap between its matches takes
-    over ``max_gap_edits``. The seeds for exact repeats have ``seed_words`` words, and of any ``seed_spacing`` in a
-    row one is kept. Those for edited copies are all kept, and their length follows from the first two settings.
-    """
-
-    min_words: int = 50
-    min_percent: int = 80
-    max_gap_edits: int = 10
-    seed_words: int = 8
-    seed_spacing: int = 12
-
-    def __post_init__(self):
-        if self.seed_words + self.seed_spacing - 1 > self.min_words:
-            raise ValueError("a passage of min_words could fall between two seeds")
-
-    @property
-    def lead(self) -> int:
-        """The most words that a passage can have before its first seed."""
-        return self.seed_spacing - 1
+_ALIGNMENTS = pa.schema({**dict.fromkeys(["doc_id", "source_id", *Alignment._fields], pa.int64()), "at_end": pa.bool_()})
 
 
 def dedup_fuzzy_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Remove the :func:`aligned_passages`; see :func:`~funnelmart.llm.passages.cut_passages` for the result.
 
-    Texts of any length are covered whole, and null, empty and short ones stay as they are. Of equal documents the
-    lowest ``doc_id`` keeps its text. Rows without a ``doc_id`` are left out, and rows that share one count once,
-    with the greatest text. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are covered whole, in time that is linear even if they repeat one word, and null, empty and
+    short ones stay as they are. Of equal documents the lowest ``doc_id`` keeps its text. Rows without a ``doc_id`` are
+    left out, and rows that share one count once, with the greatest text. Other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = texts_of(docs)
     sides = "stack(2, doc_id, start, end, true, source_id, source_start, source_end, false)"
@@ -67,176 +41,94 @@ def dedup_fuzzy_passages(docs: DataFrame, search: PassageSearch = PassageSearch(
 def aligned_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Word ranges ``start`` to ``end`` of ``doc_id`` that align, at so many ``edits``, with a lower ``source_id``.
 
-    Words are split at white space and compared by hash, with A to Z lower-cased. For exact repeats, every
-    occurrence of a seed is matched with the seed's first. Longer seeds are added where documents go on alike, so
-    that every run of ``min_words`` words which an earlier document has is covered, even if each of its parts first
-    occurs somewhere else. For edited copies, :mod:`~funnelmart.llm.edited_passages` extends short seeds against all
-    their earlier holders. The ranges may overlap.
+    Words are split at white space and compared by hash, with A to Z lower-cased. Every passage comes from a chain of
+    :func:`~funnelmart.llm.seed_matches.seed_matches`. The ranges may overlap. They cover every run of ``min_words``
+    that an earlier document has exactly, even if each of its parts first occurs somewhere else.
     """
     return _aligned(texts_of(docs), search)
 
 
 def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    edited = edited_passages(texts, search.min_words, search.min_percent, search.max_gap_edits)
-    return union_all(_chained(texts, search), edited)
+    """A copy matches all earlier copies. So its likeliest source goes first, and the others only get what that leaves."""
+    matches = "collect_list(struct(source_id, position, source_position))"
+    matched = save(aggregate(seed_matches(texts, search), ["doc_id"], matches=matches), "zstd")
+    first = _align_chains(matched, texts, search)
+    covered = aggregate(first, ["doc_id"], covered="sort_array(collect_list(struct(start, end, at_end)))")
+    return union_all(first, _align_chains(with_notes(matched, covered, "left"), texts, search)).drop("at_end")
 
 
-def _chained(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    steps = _Steps(search)
-    pairs = aggregate(
-        _matches(texts, steps),
-        ["doc_id", "origin.doc_id AS source_id"],
-        matches="flatten(collect_list(array(position, origin.position, length)))",
-        span="max(position + length) - min(position)",
-    )
-    chains = save(pairs.filter(f"span >= {steps.min_span}").mapInArrow(steps.chain, from_arrow_schema(_CHAINS)))
+def _align_chains(matched: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    chains = save(matched.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINS)), "zstd")
 
     # Each distinct stretch of a document is cut out once, however many chains lead to it.
     sides = ", ".join(f"{', '.join(side)}, doc_id" for side in _SIDES)
     stretches = chains.selectExpr(f"stack(2, {sides}) AS (doc_id, low, high, asker)")
     stretches = aggregate(stretches, _SIDES[0], salts=salts_used("asker"))
     wanted = aggregate(stretches, ["doc_id"], wanted="collect_list(struct(low, high, salts))")
-    excerpts = save(with_notes(texts, wanted).mapInArrow(_excerpts, _EXCERPTS))
+    excerpts = save(with_notes(texts, wanted).mapInArrow(_excerpts, _EXCERPTS), "zstd")
     for side, name in zip(_SIDES, ("words", "source_words")):
-        chains = join_groups(chains, excerpts.toDF(*side, "salts", name), side, "doc_id")
-    return chains.mapInArrow(steps.align, from_arrow_schema(_ALIGNMENTS))
+        chains = join_groups(chains.hint("shuffle_hash"), excerpts.toDF(*side, "salts", name), side, "doc_id")
+    return save(chains.mapInArrow(partial(_align, search), from_arrow_schema(_ALIGNMENTS)))
 
 
-def _matches(texts: DataFrame, steps: "_Steps") -> DataFrame:
-    """The ``length`` words at a ``position`` of ``doc_id`` that first occur at an ``origin`` in an earlier document.
+def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chains with the stretch of either text that their alignment may reach.
 
-    A run of ``min_words`` contains the *core* of its first seed and lies within that seed's *context*. So inside a
-    repeat, matching contexts is enough. Only where documents share a core and then part ways, which is at the edges
-    of repeats, is every run of ``min_words`` around it made a seed.
+    They are those with each document's most matched source or, if what that has ``covered`` is given, with the others.
     """
-    search = steps.search
-    seeds = save(texts.mapInArrow(steps.seed, _SEEDS))
-    seeds = save(with_group_totals(seeds, ["seed"], _PLACE, "n > 1", n="count(*)").drop("n"))
-    contexts = project(
-        seeds.filter("core IS NOT NULL"),
-        "doc_id",
-        "position",
-        core="xxhash64(seed, core)",
-        context="xxhash64(seed, core, context, IF(context IS NULL, doc_id, NULL))",
-    )
-    contexts = with_group_totals(contexts, ["context"], _PLACE, origin=f"min({_PLACE})")
-    contexts = save(project(contexts, "doc_id", "position", "origin", core="IF(origin.doc_id = doc_id, core, NULL)"))
-    forks = _with_origin(contexts.filter("core IS NOT NULL").drop("origin"), "core")
-    forks = save(aggregate(forks, ["doc_id"], forks="collect_list(position)"))
-    runs = save(with_notes(texts, forks).mapInArrow(steps.seed_densely, "doc_id long, position int, run long"))
-
-    def matched(anchors: DataFrame, length: int, lead: int = 0) -> DataFrame:
-        origin = f"named_struct('doc_id', origin.doc_id, 'position', origin.position - {lead})"
-        later = anchors.filter("origin.doc_id < doc_id")
-        return project(later, "doc_id", position=f"position - {lead}", origin=origin, length=str(lead + length))
-
-    return union_all(
-        matched(_with_origin(seeds, "seed"), search.seed_words),
-        matched(contexts, search.min_words, search.lead),
-        matched(_with_origin(runs, "run"), search.min_words),
-    )
-
-
-def _with_origin(anchors: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in several documents, each with the key's first place as its ``origin``."""
-    ends = {"origin": f"min({_PLACE})", "last_id": "max(doc_id)"}
-    return with_group_totals(anchors, [key], _PLACE, "origin.doc_id < last_id", **ends).drop("last_id")
-
-
-class _Steps:
-    """The parts of the search that run inside tasks."""
-
-    def __init__(self, search: PassageSearch):
-        self.search = search
-        # The first and the last seed of the shortest exact repeat are at least this far apart.
-        self.min_span = min(search.min_words - 2 * (search.seed_spacing - 1), 2 * search.seed_words)
-
-    def seed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The minimisers of each text, with hashes of their cores and contexts; null where the text is too short."""
-        length, lead, min_words = self.search.seed_words, self.search.lead, self.search.min_words
-        for batch in slices(batches):
-            words = Words(batch["text"])
-            seeds = window_hashes(words.hashes, length)
-            chosen = minimisers(seeds, words.window_starts(length + lead), self.search.seed_spacing)
-            chosen = chosen[run_bounds(chosen)[:-1]]
-            owners = words.owners(chosen)
-            positions, words_left = chosen - words.bounds[owners], words.bounds[owners + 1] - chosen
-            cores = window_hashes(words.hashes, min_words - lead)[chosen]
-            contexts = window_hashes(words.hashes, min_words + lead).take(chosen - lead, mode="clip")
-            coreless = words_left + np.minimum(positions, lead) < min_words
-            cut_short = (positions < lead) | (words_left < min_words)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(owners),
-                    "position": positions.astype(np.int32),
-                    "seed": seeds[chosen].view(np.int64),
-                    "core": pa.array(cores.astype(np.int32), mask=coreless),
-                    "context": pa.array(contexts.astype(np.int32), mask=cut_short),
-                }
-            ).filter(_needed(contexts + (positions // min_words).view(np.uint64), cut_short))
-
-    def seed_densely(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A hash of every run of ``min_words`` whose first seed may be one of the text's ``forks``."""
-        lead, min_words = self.search.lead, self.search.min_words
-        for batch in slices(batches):
-            words, forks = Words(batch["text"]), batch["forks"].flatten().to_numpy()
-            owners = pc.list_parent_indices(batch["forks"]).to_numpy()
-            first, last = np.maximum(forks - lead, 0), np.minimum(forks, words.counts[owners] - min_words)
-            starts = np.unique(ranges(words.bounds[owners] + first, last - first + 1))
-            owners = words.owners(starts)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(owners),
-                    "position": (starts - words.bounds[owners]).astype(np.int32),
-                    "run": window_hashes(words.hashes, min_words)[starts].view(np.int64),
-                }
-            )
-
-    def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The chains between each document and source, with the stretch of either that their alignment may reach."""
-        margin = self.search.min_words
-        for batch in batches:
-            rows = []
-            for doc_id, source_id, flat in zip(*batch.select(["doc_id", "source_id", "matches"]).columns):
-                matches = flat.values.to_numpy().reshape(-1, 3).tolist()
-                for chain in self._close_chains(matches):
+    margin = search.min_words
+    for batch in batches:
+        rows, bounds = [], offsets(batch["matches"].value_lengths().to_numpy())
+        flat = np.column_stack([column.to_numpy() for column in batch["matches"].flatten().flatten()])
+        covered = batch["covered"].to_pylist() if "covered" in batch.column_names else None
+        for number, doc_id in enumerate(batch["doc_id"].to_pylist()):
+            matches = flat[bounds[number] : bounds[number + 1]]
+            matches = matches[np.argsort(matches[:, 0])]
+            runs = run_bounds(matches[:, 0])
+            is_wanted = matches[:, 0] == matches[runs[np.diff(runs).argmax()], 0]
+            if covered is not None:
+                is_wanted = ~is_wanted & ~_is_settled(matches[:, 1], covered[number] or [], margin)
+            matches = matches[is_wanted]
+            for first, last in pairwise(run_bounds(matches[:, 0]).tolist()):
+                for chain in _close_chains(matches[first:last, 1:].tolist(), search):
                     low, source_low = max(chain[0].start - margin, 0), max(chain[0].source_start - margin, 0)
                     inside = (np.array(chain, np.int64) - (low, source_low, 0)).tobytes()
                     high, source_high = chain[-1].end + margin, chain[-1].source_end + margin
-                    rows.append((doc_id.as_py(), low, high, source_id.as_py(), source_low, source_high, inside))
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), _CHAINS)
-
-    def align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The passages along each chain."""
-        limits = self.search.min_words, self.search.min_percent, self.search.max_gap_edits
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                words, source = (np.frombuffer(row[side], np.uint32).tolist() for side in ("words", "source_words"))
-                chain = [Match(*match) for match in np.frombuffer(row["matches"], np.int64).reshape(-1, 3).tolist()]
-                origin = row["low"], row["low"], row["source_low"], row["source_low"], 0
-                for found in set(align(words, source, chain, *limits)):
-                    rows.append((row["doc_id"], row["source_id"], *map(sum, zip(found, origin))))
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), _ALIGNMENTS)
-
-    def _close_chains(self, matches: list[list[int]]) -> Iterator[list[Match]]:
-        """The best chains, cut where two matches lie further apart than the extensions of both can reach."""
-        for chain in best_chains(merge_diagonals(matches, max(self.search.seed_spacing - self.search.seed_words, 0))):
-            gaps = (max(b.start - a.end, b.source_start - a.source_end) for a, b in pairwise(chain))
-            cuts = [0, *(at + 1 for at, gap in enumerate(gaps) if gap > 2 * self.search.min_words), len(chain)]
-            for low, high in pairwise(cuts):
-                if chain[high - 1].end - chain[low].start >= self.min_span:
-                    yield chain[low:high]
-
-
-def _needed(contexts: np.ndarray, cut_short: np.ndarray) -> np.ndarray:
-    """Where a text stutters, every seed ties for the minimum. One between two with its own context adds nothing."""
-    alike = (contexts[1:] == contexts[:-1]) & ~cut_short[1:] & ~cut_short[:-1]
-    needed = np.ones(len(contexts), bool)
-    needed[1:-1] = ~(alike[1:] & alike[:-1])
-    return needed
+                    rows.append((doc_id, low, high, int(matches[first, 0]), source_low, source_high, inside))
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), _CHAINS)
+
+
+def _is_settled(positions: np.ndarray, covered: list[dict], margin: int) -> np.ndarray:
+    """Whether one passage has all the words that the text has within ``margin`` of each position."""
+    starts = [passage["start"] or -margin for passage in covered]
+    ends = np.maximum.accumulate([0, *(np.inf if passage["at_end"] else passage["end"] for passage in covered)])
+    return ends[np.searchsorted(starts, positions - margin, side="right")] >= positions + margin
+
+
+def _close_chains(places: list[list[int]], search: PassageSearch) -> Iterator[list[Match]]:
+    """The best chains, cut where two matches lie further apart than the extensions of both can reach."""
+    matches = merge_diagonals(((*place, search.head) for place in places), search.seed_spacing)
+    for chain in best_chains(matches):
+        gaps = (max(b.start - a.end, b.source_start - a.source_end) for a, b in pairwise(chain))
+        cuts = [0, *(at + 1 for at, gap in enumerate(gaps) if gap > 2 * search.min_words), len(chain)]
+        yield from (chain[low:high] for low, high in pairwise(cuts))
+
+
+def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages along each chain, and whether they go on to the end of their text."""
+    limits = search.min_words, search.min_percent, search.max_gap_edits
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            words, source = (np.frombuffer(row[side], np.uint32) for side in ("words", "source_words"))
+            chain = [Match(*match) for match in np.frombuffer(row["matches"], np.int64).reshape(-1, 3).tolist()]
+            origin = row["low"], row["low"], row["source_low"], row["source_low"], 0
+            for found in align(words, source, chain, *limits):
+                at_end = found.end == len(words) < row["high"] - row["low"]
+                rows.append((row["doc_id"], row["source_id"], *map(sum, zip(found, origin)), at_end))
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), _ALIGNMENTS)
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,16 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelmart.llm.chains import GAP_COST, Alignment, Match, align, best_chains, word_edits
-from funnelmart.llm.substring_dedup import PassageSearch, aligned_passages, dedup_fuzzy_passages
+from funnelmart.llm.seed_matches import PassageSearch, seed_matches
+from funnelmart.llm.substring_dedup import aligned_passages, dedup_fuzzy_passages
 from funnelmart.llm.suffix_dedup import dedup_exact_passages
+from tests.comparing import rows
 from tests.llm.corpora import (
     distinct,
     documents,
@@ -145,16 +148,54 @@ def test_copies_go_whole_down_to_the_least_likeness_wherever_the_edits_fall(spar
 
 def test_an_edited_copy_meets_its_source_though_all_its_seeds_occur_earlier(spark):
     mosaic = prose(9, 64)
-    # So many quotes that each seed's holders fill several blocks.
+    # So many quotes that each seed is crowded.
     quotes = [text([f"a{n}"] * 15, mosaic[n % 3 * 12 :][:40], [f"b{n}"] * 15) for n in range(600)]
     removed = _removed_of(spark, [*quotes, text(mosaic), text(prose(19, 10), _changed(mosaic, [32]))])
     assert removed[-1] == set(range(10, 74)) and not any(removed[:-1])
 
 
+def _due_by_brute_force(words: list[str], source: list[str]) -> set[int]:
+    """The words of every range of 50 or more that is 80% like some range of the source, with equal words at its ends."""
+    equal, places, covered = np.array(words)[:, None] == np.array(source), np.arange(len(source)), set()
+    for start in range(len(words) - 49):
+        row = np.where(equal[start], 0, 999)
+        for last in range(start + 1, len(words)):
+            row = np.minimum.accumulate(row - places) + places
+            diagonal = np.append(999, row[:-1]) + ~equal[last]
+            if last - start >= 49 and 5 * diagonal[equal[last]].min(initial=999) <= last - start + 1:
+                covered.update(range(start, last + 1))
+            row = np.minimum(diagonal, row + 1)
+    return covered
+
+
+def test_recall_of_edited_copies_against_brute_force(spark):
+    """Each copy has a source of its own, except those of the last kind, which crowd around a single one."""
+    chance, kinds = random.Random(1), [(60, 6, True), (60, 9, True), (60, 12, True), (100, 20, True), (80, 12, False)]
+    sources = [prose(2000 + (100 * k + n) * own, size) for k, (size, _, own) in enumerate(kinds, 1) for n in range(100)]
+    copies = [edited(source, kinds[n // 100][1], chance, [f"zz{n}"]) for n, source in enumerate(sources)]
+    removed = _removed_of(spark, list(map(text, [*sources[:401], *copies])))[401:]
+    due = list(map(_due_by_brute_force, copies, sources))
+    for first in range(0, len(copies), 100):
+        pairs = [(wanted, gone) for wanted, gone in zip(due[first : first + 100], removed[first:]) if wanted]
+        assert sum(bool(wanted & gone) for wanted, gone in pairs) >= 0.97 * len(pairs) > 80
+        assert sum(len(wanted & gone) for wanted, gone in pairs) >= 0.95 * sum(len(wanted) for wanted, _ in pairs)
+
+
+def test_a_common_phrase_and_a_repeated_word_give_a_linear_number_of_matches(spark):
+    sharing = [text(prose(3000 + n, 20), prose(1, 15), prose(9000 + n, 20)) for n in range(4000)]
+    table = list(enumerate(["la " * 60, "la " * 120_000, *sharing]))
+    matches = seed_matches(documents(spark, table).select("doc_id", "text"), PassageSearch())
+    ((stuttering, phrases),) = rows(matches, "count_if(doc_id = 1)", "count_if(doc_id > 1)")
+    assert stuttering < 120_000 / 2 and phrases < 8 * len(sharing)
+    cut = dedup_fuzzy_passages(documents(spark, table)).filter("n_removed_words > 0")
+    assert rows(cut, "doc_id", "n_removed_words") == [(1, 120_000)]
+
+
 def test_an_exact_run_survives_inside_a_match_that_is_too_unlike():
     words = list(range(400))
     source = [word if word < 56 or word % 12 < 8 else -1 for word in words]
-    assert list(align(words, source, [Match(0, 0, 400)], 50, 80, 10)) == [Alignment(0, 56, 0, 56, 0)]
+    assert list(align(words, source, [Match(0, 0, 400)], 50, 100, 10)) == [Alignment(0, 56, 0, 56, 0)]
+    assert list(align(words, source, [Match(0, 0, 400)], 50, 80, 10)) == [Alignment(0, 140, 0, 140, 28)]
 
 
 @pytest.mark.parametrize("dedup", [dedup_exact_passages, dedup_fuzzy_passages])
