@@ -1,33 +1,16 @@
-"""Toxicity scores from two interpolated Kneser-Ney bigram models, one of toxic and one of ordinary text.
+"""Toxicity scores from how much likelier a text is under a model of toxic text than under one of ordinary text."""
 
-Toxic text is mostly ordinary language, and its examples are few, so two separate models would differ mainly by
-chance. Each model therefore uses its own counts only for expressions that are markedly more common in toxic text.
-For all others, the rare ones among them, both back off to the counts that they share.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.llm.words import BY_PUNCTUATION, Words, mix, offsets, slices, sums
-from funnelmart.operators.frames import aggregate, derive, project
+from funnelmart.llm.frames import one_row_per_id
+from funnelmart.llm.kneser_ney import CLASSES, ClassModels, count_bigrams, estimate
+from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.session import save
 
-DISCOUNT = 0.75
-STEM_BYTES = 5
-# An expression is marked if its rate is this many times higher in toxic text, at this log-likelihood ratio G.
-MARKED_RATIO = 3
-MARKED_EVIDENCE = 16
-
-_START = 1
-_LIKELIHOODS = "doc_id long, n_tokens long, ordinary_log_likelihood double, toxic_log_likelihood double"
 _MARGIN = "coalesce(try_divide(toxic_log_likelihood - ordinary_log_likelihood, n_tokens), 0)"
 
 
@@ -35,46 +18,40 @@ _MARGIN = "coalesce(try_divide(toxic_log_likelihood - ordinary_log_likelihood, n
 class ToxicityModel:
     """The two language models, and the logistic curve that turns their margin per token into a probability."""
 
-    broadcast: "Broadcast[_KneserNeyPair]"
+    languages: ClassModels
     intercept: float
     slope: float
 
-    @property
-    def languages(self) -> "_KneserNeyPair":
-        return self.broadcast.value
-
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1 or 0.
 
-    Of each class, the ``examples_per_class`` with the lowest id hashes are read, whole. The model holds every token
-    and bigram of theirs, so the examples alone bound its size.
+    Of each class, the ``examples_per_class`` with the lowest id hashes are read, whole, however long they are. The
+    model is a stored table of every token and bigram of theirs. A model flatters its own examples, so the curve is
+    fitted to the margins that each half of them gets from a model of the other half.
 
-    Labels with a null are ignored, and a document labelled both ways is toxic. Without examples of both classes
-    the two models are equal, and every score is the smoothed share of toxic examples.
+    Labels with a null are ignored, and a document labelled both ways is toxic. Rows that share a ``doc_id`` are one
+    example, with the greatest text. Without examples of both classes the two models are equal, and every score is the
+    smoothed share of toxic examples.
     """
     known = project(labels, doc_id="bigint(doc_id)", toxic="boolean(toxic)").dropna()
     known = save(aggregate(known, ["doc_id"], toxic="max(toxic)"))
     ordinary, toxic = (
         known.filter(test).orderBy(F.xxhash64("doc_id")).limit(examples_per_class) for test in ("NOT toxic", "toxic")
     )
-    chosen = F.broadcast(save(ordinary.union(toxic)))
-    examples = save(_texts(docs).join(chosen, "doc_id"))
-
-    seen = examples.mapInArrow(_distinct_bigrams, "before long, token long, toxic boolean")
-    bigrams = save(aggregate(seen, ["before", "token"], n="count(*)", toxic="count_if(toxic)"))
-    # A bigram adds one to its token's continuation count, parted between the classes as its occurrences are.
-    roles = "stack(2, token, 1L, toxic / n, 0L, 0L, before, 0L, 0D, n, toxic) AS (token, ends, toxic_ends, n, toxic)"
-    totals = {name: f"sum({name})" for name in ("ends", "toxic_ends", "n", "toxic")}
-    tokens = save(aggregate(bigrams.selectExpr(roles), ["token"], **totals))
-    bigrams = project(bigrams, "before", "token", n="int(n)", toxic="int(toxic)")
-    overall = aggregate(tokens, **totals).fillna(0).first().asDict()
-    languages = docs.sparkSession.sparkContext.broadcast(_KneserNeyPair(tokens.toArrow(), bigrams.toArrow(), **overall))
-
-    scored = _likelihoods(examples, languages).join(chosen, "doc_id")
-    margins = project(scored, "toxic", margin=_MARGIN).toArrow()
+    chosen = derive(ordinary.union(toxic), half="row_number() OVER (PARTITION BY toxic ORDER BY xxhash64(doc_id)) % 2")
+    examples = one_row_per_id(save(_texts(docs).join(F.broadcast(save(chosen)), "doc_id"), "zstd"))
+
+    bigrams = save(count_bigrams(examples, "half"), "zstd")
+    scored = (
+        estimate(bigrams.filter(f"half != {half}")).log_likelihoods(examples.filter(f"half = {half}")) for half in (0, 1)
+    )
+    margins = project(union_all(*scored).join(examples, "doc_id"), "toxic", margin=_MARGIN).toArrow()
     class_sizes = aggregate(known, ordinary="count_if(NOT toxic)", toxic="count_if(toxic)").first()
-    return ToxicityModel(languages, *_calibrate(margins["margin"].to_numpy(), margins["toxic"].to_numpy(), class_sizes))
+    curve = _calibrate(margins["margin"].to_numpy(), margins["toxic"].to_numpy(), class_sizes)
+
+    whole = save(aggregate(bigrams, ["before", "token"], **{name: f"sum({name})" for name in CLASSES}), "zstd")
+    return ToxicityModel(estimate(whole), *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -84,144 +61,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     repeated rows and null ids give a row each, and other columns are ignored. A null or empty text has no tokens
     and scores 0. An empty table gives no rows.
     """
-    scored = derive(_likelihoods(docs, model.broadcast), margin=_MARGIN)
+    scored = derive(model.languages.log_likelihoods(_texts(docs)), margin=_MARGIN)
     return derive(scored, score=f"IF(n_tokens = 0, 0, 1 / (1 + exp(-({model.intercept}D + {model.slope}D * margin))))")
 
 
-class _KneserNeyPair:
-    """Both models over the same tables. Rows are ordinary and toxic, and the last column is for unlisted entries."""
-
-    def __init__(self, tokens: pa.Table, bigrams: pa.Table, ends: int, toxic_ends: float, n: int, toxic: int):
-        self.tokens = tokens["token"].to_numpy()
-        continuations, all_continuations = _by_class(tokens, "ends", "toxic_ends"), [[ends - toxic_ends], [toxic_ends]]
-        marked_tokens = np.append(_marked(continuations, all_continuations), False)
-        shared = _discounted(continuations.sum(axis=0), ends)
-        shared = np.append(shared, 0) + (1 - shared.sum()) / (len(shared) + 1 + ends - continuations.sum())
-        own = np.pad(_discounted(continuations, all_continuations), [(0, 0), (0, 1)]) * marked_tokens
-        self.unigram = own + (1 - own.sum(axis=1, keepdims=True)) * shared
-
-        index, token_counts = pd.Index(self.tokens), _by_class(tokens, "n", "toxic")
-
-        def estimates(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            before, token = part["before"].to_numpy(), part["token"].to_numpy()
-            context, counts = index.get_indexer(before), _by_class(part, "n", "toxic")
-            totals = token_counts[:, context]
-            shared = _discounted(counts.sum(axis=0), totals.sum(axis=0)) * ~marked_tokens[index.get_indexer(token)]
-            # After a marked token, every bigram looks marked without saying anything more.
-            marked_bigrams = _marked(counts, [[n - toxic], [toxic]]) & ~marked_tokens[context]
-            return _bigram_keys(before, token), context, _discounted(counts, totals) * marked_bigrams, shared
-
-        # Bigrams are many, so they are read in parts, twice, instead of holding interim arrays for them all.
-        parts = bigrams.to_batches(1 << 16)
-        unclaimed, self.backoff = np.ones((2, len(index) + 1)), np.ones((2, len(index) + 1))
-        for _, context, own, _ in map(estimates, parts):
-            np.subtract.at(unclaimed.T, context, own.T)
-        self.bigrams, self.mass = np.empty(len(bigrams), np.int64), np.zeros((2, len(bigrams) + 1))
-        for start, (keys, context, own, shared) in zip(offsets(list(map(len, parts))), map(estimates, parts)):
-            places, masses = slice(start, start + len(keys)), own + unclaimed[:, context] * shared
-            self.bigrams[places], self.mass[:, places] = keys, masses
-            np.subtract.at(self.backoff.T, context, masses.T)
-
-    def __getstate__(self) -> dict[str, tuple]:
-        """Every executor keeps a copy on disk, and the many rare entries compress well."""
-        arrays = {name: one for name, one in vars(self).items() if isinstance(one, np.ndarray)}
-        return {
-            name: (pa.compress(one.ravel(), "zstd"), one.nbytes, one.dtype, one.shape) for name, one in arrays.items()
-        }
-
-    def __setstate__(self, state: dict[str, tuple]) -> None:
-        for name, (packed, size, dtype, shape) in state.items():
-            setattr(self, name, np.frombuffer(pa.decompress(packed, size, "zstd"), dtype).reshape(shape))
-
-    def probabilities(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Each token's probability after the one before it, under both models."""
-        token_index, bigram_index = self._indexes
-        lower_order = self.unigram.take(token_index.get_indexer(tokens), axis=1)
-        lower_order *= self.backoff.take(token_index.get_indexer(before), axis=1)
-        return self.mass.take(bigram_index.get_indexer(_bigram_keys(before, tokens)), axis=1) + lower_order
-
-    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's number of tokens and log-likelihoods."""
-        for batch in slices(batches):
-            before, tokens, bounds = _tokenise(batch["text"])
-            ordinary, toxic = (sums(logs, bounds) for logs in np.log(self.probabilities(before, tokens)))
-            likelihoods = {"ordinary_log_likelihood": ordinary, "toxic_log_likelihood": toxic}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **likelihoods})
-
-    @cached_property
-    def _indexes(self) -> tuple[pd.Index, pd.Index]:
-        return pd.Index(self.tokens), pd.Index(self.bigrams)
-
-
 def _texts(docs: DataFrame) -> DataFrame:
     return project(docs, doc_id="bigint(doc_id)", text="string(text)")
 
 
-def _likelihoods(docs: DataFrame, languages: Broadcast) -> DataFrame:
-    return _texts(docs).mapInArrow(lambda batches: languages.value.score(batches), _LIKELIHOODS)
-
-
-def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The token before each token, the tokens, and where each text's begin.
+def _calibrate(margins: np.ndarray, toxic: np.ndarray, class_sizes: tuple[int, int]) -> tuple[float, float]:
+    """The prior log-odds, which a text without evidence either way keeps, and the slope by Platt's method.
 
-    A word is its stem and then, if it is longer, the word itself. Rare inflections so share their stem's evidence.
+    The sample is weighted back to the classes' true sizes.
     """
-    words = Words(texts, BY_PUNCTUATION)
-    places = offsets(1 + (words.ends - words.starts > STEM_BYTES))
-    tokens, bounds = np.empty(places[-1], np.uint64), places[words.bounds]
-    tokens[places[1:] - 1] = words.hashes
-    tokens[places[:-1]] = words.prefix_hashes(STEM_BYTES)
-    before = np.roll(tokens, 1)
-    before[bounds[:-1][words.counts > 0]] = _START
-    return before.view(np.int64), tokens.view(np.int64), bounds
-
-
-def _bigram_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return before * 0x1E3779B97F4A7C15 + tokens
-
-
-def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's bigrams once, so that a text which repeats itself does not pass for many."""
-    for batch in slices(batches):
-        before, tokens, bounds = _tokenise(batch["text"])
-        owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        first = ~pd.Index(_bigram_keys(before, tokens) ^ mix(owners.astype(np.uint64)).view(np.int64)).duplicated()
-        toxic = batch["toxic"].take(owners[first])
-        yield pa.record_batch({"before": before[first], "token": tokens[first], "toxic": toxic})
-
-
-def _by_class(table: pa.Table | pa.RecordBatch, total: str, toxic: str) -> np.ndarray:
-    return np.array([table[total].to_numpy() - table[toxic].to_numpy(), table[toxic].to_numpy()], float)
-
-
-def _discounted(counts: np.ndarray, totals: np.ndarray | list | float) -> np.ndarray:
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)
-
-
-def _marked(counts: np.ndarray, totals: list[list[float]]) -> np.ndarray:
-    """Which expressions are too common in toxic text for chance, by the G-test (Dunning, 1993)."""
-    expected = counts.sum(axis=0) * np.divide(totals, max(np.sum(totals), 1))
-    rates = np.divide(counts, expected, out=np.ones_like(counts), where=expected > 0)
-    evidence = 2 * (counts * np.log(np.where(rates > 0, rates, 1))).sum(axis=0)
-    return (evidence >= MARKED_EVIDENCE) & (rates[1] >= MARKED_RATIO * rates[0])
-
-
-def _calibrate(margins: np.ndarray, toxic: np.ndarray, class_sizes: tuple[int, int]) -> tuple[float, float]:
-    """Intercept and slope by Platt's method, with the sample weighted back to the classes' true sizes."""
     sampled = np.bincount(toxic, minlength=2)
-    if not sampled.all() or not margins.std():
+    if not sampled.all() or not margins.any():
         return float(np.log((sampled[1] + 1) / (sampled[0] + 9))), 0.0
     targets = np.where(toxic, (sampled[1] + 1) / (sampled[1] + 2), 1 / (sampled[0] + 2))
-    weights = (np.array(class_sizes) / sampled)[toxic.astype(int)]
-    weights, inputs = weights / weights.sum(), np.column_stack([np.ones_like(margins), margins / margins.std()])
-
-    def loss(curve: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
-
-    curve = np.zeros(2)
-    for _ in range(30):
-        fitted = np.exp(-np.logaddexp(0, -inputs @ curve))
-        curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)))
-        curve = min((curve + step / 2**halvings for halvings in range(8)), key=loss)
-    return float(curve[0]), float(curve[1] / margins.std())
+    weights, prior = (np.array(class_sizes) / sampled)[toxic.astype(int)], np.log(class_sizes[1] / class_sizes[0])
+
+    def loss(slope: float) -> float:
+        log_odds = prior + slope * margins
+        return weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
+
+    return float(prior), float(min(np.geomspace(1e-3, 1e3, 600) / np.abs(margins).mean(), key=loss))

@@ -2,6 +2,9 @@
 
 import math
 import random
+from collections import defaultdict
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,17 +97,74 @@ def test_toxicity_carries_over_to_unseen_texts_and_inflections(spark):
     assert [row.score >= 0.3 for row in scores] == ["grumble" in (content or "") for _, content in table]
     assert all(0 <= row.score <= 1 and (row.n_tokens or row.score == 0) for row in scores)
 
-    every_token = np.append(model.languages.tokens, 12345)
+    weights = {(row.before, row.token): (row.ordinary, row.toxic) for row in model.languages.weights.collect()}
+    every_token = [12345, *(token for before, token in weights if before is None)]
     for before in every_token[:: len(every_token) // 20]:
-        totals = model.languages.probabilities(np.full_like(every_token, before), every_token).sum(axis=1)
-        assert totals == pytest.approx([1, 1])
+        parts = [[weights.get(key, (0, 0)) for key in [(None, t), (before, None), (before, t)]] for t in every_token]
+        assert np.exp(np.sum(parts, axis=1) + model.languages.unknown).sum(axis=0) == pytest.approx([1, 1])
+
+
+def _bigrams_of(content: str | None) -> list[tuple]:
+    words = [word.encode() for word in words_of(content, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")]
+    return list(pairwise([None, *(token for word in words for token in dict.fromkeys([word[:5], word]))]))
+
+
+def _plain_kneser_ney(examples: list[tuple[str, int]]):
+    """A function that gives a bigram's probability under both classes, straight from the definition."""
+    counts, ends, after = defaultdict(lambda: np.zeros(2)), defaultdict(lambda: np.zeros(2)), defaultdict(dict)
+    for content, toxic in examples:
+        for bigram in set(_bigrams_of(content)):
+            counts[bigram][toxic] += 1
+    for (before, token), seen in counts.items():
+        ends[token] += seen / seen.sum()
+        after[before][token] = seen
+    all_counts, all_ends = sum(counts.values()), sum(ends.values())
+
+    def kept(seen, out_of):
+        return np.maximum(seen - 0.75, 0) / np.maximum(out_of, 1)
+
+    def is_marked(seen, totals) -> bool:
+        rates = seen / (seen.sum() * totals / totals.sum())
+        return 2 * sum(n * math.log(rate) for n, rate in zip(seen, rates) if n) >= 16 and rates[1] >= 3 * rates[0]
+
+    marked = {token: kept(seen, all_ends) for token, seen in ends.items() if is_marked(seen, all_ends)}
+    shared = {token: kept(seen.sum(), len(counts)) for token, seen in ends.items()}
+    floor = (1 - sum(shared.values())) / (len(ends) + 1)
+    assert marked and any(is_marked(seen, all_counts) and not marked.keys() & pair for pair, seen in counts.items())
+
+    @cache
+    def masses(before) -> dict:
+        out_of, seen = sum(after[before].values()), after[before]
+        own = {t: kept(n, out_of) * (before not in marked and is_marked(n, all_counts)) for t, n in seen.items()}
+        rest = 1 - sum(own.values())
+        return {t: own[t] + rest * kept(n.sum(), out_of.sum()) * (t not in marked) for t, n in seen.items()}
+
+    def probability(before, token) -> np.ndarray:
+        unigram = marked.get(token, 0) + (1 - sum(marked.values())) * (shared.get(token, 0) + floor)
+        return masses(before).get(token, 0) + (1 - sum(masses(before).values())) * unigram
+
+    return probability
+
+
+def test_both_log_likelihoods_equal_a_plain_kneser_ney_in_any_number_of_shards(spark):
+    examples = [(_comment(n) + (" go away" if n % 4 == 0 else " away we go"), int(n % 4 == 0)) for n in range(80)]
+    training = documents(spark, [(n, content) for n, (content, _) in enumerate(examples)] * 2)
+    model = train_toxicity(training, frame(spark, doc_id=range(80), toxic=[toxic for _, toxic in examples]))
+    table = [*enumerate([examples[0][0], _comment(200), "Go, away!", None, ""]), *[(None, _comment(201))] * 2]
+    probability = _plain_kneser_ney(examples)
+    for shard_weights in (10**6, 9000):
+        scored = model.languages.log_likelihoods(documents(spark, table).select("doc_id", "text"), shard_weights)
+        assert rows(scored, "doc_id") == rows(documents(spark, table), "doc_id")
+        for doc_id, _, *found in scored.collect():
+            expected = sum((np.log(probability(*pair)) for pair in _bigrams_of(dict(table)[doc_id])), np.zeros(2))
+            assert found == pytest.approx(expected, abs=1e-3)
 
 
 def test_toxicity_keeps_every_token_and_bigram_of_its_examples(spark):
     texts = [text([f"{word:05x}" for word in range(n * 9000, (n + 1) * 9000)]) for n in range(50)]
     labels = frame(spark, doc_id=list(range(50)), toxic=[n % 2 for n in range(50)])
-    languages = train_toxicity(documents(spark, list(enumerate(texts))), labels).languages
-    assert (len(languages.tokens), len(languages.bigrams)) == (450_001, 450_000)
+    weights = train_toxicity(documents(spark, list(enumerate(texts))), labels).languages.weights
+    assert rows(weights, "count(DISTINCT coalesce(token, before))", "count(before, token)") == [(450_001, 450_000)]
 
 
 def test_toxicity_without_labels_or_documents(spark):
