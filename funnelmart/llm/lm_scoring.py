@@ -4,9 +4,9 @@ A small network sees the words on both sides of a position, never the word itsel
 frequency class. The word's share of its class, from exact corpus counts, completes the probability.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from funnelmart.operators.frames import aggregate, derive, project
 from funnelmart.session import save
 
 _SCORES = "doc_id long, n_tokens long, log_likelihood double, rare_words array<long>"
+_TRAINED = pa.schema({"tokens": pa.int64(), "weights": pa.list_(pa.float32())})
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class Design:
 
     ``context`` words on each side are read. The ``input_words`` commonest words have an embedding each, and the
     others that of their class. Tasks hold the counts of the ``vocabulary`` commonest words. The *rare* words beyond
-    them make up the last class, and their counts stay in a table that is joined.
+    them make up the last class, and their counts stay in a table that is joined. One copy of the network is trained on
+    about ``group_tokens`` between two averages.
     """
 
     context: int = 2
@@ -38,6 +40,7 @@ class Design:
     classes: int = 64
     epochs: int = 1
     syncs: int = 3
+    group_tokens: int = 1_000_000
     batch_tokens: int = 2048
     learning_rate: float = 0.01
 
@@ -63,15 +66,19 @@ def score_documents(docs: DataFrame, model: "MaskedModel | None" = None) -> Data
 def train_masked_model(docs: DataFrame, design: Design = Design()) -> "MaskedModel":
     """Count all words of the corpus, then train on every token of every document once per epoch.
 
-    Tasks train their own copies of the network, and Spark averages these, weighted by tokens, ``syncs`` times per
-    epoch. A hash of its text says before which of those averages a document is read.
+    Groups of documents train their own copies of the network, and Spark averages these, weighted by tokens, ``syncs``
+    times per epoch. A hash of its id and text says in which group, and before which average, a document is read. So
+    what is learnt does not depend on how the input is partitioned.
     """
-    texts = project(docs, text="string(text)")
-    model = MaskedModel(design, *_count_words(texts, design.vocabulary))
+    texts = project(docs, text="string(text)", lot="xxhash64(doc_id, text)")
+    words, counts, rare_counts, rare_tokens = _count_words(texts.drop("lot"), design.vocabulary)
+    model = MaskedModel(design, words, counts, rare_counts, rare_tokens)
+    groups = int(counts.sum() + rare_tokens) // (design.syncs * design.group_tokens) + 1
+    texts = derive(texts, team=f"pmod(shiftright(lot, 24), {groups})")
     for sync in range(design.epochs * design.syncs):
-        share = texts.filter(f"pmod(xxhash64(text), {design.syncs}) = {sync % design.syncs}")
+        share = texts.filter(f"pmod(lot, {design.syncs}) = {sync % design.syncs}")
         rate = design.learning_rate * (1 - sync / (design.epochs * design.syncs))
-        copies = share.mapInArrow(partial(model.train, rate), "tokens long, weights array<float>")
+        copies = share.groupBy("team").applyInArrow(model.trainer(rate), "tokens long, weights array<float>")
         weights = project(copies, "tokens", "posexplode(weights) AS (place, weight)")
         means = aggregate(weights, ["place"], weight="sum(double(weight) * tokens) / sum(tokens)").toArrow()
         model.weights[means["place"].to_numpy()] = means["weight"].to_numpy()
@@ -136,8 +143,12 @@ class MaskedModel:
                 }
             )
 
+    def trainer(self, rate: float) -> Callable[[pa.Table], pa.Table]:
+        """:meth:`train` for one group, which is read in the order of its ``lot``."""
+        return lambda group: pa.Table.from_batches(self.train(rate, group.sort_by("lot").to_batches()), _TRAINED)
+
     def train(self, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A copy of the weights after one pass of RMSProp over the task's texts, and the number of their tokens."""
+        """A copy of the weights after one pass of RMSProp over these texts, and the number of their tokens."""
         weights, gradient, squares = self.weights.copy(), np.zeros_like(self.weights), np.zeros_like(self.weights)
         layers, slopes, random = self._layers(weights), self._layers(gradient), np.random.default_rng(0)
         steps = tokens = 0

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from funnelmart.llm import queries
-from funnelmart.llm.lm_scoring import Design, MaskedModel, score_documents, train_masked_model
+from funnelmart.llm.lm_scoring import Design, MaskedModel, _backward, _forward, score_documents, train_masked_model
 from funnelmart.llm.toxicity import score_toxicity, train_toxicity
 from funnelmart.llm.words import Words
 from tests.comparing import rows
@@ -59,6 +59,33 @@ def test_scores_are_sums_of_conditionals_that_see_both_sides_but_not_the_word():
     assert scores["log_likelihood"].to_pylist() == pytest.approx([by_hand(one.split()) for one in texts], rel=1e-4)
 
 
+def test_the_gradient_equals_a_numerical_one():
+    design, chance = Design(input_words=3, embedding=2, hidden=5, classes=4), np.random.default_rng(2)
+    model = MaskedModel(design, np.arange(6), np.arange(9, 3, -1), None, 0)
+    weights, gradient = chance.normal(size=len(model.weights)), np.zeros(len(model.weights))
+    contexts, targets = chance.integers(0, model.edge_of_text + 1, (30, 4)), chance.integers(0, 4, 30)
+
+    def loss(vector: np.ndarray) -> float:
+        logits = _forward(model._layers(vector), contexts)[2]
+        return np.mean(np.log(np.exp(logits).sum(axis=0)) - logits[targets, np.arange(30)])
+
+    _backward(model._layers(weights), model._layers(gradient), contexts, targets)
+    numerical = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    assert gradient == pytest.approx(numerical, abs=1e-5)
+
+
+def test_the_masked_model_learns_the_same_at_any_partitioning(spark, data_dir):
+    docs = queries.table(spark, data_dir, "documents")
+    untrained = train_masked_model(docs, Design(epochs=0))
+    trained = [train_masked_model(docs.repartition(parts)) for parts in (1, 32, 211)]
+    assert all(np.allclose(model.weights, trained[0].weights, atol=1e-5) for model in trained)
+    before, after = (
+        rows(score_documents(docs, model), "exp(-sum(log_likelihood) / sum(n_tokens))")[0][0]
+        for model in (untrained, trained[1])
+    )
+    assert after < 0.85 * before
+
+
 def test_the_masked_model_trains_on_odd_rows_and_on_none(spark):
     table = with_odd_rows([])
     model = train_masked_model(documents(spark, table), Design(vocabulary=50, syncs=1))
