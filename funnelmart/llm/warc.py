@@ -45,6 +45,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Deflate copies at most this many bytes unchanged before it has to put in a block header.
 _MAX_STORED_BYTES = 65_535
+# Arrow's name for each of Hadoop's file systems that it has.
+_ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")} | {"s3a": "s3"}
 _READ_BYTES = 1 << 20
 _FEED_BYTES = 1 << 13
 _BATCH_BYTES = 8 << 20
@@ -152,7 +154,7 @@ def _write_file(folder: str, date: str, level: int, batches: Iterator[pa.RecordB
     pages = (page for batch in batches for page in batch.to_pylist())
     if (first := next(pages, None)) is None:
         return
-    store, root = FileSystem.from_uri(folder)
+    store, root = open_store(folder)
     name, draft = f"pages-{TaskContext.get().partitionId():06}.warc.gz", f"{root}/_draft-{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None, buffer_size=_READ_BYTES) as file:
         for count, page in enumerate(chain([first], pages), 1):
@@ -191,10 +193,18 @@ def _records(splits: DataFrame, read: Callable[..., Iterator[_Record]]) -> DataF
     return splits.repartition(splits.count() or 1).mapInArrow(partial(_read_splits, read), from_arrow_schema(_RECORDS))
 
 
+def open_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a task reaches an address that Spark has given it, and the path there."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot open {uri}; keep archives under one of: {', '.join(_ARROW_SCHEMES)}")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{rest}")
+
+
 def _read_splits(read: Callable[..., Iterator[_Record]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for split in (split for batch in batches for split in batch.to_pylist()):
-        store, path = FileSystem.from_uri(quote(split["path"], safe="/:@"))
+        store, path = open_store(quote(split["path"], safe="/:@"))
         with store.open_input_file(path) as file:
             for offset, headers, block in read(_Archive(file, path), split["start"], split["end"]):
                 is_http = headers.get("content-type", "").startswith("application/http")

@@ -2,11 +2,12 @@ import base64
 import gzip
 import hashlib
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
-from funnelmart.llm import queries, queries_sql
+from funnelmart.llm import queries, queries_sql, warc
 from funnelmart.llm.warc import read_archives, resolve_revisits, write_archives
 from funnelmart.operators.frames import derive
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
@@ -85,3 +86,11 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path):
 
 def test_the_sample_tables_match_sql(spark, data_dir):
     assert_matches_sql(queries.archived_pages(spark, data_dir), data_dir, queries_sql.ARCHIVED_PAGES)
+
+
+def test_hadoop_addresses_are_translated_or_refused_by_name(monkeypatch):
+    # The addresses are made up for the test, and are never opened.
+    monkeypatch.setattr(warc, "FileSystem", SimpleNamespace(from_uri=str))
+    assert warc.open_store("s3a://example/pages") == "s3://example/pages"
+    with pytest.raises(ValueError, match="cannot open wasbs://example/pages"):
+        warc.open_store("wasbs://example/pages")
