@@ -82,7 +82,12 @@ def best_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
 
 def align(
-    words: Sequence[int], source: Sequence[int], chain: Sequence[Match], min_words: int, min_percent: int, max_gap_edits: int
+    words: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Match],
+    min_words: int,
+    min_percent: int,
+    max_gap_edits: int,
 ) -> Iterator[Alignment]:
     """The longest passages along a chain that have ``min_words`` words, of which ``min_percent`` need no edit.
 
@@ -201,7 +206,8 @@ def _extensions(words: list[int], source: list[int], max_drop: int) -> Iterator[
         for shift, at in front.items():
             while at < len(words) and at + shift < len(source) and words[at] == source[at + shift]:
                 at += 1
-            if at > len(words) or at + shift > len(source) or (gain := at + max(shift, 0) - 2 * edits) < best - max_drop:
+            gain = at + max(shift, 0) - 2 * edits
+            if at > len(words) or at + shift > len(source) or gain < best - max_drop:
                 continue
             if gain > best:
                 best = gain

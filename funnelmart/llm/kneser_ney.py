@@ -4,9 +4,9 @@ Toxic text is mostly ordinary language, and its examples are few, so two separat
 chance. Each model therefore uses its own counts only for expressions that are markedly more common in toxic text.
 For all others, the rare ones among them, both back off to the counts that they share.
 
-A token's log-probability is stored as a sum: that of an unknown token, plus one weight each for the token, for the token
-before it, and for the two together. Any share of those weights can so be applied on its own, and no machine ever needs
-the whole model.
+A token's log-probability is stored as a sum: that of an unknown token, plus one weight each for the token, for the
+token before it, and for the two together. Any share of those weights can so be applied on its own, and no machine ever
+needs the whole model.
 """
 
 import math
@@ -41,7 +41,7 @@ _SUMS = "doc_id long, text_hash long, n_tokens long, ordinary double, toxic doub
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Stored ``weights`` (``before``, ``token`` or both, and one per class), and the log-probabilities of the unknown."""
+    """Stored ``weights`` per class for a ``before``, a ``token`` or both, and an unknown token's log-probability."""
 
     weights: DataFrame
     unknown: tuple[float, float]
@@ -74,7 +74,7 @@ class ClassModels:
 
 
 def count_bigrams(examples: DataFrame, *kept: str) -> DataFrame:
-    """Per ``before``, ``token`` and ``kept`` integer columns, how many ``ordinary`` and ``toxic`` examples have the two."""
+    """How many ``ordinary`` and ``toxic`` examples have each ``token`` after ``before``, per ``kept`` integers."""
     schema = ", ".join(["before long, token long, toxic boolean", *(f"{name} int" for name in kept)])
     seen = examples.select("text", "toxic", *kept).mapInArrow(_distinct_bigrams, schema)
     return aggregate(seen, ["before", "token", *kept], ordinary="count_if(NOT toxic)", toxic="count_if(toxic)")
@@ -84,9 +84,11 @@ def estimate(bigrams: DataFrame) -> ClassModels:
     """Both models from stored counts with one row per bigram. Every token and bigram gets its weights."""
     bigrams = derive(bigrams, n="ordinary + toxic")
     # A bigram adds one to its token's continuation count, parted between the classes as its occurrences are.
-    continuations = {name: f"sum({name} / n)" for name in CLASSES} | {f"seen_{name}": f"sum({name})" for name in CLASSES}
+    continuations = {name: f"sum({name} / n)" for name in CLASSES}
+    continuations |= {f"seen_{name}": f"sum({name})" for name in CLASSES}
     tokens = save(aggregate(bigrams, ["token"], n="count(*)", **continuations))
-    total = aggregate(tokens, types="count(*)", **{name: f"sum({name})" for name in ("n", *continuations)}).fillna(0).first()
+    overall = {name: f"sum({name})" for name in ("n", *continuations)}
+    total = aggregate(tokens, types="count(*)", **overall).fillna(0).first()
     tokens, unknown = _unigrams(tokens, total)
     marks = save(project(tokens.filter("is_marked"), "token", "is_marked"))
 
@@ -94,7 +96,7 @@ def estimate(bigrams: DataFrame) -> ClassModels:
     is_marked = _marked(total.seen_ordinary, total.seen_toxic)
     claims = {"shared": f"IF(is_marked, 0, {_discounted('n')})"}
     claims |= {f"own_{name}": f"IF({is_marked}, {_discounted(name)}, 0)" for name in CLASSES}
-    summed = {f"all_{name}": f"sum({value})" for name, value in ({name: name for name in ("n", *CLASSES)} | claims).items()}
+    summed = {f"all_{name}": f"sum({claims.get(name, name)})" for name in ("n", *CLASSES, *claims)}
     contexts = aggregate(join_lookup(bigrams, marks, "token", spread_by="before"), ["before"], **summed)
     contexts = save(contexts.join(marks.toDF("before", "follows_marked"), "before", "left"))
 
@@ -163,8 +165,8 @@ def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         before, tokens, bounds = tokenise(batch["text"])
         owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
         first = ~pd.Index(_turned(before) ^ tokens ^ mix(owners.astype(np.uint64)).view(np.int64)).duplicated()
-        others = batch.drop_columns("text").take(owners[first])
-        yield pa.record_batch([before[first], tokens[first], *others.columns], ["before", "token", *others.column_names])
+        others = {name: batch[name].take(owners[first]) for name in batch.column_names if name != "text"}
+        yield pa.record_batch({"before": before[first], "token": tokens[first], **others})
 
 
 def _turned(before: np.ndarray) -> np.ndarray:
@@ -179,7 +181,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"packed": [entries.tobytes()]})
 
 
-def _add_weights(batches: Iterator[pa.RecordBatch], part: Broadcast, shard: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _add_weights(
+    batches: Iterator[pa.RecordBatch], part: Broadcast, shard: int, shards: int
+) -> Iterator[pa.RecordBatch]:
     """Each text's sums over the weights of one shard. A worker indexes a shard once for all its tasks."""
     entries = np.frombuffer(part.value["packed"], _WEIGHT)
     index = part.value.setdefault("index", pd.Index(entries["key"]))

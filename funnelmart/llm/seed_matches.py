@@ -46,7 +46,9 @@ _ODD = 0x9E3779B97F4A7C15
 
 # What a row of results says: a match; a match with a block's first holder; that holder's own match; a crowded place.
 _MATCH, _FOLLOWS, _LEADS, _IS_CROWDED = range(4)
-_RESULT = np.dtype([("doc_id", "i8"), ("position", "i4"), ("source_id", "i8"), ("source_position", "i4"), ("kind", "i1")])
+_RESULT = np.dtype(
+    [("doc_id", "i8"), ("position", "i4"), ("source_id", "i8"), ("source_position", "i4"), ("kind", "i1")]
+)
 _RESULTS = "doc_id long, position int, source_id long, source_position int, kind byte"
 # ``sketch`` has a few bits of each next word, and ``context`` some of the word before.
 _SEED = {"key": "u4", "sketch": "u4", "context": "u2", "doc_id": "i8", "position": "i4", "leads": "?"}
@@ -81,17 +83,17 @@ class PassageSearch:
 
 
 def seed_matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """``position`` of ``doc_id`` and ``source_position`` of a lower ``source_id``, where ``search.head`` words are equal.
+    """Each ``position`` of ``doc_id`` whose ``search.head`` words a lower ``source_id`` has at ``source_position``.
 
-    Every run of ``min_words`` that an earlier document has exactly lies within ``min_words`` of matches that line it up.
+    Every run of ``min_words`` that an earlier document has exactly is within that many words of matches along it.
     """
     seeder = _Seeder(search)
     size = aggregate(texts, size="coalesce(sum(octet_length(text)), 0)").first().size
     shards = max(size // _SHARD_BYTES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def paired(rows: DataFrame, seeds_of: Callable[[pa.Table], Seeds], sketch_words: int) -> DataFrame:
-        chunks = rows.mapInArrow(partial(seeder.deal, seeds_of, shards), _CHUNKS)
-        return save(chunks.groupBy("shard").applyInArrow(lambda shard: seeder.pair(shard, sketch_words), _RESULTS), "zstd")
+        chunks = rows.mapInArrow(partial(seeder.deal, seeds_of, shards), _CHUNKS).groupBy("shard")
+        return save(chunks.applyInArrow(lambda shard: seeder.pair(shard, sketch_words), _RESULTS), "zstd")
 
     tail = search.seed_words - search.head
     short = union_all(*(paired(texts, partial(seeder.short_seeds, turn), tail) for turn in range(_TURNS)))
@@ -99,9 +101,10 @@ def seed_matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     found = union_all(short, paired(with_notes(texts, save(crowded)), seeder.long_seeds, 0))
 
     place, source = ["doc_id", "position"], ["source_id", "source_position"]
-    followers = project(found.filter(f"kind = {_FOLLOWS}"), *place, leader=f"struct({', '.join(source)})")
-    leaders = project(found.filter(f"kind = {_LEADS}"), *source, leader="struct(doc_id source_id, position source_position)")
-    return union_all(found.filter(f"kind != {_IS_CROWDED}"), followers.join(leaders, "leader")).select(*place, *source)
+    leader = ["leader_id", "leader_position"]
+    followers = found.filter(f"kind = {_FOLLOWS}").drop("kind").toDF(*place, *leader)
+    leaders = found.filter(f"kind = {_LEADS}").drop("kind").toDF(*leader, *source)
+    return union_all(found.filter(f"kind != {_IS_CROWDED}"), followers.join(leaders, leader)).select(*place, *source)
 
 
 class _Seeder:
@@ -129,8 +132,9 @@ class _Seeder:
         marks, is_crowded = block["crowded"].combine_chunks(), np.zeros(len(words.starts), bool)
         is_crowded[words.bounds[pc.list_parent_indices(marks).to_numpy()] + marks.flatten().to_numpy()] = True
         starts = words.window_starts(width)
-        positions, last = starts - words.bounds[words.owners(starts)], width - search.seed_words
-        starts = starts[is_crowded[starts + -positions % spacing] & is_crowded[starts + last - (positions + last) % spacing]]
+        positions, last_seed = starts - words.bounds[words.owners(starts)], width - search.seed_words
+        to_first, to_last = -positions % spacing, last_seed - (positions + last_seed) % spacing
+        starts = starts[is_crowded[starts + to_first] & is_crowded[starts + to_last]]
         is_edge = (np.diff(starts, prepend=-2) > 1) | (np.diff(starts, append=len(is_crowded) + 1) > 1)
 
         heads, wholes = (window_hashes(words.hashes, size) for size in (search.head, width))
@@ -200,14 +204,15 @@ class _Seeder:
         earlier = np.maximum.accumulate(places * opens_doc) - first
         is_crowded = np.repeat((sizes > _CROWDED) | np.logical_or.reduceat(seeds["leads"][holders], runs[:-1]), sizes)
 
+        cells, past_grid = np.divmod(seeds["position"], self.search.seed_spacing)
+        on_grid, context = past_grid == 0, seeds["context"]
         # Where a text stutters, the first and the last of a seed between two places on the grid stand for the rest.
-        cells, on_grid = seeds["position"] // self.search.seed_spacing, seeds["position"] % self.search.seed_spacing == 0
-        is_again = ~opens_doc[1:] & (np.diff(cells[holders]) == 0) & (np.diff(seeds["context"][holders]) == 0)
+        is_again = ~opens_doc[1:] & (np.diff(cells[holders]) == 0) & (np.diff(context[holders]) == 0)
         is_needed = earlier > 0
         is_needed[1:-1] &= ~(is_again[:-1] & is_again[1:])
         partners = np.where(is_crowded, is_needed, earlier)
         one, other = np.repeat(holders, partners), holders[ranges(first, partners)]
-        is_told = (seeds["context"][one] != seeds["context"][other]) | on_grid[one] | on_grid[other] | seeds["leads"][one]
+        is_told = (context[one] != context[other]) | on_grid[one] | on_grid[other] | seeds["leads"][one]
         marked = holders[is_crowded & on_grid[holders]]
         pairs = np.sort(np.append(one[is_told], marked) << 32 | np.append(other[is_told], marked))
         one, other = np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << 32)

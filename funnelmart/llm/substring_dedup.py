@@ -22,7 +22,9 @@ from funnelmart.session import save
 _SIDES = ("doc_id", "low", "high"), ("source_id", "source_low", "source_high")
 _CHAINS = pa.schema({**dict.fromkeys([*_SIDES[0], *_SIDES[1]], pa.int64()), "matches": pa.binary()})
 _EXCERPTS = "doc_id long, low long, high long, salts long, words binary"
-_ALIGNMENTS = pa.schema({**dict.fromkeys(["doc_id", "source_id", *Alignment._fields], pa.int64()), "at_end": pa.bool_()})
+_ALIGNMENTS = pa.schema(
+    {**dict.fromkeys(["doc_id", "source_id", *Alignment._fields], pa.int64()), "at_end": pa.bool_()}
+)
 
 
 def dedup_fuzzy_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -49,7 +51,7 @@ def aligned_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
 
 
 def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """A copy matches all earlier copies. So its likeliest source goes first, and the others only get what that leaves."""
+    """A copy matches many earlier copies. So its likeliest source goes first, and the others get what that leaves."""
     matches = "collect_list(struct(source_id, position, source_position))"
     matched = save(aggregate(seed_matches(texts, search), ["doc_id"], matches=matches), "zstd")
     first = _align_chains(matched, texts, search)

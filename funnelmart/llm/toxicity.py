@@ -43,9 +43,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int =
     examples = one_row_per_id(save(_texts(docs).join(F.broadcast(save(chosen)), "doc_id"), "zstd"))
 
     bigrams = save(count_bigrams(examples, "half"), "zstd")
-    scored = (
-        estimate(bigrams.filter(f"half != {half}")).log_likelihoods(examples.filter(f"half = {half}")) for half in (0, 1)
-    )
+    models = {half: estimate(bigrams.filter(f"half != {half}")) for half in (0, 1)}
+    scored = (model.log_likelihoods(examples.filter(f"half = {half}")) for half, model in models.items())
     margins = project(union_all(*scored).join(examples, "doc_id"), "toxic", margin=_MARGIN).toArrow()
     class_sizes = aggregate(known, ordinary="count_if(NOT toxic)", toxic="count_if(toxic)").first()
     curve = _calibrate(margins["margin"].to_numpy(), margins["toxic"].to_numpy(), class_sizes)

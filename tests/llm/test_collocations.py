@@ -52,7 +52,7 @@ def test_phrases_equal_brute_force_for_any_block_size(spark, max_words, top, siz
 def test_a_phrase_gives_way_to_a_longer_one_that_covers_four_fifths_of_it(spark):
     table = [("a b c. " * 8 + "a b. " * 2 + "b c. " * 3 + "x y\n" * 4 + "x", "en", None), ("y", "en", None)]
     found = mine_collocations(labelled_documents(spark, table), min_count=5)
-    assert rows(found, "rank", "phrase", "a", "l", "r", "n") == [(1, "b c", 11, 13, 11, 44), (2, "a b c", 8, 10, 11, 44)]
+    assert rows(found.drop("lang", "score")) == [(1, "b c", 11, 13, 11, 44), (2, "a b c", 8, 10, 11, 44)]
 
 
 def test_dense_and_sparse_tiles_count_alike():

@@ -57,7 +57,7 @@ def test_pairs_exactly_at_the_threshold_meet_as_often_as_promised(recall):
 
 
 def test_a_link_needs_the_threshold_on_full_sets_and_kept_rows_are_whole(spark):
-    texts = [text([f"{name}{at}" for at in range(size)]) for name, size in [("a", 99), ("a", 79), ("b", 100), ("b", 80)]]
+    texts = [text([f"{name}{at}" for at in range(size)]) for name, size in zip("aabb", (99, 79, 100, 80))]
     docs = documents(spark, list(enumerate(texts)))
     kept = drop_minhash_duplicates(docs, shingle_words=1)
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(0,), (1,), (2,)]

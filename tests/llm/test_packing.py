@@ -73,3 +73,22 @@ def test_local_search_keeps_every_item_and_never_adds_a_bin(lengths):
     assert sorted(item for items in bins for item in items) == list(range(len(lengths)))
     fills = sorted(sum(lengths[item] for item in items) for items in bins)
     assert all(0 < fill <= 30 for fill in fills) and (len(fills) < 2 or fills[0] + fills[1] > 30)
+
+
+def _fewest_bins(lengths: list[int], capacity: int) -> int:
+    """For each subset of the items, the fewest bins and then the least fill of the last."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        before = ((*best[subset ^ 1 << item], size) for item, size in enumerate(lengths) if subset >> item & 1)
+        best.append(min((n, fill + size) if fill + size <= capacity else (n + 1, size) for n, fill, size in before))
+    return best[-1][0]
+
+
+def test_small_packings_are_nearly_always_optimal_and_never_two_bins_off():
+    excess, excess_of_best_fit = [], []
+    for seed in range(300):
+        lengths = random.Random(seed).choices(range(20, 50), k=11)
+        bins, fewest = best_fit(lengths, 100), _fewest_bins(lengths, 100)
+        excess_of_best_fit.append(len(bins) - fewest)
+        excess.append(len(improve(bins, lengths, 100)) - fewest)
+    assert set(excess) <= {0, 1} and sum(excess) <= 15 and 3 * sum(excess) < sum(excess_of_best_fit)

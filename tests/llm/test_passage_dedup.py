@@ -155,7 +155,7 @@ def test_an_edited_copy_meets_its_source_though_all_its_seeds_occur_earlier(spar
 
 
 def _due_by_brute_force(words: list[str], source: list[str]) -> set[int]:
-    """The words of every range of 50 or more that is 80% like some range of the source, with equal words at its ends."""
+    """The words of every range of 50 or more that is 80% like a range of the source, and equal at both ends."""
     equal, places, covered = np.array(words)[:, None] == np.array(source), np.arange(len(source)), set()
     for start in range(len(words) - 49):
         row = np.where(equal[start], 0, 999)

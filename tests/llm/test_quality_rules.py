@@ -51,6 +51,13 @@ def test_each_rule_rejects_what_it_is_for(spark):
     assert keep_quality(docs).columns == docs.columns and rows(keep_quality(docs), "doc_id") == [(0,)]
 
 
+def test_a_text_of_over_a_million_words_is_counted_whole_and_rejected_as_a_dump(spark):
+    word = "IF(n % 9 = 0, 'the', translate(n, '0123456789', 'aeioulmnrs'))"
+    words = f"array_join(transform(sequence(1, int(id)), n -> {word}), ' ')"
+    verdicts = judge_quality(spark.range(1_000_000, 1_000_002).selectExpr("id AS doc_id", f"{words} AS text"))
+    assert rows(verdicts, "n_words", "array_join(broken_rules, ',')") == [(1_000_000, ""), (1_000_001, "word_count")]
+
+
 def test_the_table_of_rules_is_a_parameter(spark):
     docs = documents(spark, [(1, text(prose(5, 30))), (2, text(prose(6, 40))), (3, None)])
     assert rows(keep_quality(docs, [Rule("word_count", at_least=35)], stop_words=[]), "doc_id") == [(2,)]
