@@ -175,7 +175,7 @@ class Commands:
         """Keep a store current from files that arrive in a folder."""
         name, output, every = self.options.name, self.options.output, self.options.every
         if self.options.feed:
-            feed = read_feed(self.spark, self.options.feed, FEEDS[name])
+            feed = read_feed(self.spark, self.options.feed, FEEDS[name], self.options.files_per_batch)
         elif FEEDS[name] is schemas.EXPORT_FILES:
             feed = watch_drop_folder(self.spark, self.options.drop_folder)
         else:
@@ -263,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
     arrivals.add_argument("--feed", help="folder in which Parquet files of the table arrive")
     arrivals.add_argument("--drop-folder", help="folder in which CSV and XLSX exports arrive")
     commands["stream"].add_argument("--every", help="such as '5 minutes' (default: handle what has arrived and stop)")
+    commands["stream"].add_argument("--files-per-batch", type=int, help="the most files of a --feed in one batch")
     commands["query"].add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 

@@ -62,7 +62,12 @@ class DecisionFeed:
 
 
 def stream_decision_feed(
-    submissions: DataFrame, sources: Sources, output: str, settings: Settings, every: str | None = None
+    submissions: DataFrame,
+    sources: Sources,
+    output: str,
+    settings: Settings,
+    every: str | None = None,
+    batch_bytes: int = 128 << 20,
 ) -> DecisionFeed:
     """Append the decision on each streamed submission to the feed at ``output``; see :func:`read_decision_feed`.
 
@@ -70,7 +75,8 @@ def stream_decision_feed(
     change nothing. A late row is decided when it arrives. A row that arrives again is passed over, unless it has been
     corrected. The sources' ``leads`` count as of the first run, and their lists as of each start.
 
-    One task sorts a key's rows of one batch, at about 300 bytes each, so limit the batches of a large backlog.
+    One task sorts a key's rows of one batch, at about 400 bytes each, so batches bound what a hot key can cost. Those
+    of screening are as large as ``submissions`` makes them. Deciding works off any backlog ``batch_bytes`` at a time.
     """
     store = _with_starting_table(Store(sources.spark, output), sources)
     unseen = derive(submissions, _content=sync.TRACKING_SOURCE.content).dropDuplicates(["row_seq", "_content"])
@@ -84,13 +90,14 @@ def stream_decision_feed(
     )
     claims = derive(_once(store, "starting_claims"), group="0L")
     screened = _with_state(union_all(claims, steps), ["slot", "group"], screen_slot, SLOT_STATE)
+    # With a lead's rows of a batch in one file, deciding may stop after any file and still get them in order.
+    screened = project(_parsed(screened), "fields.lead_id", "fields.row_seq", "step").repartition("lead_id")
     screening = _append_to(screened, output, "screened", every)
     if not every:
         screening.awaitTermination()
 
-    steps = store.spark.readStream.schema(screened.schema).options(**ANY_AGE).parquet(f"{output}/screened")
-    steps = project(_parsed(steps), "fields.lead_id", "fields.row_seq", "step")
-    versions = _once(store, "starting_versions")
+    backlog = store.spark.readStream.schema(screened.schema).options(**ANY_AGE, maxBytesPerTrigger=batch_bytes)
+    steps, versions = backlog.parquet(f"{output}/screened"), _once(store, "starting_versions")
     decided = _with_state(union_all(versions, steps), ["lead_id"], decide_lead, LEAD_STATE)
     decisions = project(
         project(_parsed(decided), "fields.*"),

@@ -1,5 +1,6 @@
 """The stateful feed decides as a batch sync does, whatever the batches, restarts and repeated deliveries."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from funnelmart.streaming.decision_feed import read_decision_feed, stream_decisi
 from funnelmart.streaming.feeds import read_feed
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 from tests.conftest import configured
-from tests.samples import LISTS, A, B, C, D, E, lead, sources, submission
+from tests.samples import LISTS, A, B, C, D, E, arrow_table, lead, sources, submission
 from tests.test_revisions import checksum_once_synced, with_phone
 from tests.test_streams import Feed
 
@@ -76,6 +77,22 @@ def test_a_replayed_batch_emits_nothing_twice_and_late_or_corrected_rows_are_dec
     assert rows(state, "key.lead_id", "value.groupState.*") == [("x", 2, checksum), ("y", 1, checksum)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "feed")
+    inbox.mkdir()
+    for revision in range(3):
+        records = [submission(name, revision, row_seq=2 * revision + at) for at, name in enumerate("xy")]
+        pq.write_table(arrow_table("submissions", records), inbox / f"{revision}.parquet")
+        os.utime(inbox / f"{revision}.parquet", (1_780_000_000 + revision,) * 2)
+    arriving = read_feed(spark, str(inbox), schemas.SUBMISSIONS, files_per_batch=1)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        feed = stream_decision_feed(arriving, sources(spark, **LISTS), output, SETTINGS, batch_bytes=1)
+        feed.awaitTermination()
+    assert max(batch["numInputRows"] for batch in feed.deciding.recentProgress) <= 2
+    actions = [action for _, action in rows(read_decision_feed(spark, output), "row_seq", "action")]
+    assert actions == ["APPEND"] * 2 + ["UPDATE"] * 4
+
+
 def test_a_running_feed_gives_the_decisions_of_the_sample_tables(spark, data_dir, tmp_path):
     submissions, inbox = pq.read_table(f"{data_dir}/submissions.parquet").sort_by("row_seq"), tmp_path / "inbox"
     inbox.mkdir()
