@@ -49,11 +49,13 @@ def job_session() -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Where that is unset, it is ``$FUNNELMART_SCRATCH``, or else a folder in the session's warehouse.
+    Where that is unset, it is a folder in the session's warehouse, or on a single machine ``$FUNNELMART_SCRATCH``.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or os.environ.get(SCRATCH_VARIABLE)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(SCRATCH_VARIABLE)
     folder = (folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/funnelmart-scratch").rstrip("/")
     # Spark itself only reads the setting at start-up.
     if f"{urlparse(folder).path}/" not in f"{in_use}/" or not in_use:

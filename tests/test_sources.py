@@ -16,7 +16,7 @@ from funnelmart.sources.csv_files import format_for_export, read_csv_layouts
 from funnelmart.sources.store import Append, Replace, Store
 from funnelmart.sources.tables import Sources, enforce_contract, read_table
 from tests.comparing import rows
-from tests.conftest import configured, use_shared_folder
+from tests.conftest import use_shared_folder
 from tests.samples import A, csv_bytes, frame, table, text_rows, workbook
 
 AWKWARD = [
@@ -167,7 +167,7 @@ def test_work_goes_to_the_shared_folder_and_never_to_a_local_temporary_one(spark
         assert all(str(tmp_path) in file for file in save(spark.range(3)).inputFiles())
     finally:
         use_shared_folder(usual)
-    monkeypatch.delenv(SCRATCH_VARIABLE, raising=False)
-    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    monkeypatch.setenv(SCRATCH_VARIABLE, str(tmp_path))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
     assert shared_folder(cluster) == "hdfs:///warehouse/funnelmart-scratch"
