@@ -69,8 +69,8 @@ def check_invoices(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def master_totals() -> dict[str, str]:
     """The measures of a master that add up row by row, and so can be observed while it is being written."""
-    unsegmented = f"count_if(NOT {one_of('segment', SEGMENTS)})"
-    return {"rows": "count(*)", "unsegmented": unsegmented, **{name: total(name) for name in (*FUNNEL_FLAGS, "revenue")}}
+    sums = {name: total(name) for name in (*FUNNEL_FLAGS, "revenue")}
+    return {"rows": "count(*)", "unsegmented": f"count_if(NOT {one_of('segment', SEGMENTS)})", **sums}
 
 
 def check_master(

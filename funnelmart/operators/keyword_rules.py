@@ -1,7 +1,7 @@
 """Ordered keyword rules that stay in a table, however many there are, and are matched by an equi-join.
 
 A text can only meet a rule if it holds any given piece of any of the rule's keywords. So each rule is filed under one
-such piece, its *anchor*, and each distinct text is cut into its pieces. Only where the two meet are the keywords tested.
+such piece, its *anchor*, and each distinct text is cut into its pieces. Keywords are tested only where the two meet.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ class RuleIndex:
     """Rules with the columns of ``RULE_SCHEMA``, filed once for any number of lookups.
 
     A rule gives its ``label`` to text that holds all its ``keywords``, which are plain text in any case, on the days
-    from and to which it is valid. Within a ``book`` and ``kind`` the lowest ``precedence`` wins; it must be unique there.
+    from and to which it is valid. In a ``book`` and ``kind``, where it is unique, the lowest ``precedence`` wins.
     """
 
     def __init__(self, rules: DataFrame):

@@ -26,7 +26,7 @@ ALWAYS = date(1600, 1, 1)
 
 @dataclass(frozen=True)
 class RuleBook:
-    """What there is to a book besides its rules. The alias table corrects the sources of chats from ``aliases_from`` on.
+    """A book without its rules. The alias table also corrects the sources of chats from ``aliases_from`` on.
 
     ``baseline`` is the position, in a list of books, of the one that this book is compared with.
     """
@@ -138,5 +138,5 @@ def _listed(rules: Rules, valid_from: date | None = None, valid_to: date | None
 
 
 def _as_table(spark: SparkSession, books: Sequence[Iterable[dict]]) -> DataFrame:
-    rows = [rule | {"book": book, "precedence": at} for book, rules in enumerate(books) for at, rule in enumerate(rules)]
+    rows = [row | {"book": book, "precedence": at} for book, rules in enumerate(books) for at, row in enumerate(rules)]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(RULE_SCHEMA))))

@@ -34,8 +34,8 @@ def compare_snapshots(before: DataFrame, after: DataFrame, content: str, key: st
     Equal rows are counted before they are numbered, so the unchanged bulk of a sheet costs one aggregation and one
     join on narrow columns. Any number of rows may be equal or share a key.
     """
-    sides = ((before, "false"), (after, "true"))
-    marks = save(union_all(*(project(rows, "row_seq", content=content, key=key, is_after=side) for rows, side in sides)))
+    before, after = (project(rows, "row_seq", content=content, key=key) for rows in (before, after))
+    marks = save(union_all(derive(before, is_after="false"), derive(after, is_after="true")))
     copies = {f"copies_{side}": f"count_if({is_on_side})" for side, is_on_side in _SIDES.items()}
     uneven = with_group_totals(marks, ["content"], "row_seq", "copies_before != copies_after", **copies)
     unmatched = _with_turns(uneven, "content").filter("turn > least(copies_before, copies_after)")

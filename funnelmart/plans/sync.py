@@ -121,8 +121,8 @@ def sync_submissions(
     """Decide and apply the feed's rows that are new or were corrected, so a rerun applies nothing twice.
 
     ``sources`` supplies the seller registry, the catalog and the source aliases. If the store tracks submissions, the
-    feed, if any, is added to them, and all their READY rows are synced and given the outcome. An export without
-    ``row_seq`` is always tracked.
+    feed is added to them, or may be ``None``, and all their READY rows are synced and given the outcome. An export
+    without ``row_seq`` is always tracked.
 
     Every sync, even one with nothing to decide, gives each active seller its time as ``last_sync`` and clears their
     ``last_error``. The ``seller_id`` in ``unreadable`` instead get an error, there and in the error queue.

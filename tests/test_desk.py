@@ -270,10 +270,11 @@ def test_saves_of_hot_leads_between_many_closings(spark, tmp_path, as_if_large,
     store, halfway = Store(spark, str(tmp_path)), datetime(2026, 9, 1) + timedelta(hours=first_run_hours)
     tables = sources(spark, submissions=saves, lead_events=events * 2, leads=leads, **LISTS)
     early_events = tables[schemas.LEAD_EVENTS].filter(f"event_at < '{halfway}'")
-    first = desk.apply_saves(store, tables, tables[schemas.SUBMISSIONS].filter(f"updated_at < '{halfway}'"), early_events)
+    early_saves = tables[schemas.SUBMISSIONS].filter(f"updated_at < '{halfway}'")
+    first = desk.apply_saves(store, tables, early_saves, early_events)
     runs = first.selectExpr("*", "1 AS run").unionByName(desk.apply_saves(store, tables).selectExpr("*", "2 AS run"))
     columns = {name: f"max_by({name}, run)" for name in ("status", "revision", "edits", "refused", *drafts.FIELDS)}
-    runs = runs.drop("refused").join(aggregate(store.read("refused_saves"), ["lead_id"], n="count(*)"), "lead_id", "left")
+    runs = runs.join(aggregate(store.read("refused_saves"), ["lead_id"], n="count(*)"), "lead_id", "left")
     saved = aggregate(runs, ["lead_id"], **columns | {"edits": "sum(edits)", "refused": "coalesce(max(n), 0)"})
     expected = _saved_by_hand(saves, events, leads, LISTS["sellers"])
     assert_same_rows(saved, expected)

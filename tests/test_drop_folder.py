@@ -27,7 +27,7 @@ def drop(spark, folder: Path, files: list[tuple[str, bytes]]):
 
 def test_records_are_those_that_the_same_bytes_give_in_a_table(spark, tmp_path):
     chance = random.Random(0)
-    cells = ["", "", " ", "a", '"', 'say "hi", twice', "two\nlines", "cr\r\nlf", "#hash", "Lễ 🌸", "back\\", "null", "\t"]
+    cells = ["", "", " ", "a", '"', 'say "hi", ok', "two\nlines", "cr\r\nlf", "#no", "Lễ 🌸", "back\\", "null", "\t"]
     headers = ["id", " id", "name ", "Tên", "note\nfor staff", "", "ID", *(f"extra {n}" for n in range(40))]
     files = []
     for number in range(60):
@@ -58,9 +58,10 @@ def test_records_are_those_that_the_same_bytes_give_in_a_table(spark, tmp_path):
 
 def test_the_sample_exports_get_the_same_verdicts_from_a_folder(spark, data_dir, tmp_path):
     # A folder cannot hold one name twice, and Spark does not list empty files.
-    files = [file for file in by_hand.read(data_dir, "export_files") if file["folder"] == "invoices" and file["content"]]
+    files = [one for one in by_hand.read(data_dir, "export_files") if one["folder"] == "invoices" and one["content"]]
     named = [(f"{file['file_name'][:1]}{file['file_id']} {file['file_name']}", file["content"]) for file in files]
-    records = invoice_exports.invoice_records(as_export_files(drop(spark, tmp_path / "drop", named), "invoices"), SETTINGS)
+    in_folder = as_export_files(drop(spark, tmp_path / "drop", named), "invoices")
+    records = invoice_exports.invoice_records(in_folder, SETTINGS)
     columns = ("verdict", "missing", "content_md5", "rows_read", "first_day", "last_day")
     expected = [(n, *map(entry.get, columns)) for n, entry in enumerate(by_hand.load_invoices(files, [])[0], 1)]
     assert rows(invoice_exports.triage_invoice_files(records), "file_id", *columns) == expected

@@ -38,7 +38,8 @@ def test_a_small_batch_rewrites_only_its_own_partition(spark, tmp_path):
 
     reader = Store(spark, str(tmp_path))
     assert len(before & set(reader.paths("t"))) == len(reader.paths("t")) - 1 == 15
-    assert (rows(reader.read("t"), "count(*)", "sum(n)"), reader.state) == ([(1600, sum(range(1600)) + 70)], {"step": 1})
+    assert rows(reader.read("t"), "count(*)", "sum(n)") == [(1600, sum(range(1600)) + 70)]
+    assert reader.state == {"step": 1}
     replaced, rewritten_once = reader.unused_paths()
     assert {replaced} == before - set(reader.paths("t")) and "000002-" in Path(rewritten_once).name
     for path in reader.paths("t"):
@@ -78,7 +79,8 @@ def test_a_thousand_scattered_phones_read_only_the_small_sorted_key_column(spark
     contacts = spark.range(200_000).selectExpr("id AS row_seq", f"{phone} AS phone_raw", "hex(xxhash64(id)) AS name")
     store = ingest.open_contact_store(Sources(spark, contacts=contacts), str(tmp_path))
 
-    known = ingest.CONTACTS.matching(store, spark.range(199_500, 200_500).selectExpr(f"{phone} AS phone")).select("phone")
+    batch = spark.range(199_500, 200_500).selectExpr(f"{phone} AS phone")
+    known = ingest.CONTACTS.matching(store, batch).select("phone")
     assert len(known.collect()) >= 500 and [scan["columns"] for scan in scans_of(known)] == [["phone"]]
     footers = [pq.read_metadata(urlparse(file).path) for file in store.read("contacts").inputFiles()]
     chunks = [footer.row_group(0).column(at) for footer in footers for at in range(footer.num_columns)]

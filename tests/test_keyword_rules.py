@@ -43,7 +43,8 @@ def test_the_first_rule_in_force_wins(spark, as_if_large):
 def test_fifty_thousand_rules_are_restated_and_each_text_meets_only_its_own(spark):
     campaigns = spark.range(50_000).selectExpr(
         "id AS row_seq", "7 AS version", "'channel' AS kind", "'campaign ' || id AS label",
-        "array('promotion', format_string('code %05d', id)) AS keywords", "date(NULL) AS valid_from", "valid_from AS valid_to",
+        "array('promotion', format_string('code %05d', id)) AS keywords",
+        "date(NULL) AS valid_from", "valid_from AS valid_to",
     )
     story = model(
         spark,
@@ -56,7 +57,8 @@ def test_fifty_thousand_rules_are_restated_and_each_text_meets_only_its_own(spar
     )
     books = rule_books.books_from_table(campaigns, SETTINGS)
     restated = restatement.restate(story.master, story.lines, table(spark, "source_aliases"), books)
-    assert rows(restated.filter("dimension = 'channel' AND rule_version = 'version_7'"), "label", "leads", "revenue") == [
+    channels = restated.filter("dimension = 'channel' AND rule_version = 'version_7'")
+    assert rows(channels, "label", "leads", "revenue") == [
         ("campaign 49999", 1, 5), ("campaign 7", 1, 0), ("other", 1, 0)
     ]
     texts = spark.range(2000).selectExpr("format_string('PROMOTION CODE %05d', id * 25) AS text")

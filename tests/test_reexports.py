@@ -24,7 +24,7 @@ LEAD_COLUMNS = (*schemas.BUSINESS_FIELDS, "lead_id")
 # For each kind of store: how it is opened, a row for a phone, and the export's columns.
 STORES = {
     "leads": (sync.open_lead_store, lambda phone: lead("05/01/2026", phone), LEAD_COLUMNS),
-    "invoice_lines": (ingest.open_invoice_store, lambda phone: line(phone, "5/1/2026", phone, 1), schemas.INVOICE_FIELDS),
+    "invoice_lines": (ingest.open_invoice_store, lambda phone: line(phone, None, phone, 1), schemas.INVOICE_FIELDS),
     "contacts": (ingest.open_contact_store, lambda phone: {"phone_raw": phone}, ("phone_raw", "name")),
 }
 
