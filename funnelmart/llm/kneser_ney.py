@@ -49,7 +49,7 @@ class ClassModels:
     def log_likelihoods(self, texts: DataFrame, shard_weights: int = 2_000_000) -> DataFrame:
         """For each row of ``doc_id`` and ``text``: the id, ``n_tokens`` and a ``<class>_log_likelihood`` per class.
 
-        The texts are read once for every ``shard_weights`` weights, which are broadcast at 16 bytes each.
+        The texts are read once for every ``shard_weights`` weights, which are broadcast at up to 16 bytes each.
         """
         shards = max(math.ceil(self.weights.count() / shard_weights), 1)
         texts, row = derive(texts, text_hash="xxhash64(text)"), "struct(doc_id, text_hash)"
@@ -69,19 +69,21 @@ class ClassModels:
 
     def _broadcast(self, shard: int, shards: int) -> Broadcast:
         rows = project(self.weights, *CLASSES, key=_KEY).filter(f"pmod(key, {shards}) = {shard}")
-        packed = b"".join(row.packed for row in rows.mapInArrow(_pack, "packed binary").toLocalIterator(True))
+        packed = list(map(tuple, rows.mapInArrow(_pack, "planes binary, size long").toLocalIterator(True)))
         return self.weights.sparkSession.sparkContext.broadcast({"packed": packed})
 
 
-def count_bigrams(examples: DataFrame, *kept: str) -> DataFrame:
-    """How many ``ordinary`` and ``toxic`` examples have each ``token`` after ``before``, per ``kept`` integers."""
-    schema = ", ".join(["before long, token long, toxic boolean", *(f"{name} int" for name in kept)])
-    seen = examples.select("text", "toxic", *kept).mapInArrow(_distinct_bigrams, schema)
-    return aggregate(seen, ["before", "token", *kept], ordinary="count_if(NOT toxic)", toxic="count_if(toxic)")
+def distinct_bigrams(examples: DataFrame) -> DataFrame:
+    """A row for each ``token`` that an example's ``text`` has after ``before``, with the example's other columns."""
+    others = (f"{name} {kind}" for name, kind in examples.dtypes if name != "text")
+    return examples.mapInArrow(_distinct_bigrams, ", ".join(["before long, token long", *others]))
 
 
-def estimate(bigrams: DataFrame) -> ClassModels:
-    """Both models from stored counts with one row per bigram. Every token and bigram gets its weights."""
+def estimate(bigrams: DataFrame, is_needed: str = "true") -> ClassModels:
+    """Both models from a stored table of how many ``ordinary`` and ``toxic`` examples have each bigram.
+
+    Every token and bigram counts. For models that will only score known texts, ``is_needed`` may name their bigrams.
+    """
     bigrams = derive(bigrams, n="ordinary + toxic")
     # A bigram adds one to its token's continuation count, parted between the classes as its occurrences are.
     continuations = {name: f"sum({name} / n)" for name in CLASSES}
@@ -108,6 +110,7 @@ def estimate(bigrams: DataFrame) -> ClassModels:
     backoff = {name: f"{unclaimed[name]} * (1 - all_shared / all_n)" for name in CLASSES}
     mass = {name: f"{own(f'own_{name}', name)} + {unclaimed[name]} * shared / all_n" for name in CLASSES}
     lower_order = project(tokens, "token", "is_marked", *(f"unigram_{name}" for name in CLASSES))
+    bigrams = bigrams.filter(is_needed)
     both = derive(join_lookup(bigrams, lower_order, "token", spread_by="before"), **claims)
     both = join_lookup(both, contexts, "before", spread_by="token", hot=hot_keys(bigrams, "before"))
     weights = union_all(
@@ -175,18 +178,27 @@ def _turned(before: np.ndarray) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every executor keeps a copy of a shard on disk, and the weights' high bytes compress well."""
     for batch in batches:
         entries = np.empty(len(batch), _WEIGHT)
         entries["key"], entries["weights"] = batch["key"], np.column_stack([batch[name] for name in CLASSES])
-        yield pa.record_batch({"packed": [entries.tobytes()]})
+        planes = entries.view(np.uint8).reshape(len(entries), -1).T.tobytes()
+        yield pa.record_batch({"planes": [pa.compress(planes, "zstd", asbytes=True)], "size": [len(planes)]})
+
+
+def _unpack(planes: bytes, size: int) -> np.ndarray:
+    by_plane = np.frombuffer(pa.decompress(planes, size, "zstd"), np.uint8).reshape(_WEIGHT.itemsize, -1)
+    return np.frombuffer(by_plane.T.tobytes(), _WEIGHT)
 
 
 def _add_weights(
     batches: Iterator[pa.RecordBatch], part: Broadcast, shard: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Each text's sums over the weights of one shard. A worker indexes a shard once for all its tasks."""
-    entries = np.frombuffer(part.value["packed"], _WEIGHT)
-    index = part.value.setdefault("index", pd.Index(entries["key"]))
+    if "indexed" not in part.value:
+        entries = np.concatenate([np.empty(0, _WEIGHT), *(_unpack(*one) for one in part.value["packed"])])
+        part.value["indexed"] = entries, pd.Index(entries["key"])
+    entries, index = part.value["indexed"]
     for batch in slices(batches):
         before, tokens, bounds = tokenise(batch["text"])
         keys = np.column_stack([tokens, contexts := _turned(before), contexts ^ tokens]).ravel()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.llm.frames import one_row_per_id
-from funnelmart.llm.kneser_ney import CLASSES, ClassModels, count_bigrams, estimate
+from funnelmart.llm.kneser_ney import CLASSES, ClassModels, distinct_bigrams, estimate
 from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.session import save
 
@@ -42,14 +42,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int =
     chosen = derive(ordinary.union(toxic), half="row_number() OVER (PARTITION BY toxic ORDER BY xxhash64(doc_id)) % 2")
     examples = one_row_per_id(save(_texts(docs).join(F.broadcast(save(chosen)), "doc_id"), "zstd"))
 
-    bigrams = save(count_bigrams(examples, "half"), "zstd")
-    models = {half: estimate(bigrams.filter(f"half != {half}")) for half in (0, 1)}
-    scored = (model.log_likelihoods(examples.filter(f"half = {half}")) for half, model in models.items())
+    tests = dict(zip(CLASSES, ("NOT toxic", "toxic")))
+    counts = {f"{name}_{half}": f"count_if(half = {half} AND {tests[name]})" for name in CLASSES for half in (0, 1)}
+    bigrams = save(aggregate(distinct_bigrams(examples.drop("doc_id")), ["before", "token"], **counts), "zstd")
+    scored = []
+    for half, other in ((0, 1), (1, 0)):
+        learnt = derive(bigrams, **{name: f"{name}_{other}" for name in CLASSES}).filter("ordinary + toxic > 0")
+        languages = estimate(learnt, is_needed=f"ordinary_{half} + toxic_{half} > 0")
+        scored.append(languages.log_likelihoods(examples.filter(f"half = {half}")))
     margins = project(union_all(*scored).join(examples, "doc_id"), "toxic", margin=_MARGIN).toArrow()
     class_sizes = aggregate(known, ordinary="count_if(NOT toxic)", toxic="count_if(toxic)").first()
     curve = _calibrate(margins["margin"].to_numpy(), margins["toxic"].to_numpy(), class_sizes)
 
-    whole = save(aggregate(bigrams, ["before", "token"], **{name: f"sum({name})" for name in CLASSES}), "zstd")
+    whole = derive(bigrams, **{name: f"{name}_0 + {name}_1" for name in CLASSES})
     return ToxicityModel(estimate(whole), *curve)
 
 
