@@ -11,10 +11,11 @@ from dataclasses import dataclass, field
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelmart import schemas
 from funnelmart.functions.literals import quoted
-from funnelmart.operators.frames import derive, project, union_all
+from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.ordering import last_row_seq, number_rows
 from funnelmart.operators.skew import NO_HOT_KEYS, join_lookup
 from funnelmart.operators.snapshots import compare_snapshots, fingerprint
@@ -54,7 +55,7 @@ class Arrivals:
         if self.edited is None:
             return self.added
         held = stored(self.edited)
-        cells = {name: f"_stored.{quoted(name)}" for name in held.columns if name != "row_seq"}
+        cells = {name: f"_stored.{quoted(name)}" for name in held.columns if name not in self.edited.columns}
         for name in self.edited.schema["_seen"].dataType.names:
             was_left = f"_stored IS NOT NULL AND {fingerprint([name])} = _seen.{quoted(name)}"
             cells[name] = f"IF({was_left}, {unchanged.get(name, cells[name])}, {quoted(name)})"
@@ -69,13 +70,15 @@ class Intake:
     ``key`` is SQL that recognises a row of an export after other cells were corrected. ``edits`` says whether such
     corrections count ``never``, only ``in_exports``, or ``always``, also under an unchanged ``row_seq``. To see them,
     the store keeps the source's rows as last seen, in ``<table>_seen``. A row that vanishes stays in the store, unless
-    ``deletions`` count.
+    ``deletions`` count. Where the rows of one key are its ``versions``, only the last can have been corrected, and any
+    other new content is a further version.
     """
 
     table: schemas.Table
     key: str = "string(NULL)"
     edits: Literal["never", "in_exports", "always"] = "never"
     deletions: bool = False
+    versions: bool = False
 
     @property
     def content(self) -> str:
@@ -151,6 +154,10 @@ class Intake:
     def _moves_by_content(self, seen: DataFrame, source: DataFrame) -> DataFrame:
         """The same for an export, whose ``row_seq`` is just its order of the day."""
         differences = compare_snapshots(seen, source, self.content, self.key)
+        if self.versions:
+            latest = aggregate(seen, [f"{self.key} AS key"], latest="max(row_seq)").drop("key")
+            differences = differences.join(latest, F.expr("before.row_seq = latest"), "left")
+            differences = derive(differences, before="IF(latest IS NULL AND after IS NOT NULL, NULL, before)")
         moves = checkpoint(project(differences, "before.row_seq", _place="after.row_seq", is_new="before IS NULL"))
         last = last_row_seq(seen.filter(f"row_seq <= {ADDED_ROWS_AFTER}"))
         numbered, _ = number_rows(moves.filter("is_new").drop("row_seq"), ["_place"], "row_seq", last)

@@ -36,7 +36,7 @@ _LEAD_ID = "nullif(lead_id, '')"
 # A hand-typed row has no id. It stays the same chat as long as its day, name and phone do.
 _CHAT = f"IF({is_filled('name')} OR {is_filled('phone_raw')}, {fingerprint(['date_raw', 'name', 'phone_raw'])}, NULL)"
 _LEAD_SOURCE = Intake(schemas.LEADS, f"coalesce({_LEAD_ID}, {_CHAT})", edits="in_exports")
-TRACKING_SOURCE = Intake(schemas.SUBMISSIONS, _LEAD_ID, edits="always")
+TRACKING_SOURCE = Intake(schemas.SUBMISSIONS, _LEAD_ID, edits="always", versions=True)
 
 
 def open_lead_store(sources: Sources, output: str) -> Store:

@@ -60,10 +60,13 @@ class KeyedTable:
         a scan of that one column finds them.
         """
         column, rows = column or self.key[0], store.scan(self.name)
-        if self.partitioning and not fits_one_task(rows):
-            # Spark only prunes by a side that has a comparison. Every partition passes this one.
-            touched = self._partitions_with(rows, batch, column).distinct().filter(f"{PARTITION} > ''")
-            rows = rows.join(F.broadcast(touched), PARTITION, "left_semi")
+        if not fits_one_task(rows):
+            # The keys alone can mostly be broadcast where the batch cannot, and then the table is not shuffled.
+            batch = checkpoint(batch.select(column).distinct())
+            if self.partitioning:
+                # Spark only prunes by a side that has a comparison. Every partition passes this one.
+                touched = self._partitions_with(rows, batch, column).distinct().filter(f"{PARTITION} > ''")
+                rows = rows.join(F.broadcast(touched), PARTITION, "left_semi")
         return narrowed_to(rows, batch, column).drop(PARTITION)
 
     def append(self, rows: DataFrame) -> Change:

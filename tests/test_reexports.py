@@ -116,6 +116,15 @@ def test_a_sellers_sorted_export_is_decided_once_and_again_where_it_was_correcte
     assert rows(store.read("error_queue"), "status") == [("RESOLVED",)]
 
 
+def test_a_new_version_stays_the_latest_when_old_ones_are_trimmed_from_the_export(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    for revisions in ((1, 2), (3, 2)):
+        versions = [submission("x", revision) for revision in revisions]
+        export(tmp_path / "submissions.csv", versions, list(schemas.SUBMISSIONS.columns)[1:])
+        tracked = sync.track_submissions(store, Sources(spark, str(tmp_path)))
+    assert rows(tracked, "row_seq", "revision") == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_the_store_follows_the_lead_sheet_and_keeps_what_it_lost(spark, tmp_path, monkeypatch):
     twice, gone = lead("05/01/2026", A), lead("2026-09-01", B, branch="north")
     tracked, output = submission("x", 3, notes="First"), str(tmp_path / "store")
