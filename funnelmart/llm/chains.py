@@ -55,6 +55,9 @@ def best_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
     one term per match, so the best predecessor is a prefix maximum over where matches end in the source, which a
     Fenwick tree keeps while a sweep passes through the document (Abouelhoda and Ohlebusch, 2005).
     """
+    if len(matches) == 1:
+        yield list(matches)
+        return
     source_ends = sorted({match.source_end for match in matches})
     tree = _FenwickMaximum(len(source_ends))
     waiting = sorted(range(len(matches)), key=lambda number: -matches[number].end)

@@ -46,10 +46,9 @@ _ODD = 0x9E3779B97F4A7C15
 
 # What a row of results says: a match; a match with a block's first holder; that holder's own match; a crowded place.
 _MATCH, _FOLLOWS, _LEADS, _IS_CROWDED = range(4)
-_RESULT = np.dtype(
-    [("doc_id", "i8"), ("position", "i4"), ("source_id", "i8"), ("source_position", "i4"), ("kind", "i1")]
-)
-_RESULTS = "doc_id long, position int, source_id long, source_position int, kind byte"
+_PAIR = {"doc_id": "i8", "position": "i4", "source_id": "i8", "source_position": "i4", "is_gapped": "?"}
+_RESULT = np.dtype([*_PAIR.items(), ("kind", "i1")])
+_RESULTS = "doc_id long, position int, source_id long, source_position int, is_gapped boolean, kind byte"
 # ``sketch`` has a few bits of each next word, and ``context`` some of the word before.
 _SEED = {"key": "u4", "sketch": "u4", "context": "u2", "doc_id": "i8", "position": "i4", "leads": "?"}
 _CHUNKS = ", ".join(["shard long", *(f"`{name}` binary" for name in (*_SEED, "results"))])
@@ -85,26 +84,34 @@ class PassageSearch:
 def seed_matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each ``position`` of ``doc_id`` whose ``search.head`` words a lower ``source_id`` has at ``source_position``.
 
-    Every run of ``min_words`` that an earlier document has exactly is within that many words of matches along it.
+    A match ``is_gapped`` if its seed has an edit before the last word. Every run of ``min_words`` that an earlier
+    document has exactly is within that many words of matches along it.
     """
     seeder = _Seeder(search)
     size = aggregate(texts, size="coalesce(sum(octet_length(text)), 0)").first().size
     shards = max(size // _SHARD_BYTES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def paired(rows: DataFrame, seeds_of: Callable[[pa.Table], Seeds], sketch_words: int) -> DataFrame:
+    def paired(rows: DataFrame, seeds_of: Callable[[pa.Table], Seeds]) -> DataFrame:
         chunks = rows.mapInArrow(partial(seeder.deal, seeds_of, shards), _CHUNKS).groupBy("shard")
-        return save(chunks.applyInArrow(lambda shard: seeder.pair(shard, sketch_words), _RESULTS), "zstd")
+        return save(chunks.applyInArrow(lambda shard: seeder.pair(shard), _RESULTS), "zstd")
 
-    tail = search.seed_words - search.head
-    short = union_all(*(paired(texts, partial(seeder.short_seeds, turn), tail) for turn in range(_TURNS)))
+    short = union_all(*(paired(texts, partial(seeder.short_seeds, turn)) for turn in range(_TURNS)))
     crowded = aggregate(short.filter(f"kind = {_IS_CROWDED}"), ["doc_id"], crowded="collect_set(position)")
-    found = union_all(short, paired(with_notes(texts, save(crowded)), seeder.long_seeds, 0))
+    long = paired(with_notes(texts, save(crowded)), seeder.long_seeds)
+    # The first holder of a passage's two ends may differ in between, so the block's own first stays a source too.
+    found = union_all(_to_first_holders(short), _to_first_holders(long, keep_own=True))
+    return found.select(*_PAIR)
+
 
-    place, source = ["doc_id", "position"], ["source_id", "source_position"]
-    leader = ["leader_id", "leader_position"]
-    followers = found.filter(f"kind = {_FOLLOWS}").drop("kind").toDF(*place, *leader)
-    leaders = found.filter(f"kind = {_LEADS}").drop("kind").toDF(*leader, *source)
-    return union_all(found.filter(f"kind != {_IS_CROWDED}"), followers.join(leaders, leader)).select(*place, *source)
+def _to_first_holders(results: DataFrame, keep_own: bool = False) -> DataFrame:
+    """The matches, with those that only name a block's first holder passed on to the earliest that this one matches."""
+    source = "struct(source_id, source_position)"
+    leader = "named_struct('source_id', doc_id, 'source_position', position) AS leader"
+    leaders = aggregate(results.filter(f"kind = {_LEADS}"), [leader], earliest=f"min({source})")
+    followers = project(results.filter(f"kind = {_FOLLOWS}"), "doc_id", "position", "is_gapped", leader=source)
+    sources = "array_compact(array(earliest, leader))" if keep_own else "array(coalesce(earliest, leader))"
+    passed_on = project(followers.join(leaders, "leader", "left"), "*", f"inline({sources})")
+    return union_all(results.filter(f"kind IN {_MATCH, _LEADS}"), passed_on)
 
 
 class _Seeder:
@@ -112,6 +119,8 @@ class _Seeder:
 
     def __init__(self, search: PassageSearch):
         self.search = search
+        self.sketch_words = search.seed_words - search.head
+        self.sketch_bits = 32 // self.sketch_words
 
     def short_seeds(self, turn: int, block: pa.Table) -> Seeds:
         """This turn's share of the seeds at every word of the texts that are long enough to be a source."""
@@ -120,7 +129,7 @@ class _Seeder:
         starts = ranges(words.bounds[:-1], np.maximum(words.counts - search.seed_words + 2, 0) * is_long)
         keys = window_hashes(words.hashes, search.head)
         starts = starts[(keys[starts] >> 32).astype(np.uint8) % _TURNS == turn]
-        bits, sketch = 32 // (search.seed_words - search.head), np.zeros(len(starts), np.uint64)
+        bits, sketch = self.sketch_bits, np.zeros(len(starts), np.uint64)
         for ahead in reversed(range(search.head, search.seed_words)):
             sketch = sketch << bits | words.hashes.take(starts + ahead, mode="clip") >> 64 - bits
         return _seeds(block, words, starts, keys[starts], words.hashes[starts - 1], sketch=sketch)
@@ -173,7 +182,7 @@ class _Seeder:
             spread = binary_array(results, np.linspace(0, len(results), len(bounds), dtype=np.int64))
             yield pa.record_batch({"shard": homes[order[bounds[:-1]]].astype(np.int64), **columns, "results": spread})
 
-    def pair(self, chunks: pa.Table, sketch_words: int) -> pa.Table:
+    def pair(self, chunks: pa.Table) -> pa.Table:
         """The results for one shard. Two sketches are equal but for an edit if they are once each has lost a word."""
         seeds = {name: binary_values(chunks[name].combine_chunks(), kind)[0] for name, kind in _SEED.items()}
         numbered = np.sort(seeds["key"].astype(np.uint64) << 32 | np.arange(len(seeds["key"]), dtype=np.uint64))
@@ -182,8 +191,8 @@ class _Seeder:
         holders = holders[np.lexsort((seeds["position"][holders], seeds["doc_id"][holders]))]
 
         heads, sketches = seeds["key"][holders].astype(np.uint64) << 32, seeds["sketch"][holders].astype(np.uint64)
-        bits = 32 // max(sketch_words, 1)
-        cuts = range(0, bits * max(sketch_words, 1), bits)
+        bits = self.sketch_bits
+        cuts = range(0, bits * self.sketch_words, bits) if sketches.any() else [0]
         keys = np.column_stack([heads | sketches >> cut + bits << cut | sketches & (1 << cut) - 1 for cut in cuts])
         is_distinct = np.ones(keys.shape, bool)
         is_distinct[:, 1:] = keys[:, 1:] != keys[:, :-1]
@@ -220,6 +229,8 @@ class _Seeder:
         results = np.empty(len(one), _RESULT)
         results["doc_id"], results["position"] = seeds["doc_id"][one], seeds["position"][one]
         results["source_id"], results["source_position"] = seeds["doc_id"][other], seeds["position"][other]
+        all_but_last = (1 << self.sketch_bits * (self.sketch_words - 1)) - 1
+        results["is_gapped"] = (seeds["sketch"][one] ^ seeds["sketch"][other]) & all_but_last
         results["kind"] = np.select([one == other, seeds["leads"][one]], [_IS_CROWDED, _LEADS], kind)
         return results, holders, earlier, first == places
 

@@ -52,7 +52,7 @@ def aligned_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
 
 def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """A copy matches many earlier copies. So its likeliest source goes first, and the others get what that leaves."""
-    matches = "collect_list(struct(source_id, position, source_position))"
+    matches = "collect_list(struct(source_id, position, source_position, int(is_gapped)))"
     matched = save(aggregate(seed_matches(texts, search), ["doc_id"], matches=matches), "zstd")
     first = _align_chains(matched, texts, search)
     covered = aggregate(first, ["doc_id"], covered="sort_array(collect_list(struct(start, end, at_end)))")
@@ -84,15 +84,16 @@ def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
         flat = np.column_stack([column.to_numpy() for column in batch["matches"].flatten().flatten()])
         covered = batch["covered"].to_pylist() if "covered" in batch.column_names else None
         for number, doc_id in enumerate(batch["doc_id"].to_pylist()):
-            matches = flat[bounds[number] : bounds[number + 1]]
-            matches = matches[np.argsort(matches[:, 0])]
+            matches = _promising(flat[bounds[number] : bounds[number + 1]], 2 * search.min_words)
+            if not len(matches):
+                continue
             runs = run_bounds(matches[:, 0])
             is_wanted = matches[:, 0] == matches[runs[np.diff(runs).argmax()], 0]
             if covered is not None:
                 is_wanted = ~is_wanted & ~_is_settled(matches[:, 1], covered[number] or [], margin)
             matches = matches[is_wanted]
             for first, last in pairwise(run_bounds(matches[:, 0]).tolist()):
-                for chain in _close_chains(matches[first:last, 1:].tolist(), search):
+                for chain in _close_chains(matches[first:last, 1:3].tolist(), search):
                     low, source_low = max(chain[0].start - margin, 0), max(chain[0].source_start - margin, 0)
                     inside = (np.array(chain, np.int64) - (low, source_low, 0)).tobytes()
                     high, source_high = chain[-1].end + margin, chain[-1].source_end + margin
@@ -101,6 +102,19 @@ def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(list(zip(*rows)), _CHAINS)
 
 
+def _promising(matches: np.ndarray, reach: int) -> np.ndarray:
+    """A document's matches by source and position, less the gapped ones that have no other within ``reach``.
+
+    Forty equal words in eleven runs, as the least passage has, always give a match without a gap or two matches.
+    """
+    matches = matches[np.lexsort((matches[:, 1], matches[:, 0]))]
+    steps, is_kept = matches[1:, :2] - matches[:-1, :2], matches[:, 3] == 0
+    is_close = (steps[:, 0] == 0) & (steps[:, 1] <= reach)
+    is_kept[1:] |= is_close
+    is_kept[:-1] |= is_close
+    return matches[is_kept]
+
+
 def _is_settled(positions: np.ndarray, covered: list[dict], margin: int) -> np.ndarray:
     """Whether one passage has all the words that the text has within ``margin`` of each position."""
     starts = [passage["start"] or -margin for passage in covered]

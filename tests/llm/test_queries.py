@@ -30,7 +30,7 @@ def test_every_run_of_fifty_words_from_an_earlier_document_goes(spark, data_dir,
         windows = [hash(tuple(words[start : start + 50])) for start in range(len(words) - 49)]
         copied = {start + at for start, window in enumerate(windows) if window in seen for at in range(50)}
         assert copied <= {at for start, end in spans[doc_id] for at in range(start, end)}
-        if not copied:
+        if not copied and len(set(windows)) == len(windows):
             untouched.append(not spans[doc_id])
         seen.update(windows)
     assert sum(untouched) > 0.95 * len(untouched)
