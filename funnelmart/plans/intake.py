@@ -58,7 +58,7 @@ class Arrivals:
         cells = {name: f"_stored.{quoted(name)}" for name in held.columns if name not in self.edited.columns}
         for name in self.edited.schema["_seen"].dataType.names:
             was_left = f"_stored IS NOT NULL AND {fingerprint([name])} = _seen.{quoted(name)}"
-            cells[name] = f"IF({was_left}, {unchanged.get(name, cells[name])}, {quoted(name)})"
+            cells[name] = f"IF({was_left}, {unchanged.get(name, f'_stored.{name}')}, {quoted(name)})"
         beside = self.edited.join(project(held, "row_seq", _stored="struct(*)"), "row_seq", "left")
         return union_all(self.added, derive(beside, **cells).drop("_seen", "_stored"))
 
