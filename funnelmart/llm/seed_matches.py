@@ -32,6 +32,7 @@ from funnelmart.llm.words import (
     mix,
     ranges,
     run_bounds,
+    slices,
     window_hashes,
 )
 from funnelmart.operators.frames import aggregate, project, union_all
@@ -91,7 +92,7 @@ def seed_matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     size = aggregate(texts, size="coalesce(sum(octet_length(text)), 0)").first().size
     shards = max(size // _SHARD_BYTES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def paired(rows: DataFrame, seeds_of: Callable[[pa.Table], Seeds]) -> DataFrame:
+    def paired(rows: DataFrame, seeds_of: Callable[[pa.RecordBatch], Seeds]) -> DataFrame:
         chunks = rows.mapInArrow(partial(seeder.deal, seeds_of, shards), _CHUNKS).groupBy("shard")
         return save(chunks.applyInArrow(lambda shard: seeder.pair(shard), _RESULTS), "zstd")
 
@@ -108,9 +109,12 @@ def _to_first_holders(results: DataFrame, keep_own: bool = False) -> DataFrame:
     source = "struct(source_id, source_position)"
     leader = "named_struct('source_id', doc_id, 'source_position', position) AS leader"
     leaders = aggregate(results.filter(f"kind = {_LEADS}"), [leader], earliest=f"min({source})")
-    followers = project(results.filter(f"kind = {_FOLLOWS}"), "doc_id", "position", "is_gapped", leader=source)
+    # A leader's followers are all in its own block, which bounds their list.
+    listed = "collect_list(struct(doc_id, position, is_gapped))"
+    followers = aggregate(results.filter(f"kind = {_FOLLOWS}"), [f"{source} AS leader"], followers=listed)
     sources = "array_compact(array(earliest, leader))" if keep_own else "array(coalesce(earliest, leader))"
-    passed_on = project(followers.join(leaders, "leader", "left"), "*", f"inline({sources})")
+    passed_on = project(followers.join(leaders, "leader", "left"), "followers", f"inline({sources})")
+    passed_on = project(passed_on, "source_id", "source_position", "inline(followers)")
     return union_all(results.filter(f"kind IN {_MATCH, _LEADS}"), passed_on)
 
 
@@ -122,7 +126,7 @@ class _Seeder:
         self.sketch_words = search.seed_words - search.head
         self.sketch_bits = 32 // self.sketch_words
 
-    def short_seeds(self, turn: int, block: pa.Table) -> Seeds:
+    def short_seeds(self, turn: int, block: pa.RecordBatch) -> Seeds:
         """This turn's share of the seeds at every word of the texts that are long enough to be a source."""
         search, words = self.search, Words(block["text"])
         is_long = 100 * words.counts >= search.min_percent * search.min_words
@@ -134,11 +138,11 @@ class _Seeder:
             sketch = sketch << bits | words.hashes.take(starts + ahead, mode="clip") >> 64 - bits
         return _seeds(block, words, starts, keys[starts], words.hashes[starts - 1], sketch=sketch)
 
-    def long_seeds(self, block: pa.Table) -> Seeds:
+    def long_seeds(self, block: pa.RecordBatch) -> Seeds:
         """Two seeds for each run of ``min_words`` whose first and last place on the grid are ``crowded``."""
         search, words = self.search, Words(block["text"])
         width, spacing = search.min_words, search.seed_spacing
-        marks, is_crowded = block["crowded"].combine_chunks(), np.zeros(len(words.starts), bool)
+        marks, is_crowded = block["crowded"], np.zeros(len(words.starts), bool)
         is_crowded[words.bounds[pc.list_parent_indices(marks).to_numpy()] + marks.flatten().to_numpy()] = True
         starts = words.window_starts(width)
         positions, last_seed = starts - words.bounds[words.owners(starts)], width - search.seed_words
@@ -158,7 +162,7 @@ class _Seeder:
         return _seeds(block, words, starts.repeat(2), keys, contexts, is_edge=is_edge.repeat(2))
 
     def deal(
-        self, seeds_of: Callable[[pa.Table], Seeds], shards: int, batches: Iterator[pa.RecordBatch]
+        self, seeds_of: Callable[[pa.RecordBatch], Seeds], shards: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Each block's seeds as one chunk per shard.
 
@@ -166,7 +170,9 @@ class _Seeder:
         inherit its own match later, so no seed can swamp a shard.
         """
         for block, _ in grouped_blocks(batches, ["doc_id"], _BLOCK_BYTES):
-            seeds = seeds_of(block)
+            # Small slices stay in the processor's cache.
+            parts = list(map(seeds_of, slices(block.to_batches(), 1 << 18)))
+            seeds = {name: np.concatenate([part[name] for part in parts]) for name in _SEED}
             whole = seeds["key"] ^ seeds["sketch"]
             ordered = np.sort(whole)
             common = np.unique(ordered[_CROWDED_IN_BLOCK:][ordered[_CROWDED_IN_BLOCK:] == ordered[:-_CROWDED_IN_BLOCK]])
@@ -178,7 +184,7 @@ class _Seeder:
             homes = ((seeds["key"][sent] >> 40) * shards >> 24).astype(np.min_scalar_type(shards))
             order = np.argsort(homes, kind="stable")
             sent, bounds = sent[order], run_bounds(homes[order])
-            columns = {name: binary_array(seeds[name][sent].astype(kind), bounds) for name, kind in _SEED.items()}
+            columns = {name: binary_array(np.asarray(seeds[name], kind)[sent], bounds) for name, kind in _SEED.items()}
             spread = binary_array(results, np.linspace(0, len(results), len(bounds), dtype=np.int64))
             yield pa.record_batch({"shard": homes[order[bounds[:-1]]].astype(np.int64), **columns, "results": spread})
 
@@ -236,7 +242,7 @@ class _Seeder:
 
 
 def _seeds(
-    block: pa.Table,
+    block: pa.RecordBatch,
     words: Words,
     starts: np.ndarray,
     keys: np.ndarray,
@@ -245,13 +251,13 @@ def _seeds(
     is_edge: np.ndarray | bool = False,
 ) -> Seeds:
     """A seed at the start of a text, or at another edge, gets a context of that text's own."""
-    owners = words.owners(starts)
+    owners = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(starts, words.bounds)))
     doc_ids, positions = block["doc_id"].to_numpy(), starts - words.bounds[owners]
     return {
         "key": keys,
-        "sketch": np.zeros_like(keys) if sketch is None else sketch,
+        "sketch": np.zeros(len(keys), "u4") if sketch is None else sketch.astype("u4"),
         "context": np.where((positions == 0) | is_edge, mix(doc_ids.astype(np.uint64))[owners], contexts).astype("u2"),
         "doc_id": doc_ids[owners],
-        "position": positions,
+        "position": positions.astype("i4"),
         "leads": np.zeros(len(keys), bool),
     }

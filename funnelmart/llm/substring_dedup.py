@@ -14,7 +14,7 @@ from funnelmart.llm.chains import Alignment, Match, align, best_chains, merge_di
 from funnelmart.llm.frames import texts_of, with_notes
 from funnelmart.llm.passages import cut_passages
 from funnelmart.llm.seed_matches import PassageSearch, seed_matches
-from funnelmart.llm.words import Words, binary_array, offsets, ranges, run_bounds, slices
+from funnelmart.llm.words import Words, binary_array, binary_values, offsets, ranges, run_bounds, slices
 from funnelmart.operators.frames import aggregate, union_all
 from funnelmart.operators.groups import join_groups, salts_used
 from funnelmart.session import save
@@ -134,9 +134,11 @@ def _close_chains(places: list[list[int]], search: PassageSearch) -> Iterator[li
 def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The passages along each chain, and whether they go on to the end of their text."""
     limits = search.min_words, search.min_percent, search.max_gap_edits
-    for batch in batches:
+    # An edit spoils at most two of a passage's word pairs.
+    fewest_pairs = search.min_words * (2 * search.min_percent - 100) // 100 - 1
+    for batch in (whole.slice(at, 512) for whole in batches for at in range(0, len(whole), 512)):
         rows = []
-        for row in batch.to_pylist():
+        for row in batch.filter(_shared_pairs(batch) >= fewest_pairs).to_pylist():
             words, source = (np.frombuffer(row[side], np.uint32) for side in ("words", "source_words"))
             chain = [Match(*match) for match in np.frombuffer(row["matches"], np.int64).reshape(-1, 3).tolist()]
             origin = row["low"], row["low"], row["source_low"], row["source_low"], 0
@@ -147,6 +149,16 @@ def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(list(zip(*rows)), _ALIGNMENTS)
 
 
+def _shared_pairs(chains: pa.RecordBatch) -> np.ndarray:
+    """For each chain, no fewer than the pairs of neighbouring ``words`` that its ``source_words`` have too."""
+    sides = []
+    for side in ("source_words", "words"):
+        codes, bounds = binary_values(chains[side], np.uint32)
+        rows = np.repeat(np.arange(len(chains), dtype=np.uint32), np.diff(bounds))
+        sides.append(pa.array(codes * 0x9E3779B1 + np.roll(codes, -1) + rows))
+    return np.diff(offsets(np.asarray(pc.is_in(sides[1], sides[0])))[bounds])
+
+
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words, wanted = Words(batch["text"]), batch["wanted"].flatten()
