@@ -110,7 +110,7 @@ def _to_first_holders(results: DataFrame, keep_own: bool = False) -> DataFrame:
     leader = "named_struct('source_id', doc_id, 'source_position', position) AS leader"
     leaders = aggregate(results.filter(f"kind = {_LEADS}"), [leader], earliest=f"min({source})")
     # A leader's followers are all in its own block, which bounds their list.
-    listed = "collect_list(struct(doc_id, position, is_gapped))"
+    listed = "collect_set(struct(doc_id, position, is_gapped))"
     followers = aggregate(results.filter(f"kind = {_FOLLOWS}"), [f"{source} AS leader"], followers=listed)
     sources = "array_compact(array(earliest, leader))" if keep_own else "array(coalesce(earliest, leader))"
     passed_on = project(followers.join(leaders, "leader", "left"), "followers", f"inline({sources})")
@@ -227,7 +227,9 @@ class _Seeder:
         is_needed[1:-1] &= ~(is_again[:-1] & is_again[1:])
         partners = np.where(is_crowded, is_needed, earlier)
         one, other = np.repeat(holders, partners), holders[ranges(first, partners)]
-        is_told = (context[one] != context[other]) | on_grid[one] | on_grid[other] | seeds["leads"][one]
+        # A source with a place on its grid that is not crowded gets no long seeds there, so that match must be told.
+        is_told = on_grid[other] & ~np.repeat(is_crowded, partners)
+        is_told |= (context[one] != context[other]) | on_grid[one] | seeds["leads"][one]
         marked = holders[is_crowded & on_grid[holders]]
         pairs = np.sort(np.append(one[is_told], marked) << 32 | np.append(other[is_told], marked))
         one, other = np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << 32)
