@@ -17,9 +17,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 
+from funnelmart.llm.warc import open_store
 from funnelmart.llm.words import BY_PUNCTUATION, Words, mix, offsets, slices, sums
 from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.skew import hot_keys, join_lookup
@@ -49,28 +51,31 @@ class ClassModels:
     def log_likelihoods(self, texts: DataFrame, shard_weights: int = 2_000_000) -> DataFrame:
         """For each row of ``doc_id`` and ``text``: the id, ``n_tokens`` and a ``<class>_log_likelihood`` per class.
 
-        The texts are read once for every ``shard_weights`` weights, which are broadcast at up to 16 bytes each.
+        The texts are read once for every ``shard_weights`` weights, which a worker holds at 16 bytes each. Workers read
+        them from the shared folder, so that must be on a file system that Arrow can open.
         """
         shards = max(math.ceil(self.weights.count() / shard_weights), 1)
         texts, row = derive(texts, text_hash="xxhash64(text)"), "struct(doc_id, text_hash)"
         earlier = []
         for shard in range(shards):
-            part = self._broadcast(shard, shards)
+            part = self._shard(shard, shards)
             scored = texts.mapInArrow(partial(_add_weights, part=part, shard=shard, shards=shards), _SUMS)
             if shard < shards - 1:
                 earlier.append(save(project(scored, *CLASSES, row=row).distinct()))
                 part.destroy()
         if earlier:
             totals = save(aggregate(union_all(*earlier), ["row"], **{f"_{name}": f"sum({name})" for name in CLASSES}))
-            scored = join_lookup(derive(scored, row=row), totals, "row", spread_by="spark_partition_id()")
+            hot = hot_keys(project(texts, row=row), "row")
+            scored = join_lookup(derive(scored, row=row), totals, "row", spread_by="spark_partition_id()", hot=hot)
             scored = derive(scored, **{name: f"{name} + _{name}" for name in CLASSES})
         whole = {f"{name}_log_likelihood": f"{name} + n_tokens * {base}D" for name, base in zip(CLASSES, self.unknown)}
         return project(scored, "doc_id", "n_tokens", **whole)
 
-    def _broadcast(self, shard: int, shards: int) -> Broadcast:
+    def _shard(self, shard: int, shards: int) -> Broadcast:
+        """Store a shard for the tasks to read. Only its files' addresses are broadcast."""
         rows = project(self.weights, *CLASSES, key=_KEY).filter(f"pmod(key, {shards}) = {shard}")
-        packed = list(map(tuple, rows.mapInArrow(_pack, "planes binary, size long").toLocalIterator(True)))
-        return self.weights.sparkSession.sparkContext.broadcast({"packed": packed})
+        packed = save(rows.mapInArrow(_pack, "planes binary, size long"))
+        return self.weights.sparkSession.sparkContext.broadcast({"files": packed.inputFiles()})
 
 
 def distinct_bigrams(examples: DataFrame) -> DataFrame:
@@ -191,20 +196,45 @@ def _unpack(planes: bytes, size: int) -> np.ndarray:
     return np.frombuffer(by_plane.T.tobytes(), _WEIGHT)
 
 
+class _SortedWeights:
+    """A shard in key order, with where each value of the keys' top bits begins. It is far smaller than a hash table."""
+
+    def __init__(self, files: list[str]):
+        stored = (pq.ParquetFile(path, filesystem=store).read() for store, path in map(open_store, files))
+        packed = (row for table in stored for row in table.to_pylist())
+        last = np.array([(np.iinfo(np.int64).max, (0, 0))], _WEIGHT)
+        entries = np.concatenate([*(_unpack(**one) for one in packed), last])
+        self.entries = entries.take(np.argsort(entries["key"]))
+        self.shift = 64 - len(self.entries).bit_length()
+        sizes = np.bincount(self._top_bits(self.entries["key"]))
+        self.starts = offsets(sizes).astype(np.int32)
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's weights, or zeros."""
+        listed, at = self.entries["key"], self.starts[self._top_bits(keys)].astype(np.int64)
+        behind = np.flatnonzero(listed[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[listed[at[behind]] < keys[behind]]
+        found = self.entries.take(at)
+        return found["weights"] * (found["key"] == keys)[:, None]
+
+    def _top_bits(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> self.shift) + (1 << 63 - self.shift)
+
+
 def _add_weights(
     batches: Iterator[pa.RecordBatch], part: Broadcast, shard: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's sums over the weights of one shard. A worker indexes a shard once for all its tasks."""
-    if "indexed" not in part.value:
-        entries = np.concatenate([np.empty(0, _WEIGHT), *(_unpack(*one) for one in part.value["packed"])])
-        part.value["indexed"] = entries, pd.Index(entries["key"])
-    entries, index = part.value["indexed"]
+    """Each text's sums over the weights of one shard. A worker sorts a shard once for all its tasks."""
+    if "sorted" not in part.value:
+        part.value["sorted"] = _SortedWeights(part.value["files"])
+    table = part.value["sorted"]
     for batch in slices(batches):
         before, tokens, bounds = tokenise(batch["text"])
         keys = np.column_stack([tokens, contexts := _turned(before), contexts ^ tokens]).ravel()
         asked = np.flatnonzero(keys - keys // shards * shards == shard)
-        found = index.get_indexer(keys[asked])
-        weights, ends = entries["weights"][found[found >= 0]], np.searchsorted(asked[found >= 0], 3 * bounds)
+        weights, ends = table.look_up(keys[asked]), np.searchsorted(asked, 3 * bounds)
         totals = {name: sums(column, ends) for name, column in zip(CLASSES, weights.T)}
         named = {name: batch[name] for name in ("doc_id", "text_hash")}
         yield pa.record_batch({**named, "n_tokens": np.diff(bounds), **totals})
