@@ -35,21 +35,22 @@ from funnelmart.llm.words import (
     slices,
     window_hashes,
 )
-from funnelmart.operators.frames import aggregate, project, union_all
+from funnelmart.operators.frames import aggregate, derive, union_all
 from funnelmart.session import save
 
 # A seed with more holders than this is crowded. One with more than the second number in a block is paired off there.
 _CROWDED, _CROWDED_IN_BLOCK = 4, 16
 # A record for every word is several times the text, so the short seeds take turns on the disk.
 _TURNS = 2
-_BLOCK_BYTES, _SHARD_BYTES = 8 << 20, 8 << 20
+_BLOCK_BYTES, _SHARD_BYTES, _GROUPS_PER_SHARD = 8 << 20, 8 << 20, 4
 _ODD = 0x9E3779B97F4A7C15
 
 # What a row of results says: a match; a match with a block's first holder; that holder's own match; a crowded place.
 _MATCH, _FOLLOWS, _LEADS, _IS_CROWDED = range(4)
 _PAIR = {"doc_id": "i8", "position": "i4", "source_id": "i8", "source_position": "i4", "is_gapped": "?"}
 _RESULT = np.dtype([*_PAIR.items(), ("kind", "i1")])
-_RESULTS = "doc_id long, position int, source_id long, source_position int, is_gapped boolean, kind byte"
+_PAIRS = "doc_id long, position int, source_id long, source_position int, is_gapped boolean"
+_RESULTS, _RUNS = f"{_PAIRS}, kind byte", f"{_PAIRS}, repeats int"
 # ``sketch`` has a few bits of each next word, and ``context`` some of the word before.
 _SEED = {"key": "u4", "sketch": "u4", "context": "u2", "doc_id": "i8", "position": "i4", "leads": "?"}
 _CHUNKS = ", ".join(["shard long", *(f"`{name}` binary" for name in (*_SEED, "results"))])
@@ -85,8 +86,9 @@ class PassageSearch:
 def seed_matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each ``position`` of ``doc_id`` whose ``search.head`` words a lower ``source_id`` has at ``source_position``.
 
-    A match ``is_gapped`` if its seed has an edit before the last word. Every run of ``min_words`` that an earlier
-    document has exactly is within that many words of matches along it.
+    A row stands for ``repeats`` matches, each ``search.seed_spacing`` words after the last in both texts. A match
+    ``is_gapped`` if its seed has an edit before the last word. Every run of ``min_words`` that an earlier document has
+    exactly is within that many words of matches along it.
     """
     seeder = _Seeder(search)
     size = aggregate(texts, size="coalesce(sum(octet_length(text)), 0)").first().size
@@ -100,22 +102,19 @@ def seed_matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     crowded = aggregate(short.filter(f"kind = {_IS_CROWDED}"), ["doc_id"], crowded="collect_set(position)")
     long = paired(with_notes(texts, save(crowded)), seeder.long_seeds)
     # The first holder of a passage's two ends may differ in between, so the block's own first stays a source too.
-    found = union_all(_to_first_holders(short), _to_first_holders(long, keep_own=True))
-    return found.select(*_PAIR)
+    found = _to_first_holders(short, seeder, shards), _to_first_holders(long, seeder, shards, keep_own=True)
+    return union_all(*found).select(*_PAIR, "repeats")
 
 
-def _to_first_holders(results: DataFrame, keep_own: bool = False) -> DataFrame:
-    """The matches, with those that only name a block's first holder passed on to the earliest that this one matches."""
-    source = "struct(source_id, source_position)"
-    leader = "named_struct('source_id', doc_id, 'source_position', position) AS leader"
-    leaders = aggregate(results.filter(f"kind = {_LEADS}"), [leader], earliest=f"min({source})")
-    # A leader's followers are all in its own block, which bounds their list.
-    listed = "collect_set(struct(doc_id, position, is_gapped))"
-    followers = aggregate(results.filter(f"kind = {_FOLLOWS}"), [f"{source} AS leader"], followers=listed)
-    sources = "array_compact(array(earliest, leader))" if keep_own else "array(coalesce(earliest, leader))"
-    passed_on = project(followers.join(leaders, "leader", "left"), "followers", f"inline({sources})")
-    passed_on = project(passed_on, "source_id", "source_position", "inline(followers)")
-    return union_all(results.filter(f"kind IN {_MATCH, _LEADS}"), passed_on)
+def _to_first_holders(results: DataFrame, seeder: "_Seeder", shards: int, keep_own: bool = False) -> DataFrame:
+    """The matches, with those that only name a block's first holder passed on to the earliest that this one matches.
+
+    They are grouped by that holder's document. Its followers are all in its own block, which bounds them.
+    """
+    group = f"pmod(xxhash64(IF(kind = {_LEADS}, doc_id, source_id)), {shards * _GROUPS_PER_SHARD})"
+    groups = derive(results.filter(f"kind IN {_FOLLOWS, _LEADS}"), group=group).groupBy("group")
+    passed_on = groups.applyInArrow(lambda rows: seeder.pass_on(rows, keep_own), _RUNS)
+    return union_all(derive(results.filter(f"kind = {_MATCH}"), repeats="1"), passed_on)
 
 
 class _Seeder:
@@ -206,6 +205,34 @@ class _Seeder:
         results = np.append(results, binary_values(chunks["results"].combine_chunks(), _RESULT)[0])
         return pa.table({name: np.ascontiguousarray(results[name]) for name in _RESULT.names})
 
+    def pass_on(self, rows: pa.Table, keep_own: bool) -> pa.Table:
+        """The leaders' matches, and their followers' with the earliest source that the leader has at that place."""
+        results = np.empty(len(rows), _RESULT)
+        for name in _RESULT.names:
+            results[name] = rows[name].to_numpy()
+        follows = results["kind"] == _FOLLOWS
+        leader = np.where(follows, results["source_id"], results["doc_id"])
+        place = np.where(follows, results["source_position"], results["position"])
+        # A leader's sources are lower than itself, so the first row of a place names the earliest holder known.
+        order = np.lexsort((results["source_position"], results["source_id"], place, leader))
+        results, follows = results[order], follows[order]
+        bounds = np.union1d(run_bounds(leader[order]), run_bounds(place[order]))
+        moved, first = results[follows], np.repeat(bounds[:-1], np.diff(bounds))[follows]
+        for name in ("source_id", "source_position"):
+            moved[name] = results[name][first]
+        return self._folded(np.append(moved, results if keep_own else results[~follows]))
+
+    def _folded(self, matches: np.ndarray) -> pa.Table:
+        """One row for each run of matches along the grid, so that a copy of any length needs only a few."""
+        cells, past_grid = np.divmod(matches["position"], self.search.seed_spacing)
+        shifts = matches["source_position"] - matches["position"]
+        tracks = np.stack([matches["is_gapped"], past_grid, shifts, matches["source_id"], matches["doc_id"]])
+        order = np.lexsort((cells, *tracks))
+        opens = np.append(True, np.diff(tracks[:, order]).any(axis=0) | (np.diff(cells[order]) > 1))
+        first, last = order[opens], order[np.roll(opens, -1)]
+        repeats = (cells[last] - cells[first] + 1).astype(np.int32)
+        return pa.table({**{name: matches[name][first] for name in _PAIR}, "repeats": repeats})
+
     def _match(self, seeds: Seeds, holders: np.ndarray, keys: np.ndarray, kind: int) -> tuple[np.ndarray, ...]:
         """Match ``holders``, which come in order of place, with those of their key in earlier documents.
 
@@ -219,8 +246,8 @@ class _Seeder:
         earlier = np.maximum.accumulate(places * opens_doc) - first
         is_crowded = np.repeat((sizes > _CROWDED) | np.logical_or.reduceat(seeds["leads"][holders], runs[:-1]), sizes)
 
-        cells, past_grid = np.divmod(seeds["position"], self.search.seed_spacing)
-        on_grid, context = past_grid == 0, seeds["context"]
+        cells = seeds["position"] // self.search.seed_spacing
+        on_grid, context = cells * self.search.seed_spacing == seeds["position"], seeds["context"]
         # Where a text stutters, the first and the last of a seed between two places on the grid stand for the rest.
         is_again = ~opens_doc[1:] & (np.diff(cells[holders]) == 0) & (np.diff(context[holders]) == 0)
         is_needed = earlier > 0

@@ -52,7 +52,7 @@ def aligned_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
 
 def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """A copy matches many earlier copies. So its likeliest source goes first, and the others get what that leaves."""
-    matches = "collect_list(struct(source_id, position, source_position, int(is_gapped)))"
+    matches = "collect_list(struct(source_id, position, source_position, int(is_gapped), repeats))"
     matched = save(aggregate(seed_matches(texts, search), ["doc_id"], matches=matches), "zstd")
     first = _align_chains(matched, texts, search)
     covered = aggregate(first, ["doc_id"], covered="sort_array(collect_list(struct(start, end, at_end)))")
@@ -80,8 +80,7 @@ def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
     """
     margin = search.min_words
     for batch in batches:
-        rows, bounds = [], offsets(batch["matches"].value_lengths().to_numpy())
-        flat = np.column_stack([column.to_numpy() for column in batch["matches"].flatten().flatten()])
+        rows, (flat, bounds) = [], _unfolded(batch["matches"], search.seed_spacing)
         covered = batch["covered"].to_pylist() if "covered" in batch.column_names else None
         for number, doc_id in enumerate(batch["doc_id"].to_pylist()):
             matches = _promising(flat[bounds[number] : bounds[number + 1]], 2 * search.min_words)
@@ -102,6 +101,14 @@ def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(list(zip(*rows)), _CHAINS)
 
 
+def _unfolded(lists: pa.Array, spacing: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of source, both positions and ``is_gapped`` for every single match, and where each document's begin."""
+    *columns, repeats = (column.to_numpy() for column in lists.flatten().flatten())
+    matches = np.repeat(np.column_stack(columns), repeats, axis=0)
+    matches[:, 1:3] += spacing * ranges(np.zeros_like(repeats), repeats)[:, None]
+    return matches, offsets(repeats)[offsets(lists.value_lengths().to_numpy())]
+
+
 def _promising(matches: np.ndarray, reach: int) -> np.ndarray:
     """A document's matches by source and position, less the gapped ones that have no other within ``reach``.
 

@@ -185,12 +185,24 @@ def test_a_common_phrase_and_a_repeated_word_give_a_linear_number_of_matches(spa
     sharing = [text(prose(3000 + n, 20), prose(1, 15), prose(9000 + n, 20)) for n in range(4000)]
     table = list(enumerate(["la " * 60, "la " * 120_000, *sharing]))
     matches = seed_matches(documents(spark, table).select("doc_id", "text"), PassageSearch())
-    ((stuttering, phrases),) = rows(matches, "count_if(doc_id = 1)", "count_if(doc_id > 1)")
+    ((stuttering, phrases),) = rows(matches, "sum(IF(doc_id = 1, repeats, 0))", "sum(IF(doc_id > 1, repeats, 0))")
     assert stuttering < 120_000 / 2 and phrases < 8 * len(sharing)
     cut = dedup_fuzzy_passages(documents(spark, table)).filter("n_removed_words > 0")
     assert rows(cut, "doc_id", "n_removed_words") == [(1, 120_000)]
 
 
+def test_a_crowd_of_copies_meets_its_first_in_no_more_rows_for_a_longer_text(spark):
+    sizes = {0: 120, 1000: 1200}
+    table = [(first + n, text(prose(first, size))) for first, size in sizes.items() for n in range(200)]
+    crowds = documents(spark, table).select("doc_id", "text").repartition(4, "doc_id")
+    matches, places = seed_matches(crowds, PassageSearch()).collect(), {doc_id: set() for doc_id, _ in table}
+    for match in matches:
+        if match.source_id in sizes and match.source_position == match.position:
+            places[match.doc_id].update(range(match.position, match.position + 12 * match.repeats, 12))
+    assert all(places[first + n] >= set(range(0, size, 12)) for first, size in sizes.items() for n in range(1, 200))
+    assert sum(match.doc_id > 1000 for match in matches) <= sum(match.doc_id < 1000 for match in matches)
+
+
 def test_an_exact_run_survives_inside_a_match_that_is_too_unlike():
     words = list(range(400))
     source = [word if word < 56 or word % 12 < 8 else -1 for word in words]
