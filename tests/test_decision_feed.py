@@ -4,6 +4,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from funnelmart import schemas
 from funnelmart.plans import sync
@@ -19,6 +20,13 @@ from tests.test_revisions import checksum_once_synced, with_phone
 from tests.test_streams import Feed
 
 
+@pytest.fixture(params=["HDFSBacked", "RocksDB"])
+def state_store(request, spark):
+    provider = f"org.apache.spark.sql.execution.streaming.state.{request.param}StateStoreProvider"
+    with configured(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        yield provider
+
+
 def _feed(spark, folder, tables: list[Sources]) -> Feed:
     """Each start of the stream reads the last of ``tables``."""
 
@@ -60,7 +68,7 @@ def test_hot_leads_and_crowded_days_are_decided_as_in_one_batch(spark, tmp_path,
     assert len({row[3] for row in expected}) == 5 and "DUPLICATE_REASON_REQUIRED" in {row[-1] for row in expected}
 
 
-def test_a_replayed_batch_emits_nothing_twice_and_late_or_corrected_rows_are_decided(spark, tmp_path):
+def test_a_replayed_batch_emits_nothing_twice_and_late_or_corrected_rows_are_decided(spark, tmp_path, state_store):
     feed = _feed(spark, tmp_path, [sources(spark, **LISTS)])
     feed.deliver(submission("x", 2, row_seq=5), submission("y", name=None, row_seq=6))
     written = {file: file.stat().st_mtime_ns for file in (feed.output / "decisions").glob("part-*")}
@@ -72,6 +80,7 @@ def test_a_replayed_batch_emits_nothing_twice_and_late_or_corrected_rows_are_dec
         (1, "IGNORE", 2, 2), (5, "APPEND", None, 2), (6, "APPEND", None, 1), (6, "REJECT", None, None)
     ]
     assert written and all(file.stat().st_mtime_ns == time for file, time in written.items())
+    assert state_store in (feed.output / "progress" / "decisions" / "offsets" / "0").read_text()
     state = spark.read.format("statestore").load(str(feed.output / "progress" / "decisions"))
     checksum = checksum_once_synced(submission("x"))
     assert rows(state, "key.lead_id", "value.groupState.*") == [("x", 2, checksum), ("y", 1, checksum)]
