@@ -5,8 +5,8 @@ from funnelmart.llm.frames import let
 MAX_BAND_EDITS = 30
 
 
-def within_edits(one: str, other: str, max_edits: int) -> str:
-    """Whether at most ``max_edits`` insertions, deletions and substitutions of characters turn one into the other.
+def bounded_distance(one: str, other: str, max_edits: int) -> str:
+    """The edits of single characters that turn one into the other, or any number over ``max_edits`` if it is over.
 
     What the two share at either end cannot add to the distance and is cut off first.
     """
@@ -20,7 +20,7 @@ def within_edits(one: str, other: str, max_edits: int) -> str:
         middle_a=f"substring({one}, head + 1, size_a - head - tail)",
         middle_b=f"substring({other}, head + 1, size_b - head - tail)",
     )
-    close = f"IF(abs(size_a - size_b) > {max_edits}, false, {distance} <= {max_edits})"
+    close = f"IF(abs(size_a - size_b) > {max_edits}, {max_edits + 1}, {distance})"
     return let(close, size_a=f"length({one})", size_b=f"length({other})")
 
 

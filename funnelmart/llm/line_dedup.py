@@ -5,12 +5,13 @@ so a similar line contains one of them unchanged, near the same place. Everythin
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.literals import literal, quoted
-from funnelmart.llm.edit_distance import letter_parities, within_edits
+from funnelmart.llm.edit_distance import bounded_distance, letter_parities
 from funnelmart.llm.frames import let, one_row_per_id, with_notes
 from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.groups import with_group_totals
@@ -26,19 +27,29 @@ _LINES_PER_SALT = 256
 _PARITIES_PAY_FROM = 5
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32) -> DataFrame:
+@dataclass(frozen=True)
+class _Threshold:
+    max_edits: int
+    chars_per_edit: int
+
+    def edits(self, chars: str) -> str:
+        """SQL for the edits allowed between two lines, of which the shorter has so many ``chars``."""
+        return f"int(least(({chars}) DIV {self.chars_per_edit}, {self.max_edits}))"
+
+
+def dedup_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 16) -> DataFrame:
     """``doc_id``, the ``text`` without its :func:`duplicate_lines`, and ``n_exact_lines`` and ``n_near_lines`` removed.
 
     A null or empty text stays as it is, and a document that loses every line has an empty one. Rows without a
     ``doc_id`` are left out, and rows that share one count once, with the greatest text. Other columns are ignored,
     and an empty table gives no rows.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text"), max_edits, min_fuzzy_chars)
+    cleaned = _cleaned(docs.select("doc_id", "text"), _Threshold(max_edits, chars_per_edit))
     return project(cleaned, "doc_id", "text", n_exact_lines="bigint(size(exact))", n_near_lines="bigint(size(near))")
 
 
 def drop_duplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32, min_words_left: int = 1
+    docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 16, min_words_left: int = 1
 ) -> DataFrame:
     """Like :func:`dedup_lines`, but with the columns of ``docs``. A document cut below ``min_words_left`` goes.
 
@@ -49,34 +60,34 @@ def drop_duplicate_lines(
         recount = f"CAST(length(text) AS {dict(docs.dtypes)['n_chars']})"
         columns["n_chars"] = f"IF({_UNCHANGED}, others.n_chars, {recount})"
     is_long_enough = rf"text RLIKE r'\A(?:\s*+\S++){{{min_words_left}}}'"
-    kept = _cleaned(docs, max_edits, min_fuzzy_chars).filter(f"{_UNCHANGED} OR {is_long_enough}")
+    kept = _cleaned(docs, _Threshold(max_edits, chars_per_edit)).filter(f"{_UNCHANGED} OR {is_long_enough}")
     return kept.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
 
 
 def duplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32, crowded: int = _CROWDED
+    docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 16, crowded: int = _CROWDED
 ) -> DataFrame:
     """``doc_id``, ``line_no`` and ``exact`` for each line that repeats an earlier one, by document and then position.
 
-    Lines end at line feeds, and blank ones never count. Two lines that both have ``min_fuzzy_chars`` characters
-    match within ``max_edits`` edits, however long they are; shorter ones only if equal.
+    Lines end at line feeds, and blank ones never count. Two lines of any length match within one edit for every
+    ``chars_per_edit`` characters of the shorter, up to ``max_edits``.
 
     Only hashes are shuffled until a line is known to share a segment. A bucket of more than ``crowded`` distinct
     lines, such as those of one template, is split again by the rest of its lines. This changes no result.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text"), max_edits, min_fuzzy_chars, crowded)
+    cleaned = _cleaned(docs.select("doc_id", "text"), _Threshold(max_edits, chars_per_edit), crowded)
     kinds = project(cleaned, "doc_id", "stack(2, exact, true, near, false) AS (line_nos, exact)")
     return project(kinds, "doc_id", "explode(line_nos) AS line_no", "exact")
 
 
-def _cleaned(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, crowded: int = _CROWDED) -> DataFrame:
+def _cleaned(docs: DataFrame, threshold: _Threshold, crowded: int = _CROWDED) -> DataFrame:
     """Each document's remaining ``text``, its ``others`` columns, and its ``exact`` and ``near`` repeats.
 
     A line with a word that is not a first occurrence is an exact repeat, so copies are never joined to anything.
     """
     docs, others = one_row_per_id(docs), ", ".join(quoted(name) for name in docs.columns if name != "text")
     rows = project(docs, others=f"struct({others})", doc_id="bigint(doc_id)", text="string(text)")
-    notes = save(_first_occurrences(rows.drop("others"), max_edits, min_fuzzy_chars, crowded))
+    notes = save(_first_occurrences(rows.drop("others"), threshold, crowded))
     remaining = r"array_join(transform(array_except(numbers, exact || near), at -> lines[at]), '\n')"
     outcome = let(
         f"named_struct('text', IF({_UNCHANGED}, text, {remaining}), 'exact', exact, 'near', near)",
@@ -88,7 +99,7 @@ def _cleaned(docs: DataFrame, max_edits: int, min_fuzzy_chars: int, crowded: int
     return project(with_notes(rows, notes, "left"), "doc_id", "others", f"inline(array({outcome}))")
 
 
-def _first_occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int, crowded: int) -> DataFrame:
+def _first_occurrences(texts: DataFrame, threshold: _Threshold, crowded: int) -> DataFrame:
     """Per document, the lines that are the ``firsts`` of their text, and those ``matched`` by an earlier one."""
     lines = project(texts, "doc_id", f"posexplode({_LINES}) AS (line_no, line)").filter(f"line RLIKE {_HAS_WORD}")
     hashed = project(
@@ -97,52 +108,60 @@ def _first_occurrences(texts: DataFrame, max_edits: int, min_fuzzy_chars: int, c
         "line_no",
         high="xxhash64(line)",
         low="xxhash64(octet_length(line), line)",
-        keys=f"IF(n >= {min_fuzzy_chars}, {_keys(max_edits)}, NULL)",
+        keys=f"IF({threshold.edits('chars')} > 0, {_keys(threshold)}, NULL)",
     )
     distinct = aggregate(hashed, ["high", "low"], earliest=f"min(struct({_PLACE}))", keys="first(keys)")
     distinct = save(project(distinct, "earliest.*", "keys"))
-    candidates = _fetch_lines(texts, _shared_keys(distinct, max_edits))
-    near = _with_earlier_match(_bucketed(candidates, max_edits, crowded), max_edits)
+    candidates = _fetch_lines(texts, _shared_keys(distinct, threshold))
+    near = _with_earlier_match(_bucketed(candidates, threshold, crowded), threshold)
     both = union_all(distinct.drop("keys"), project(near, "doc_id", near="line_no"))
     return aggregate(both, ["doc_id"], firsts="collect_list(line_no)", matched="collect_set(near)")
 
 
 def _whole(lines: DataFrame) -> DataFrame:
     """Lines as the splitting starts on them: all in one ``bucket``, and the ``rest`` to split is the whole line."""
-    return derive(lines, bucket="0L", rest="line", n="length(line)")
+    return project(lines, "*", bucket="0L", rest="line", chars="length(line)", n="chars")
 
 
-def _substrings(max_edits: int) -> Iterator[tuple[str, str]]:
+def _substrings(threshold: _Threshold) -> Iterator[tuple[str, str]]:
     """The key of each substring of ``rest`` that takes part in the join, and ``rest`` without that substring.
 
     The line's own segments come first. Then, for a partner shorter by each possible gap, come the places where a
-    segment of that partner can lie: no further off than the edits before it, or those after it, can explain.
+    segment of that partner can lie: no further off than the edits before it, or those after it, can explain. A key is
+    null where that takes more edits than the partner's length allows.
     """
-    count = max_edits + 1
+    count = threshold.max_edits + 1
     probes = [
         (gap, segment, shift)
         for gap in range(count)
         for segment in range(count)
-        for shift in range(max(-segment, gap - max_edits + segment), min(segment, gap + max_edits - segment) + 1)
+        for shift in range(-segment, segment + 1)
+        if segment + abs(gap - shift) < count
     ]
     for gap, segment, shift in dict.fromkeys([*((0, segment, 0) for segment in range(count)), *probes]):
-        start, end = (f"int({edge}L * (n - {gap}) DIV {count})" for edge in (segment, segment + 1))
+        edits = threshold.edits(f"chars - {gap}")
+        start, end = (f"int({edge}L * (n - {gap}) DIV greatest({edits} + 1, 1))" for edge in (segment, segment + 1))
         key = f"xxhash64(bucket, {segment}, substring(rest, {start} + {shift + 1}, {end} - {start}))"
+        key = f"IF({edits} >= {segment + abs(gap - shift)}, {key}, NULL)"
         yield key, f"left(rest, {start} + {shift}) || substring(rest, {end} + {shift + 1})"
 
 
-def _keys(max_edits: int) -> str:
-    """The distinct keys of ``rest``, those of its own segments first."""
-    return f"array_distinct(array({', '.join(key for key, _ in _substrings(max_edits))}))"
+def _keys(threshold: _Threshold) -> str:
+    """The keys of ``rest``: a place for each segment that it may have, and then its other keys once each."""
+    keys, count = [key for key, _ in _substrings(threshold)], threshold.max_edits + 1
+    # The number of a segment that a short line lacks holds its place.
+    own = (f"coalesce({key}, {segment}L)" for segment, key in enumerate(keys[:count]))
+    return f"array_distinct(array({', '.join([*own, *keys[count:]])}))"
 
 
-def _entries(lines: DataFrame, max_edits: int) -> DataFrame:
-    return derive(project(lines, "*", "posexplode(keys) AS (rank, key)"), is_segment=f"rank <= {max_edits}")
+def _entries(lines: DataFrame, threshold: _Threshold) -> DataFrame:
+    entries = project(lines, "*", "posexplode(keys) AS (rank, key)").filter("key != rank")
+    return derive(entries, is_segment=f"rank <= {threshold.max_edits}")
 
 
-def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+def _shared_keys(lines: DataFrame, threshold: _Threshold) -> DataFrame:
     """For each line that meets another in the index, ``sizes``: those keys and the lines under each."""
-    entries = project(_entries(lines, max_edits), "doc_id", "line_no", "key", "is_segment")
+    entries = project(_entries(lines, threshold), "doc_id", "line_no", "key", "is_segment")
     shared = with_group_totals(
         entries, ["key"], _PLACE, "members > 1 AND indexed", members="count(*)", indexed="bool_or(is_segment)"
     )
@@ -155,28 +174,28 @@ def _fetch_lines(texts: DataFrame, shared: DataFrame) -> DataFrame:
     return _whole(save(project(with_notes(texts, wanted), "doc_id", f"inline({picked})")))
 
 
-def _bucketed(lines: DataFrame, max_edits: int, crowded: int) -> DataFrame:
+def _bucketed(lines: DataFrame, threshold: _Threshold, crowded: int) -> DataFrame:
     """The lines under each key they share, after crowded buckets have been split.
 
     Two similar lines stay similar when their common segment is cut out of both, so the same partition applies again.
     """
-    settled, keys = [], _keys(max_edits)
+    settled, keys = [], _keys(threshold)
     for levels_left in reversed(range(_SPLITTING_LEVELS)):
-        entries = derive(_entries(derive(lines, keys=keys), max_edits), members="try_element_at(sizes, key)")
+        entries = derive(_entries(derive(lines, keys=keys), threshold), members="try_element_at(sizes, key)")
         small = entries.filter(f"members <= {crowded}" if levels_left else "members > 0")
         settled.append(project(small, "doc_id", "line_no", "line", "key", "is_segment", "members"))
         lines = lines.filter(f"array_max(map_values(sizes)) > {crowded}")
         if not levels_left or lines.isEmpty():
             break
-        cuts = ", ".join(f"struct({key} AS key, {rest} AS cut)" for key, rest in _substrings(max_edits))
-        rests = project(lines, "doc_id", "line_no", "line", "sizes", f"inline(array_distinct(array({cuts})))")
+        cuts = ", ".join(f"struct({key} AS key, {rest} AS cut)" for key, rest in _substrings(threshold))
+        rests = project(lines, "*", f"inline(array_distinct(array({cuts})))")
         rests = rests.filter(f"try_element_at(sizes, key) > {crowded}")
-        rests = save(project(rests, "doc_id", "line_no", "line", bucket="key", rest="cut", n="length(cut)"))
-        lines = save(rests.join(_shared_keys(derive(rests, keys=keys), max_edits), ["doc_id", "line_no"]))
+        rests = save(project(rests, "doc_id", "line_no", "line", "chars", bucket="key", rest="cut", n="length(cut)"))
+        lines = save(rests.join(_shared_keys(derive(rests, keys=keys), threshold), ["doc_id", "line_no"]))
     return union_all(*settled)
 
 
-def _with_earlier_match(entries: DataFrame, max_edits: int) -> DataFrame:
+def _with_earlier_match(entries: DataFrame, threshold: _Threshold) -> DataFrame:
     """The lines with a similar earlier line in one of their buckets. The join stops at the first and emits no pairs."""
     tasks = entries.sparkSession.conf.get("spark.sql.shuffle.partitions")
     entries = derive(
@@ -189,7 +208,8 @@ def _with_earlier_match(entries: DataFrame, max_edits: int) -> DataFrame:
     later = derive(entries, salt="pmod(hash(place), salts)")
     earlier = derive(entries, salt="explode(sequence(0, salts - 1))")
     earlier = earlier.toDF(*(f"other_{name}" for name in earlier.columns))
+    allowed = threshold.edits("least(length(line), length(other_line))")
     matches = f"""key = other_key AND salt = other_salt AND other_place < place AND (is_segment OR other_is_segment)
-        AND bit_count(parities ^ other_parities) <= {2 * max_edits}
-        AND {within_edits("line", "other_line", max_edits)}"""
+        AND bit_count(parities ^ other_parities) <= {2 * threshold.max_edits}
+        AND {bounded_distance("line", "other_line", threshold.max_edits)} <= {allowed}"""
     return later.join(earlier, F.expr(matches), "left_semi").select("place.*")

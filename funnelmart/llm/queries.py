@@ -35,7 +35,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line, and how many went."""
+    """Each document without the lines that repeat an earlier one but for an edit in 16 characters, two at most."""
     return dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

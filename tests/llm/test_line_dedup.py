@@ -2,17 +2,17 @@ import random
 
 import pytest
 
-from funnelmart.llm.edit_distance import within_edits
+from funnelmart.llm.edit_distance import bounded_distance
 from funnelmart.llm.line_dedup import dedup_lines, duplicate_lines
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import distinct, documents, edit_distance, edited, prose, text, with_odd_rows
 from tests.samples import frame
 
 
-def _duplicates(texts: dict, max_edits: int, min_fuzzy_chars: int) -> list[tuple]:
+def _duplicates(texts: dict, max_edits: int, chars_per_edit: int) -> list[tuple]:
     def near(one: str, other: str) -> bool:
-        comparable = min(len(one), len(other)) >= min_fuzzy_chars and abs(len(one) - len(other)) <= max_edits
-        return comparable and edit_distance(one, other) <= max_edits
+        allowed = min(min(len(one), len(other)) // chars_per_edit, max_edits)
+        return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
 
     seen, found = set(), []
     for doc_id, content in texts.items():
@@ -36,16 +36,16 @@ def test_the_banded_distance_agrees_with_the_full_table(spark):
     ones = ["".join(chance.choices("abé😀", k=chance.choice([0, 1, 2, 5, 9, 70, 150]))) for _ in range(600)]
     others = ["".join(edited(list(one), chance.randint(0, 7), chance, "abé😀")) for one in ones]
     limits = (0, 1, 2, 5, 30)
-    verdicts = rows(frame(spark, a=ones, b=others), "a", "b", *(within_edits("a", "b", limit) for limit in limits))
-    for one, other, *within in verdicts:
+    distances = (f"least({bounded_distance('a', 'b', limit)}, {limit + 1})" for limit in limits)
+    for one, other, *found in rows(frame(spark, a=ones, b=others), "a", "b", *distances):
         distance = edit_distance(one, other)
-        assert within == [distance <= limit for limit in limits], (one, other)
+        assert found == [min(distance, limit + 1) for limit in limits], (one, other)
 
 
 def test_documents_lose_exactly_the_lines_that_brute_force_finds(spark):
-    table = with_odd_rows([*_variants(2, 120, 30), "short\nshort\nshorT\n\n\n"])
+    table = with_odd_rows([*_variants(2, 120, 30), *_variants(4, 120, 14), "short\nshort\nshorT\n\n\n"])
     texts = distinct(table)
-    gone = {(doc_id, number): exact for doc_id, number, exact in _duplicates(texts, 2, 32)}
+    gone = {(doc_id, number): exact for doc_id, number, exact in _duplicates(texts, 2, 16)}
     expected = []
     for doc_id, content in texts.items():
         lines = list(enumerate((content or "").split("\n")))
@@ -56,11 +56,11 @@ def test_documents_lose_exactly_the_lines_that_brute_force_finds(spark):
     assert_same_rows(dedup_lines(documents(spark, table)), expected)
 
 
-@pytest.mark.parametrize("max_edits, crowded", [(1, 4), (3, 2000)])
-def test_other_thresholds_and_split_buckets_lose_no_match(spark, max_edits, crowded):
+@pytest.mark.parametrize("max_edits, chars_per_edit, crowded", [(1, 1, 4), (3, 1, 2000), (3, 3, 2000), (2, 4, 6)])
+def test_other_thresholds_and_split_buckets_lose_no_match(spark, max_edits, chars_per_edit, crowded):
     table = list(enumerate(_variants(3, 100, 6)))
-    found = duplicate_lines(documents(spark, table), max_edits, min_fuzzy_chars=1, crowded=crowded)
-    assert_same_rows(found, _duplicates(dict(table), max_edits, 1))
+    found = duplicate_lines(documents(spark, table), max_edits, chars_per_edit, crowded)
+    assert_same_rows(found, _duplicates(dict(table), max_edits, chars_per_edit))
 
 
 def test_very_long_lines_are_compared_to_their_ends_without_python(spark):
