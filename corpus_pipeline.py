@@ -32,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier line, and drop the documents that this leaves too short.
+    """Remove lines that repeat an earlier line exactly or nearly, and drop the documents that this leaves too short.
 
     Of equal lines the first stays, by ``doc_id`` and then position. Texts and lines of any length count whole, and null
     and empty texts pass. Here and in the later stages, rows without a ``doc_id`` go, and rows that share one count
