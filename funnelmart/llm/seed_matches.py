@@ -7,7 +7,8 @@ four words, and two holders of one match if their next four words are equal but
 Three things keep the matches few:
 
 - Seeds travel in packed chunks, and most occur once and end in the task that receives them.
-- Inside a repeat, a match is reported only at every ``seed_spacing``-th word, its *grid*.
+- Inside a repeat, a match is reported only at every ``seed_spacing``-th word, its *grid*. In a crowd of copies, a
+  whole run of those travels as one row.
 - The holders of a *crowded* seed are matched with its first holder alone. Where a whole passage's length is crowded, it
   is seeded again with *long seeds*, which only texts that agree from end to end can share: all its words, and its first
   words together with its last.
