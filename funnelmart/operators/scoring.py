@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.functions.literals import quoted
 from funnelmart.functions.numbers import ratio, total
 from funnelmart.functions.text import is_filled, label_key
 from funnelmart.operators.frames import aggregate, derive
-from funnelmart.session import checkpoint
+from funnelmart.session import checkpoint, new_workspace
 
 BUYING_DAYS = 30
 _LABELS = ("source", "chat_page", "message_type", "group_raw", "interest")
@@ -56,7 +56,7 @@ class LeadScorer:
         if buyers in (0, leads):
             return cls(None, base_rate)
         learner = LogisticRegression(weightCol="leads", regParam=shrinkage / leads, standardization=False, tol=1e-4)
-        return cls(learner.fit(_hashed(kinds)), base_rate)
+        return cls(_without_summary(learner.fit(_hashed(kinds)), kinds.sparkSession), base_rate)
 
     def score(self, leads: DataFrame) -> DataFrame:
         """Add ``score``, the estimated chance that each lead buys."""
@@ -89,5 +89,15 @@ def scoring_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The model, saved and read back, which leaves its training summary behind.
+
+    The summary holds the session, and a session in which any job has observed metrics cannot be sent to tasks.
+    """
+    path = new_workspace(spark, "model")
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
+
+
 def _hashed(df: DataFrame) -> DataFrame:
     return FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14).transform(df)

@@ -7,6 +7,8 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from funnelmart.operators import forecast, restatement, rule_books, scoring
 from funnelmart.operators.customers import approx_customer_reach, approx_value_quantiles
@@ -103,6 +105,24 @@ def test_invoices_of_the_scored_period_never_move_a_score(spark, tmp_path):
     assert rows(outlook.lead_scoring_quality(spark, str(tmp_path)), "leads", "buyers", "auc") == [(4, 1, 2.5 / 3)]
 
 
+@pytest.fixture
+def after_observed_job(spark, tmp_path) -> str:
+    """A folder of leads of which only the friends buy, in a session that has observed metrics as the daily job does."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    phones = [f"09000001{number:02d}" for number in range(12)]
+    days = ["31/08/2026"] * 10 + ["01/10/2026"] * 2
+    leads = [lead(day, phone, ("Friend", "Flyer")[at % 2]) for at, (day, phone) in enumerate(zip(days, phones))]
+    lines = [line(phone, day, phone, 1) for day, phone in zip(days[::2], phones[::2])]
+    pq.write_table(arrow_table("leads", leads), tmp_path / "leads.parquet")
+    pq.write_table(arrow_table("invoice_lines", lines), tmp_path / "invoice_lines.parquet")
+    return str(tmp_path)
+
+
+def test_leads_are_scored_after_a_job_that_observed_metrics(spark, after_observed_job):
+    scores = dict(rows(outlook.lead_scoring(spark, after_observed_job), "bought", "score"))
+    assert 0 < scores[False] < 0.5 < scores[True] < 1
+
+
 def test_lead_scores_rank_unseen_leads(spark, largest_tables):
     scored = outlook.lead_scoring(spark, largest_tables)
     labels = f"""{funnel_sql.WITH_MODEL}
