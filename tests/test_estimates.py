@@ -123,6 +123,10 @@ def test_leads_are_scored_after_a_job_that_observed_metrics(spark, after_observe
     assert 0 < scores[False] < 0.5 < scores[True] < 1
 
 
+def test_scores_are_judged_after_a_job_that_observed_metrics(spark, after_observed_job):
+    assert rows(outlook.lead_scoring_quality(spark, after_observed_job), "leads", "buyers", "auc") == [(2, 1, 1.0)]
+
+
 def test_lead_scores_rank_unseen_leads(spark, largest_tables):
     scored = outlook.lead_scoring(spark, largest_tables)
     labels = f"""{funnel_sql.WITH_MODEL}
