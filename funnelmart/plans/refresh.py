@@ -176,10 +176,13 @@ def _open_marts(spark: SparkSession, output: str) -> Store:
 
 
 def _write_and_check_master(store: Store, model: FunnelModel) -> DataFrame:
-    """The totals are observed after the last shuffle, in the tasks that write. Spark counts each of those just once."""
+    """The master is the widest table, so the tasks that join it also write it, each to a file per month.
+
+    The totals are observed in those tasks, after the last shuffle. Spark counts each of them just once.
+    """
     master = derive(model.labelled_master, month=month_of("coalesce(invoice_date, lead_date)"))
     written, totals = Observation(), (F.expr(value).alias(name) for name, value in master_totals().items())
-    observed = master.hint("rebalance", "month").observe(written, *totals)
+    observed = master.observe(written, *totals)
     store.commit(Replace(_UNCHECKED_MASTER, observed, partition_by="month"))
     return check_master(store.read(_UNCHECKED_MASTER), model.lines, model.settings, written.get)
 

@@ -30,3 +30,8 @@ def scans_of(collected: DataFrame) -> list[dict]:
         for node in nodes_of(collected)
         if node.nodeName().startswith("Scan parquet")
     ]
+
+
+def shuffles_of(frame: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle of the plan carries."""
+    return [set(node.schema().fieldNames()) for node in nodes_of(frame) if node.nodeName() == "Exchange"]
