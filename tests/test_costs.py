@@ -31,3 +31,9 @@ def test_the_master_is_written_by_the_tasks_that_join_it(spark, tmp_path, as_if_
     run = refresh.daily_refresh(sources(spark, **JOURNEY), str(tmp_path), SETTINGS)
     (master,) = (written for written in stored["write"] if "line_seq" in written.columns)
     assert shuffles_of(master) == [] and run.table("master").count() == 8 and "revenue_conserved" not in run.failed
+
+
+def test_shared_work_parses_the_leads_once(spark):
+    leads = FunnelModel(sources(spark, **JOURNEY), SETTINGS).share_work().leads
+    assert "Generate" not in [node.nodeName() for node in nodes_of(leads)]
+    assert leads.count() == len(JOURNEY["leads"])
