@@ -1,8 +1,7 @@
 """Stored tables that batches look rows up in, or change by key.
 
 Such a table is ordinary Parquet, partitioned so that the rows of a typical batch lie together and sorted by key. Spark
-skips the other partitions by dynamic partition pruning. Changing rows is an anti-join and a union that rewrite the
-partitions touched.
+skips the other partitions by dynamic partition pruning. Changing rows rewrites the partitions touched.
 """
 
 from collections.abc import Collection, Sequence
@@ -24,10 +23,14 @@ _WRITE_OPTIONS = {"parquet.writer.version": "v2"}
 
 @dataclass(frozen=True)
 class Partitioning:
-    """SQL that gives a row's partition from one ``column``, as letters, digits and hyphens."""
+    """SQL that gives a row's partition from one ``column``, as letters, digits and hyphens.
+
+    It ``is_bounded`` if no partition can hold more rows than one task should.
+    """
 
     column: str
     sql: str
+    is_bounded: bool = False
 
 
 def by_series(column: str, digits: int = 4) -> Partitioning:
@@ -37,7 +40,7 @@ def by_series(column: str, digits: int = 4) -> Partitioning:
 
 def by_arrival(rows: int = 250_000) -> Partitioning:
     """Runs of consecutive ``row_seq``. Recent rows are the ones that change."""
-    return Partitioning("row_seq", f"pmod(row_seq DIV {rows}, {MAX_PARTITIONS})")
+    return Partitioning("row_seq", f"pmod(row_seq DIV {rows}, {MAX_PARTITIONS})", is_bounded=True)
 
 
 def by_month(column: str) -> Partitioning:
@@ -91,6 +94,8 @@ class KeyedTable:
             if not (names := {name for (name,) in touched.distinct().collect()}):
                 return Alias(self.name, self.name)
             stored = stored.filter(F.col(PARTITION).isin(names)).drop(PARTITION)
+            if self.partitioning.is_bounded and self.partitioning.column in self.key:
+                return Append(self.name, self._merged(stored, changed), names, _WRITE_OPTIONS)
             added = changed.filter("_is_added").drop("_is_added")
             return self._written(union_all(stored.limit(0), without_keys(stored, changed, *self.key), added), names)
 
@@ -107,6 +112,15 @@ class KeyedTable:
             return project(batch, **{PARTITION: self._partition})
         return narrowed_to(stored, batch, column).select(PARTITION)
 
+    def _merged(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """The shuffle and sort that lay a partition out for writing also bring each row beside its replacement."""
+        both = derive(union_all(derive(stored, _is_stored="true"), changed), **{PARTITION: self._partition})
+        changes = f"count_if(_is_stored IS NULL AND {' AND '.join(f'{name} IS NOT NULL' for name in self.key)})"
+        of_key = f"OVER (PARTITION BY {', '.join([PARTITION, *self.key])})"
+        marked = derive(both.repartition(PARTITION), _changes=f"{changes} {of_key}")
+        kept = marked.filter("_is_added OR _is_stored AND _changes = 0").drop("_is_stored", "_is_added", "_changes")
+        return kept.sortWithinPartitions(PARTITION, *self.key)
+
     def _written(self, rows: DataFrame, instead_of: Collection[str] = ()) -> Append:
         """Rebalancing gives each partition as few files as its size allows, and splits a large one between tasks."""
         if not self.partitioning:

@@ -37,3 +37,12 @@ def test_shared_work_parses_the_leads_once(spark):
     leads = FunnelModel(sources(spark, **JOURNEY), SETTINGS).share_work().leads
     assert "Generate" not in [node.nodeName() for node in nodes_of(leads)]
     assert leads.count() == len(JOURNEY["leads"])
+
+
+def test_an_upsert_shuffles_the_stored_rows_once(spark, tmp_path, as_if_large):
+    store, numbered = Store(spark, str(tmp_path)), KeyedTable("t", ["row_seq"], by_arrival(100))
+    store.commit(numbered.append(frame(spark, row_seq=[1, 2, 2, 3, 4, 4], n=[10, 20, 21, 30, 40, 40])))
+    change = numbered.upsert(frame(spark, row_seq=[2, 5, 5], n=[22, 50, 50]), frame(spark, row_seq=[2, 3]))(store)
+    assert sum("n" in columns for columns in shuffles_of(change.rows)) == 1
+    store.commit(change)
+    assert rows(store.read("t")) == [(1, 10), (2, 22), (4, 40), (4, 40), (5, 50), (5, 50)]
