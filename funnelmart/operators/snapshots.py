@@ -32,17 +32,20 @@ def compare_snapshots(before: DataFrame, after: DataFrame, content: str, key: st
     key: that is one row, corrected.
 
     Equal rows are counted before they are numbered, so the unchanged bulk of a sheet costs one aggregation and one
-    join on narrow columns. Any number of rows may be equal or share a key.
+    join on narrow columns, and content that only one side has is never numbered. Any number of rows may be equal or
+    share a key.
     """
     before, after = (project(rows, "row_seq", content=content, key=key) for rows in (before, after))
     marks = save(union_all(derive(before, is_after="false"), derive(after, is_after="true")))
     copies = {f"copies_{side}": f"count_if({is_on_side})" for side, is_on_side in _SIDES.items()}
-    uneven = with_group_totals(marks, ["content"], "row_seq", "copies_before != copies_after", **copies)
-    unmatched = _with_turns(uneven, "content").filter("turn > least(copies_before, copies_after)")
+    uneven = checkpoint(with_group_totals(marks, ["content"], "row_seq", "copies_before != copies_after", **copies))
+    matched = "least(copies_before, copies_after)"
+    surplus = _with_turns(uneven.filter(f"{matched} > 0"), "content").filter(f"turn > {matched}")
+    unmatched = union_all(uneven.filter(f"{matched} = 0"), checkpoint(surplus.drop("turn")))
 
     row = "struct(row_seq, content, copies_before, copies_after)"
     placed = {side: f"IF({is_on_side}, {row}, NULL)" for side, is_on_side in _SIDES.items()}
-    unmatched = checkpoint(project(unmatched, "key", "row_seq", "is_after", **placed))
+    unmatched = project(unmatched, "key", "row_seq", "is_after", **placed)
     keyed = _with_turns(unmatched.filter("key IS NOT NULL"), "key")
     paired = aggregate(keyed, ["key", "turn"], **{side: f"max({side})" for side in _SIDES})
     return union_all(paired, unmatched.filter("key IS NULL")).select("key", *_SIDES)
@@ -50,5 +53,5 @@ def compare_snapshots(before: DataFrame, after: DataFrame, content: str, key: st
 
 def _with_turns(rows: DataFrame, group: str) -> DataFrame:
     """Add each row's occurrence number among those of its group in its snapshot."""
-    grouped = checkpoint(derive(rows, _group=f"struct({group}, is_after)"))
+    grouped = derive(rows, _group=f"struct({group}, is_after)")
     return number_within(grouped, "_group", "row_seq", "turn").drop("_group")

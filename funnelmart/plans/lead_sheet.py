@@ -81,7 +81,7 @@ def reload_lead_sheet(store: Store, path: str, settings: Settings) -> Reload:
     stamp = {"load_no": str(load_no), "loaded_at": literal(settings.as_of)}
     sizes = {"rows": f"{outcome.rows}L", "rows_before": f"{outcome.rows_before}L", "has_shrunk": "rows < rows_before"}
     store.commit(
-        *lead_changes(incoming.drop("_change"), outgoing),
+        *lead_changes(incoming.drop("_change"), outgoing if LEADS.name in store else None),
         Append("lead_changes", union_all(_logged(outgoing, "before", stamp), _logged(incoming, "after", stamp))),
         Append("sheet_loads", project(store.spark.range(1, numPartitions=1), **stamp, path=literal(path), **sizes)),
         state={"sheet_loads": load_no, "sheet_rows": outcome.rows, "last_sheet_row": last + count},
@@ -106,11 +106,11 @@ def _by_content(moves: DataFrame) -> DataFrame:
 
 def _incoming(sheet: DataFrame, places: DataFrame, outgoing: DataFrame) -> DataFrame:
     """The sheet's new and corrected rows under their numbers in the store."""
-    wanted = places.withColumnRenamed("change", "_change")
-    rows = join_lookup(sheet.withColumnRenamed("row_seq", "_place"), wanted, "_place", "inner", hot=NO_HOT_KEYS)
     former = project(outgoing, "row_seq", _former=f"struct({', '.join(_AUDIT_COLUMNS)})")
+    wanted = checkpoint(places.withColumnRenamed("change", "_change").join(former, "row_seq", "left"))
+    rows = join_lookup(sheet.withColumnRenamed("row_seq", "_place"), wanted, "_place", "inner", hot=NO_HOT_KEYS)
     audit = {name: f"coalesce({name}, _former.{name})" for name in _AUDIT_COLUMNS}
-    return derive(rows.join(former, "row_seq", "left"), **audit).drop("_place", "_former")
+    return project(derive(rows, **audit), "row_seq", *map(quoted, sheet.drop("row_seq").columns), "_change")
 
 
 def _logged(rows: DataFrame, side: str, stamp: dict[str, str]) -> DataFrame:

@@ -46,3 +46,16 @@ def test_an_upsert_shuffles_the_stored_rows_once(spark, tmp_path, as_if_large):
     assert sum("n" in columns for columns in shuffles_of(change.rows)) == 1
     store.commit(change)
     assert rows(store.read("t")) == [(1, 10), (2, 22), (4, 40), (4, 40), (5, 50), (5, 50)]
+
+
+def test_an_export_is_numbered_without_shuffling_its_rows(spark, tmp_path, stored):
+    folder = tmp_path / "contacts.csv"
+    folder.mkdir()
+    # Made-up exports in two layouts, one with a blank and an awkward header.
+    (folder / "1.csv").write_text("phone_raw,name\n1,a\n2,b\n")
+    (folder / "2.csv").write_text("name,phone_raw, ,No. (old)\nc,3,x,y\n")
+    (folder / "3.csv").write_text("phone_raw,name\n4,d\n\n5,e\n6,f\n")
+    read = read_table(spark, str(folder), schemas.CONTACTS).collect()
+    assert sorted((row.row_seq, row.name) for row in read) == list(enumerate("abcdef", 1))
+    assert [(row[""], row["No. (old)"]) for row in read if row.name == "c"] == [("x", "y")]
+    assert not any("name" in columns for one in stored["write"] + stored["checkpoint"] for columns in shuffles_of(one))
