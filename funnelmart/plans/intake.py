@@ -115,7 +115,7 @@ class Intake:
         if not by_content and not source.filter(f"row_seq > {ADDED_ROWS_AFTER}").isEmpty():
             raise ValueError(f"row_seq above {ADDED_ROWS_AFTER} is reserved for the rows that a store adds")
         if name not in store:
-            return Arrivals(source, notes=[copy.append(source)] if keeps_copy else [], state=state)
+            return Arrivals(source, notes=[copy.append(source, rereadable=True)] if keeps_copy else [], state=state)
 
         seen = store.read(copy.name if copy.name in store else name)
         if copy.name in store and not (by_content or self.deletions):

@@ -68,7 +68,7 @@ def lead_changes(rows: DataFrame, replaced: DataFrame | None = None) -> list[Cha
     """
     rows = derive(rows, **{name: "bigint(NULL)" for name in schemas.STORE_COLUMNS if name not in rows.columns})
     if replaced is None:
-        return [LEADS.append(rows), _CLAIMS.append(duplicates.central_claims(rows))]
+        return [LEADS.append(rows, rereadable=True), _CLAIMS.append(duplicates.central_claims(rows))]
     rows = checkpoint(rows)
     claims, released = duplicates.central_claims(rows), duplicates.central_claims(replaced)
     return [LEADS.upsert(rows, replaced), _CLAIMS.upsert(claims.exceptAll(released), released.exceptAll(claims))]
@@ -252,8 +252,8 @@ class _Work:
         """The change that keeps the acknowledged rows from being decided again."""
         if TRACKING.name in self.store:
             return TRACKING.upsert(tracking.apply_acknowledgements(feed, acknowledged))
-        decided = narrowed_to(feed, acknowledged, "row_seq")
-        return _DECIDED.append(project(decided, "row_seq", _content=TRACKING_SOURCE.content))
+        contents = project(feed, "row_seq", _content=TRACKING_SOURCE.content)
+        return _DECIDED.append(contents.join(acknowledged.select("row_seq").distinct(), "row_seq"))
 
 
 def _central_rows(leads: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.operators.frames import derive, project, union_all
+from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.operators.skew import narrowed_to, without_keys
 from funnelmart.session import checkpoint, fits_one_task
 from funnelmart.sources.store import PARTITION, Alias, Append, Change, Store
@@ -19,6 +19,8 @@ from funnelmart.sources.store import PARTITION, Alias, Append, Change, Store
 MAX_PARTITIONS = 4096
 # This version stores sorted keys as differences, which makes a key column a small part of its file.
 _WRITE_OPTIONS = {"parquet.writer.version": "v2"}
+# Rows are written from where they lie as long as that leaves partitions with no more files than this on average.
+_FILES_PER_PARTITION = 6
 
 
 @dataclass(frozen=True)
@@ -72,11 +74,15 @@ class KeyedTable:
                 rows = rows.join(F.broadcast(touched), PARTITION, "left_semi")
         return narrowed_to(rows, batch, column).drop(PARTITION)
 
-    def append(self, rows: DataFrame) -> Change:
-        """The change that adds these rows. A column that they or the stored rows lack is null there."""
+    def append(self, rows: DataFrame, rereadable: bool = False) -> Change:
+        """The change that adds these rows. A column that they or the stored rows lack is null there.
+
+        Rows that are cheap to read twice, or ``rereadable``, are not shuffled if they already lie by partition.
+        """
 
         def add(store: Store) -> Append:
-            return self._written(union_all(store.read(self.name).limit(0), rows) if self.name in store else rows)
+            whole = union_all(store.read(self.name).limit(0), rows) if self.name in store else rows
+            return self._written(whole, rereadable=rereadable)
 
         return add
 
@@ -85,7 +91,7 @@ class KeyedTable:
 
         def rewrite(store: Store) -> Append | Alias:
             if self.name not in store:
-                return self._written(rows)
+                return self._written(rows, rereadable=self.partitioning.is_bounded)
             gone = [] if removed is None else [removed.select(*self.key)]
             changed, stored = checkpoint(union_all(derive(rows, _is_added="true"), *gone)), store.scan(self.name)
             touched = project(changed, **{PARTITION: self._partition})
@@ -121,9 +127,17 @@ class KeyedTable:
         kept = marked.filter("_is_added OR _is_stored AND _changes = 0").drop("_is_stored", "_is_added", "_changes")
         return kept.sortWithinPartitions(PARTITION, *self.key)
 
-    def _written(self, rows: DataFrame, instead_of: Collection[str] = ()) -> Append:
-        """Rebalancing gives each partition as few files as its size allows, and splits a large one between tasks."""
+    def _written(self, rows: DataFrame, instead_of: Collection[str] = (), rereadable: bool = False) -> Append:
         if not self.partitioning:
             return Append(self.name, rows.orderBy(*self.key), options=_WRITE_OPTIONS)
-        gathered = derive(rows, **{PARTITION: self._partition}).hint("rebalance", PARTITION)
+        gathered = self._gathered(rows, rereadable)
         return Append(self.name, gathered.sortWithinPartitions(PARTITION, *self.key), instead_of, _WRITE_OPTIONS)
+
+    def _gathered(self, rows: DataFrame, rereadable: bool) -> DataFrame:
+        """Rebalancing gives each partition as few files as its size allows, and splits a large one between tasks."""
+        placed = derive(rows, **{PARTITION: self._partition})
+        if rereadable and not fits_one_task(rows):
+            files = project(placed, PARTITION, "spark_partition_id()").distinct()
+            if aggregate(files, few=f"count(*) <= {_FILES_PER_PARTITION} * count(DISTINCT {PARTITION})").first().few:
+                return placed
+        return placed.hint("rebalance", PARTITION)

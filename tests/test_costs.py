@@ -59,3 +59,12 @@ def test_an_export_is_numbered_without_shuffling_its_rows(spark, tmp_path, store
     assert sorted((row.row_seq, row.name) for row in read) == list(enumerate("abcdef", 1))
     assert [(row[""], row["No. (old)"]) for row in read if row.name == "c"] == [("x", "y")]
     assert not any("name" in columns for one in stored["write"] + stored["checkpoint"] for columns in shuffles_of(one))
+
+
+@pytest.mark.parametrize("row_seq, shuffles", [("id", 0), ("id * 7919 % 1600", 1)])
+def test_a_load_is_shuffled_only_if_its_partitions_are_scattered(spark, tmp_path, as_if_large, row_seq, shuffles):
+    store, given = Store(spark, str(tmp_path)), spark.range(1600, numPartitions=8).selectExpr(f"{row_seq} AS row_seq")
+    change = KeyedTable("t", ["row_seq"], by_arrival(400)).append(given, rereadable=True)(store)
+    store.commit(change)
+    assert len(shuffles_of(change.rows)) == shuffles and len(store.read("t").inputFiles()) <= 8
+    assert rows(store.read("t")) == [(number,) for number in range(1600)]
