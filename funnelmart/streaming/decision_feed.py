@@ -2,7 +2,7 @@
 
 A decision depends on two keys, and Spark allows one custom state per query, so two queries follow each other:
 
-1. *Screening* validates each submission and tests it for a same-day duplicate, with one state per phone and day.
+1. *Screening* validates each submission and tests it for a same-day duplicate, with the claims on each day as its state.
 2. *Deciding* replays each lead's submissions, with the lead's central revision and checksum as its state.
 
 The starting central table enters both states once, with the first batch. After that a batch costs only its own rows,
@@ -28,12 +28,15 @@ from funnelmart.plans import sync
 from funnelmart.settings import Settings
 from funnelmart.sources.store import Replace, Store
 from funnelmart.sources.tables import Sources
-from funnelmart.streaming.decision_state import LEAD_STATE, SLOT_STATE, decide_lead, screen_slot
+from funnelmart.streaming.decision_state import LEAD_STATE, SLOTS_STATE, decide_lead, screen_slots
 from funnelmart.streaming.feeds import ANY_AGE, launch
 
 _BEFORE_ALL_ROWS = f"{-(2**63)}L"
 # Rows without a slot need no state. They pass through screening in groups of this many positions.
 _SLOTLESS_GROUP = 1000
+# A group costs far more than a row, so a day's slots share this many. A group's state does not grow with the history.
+_GROUPS_PER_DAY = 64
+_SLOT_GROUP = f"substring_index(slot, '@', -1) || '/' || pmod(xxhash64(slot), {_GROUPS_PER_DAY})"
 _VERSION = "struct<revision: int, checksum: string>"
 _DECISION = f"""
     row_seq bigint, lead_id string, seller_id string, action string, errors string, before {_VERSION}, after {_VERSION}
@@ -81,15 +84,15 @@ def stream_decision_feed(
     store = _with_starting_table(Store(sources.spark, output), sources)
     unseen = derive(submissions, _content=sync.TRACKING_SOURCE.content).dropDuplicates(["row_seq", "_content"])
     steps = project(
-        sync.prepare(unseen, sources, settings),
+        derive(sync.prepare(unseen, sources, settings), slot=duplicates.VALID_SLOT),
         "row_seq",
-        slot=duplicates.VALID_SLOT,
-        group=f"IF(slot IS NULL, row_seq DIV {_SLOTLESS_GROUP}, 0)",
+        "slot",
+        group=f"coalesce({_SLOT_GROUP}, string(row_seq DIV {_SLOTLESS_GROUP}))",
         step=f"""to_json(struct(row_seq, lead_id, seller_id, errors, base_checksum, coalesce(revision, 0) AS revision,
             md5(image) AS checksum, {is_filled("duplicate_reason")} AS has_reason))""",
     )
-    claims = derive(_once(store, "starting_claims"), group="0L")
-    screened = _with_state(union_all(claims, steps), ["slot", "group"], screen_slot, SLOT_STATE)
+    claims = derive(_once(store, "starting_claims"), group=_SLOT_GROUP)
+    screened = _with_state(union_all(claims, steps), ["group"], screen_slots, SLOTS_STATE)
     # With a lead's rows of a batch in one file, deciding may stop after any file and still get them in order.
     screened = project(_parsed(screened), "fields.lead_id", "fields.row_seq", "step").repartition("lead_id")
     screening = _append_to(screened, output, "screened", every)

@@ -9,6 +9,7 @@ import json
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import batched
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -20,29 +21,29 @@ from funnelmart.operators.validation import DUPLICATE
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules[action_for.__module__])
 
-SLOT_STATE = "sole_claimant string"
+SLOTS_STATE = "sole_claimants string"
 LEAD_STATE = "revision int, checksum string"
 
 
-def screen_slot(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def screen_slots(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Give the duplicate error to submissions whose phone and day another lead has claimed, unless they give a reason.
 
-    All that a slot needs to remember is its one claimant so far, or null once every lead has a rival there. Rows with
-    a null slot pass through.
+    All that a slot needs to remember is its one claimant so far, or null once every lead has a rival there. The
+    state has that for each slot of the group, as a JSON object. Rows with a null slot pass through.
     """
 
     def screened() -> Iterator[dict]:
-        held = tuple(state.get) if state.exists else None
-        for step in _in_order(frames):
-            if key[0] is not None:
-                has_rival = held not in (None, (step.get("lead_id"),))
-                held = (None if has_rival else step.get("lead_id"),)
+        held = json.loads(state.get[0]) if state.exists else {}
+        for step, slot in _in_order(frames, "slot"):
+            if isinstance(slot, str):
+                has_rival = slot in held and held[slot] != step.get("lead_id")
+                held[slot] = None if has_rival else step.get("lead_id")
                 if has_rival and not step.get("has_reason"):
                     step["errors"] = DUPLICATE
             if "row_seq" in step:
                 yield step
         if held:
-            state.update(held)
+            state.update((json.dumps(held),))
 
     return _as_frames(screened())
 
@@ -52,7 +53,7 @@ def decide_lead(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
 
     def decided() -> Iterator[dict]:
         central = first = dict(zip(("revision", "checksum"), state.get)) if state.exists else None
-        for step in _in_order(frames):
+        for (step,) in _in_order(frames):
             before, version = central, {name: step[name] for name in ("revision", "checksum")}
             if "row_seq" not in step:
                 central = version
@@ -66,9 +67,10 @@ def decide_lead(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
     return _as_frames(decided())
 
 
-def _in_order(frames: Iterable[pd.DataFrame]) -> Iterator[dict]:
-    steps = sorted(row for frame in frames for row in zip(frame["row_seq"].tolist(), frame["step"].tolist()))
-    return (json.loads(step) for _, step in steps)
+def _in_order(frames: Iterable[pd.DataFrame], *beside: str) -> Iterator[tuple]:
+    """Each step with its cells of the columns ``beside`` it."""
+    rows = (row for frame in frames for row in zip(*(frame[name].tolist() for name in ("row_seq", "step", *beside))))
+    return ((json.loads(step), *cells) for _, step, *cells in sorted(rows, key=itemgetter(0, 1)))
 
 
 def _as_frames(steps: Iterable[dict]) -> Iterator[pd.DataFrame]:

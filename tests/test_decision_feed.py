@@ -117,3 +117,12 @@ def test_a_running_feed_gives_the_decisions_of_the_sample_tables(spark, data_dir
         running.stop()
     shared = ("row_seq", "lead_id", "action", "central_revision", "central_checksum")
     assert_matches_sql(read_decision_feed(spark, output).select(*shared), data_dir, revisions_sql.DECISIONS)
+
+
+def test_the_phones_of_a_day_share_a_few_states_and_are_still_told_apart(spark, tmp_path):
+    # Made-up phones, all on the day of the submissions.
+    central = [with_phone(f"old{n}", f"0911{n:06d}") for n in range(500)]
+    feed = _feed(spark, tmp_path, [sources(spark, leads=central, **LISTS)])
+    feed.deliver(with_phone("x", "0911000007") | {"row_seq": 1}, with_phone("y", "0911000500") | {"row_seq": 2})
+    assert rows(read_decision_feed(spark, str(feed.output)), "lead_id", "action") == [("x", "REJECT"), ("y", "APPEND")]
+    assert 2 < spark.read.format("statestore").load(str(feed.output / "progress" / "screened")).count() <= 64
