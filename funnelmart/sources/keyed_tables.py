@@ -21,13 +21,15 @@ MAX_PARTITIONS = 4096
 _WRITE_OPTIONS = {"parquet.writer.version": "v2"}
 # Rows are written from where they lie as long as that leaves partitions with no more files than this on average.
 _FILES_PER_PARTITION = 6
+# The most masks that are broadcast. Each is two longs, and tells which of 64 consecutive rows change.
+_MAX_MASKS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Partitioning:
     """SQL that gives a row's partition from one ``column``, as letters, digits and hyphens.
 
-    It ``is_bounded`` if no partition can hold more rows than one task should.
+    It ``is_bounded`` if the column numbers the rows, and no partition can hold more of them than one task should.
     """
 
     column: str
@@ -101,7 +103,7 @@ class KeyedTable:
                 return Alias(self.name, self.name)
             stored = stored.filter(F.col(PARTITION).isin(names)).drop(PARTITION)
             if self.partitioning.is_bounded and self.partitioning.column in self.key:
-                return Append(self.name, self._merged(stored, changed), names, _WRITE_OPTIONS)
+                return Append(self.name, self._patched(stored, changed, names), names, _WRITE_OPTIONS)
             added = changed.filter("_is_added").drop("_is_added")
             return self._written(union_all(stored.limit(0), without_keys(stored, changed, *self.key), added), names)
 
@@ -118,6 +120,23 @@ class KeyedTable:
             return project(batch, **{PARTITION: self._partition})
         return narrowed_to(stored, batch, column).select(PARTITION)
 
+    def _patched(self, stored: DataFrame, changed: DataFrame, names: Collection[str]) -> DataFrame:
+        """Rows that stay are copied without a shuffle, past bit masks of those that go. Added rows get their own files.
+
+        Partitions that are small or have come to have many files are merged instead, as are those of a vast change.
+        """
+        if len(self.key) > 1 or fits_one_task(stored):
+            return self._merged(stored, changed)
+        files = sum(file.rsplit("/", 2)[1].removeprefix(f"{PARTITION}=") in names for file in stored.inputFiles())
+        word, bit = f"shiftright({self.key[0]}, 6)", f"shiftleft(1L, int({self.key[0]} & 63))"
+        masks = aggregate(changed, [f"{word} AS _word"], _mask=f"bit_or({bit})")
+        if files >= _FILES_PER_PARTITION * len(names) or masks.count() > _MAX_MASKS:
+            return self._merged(stored, changed)
+        kept = stored.join(F.broadcast(masks), F.expr(f"{word} = _word AND (_mask & {bit}) != 0"), "left_anti")
+        added = self._gathered(changed.filter("_is_added").drop("_is_added"), rereadable=False)
+        both = union_all(derive(kept, **{PARTITION: self._partition}), added)
+        return both.sortWithinPartitions(PARTITION, *self.key)
+
     def _merged(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         """The shuffle and sort that lay a partition out for writing also bring each row beside its replacement."""
         both = derive(union_all(derive(stored, _is_stored="true"), changed), **{PARTITION: self._partition})

@@ -68,3 +68,18 @@ def test_a_load_is_shuffled_only_if_its_partitions_are_scattered(spark, tmp_path
     store.commit(change)
     assert len(shuffles_of(change.rows)) == shuffles and len(store.read("t").inputFiles()) <= 8
     assert rows(store.read("t")) == [(number,) for number in range(1600)]
+
+
+def test_rows_that_stay_are_not_shuffled_and_their_files_do_not_pile_up(spark, tmp_path, as_if_large):
+    store, numbered = Store(spark, str(tmp_path)), KeyedTable("t", ["row_seq"], by_arrival(1000))
+    expected = dict.fromkeys(range(-70, 200), 0)
+    store.commit(numbered.append(frame(spark, row_seq=list(expected), n=list(expected.values()))))
+    for n, key in enumerate([63, -1, 0, -64, 128, 500, 63], 1):
+        change = numbered.upsert(frame(spark, row_seq=[key], n=[n]), frame(spark, row_seq=[key + 1]))(store)
+        if n == 1:
+            shuffles = (node for node in nodes_of(change.rows) if node.nodeName() == "Exchange")
+            assert not any("parquet" in node.nodeName() for shuffle in shuffles for node in nodes_of(shuffle))
+        store.commit(change)
+        expected[key] = n
+        expected.pop(key + 1, None)
+    assert rows(store.read("t")) == sorted(expected.items()) and len(store.read("t").inputFiles()) <= 6
