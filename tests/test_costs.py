@@ -83,3 +83,11 @@ def test_rows_that_stay_are_not_shuffled_and_their_files_do_not_pile_up(spark, t
         expected[key] = n
         expected.pop(key + 1, None)
     assert rows(store.read("t")) == sorted(expected.items()) and len(store.read("t").inputFiles()) <= 6
+
+
+def test_a_backfill_shuffles_only_the_leads_without_a_phone(spark, as_if_large):
+    leads = frame(spark, row_seq=range(50), phone=[None, *[A] * 49], phone_raw=[None, *[A] * 49])
+    filled = backfill_phones(leads, frame(spark, row_seq=[0], phone=[B], outcome=["filled"]))
+    assert [(row.row_seq, row.phone) for row in filled.collect() if row.filled or row.phone != A] == [(0, B)]
+    shuffles = [node for node in nodes_of(filled) if node.nodeName() == "Exchange"]
+    assert max(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) == 1
