@@ -2,7 +2,7 @@
 
 A decision depends on two keys, and Spark allows one custom state per query, so two queries follow each other:
 
-1. *Screening* validates each submission and tests it for a same-day duplicate, with the claims on each day as its state.
+1. *Screening* validates each submission and tests it for a same-day duplicate, with each day's claims as its state.
 2. *Deciding* replays each lead's submissions, with the lead's central revision and checksum as its state.
 
 The starting central table enters both states once, with the first batch. After that a batch costs only its own rows,
