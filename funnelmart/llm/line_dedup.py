@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.literals import literal, quoted
 from funnelmart.llm.edit_distance import bounded_distance, letter_parities
 from funnelmart.llm.frames import let, one_row_per_id, with_notes
-from funnelmart.operators.frames import aggregate, derive, project, union_all
+from funnelmart.operators.frames import aggregate, derive, derive_once, project, union_all
 from funnelmart.operators.groups import with_group_totals
 from funnelmart.session import save
 
@@ -103,12 +103,12 @@ def _first_occurrences(texts: DataFrame, threshold: _Threshold, crowded: int) ->
     """Per document, the lines that are the ``firsts`` of their text, and those ``matched`` by an earlier one."""
     lines = project(texts, "doc_id", f"posexplode({_LINES}) AS (line_no, line)").filter(f"line RLIKE {_HAS_WORD}")
     hashed = project(
-        _whole(lines),
+        _with_keys(_whole(lines), threshold),
         "doc_id",
         "line_no",
+        "keys",
         high="xxhash64(line)",
         low="xxhash64(octet_length(line), line)",
-        keys=f"IF({threshold.edits('chars')} > 0, {_keys(threshold)}, NULL)",
     )
     distinct = aggregate(hashed, ["high", "low"], earliest=f"min(struct({_PLACE}))", keys="first(keys)")
     distinct = save(project(distinct, "earliest.*", "keys"))
@@ -123,6 +123,22 @@ def _whole(lines: DataFrame) -> DataFrame:
     return project(lines, "*", bucket="0L", rest="line", chars="length(line)", n="chars")
 
 
+def _measured(lines: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Add what :func:`_substrings` refers to: for each gap, the edits allowed and the edges of the segments.
+
+    Spelled out in every key instead, these compile into a method that is too large for the JVM to optimise. A string is
+    cut by counting characters from its start, so a ``rest`` of single bytes also gets a ``plain`` copy, cut by offset.
+    """
+    gaps = range(threshold.max_edits + 1)
+    lines = derive(lines, **{f"edits_{gap}": threshold.edits(f"chars - {gap}") for gap in gaps})
+    edges = {
+        f"edge_{gap}_{edge}": f"int({edge}L * (n - {gap}) DIV greatest(edits_{gap} + 1, 1))" if edge else "0"
+        for gap in gaps
+        for edge in range(threshold.max_edits + 2)
+    }
+    return derive(lines, **edges, plain="IF(n = octet_length(rest), binary(rest), NULL)")
+
+
 def _substrings(threshold: _Threshold) -> Iterator[tuple[str, str]]:
     """The key of each substring of ``rest`` that takes part in the join, and ``rest`` without that substring.
 
@@ -139,19 +155,23 @@ def _substrings(threshold: _Threshold) -> Iterator[tuple[str, str]]:
         if segment + abs(gap - shift) < count
     ]
     for gap, segment, shift in dict.fromkeys([*((0, segment, 0) for segment in range(count)), *probes]):
-        edits = threshold.edits(f"chars - {gap}")
-        start, end = (f"int({edge}L * (n - {gap}) DIV greatest({edits} + 1, 1))" for edge in (segment, segment + 1))
-        key = f"xxhash64(bucket, {segment}, substring(rest, {start} + {shift + 1}, {end} - {start}))"
-        key = f"IF({edits} >= {segment + abs(gap - shift)}, {key}, NULL)"
+        start, end = f"edge_{gap}_{segment}", f"edge_{gap}_{segment + 1}"
+        span = f"{start} + {shift + 1}, {end} - {start}"
+        part = f"IF(plain IS NULL, binary(substring(rest, {span})), substring(plain, {span}))"
+        key = f"IF(edits_{gap} >= {segment + abs(gap - shift)}, xxhash64(bucket, {segment}, {part}), NULL)"
         yield key, f"left(rest, {start} + {shift}) || substring(rest, {end} + {shift + 1})"
 
 
-def _keys(threshold: _Threshold) -> str:
-    """The keys of ``rest``: a place for each segment that it may have, and then its other keys once each."""
+def _with_keys(lines: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Add the ``keys`` of ``rest``: a place for each segment that it may have, and then its other keys once each.
+
+    They are null for a line that is too short for any edit.
+    """
     keys, count = [key for key, _ in _substrings(threshold)], threshold.max_edits + 1
     # The number of a segment that a short line lacks holds its place.
     own = (f"coalesce({key}, {segment}L)" for segment, key in enumerate(keys[:count]))
-    return f"array_distinct(array({', '.join([*own, *keys[count:]])}))"
+    listed = f"IF(edits_0 > 0, array_distinct(array({', '.join([*own, *keys[count:]])})), NULL)"
+    return derive_once(_measured(lines, threshold), "keys", listed).select(*lines.columns, "keys")
 
 
 def _entries(lines: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -179,19 +199,19 @@ def _bucketed(lines: DataFrame, threshold: _Threshold, crowded: int) -> DataFram
 
     Two similar lines stay similar when their common segment is cut out of both, so the same partition applies again.
     """
-    settled, keys = [], _keys(threshold)
+    settled = []
     for levels_left in reversed(range(_SPLITTING_LEVELS)):
-        entries = derive(_entries(derive(lines, keys=keys), threshold), members="try_element_at(sizes, key)")
+        entries = derive(_entries(_with_keys(lines, threshold), threshold), members="try_element_at(sizes, key)")
         small = entries.filter(f"members <= {crowded}" if levels_left else "members > 0")
         settled.append(project(small, "doc_id", "line_no", "line", "key", "is_segment", "members"))
         lines = lines.filter(f"array_max(map_values(sizes)) > {crowded}")
         if not levels_left or lines.isEmpty():
             break
         cuts = ", ".join(f"struct({key} AS key, {rest} AS cut)" for key, rest in _substrings(threshold))
-        rests = project(lines, "*", f"inline(array_distinct(array({cuts})))")
+        rests = project(_measured(lines, threshold), "*", f"inline(array_distinct(array({cuts})))")
         rests = rests.filter(f"try_element_at(sizes, key) > {crowded}")
         rests = save(project(rests, "doc_id", "line_no", "line", "chars", bucket="key", rest="cut", n="length(cut)"))
-        lines = save(rests.join(_shared_keys(derive(rests, keys=keys), threshold), ["doc_id", "line_no"]))
+        lines = save(rests.join(_shared_keys(_with_keys(rests, threshold), threshold), ["doc_id", "line_no"]))
     return union_all(*settled)
 
 

@@ -1,10 +1,14 @@
 import random
+import re
 
 import pytest
 
+from funnelmart.llm import line_dedup
 from funnelmart.llm.edit_distance import bounded_distance
 from funnelmart.llm.line_dedup import dedup_lines, duplicate_lines
+from funnelmart.session import save
 from tests.comparing import assert_same_rows, rows
+from tests.conftest import configured
 from tests.llm.corpora import distinct, documents, edit_distance, edited, prose, text, with_odd_rows
 from tests.samples import frame
 
@@ -70,5 +74,26 @@ def test_very_long_lines_are_compared_to_their_ends_without_python(spark):
     assert not any(node in found._jdf.queryExecution().toString() for node in ("Python", "Arrow", "Pandas"))
 
 
+def test_lines_of_single_bytes_meet_lines_with_wider_characters(spark):
+    chance, lines = random.Random(5), []
+    for at in range(40):
+        plain = "".join(chance.choices("abcdefgh", k=40))
+        pair = [plain, f"{plain[:at]}é😀{plain[at + at % 3 :]}"]
+        lines += pair if at % 2 else pair[::-1]
+    found = duplicate_lines(documents(spark, list(enumerate(lines))))
+    assert_same_rows(found, [(doc_id, 0, False) for doc_id in range(1, 80, 2)])
+
+
+def test_the_pass_over_all_lines_compiles_into_methods_that_the_jvm_optimises(spark, monkeypatch, capsys):
+    saved = []
+    monkeypatch.setattr(line_dedup, "save", lambda df: saved.append(df) or save(df))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        dedup_lines(documents(spark, [(1, text(prose(1, 20)))]))
+        saved[0].explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # HotSpot only interprets a method of over 8,000 bytes.
+    assert 1000 < max(map(int, sizes)) <= 8000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
