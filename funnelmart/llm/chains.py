@@ -2,12 +2,15 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, compress, pairwise
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
 
+from funnelmart.llm.words import sort_order
+
 GAP_COST = 0.1
 
 
@@ -37,15 +40,21 @@ class Alignment(NamedTuple):
     edits: int
 
 
-def merge_diagonals(matches: Iterable[Sequence[int]], max_gap: int) -> list[Match]:
-    """Make one match of those that follow each other closely at the same shift between the two texts."""
-    merged = []
-    for shift, start, length in sorted((source - start, start, length) for start, source, length in matches):
-        if merged and merged[-1][0] == shift and start <= merged[-1][2] + max_gap:
-            merged[-1][2] = max(merged[-1][2], start + length)
-        else:
-            merged.append([shift, start, start + length])
-    return sorted(Match(start, start + shift, end - start) for shift, start, end in merged)
+def merge_diagonals(
+    pairs: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, length: int, max_gap: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Make one match of the seeds that follow each other closely at the same shift between a pair of texts.
+
+    ``pairs`` numbers the pair that each seed is in. Returns that number for each match, and its fields, sorted by both.
+    """
+    shifts = source_starts - starts
+    order = sort_order(pairs, shifts, starts)
+    pairs, shifts, starts = pairs[order], shifts[order], starts[order]
+    opens = np.ones(len(order) + 1, bool)
+    opens[1:-1] = (np.diff(pairs) != 0) | (np.diff(shifts) != 0) | (np.diff(starts) > length + max_gap)
+    pairs, shifts, firsts, lasts = pairs[opens[:-1]], shifts[opens[:-1]], starts[opens[:-1]], starts[opens[1:]]
+    order = sort_order(pairs, firsts)
+    return pairs[order], np.column_stack([firsts, firsts + shifts, lasts + length - firsts])[order]
 
 
 def best_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
@@ -85,8 +94,8 @@ def best_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
 
 def align(
-    words: Sequence[int],
-    source: Sequence[int],
+    words: list[int],
+    source: list[int],
     chain: Sequence[Match],
     min_words: int,
     min_percent: int,
@@ -98,8 +107,7 @@ def align(
     extended. Where a gap takes over ``max_gap_edits``, the chain is cut and the ends of both parts are extended. A
     passage begins and ends with equal words, and none lies inside another.
     """
-    runs = [run for match in chain for run in _equal_runs(np.asarray(words), np.asarray(source), match)]
-    words, source = np.asarray(words).tolist(), np.asarray(source).tolist()
+    runs = [run for match in chain for run in _equal_runs(words, source, match)]
     found = [Alignment(run.start, run.end, run.source_start, run.source_end, 0) for run in runs]
     parts: list[list[tuple[Match, int]]] = [[(run, 0)] for run in runs[:1]]
     for run in runs[1:]:
@@ -154,25 +162,21 @@ class _FenwickMaximum:
         return best
 
 
-def _equal_runs(words: np.ndarray, source: np.ndarray, match: Match) -> list[Match]:
+def _equal_runs(words: list[int], source: list[int], match: Match) -> list[Match]:
     """The whole runs of equal words that a match touches."""
-    shift = match.source_start - match.start
-    low = match.start - _equal_count(words[: match.start][::-1], source[: match.source_start][::-1])
-    high = match.end + _equal_count(words[match.end :], source[match.source_end :])
-    unequal = np.flatnonzero(words[match.start : match.end] != source[match.source_start : match.source_end])
-    edges = pairwise([low - 1, *(unequal + match.start).tolist(), high])
+    low, high, shift = match.start, match.end, match.source_start - match.start
+    mine, theirs = words[low:high], source[low + shift : high + shift]
+    unequal = () if mine == theirs else compress(range(low, high), map(ne, mine, theirs))
+    lowest, highest = max(-shift, 0), min(len(words), len(source) - shift)
+    for step in (64, 8, 1):
+        while low - step >= lowest and words[low - step : low] == source[low + shift - step : low + shift]:
+            low -= step
+        while high + step <= highest and words[high : high + step] == source[high + shift : high + shift + step]:
+            high += step
+    edges = pairwise([low - 1, *unequal, high])
     return [Match(before + 1, before + 1 + shift, end - before - 1) for before, end in edges if end - before > 1]
 
 
-def _equal_count(one: np.ndarray, other: np.ndarray, step: int = 256) -> int:
-    size = min(len(one), len(other))
-    for at in range(0, size, step):
-        differs = one[at : min(at + step, size)] != other[at : min(at + step, size)]
-        if differs[first := int(differs.argmax())]:
-            return at + first
-    return size
-
-
 def _passages_along(
     words: list[int], source: list[int], part: list[tuple[Match, int]], reach: int, min_percent: int, max_gap_edits: int
 ) -> Iterator[Alignment]:
@@ -199,23 +203,33 @@ def _extensions(words: list[int], source: list[int], max_drop: int) -> Iterator[
     """How many words of each can be aligned at how many edits, each time that equal words outnumber edits by more.
 
     For each number of edits, the furthest reach on every diagonal is found (Ukkonen, 1985). A diagonal is given up once
-    it has fallen ``max_drop`` behind the best.
+    it has fallen ``max_drop`` behind the best, or too far to catch up: each pair of neighbouring words ahead that the
+    source has too can gain one at most.
     """
-    if set(pairwise(words)).isdisjoint(pairwise(source)):
+    source_pairs = set(pairwise(source))
+    if source_pairs.isdisjoint(pairwise(words)):
         return
+    is_shared = [*map(source_pairs.__contains__, pairwise(words)), False, False]
+    shared_ahead = list(accumulate(reversed(is_shared)))[::-1]
+    size, source_size = len(words), len(source)
     front, best, edits = {0: 0}, 0, 0
     while front:
         onward = {}
         for shift, at in front.items():
-            while at < len(words) and at + shift < len(source) and words[at] == source[at + shift]:
-                at += 1
-            gain = at + max(shift, 0) - 2 * edits
-            if at > len(words) or at + shift > len(source) or gain < best - max_drop:
+            if at > size or at + shift > source_size:
                 continue
+            while at < size and at + shift < source_size and words[at] == source[at + shift]:
+                at += 1
+            gain = (at + shift if shift > 0 else at) - 2 * edits
             if gain > best:
                 best = gain
                 yield at, at + shift, edits
-            for next_shift, next_at in ((shift, at + 1), (shift - 1, at + 1), (shift + 1, at)):
-                if next_at > onward.get(next_shift, -1):
-                    onward[next_shift] = next_at
+            if gain < best - max_drop or gain + shared_ahead[at] <= best:
+                continue
+            if at >= onward.get(shift, -1):
+                onward[shift] = at + 1
+            if at >= onward.get(shift - 1, -1):
+                onward[shift - 1] = at + 1
+            if at > onward.get(shift + 1, -1):
+                onward[shift + 1] = at
         front, edits = onward, edits + 1

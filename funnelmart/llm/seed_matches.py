@@ -8,7 +8,7 @@ Three things keep the matches few:
 
 - Seeds travel in packed chunks, and most occur once and end in the task that receives them.
 - Inside a repeat, a match is reported only at every ``seed_spacing``-th word, its *grid*. In a crowd of copies, a
-  whole run of those travels as one row.
+  whole run of those is one entry, and a copy's entries travel together in one row.
 - The holders of a *crowded* seed are matched with its first holder alone. Where a whole passage's length is crowded, it
   is seeded again with *long seeds*, which only texts that agree from end to end can share: all its words, and its first
   words together with its last.
@@ -29,14 +29,17 @@ from funnelmart.llm.words import (
     binary_array,
     binary_values,
     grouped_blocks,
+    list_array,
+    may_be_in,
     minimisers,
     mix,
     ranges,
     run_bounds,
     slices,
+    sort_order,
     window_hashes,
 )
-from funnelmart.operators.frames import aggregate, derive, union_all
+from funnelmart.operators.frames import aggregate, derive, project, union_all
 from funnelmart.session import save
 
 # A seed with more holders than this is crowded. One with more than the second number in a block is paired off there.
@@ -50,8 +53,10 @@ _ODD = 0x9E3779B97F4A7C15
 _MATCH, _FOLLOWS, _LEADS, _IS_CROWDED = range(4)
 _PAIR = {"doc_id": "i8", "position": "i4", "source_id": "i8", "source_position": "i4", "is_gapped": "?"}
 _RESULT = np.dtype([*_PAIR.items(), ("kind", "i1")])
-_PAIRS = "doc_id long, position int, source_id long, source_position int, is_gapped boolean"
-_RESULTS, _RUNS = f"{_PAIRS}, kind byte", f"{_PAIRS}, repeats int"
+_RESULTS = "doc_id long, position int, source_id long, source_position int, is_gapped boolean, kind byte"
+_RUN = "position", "source_id", "source_position", "is_gapped"
+_RUNS = """doc_id long,
+    runs array<struct<position: int, source_id: long, source_position: int, is_gapped: boolean, repeats: int>>"""
 # ``sketch`` has a few bits of each next word, and ``context`` some of the word before.
 _SEED = {"key": "u4", "sketch": "u4", "context": "u2", "doc_id": "i8", "position": "i4", "leads": "?"}
 _CHUNKS = ", ".join(["shard long", *(f"`{name}` binary" for name in (*_SEED, "results"))])
@@ -91,6 +96,11 @@ def seed_matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     ``is_gapped`` if its seed has an edit before the last word. Every run of ``min_words`` that an earlier document has
     exactly is within that many words of matches along it.
     """
+    return project(seed_matches_by_document(texts, search), "doc_id", "inline(matches)")
+
+
+def seed_matches_by_document(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``doc_id`` that has any :func:`seed_matches`, with the list of those ``matches`` in no particular order."""
     seeder = _Seeder(search)
     size = aggregate(texts, size="coalesce(sum(octet_length(text)), 0)").first().size
     shards = max(size // _SHARD_BYTES, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -104,18 +114,20 @@ def seed_matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     long = paired(with_notes(texts, save(crowded)), seeder.long_seeds)
     # The first holder of a passage's two ends may differ in between, so the block's own first stays a source too.
     found = _to_first_holders(short, seeder, shards), _to_first_holders(long, seeder, shards, keep_own=True)
-    return union_all(*found).select(*_PAIR, "repeats")
+    return aggregate(union_all(*found), ["doc_id"], matches="collect_list(run) || flatten(collect_list(runs))")
 
 
 def _to_first_holders(results: DataFrame, seeder: "_Seeder", shards: int, keep_own: bool = False) -> DataFrame:
     """The matches, with those that only name a block's first holder passed on to the earliest that this one matches.
 
-    They are grouped by that holder's document. Its followers are all in its own block, which bounds them.
+    They are grouped by that holder's document. Its followers are all in its own block, which bounds them. Matches
+    that were passed on come as a list of ``runs`` per document and group, and each of the others as a single ``run``.
     """
     group = f"pmod(xxhash64(IF(kind = {_LEADS}, doc_id, source_id)), {shards * _GROUPS_PER_SHARD})"
     groups = derive(results.filter(f"kind IN {_FOLLOWS, _LEADS}"), group=group).groupBy("group")
     passed_on = groups.applyInArrow(lambda rows: seeder.pass_on(rows, keep_own), _RUNS)
-    return union_all(derive(results.filter(f"kind = {_MATCH}"), repeats="1"), passed_on)
+    direct = project(results.filter(f"kind = {_MATCH}"), "doc_id", run=f"struct({', '.join(_RUN)}, 1 AS repeats)")
+    return union_all(direct, passed_on)
 
 
 class _Seeder:
@@ -191,10 +203,11 @@ class _Seeder:
     def pair(self, chunks: pa.Table) -> pa.Table:
         """The results for one shard. Two sketches are equal but for an edit if they are once each has lost a word."""
         seeds = {name: binary_values(chunks[name].combine_chunks(), kind)[0] for name, kind in _SEED.items()}
-        numbered = np.sort(seeds["key"].astype(np.uint64) << 32 | np.arange(len(seeds["key"]), dtype=np.uint64))
-        sizes, holders = np.diff(run_bounds(numbered >> 32)), numbered.astype(np.uint32)
-        holders = holders[np.repeat(sizes > 1, sizes) | seeds["leads"][holders]]
-        holders = holders[np.lexsort((seeds["position"][holders], seeds["doc_id"][holders]))]
+        ordered = np.sort(seeds["key"])
+        holders = np.flatnonzero(may_be_in(seeds["key"], ordered[1:][ordered[1:] == ordered[:-1]]) | seeds["leads"])
+        # A document's seeds are all in one chunk, in order of position.
+        holders = holders[np.argsort(seeds["doc_id"][holders], kind="stable")]
+        holders = holders[sort_order(seeds["key"][holders])]
 
         heads, sketches = seeds["key"][holders].astype(np.uint64) << 32, seeds["sketch"][holders].astype(np.uint64)
         bits = self.sketch_bits
@@ -215,31 +228,37 @@ class _Seeder:
         leader = np.where(follows, results["source_id"], results["doc_id"])
         place = np.where(follows, results["source_position"], results["position"])
         # A leader's sources are lower than itself, so the first row of a place names the earliest holder known.
-        order = np.lexsort((results["source_position"], results["source_id"], place, leader))
+        order = sort_order(leader, place, results["source_id"], results["source_position"])
         results, follows = results[order], follows[order]
-        bounds = np.union1d(run_bounds(leader[order]), run_bounds(place[order]))
+        bounds = run_bounds(leader[order], place[order])
         moved, first = results[follows], np.repeat(bounds[:-1], np.diff(bounds))[follows]
         for name in ("source_id", "source_position"):
             moved[name] = results[name][first]
         return self._folded(np.append(moved, results if keep_own else results[~follows]))
 
     def _folded(self, matches: np.ndarray) -> pa.Table:
-        """One row for each run of matches along the grid, so that a copy of any length needs only a few."""
+        """One row for each document, with its runs of matches along the grid."""
         cells, past_grid = np.divmod(matches["position"], self.search.seed_spacing)
         shifts = matches["source_position"] - matches["position"]
         tracks = np.stack([matches["is_gapped"], past_grid, shifts, matches["source_id"], matches["doc_id"]])
-        order = np.lexsort((cells, *tracks))
+        order = sort_order(*tracks[::-1], cells)
         opens = np.append(True, np.diff(tracks[:, order]).any(axis=0) | (np.diff(cells[order]) > 1))
         first, last = order[opens], order[np.roll(opens, -1)]
         repeats = (cells[last] - cells[first] + 1).astype(np.int32)
-        return pa.table({**{name: matches[name][first] for name in _PAIR}, "repeats": repeats})
+        runs = pa.StructArray.from_arrays([*(matches[name][first] for name in _RUN), repeats], [*_RUN, "repeats"])
+        doc_ids = matches["doc_id"][first]
+        bounds = run_bounds(doc_ids)
+        return pa.table({"doc_id": doc_ids[bounds[:-1]], "runs": list_array(runs, bounds)})
 
     def _match(self, seeds: Seeds, holders: np.ndarray, keys: np.ndarray, kind: int) -> tuple[np.ndarray, ...]:
-        """Match ``holders``, which come in order of place, with those of their key in earlier documents.
+        """Match ``holders``, which come in order of place within a key, with those of their key in earlier documents.
 
-        Returns the results; then the holders by key, how many such earlier ones each has, and which come first.
+        Returns the results; then the holders that share a key or lead one, by key, how many such earlier ones each has,
+        and which come first.
         """
         order = np.argsort(keys, kind="stable")
+        sizes = np.diff(run_bounds(keys[order]))
+        order = order[np.repeat(sizes > 1, sizes) | seeds["leads"][holders[order]]]
         holders, runs = holders[order].astype(np.int64), run_bounds(keys[order])
         sizes, places = np.diff(runs), np.arange(len(holders))
         first = np.repeat(runs[:-1], sizes)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from struct import iter_unpack
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from funnelmart.llm.chains import Alignment, Match, align, best_chains, merge_diagonals
 from funnelmart.llm.frames import texts_of, with_notes
 from funnelmart.llm.passages import cut_passages
-from funnelmart.llm.seed_matches import PassageSearch, seed_matches
-from funnelmart.llm.words import Words, binary_array, binary_values, offsets, ranges, run_bounds, slices
+from funnelmart.llm.seed_matches import PassageSearch, seed_matches_by_document
+from funnelmart.llm.words import (
+    Words,
+    binary_array,
+    binary_values,
+    may_be_in,
+    offsets,
+    ranges,
+    run_bounds,
+    slices,
+    sort_order,
+)
 from funnelmart.operators.frames import aggregate, union_all
 from funnelmart.operators.groups import join_groups, salts_used
 from funnelmart.session import save
@@ -26,6 +37,9 @@ _ALIGNMENTS = pa.schema(
     {**dict.fromkeys(["doc_id", "source_id", *Alignment._fields], pa.int64()), "at_end": pa.bool_()}
 )
 
+# Columns of single seed matches. The ``owner`` of one is its document's row in the batch.
+_Matches = dict[str, np.ndarray]
+
 
 def dedup_fuzzy_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Remove the :func:`aligned_passages`; see :func:`~funnelmart.llm.passages.cut_passages` for the result.
@@ -52,8 +66,7 @@ def aligned_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -
 
 def _aligned(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """A copy matches many earlier copies. So its likeliest source goes first, and the others get what that leaves."""
-    matches = "collect_list(struct(source_id, position, source_position, int(is_gapped), repeats))"
-    matched = save(aggregate(seed_matches(texts, search), ["doc_id"], matches=matches), "zstd")
+    matched = save(seed_matches_by_document(texts, search), "zstd")
     first = _align_chains(matched, texts, search)
     covered = aggregate(first, ["doc_id"], covered="sort_array(collect_list(struct(start, end, at_end)))")
     return union_all(first, _align_chains(with_notes(matched, covered, "left"), texts, search)).drop("at_end")
@@ -78,60 +91,89 @@ def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
 
     They are those with each document's most matched source or, if what that has ``covered`` is given, with the others.
     """
-    margin = search.min_words
-    for batch in batches:
-        rows, (flat, bounds) = [], _unfolded(batch["matches"], search.seed_spacing)
-        covered = batch["covered"].to_pylist() if "covered" in batch.column_names else None
-        for number, doc_id in enumerate(batch["doc_id"].to_pylist()):
-            matches = _promising(flat[bounds[number] : bounds[number + 1]], 2 * search.min_words)
-            if not len(matches):
-                continue
-            runs = run_bounds(matches[:, 0])
-            is_wanted = matches[:, 0] == matches[runs[np.diff(runs).argmax()], 0]
-            if covered is not None:
-                is_wanted = ~is_wanted & ~_is_settled(matches[:, 1], covered[number] or [], margin)
-            matches = matches[is_wanted]
-            for first, last in pairwise(run_bounds(matches[:, 0]).tolist()):
-                for chain in _close_chains(matches[first:last, 1:3].tolist(), search):
-                    low, source_low = max(chain[0].start - margin, 0), max(chain[0].source_start - margin, 0)
-                    inside = (np.array(chain, np.int64) - (low, source_low, 0)).tobytes()
-                    high, source_high = chain[-1].end + margin, chain[-1].source_end + margin
-                    rows.append((doc_id, low, high, int(matches[first, 0]), source_low, source_high, inside))
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), _CHAINS)
+    for batch in _small_batches(batches):
+        matches = _promising(_unfolded(batch["matches"], search.seed_spacing), 2 * search.min_words)
+        is_wanted = _is_likeliest(matches)
+        if "covered" in batch.column_names:
+            is_wanted = ~is_wanted & ~_is_settled(matches, batch["covered"], search.min_words)
+        if is_wanted.any():
+            yield _chains_of(batch["doc_id"], _taken(matches, is_wanted), search)
 
 
-def _unfolded(lists: pa.Array, spacing: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row of source, both positions and ``is_gapped`` for every single match, and where each document's begin."""
-    *columns, repeats = (column.to_numpy() for column in lists.flatten().flatten())
-    matches = np.repeat(np.column_stack(columns), repeats, axis=0)
-    matches[:, 1:3] += spacing * ranges(np.zeros_like(repeats), repeats)[:, None]
-    return matches, offsets(repeats)[offsets(lists.value_lengths().to_numpy())]
+def _small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    return (whole.slice(at, rows) for whole in batches for at in range(0, len(whole), rows))
 
 
-def _promising(matches: np.ndarray, reach: int) -> np.ndarray:
-    """A document's matches by source and position, less the gapped ones that have no other within ``reach``.
+def _taken(matches: _Matches, chosen: np.ndarray) -> _Matches:
+    return {name: column[chosen] for name, column in matches.items()}
 
-    Forty equal words in eleven runs, as the least passage has, always give a match without a gap or two matches.
-    """
-    matches = matches[np.lexsort((matches[:, 1], matches[:, 0]))]
-    steps, is_kept = matches[1:, :2] - matches[:-1, :2], matches[:, 3] == 0
-    is_close = (steps[:, 0] == 0) & (steps[:, 1] <= reach)
-    is_kept[1:] |= is_close
-    is_kept[:-1] |= is_close
-    return matches[is_kept]
 
+def _unfolded(lists: pa.Array, spacing: int) -> _Matches:
+    """Every single match of the runs that each document has."""
+    runs = lists.flatten()
+    columns = {field.name: runs.field(field.name).to_numpy(zero_copy_only=False) for field in runs.type}
+    columns["owner"], repeats = pc.list_parent_indices(lists).to_numpy(), columns.pop("repeats")
+    matches = {name: column.repeat(repeats) for name, column in columns.items()}
+    steps = spacing * ranges(np.zeros_like(repeats), repeats)
+    return matches | {name: matches[name] + steps for name in ("position", "source_position")}
 
-def _is_settled(positions: np.ndarray, covered: list[dict], margin: int) -> np.ndarray:
-    """Whether one passage has all the words that the text has within ``margin`` of each position."""
-    starts = [passage["start"] or -margin for passage in covered]
-    ends = np.maximum.accumulate([0, *(np.inf if passage["at_end"] else passage["end"] for passage in covered)])
-    return ends[np.searchsorted(starts, positions - margin, side="right")] >= positions + margin
 
+def _promising(matches: _Matches, reach: int) -> _Matches:
+    """The matches by document, source and position, less the gapped ones that have no other within ``reach``.
 
-def _close_chains(places: list[list[int]], search: PassageSearch) -> Iterator[list[Match]]:
+    Forty equal words in eleven runs, as the least passage has, always give a match without a gap or two matches.
+    """
+    matches = _taken(matches, sort_order(matches["owner"], matches["source_id"], matches["position"]))
+    is_same_pair = (np.diff(matches["owner"]) == 0) & (np.diff(matches["source_id"]) == 0)
+    is_close, is_kept = is_same_pair & (np.diff(matches["position"]) <= reach), ~matches["is_gapped"]
+    is_kept[1:] |= is_close
+    is_kept[:-1] |= is_close
+    return _taken(matches, is_kept)
+
+
+def _is_likeliest(matches: _Matches) -> np.ndarray:
+    """Whether each of the sorted matches is with its document's most matched source; the lowest of equals."""
+    pairs = run_bounds(matches["owner"], matches["source_id"])
+    owners, sizes = matches["owner"][pairs[:-1]], np.diff(pairs)
+    is_likeliest = np.zeros(len(sizes), bool)
+    is_likeliest[sort_order(owners, -sizes)[run_bounds(owners)[:-1]]] = True
+    return is_likeliest.repeat(sizes)
+
+
+def _is_settled(matches: _Matches, covered: pa.Array, margin: int) -> np.ndarray:
+    """Whether one passage has all the words that the text has within ``margin`` of each match."""
+    starts, ends, at_end = (column.to_numpy(zero_copy_only=False) for column in covered.flatten().flatten())
+    # The documents lie along one axis, further apart than any of them is long.
+    origins, places = pc.list_parent_indices(covered).to_numpy() << 33, (matches["owner"] << 33) + matches["position"]
+    starts = origins + np.where(starts > 0, starts, -margin)
+    ends = np.maximum.accumulate(np.append(0, origins + np.where(at_end, 1 << 32, ends)))
+    return ends[np.searchsorted(starts, places - margin, side="right")] >= places + margin
+
+
+def _chains_of(doc_ids: pa.Array, matches: _Matches, search: PassageSearch) -> pa.RecordBatch:
+    """A row for each chain that the sorted matches of a document and a source fall into."""
+    pairs = run_bounds(matches["owner"], matches["source_id"])
+    seeds = pairs[:-1].repeat(np.diff(pairs)), matches["position"], matches["source_position"]
+    pair_starts, merged = merge_diagonals(*seeds, search.head, search.seed_spacing)
+
+    # A pair's only match is a chain as it stands. The matches of other pairs are put in the order of their chains.
+    bounds, opens = run_bounds(pair_starts), np.ones(len(merged) + 1, bool)
+    for first, last in np.column_stack([bounds[:-1], bounds[1:]])[np.diff(bounds) > 1].tolist():
+        chains = list(_close_chains(list(map(Match._make, merged[first:last].tolist())), search))
+        merged[first:last] = [match for chain in chains for match in chain]
+        opens[first:last] = [at == 0 for chain in chains for at in range(len(chain))]
+
+    bounds, firsts, lasts = np.flatnonzero(opens), opens[:-1], opens[1:]
+    lows = np.maximum(merged[firsts, :2] - search.min_words, 0)
+    highs = merged[lasts, :2] + merged[lasts, 2:] + search.min_words
+    merged[:, :2] -= lows.repeat(np.diff(bounds), axis=0)
+    ids = doc_ids.take(matches["owner"][pair_starts[firsts]]), matches["source_id"][pair_starts[firsts]]
+    stretches = [column for side in zip(ids, lows.T, highs.T) for column in side]
+    return pa.record_batch([*stretches, binary_array(merged.ravel(), len(Match._fields) * bounds)], _CHAINS)
+
+
+def _close_chains(matches: list[Match], search: PassageSearch) -> Iterator[list[Match]]:
     """The best chains, cut where two matches lie further apart than the extensions of both can reach."""
-    matches = merge_diagonals(((*place, search.head) for place in places), search.seed_spacing)
     for chain in best_chains(matches):
         gaps = (max(b.start - a.end, b.source_start - a.source_end) for a, b in pairwise(chain))
         cuts = [0, *(at + 1 for at, gap in enumerate(gaps) if gap > 2 * search.min_words), len(chain)]
@@ -143,15 +185,16 @@ def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
     limits = search.min_words, search.min_percent, search.max_gap_edits
     # An edit spoils at most two of a passage's word pairs.
     fewest_pairs = search.min_words * (2 * search.min_percent - 100) // 100 - 1
-    for batch in (whole.slice(at, 512) for whole in batches for at in range(0, len(whole), 512)):
-        rows = []
-        for row in batch.filter(_shared_pairs(batch) >= fewest_pairs).to_pylist():
-            words, source = (np.frombuffer(row[side], np.uint32) for side in ("words", "source_words"))
-            chain = [Match(*match) for match in np.frombuffer(row["matches"], np.int64).reshape(-1, 3).tolist()]
-            origin = row["low"], row["low"], row["source_low"], row["source_low"], 0
-            for found in align(words, source, chain, *limits):
-                at_end = found.end == len(words) < row["high"] - row["low"]
-                rows.append((row["doc_id"], row["source_id"], *map(sum, zip(found, origin)), at_end))
+    for batch in _small_batches(batches):
+        rows, batch = [], batch.filter(_shared_pairs(batch) >= fewest_pairs)
+        names = *_SIDES[0], "source_id", "source_low", "matches", "words", "source_words"
+        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
+        for doc_id, low, high, source_id, source_low, matches, words, source in zip(*columns):
+            words, source = memoryview(words).cast("I").tolist(), memoryview(source).cast("I").tolist()
+            chain = list(map(Match._make, iter_unpack("3q", matches)))
+            for start, end, source_start, source_end, edits in align(words, source, chain, *limits):
+                places = low + start, low + end, source_low + source_start, source_low + source_end
+                rows.append((doc_id, source_id, *places, edits, end == len(words) < high - low))
         if rows:
             yield pa.record_batch(list(zip(*rows)), _ALIGNMENTS)
 
@@ -162,8 +205,8 @@ def _shared_pairs(chains: pa.RecordBatch) -> np.ndarray:
     for side in ("source_words", "words"):
         codes, bounds = binary_values(chains[side], np.uint32)
         rows = np.repeat(np.arange(len(chains), dtype=np.uint32), np.diff(bounds))
-        sides.append(pa.array(codes * 0x9E3779B1 + np.roll(codes, -1) + rows))
-    return np.diff(offsets(np.asarray(pc.is_in(sides[1], sides[0])))[bounds])
+        sides.append(codes * 0x9E3779B1 + np.roll(codes, -1) + rows)
+    return np.diff(offsets(may_be_in(sides[1], sides[0]))[bounds])
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -172,13 +172,49 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins, and where the last one ends."""
+def run_bounds(values: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Where each run of equal values, and of equal ``others``, begins, and where the last one ends."""
     changes = np.ones(len(values) + 1, bool)
     changes[1:-1] = values[1:] != values[:-1]
+    for column in others:
+        changes[1:-1] |= column[1:] != column[:-1]
     return np.flatnonzero(changes)
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by these integer columns, of which the first counts most.
+
+    Where ``np.lexsort`` sorts once for each column, this puts as many of their bits as fit above each row's number and
+    sorts those together, the least significant first.
+    """
+    order = np.arange(len(columns[0]))
+    numbers, number_bits = order.view(np.uint64), len(order).bit_length()
+    digits, used = [], 64
+    for column in reversed(columns) if len(order) else ():
+        rest = column.astype(np.uint64) - column.min().astype(np.uint64)
+        bits = int(rest.max()).bit_length()
+        while bits:
+            if used == 64:
+                digits, used = [*digits, np.zeros_like(numbers)], number_bits
+            digits[-1] |= rest << used
+            taken = min(bits, 64 - used)
+            rest >>= taken
+            bits, used = bits - taken, used + taken
+    for digit in digits:
+        numbered = digit[order] | numbers
+        numbered.sort()
+        order = order[(numbered & (1 << number_bits) - 1).view(np.int64)]
+    return order
+
+
+def may_be_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """True for all of these 32-bit hashes that are ``known``, and by chance for a few in a hundred of the others."""
+    bits = min(len(known).bit_length() + 5, 28)
+    is_taken = np.zeros(1 << bits, bool)
+    is_taken[known * (_BASE >> 32) >> 32 - bits] = True
+    return is_taken.take(hashes * (_BASE >> 32) >> 32 - bits)
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the values between each bound and the next."""
     totals, filled = np.zeros(len(bounds) - 1), bounds[1:] > bounds[:-1]

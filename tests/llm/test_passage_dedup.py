@@ -10,6 +10,7 @@ from funnelmart.llm.chains import GAP_COST, Alignment, Match, align, best_chains
 from funnelmart.llm.seed_matches import PassageSearch, seed_matches
 from funnelmart.llm.substring_dedup import aligned_passages, dedup_fuzzy_passages
 from funnelmart.llm.suffix_dedup import dedup_exact_passages
+from funnelmart.llm.words import may_be_in, sort_order
 from tests.comparing import rows
 from tests.llm.corpora import (
     distinct,
@@ -22,6 +23,7 @@ from tests.llm.corpora import (
     with_odd_rows,
     words_of,
 )
+from tests.plans import nodes_of
 
 
 def _removed(row) -> set[int]:
@@ -203,6 +205,24 @@ def test_a_crowd_of_copies_meets_its_first_in_no_more_rows_for_a_longer_text(spa
     assert sum(match.doc_id > 1000 for match in matches) <= sum(match.doc_id < 1000 for match in matches)
 
 
+def test_a_crowd_of_edited_copies_sends_no_more_rows_than_it_has_matched_pairs(spark):
+    chance, original = random.Random(17), prose(17, 600)
+    table = list(enumerate([text(original), *(text(edited(original, 20, chance, [f"zz{n}"])) for n in range(300))]))
+    matches = seed_matches(documents(spark, table).select("doc_id", "text").coalesce(1), PassageSearch())
+    pairs = {(match.doc_id, match.source_id) for match in matches.collect()}
+    grouped = [node for node in nodes_of(matches) if node.nodeName() == "FlatMapGroupsInArrow"]
+    sent = [node.metrics().apply("pythonNumRowsReceived").value() for node in grouped]
+    assert pairs >= {(doc_id, 0) for doc_id in range(1, 301)}
+    assert 0 < min(sent) and max(sent) <= len(pairs)
+
+
+def test_an_extension_crosses_edits_for_as_long_as_the_equal_words_beyond_outnumber_them():
+    words = list(range(59))
+    source = [-1 if 50 <= word < 54 else word for word in words]
+    assert list(align(words, source, [Match(0, 0, 4)], 50, 80, 10)) == [Alignment(0, 59, 0, 59, 4)]
+    assert list(align(words[:-1], source, [Match(0, 0, 4)], 50, 80, 10)) == [Alignment(0, 50, 0, 50, 0)]
+
+
 def test_an_exact_run_survives_inside_a_match_that_is_too_unlike():
     words = list(range(400))
     source = [word if word < 56 or word % 12 < 8 else -1 for word in words]
@@ -221,6 +241,20 @@ def test_word_edits_are_the_edit_distance(one, other):
     assert word_edits(one, other) == edit_distance(one, other)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.integers(-2, 2) | st.integers(-(2**63), 2**63 - 1)] * 3), max_size=40))
+def test_rows_are_sorted_stably_by_columns_of_any_width(table):
+    columns = np.array(table, np.int64).reshape(-1, 3).T
+    assert sort_order(*columns).tolist() == sorted(range(len(table)), key=table.__getitem__)
+
+
+@pytest.mark.parametrize("known", [0, 1, 5000])
+def test_the_hash_filter_passes_all_known_hashes_and_few_others(known):
+    hashes = np.random.default_rng(1).integers(0, 2**32, 20_000, np.uint32)
+    passed = may_be_in(hashes, hashes[:known])
+    assert passed[:known].all() and passed[known:].mean() < 0.04
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.builds(Match, st.integers(0, 90), st.integers(0, 90), st.integers(1, 12)), min_size=1, max_size=8))
 def test_the_first_chain_is_the_best_of_all_chains(matches):
